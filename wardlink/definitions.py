@@ -11,14 +11,17 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def sql_definition(name: str) -> str:
-    """The named statement as one self-contained query over the source tables."""
-    return with_dependencies(_text(name))
+def sql_definition(name: str, **sources: str) -> str:
+    """The named statement as one self-contained query; see `with_dependencies`."""
+    return with_dependencies(_text(name), **sources)
 
 
-def with_dependencies(statement: str) -> str:
-    """A statement preceded by all that it uses, directly or not, as common table expressions."""
-    tables: dict[str, str] = {}
+def with_dependencies(statement: str, **sources: str) -> str:
+    """A statement preceded by all that it uses, directly or not, as common table expressions.
+
+    Each of `sources` is a query whose rows stand in for the source table of that name.
+    """
+    tables = {name: f"{query}\n" for name, query in sources.items()}
 
     def add_used_by(text: str) -> None:
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):

@@ -87,10 +87,14 @@ def with_link_counts(sources: Sources, index: StayIndex) -> DataFrame:
         .groupBy(STAY_KEY)
         .agg(
             F.expr("count(*) AS note_rows"),
+            F.expr("count_if(linked_by = 'time') AS timed_note_rows"),
             F.expr("min(charttime) FILTER (WHERE linked_by = 'time') AS first_note"),
         )
     )
-    counted = index.stays.join(notes, STAY_KEY, "left").join(studies, STAY_KEY, "left")
-    return counted.fillna(0, [f"{modality}_rows" for modality in MODALITIES]).withColumn(
-        "is_clean", F.expr(" + ".join(f"{modality}_rows" for modality in MODALITIES) + " > 0")
+    counts = [f"{modality}_rows" for modality in MODALITIES]
+    return (
+        index.stays.join(notes, STAY_KEY, "left")
+        .join(studies, STAY_KEY, "left")
+        .fillna(0, [*counts, "timed_note_rows"])
+        .selectExpr("*", f"{' + '.join(counts)} > 0 AS is_clean")
     )

@@ -1,0 +1,109 @@
+"""A Parquet table that takes keyed changes, on any file system and without a table format."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlink.sources import storage
+from wardlink.sources.schemas import Columns, ddl
+from wardlink.sources.tables import empty_table
+
+# After this many change sets the table is rewritten whole, which keeps reads short.
+MAX_CHANGE_SETS = 16
+
+_MARKER = "_COMMITTED"
+
+
+class _Commit(NamedTuple):
+    number: int
+    kind: str
+    delivery: str
+    path: str
+
+
+class KeyedTable:
+    """Each delivery adds one folder that holds only its changed rows; the newest rows of a key win.
+
+    A folder counts once its marker file exists, so a write that stops halfway leaves the last
+    complete table readable. The folder's name records the delivery, so a replay is recognized.
+    Nothing is ever deleted: `superseded` names the folders that a retention job may remove.
+    Keys must not be null, and one writer works on a table at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns: Columns, keys: Sequence[str]):
+        self.spark = spark
+        self.root = str(root)
+        self.columns = dict(columns)
+        self.keys = list(keys)
+        self._stored_columns = {**columns, "_commit": "bigint", "_is_removed": "boolean"}
+
+    def has_applied(self, delivery: str) -> bool:
+        """Whether a delivery of that name has been committed."""
+        return any(commit.delivery == delivery for commit in self._commits())
+
+    def read(self, flag_latest: str | None = None) -> DataFrame:
+        """The current rows. `flag_latest` names a column that marks those of the last delivery."""
+        commits = self._commits()
+        last = max((commit.number for commit in commits if commit.kind == "changes"), default=0)
+        flags = [f"_commit = {last} AS {flag_latest}"] if flag_latest else []
+        return self._current(commits).selectExpr(*self.columns, *flags)
+
+    def apply(self, delivery: str, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
+        """Let `rows` replace all rows of their keys, and drop those of other, `removed_keys`."""
+        if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
+            raise ValueError(f"A delivery's name may hold only letters, digits and '_.-': {delivery!r}")
+        commits = self._commits()
+        if any(commit.delivery == delivery for commit in commits):
+            return
+        number = commits[-1].number + 1 if commits else 1
+        changes = rows.selectExpr(*self.columns, "false AS _is_removed")
+        if removed_keys is not None:
+            removals = removed_keys.selectExpr(*self.keys, "true AS _is_removed")
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self._commit(changes.withColumn("_commit", F.lit(number)), number, "changes", delivery)
+        if len(self._in_use(commits)) >= MAX_CHANGE_SETS:
+            self._commit(self._current(self._commits()), number + 1, "snapshot", delivery)
+
+    def superseded(self) -> list[str]:
+        """The folders whose data files no read needs any more. Their markers must stay."""
+        commits = self._commits()
+        return [commit.path for commit in commits[: len(commits) - len(self._in_use(commits))]]
+
+    def _current(self, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            return empty_table(self.spark, self._stored_columns)
+        base, *later = self._in_use(commits)
+        rows = self._scan([base, *later])
+        if later:
+            # Only changed keys are looked up, so the large base is not shuffled while they are few.
+            newest = self._scan(later).groupBy(self.keys).agg(F.max("_commit").alias("_newest"))
+            rows = rows.join(newest, self.keys, "left").where("_newest IS NULL OR _newest = _commit")
+        return rows.where("NOT _is_removed")
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        paths = (storage.literal(commit.path) for commit in commits)
+        return self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
+
+    def _commit(self, rows: DataFrame, number: int, kind: str, delivery: str) -> None:
+        path = storage.join(self.root, f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{delivery}")
+        typed = (f"CAST({name} AS {declared}) AS {name}" for name, declared in self._stored_columns.items())
+        rows.selectExpr(*typed).write.parquet(path)
+        storage.write_line(self.spark, storage.join(path, _MARKER), delivery)
+
+    def _commits(self) -> list[_Commit]:
+        commits = []
+        for marker in storage.glob(self.spark, storage.join(storage.literal(self.root), "*", _MARKER)):
+            path = posixpath.dirname(marker)
+            number, kind, _, delivery = posixpath.basename(path).split("-", 3)
+            commits.append(_Commit(int(number), kind, delivery, path))
+        return sorted(commits)
+
+    @staticmethod
+    def _in_use(commits: Sequence[_Commit]) -> Sequence[_Commit]:
+        snapshots = (place for place, commit in enumerate(commits) if commit.kind == "snapshot")
+        return commits[max(snapshots, default=0) :]
