@@ -23,7 +23,7 @@ def modality_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays, patients and 30-day outcome rates for all 16 combinations of available modalities."""
     sources = Sources.from_parquet(spark, data_dir)
     stays = labelled_cohort_stays(sources, with_icu=False)
-    index = StayIndex(stays.select(*WINDOW_COLUMNS, "mortality_30d", "readmission_30d_hosp"))
+    index = StayIndex.of(stays.select(*WINDOW_COLUMNS, "mortality_30d", "readmission_30d_hosp"))
     flagged = with_link_counts(sources, index).selectExpr(
         *(f"if({name}_rows > 0, 1, 0) AS has_{name}" for name in MODALITIES),
         "subject_id",

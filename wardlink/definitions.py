@@ -2,7 +2,7 @@
 
 Each lies in the `sql` folder beside its job. They are written for clarity, not for scale, and the
 tests compare the Spark jobs with them. A line `-- uses: a, b` makes other statements available to
-one as tables of those names.
+one as tables of those names, and `-- reads: a as t` puts statement `a` in place of source table `t`.
 """
 
 import re
@@ -22,6 +22,8 @@ def with_dependencies(statement: str, **sources: str) -> str:
     Each of `sources` is a query whose rows stand in for the source table of that name.
     """
     tables = {name: f"{query}\n" for name, query in sources.items()}
+    for name, table in re.findall(r"^-- reads: (\w+) as (\w+)$", statement, re.MULTILINE):
+        tables[table] = _text(name)
 
     def add_used_by(text: str) -> None:
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):

@@ -40,7 +40,7 @@ class StoredLinkCounts:
             name: events.join(patients, "subject_id", "left_semi")
             for name, events in zip(names, sources.require(*names))
         }
-        index = StayIndex(known.select(*WINDOW_COLUMNS).unionByName(entering))
+        index = StayIndex.of(known.select(*WINDOW_COLUMNS).unionByName(entering))
         counted = with_link_counts(sources.replace(**their_events), index).select(*_WINDOW, *_COUNTS)
         self.table.apply(delivery, changed_rows(counted, known, self.table.keys))
 

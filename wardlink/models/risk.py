@@ -46,7 +46,7 @@ def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold risk of death in hospital, from the four modalities in a stay's first day."""
     sources = Sources.from_parquet(spark, data_dir)
-    index = StayIndex(cohort_stays(sources))
+    index = StayIndex.of(cohort_stays(sources))
     stays = index.stays.where(f"NOT {is_early('dischtime', EARLY_HOURS)}")
     numbers = [*ADMISSION_NUMBERS, is_early("icu_entry", EARLY_HOURS)]
     described = with_first_icu_entry(with_background(stays, sources), sources["icustays"])
@@ -58,7 +58,7 @@ def early_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _risk_at_discharge(sources: Sources, labelled: DataFrame, label: str) -> DataFrame:
-    linked = with_link_counts(sources, StayIndex(cohort_stays(sources, labelled)))
+    linked = with_link_counts(sources, StayIndex.of(cohort_stays(sources, labelled)))
     stays = with_background(linked.where(f"is_clean AND {SURVIVED_STAY}"), sources)
     coded = sources["diagnoses"].groupBy(STAY_KEY).agg(F.expr("count(*) AS diagnosis_rows"))
     described = with_first_icu_entry(stays.join(coded, STAY_KEY), sources["icustays"])
@@ -82,7 +82,7 @@ def _first_day_summaries(sources: Sources, index: StayIndex, stays: DataFrame) -
         "notes", "cxr_images", "cxr_studies", "ecg_measurements", "echo_studies"
     )
     day_end = f"admittime + INTERVAL {EARLY_HOURS} HOURS AS dischtime"
-    first_days = StayIndex(stays.selectExpr(*STAY_KEY, "admittime", day_end))
+    first_days = StayIndex.of(stays.selectExpr(*STAY_KEY, "admittime", day_end))
     # Which stay a note belongs to depends on the whole windows, so it is cut to the day afterwards.
     early_notes = (
         index.first_containing(notes.where("note_file <> 'discharge'"), "charttime")

@@ -24,7 +24,7 @@ def reweight_clean_stays(spark: SparkSession, data_dir: str, sweeps: int = 20) -
     """Weight each stay that has a link so that class, admission type and ICU use match the cohort."""
     sources = Sources.from_parquet(spark, data_dir)
     stays = with_icu_flag(cohort_stays(sources), sources["icustays"]).select(*WINDOW_COLUMNS, *FACTORS)
-    flagged = with_link_counts(sources, StayIndex(stays)).select("hadm_id", *FACTORS, "is_clean")
+    flagged = with_link_counts(sources, StayIndex.of(stays)).select("hadm_id", *FACTORS, "is_clean")
     weighted = rake(materialize(flagged), "is_clean", FACTORS, sweeps)
     return weighted.selectExpr("hadm_id", *FACTORS, "weight AS stay_weight")
 

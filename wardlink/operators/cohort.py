@@ -55,4 +55,4 @@ def labelled_cohort_stays(sources: Sources, with_icu: bool = True) -> DataFrame:
 
 def index_cohort(sources: Sources, carry: Sequence[str] = ()) -> StayIndex:
     """The cohort's stay windows, and the `carry` columns, ready to be matched with events."""
-    return StayIndex(cohort_stays(sources).selectExpr(*WINDOW_COLUMNS, *carry))
+    return StayIndex.of(cohort_stays(sources).selectExpr(*WINDOW_COLUMNS, *carry))

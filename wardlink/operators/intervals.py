@@ -1,5 +1,7 @@
 """Matching point events to the stays that contain them."""
 
+from __future__ import annotations
+
 import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property
@@ -16,7 +18,7 @@ USABLE_WINDOW = "admittime <= dischtime"
 
 
 class StayIndex:
-    """Stays, computed once and laid out for joins with events from a table or a stream.
+    """Stays laid out for joins with events from a table or a stream.
 
     Joining on the patient alone would compare each of a placeholder patient's events with each of
     their stays, all in one task. Time is therefore cut into cells: a stay is listed under every
@@ -24,8 +26,13 @@ class StayIndex:
     mean stay, so the listing has at most three rows per stay however long a few stays are.
     """
 
-    def __init__(self, stays: DataFrame):
-        self.stays = materialize(stays)
+    def __init__(self, stored_stays: DataFrame):
+        self.stays = stored_stays
+
+    @classmethod
+    def of(cls, stays: DataFrame) -> StayIndex:
+        """Index stays that are not stored yet; they are read several times."""
+        return cls(materialize(stays))
 
     def every_containing(self, events: DataFrame, time: str, carry: Sequence[str] = ()) -> DataFrame:
         """One row per event and stay that contains it, with `hadm_id` and the `carry` columns."""

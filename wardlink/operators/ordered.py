@@ -45,6 +45,18 @@ class Scan:
     summary: str
     merge: str
 
+    def over(self, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
+        """The window expression applied to `value`."""
+        whole = f"PARTITION BY {', '.join(partition)}"
+        forward = ", ".join(f"{column} ASC NULLS LAST" for column in order)
+        backward = ", ".join(f"{column} DESC NULLS FIRST" for column in order)
+        return self.window.format(
+            x=value,
+            whole=whole,
+            forward=f"{whole} ORDER BY {forward}",
+            backward=f"{whole} ORDER BY {backward}",
+        )
+
 
 def previous(value: str) -> Scan:
     """The value in the group's preceding row; null in its first."""
@@ -116,7 +128,7 @@ class OrderedGroups:
             partition = (*self.keys, "_slice")
         frame = frame.selectExpr(
             "*",
-            *(f"{self._over(s, s.value, partition)} AS _own_{name}" for name, s in scans.items()),
+            *(f"{s.over(s.value, partition, self.order)} AS _own_{name}" for name, s in scans.items()),
         )
         if self.is_sliced:
             frame = frame.join(F.broadcast(self._carried(scans)), list(partition), "left")
@@ -135,7 +147,7 @@ class OrderedGroups:
             for name, s in scans.items()
         )
         carried = (
-            f"{self._over(s, f'_all_{name}', self.keys)} AS _in_{name}" for name, s in scans.items()
+            f"{s.over(f'_all_{name}', self.keys, ['_slice'])} AS _in_{name}" for name, s in scans.items()
         )
         return (
             self.frame.where(f"_slice <> {_WHOLE_GROUP}")
@@ -144,17 +156,6 @@ class OrderedGroups:
             .selectExpr(*self.keys, "_slice", *carried)
         )
 
-    def _over(self, scan: Scan, value: str, partition: Sequence[str]) -> str:
-        whole = f"PARTITION BY {', '.join(partition)}"
-        forward = ", ".join(f"{column} ASC NULLS LAST" for column in self.order)
-        backward = ", ".join(f"{column} DESC NULLS FIRST" for column in self.order)
-        return scan.window.format(
-            x=value,
-            whole=whole,
-            forward=f"{whole} ORDER BY {forward}",
-            backward=f"{whole} ORDER BY {backward}",
-        )
-
 
 def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Prepare a frame for scans, slicing any group that is too large for one task.

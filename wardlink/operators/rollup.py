@@ -11,6 +11,9 @@ from wardlink.operators.ordered import nulls_last
 
 LIST_PREFIX = "matched_"
 
+# What a stay without events gets for a flag, a count and a list that is already a JSON cell.
+_NOTHING = {"int": "0", "bigint": "0", "string": "'[]'"}
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -86,7 +89,7 @@ def attach_rollups(rows: DataFrame, rollups: Sequence[DataFrame]) -> DataFrame:
         return rows
     per_stay = reduce(lambda left, right: left.join(right, "hadm_id", "full"), rollups)
     filled = (
-        f"coalesce({name}, {'array()' if kind.startswith('array') else 0}) AS {name}"
+        f"coalesce({name}, {_NOTHING.get(kind, 'array()')}) AS {name}"
         for name, kind in per_stay.dtypes
         if name != "hadm_id"
     )

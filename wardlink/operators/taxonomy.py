@@ -1,20 +1,20 @@
 """Classifying diagnosis codes by ordered range rules."""
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlink.functions.codes import STEM_LENGTH, clean_code, starts_in_range
-from wardlink.functions.text import string_literal, strip_space
+from wardlink.functions.text import strip_space
 from wardlink.sources.scratch import materialize
 
 # The column that holds each tier's class.
 CLASS_COLUMNS = {"coarse": "cvd_coarse_category", "fine": "cvd_fine_category"}
 
-# Up to this many rules become one expression; a longer list is joined instead.
-MAX_INLINE_RULES = 256
+MAX_BROADCAST_RULES = 1_000
 
 _CODE = ["icd_code", "icd_version"]
 _LAST_INITIAL = 128
@@ -51,29 +51,31 @@ def range_rules(classes: DataFrame) -> DataFrame:
 class Taxonomy:
     """The class lists, ready to classify. In each tier the first line that matches wins."""
 
-    def __init__(self, classes: DataFrame, max_inline_rules: int = MAX_INLINE_RULES):
+    def __init__(self, classes: DataFrame, max_broadcast_rules: int = MAX_BROADCAST_RULES):
         self.rules = range_rules(classes)
-        self._max_inline_rules = max_inline_rules
+        self._max_broadcast_rules = max_broadcast_rules
 
     def classify(self, rows: DataFrame, columns: Mapping[str, str] = CLASS_COLUMNS) -> DataFrame:
         """Add each tier's class of `icd_code` and `icd_version`, null where no rule matches.
 
-        A hand-kept list turns into a CASE expression, which needs no shuffle and also works on a
-        stream. A very long one is matched against the distinct codes, which are joined back.
+        A hand-kept list is flattened into disjoint ranges and broadcast, so the rows, of a table or a
+        stream, are not shuffled. A very long list is matched against the distinct codes instead.
         """
-        if self._inline_rules is not None:
-            cases = (
-                f"{_first_match([rule for rule in self._inline_rules if rule.tier == tier])} AS {name}"
+        rules = self.rules.take(self._max_broadcast_rules + 1)
+        if len(rules) <= self._max_broadcast_rules:
+            ranges = rows.sparkSession.createDataFrame(_disjoint_ranges(rules, columns))
+            code = clean_code("icd_code")
+            as_bytes = f"CAST(if(length({code}) >= {STEM_LENGTH}, {code}, NULL) AS binary) AS _code"
+            holds = "icd_version = _version AND left(_code, 1) = left(_from, 1) AND _code >= _from AND _code < _to"
+            classified = rows.selectExpr("*", as_bytes).join(F.broadcast(ranges), F.expr(holds), "left")
+        else:
+            winners = (
+                F.expr(f"min_by(internal_code, line_no) FILTER (WHERE tier = '{tier}') AS {name}")
                 for tier, name in columns.items()
             )
-            cleaned = rows.selectExpr("*", f"{clean_code('icd_code')} AS _code")
-            return cleaned.selectExpr(*rows.columns, *cases)
-        winners = (
-            F.expr(f"min_by(internal_code, line_no) FILTER (WHERE tier = '{tier}') AS {name}")
-            for tier, name in columns.items()
-        )
-        classes = self.matches(rows.select(_CODE).distinct()).groupBy(_CODE).agg(*winners)
-        return rows.join(materialize(classes), _CODE, "left").select(*rows.columns, *columns.values())
+            classes = self.matches(rows.select(_CODE).distinct()).groupBy(_CODE).agg(*winners)
+            classified = rows.join(materialize(classes), _CODE, "left")
+        return classified.selectExpr(*rows.columns, *columns.values())
 
     def matches(self, codes: DataFrame) -> DataFrame:
         """One row per code and rule that holds it, whether or not an earlier rule does too."""
@@ -90,24 +92,32 @@ class Taxonomy:
             .drop("_code", "_initial")
         )
 
-    @cached_property
-    def _inline_rules(self) -> list[Row] | None:
-        rules = self.rules.take(self._max_inline_rules + 1)
-        if len(rules) > self._max_inline_rules:
-            return None
-        return sorted(rules, key=lambda rule: (rule.line_no, rule.icd_version, rule.piece_no))
-
 
 def _initial(code: str) -> str:
     return f"least(ascii({code}), {_LAST_INITIAL})"
 
 
-def _first_match(rules: Sequence[Row]) -> str:
-    branches = [f"WHEN length(_code) < {STEM_LENGTH} THEN CAST(NULL AS string)"]
-    for rule in rules:
-        holds = starts_in_range("_code", string_literal(rule.range_min), string_literal(rule.range_max))
-        branches.append(
-            f"WHEN icd_version = {rule.icd_version} AND {holds} "
-            f"THEN {string_literal(rule.internal_code)}"
-        )
-    return f"CASE {' '.join(branches)} END"
+def _byte_span(rule: Row) -> tuple[bytes, bytes]:
+    """The half-open range of whole UTF-8 codes whose start lies within the rule's bounds."""
+    low, high = rule.range_min, rule.range_max
+    if len(high) < len(low):
+        return low.encode(), high.encode() + b"\x00"
+    return low.encode(), high[: len(low)].encode() + b"\xff"
+
+
+def _disjoint_ranges(rules: Sequence[Row], columns: Mapping[str, str]) -> pa.Table:
+    """The code space cut at every bound and first byte, each piece with its winning classes."""
+    by_priority = sorted(rules, key=lambda rule: rule.line_no)
+    pieces = []
+    for version in {rule.icd_version for rule in rules}:
+        spans = [(rule, *_byte_span(rule)) for rule in by_priority if rule.icd_version == version]
+        cuts = {bound for _, *bounds in spans for bound in bounds} | {bytes([byte]) for byte in range(256)}
+        for start, end in pairwise(sorted(cuts)):
+            winners = {}
+            for rule, low, high in spans:
+                if rule.tier in columns and low <= start < high:
+                    winners.setdefault(columns[rule.tier], rule.internal_code)
+            if winners:
+                pieces.append({"_version": version, "_from": start, "_to": end, **winners})
+    bounds = {"_version": pa.int64(), "_from": pa.binary(), "_to": pa.binary()}
+    return pa.Table.from_pylist(pieces, pa.schema(bounds | dict.fromkeys(columns.values(), pa.string())))

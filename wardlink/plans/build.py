@@ -1,8 +1,8 @@
 """The whole build: from raw hospital tables to the 15 published tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +13,7 @@ from wardlink.errors import ConfigurationError
 from wardlink.operators.census import census
 from wardlink.operators.sampling import PatientSample, first_rows_per_group
 from wardlink.plans.folder import BuildFolder
-from wardlink.plans.stages import STAGES, Stage, StageResult, Workspace
+from wardlink.plans.stages import STAGES, Stage, Workspace
 from wardlink.sources import storage
 from wardlink.sources.delivery import open_delivery
 from wardlink.sources.schemas import CORE_TABLES, MODALITIES, MODALITY_TABLES, NOTE_FILES, TABLES
@@ -52,11 +52,12 @@ class Build:
         return census(dict(zip(self.published, tables)), "output_name")
 
 
-def open_sources(spark: SparkSession, input_root: str) -> Sources:
-    """The tables below a root that holds either Parquet tables or a CSV delivery."""
-    if storage.glob(spark, storage.join(storage.literal(input_root), "*.parquet")):
-        return Sources.from_parquet(spark, input_root)
-    return open_delivery(spark, input_root)
+def open_sources(spark: SparkSession, input_root: str, classes: DataFrame | None = None) -> Sources:
+    """The Parquet tables or the CSV delivery below a root; `classes` overrides its class lists."""
+    if not storage.glob(spark, storage.join(storage.literal(input_root), "*.parquet")):
+        return open_delivery(spark, input_root, disease_classes=classes)
+    sources = Sources.from_parquet(spark, input_root)
+    return sources if classes is None else sources.replace(disease_classes=classes)
 
 
 def run_build(
@@ -95,25 +96,21 @@ def build_cohort(
 
 
 def run_stages(work: Workspace, stages: Sequence[Stage]) -> Build:
-    """Run stages in order, from the first that the folder has no record of.
+    """Run the stages from the first that the folder has no record of.
 
-    A stage needs only the typed tables of those before it, so their CSV export goes on alongside.
+    Each starts as soon as the tables it needs are saved, so the four modalities are matched side
+    by side while the CSV export of earlier stages goes on.
     """
-    folder, counts = work.folder, {}
-    for stage in stages:
-        recorded = folder.restore(stage.name)
-        if recorded is None:
-            break
-        log.info("Stage '%s' had finished; its tables are reloaded.", stage.name)
-        counts[stage.name] = recorded
-    remaining = stages[len(counts) :]
-    for stage in STAGES[STAGES.index(remaining[0]) :] if remaining else ():
-        folder.reopen(stage.name)
-    with ThreadPoolExecutor(len(STAGES)) as pool:
-        finishing = {
-            stage.name: submit(folder.spark, pool, _finish, folder, stage, stage.run(work))
-            for stage in remaining
-        }
+    folder = work.folder
+    counts = _restore_finished(folder, stages)
+    saving: dict[str, Future] = {}
+    finishing: dict[str, Future] = {}
+    with ThreadPoolExecutor(2 * len(stages)) as pool:
+        start = partial(submit, folder.spark, pool, _after)
+        for stage in stages[len(counts) :]:
+            needed = [saving[name] for name in stage.follows if name in saving]
+            saving[stage.name] = start(needed, stage.save, work)
+            finishing[stage.name] = start(list(saving.values()), _finish, work, stage)
         counts.update((name, future.result()) for name, future in finishing.items())
     return Build(folder, [name for stage in stages for name in stage.publishes], counts)
 
@@ -166,8 +163,29 @@ def _runnable(sources: Sources, stages: Sequence[Stage]) -> list[Stage]:
     return runnable
 
 
-def _finish(folder: BuildFolder, stage: Stage, result: StageResult) -> dict[str, float]:
+def _restore_finished(folder: BuildFolder, stages: Sequence[Stage]) -> dict[str, Mapping[str, float]]:
+    """Reload the leading stages that had finished, and void the record of every later one."""
+    counts = {}
+    for stage in stages:
+        recorded = folder.restore(stage.name)
+        if recorded is None:
+            for outdated in STAGES[STAGES.index(stage) :]:
+                folder.reopen(outdated.name)
+            break
+        log.info("Stage '%s' had finished; its tables are reloaded.", stage.name)
+        counts[stage.name] = recorded
+    return counts
+
+
+def _after(prerequisites: Sequence[Future], action: Callable, *arguments):
+    for prerequisite in prerequisites:
+        prerequisite.result()
+    return action(*arguments)
+
+
+def _finish(work: Workspace, stage: Stage) -> dict[str, float]:
     """Publish a stage's tables, report its counts, and only then record it as finished."""
+    folder, result = work.folder, stage.publication(work)
     writes = [partial(folder.publish, name, result.tables[name]) for name in stage.publishes]
     reads = [figures.first for figures in result.counts]
     rows = map_concurrently(folder.spark, lambda action: action(), writes + reads)[len(writes) :]

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.operators.clean import MODALITY_COLUMNS, clean_details, keep_linked
-from wardlink.operators.cohort import cohort_diagnoses, index_cohort
+from wardlink.operators.cohort import index_cohort
 from wardlink.operators.ecg import ECG_ROLLUP
 from wardlink.operators.notes import NOTE_ROLLUP
 from wardlink.operators.outcomes import LABEL_COLUMNS, label_admissions
 from wardlink.operators.rollup import attach_rollups
 from wardlink.plans.modality_tables import ROLLUPS, rollup_rows
-from wardlink.plans.stages import labelled_diagnoses
+from wardlink.plans.stages import labelled_cohort
 from wardlink.sources import storage
 from wardlink.sources.csv_files import read_csv, write_csv
 from wardlink.sources.schemas import TABLES
@@ -31,9 +31,8 @@ def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources.from_parquet(spark, data_dir)
     sources.require(*TABLES)
     index = index_cohort(sources)
-    cohort = labelled_diagnoses(sources, cohort_diagnoses(sources["diagnoses"], sources["disease_classes"]))
     rollups = [rollup.with_lists(rollup_rows(sources, index, rollup)) for rollup in ROLLUPS]
-    return clean_details(attach_rollups(cohort, rollups))
+    return clean_details(attach_rollups(labelled_cohort(sources), rollups))
 
 
 def admission_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ What a stage needs from earlier ones is computed but not published.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlink.operators.cohort import cohort_diagnoses
 from wardlink.operators.notes import assign_notes
+from wardlink.operators.rollup import attach_rollups
 from wardlink.plans import stages
 from wardlink.plans.build import run_stages
 from wardlink.plans.folder import BuildFolder
-from wardlink.plans.stages import Stage, Workspace, labelled_diagnoses
+from wardlink.plans.stages import Stage, Workspace
 from wardlink.sources.schemas import CORE_TABLES
 from wardlink.sources.tables import Sources
 
@@ -24,7 +24,7 @@ def outcome_labels(spark: SparkSession, data_dir: str, output_root: str | None =
 def disease_cohort(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The labelled diagnoses that fall in a coarse class, with their coarse and fine classes."""
     work = _workspace(spark, data_dir, output_root, *CORE_TABLES)
-    work.folder.save("labels_details", labelled_diagnoses(work.sources))
+    stages.LABELS.save(work)
     return run_stages(work, [stages.COHORT]).folder["cohort"]
 
 
@@ -58,11 +58,8 @@ def _link(
     spark: SparkSession, data_dir: str, output_root: str | None, stage: Stage, quotes_notes: bool = False
 ) -> DataFrame:
     work = _workspace(spark, data_dir, output_root, *CORE_TABLES, *stage.reads)
-    sources = work.sources
-    # Classifying first spares the joins the diagnoses that would be dropped anyway.
-    in_cohort = cohort_diagnoses(sources["diagnoses"], sources["disease_classes"])
-    work.folder.save("cohort", labelled_diagnoses(sources, in_cohort))
-    if quotes_notes and "notes" in sources:
-        work.folder.provide("note_content", assign_notes(sources["notes"], work.index))
-    run_stages(work, [stage])
-    return work.widened_cohort()
+    stages.COHORT.save_cohort(work, stages.labelled_cohort(work.sources))
+    if quotes_notes and "notes" in work.sources:
+        work.folder.provide("note_content", assign_notes(work.sources["notes"], work.index()))
+    folder = run_stages(work, [stage]).folder
+    return attach_rollups(folder["cohort"], [folder[f"{stage.name}_rollup"]])

@@ -1,13 +1,13 @@
 """The seven stages of the build.
 
-A stage reads sources and earlier stage tables, saves its own typed tables, and hands back the
-frames to publish and to count. Each modality is matched against the narrow table of stays and
-rolled up per stay; the wide per-diagnosis tables exist only on their way out to CSV.
+A stage first saves typed tables and then publishes CSV tables from them. Each modality is matched
+against the narrow table of stays and rolled up per stay, independently of the others; the wide
+per-diagnosis tables exist only on their way out to CSV.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -29,13 +29,12 @@ from wardlink.operators.notes import CONTENT_COLUMNS, NOTE_ROLLUP, assign_notes
 from wardlink.operators.outcomes import ANCHOR_COLUMNS, label_admissions, label_diagnoses
 from wardlink.operators.rollup import attach_rollups
 from wardlink.plans.folder import BuildFolder
+from wardlink.sources.csv_files import as_cells
 from wardlink.sources.schemas import MODALITIES, MODALITY_TABLES, TABLES
 from wardlink.sources.tables import Sources, empty_table
 
-LABEL_SOURCES = ("patients", "admissions", "icustays", "diagnoses", "icd_titles")
 
-
-@dataclass
+@dataclass(frozen=True)
 class Workspace:
     """What the stages of one run share. `max_reports` caps the report table in a trial run."""
 
@@ -43,11 +42,9 @@ class Workspace:
     folder: BuildFolder
     max_reports: int | None = None
 
-    @cached_property
     def index(self) -> StayIndex:
-        """The distinct stays of the cohort table that have both times."""
-        timed = self.folder["cohort"].where("admittime IS NOT NULL AND dischtime IS NOT NULL")
-        return StayIndex(timed.select(*WINDOW_COLUMNS).distinct())
+        """The cohort's stays, ready to be matched with events."""
+        return StayIndex(self.folder["stays"])
 
     def note_content(self) -> DataFrame:
         """This run's linked notes; none at a site without notes."""
@@ -55,156 +52,213 @@ class Workspace:
             return self.folder["note_content"]
         return empty_table(self.sources.spark, TABLES["notes"])
 
-    def widened_cohort(self) -> DataFrame:
-        """The cohort with the roll-up of every modality that this run has linked so far."""
-        names = (f"{modality}_rollup" for modality in MODALITIES)
-        rollups = [self.folder[name] for name in names if name in self.folder]
+    def widened_cohort(self, through: str = MODALITIES[-1]) -> DataFrame:
+        """The cohort with this run's roll-ups up to a modality's, their lists as CSV cells.
+
+        Each list is encoded before it is copied onto all diagnoses of its stay, not after.
+        """
+        names = (f"{modality}_rollup" for modality in MODALITIES[: MODALITIES.index(through) + 1])
+        rollups = [as_cells(self.folder[name]) for name in names if name in self.folder]
         return attach_rollups(self.folder["cohort"], rollups)
 
 
 @dataclass(frozen=True)
-class StageResult:
+class Publication:
     """The tables that a stage publishes, by name, and one-row frames of the figures it reports."""
 
     tables: Mapping[str, DataFrame]
     counts: Sequence[DataFrame]
 
 
-@dataclass(frozen=True)
-class Stage:
-    """One step of the build, with the sources it reads and the tables it saves and publishes."""
+class Stage(ABC):
+    """One step of the build."""
 
     name: str
-    run: Callable[[Workspace], StageResult]
-    reads: Sequence[str]
+    reads: Sequence[str] = ()
+    follows: Sequence[str] = ()
     saves: Sequence[str]
     publishes: Sequence[str]
 
+    @abstractmethod
+    def save(self, work: Workspace) -> None:
+        """Write the typed tables in `saves`, from the sources in `reads` and the stages it `follows`."""
 
-def _size(rows: DataFrame, label: str, *further: str) -> DataFrame:
-    return rows.selectExpr(
-        f"count(*) AS {label}_rows",
-        f"count(DISTINCT hadm_id) AS {label}_admissions",
-        f"count(DISTINCT subject_id) AS {label}_patients",
-        *further,
-    )
+    @abstractmethod
+    def publication(self, work: Workspace) -> Publication:
+        """The tables in `publishes`, from the saved tables of this and all earlier stages."""
 
 
-def labelled_diagnoses(sources: Sources, diagnoses: DataFrame | None = None) -> DataFrame:
-    """All diagnoses, or the given ones, with their titles and their admissions' labels."""
-    patients, admissions, icustays, every_diagnosis, titles = sources.require(*LABEL_SOURCES)
-    labelled = label_admissions(patients, admissions, icustays)
-    return label_diagnoses(every_diagnosis if diagnoses is None else diagnoses, titles, labelled)
+class LabelStage(Stage):
+    """Gives every diagnosis its title and its admission's outcome labels."""
 
+    name = "labels"
+    reads = ("patients", "admissions", "icustays", "diagnoses", "icd_titles")
+    saves = ("labels_details",)
+    publishes = ("labels", "labels_details")
 
-def _label(work: Workspace) -> StageResult:
-    details = work.folder.save("labels_details", labelled_diagnoses(work.sources))
-    return StageResult(
-        {"labels": details.drop(*ANCHOR_COLUMNS), "labels_details": details},
-        [_size(work.sources["admissions"], "loaded"), details.selectExpr("count(*) AS diagnosis_rows")],
-    )
+    def save(self, work: Workspace) -> None:
+        work.folder.save("labels_details", labelled_diagnoses(work.sources))
 
+    def publication(self, work: Workspace) -> Publication:
+        details = work.folder["labels_details"]
+        return Publication(
+            {"labels": details.drop(*ANCHOR_COLUMNS), "labels_details": details},
+            [_size(work.sources["admissions"], "loaded"), details.selectExpr("count(*) AS diagnosis_rows")],
+        )
 
-def _select_cohort(work: Workspace) -> StageResult:
-    details = work.folder["labels_details"]
-    cohort = work.folder.save("cohort", cohort_diagnoses(details, work.sources["disease_classes"]))
-    return StageResult({"cohort": cohort}, [_size(details, "diagnosis"), _size(cohort, "cohort")])
 
+class CohortStage(Stage):
+    """Keeps the labelled diagnoses that have a coarse class."""
 
-def _link_notes(work: Workspace) -> StageResult:
-    linked = assign_notes(work.sources["notes"], work.index).select(*CONTENT_COLUMNS)
-    content = work.folder.save("note_content", linked)
-    work.folder.save("note_rollup", NOTE_ROLLUP.with_lists(content))
-    return StageResult(
-        {"note_content": content, "with_note": work.widened_cohort()}, [_size(content, "matched")]
-    )
+    name = "cohort"
+    reads = ("disease_classes",)
+    follows = ("labels",)
+    saves = ("cohort", "stays")
+    publishes = ("cohort",)
 
+    def save(self, work: Workspace) -> None:
+        details, classes = work.folder["labels_details"], work.sources["disease_classes"]
+        self.save_cohort(work, cohort_diagnoses(details, classes))
 
-def _link_cxr(work: Workspace) -> StageResult:
-    images, studies = work.sources.require("cxr_images", "cxr_studies")
-    matched = work.folder.save(
-        "cxr_matches", with_study_labels(match_images(images, work.index), studies)
-    )
-    work.folder.save("cxr_rollup", CXR_ROLLUP.with_lists(matched))
-    visits = to_read = study_visits(matched)
-    if work.max_reports is not None:
-        to_read = visits.orderBy(*REPORT_KEY).limit(work.max_reports)
-    return StageResult(
-        {
-            "cxr_reports": cxr_reports(to_read, studies, work.sources.report_root),
+    def save_cohort(self, work: Workspace, cohort: DataFrame) -> None:
+        """Write the cohort rows and their distinct stays; only one with both times can be linked."""
+        timed = work.folder.save("cohort", cohort).where("admittime IS NOT NULL AND dischtime IS NOT NULL")
+        work.folder.save("stays", timed.select(*WINDOW_COLUMNS).distinct())
+
+    def publication(self, work: Workspace) -> Publication:
+        details, cohort = work.folder["labels_details"], work.folder["cohort"]
+        return Publication({"cohort": cohort}, [_size(details, "diagnosis"), _size(cohort, "cohort")])
+
+
+class NoteStage(Stage):
+    """Assigns notes to stays."""
+
+    name = "note"
+    reads = MODALITY_TABLES[name]
+    follows = ("cohort",)
+    saves = ("note_content", "note_rollup")
+    publishes = ("note_content", "with_note")
+
+    def save(self, work: Workspace) -> None:
+        linked = assign_notes(work.sources["notes"], work.index()).select(*CONTENT_COLUMNS)
+        content = work.folder.save("note_content", linked)
+        work.folder.save("note_rollup", NOTE_ROLLUP.with_lists(content))
+
+    def publication(self, work: Workspace) -> Publication:
+        content = work.folder["note_content"]
+        tables = {"note_content": content, "with_note": work.widened_cohort(self.name)}
+        return Publication(tables, [_size(content, "matched")])
+
+
+class CxrStage(Stage):
+    """Matches X-ray images to stays and fetches their findings and reports."""
+
+    name = "cxr"
+    reads = MODALITY_TABLES[name]
+    follows = ("cohort",)
+    saves = ("cxr_matches", "cxr_rollup")
+    publishes = ("cxr_reports", "cxr_metadata", "with_cxr")
+
+    def save(self, work: Workspace) -> None:
+        images = match_images(work.sources["cxr_images"], work.index())
+        matched = work.folder.save("cxr_matches", with_study_labels(images, work.sources["cxr_studies"]))
+        work.folder.save("cxr_rollup", CXR_ROLLUP.with_lists(matched))
+
+    def publication(self, work: Workspace) -> Publication:
+        matched = work.folder["cxr_matches"]
+        visits = study_visits(matched)
+        to_read = visits if work.max_reports is None else visits.orderBy(*REPORT_KEY).limit(work.max_reports)
+        tables = {
+            "cxr_reports": cxr_reports(to_read, work.sources["cxr_studies"], work.sources.report_root),
             "cxr_metadata": cxr_metadata(matched),
-            "with_cxr": work.widened_cohort(),
-        },
-        [_size(matched, "matched", "count(DISTINCT hadm_id, study_id, cxr_time) AS matched_studies")],
-    )
+            "with_cxr": work.widened_cohort(self.name),
+        }
+        return Publication(tables, [_size(matched, "matched"), visits.selectExpr("count(*) AS matched_studies")])
+
 
+class EcgStage(Stage):
+    """Matches ECGs to stays and quotes the notes they link to."""
 
-def _link_ecg(work: Workspace) -> StageResult:
-    matched = work.folder.save("ecg_matches", match_ecgs(work.sources["ecg_measurements"], work.index))
-    work.folder.save("ecg_rollup", ECG_ROLLUP.with_lists(per_note_link(matched)))
-    return StageResult(
-        {
+    name = "ecg"
+    reads = MODALITY_TABLES[name]
+    follows = ("cohort",)
+    saves = ("ecg_matches", "ecg_rollup")
+    publishes = ("ecg_measurements", "ecg_details", "with_ecg")
+
+    def save(self, work: Workspace) -> None:
+        matched = work.folder.save("ecg_matches", match_ecgs(work.sources["ecg_measurements"], work.index()))
+        work.folder.save("ecg_rollup", ECG_ROLLUP.with_lists(per_note_link(matched)))
+
+    def publication(self, work: Workspace) -> Publication:
+        matched = work.folder["ecg_matches"]
+        tables = {
             "ecg_measurements": ecg_readings(matched),
             "ecg_details": ecg_details(matched, work.note_content()),
-            "with_ecg": work.widened_cohort(),
-        },
-        [_size(matched, "matched")],
-    )
+            "with_ecg": work.widened_cohort(self.name),
+        }
+        return Publication(tables, [_size(matched, "matched")])
+
 
+class EchoStage(Stage):
+    """Matches echo studies to stays and lists their image files."""
 
-def _link_echo(work: Workspace) -> StageResult:
-    studies, records = work.sources.require("echo_studies", "echo_records")
-    matched = work.folder.save("echo_matches", match_echos(studies, work.index))
-    files = per_image_file(matched, records)
-    work.folder.save("echo_rollup", ECHO_ROLLUP.with_lists(files))
-    return StageResult(
-        {
+    name = "echo"
+    reads = MODALITY_TABLES[name]
+    follows = ("cohort",)
+    saves = ("echo_matches", "echo_rollup")
+    publishes = ("echo_details", "with_all")
+
+    def save(self, work: Workspace) -> None:
+        matched = work.folder.save("echo_matches", match_echos(work.sources["echo_studies"], work.index()))
+        files = per_image_file(matched, work.sources["echo_records"])
+        work.folder.save("echo_rollup", ECHO_ROLLUP.with_lists(files))
+
+    def publication(self, work: Workspace) -> Publication:
+        matched, records = work.folder["echo_matches"], work.sources["echo_records"]
+        tables = {
             "echo_details": echo_details(matched, records, work.note_content()),
-            "with_all": work.widened_cohort(),
-        },
-        [_size(matched, "matched"), files.selectExpr("count(DISTINCT dicom_filepath) AS distinct_files")],
-    )
+            "with_all": work.widened_cohort(self.name),
+        }
+        files = per_image_file(matched, records).selectExpr("count(DISTINCT dicom_filepath) AS distinct_files")
+        return Publication(tables, [_size(matched, "matched"), files])
 
 
-def _keep_linked(work: Workspace) -> StageResult:
-    cohort = work.widened_cohort()
-    labels = work.folder.save("clean_labels", clean_labels(cohort))
-    return StageResult(
-        {"clean_labels": labels, "clean_details": clean_details(cohort)},
-        [_size(labels, "clean"), retention(work.folder["cohort"], labels)],
-    )
+class CleanStage(Stage):
+    """Keeps the cohort rows whose stay has any modality."""
 
+    name = "clean"
+    follows = ("cohort", *MODALITIES)
+    saves = ("clean_labels",)
+    publishes = ("clean_labels", "clean_details")
 
-LABELS = Stage("labels", _label, LABEL_SOURCES, ["labels_details"], ["labels", "labels_details"])
-COHORT = Stage("cohort", _select_cohort, ["disease_classes"], ["cohort"], ["cohort"])
-NOTE = Stage(
-    "note",
-    _link_notes,
-    MODALITY_TABLES["note"],
-    ["note_content", "note_rollup"],
-    ["note_content", "with_note"],
-)
-CXR = Stage(
-    "cxr",
-    _link_cxr,
-    MODALITY_TABLES["cxr"],
-    ["cxr_matches", "cxr_rollup"],
-    ["cxr_reports", "cxr_metadata", "with_cxr"],
-)
-ECG = Stage(
-    "ecg",
-    _link_ecg,
-    MODALITY_TABLES["ecg"],
-    ["ecg_matches", "ecg_rollup"],
-    ["ecg_measurements", "ecg_details", "with_ecg"],
-)
-ECHO = Stage(
-    "echo",
-    _link_echo,
-    MODALITY_TABLES["echo"],
-    ["echo_matches", "echo_rollup"],
-    ["echo_details", "with_all"],
-)
-CLEAN = Stage("clean", _keep_linked, [], ["clean_labels"], ["clean_labels", "clean_details"])
+    def save(self, work: Workspace) -> None:
+        work.folder.save("clean_labels", clean_labels(work.widened_cohort()))
+
+    def publication(self, work: Workspace) -> Publication:
+        labels = work.folder["clean_labels"]
+        tables = {"clean_labels": labels, "clean_details": clean_details(work.widened_cohort())}
+        return Publication(tables, [_size(labels, "clean"), retention(work.folder["cohort"], labels)])
+
+
+STAGES = (LabelStage(), CohortStage(), NoteStage(), CxrStage(), EcgStage(), EchoStage(), CleanStage())
+LABELS, COHORT, NOTE, CXR, ECG, ECHO, CLEAN = STAGES
 
-STAGES = (LABELS, COHORT, NOTE, CXR, ECG, ECHO, CLEAN)
+
+def labelled_diagnoses(sources: Sources, diagnoses: DataFrame | None = None) -> DataFrame:
+    """All diagnoses, or the given ones, with their titles and their admissions' labels."""
+    patients, admissions, icustays, every_diagnosis, titles = sources.require(*LabelStage.reads)
+    labelled = label_admissions(patients, admissions, icustays)
+    return label_diagnoses(every_diagnosis if diagnoses is None else diagnoses, titles, labelled)
+
+
+def labelled_cohort(sources: Sources) -> DataFrame:
+    """The cohort table in one go. Classifying first spares the joins all other diagnoses."""
+    return labelled_diagnoses(sources, cohort_diagnoses(*sources.require("diagnoses", "disease_classes")))
+
+
+def _size(rows: DataFrame, label: str) -> DataFrame:
+    return rows.selectExpr(
+        f"count(*) AS {label}_rows",
+        f"count(DISTINCT hadm_id) AS {label}_admissions",
+        f"count(DISTINCT subject_id) AS {label}_patients",
+    )

@@ -53,10 +53,9 @@ def write_csv(frame: DataFrame, root: str, name: str, compress: bool = True) ->
     The table is a folder of part files, each with the header, so that all executors write at once.
     """
     path = csv_path(root, name, compress)
-    cells = frame.selectExpr(
-        *(f"{_cell(f'`{column}`', kind)} AS `{column}`" for column, kind in frame.dtypes)
-    )
-    cells.write.csv(
+    # Exports are bound by CPU, so they trade somewhat larger files for the fastest gzip level.
+    writer = as_cells(frame).write.option("zlib.compress.level", "BEST_SPEED")
+    writer.csv(
         path,
         mode="overwrite",
         header=True,
@@ -69,6 +68,11 @@ def write_csv(frame: DataFrame, root: str, name: str, compress: bool = True) ->
     return path
 
 
+def as_cells(frame: DataFrame) -> DataFrame:
+    """The frame with times as text and lists as JSON arrays, the way `write_csv` stores them."""
+    return frame.selectExpr(*(f"{_cell(f'`{name}`', kind)} AS `{name}`" for name, kind in frame.dtypes))
+
+
 def csv_path(root: str, name: str, compress: bool = True) -> str:
     """Where `write_csv` puts the table of that name."""
     return storage.join(root, f"{name}.csv.gz" if compress else f"{name}.csv")
@@ -154,5 +158,5 @@ def _cell(value: str, kind: str) -> str:
     if kind == "array<timestamp_ntz>":
         return _cell(f"CAST({value} AS array<string>)", "array<string>")
     if kind.startswith("array"):
-        return f"if(size({value}) = 0, '[]', to_json({value}))"
+        return f"to_json({value})"
     return value
