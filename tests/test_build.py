@@ -125,11 +125,17 @@ def test_every_stage_reports_its_counts(unbroken):
     assert counts["clean"]["retention"] == counts["clean"]["clean_admissions"] / counts["cohort"]["cohort_admissions"]
 
 
-def test_a_csv_delivery_gives_the_same_tables(spark, unbroken, tmp_path):
-    write_delivery(tmp_path / "delivery", messy_ward())
-    run_build(spark, str(tmp_path / "delivery"), str(tmp_path / "output"))
+def test_a_csv_delivery_gives_the_tables_of_parquet_with_empty_text_as_null(spark, tmp_path):
+    write_delivery(tmp_path / "csv", messy_ward())
+    without_empty_text = {
+        name: [{column: value for column, value in row.items() if value != ""} for row in rows]
+        for name, rows in messy_ward().items()
+    }
+    write_tables(tmp_path / "parquet", without_empty_text)
+    for kind in ("csv", "parquet"):
+        run_build(spark, str(tmp_path / kind), str(tmp_path / f"from_{kind}"))
     for name in WIDTHS:
-        assert published_rows(tmp_path / "output", name) == published_rows(unbroken.folder.root, name), name
+        assert published_rows(tmp_path / "from_csv", name) == published_rows(tmp_path / "from_parquet", name), name
 
 
 def test_a_restart_keeps_finished_stages_and_replaces_the_rest(sources, unbroken, tmp_path, monkeypatch):

@@ -1,11 +1,10 @@
 """CSV files and report trees. All file contents are made up, some of them broken on purpose."""
 
 import gzip
+import itertools
 import logging
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.ward import AWKWARD_TEXTS, at, frame_of, rows_of
@@ -40,12 +39,11 @@ def test_a_missing_file_or_column_is_named(spark, tmp_path):
         read_csv(spark, str(tmp_path / "absent.csv"), {"study_id": "bigint"})
 
 
-@settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.text('",\\\r\n\t #é\x00a', min_size=1, max_size=8), min_size=40, max_size=80))
-def test_any_text_survives_writing_and_reading(spark, tmp_path_factory, texts):
-    texts = [*texts, *AWKWARD_TEXTS, "long " * 50_000]
+def test_any_text_survives_writing_and_reading(spark, tmp_path):
+    mixes = (mix for size in range(1, 5) for mix in itertools.product('",\\\r\n\t #é\0', repeat=size))
+    texts = [*map("".join, mixes), *AWKWARD_TEXTS, "long " * 50_000]
     table = frame_of(spark, first=texts, listed=[[text, None, ""] for text in texts], last=texts[::-1])
-    path = write_csv(table, str(tmp_path_factory.mktemp("texts")), "table")
+    path = write_csv(table, str(tmp_path), "table")
     assert_same_rows(read_csv(spark, path, dict(table.dtypes)), table)
 
 

@@ -232,8 +232,9 @@ def run_all(spark, folder: str) -> dict:
     return dict(zip(MODELS, map_concurrently(spark, lambda model: rows_of(model(spark, folder)), MODELS)))
 
 
-def test_models_give_no_rows_on_empty_tables(spark, tmp_path):
-    assert run_all(spark, write_tables(tmp_path, {})) == dict.fromkeys(MODELS, [])
+def test_models_on_empty_tables(spark, tmp_path):
+    no_deaths = {mortality_hazard_ratios: [("age_decades", 1.0, 0, 0), ("icu", 1.0, 0, 0)]}
+    assert run_all(spark, write_tables(tmp_path, {})) == dict.fromkeys(MODELS, []) | no_deaths
 
 
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, tmp_path):

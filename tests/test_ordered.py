@@ -63,11 +63,11 @@ def test_scans_equal_a_walk_through_each_group(request, spark, columns, is_slice
 
 
 def test_no_task_gets_a_hot_group_whole(spark):
-    rows = spark.range(1_500_000).selectExpr("id", "if(id % 3 > 0, 0, id) AS key", "CAST(NULL AS int) AS moment")
+    rows = spark.range(600_000).selectExpr("id", "if(id % 3 > 0, 0, id) AS key", "CAST(NULL AS int) AS moment")
     sliced = ordered_groups(rows, ["key"], ["moment", "id"]).frame.where("key = 0")
     sizes = [size for _, size in rows_of(sliced.groupBy("_slice").count())]
     assert len(sizes) >= 4
-    assert max(sizes) < 400_000
+    assert max(sizes) < 100_000
 
 
 def test_exact_quantiles_equal_numpy(spark, columns, small_slices):

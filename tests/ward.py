@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlink.sources.schemas import ECG_AXES, ECG_STATEMENTS, FINDINGS, TABLES
 
@@ -54,12 +55,16 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """The same as a DataFrame."""
-    return spark.createDataFrame(arrow_table(name, rows))
+    return _zoneless(spark, arrow_table(name, rows))
 
 
 def frame_of(spark: SparkSession, **columns: list) -> DataFrame:
     """A DataFrame from lists of values, their types inferred."""
-    return spark.createDataFrame(pa.table(columns))
+    return _zoneless(spark, pa.table(columns))
+
+
+def _zoneless(spark: SparkSession, table: pa.Table) -> DataFrame:
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

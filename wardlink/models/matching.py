@@ -36,6 +36,7 @@ _COVARIATES = {
 # The customary widest gap of a pair, in standard deviations of the log-odds (Austin, 2011).
 CALIPER = 0.2
 
+_BANDS_PER_CALIPER = 4
 _PRIOR_PRECISION = 10.0
 
 
@@ -81,26 +82,26 @@ def with_propensity(rows: DataFrame) -> DataFrame:
 def compare_matched(rows: DataFrame, roles: Mapping[str, str], caliper: float = CALIPER) -> DataFrame:
     """Per measure column named in `roles`, the treated rows against their nearest controls.
 
-    A treated row is matched, with replacement, to the controls of its `stratum` that have the closest
-    `score`, if that lies within the caliper. Rows of equal score are pooled, and a pool looks only at
-    its two neighbours in score order, so no treated row is ever paired with every control.
+    Scores are cut into bands a quarter of the caliper wide. A treated row is matched, with replacement,
+    to all controls in the closest band of its `stratum`, if that lies within the caliper. Each band is
+    pooled and looks only at its two neighbours, so no treated row is ever paired with every control.
     """
-    widest_gap = caliper * (rows.agg(F.stddev_pop("score")).first()[0] or 0.0)
+    band_width = caliper * (rows.agg(F.stddev_pop("score")).first()[0] or 1.0) / _BANDS_PER_CALIPER
     pools = materialize(
-        rows.groupBy("stratum", "score", "treated").agg(
+        rows.groupBy("stratum", F.expr(f"floor(score / {band_width!r}D) AS band"), "treated").agg(
             F.expr("count(*) AS size"), F.expr(f"array({', '.join(f'avg({name})' for name in roles)}) AS means")
         )
     )
-    control = "if(treated = 0, struct(score, size, means), NULL)"
+    control = "if(treated = 0, struct(band, size, means), NULL)"
     per_control = (
-        ordered_groups(pools, ["stratum"], ["score", "treated"])
+        ordered_groups(pools, ["stratum"], ["band", "treated"])
         .scan(below=max_before(control), above=min_after(control))
-        .derive(control="if(above IS NULL OR score - below.score <= above.score - score, below, above)")
-        .rows.where(f"treated = 1 AND abs(score - control.score) <= {widest_gap!r}D")
+        .derive(control="if(above IS NULL OR band - below.band <= above.band - band, below, above)")
+        .rows.where(f"treated = 1 AND abs(band - control.band) < {_BANDS_PER_CALIPER}")
         .select("*", F.posexplode(F.lit(list(roles))).alias("place", "measure"))
         .selectExpr("*", "means[place] AS own", "control.means[place] AS matched")
         .where("own IS NOT NULL AND matched IS NOT NULL")
-        .groupBy("measure", "stratum", "control.score")
+        .groupBy("measure", "stratum", "control.band")
         .agg(
             F.expr("sum(size) AS pairs"),
             F.expr("sum(size * own) AS own_total"),

@@ -18,11 +18,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.sources.scratch import materialize
-
 # Groups up to this many rows are left whole. The session setting overrides the default.
 SLICE_ROWS_SETTING = "spark.wardlink.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 50_000
 
 # Slices grow rather than exceed this number, which bounds both tables that are broadcast.
 MAX_SLICES = 20_000
@@ -165,12 +163,11 @@ def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     keys, order = tuple(keys), tuple(order)
     cuts = _sample_cuts(frame, keys, order)
-    most_cuts = None if cuts is None else cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    if not most_cuts:
+    if cuts is None:
         return OrderedGroups(frame, keys, order, is_sliced=False)
 
     # Binary search for the number of the group's cuts that lie at or before the row.
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(most_cuts.bit_length())))
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(MAX_SLICES.bit_length())))
     search = (
         f"aggregate(array({steps}), 0, "
         "(found, step) -> if(get(_cuts, found + step - 1) <= _position, found + step, found))"
@@ -193,7 +190,7 @@ def _position(order: Sequence[str]) -> str:
 
 
 def _sample_cuts(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """The sorted cut points of each oversized group; None if the whole frame fits one slice."""
+    """The sorted cut points of each oversized group; None if there is no such group."""
     total = frame.count()
     wanted_rows = int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     slice_rows = max(wanted_rows, math.ceil(total / MAX_SLICES))
@@ -209,5 +206,6 @@ def _sample_cuts(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
-    # Stored, so that a retried task and every branch of the plan see the very same cuts.
-    return materialize(cuts)
+    # Fixed here, so that a retried task and every branch of the plan see the very same cuts.
+    fixed = cuts.toArrow()
+    return frame.sparkSession.createDataFrame(fixed, cuts.schema) if fixed.num_rows else None

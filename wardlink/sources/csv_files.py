@@ -126,6 +126,8 @@ def _scan(
         schema=StructType(fields),
         header=True,
         escape='"',
+        # Left at its default, this character is NUL, which then vanishes from quoted cells.
+        charToEscapeQuoteEscaping='"',
         multiLine=multiline,
     )
     return text.selectExpr(*(f"{value_of(name, kind)} AS {name}" for name, kind in columns.items()))
