@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.ward import messy_ward, write_tables
-from wardlink.operators.ordered import SLICE_ROWS_SETTING
+from wardlink.operators.skew import HOT_ROWS_SETTING
 from wardlink.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -44,6 +44,6 @@ def messy_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def small_slices(spark):
     """Makes groups of a few dozen rows count as oversized."""
-    spark.conf.set(SLICE_ROWS_SETTING, "7")
+    spark.conf.set(HOT_ROWS_SETTING, "7")
     yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    spark.conf.unset(HOT_ROWS_SETTING)

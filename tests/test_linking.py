@@ -6,7 +6,7 @@ import pytest
 
 from tests.ward import at, frame, frame_of, rows_of
 from wardlink.operators.cohort import WINDOW_COLUMNS
-from wardlink.operators.cxr import CXR_ROLLUP, match_images, with_study_labels
+from wardlink.operators.cxr import CXR_ROLLUP, match_labelled_images
 from wardlink.operators.ecg import ECG_ROLLUP, ecg_details, match_ecgs, per_note_link
 from wardlink.operators.echo import ECHO_ROLLUP, match_echos, per_image_file
 from wardlink.operators.intervals import StayIndex, tally_contained
@@ -90,7 +90,7 @@ def test_findings_and_report_paths_repeat_per_image(spark, index):
     taken = {**study, "study_date": "21500102", "study_time": "512"}
     images = frame(spark, "cxr_images", [{**taken, "dicom_id": "b", "view_position": "AP"}, {**taken, "dicom_id": "a"}])
     studies = frame(spark, "cxr_studies", [{**study, "report_path": "r", "edema": 1}])
-    rollup = CXR_ROLLUP.with_lists(with_study_labels(match_images(images, index), studies))
+    rollup = CXR_ROLLUP.with_lists(match_labelled_images(images, studies, index))
     lists = (f"matched_cxr_{name}" for name in ("dicom_ids", "positions", "report_paths", "edema", "fracture"))
     assert rows_of(rollup, "cxr_study_count", "cxr_image_count", *lists) == [
         (1, 2, ["a", "b"], ["AP"], ["r", "r"], [1, 1], [])

@@ -9,7 +9,7 @@ from tests.ward import write_tables
 from wardlink.analytics import attrition, classes, comorbidity, coverage, ecg, imaging, outcomes, pathways
 from wardlink.concurrency import submit
 from wardlink.definitions import sql_definition
-from wardlink.operators.ordered import SLICE_ROWS_SETTING
+from wardlink.operators.skew import HOT_ROWS_SETTING
 from wardlink.plans import build, cohort_tables, datasets, extracts, modality_tables, single_stage
 from wardlink.quality import link_audits, rule_audit, validation
 
@@ -77,7 +77,7 @@ JOBS = [
 ]
 
 # On the messy tables the jobs take the paths they would take at scale.
-_AT_SCALE = {SLICE_ROWS_SETTING: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+_AT_SCALE = {HOT_ROWS_SETTING: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module", params=["given", "messy", "empty"])

@@ -8,6 +8,7 @@ from wardlink.operators.clean import retention
 from wardlink.operators.cohort import cohort_diagnoses, index_cohort
 from wardlink.operators.events import EVENT_TIME, with_link_counts
 from wardlink.operators.intervals import tally_contained
+from wardlink.operators.skew import spread_join
 from wardlink.sources.schemas import MODALITIES
 from wardlink.sources.tables import Sources
 
@@ -20,7 +21,7 @@ def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "admissions": sources["admissions"],
         "diagnoses": sources["diagnoses"],
         "cohort": cohort,
-        "clean": cohort.join(_clean_stays(sources), "hadm_id", "left_semi"),
+        "clean": spread_join(cohort, _clean_stays(sources), ["hadm_id"], like=sources["diagnoses"]),
     }
     stage_no = F.array_position(F.lit(list(steps)), F.col("stage")).cast("int").alias("stage_no")
     return census(steps, "stage").select(stage_no, "*")
@@ -50,7 +51,7 @@ def modality_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     timed_echos = echos.selectExpr("subject_id", "study_id", f"{EVENT_TIME['echo']} AS echo_time")
     linked_echos = index.first_containing(timed_echos, "echo_time").where("containing_hadm_id IS NOT NULL")
-    files = records.join(linked_echos.select("study_id"), "study_id", "left_semi").selectExpr(
+    files = spread_join(records, linked_echos.select("study_id"), ["study_id"]).selectExpr(
         "'echo' AS modality", "count(DISTINCT dicom_filepath) AS detail_count"
     )
     return totals.join(reports.unionByName(files), "modality", "left")

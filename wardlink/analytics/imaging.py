@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.times import hours_between, minutes_between
 from wardlink.operators.cohort import STAY_KEY, index_cohort
-from wardlink.operators.cxr import match_images, with_study_labels
+from wardlink.operators.cxr import STUDY_KEY, match_images, match_labelled_images
 from wardlink.operators.events import STUDY_MODALITIES, all_events
 from wardlink.operators.ordered import max_before, min_after, ordered_groups
 from wardlink.sources.schemas import FINDINGS
@@ -26,7 +26,7 @@ def cxr_finding_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in FINDINGS
     )
     return (
-        with_study_labels(match_images(images, index), studies)
+        match_labelled_images(images, studies, index)
         .groupBy("hadm_id")
         .agg(*strongest)
         .join(index.stays, "hadm_id")
@@ -52,7 +52,7 @@ def cxr_finding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = ", ".join(f"if({name} = 1, '{name}', NULL)" for name in sorted(FINDINGS) if name != "no_finding")
     study = f"struct(cxr_time, study_id, array_compact(array({shown})) AS shown)"
     return (
-        with_study_labels(timed_studies, studies)
+        timed_studies.join(studies, STUDY_KEY, "left")
         .selectExpr("hadm_id", f"{study} AS study")
         .groupBy("hadm_id")
         .agg(F.min("study").alias("earliest"), F.max("study").alias("latest"))

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from wardlink.operators.sampling import of_patients
 from wardlink.sources.keyed_table import KeyedTable
 from wardlink.sources.scratch import materialize
 
@@ -36,8 +37,8 @@ def relabel_histories(
     """
     stored = table.read()
     reassigned = stored.join(admissions, "hadm_id", "left_semi")
-    patients = admissions.select("subject_id").union(reassigned.select("subject_id")).distinct()
-    known = materialize(stored.join(patients, "subject_id", "left_semi"))
+    patients = admissions.select("subject_id").union(reassigned.select("subject_id"))
+    known = materialize(of_patients(stored, patients))
     history = known.join(admissions, "hadm_id", "left_anti").select(*admissions.columns).unionByName(admissions)
     labelled = label(history).select(*(name for name in table.columns if name != "change_kind"))
     return changed_rows(labelled, known, table.keys)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.operators.outcomes import DIAGNOSIS_COLUMNS
+from wardlink.operators.skew import spread_join
 from wardlink.operators.taxonomy import Taxonomy
 from wardlink.sources.keyed_table import KeyedTable
 from wardlink.sources.schemas import TABLES
@@ -29,11 +30,10 @@ class StoredCohort:
         """
         old = self.table.read().selectExpr(*_CODE, "cvd_coarse_category AS old_class").distinct()
         new = Taxonomy(classes).classify(diagnoses.select(_CODE).distinct(), {"coarse": "new_class"})
-        kind = "CASE WHEN old_class IS NULL THEN 'added' WHEN new_class IS NULL THEN 'removed' ELSE 'changed' END"
-        moves = materialize(
-            new.join(old, _CODE, "left").where("NOT old_class <=> new_class").selectExpr("*", f"{kind} AS change_kind")
-        )
-        moved = diagnoses.join(moves, _CODE).select(*DIAGNOSIS_COLUMNS, "old_class", "new_class", "change_kind")
+        kind = "nvl2(old_class, nvl2(new_class, 'changed', 'removed'), 'added') AS change_kind"
+        differing = new.join(old, _CODE, "left").where("NOT old_class <=> new_class")
+        moves = materialize(differing.selectExpr(*_CODE, "old_class", "new_class", kind))
+        moved = spread_join(diagnoses.select(*DIAGNOSIS_COLUMNS), moves, _CODE)
         staying = moved.where("new_class IS NOT NULL").withColumnRenamed("new_class", "cvd_coarse_category")
         self.table.apply(edition, staying, removed_keys=moves.where("new_class IS NULL"))
         return moved

@@ -6,6 +6,7 @@ from wardlink.incremental.changes import changed_rows, with_last_change
 from wardlink.operators.cohort import WINDOW_COLUMNS, cohort_stays
 from wardlink.operators.events import with_link_counts
 from wardlink.operators.intervals import StayIndex
+from wardlink.operators.sampling import of_patients
 from wardlink.sources.keyed_table import KeyedTable
 from wardlink.sources.schemas import MODALITIES, MODALITY_TABLES, TABLES
 from wardlink.sources.scratch import materialize
@@ -32,14 +33,10 @@ class StoredLinkCounts:
         stored = self.table.read()
         coded = cohort_stays(sources.replace(diagnoses=diagnoses)).select(*WINDOW_COLUMNS)
         entering = materialize(coded.join(stored, "hadm_id", "left_anti"))
-        patients = materialize(entering.select("subject_id").distinct())
-        known = stored.join(patients, "subject_id", "left_semi")
+        known = of_patients(stored, entering)
 
         names = [tables[0] for tables in MODALITY_TABLES.values()]
-        their_events = {
-            name: events.join(patients, "subject_id", "left_semi")
-            for name, events in zip(names, sources.require(*names))
-        }
+        their_events = {name: of_patients(sources[name], entering) for name in names}
         index = StayIndex.of(known.select(*WINDOW_COLUMNS).unionByName(entering))
         counted = with_link_counts(sources.replace(**their_events), index).select(*_WINDOW, *_COUNTS)
         self.table.apply(delivery, changed_rows(counted, known, self.table.keys))

@@ -7,6 +7,7 @@ from wardlink.functions.times import strict_time
 from wardlink.sources import storage
 from wardlink.sources.keyed_table import KeyedTable
 from wardlink.sources.schemas import TABLES
+from wardlink.sources.scratch import materialize
 from wardlink.sources.tables import conform
 
 _COLUMNS = {
@@ -38,15 +39,20 @@ class LatestNotes:
         anonymous = notes.where("note_id IS NULL").withColumn("delivery", F.lit(delivery))
         self.quarantine.apply(delivery, anonymous)
 
+        named = notes.where("note_id IS NOT NULL").selectExpr("*", f"{strict_time('storetime')} AS stored_at")
+        stored = self.table.read()
+        # Filing times settle nearly every contest, so stored text is fetched only where they do not.
+        filed = named.groupBy("note_id").agg(F.max("stored_at").alias("delivered_at"))
+        contested = filed.join(stored, "note_id").where("delivered_at IS NULL OR delivered_at <= stored_at")
+        rivals = stored.join(materialize(contested.select("note_id")), "note_id", "left_semi")
+
         version = f"struct({', '.join(_VERSION_ORDER)})"
-        newest = (
-            notes.where("note_id IS NOT NULL")
-            .selectExpr("*", f"{strict_time('storetime')} AS stored_at")
-            .groupBy("note_id")
+        winners = (
+            named.groupBy("note_id")
             .agg(F.expr(f"max({version}) AS delivered"))
+            .join(rivals.selectExpr("note_id", f"{version} AS rival"), "note_id", "left")
+            .where("rival IS NULL OR delivered > rival")
         )
-        stored = self.table.read().selectExpr("note_id", f"{version} AS stored")
-        winners = newest.join(stored, "note_id", "left").where("stored IS NULL OR delivered > stored")
         self.table.apply(delivery, winners.select("note_id", "delivered.*"))
 
     def read(self) -> DataFrame:

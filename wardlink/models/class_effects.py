@@ -15,6 +15,7 @@ from wardlink.functions.text import string_literal
 from wardlink.models.newton import Curvature, maximize, sum_over_batches
 from wardlink.operators.cohort import labelled_cohort_stays
 from wardlink.operators.outcomes import SURVIVED_STAY
+from wardlink.operators.skew import spread_join
 from wardlink.sources.scratch import materialize
 from wardlink.sources.tables import Sources
 
@@ -70,7 +71,8 @@ def _eligible_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources.from_parquet(spark, data_dir)
     stays = labelled_cohort_stays(sources).where(SURVIVED_STAY)
     ages = sources["patients"].select("subject_id", "anchor_age").where("anchor_age IS NOT NULL")
-    return stays.join(ages, "subject_id").selectExpr("*", "nvl2(curr_stay_id, 1, 0) AS had_icu")
+    aged = spread_join(stays, ages, ["subject_id"], like=sources["admissions"])
+    return aged.selectExpr("*", "nvl2(curr_stay_id, 1, 0) AS had_icu")
 
 
 def _fit_logistic(design: _Design) -> np.ndarray:

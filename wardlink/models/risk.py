@@ -15,7 +15,7 @@ from wardlink.models.features import (
     with_first_icu_entry,
 )
 from wardlink.operators.cohort import STAY_KEY, cohort_stays
-from wardlink.operators.cxr import match_images, with_study_labels
+from wardlink.operators.cxr import match_labelled_images
 from wardlink.operators.ecg import match_ecgs
 from wardlink.operators.echo import match_echos
 from wardlink.operators.events import STUDY_MODALITIES, is_early, with_link_counts
@@ -97,7 +97,7 @@ def _first_day_summaries(sources: Sources, index: StayIndex, stays: DataFrame) -
     return [
         summarize(early_notes, "note"),
         summarize(
-            with_study_labels(match_images(images, first_days), studies),
+            match_labelled_images(images, studies, first_days),
             "cxr",
             **{finding: f"max({finding} = 1)" for finding in FINDINGS},
         ),

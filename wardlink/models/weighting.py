@@ -11,6 +11,7 @@ from wardlink.operators.cohort import WINDOW_COLUMNS, cohort_stays
 from wardlink.operators.events import with_link_counts
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.outcomes import with_icu_flag
+from wardlink.operators.skew import spread_join
 from wardlink.sources.scratch import materialize
 from wardlink.sources.tables import Sources
 
@@ -49,12 +50,8 @@ def rake(
     else:
         weights = _rake_on_cluster(cells, factors, sweeps)
     levels = f"struct({', '.join(factors)}) AS levels"
-    return (
-        population.where(is_sampled)
-        .selectExpr("*", levels)
-        .join(weights.selectExpr(levels, "weight"), "levels")
-        .drop("levels")
-    )
+    sampled = population.where(is_sampled).selectExpr("*", levels)
+    return spread_join(sampled, weights.selectExpr(levels, "weight"), ["levels"]).drop("levels")
 
 
 def _rake_in_memory(cells: pa.Table, factors: Sequence[str], sweeps: int) -> pa.Table:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from wardlink.operators.events import EVENT_TIME
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.rollup import Rollup, distinct, non_null
+from wardlink.operators.skew import spread_join
 from wardlink.sources.report_tree import attach_report_text
 from wardlink.sources.schemas import FINDINGS
 
@@ -33,9 +34,10 @@ def match_images(images: DataFrame, index: StayIndex) -> DataFrame:
     return index.every_containing(timed, "cxr_time")
 
 
-def with_study_labels(rows: DataFrame, studies: DataFrame) -> DataFrame:
-    """Add the study's `report_path` and findings; a row of an unlisted study keeps nulls."""
-    return rows.join(studies.drop("report_file"), STUDY_KEY, "left")
+def match_labelled_images(images: DataFrame, studies: DataFrame, index: StayIndex) -> DataFrame:
+    """The matched images with their study's `report_path` and findings; null for an unlisted study."""
+    labels = studies.drop("report_file")
+    return spread_join(match_images(images, index), labels, STUDY_KEY, "left", like=images)
 
 
 def cxr_metadata(labelled_images: DataFrame) -> DataFrame:

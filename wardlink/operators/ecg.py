@@ -70,4 +70,4 @@ def ecg_details(matched_ecgs: DataFrame, note_content: DataFrame) -> DataFrame:
         "charttime",
         *ECG_READINGS,
     )
-    return with_note_text(details, details, note_content, "ecg_note_text")
+    return with_note_text(details, note_content, "ecg_note_text")

@@ -7,6 +7,7 @@ from wardlink.operators.events import EVENT_TIME
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.notes import with_note_text
 from wardlink.operators.rollup import Rollup, distinct, non_null
+from wardlink.operators.skew import spread_join
 
 ECHO_ROLLUP = Rollup(
     modality="echo",
@@ -36,13 +37,13 @@ def match_echos(studies: DataFrame, index: StayIndex) -> DataFrame:
 
 def per_image_file(studies: DataFrame, records: DataFrame) -> DataFrame:
     """Repeat each study once per file, whichever patient the file names; once if it has none."""
-    return studies.join(records.select("study_id", "dicom_filepath"), "study_id", "left")
+    return spread_join(records.select("study_id", "dicom_filepath"), studies, ["study_id"], "right")
 
 
 def echo_details(matched_echos: DataFrame, records: DataFrame, note_content: DataFrame) -> DataFrame:
     """The published table of image files, each with the text of its study's note."""
     # The text joins before the files do, so it is shuffled once per study and not once per file.
-    with_text = with_note_text(matched_echos, matched_echos, note_content, "echo_note_text")
+    with_text = with_note_text(matched_echos, note_content, "echo_note_text")
     return per_image_file(with_text, records).selectExpr(
         "subject_id",
         "hadm_id",

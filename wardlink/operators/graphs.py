@@ -11,6 +11,8 @@ from wardlink.sources.scratch import checkpoint, materialize
 # Only baskets up to this size are turned into edges, which costs at most 32 updates per item.
 MAX_PAIRED_ITEMS = 64
 
+# While the ranks are this few they go to the edges, which then stay where they are.
+_MAX_BROADCAST_ITEMS = 500_000
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -59,21 +61,26 @@ class CoOccurrence:
 
     def page_rank(self, steps: int, damping: float) -> DataFrame:
         """Each item that has neighbours: their number, its summed edge weight and its PageRank."""
-        links = materialize(
-            _count_pairs(self._narrow).selectExpr("stack(2, a, b, b, a) AS (item, neighbour)", "shared")
-        )
         strengths = materialize(
             self.baskets.where("size(items) > 1")
             .selectExpr("explode(items) AS item", "size(items) - 1 AS others")
             .groupBy("item")
             .agg(F.sum("others").alias("strength"))
         )
-        start = 1 / max(strengths.count(), 1)
-        outflows = links.join(strengths, "item").selectExpr("item", "neighbour", "shared / strength AS share")
+        links = materialize(
+            _count_pairs(self._narrow)
+            .selectExpr("stack(2, a, b, b, a) AS (item, neighbour)", "shared")
+            .join(strengths, "item")
+            .selectExpr("item", "neighbour", "shared / strength AS share")
+        )
+        item_count = strengths.count()
+        start = 1 / max(item_count, 1)
         next_rank = F.expr(f"{(1 - damping) * start!r}D + {damping!r}D * sum(inflow) AS rank")
         ranks = strengths.selectExpr("item", f"{start!r}D AS rank")
         for step in range(1, steps + 1):
-            inflows = outflows.join(ranks, "item").selectExpr("neighbour AS item", "rank * share AS inflow")
+            if item_count <= _MAX_BROADCAST_ITEMS:
+                ranks = F.broadcast(ranks)
+            inflows = links.join(ranks, "item").selectExpr("neighbour AS item", "rank * share AS inflow")
             if self._wide_members is not None:
                 # Each member receives what the whole basket gives out, less its own part.
                 from_others = "sum(rank / strength) OVER (PARTITION BY basket) - rank / strength AS inflow"

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.times import SECONDS_PER_DAY, seconds_between, time_cell
 from wardlink.operators.ordered import max_before, min_after, ordered_groups, sum_before
+from wardlink.operators.skew import spread_join
 from wardlink.sources.scratch import materialize
 
 # A stay can contain an event only if this holds; a null bound makes it unknown, hence false.
 USABLE_WINDOW = "admittime <= dischtime"
 
+_CELL_KEY = ("subject_id", "_cell")
+
 
 class StayIndex:
     """Stays laid out for joins with events from a table or a stream.
@@ -36,22 +39,18 @@ class StayIndex:
 
     def every_containing(self, events: DataFrame, time: str, carry: Sequence[str] = ()) -> DataFrame:
         """One row per event and stay that contains it, with `hadm_id` and the `carry` columns."""
-        listed = self._by_cell(self.stays)
-        return (
-            events.withColumn("_cell", F.expr(self._cell(time)))
-            .join(listed, ["subject_id", "_cell"])
-            .where(f"{time} >= admittime AND {time} <= dischtime")
-            .selectExpr(*events.columns, "hadm_id", *carry)
+        listed = self._by_cell(self.stays).selectExpr(
+            *_CELL_KEY, "hadm_id", "admittime AS _from", "dischtime AS _until", *carry
         )
+        contains = f"{time} >= _from AND {time} <= _until"
+        matches = spread_join(self._in_cell(events, time), listed, _CELL_KEY, where=contains)
+        return matches.selectExpr(*events.columns, "hadm_id", *carry)
 
     def first_containing(self, events: DataFrame, time: str) -> DataFrame:
         """Each event once, with the id and start of the earliest stay that contains it, if any."""
-        is_owner = f"""subject_id = _subject_id AND {self._cell(time)} = _cell
-                       AND {time} >= _from AND {time} <= _until
-                       AND (_taken_until IS NULL OR {time} > _taken_until)"""
-        return events.join(self._owned_parts, F.expr(is_owner), "left").selectExpr(
-            *events.columns, "containing_hadm_id", "_from AS containing_admittime"
-        )
+        owns = f"{time} >= _from AND {time} <= _until AND (_taken_until IS NULL OR {time} > _taken_until)"
+        matches = spread_join(self._in_cell(events, time), self._owned_parts, _CELL_KEY, "left", where=owns)
+        return matches.selectExpr(*events.columns, "containing_hadm_id", "_from AS containing_admittime")
 
     @cached_property
     def _owned_parts(self) -> DataFrame:
@@ -64,8 +63,7 @@ class StayIndex:
             F.min("hadm_id").alias("hadm_id")
         )
         parts = self._by_cell(windows).selectExpr(
-            "subject_id AS _subject_id",
-            "_cell",
+            *_CELL_KEY,
             "hadm_id AS containing_hadm_id",
             "admittime AS _from",
             "dischtime AS _until",
@@ -83,6 +81,9 @@ class StayIndex:
     def _cell(self, time: str) -> str:
         return time_cell(time, self._cell_seconds)
 
+    def _in_cell(self, events: DataFrame, time: str) -> DataFrame:
+        return events.selectExpr("*", f"{self._cell(time)} AS _cell")
+
     def _by_cell(self, stays: DataFrame) -> DataFrame:
         cells = f"sequence({self._cell('admittime')}, {self._cell('dischtime')})"
         return stays.where(USABLE_WINDOW).selectExpr("*", f"explode({cells}) AS _cell")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.operators.cohort import STAY_KEY
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.ordered import nulls_last
 from wardlink.operators.rollup import Rollup, aligned, distinct
+from wardlink.operators.skew import spread_join
 from wardlink.sources.scratch import materialize
 
 CONTENT_COLUMNS = ("subject_id", "hadm_id", "note_id", "note_type", "charttime", "storetime", "text")
@@ -25,25 +25,32 @@ def assign_notes(notes: DataFrame, index: StayIndex) -> DataFrame:
     The earliest stay that contains the note's time wins, even over the id the note came with. If
     none does, that id is used, provided it names a stay of the same patient that has both times.
     """
-    return (
-        with_assignment(notes, index)
-        .where("assigned_hadm_id IS NOT NULL")
-        .withColumn("hadm_id", F.col("assigned_hadm_id"))
-        .drop("assigned_hadm_id")
-    )
+    # Notes with neither a containing stay nor an id are dropped before their text moves again.
+    hopeful = index.first_containing(notes, "charttime").where("coalesce(containing_hadm_id, hadm_id) IS NOT NULL")
+    columns = ("assigned_hadm_id AS hadm_id" if name == "hadm_id" else name for name in notes.columns)
+    return _fall_back(hopeful, notes, index).where("linked_by IS NOT NULL").selectExpr(*columns, "linked_by")
 
 
 def with_assignment(notes: DataFrame, index: StayIndex) -> DataFrame:
     """Every note with `assigned_hadm_id` and `linked_by`, both null if it links to no stay."""
-    timed_stays = index.stays.where("admittime IS NOT NULL AND dischtime IS NOT NULL").selectExpr(
-        "subject_id AS _subject_id", "hadm_id AS assigned_hadm_id"
+    return _fall_back(index.first_containing(notes, "charttime"), notes, index)
+
+
+def _fall_back(located: DataFrame, notes: DataFrame, index: StayIndex) -> DataFrame:
+    """Check the own id of those `located` notes that no stay contains."""
+    timed_stays = index.stays.where("admittime IS NOT NULL AND dischtime IS NOT NULL")
+    claim = ("subject_id", "hadm_id AS claimed_id")
+    checked = spread_join(
+        located.selectExpr("*", "nvl2(containing_hadm_id, NULL, hadm_id) AS claimed_id"),
+        timed_stays.selectExpr(*claim, "hadm_id AS confirmed_id"),
+        ["subject_id", "claimed_id"],
+        "left",
+        like=notes.selectExpr(*claim),
     )
-    is_candidate = "subject_id = _subject_id AND coalesce(containing_hadm_id, hadm_id) = assigned_hadm_id"
-    linked_by = "nvl2(assigned_hadm_id, nvl2(containing_hadm_id, 'time', 'key'), NULL) AS linked_by"
-    return (
-        index.first_containing(notes, "charttime")
-        .join(timed_stays, F.expr(is_candidate), "left")
-        .selectExpr(*notes.columns, "assigned_hadm_id", linked_by)
+    return checked.selectExpr(
+        *notes.columns,
+        "coalesce(containing_hadm_id, confirmed_id) AS assigned_hadm_id",
+        "nvl2(containing_hadm_id, 'time', nvl2(confirmed_id, 'key', NULL)) AS linked_by",
     )
 
 
@@ -53,11 +60,12 @@ def first_text_per_note(note_content: DataFrame) -> DataFrame:
     return note_content.where("note_id IS NOT NULL").groupBy("note_id").agg(earliest)
 
 
-def with_note_text(rows: DataFrame, note_ids: DataFrame, note_content: DataFrame, name: str) -> DataFrame:
+def with_note_text(rows: DataFrame, note_content: DataFrame, name: str) -> DataFrame:
     """Add the text of the linked note that each row's `note_id` names, as column `name`.
 
-    `note_ids` holds the ids in use; only the text of those notes is grouped and kept.
+    The rows are read twice, first for their ids, so that only those notes' text is grouped and kept.
     """
-    wanted = note_content.join(note_ids.select("note_id").distinct(), "note_id", "left_semi")
+    note_ids = materialize(rows.select("note_id").distinct())
+    wanted = spread_join(note_content, note_ids, ["note_id"], "left_semi")
     texts = materialize(first_text_per_note(wanted).withColumnRenamed("text", name))
-    return rows.join(texts, "note_id", "left").selectExpr(*rows.columns, name)
+    return spread_join(rows, texts, ["note_id"], "left")

@@ -18,9 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups up to this many rows are left whole. The session setting overrides the default.
-SLICE_ROWS_SETTING = "spark.wardlink.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+from wardlink.operators.skew import hot_rows
 
 # Slices grow rather than exceed this number, which bounds both tables that are broadcast.
 MAX_SLICES = 20_000
@@ -192,8 +190,7 @@ def _position(order: Sequence[str]) -> str:
 def _sample_cuts(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """The sorted cut points of each oversized group; None if there is no such group."""
     total = frame.count()
-    wanted_rows = int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(wanted_rows, math.ceil(total / MAX_SLICES))
+    slice_rows = max(hot_rows(frame.sparkSession), math.ceil(total / MAX_SLICES))
     if total <= slice_rows:
         return None
     samples_per_slice = min(SAMPLES_PER_SLICE, slice_rows)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.times import days_between, whole_days, within_horizon
 from wardlink.operators.ordered import following, ordered_groups
+from wardlink.operators.skew import spread_join
 
 HORIZON_DAYS = 30
 
@@ -70,7 +71,7 @@ def with_mortality(
     """
     death = "coalesce(deathtime, dod)"
     return (
-        admissions.join(patients.select("subject_id", "dod"), "subject_id", "left")
+        spread_join(admissions, patients.select("subject_id", "dod"), ["subject_id"], "left")
         .selectExpr(
             "*", f"{death} AS final_death_date", f"{days_between('dischtime', death)} AS death_gap"
         )
@@ -115,8 +116,6 @@ def label_diagnoses(diagnoses: DataFrame, titles: DataFrame, labelled: DataFrame
     """
     outcomes = labelled.selectExpr("subject_id", "hadm_id", *LABEL_COLUMNS, *ANCHOR_COLUMNS)
     further = [name for name in diagnoses.columns if name not in DIAGNOSIS_COLUMNS]
-    return (
-        diagnoses.join(outcomes, ["subject_id", "hadm_id"], "left")
-        .join(titles, ["icd_code", "icd_version"], "left")
-        .selectExpr(*DIAGNOSIS_COLUMNS, "long_title", *LABEL_COLUMNS, *ANCHOR_COLUMNS, *further)
-    )
+    with_outcomes = spread_join(diagnoses, outcomes, ["subject_id", "hadm_id"], "left")
+    titled = spread_join(with_outcomes, titles, ["icd_code", "icd_version"], "left", like=diagnoses)
+    return titled.selectExpr(*DIAGNOSIS_COLUMNS, "long_title", *LABEL_COLUMNS, *ANCHOR_COLUMNS, *further)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.operators.ordered import nulls_last
+from wardlink.operators.skew import spread_join
 
 LIST_PREFIX = "matched_"
 
@@ -93,4 +94,4 @@ def attach_rollups(rows: DataFrame, rollups: Sequence[DataFrame]) -> DataFrame:
         for name, kind in per_stay.dtypes
         if name != "hadm_id"
     )
-    return rows.join(per_stay, "hadm_id", "left").selectExpr(*rows.columns, *filled)
+    return spread_join(rows, per_stay, ["hadm_id"], "left").selectExpr(*rows.columns, *filled)

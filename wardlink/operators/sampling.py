@@ -1,4 +1,4 @@
-"""Repeatable cuts of the sources for trial runs."""
+"""Repeatable cuts of a table: to some patients, or to the first rows of each group."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.operators.ordered import ordered_groups, sum_before
+from wardlink.operators.skew import spread_join
 from wardlink.sources.scratch import materialize
 
 
@@ -23,8 +24,12 @@ class PatientSample:
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """All rows of the sampled patients and no others."""
-        kept = self.up_to_highest(rows).join(self.patients, "subject_id", "left_semi")
-        return kept.selectExpr(*rows.columns)
+        return of_patients(self.up_to_highest(rows), self.patients)
+
+
+def of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    """The rows whose `subject_id` occurs in `patients`."""
+    return spread_join(rows, patients.select("subject_id").distinct(), ["subject_id"], "left_semi")
 
 
 def first_rows_per_group(

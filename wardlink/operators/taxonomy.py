@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.codes import STEM_LENGTH, clean_code, starts_in_range
 from wardlink.functions.text import strip_space
+from wardlink.operators.skew import spread_join
 from wardlink.sources.scratch import materialize
 
 # The column that holds each tier's class.
@@ -74,7 +75,7 @@ class Taxonomy:
                 for tier, name in columns.items()
             )
             classes = self.matches(rows.select(_CODE).distinct()).groupBy(_CODE).agg(*winners)
-            classified = rows.join(materialize(classes), _CODE, "left")
+            classified = spread_join(rows, materialize(classes), _CODE, "left")
         return classified.selectExpr(*rows.columns, *columns.values())
 
     def matches(self, codes: DataFrame) -> DataFrame:

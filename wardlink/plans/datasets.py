@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.operators.clean import MODALITY_COLUMNS, clean_details, keep_linked
-from wardlink.operators.cohort import index_cohort
-from wardlink.operators.ecg import ECG_ROLLUP
-from wardlink.operators.notes import NOTE_ROLLUP
-from wardlink.operators.outcomes import LABEL_COLUMNS, label_admissions
+from wardlink.operators.cohort import WINDOW_COLUMNS, index_cohort, labelled_cohort_stays
+from wardlink.operators.cxr import match_images
+from wardlink.operators.intervals import StayIndex
+from wardlink.operators.outcomes import LABEL_COLUMNS
 from wardlink.operators.rollup import attach_rollups
-from wardlink.plans.modality_tables import ROLLUPS, rollup_rows
+from wardlink.plans.modality_tables import ROLLUPS, linked_rows, stay_lists
 from wardlink.plans.stages import labelled_cohort
 from wardlink.sources import storage
 from wardlink.sources.csv_files import read_csv, write_csv
 from wardlink.sources.schemas import TABLES
 from wardlink.sources.scratch import scratch_folder
-from wardlink.sources.tables import Sources, empty_table
+from wardlink.sources.tables import Sources
 
 _CLASS_SUMMARY = ("main_class", "coarse_classes", "fine_classes")
 _SHARED_LISTS = (
@@ -31,24 +31,21 @@ def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources.from_parquet(spark, data_dir)
     sources.require(*TABLES)
     index = index_cohort(sources)
-    rollups = [rollup.with_lists(rollup_rows(sources, index, rollup)) for rollup in ROLLUPS]
+    rollups = [stay_lists(sources, index, modality) for modality in ROLLUPS]
     return clean_details(attach_rollups(labelled_cohort(sources), rollups))
 
 
 def admission_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final labels once per stay, so that sums and models do not weigh a stay by its diagnoses."""
-    # No count depends on the X-ray findings; joining an empty study list lets Spark drop that step.
-    no_studies = empty_table(spark, TABLES["cxr_studies"]).limit(0)
-    sources = Sources.from_parquet(spark, data_dir).replace(cxr_studies=no_studies)
-    sources.require(*(name for name in TABLES if name != "icd_titles"))
-    index = index_cohort(sources, _CLASS_SUMMARY)
-    counts = [rollup.counts_only(rollup_rows(sources, index, rollup)) for rollup in ROLLUPS]
-    labelled = label_admissions(*sources.require("patients", "admissions", "icustays"))
-    return (
-        keep_linked(attach_rollups(index.stays, counts))
-        .join(labelled.select("hadm_id", *LABEL_COLUMNS), "hadm_id")
-        .selectExpr("hadm_id", "subject_id", *_CLASS_SUMMARY, *LABEL_COLUMNS, *MODALITY_COLUMNS)
-    )
+    sources = Sources.from_parquet(spark, data_dir)
+    described = (*_CLASS_SUMMARY, *LABEL_COLUMNS)
+    index = StayIndex.of(labelled_cohort_stays(sources).select(*WINDOW_COLUMNS, *described))
+    linked = {modality: linked_rows(sources, index, modality) for modality in ("note", "ecg", "echo")}
+    # No count depends on the X-ray study list, so it is not read.
+    linked["cxr"] = match_images(sources["cxr_images"], index)
+    counts = [ROLLUPS[modality].counts_only(rows) for modality, rows in linked.items()]
+    counted = keep_linked(attach_rollups(index.stays, counts))
+    return counted.selectExpr("hadm_id", "subject_id", *described, *MODALITY_COLUMNS)
 
 
 def write_list_columns(
@@ -57,7 +54,7 @@ def write_list_columns(
     """Share each cohort stay's main note and ECG lists as CSV; returns them as a reader gets them."""
     sources = Sources.from_parquet(spark, data_dir)
     index = index_cohort(sources)
-    rollups = [r.with_lists(rollup_rows(sources, index, r)) for r in (NOTE_ROLLUP, ECG_ROLLUP)]
+    rollups = [stay_lists(sources, index, modality) for modality in ("note", "ecg")]
     lists = attach_rollups(index.stays, rollups).select("hadm_id", *_SHARED_LISTS)
     path = write_csv(lists, output_root or scratch_folder(spark), f"stay_lists_{mode}")
     return read_csv(spark, storage.literal(path), dict(lists.dtypes))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlink.concurrency import map_concurrently
 from wardlink.functions.times import hours_between
 from wardlink.operators.cohort import index_cohort
-from wardlink.operators.cxr import match_images, with_study_labels
+from wardlink.operators.cxr import match_labelled_images
 from wardlink.operators.ecg import match_ecgs
 from wardlink.operators.echo import match_echos, per_image_file
 from wardlink.operators.events import all_events
@@ -77,7 +77,7 @@ def media_manifest(spark: SparkSession, data_dir: str, output_root: str | None =
     )
     index = index_cohort(sources)
     needs = [
-        with_study_labels(match_images(images, index), studies).selectExpr(
+        match_labelled_images(images, studies, index).selectExpr(
             "hadm_id", "stack(2, 'cxr_image', image_path, 'cxr_report', report_path) AS (file_kind, file_path)"
         ),
         match_ecgs(ecgs, index).selectExpr(

@@ -8,28 +8,34 @@ from wardlink.operators.cxr import (
     cxr_metadata,
     cxr_reports,
     match_images,
+    match_labelled_images,
     study_visits,
-    with_study_labels,
 )
 from wardlink.operators.ecg import ECG_ROLLUP, ecg_details, ecg_readings, match_ecgs, per_note_link
 from wardlink.operators.echo import ECHO_ROLLUP, echo_details, match_echos, per_image_file
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.notes import CONTENT_COLUMNS, NOTE_ROLLUP, assign_notes
-from wardlink.operators.rollup import Rollup
+from wardlink.sources.schemas import MODALITY_TABLES
 from wardlink.sources.tables import Sources
 
-ROLLUPS = (NOTE_ROLLUP, CXR_ROLLUP, ECG_ROLLUP, ECHO_ROLLUP)
+ROLLUPS = {rollup.modality: rollup for rollup in (NOTE_ROLLUP, CXR_ROLLUP, ECG_ROLLUP, ECHO_ROLLUP)}
 
 
-def rollup_rows(sources: Sources, index: StayIndex, rollup: Rollup) -> DataFrame:
+def linked_rows(sources: Sources, index: StayIndex, modality: str) -> DataFrame:
     """A modality's linked and enriched rows, at the grain that its lists and counts describe."""
-    if rollup is NOTE_ROLLUP:
-        return assign_notes(sources["notes"], index)
-    if rollup is CXR_ROLLUP:
-        return with_study_labels(match_images(sources["cxr_images"], index), sources["cxr_studies"])
-    if rollup is ECG_ROLLUP:
-        return per_note_link(match_ecgs(sources["ecg_measurements"], index))
-    return per_image_file(match_echos(sources["echo_studies"], index), sources["echo_records"])
+    events, *details = sources.require(*MODALITY_TABLES[modality])
+    if modality == "note":
+        return assign_notes(events, index)
+    if modality == "cxr":
+        return match_labelled_images(events, *details, index)
+    if modality == "ecg":
+        return per_note_link(match_ecgs(events, index))
+    return per_image_file(match_echos(events, index), *details)
+
+
+def stay_lists(sources: Sources, index: StayIndex, modality: str) -> DataFrame:
+    """A modality's lists, counts and flag for each stay that has it."""
+    return ROLLUPS[modality].with_lists(linked_rows(sources, index, modality))
 
 
 def matched_note_content(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +53,7 @@ def matched_cxr_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_cxr_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every X-ray image taken during a cohort stay, with its path and its study's findings."""
-    return cxr_metadata(rollup_rows(*_open(spark, data_dir), CXR_ROLLUP))
+    return cxr_metadata(linked_rows(*_open(spark, data_dir), "cxr"))
 
 
 def matched_ecg_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,22 +78,22 @@ def matched_echo_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The note lists and count of each stay that has notes, once rather than per diagnosis."""
-    return NOTE_ROLLUP.with_lists(rollup_rows(*_open(spark, data_dir), NOTE_ROLLUP))
+    return stay_lists(*_open(spark, data_dir), "note")
 
 
 def rollup_cxr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The X-ray lists and counts of each stay that has images, once rather than per diagnosis."""
-    return CXR_ROLLUP.with_lists(rollup_rows(*_open(spark, data_dir), CXR_ROLLUP))
+    return stay_lists(*_open(spark, data_dir), "cxr")
 
 
 def rollup_ecg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ECG lists and count of each stay that has ECGs, once rather than per diagnosis."""
-    return ECG_ROLLUP.with_lists(rollup_rows(*_open(spark, data_dir), ECG_ROLLUP))
+    return stay_lists(*_open(spark, data_dir), "ecg")
 
 
 def rollup_echo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The echo lists and counts of each stay that has studies, once rather than per diagnosis."""
-    return ECHO_ROLLUP.with_lists(rollup_rows(*_open(spark, data_dir), ECHO_ROLLUP))
+    return stay_lists(*_open(spark, data_dir), "echo")
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Sources, StayIndex]:

@@ -18,9 +18,8 @@ from wardlink.operators.cxr import (
     REPORT_KEY,
     cxr_metadata,
     cxr_reports,
-    match_images,
+    match_labelled_images,
     study_visits,
-    with_study_labels,
 )
 from wardlink.operators.ecg import ECG_ROLLUP, ecg_details, ecg_readings, match_ecgs, per_note_link
 from wardlink.operators.echo import ECHO_ROLLUP, echo_details, match_echos, per_image_file
@@ -160,8 +159,8 @@ class CxrStage(Stage):
     publishes = ("cxr_reports", "cxr_metadata", "with_cxr")
 
     def save(self, work: Workspace) -> None:
-        images = match_images(work.sources["cxr_images"], work.index())
-        matched = work.folder.save("cxr_matches", with_study_labels(images, work.sources["cxr_studies"]))
+        images = match_labelled_images(*work.sources.require(*self.reads), work.index())
+        matched = work.folder.save("cxr_matches", images)
         work.folder.save("cxr_rollup", CXR_ROLLUP.with_lists(matched))
 
     def publication(self, work: Workspace) -> Publication:

@@ -9,6 +9,7 @@ from wardlink.operators.echo import match_echos
 from wardlink.operators.events import STUDY_MODALITIES, all_events, as_events
 from wardlink.operators.intervals import USABLE_WINDOW
 from wardlink.operators.notes import with_assignment
+from wardlink.operators.skew import spread_join
 from wardlink.sources.scratch import materialize
 from wardlink.sources.tables import Sources, write_table
 
@@ -30,11 +31,9 @@ def quarantine_unlinked_events(
                      WHEN event_time IS NULL THEN 'no_time'
                      WHEN usable_stays = 0 THEN 'no_usable_stay'
                      ELSE 'outside_stays' END"""
-    unlinked = (
-        notes.unionByName(studies)
-        .join(materialize(patients), "subject_id", "left")
-        .selectExpr(*notes.columns, f"{reason} AS reason")
-    )
+    dropped = notes.unionByName(studies)
+    explained = spread_join(dropped, patients, ["subject_id"], "left", like=all_events(sources))
+    unlinked = explained.selectExpr(*dropped.columns, f"{reason} AS reason")
     return write_table(unlinked, output_root, "unlinked_events", partition_by=["modality", "reason"])
 
 
@@ -60,7 +59,7 @@ def note_link_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     notes, ecgs, echos = sources.require("notes", "ecg_measurements", "echo_studies")
     index = index_cohort(sources)
     mention = ("hadm_id", "study_id", "note_id")
-    mentions = (
+    mentions = materialize(
         per_note_link(match_ecgs(ecgs, index))
         .selectExpr("'ecg' AS modality", *mention)
         .unionByName(match_echos(echos, index).selectExpr("'echo' AS modality", *mention))
@@ -70,21 +69,16 @@ def note_link_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("note_id", "assigned_hadm_id AS hadm_id")
         .distinct()
     )
-    known = materialize(placements.groupBy("note_id").agg(F.expr("count(hadm_id) > 0 AS is_linked")))
-    status = """CASE WHEN is_linked IS NULL THEN 'unknown_note'
+    known = placements.groupBy("note_id").agg(F.expr("count(hadm_id) > 0 AS is_linked"))
+    own_stay = placements.selectExpr("*", "true AS in_same_stay")
+    placed = spread_join(mentions, own_stay, ["note_id", "hadm_id"], "left")
+    status = """CASE WHEN note_id IS NULL THEN 'no_id'
+                     WHEN is_linked IS NULL THEN 'unknown_note'
                      WHEN NOT is_linked THEN 'unlinked_note'
                      WHEN in_same_stay THEN 'same_stay'
                      ELSE 'other_stay' END"""
-    resolved = (
-        mentions.where("note_id IS NOT NULL")
-        .join(placements.selectExpr("*", "true AS in_same_stay"), ["note_id", "hadm_id"], "left")
-        .join(known, "note_id", "left")
-        .selectExpr("modality", "study_id", f"{status} AS link_status")
-    )
-    # Mentions without an id go around the joins, where they would all share one key.
-    anonymous = mentions.where("note_id IS NULL").selectExpr("modality", "study_id", "'no_id' AS link_status")
     return (
-        resolved.unionByName(anonymous)
-        .groupBy("modality", "link_status")
+        spread_join(placed, known, ["note_id"], "left", like=mentions)
+        .groupBy("modality", F.expr(f"{status} AS link_status"))
         .agg(F.expr("count(*) AS reference_count"), F.expr("count(DISTINCT study_id) AS study_count"))
     )

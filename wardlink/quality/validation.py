@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 from wardlink.operators.cohort import STAY_KEY
 from wardlink.operators.cxr import STUDY_KEY
 from wardlink.operators.events import all_events
+from wardlink.operators.skew import spread_join
 from wardlink.sources.tables import Sources, write_table
 
-_CHECKED_TABLES = (
-    "patients",
-    "admissions",
-    "icustays",
-    "diagnoses",
-    "icd_titles",
-    "notes",
-    "cxr_images",
-    "cxr_studies",
-    "echo_studies",
-    "echo_records",
-)
+# The tables that others point to, and the key they point with.
+_KEYS = {
+    "patients": ["subject_id"],
+    "admissions": STAY_KEY,
+    "icd_titles": ["icd_code", "icd_version"],
+    "cxr_studies": STUDY_KEY,
+    "echo_studies": STUDY_KEY,
+}
 
 # A frequent-items sketch this large is off by less than 0.03% of all rows.
 _TRACKED_PATIENTS = 10_000
@@ -30,16 +27,19 @@ _TRACKED_PATIENTS = 10_000
 def validate_sources(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Count dangling ids, repeated keys and impossible times per table, and store the report."""
     sources = Sources.from_parquet(spark, data_dir)
-    sources.require(*_CHECKED_TABLES)
+    sources.require(*_KEYS, "icustays", "diagnoses", "notes", "cxr_images", "echo_records")
 
-    def looked_up(rows: DataFrame, parent: str, keys: list[str], *carry: str) -> DataFrame:
-        return rows.join(sources[parent].selectExpr(*keys, *carry, f"true AS in_{parent}"), keys, "left")
+    def looked_up(table: str, *parents: str, carry: tuple[str, ...] = ()) -> DataFrame:
+        rows = sources[table]
+        for parent in parents:
+            known = sources[parent].selectExpr(*_KEYS[parent], *carry, f"true AS in_{parent}")
+            rows = spread_join(rows, known, _KEYS[parent], "left", like=sources[table])
+        return rows
 
-    titled = looked_up(sources["diagnoses"], "icd_titles", ["icd_code", "icd_version"])
     reports = [
         _report(
             "admissions",
-            looked_up(sources["admissions"], "patients", ["subject_id"], "dod"),
+            looked_up("admissions", "patients", carry=("dod",)),
             bad_window="count_if(NOT coalesce(admittime <= dischtime, false))",
             no_patient="count_if(in_patients IS NULL)",
             after_death="count_if(CAST(dod AS date) < CAST(admittime AS date))",
@@ -47,12 +47,12 @@ def validate_sources(spark: SparkSession, data_dir: str, output_root: str | None
         ),
         _report(
             "icustays",
-            looked_up(sources["icustays"], "admissions", STAY_KEY),
+            looked_up("icustays", "admissions"),
             no_admission="count_if(in_admissions IS NULL)",
         ),
         _report(
             "diagnoses",
-            looked_up(titled, "admissions", STAY_KEY),
+            looked_up("diagnoses", "icd_titles", "admissions"),
             no_admission="count_if(in_admissions IS NULL)",
             no_title="count_if(in_icd_titles IS NULL)",
             repeated_key="count(*) - count(DISTINCT hadm_id, seq_num)",
@@ -60,12 +60,12 @@ def validate_sources(spark: SparkSession, data_dir: str, output_root: str | None
         _report("notes", sources["notes"], repeated_key="count(note_id) - count(DISTINCT note_id)"),
         _report(
             "cxr_images",
-            looked_up(sources["cxr_images"], "cxr_studies", STUDY_KEY),
+            looked_up("cxr_images", "cxr_studies"),
             no_study="count_if(in_cxr_studies IS NULL)",
         ),
         _report(
             "echo_records",
-            looked_up(sources["echo_records"], "echo_studies", STUDY_KEY),
+            looked_up("echo_records", "echo_studies"),
             no_study="count_if(in_echo_studies IS NULL)",
         ),
     ]

@@ -1,7 +1,7 @@
 """The hospital tables from a delivered folder of 18 CSV files and a tree of report files.
 
-Compressed and multi-line CSV can be neither split nor pruned, so each table is parsed once, has its
-side lists folded in, and is kept as Parquet for the stages that read it.
+Compressed and multi-line CSV can be neither split nor pruned, so each list is parsed once and kept
+as Parquet for the stages that read it.
 """
 
 import logging
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlink.errors import MissingInputError
 from wardlink.functions.times import strict_time
+from wardlink.operators.skew import spread_join
 from wardlink.sources import storage
 from wardlink.sources.csv_files import read_csv
 from wardlink.sources.schemas import (
@@ -136,7 +137,7 @@ class _Delivery:
         }
 
     def load(self, table: str) -> DataFrame | None:
-        """A table as Parquet, or None for a modality that was not delivered."""
+        """A table with its side lists folded in, or None for a modality that was not delivered."""
         if table in self.patterns and not storage.glob(self.spark, self.patterns[table]):
             return None
         assemblers = {
@@ -146,8 +147,7 @@ class _Delivery:
             "cxr_studies": self._cxr_studies,
             "ecg_measurements": self._ecg_measurements,
         }
-        frame = assemblers[table]() if table in assemblers else self._read(table, TABLES[table])
-        return materialize(frame)
+        return assemblers[table]() if table in assemblers else materialize(self._read(table, TABLES[table]))
 
     def locate(self, name: str) -> str:
         """The one file or folder that holds a list; a second match would double its rows."""
@@ -163,22 +163,24 @@ class _Delivery:
         return read_csv(self.spark, self.locate(name), columns)
 
     def _disease_classes(self) -> DataFrame:
-        return read_class_files(self.spark, {tier: self.locate(tier) for tier in _TIERS})
+        return materialize(read_class_files(self.spark, {tier: self.locate(tier) for tier in _TIERS}))
 
     def _notes(self) -> DataFrame:
         patterns = {name: self.patterns[name] for name in NOTE_FILES}
-        delivered = [name for name in NOTE_FILES if storage.glob(self.spark, patterns[name])]
-        return read_note_files(self.spark, patterns | {name: self.locate(name) for name in delivered})
+        found = {name: self.locate(name) for name in NOTE_FILES if storage.glob(self.spark, patterns[name])}
+        return materialize(read_note_files(self.spark, patterns | found))
 
     def _cxr_images(self) -> DataFrame:
         images = self._read("cxr_images", columns_of("cxr_images", without=("image_path",)))
         files = self._read("cxr_files", {"dicom_id": "string", "path": "string"})
-        return images.join(files.withColumnRenamed("path", "image_path"), "dicom_id", "left")
+        paths = files.withColumnRenamed("path", "image_path")
+        return spread_join(materialize(images), materialize(paths), ["dicom_id"], "left")
 
     def _cxr_studies(self) -> DataFrame:
         reports = self._read("cxr_studies", {**_STUDY, "path": "string"})
         findings = self._read("cxr_findings", {**_STUDY, **dict.fromkeys(FINDINGS, "int")})
-        return reports.withColumnRenamed("path", "report_path").join(findings, [*_STUDY], "full")
+        paths = reports.withColumnRenamed("path", "report_path")
+        return materialize(paths.join(findings, [*_STUDY], "full"))
 
     def _ecg_measurements(self) -> DataFrame:
         files = self._read("ecg_files", {**_STUDY, "path": "string"})
@@ -190,4 +192,4 @@ class _Delivery:
         )
         per_study = files.withColumnRenamed("path", "waveform_path").join(links, [*_STUDY], "full")
         readings = _read_ecg_files(self.spark, self.locate("ecg_measurements"))
-        return readings.join(per_study, [*_STUDY], "left")
+        return spread_join(materialize(readings), materialize(per_study), [*_STUDY], "left")

@@ -10,6 +10,7 @@ from wardlink.incremental.changes import changed_rows
 from wardlink.operators.ecg import match_ecgs, timed_ecgs
 from wardlink.operators.events import EVENT_TIME
 from wardlink.operators.intervals import StayIndex, number_runs
+from wardlink.operators.sampling import of_patients
 from wardlink.sources.scratch import materialize
 from wardlink.streaming.feeds import AppendedTable, UpsertedTable
 
@@ -81,7 +82,7 @@ class LiveEcgSeries(UpsertedTable):
 
     def _merge(self, delivery: str, batch: DataFrame) -> None:
         singles = materialize(batch)
-        known = materialize(self.table.read().join(singles.select("subject_id").distinct(), "subject_id", "left_semi"))
+        known = materialize(of_patients(self.table.read(), singles))
         pieces = known.unionByName(singles)
         series = materialize(
             number_runs(pieces, "series_start", "series_end", "first_study_id", self.max_gap_minutes)
