@@ -6,12 +6,22 @@ import pytest
 
 from tests.comparison import assert_same_table, run_sql
 from tests.ward import write_tables
-from wardlink.analytics import attrition, classes, comorbidity, coverage, ecg, imaging, outcomes, pathways
+from wardlink.analytics import (
+    attrition,
+    characteristics,
+    classes,
+    comorbidity,
+    coverage,
+    ecg,
+    imaging,
+    outcomes,
+    pathways,
+)
 from wardlink.concurrency import submit
 from wardlink.definitions import sql_definition
 from wardlink.operators.skew import HOT_ROWS_SETTING
 from wardlink.plans import build, cohort_tables, datasets, extracts, modality_tables, single_stage
-from wardlink.quality import link_audits, rule_audit, validation
+from wardlink.quality import label_audit, link_audits, rule_audit, validation
 
 JOBS = [
     build.multimodal_cohort,
@@ -24,6 +34,8 @@ JOBS = [
     single_stage.link_ecg,
     single_stage.link_echo,
     cohort_tables.admission_outcomes,
+    cohort_tables.first_icu_stay,
+    cohort_tables.next_admission,
     cohort_tables.expand_range_rules,
     cohort_tables.classify_codes,
     cohort_tables.cohort_windows,
@@ -48,6 +60,7 @@ JOBS = [
     attrition.cohort_funnel,
     attrition.retention_rate,
     attrition.modality_match_stats,
+    characteristics.cohort_characteristics,
     outcomes.outcome_rates_by_class,
     outcomes.outcome_horizons,
     outcomes.length_of_stay_by_class,
@@ -74,6 +87,8 @@ JOBS = [
     link_audits.note_assignment_audit,
     link_audits.note_link_resolution,
     rule_audit.taxonomy_rule_audit,
+    rule_audit.near_miss_codes,
+    label_audit.label_edge_cases,
 ]
 
 # On the messy tables the jobs take the paths they would take at scale.

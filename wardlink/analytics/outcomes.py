@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from wardlink.functions.times import days_between, within_horizon
 from wardlink.operators.cohort import cohort_stays, labelled_cohort_stays
 from wardlink.operators.intervals import USABLE_WINDOW
-from wardlink.operators.outcomes import SURVIVED_STAY, with_icu_flag
+from wardlink.operators.outcomes import FOLLOW_UP_DAYS, SURVIVED_STAY, with_icu_flag
 from wardlink.operators.quantiles import describe_exactly
 from wardlink.sources.tables import Sources
 
-FOLLOW_UP_DAYS = 365
-
 
 def outcome_rates_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays, deaths and readmissions per coarse and fine class; a stay counts once in each it has."""

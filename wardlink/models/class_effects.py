@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.text import string_literal
 from wardlink.models.newton import Curvature, maximize, sum_over_batches
-from wardlink.operators.cohort import labelled_cohort_stays
-from wardlink.operators.outcomes import SURVIVED_STAY
-from wardlink.operators.skew import spread_join
+from wardlink.operators.cohort import labelled_cohort_stays, with_demographics
+from wardlink.operators.outcomes import FOLLOW_UP_DAYS, SURVIVED_STAY
 from wardlink.sources.scratch import materialize
 from wardlink.sources.tables import Sources
 
-FOLLOW_UP_DAYS = 365
-
 
 def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odds ratios of 30-day readmission among stays that ended alive, by logistic regression."""
@@ -69,10 +66,9 @@ class _Design:
 
 def _eligible_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources.from_parquet(spark, data_dir)
-    stays = labelled_cohort_stays(sources).where(SURVIVED_STAY)
-    ages = sources["patients"].select("subject_id", "anchor_age").where("anchor_age IS NOT NULL")
-    aged = spread_join(stays, ages, ["subject_id"], like=sources["admissions"])
-    return aged.selectExpr("*", "nvl2(curr_stay_id, 1, 0) AS had_icu")
+    stays = with_demographics(labelled_cohort_stays(sources), sources)
+    eligible = stays.where(f"{SURVIVED_STAY} AND anchor_age IS NOT NULL")
+    return eligible.selectExpr("*", "nvl2(curr_stay_id, 1, 0) AS had_icu")
 
 
 def _fit_logistic(design: _Design) -> np.ndarray:

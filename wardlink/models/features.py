@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.functions.times import days_between
-from wardlink.operators.cohort import STAY_KEY
+from wardlink.operators.cohort import STAY_KEY, with_demographics
 from wardlink.operators.history import earlier_hospital_use
-from wardlink.operators.skew import spread_join
 from wardlink.sources.tables import Sources
 
 _TAG_BUCKETS = 1 << 12
@@ -33,10 +32,8 @@ CLASS_TAGS = ("array('main:' || main_class)", "coarse_classes", "fine_classes")
 
 def with_background(stays: DataFrame, sources: Sources) -> DataFrame:
     """Add what `ADMISSION_NUMBERS` and `ADMISSION_TAGS` read: the person and their earlier stays."""
-    patients, admissions, icustays = sources.require("patients", "admissions", "icustays")
-    people = patients.select("subject_id", "gender", "anchor_age")
-    with_history = stays.join(earlier_hospital_use(admissions, icustays), STAY_KEY)
-    return spread_join(with_history, people, ["subject_id"], "left", like=admissions)
+    history = earlier_hospital_use(*sources.require("admissions", "icustays"))
+    return with_demographics(stays.join(history, STAY_KEY), sources)
 
 
 def with_first_icu_entry(stays: DataFrame, icustays: DataFrame) -> DataFrame:

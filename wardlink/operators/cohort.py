@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.outcomes import label_admissions, with_mortality, with_readmission
+from wardlink.operators.skew import spread_join
 from wardlink.operators.taxonomy import Taxonomy
 from wardlink.sources.tables import Sources
 
@@ -53,6 +54,12 @@ def labelled_cohort_stays(sources: Sources, with_icu: bool = True) -> DataFrame:
     return cohort_stays(sources, labelled)
 
 
+def with_demographics(stays: DataFrame, sources: Sources) -> DataFrame:
+    """Add the patient's `gender` and `anchor_age`, null for a patient who is not listed."""
+    people = sources["patients"].select("subject_id", "gender", "anchor_age")
+    return spread_join(stays, people, ["subject_id"], "left", like=sources["admissions"])
+
+
 def index_cohort(sources: Sources, carry: Sequence[str] = ()) -> StayIndex:
     """The cohort's stay windows, and the `carry` columns, ready to be matched with events."""
     return StayIndex.of(cohort_stays(sources).selectExpr(*WINDOW_COLUMNS, *carry))

@@ -7,7 +7,9 @@ from wardlink.functions.times import days_between, whole_days, within_horizon
 from wardlink.operators.ordered import following, ordered_groups
 from wardlink.operators.skew import spread_join
 
+# How far after discharge the labels look, and how far the survival analyses do.
 HORIZON_DAYS = 30
+FOLLOW_UP_DAYS = 365
 
 # An unknown flag counts as leaving the hospital alive.
 SURVIVED_STAY = "hospital_expire_flag IS DISTINCT FROM 1"

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from wardlink.operators.cohort import WINDOW_COLUMNS, cohort_stays, index_cohort
 from wardlink.operators.events import all_events, all_links
-from wardlink.operators.outcomes import ANCHOR_COLUMNS, LABEL_COLUMNS, label_admissions
+from wardlink.operators.outcomes import (
+    ANCHOR_COLUMNS,
+    LABEL_COLUMNS,
+    first_icu_stays,
+    label_admissions,
+    with_readmission,
+)
 from wardlink.operators.taxonomy import CLASS_COLUMNS, Taxonomy, range_rules
 from wardlink.sources.tables import Sources
 
@@ -16,6 +22,17 @@ def admission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_admissions(*tables).selectExpr("hadm_id", "subject_id", *LABEL_COLUMNS, *ANCHOR_COLUMNS)
 
 
+def first_icu_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stay with which each admission first entered intensive care."""
+    return first_icu_stays(Sources.from_parquet(spark, data_dir)["icustays"])
+
+
+def next_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each admission's successor and the exact days between them, to label at a horizon of one's own."""
+    admissions = with_readmission(Sources.from_parquet(spark, data_dir)["admissions"])
+    return admissions.select("hadm_id", "subject_id", "next_hadm_id", "next_admittime", "readmission_gap")
+
+
 def expand_range_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class lists as one rule per code range, to review what a hand-written entry means."""
     return range_rules(Sources.from_parquet(spark, data_dir)["disease_classes"])

@@ -1,8 +1,9 @@
-"""What each range rule of the class lists actually does to the diagnoses."""
+"""What the class lists actually do to the diagnoses, and which they narrowly miss."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlink.functions.text import strip_space
 from wardlink.operators.taxonomy import Taxonomy
 from wardlink.sources.tables import Sources
 
@@ -41,3 +42,30 @@ def taxonomy_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0, ["matched_rows", "won_rows", "outside_cohort_rows"])
         .selectExpr("*", f"{status} AS rule_status")
     )
+
+
+def near_miss_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes outside the cohort that would be in it but for outer spaces or their ICD version.
+
+    One row per code as written and per version under which its trimmed form has a coarse class.
+    A code that the dictionary knows as written is taken to be right and is left out.
+    """
+    sources = Sources.from_parquet(spark, data_dir)
+    diagnoses, classes, titles = sources.require("diagnoses", "disease_classes", "icd_titles")
+    taxonomy = Taxonomy(classes)
+    codes = diagnoses.groupBy("icd_code", "icd_version").agg(
+        F.expr("count(*) AS diagnosis_rows"), F.expr("count(DISTINCT hadm_id) AS admission_count")
+    )
+    repairs = (
+        taxonomy.classify(codes.join(titles, ["icd_code", "icd_version"], "left_anti"))
+        .where("cvd_coarse_category IS NULL")
+        .selectExpr(
+            "icd_code AS written_code",
+            "icd_version AS written_version",
+            f"{strip_space('icd_code')} AS icd_code",
+            "explode(array(9L, 10L)) AS icd_version",
+            "diagnosis_rows",
+            "admission_count",
+        )
+    )
+    return taxonomy.classify(repairs, {"coarse": "missed_class"}).where("missed_class IS NOT NULL")
