@@ -1,28 +1,33 @@
-"""Intermediate results go where every executor can reach them."""
+"""Intermediate results go where every executor can reach them, and only those are ever removed."""
 
 from types import SimpleNamespace
 
 import pytest
 
 from wardlink.errors import ConfigurationError
-from wardlink.sources import scratch, storage
+from wardlink.sources import storage
+from wardlink.sources.scratch import scratch_folder, scratch_scope, shared_folder
 
 
-def session_like(master: str, folder: str | None) -> SimpleNamespace:
-    settings = {"spark.checkpoint.dir": folder} if folder else {}
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_scratch_lies_in_the_configured_folder(monkeypatch):
-    monkeypatch.setattr(storage, "make_temporary_folder", lambda spark, path: None)
-    assert scratch.scratch_folder(session_like("yarn", "hdfs://shared/work")).startswith("hdfs://shared/work/")
+def test_scratch_lies_in_the_configured_folder(spark):
+    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
+    assert scratch_folder(spark).startswith(shared_folder(spark))
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(session_like("yarn", None))
+        shared_folder(cluster_session({}))
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        storage.make_temporary_folder(spark, str(tmp_path))
+def test_a_scope_frees_its_own_folders_and_no_others(spark):
+    outer = scratch_folder(spark)
+    with scratch_scope():
+        inner = scratch_folder(spark)
+        assert storage.exists(spark, inner)
+    assert not storage.exists(spark, inner)
+    assert storage.exists(spark, outer)

@@ -9,13 +9,14 @@ from wardlink.operators.cohort import cohort_diagnoses, index_cohort
 from wardlink.operators.events import EVENT_TIME, with_link_counts
 from wardlink.operators.intervals import tally_contained
 from wardlink.operators.skew import spread_join
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import MODALITIES
 from wardlink.sources.tables import Sources
 
 
 def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, admissions and patients after each step, as a study's flow chart reports them."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     cohort = cohort_diagnoses(*sources.require("diagnoses", "disease_classes"))
     steps = {
         "admissions": sources["admissions"],
@@ -29,14 +30,14 @@ def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the cohort's admissions that have a modality and so stay in the data set."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     cohort = cohort_diagnoses(*sources.require("diagnoses", "disease_classes"))
     return retention(cohort, _clean_stays(sources))
 
 
 def modality_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and linked admissions per modality, with the reports and echo files they bring along."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     images, echos, records = sources.require("cxr_images", "echo_studies", "echo_records")
     index = index_cohort(sources)
     per_modality = ", ".join(

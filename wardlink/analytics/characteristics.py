@@ -8,7 +8,7 @@ from wardlink.operators.cohort import WINDOW_COLUMNS, labelled_cohort_stays, wit
 from wardlink.operators.events import with_link_counts
 from wardlink.operators.intervals import USABLE_WINDOW, StayIndex
 from wardlink.operators.outcomes import LABEL_COLUMNS
-from wardlink.sources.tables import Sources
+from wardlink.sources.inputs import open_sources
 
 _CHARACTERISTICS = {
     "age": "anchor_age",
@@ -25,7 +25,7 @@ def cohort_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A standardized difference beyond about 0.1 says that requiring a modality selects on that trait.
     """
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     values = (f"CAST({value} AS double) AS {name}" for name, value in _CHARACTERISTICS.items())
     stays = with_demographics(labelled_cohort_stays(sources), sources).selectExpr(*WINDOW_COLUMNS, *values)
     spread = "sqrt((variance(kept) + variance(dropped)) / 2)"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.codes import clean_code
 from wardlink.operators.cohort import cohort_diagnoses
-from wardlink.sources.tables import Sources
+from wardlink.sources.inputs import open_sources
 
 # A sketch of 2^16 registers has a standard error of 0.4%.
 _SKETCH_BITS = 16
@@ -13,7 +13,7 @@ _SKETCH_BITS = 16
 
 def top_codes_per_class(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The codes of each coarse class that the most admissions carry, with their titles."""
-    diagnoses, classes, titles = Sources.from_parquet(spark, data_dir).require(
+    diagnoses, classes, titles = open_sources(spark, data_dir).require(
         "diagnoses", "disease_classes", "icd_titles"
     )
     rank = """row_number() OVER (PARTITION BY cvd_coarse_category
@@ -34,7 +34,7 @@ def approx_class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each pair of coarse and fine class is sketched once; the tiers are unions of those sketches.
     """
-    tables = Sources.from_parquet(spark, data_dir).require("diagnoses", "disease_classes")
+    tables = open_sources(spark, data_dir).require("diagnoses", "disease_classes")
     sketches = (
         cohort_diagnoses(*tables)
         .groupBy("cvd_coarse_category", "cvd_fine_category")

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from wardlink.functions.codes import STEM_LENGTH, code_stem
 from wardlink.operators.cohort import cohort_stays
 from wardlink.operators.graphs import CoOccurrence, connected_components
-from wardlink.sources.tables import Sources
+from wardlink.sources.inputs import open_sources
 
 
 def class_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of fine classes found in one stay, and their lift over what chance would give."""
-    stays = cohort_stays(Sources.from_parquet(spark, data_dir))
+    stays = cohort_stays(open_sources(spark, data_dir))
     network = CoOccurrence(stays.selectExpr("hadm_id AS basket", "fine_classes AS items"))
     return network.edges().selectExpr(
         "a AS class_a",
@@ -55,7 +55,7 @@ def _diagnosis_network(spark: SparkSession, data_dir: str) -> CoOccurrence:
 
     An item is its two-digit version followed by the stem, so items sort by version, then stem.
     """
-    diagnoses = Sources.from_parquet(spark, data_dir)["diagnoses"]
+    diagnoses = open_sources(spark, data_dir)["diagnoses"]
     return CoOccurrence(
         diagnoses.selectExpr("hadm_id AS basket", "icd_version", f"{code_stem('icd_code')} AS stem")
         .where(f"icd_version IN (9, 10) AND length(stem) = {STEM_LENGTH}")

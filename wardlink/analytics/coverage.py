@@ -12,16 +12,16 @@ from wardlink.operators.events import all_events, early_links, with_link_counts
 from wardlink.operators.intervals import USABLE_WINDOW, StayIndex
 from wardlink.operators.ordered import max_before, ordered_groups, sum_before
 from wardlink.operators.quantiles import describe_exactly
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import MODALITIES
 from wardlink.sources.scratch import materialize
-from wardlink.sources.tables import Sources
 
 _EARLY_COUNTS = {"note": "early_notes", "cxr": "early_images", "ecg": "early_ecgs", "echo": "early_echos"}
 
 
 def modality_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays, patients and 30-day outcome rates for all 16 combinations of available modalities."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     stays = labelled_cohort_stays(sources, with_icu=False)
     index = StayIndex.of(stays.select(*WINDOW_COLUMNS, "mortality_30d", "readmission_30d_hosp"))
     flagged = with_link_counts(sources, index).selectExpr(
@@ -47,7 +47,7 @@ def modality_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modality_coverage_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coarse class and modality: the share of stays that have it and the median wait for it."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     per_modality = ", ".join(
         f"'{name}', {name}_rows > 0, {hours_between('admittime', f'first_{name}')}" for name in MODALITIES
     )
@@ -71,7 +71,7 @@ def modality_coverage_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_window_counts(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
     """Per cohort stay, the distinct notes, images, ECGs and echos of its first `hours`."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     index = index_cohort(sources)
     counts = (
         early_links(sources, index, hours)
@@ -99,7 +99,7 @@ def window_margin_sensitivity(
     patient's timeline keeps, per margin, how many windows are open, and per modality its latest
     event, which tells a closing window whether it held any.
     """
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     moments = (
         all_events(sources)
         .where("event_time IS NOT NULL")

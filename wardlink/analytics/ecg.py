@@ -7,9 +7,9 @@ from wardlink.functions.measures import HEART_RATE, PR_INTERVAL, QRS_WIDTH, QTC_
 from wardlink.functions.text import normal_statement
 from wardlink.operators.cohort import index_cohort
 from wardlink.operators.ecg import match_ecgs
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import ECG_MEASURES, ECG_STATEMENTS
 from wardlink.sources.scratch import materialize
-from wardlink.sources.tables import Sources
 
 _QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -19,7 +19,7 @@ _QUANTILE_ACCURACY = 2_000
 
 def ecg_interval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort stay with an ECG: heart rate, PR and QRS intervals and the longest corrected QT."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     when_measured = "if(heart_rate IS NULL, NULL, struct(ecg_time, study_id))"
     return (
         match_ecgs(sources["ecg_measurements"], index_cohort(sources))
@@ -48,7 +48,7 @@ def ecg_interval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecg_statement_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per main class, how many ECGs and stays carry each machine statement."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     linked = match_ecgs(sources["ecg_measurements"], index_cohort(sources, ["main_class"]), ["main_class"])
     # Every ECG also gets one empty statement, whose count is the class's total of ECGs.
     lines = f"array_compact(array('', {', '.join(ECG_STATEMENTS)}))"
@@ -68,7 +68,7 @@ def ecg_statement_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ecg_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate normal ranges of the nine ECG measures per main class, from mergeable sketches."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     linked = match_ecgs(sources["ecg_measurements"], index_cohort(sources, ["main_class"]), ["main_class"])
     measures = ", ".join(f"'{name}', {usable(name)}" for name in ECG_MEASURES)
     fractions = ", ".join(map(str, _QUANTILES.values()))

@@ -8,9 +8,9 @@ from wardlink.operators.cohort import STAY_KEY, index_cohort
 from wardlink.operators.cxr import STUDY_KEY, match_images, match_labelled_images
 from wardlink.operators.events import STUDY_MODALITIES, all_events
 from wardlink.operators.ordered import max_before, min_after, ordered_groups
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import FINDINGS
 from wardlink.sources.scratch import materialize
-from wardlink.sources.tables import Sources
 
 # A stay takes the strongest state that any of its images has: label 1, then -1, then 0.
 _STATE_STRENGTH = {"positive": 3, "uncertain": 2, "negative": 1, "unmentioned": 0}
@@ -18,7 +18,7 @@ _STATE_STRENGTH = {"positive": 3, "uncertain": 2, "negative": 1, "unmentioned":
 
 def cxr_finding_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coarse class and finding, the X-rayed stays that show it, may, do not, or say nothing."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     images, studies = sources.require("cxr_images", "cxr_studies")
     index = index_cohort(sources, ["coarse_classes"])
     strongest = (
@@ -42,7 +42,7 @@ def cxr_finding_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cxr_finding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stay with several X-ray studies, the findings that appeared, cleared or persisted."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     images, studies = sources.require("cxr_images", "cxr_studies")
     timed_studies = (
         match_images(images, index_cohort(sources))
@@ -74,7 +74,7 @@ def nearest_ecg_to_imaging(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Studies and ECGs share one timeline per stay, so a study looks only at its two neighbours.
     """
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     events = all_events(sources, STUDY_MODALITIES, ["study_id"])
     studies = (
         index_cohort(sources)

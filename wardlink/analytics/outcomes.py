@@ -10,14 +10,14 @@ from wardlink.operators.cohort import cohort_stays, labelled_cohort_stays
 from wardlink.operators.intervals import USABLE_WINDOW
 from wardlink.operators.outcomes import FOLLOW_UP_DAYS, SURVIVED_STAY, with_icu_flag
 from wardlink.operators.quantiles import describe_exactly
-from wardlink.sources.tables import Sources
+from wardlink.sources.inputs import open_sources
 
 
 def outcome_rates_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays, deaths and readmissions per coarse and fine class; a stay counts once in each it has."""
     either = "count_if(mortality_30d = 1 OR readmission_30d_hosp = 1)"
     return (
-        labelled_cohort_stays(Sources.from_parquet(spark, data_dir))
+        labelled_cohort_stays(open_sources(spark, data_dir))
         .selectExpr("*", "stack(2, 'coarse', coarse_classes, 'fine', fine_classes) AS (tier, classes)")
         .selectExpr("*", "explode(classes) AS class_code")
         .groupBy("tier", "class_code")
@@ -40,7 +40,7 @@ def outcome_horizons(
     """Deaths and readmissions per main class if the labels looked further or less far ahead."""
     readmitted = within_horizon("readmission_gap", "horizon_days")
     return (
-        labelled_cohort_stays(Sources.from_parquet(spark, data_dir))
+        labelled_cohort_stays(open_sources(spark, data_dir))
         .withColumn("horizon_days", F.explode(F.lit(list(horizons))))
         .groupBy("main_class", "horizon_days")
         .agg(
@@ -54,7 +54,7 @@ def outcome_horizons(
 
 def length_of_stay_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles, mean and maximum of days in hospital, per coarse class and ICU use."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     lengths = with_icu_flag(cohort_stays(sources).where(USABLE_WINDOW), sources["icustays"]).selectExpr(
         "explode(coarse_classes) AS cvd_coarse_category",
         "had_icu",
@@ -73,7 +73,7 @@ def readmission_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     Death and the end of the year censor a stay. The windows run over at most 365 rows per class.
     """
     per_day = (
-        labelled_cohort_stays(Sources.from_parquet(spark, data_dir), with_icu=False)
+        labelled_cohort_stays(open_sources(spark, data_dir), with_icu=False)
         .where(f"dischtime IS NOT NULL AND {SURVIVED_STAY}")
         .where("coalesce(least(death_gap, readmission_gap) > 0, true)")
         .selectExpr(

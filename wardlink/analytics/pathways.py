@@ -9,20 +9,20 @@ from wardlink.operators.history import earlier_hospital_use
 from wardlink.operators.intervals import USABLE_WINDOW, number_runs
 from wardlink.operators.ordered import group_sum, max_before, min_after, ordered_groups, previous, sum_before
 from wardlink.operators.outcomes import HORIZON_DAYS, with_readmission
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.scratch import materialize
-from wardlink.sources.tables import Sources
 
 
 def prior_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort stay's earlier admissions and time since discharge, as known when it began."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     history = earlier_hospital_use(*sources.require("admissions", "icustays"))
     return cohort_stays(sources, history).select(*history.columns)
 
 
 def readmission_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day readmissions by the main class of the stay and of the admission that follows it."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     stays = cohort_stays(sources, with_readmission(sources["admissions"]))
     stays = materialize(
         stays.select(*STAY_KEY, "main_class", "next_hadm_id", "readmission_gap", "readmission_30d_hosp")
@@ -45,7 +45,7 @@ def readmission_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every admission's place in its unbroken run of 30-day readmissions."""
-    admissions = Sources.from_parquet(spark, data_dir)["admissions"]
+    admissions = open_sources(spark, data_dir)["admissions"]
     continues = within_horizon(days_between("previous_discharge", "admittime"), HORIZON_DAYS)
     return (
         ordered_groups(admissions, ["subject_id"], ["admittime", "hadm_id"])
@@ -65,7 +65,7 @@ def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A patient's overlapping or touching stays merged; within one, a study can link to several."""
-    stays = Sources.from_parquet(spark, data_dir)["admissions"].where(USABLE_WINDOW)
+    stays = open_sources(spark, data_dir)["admissions"].where(USABLE_WINDOW)
     return (
         number_runs(stays, "admittime", "dischtime", "hadm_id")
         .groupBy("subject_id", "run_no")

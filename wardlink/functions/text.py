@@ -17,8 +17,8 @@ def normal_statement(text: str) -> str:
 
 
 def words(text: str) -> str:
-    """The lower-cased runs of letters and digits in the text, in order."""
-    return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}]+', 0)"
+    """The case-folded runs of letters and digits in the text, in order."""
+    return rf"regexp_extract_all(lower(upper({text})), r'[\p{{L}}\p{{N}}]+', 0)"
 
 
 def decoded_report(content: str) -> str:

@@ -6,6 +6,7 @@ from wardlink.incremental.changes import relabel_histories, with_last_change
 from wardlink.operators.outcomes import LABEL_COLUMNS, label_admissions
 from wardlink.sources.keyed_table import KeyedTable
 from wardlink.sources.schemas import TABLES
+from wardlink.sources.scratch import scratch_scope
 from wardlink.sources.tables import conform
 
 _LABELS = {
@@ -22,6 +23,7 @@ class StoredLabels:
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, root, {**TABLES["admissions"], **_LABELS}, ["hadm_id"])
 
+    @scratch_scope()
     def merge(self, delivery: str, admissions: DataFrame, patients: DataFrame, icustays: DataFrame) -> None:
         """Label the delivered admissions and correct the stays that they now follow."""
         if self.table.has_applied(delivery):

@@ -9,7 +9,7 @@ from wardlink.operators.intervals import StayIndex
 from wardlink.operators.sampling import of_patients
 from wardlink.sources.keyed_table import KeyedTable
 from wardlink.sources.schemas import MODALITIES, MODALITY_TABLES, TABLES
-from wardlink.sources.scratch import materialize
+from wardlink.sources.scratch import materialize, scratch_scope
 from wardlink.sources.tables import Sources
 
 _WINDOW = {name: TABLES["admissions"][name] for name in WINDOW_COLUMNS}
@@ -22,6 +22,7 @@ class StoredLinkCounts:
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, root, {**_WINDOW, **_COUNTS, "change_kind": "string"}, ["hadm_id"])
 
+    @scratch_scope()
     def merge(self, delivery: str, diagnoses: DataFrame, sources: Sources) -> None:
         """Add the stays that the delivered diagnoses bring in; `sources` holds the other tables.
 

@@ -7,7 +7,7 @@ from wardlink.functions.times import strict_time
 from wardlink.sources import storage
 from wardlink.sources.keyed_table import KeyedTable
 from wardlink.sources.schemas import TABLES
-from wardlink.sources.scratch import materialize
+from wardlink.sources.scratch import materialize, scratch_scope
 from wardlink.sources.tables import conform
 
 _COLUMNS = {
@@ -33,6 +33,7 @@ class LatestNotes:
             spark, storage.join(root, "quarantine"), {"delivery": "string", **TABLES["notes"]}, ["delivery"]
         )
 
+    @scratch_scope()
     def merge(self, delivery: str, notes: DataFrame) -> None:
         """Store the delivered versions that outrank the stored ones. A replay changes nothing."""
         notes = conform(notes, "notes")

@@ -15,8 +15,8 @@ from wardlink.functions.text import string_literal
 from wardlink.models.newton import Curvature, maximize, sum_over_batches
 from wardlink.operators.cohort import labelled_cohort_stays, with_demographics
 from wardlink.operators.outcomes import FOLLOW_UP_DAYS, SURVIVED_STAY
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.scratch import materialize
-from wardlink.sources.tables import Sources
 
 
 def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ class _Design:
 
 
 def _eligible_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     stays = with_demographics(labelled_cohort_stays(sources), sources)
     eligible = stays.where(f"{SURVIVED_STAY} AND anchor_age IS NOT NULL")
     return eligible.selectExpr("*", "nvl2(curr_stay_id, 1, 0) AS had_icu")

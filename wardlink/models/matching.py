@@ -20,8 +20,8 @@ from wardlink.operators.events import all_events
 from wardlink.operators.intervals import tally_contained
 from wardlink.operators.ordered import max_before, min_after, ordered_groups
 from wardlink.operators.outcomes import SURVIVED_STAY
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.scratch import materialize
-from wardlink.sources.tables import Sources
 
 _OUTCOMES = ("mortality_30d", "readmission_30d_hosp", "readmission_30d_icu")
 _COVARIATES = {
@@ -46,7 +46,7 @@ def echo_matched_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     It covers the cohort stays with a usable window that ended alive. One row per outcome gives the
     difference; one row per covariate shows whether matching removed its imbalance.
     """
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     stays = materialize(labelled_cohort_stays(sources).where(SURVIVED_STAY))
     echos = tally_contained(stays, all_events(sources, ["echo"]), {"echo": "true"})
     measures = {**{name: name for name in _OUTCOMES}, **_COVARIATES}

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlink.concurrency import map_concurrently
 from wardlink.functions.measures import usable
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.scratch import materialize
-from wardlink.sources.tables import Sources
 
 _FEATURES = {
     "rr_interval": usable("rr_interval"),
@@ -25,7 +25,7 @@ _TOLERANCE = 5e-3
 
 def ecg_phenotype_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Every fully measured ECG with its k-means cluster by beat interval, QRS, QT and axis."""
-    ecgs = Sources.from_parquet(spark, data_dir)["ecg_measurements"]
+    ecgs = open_sources(spark, data_dir)["ecg_measurements"]
     features = (f"{value} AS {name}" for name, value in _FEATURES.items())
     measured = materialize(ecgs.selectExpr("study_id", *features).dropna().distinct())
     moments = measured.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _FEATURES)).first()

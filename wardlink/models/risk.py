@@ -21,6 +21,7 @@ from wardlink.operators.echo import match_echos
 from wardlink.operators.events import STUDY_MODALITIES, is_early, with_link_counts
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.outcomes import SURVIVED_STAY, with_mortality, with_readmission
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import FINDINGS
 from wardlink.sources.scratch import materialize
 from wardlink.sources.tables import Sources
@@ -32,20 +33,20 @@ _PRIOR_PRECISION = 30.0
 
 def mortality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean stay's out-of-fold risk of death in the 30 days after leaving hospital alive."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     labelled = with_mortality(*sources.require("admissions", "patients"))
     return _risk_at_discharge(sources, labelled, "mortality_30d")
 
 
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean stay's out-of-fold risk of readmission in the 30 days after leaving hospital alive."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return _risk_at_discharge(sources, with_readmission(sources["admissions"]), "readmission_30d_hosp")
 
 
 def early_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold risk of death in hospital, from the four modalities in a stay's first day."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     index = StayIndex.of(cohort_stays(sources))
     stays = index.stays.where(f"NOT {is_early('dischtime', EARLY_HOURS)}")
     numbers = [*ADMISSION_NUMBERS, is_early("icu_entry", EARLY_HOURS)]

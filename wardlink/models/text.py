@@ -13,9 +13,10 @@ from wardlink.functions.text import decoded_report, words
 from wardlink.models.cross_fitting import FOLD, FOLDS, cross_fit_logistic, report_auc
 from wardlink.operators.cohort import index_cohort
 from wardlink.operators.notes import assign_notes
+from wardlink.operators.skew import use_all_cores
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import FINDINGS
 from wardlink.sources.scratch import materialize
-from wardlink.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ _PHRASE_PRIOR_PRECISION = 1.0
 
 def note_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's main class as told, out of fold, by naive Bayes on its discharge notes' words."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     index = index_cohort(sources, ["main_class"])
     notes = assign_notes(sources["notes"].where("note_file = 'discharge' AND text IS NOT NULL"), index)
     # A note without words gives one null word, which keeps its stay in the result.
@@ -68,7 +69,7 @@ def report_finding_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Phrases of up to three words let the model tell a finding from its denial or a doubt about it.
     """
-    studies = Sources.from_parquet(spark, data_dir)["cxr_studies"]
+    studies = use_all_cores(open_sources(spark, data_dir)["cxr_studies"])
     is_labelled = f"coalesce({', '.join(FINDINGS)}) IS NOT NULL"
     reports = (
         studies.selectExpr("*", f"{decoded_report('report_file')} AS text")

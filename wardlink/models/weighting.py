@@ -12,8 +12,8 @@ from wardlink.operators.events import with_link_counts
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.outcomes import with_icu_flag
 from wardlink.operators.skew import spread_join
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.scratch import materialize
-from wardlink.sources.tables import Sources
 
 FACTORS = ("main_class", "admission_type", "had_icu")
 
@@ -23,7 +23,7 @@ MAX_LOCAL_CELLS = 100_000
 
 def reweight_clean_stays(spark: SparkSession, data_dir: str, sweeps: int = 20) -> DataFrame:
     """Weight each stay that has a link so that class, admission type and ICU use match the cohort."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     stays = with_icu_flag(cohort_stays(sources), sources["icustays"]).select(*WINDOW_COLUMNS, *FACTORS)
     flagged = with_link_counts(sources, StayIndex.of(stays)).select("hadm_id", *FACTORS, "is_clean")
     weighted = rake(materialize(flagged), "is_clean", FACTORS, sweeps)

@@ -14,17 +14,20 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardlink.operators.skew import hot_rows
 
-# Slices grow rather than exceed this number, which bounds both tables that are broadcast.
+# Slices grow rather than exceed this number, which bounds all that is collected or broadcast.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 40
 
-_WHOLE_GROUP = -1
+_SLICE = ("_is_cut", "_slice")
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -110,7 +113,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.frame.drop("_slice") if self.is_sliced else self.frame
+        return self.frame.drop(*_SLICE) if self.is_sliced else self.frame
 
     def derive(self, **expressions: str) -> OrderedGroups:
         """Add ordinary columns, for a later scan to read."""
@@ -121,7 +124,7 @@ class OrderedGroups:
         """Add one column per scan. Successive calls share a single shuffle."""
         frame, partition = self.frame, self.keys
         if self.is_sliced:
-            partition = (*self.keys, "_slice")
+            partition = (*self.keys, *_SLICE)
         frame = frame.selectExpr(
             "*",
             *(f"{s.over(s.value, partition, self.order)} AS _own_{name}" for name, s in scans.items()),
@@ -146,10 +149,10 @@ class OrderedGroups:
             f"{s.over(f'_all_{name}', self.keys, ['_slice'])} AS _in_{name}" for name, s in scans.items()
         )
         return (
-            self.frame.where(f"_slice <> {_WHOLE_GROUP}")
-            .groupBy(*self.keys, "_slice")
+            self.frame.where("_is_cut")
+            .groupBy(*self.keys, *_SLICE)
             .agg(*summaries)
-            .selectExpr(*self.keys, "_slice", *carried)
+            .selectExpr(*self.keys, *_SLICE, *carried)
         )
 
 
@@ -163,19 +166,7 @@ def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     cuts = _sample_cuts(frame, keys, order)
     if cuts is None:
         return OrderedGroups(frame, keys, order, is_sliced=False)
-
-    # Binary search for the number of the group's cuts that lie at or before the row.
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(MAX_SLICES.bit_length())))
-    search = (
-        f"aggregate(array({steps}), 0, "
-        "(found, step) -> if(get(_cuts, found + step - 1) <= _position, found + step, found))"
-    )
-    sliced = (
-        frame.selectExpr("*", f"{_position(order)} AS _position")
-        .join(F.broadcast(cuts), list(keys), "left")
-        .selectExpr(*frame.columns, f"if(_cuts IS NULL, {_WHOLE_GROUP}, {search}) AS _slice")
-    )
-    return OrderedGroups(sliced, keys, order, is_sliced=True)
+    return OrderedGroups(_with_slice(frame, keys, order, cuts), keys, order, is_sliced=True)
 
 
 def nulls_last(columns: Sequence[str]) -> list[str]:
@@ -187,8 +178,8 @@ def _position(order: Sequence[str]) -> str:
     return f"struct({', '.join(nulls_last(order))})"
 
 
-def _sample_cuts(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """The sorted cut points of each oversized group; None if there is no such group."""
+def _sample_cuts(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
+    """The keys of each oversized group and its sorted `_cuts` as JSON; None without such a group."""
     total = frame.count()
     slice_rows = max(hot_rows(frame.sparkSession), math.ceil(total / MAX_SLICES))
     if total <= slice_rows:
@@ -198,11 +189,36 @@ def _sample_cuts(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     cuts = (
         frame.sample(samples_per_slice / slice_rows, seed=0)
         .selectExpr(*keys, f"{_position(order)} AS _position")
-        .selectExpr("*", rank)
+        .selectExpr(*keys, rank, "to_json(_position) AS _cut")
         .where(f"_rank % {samples_per_slice} = 0")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .agg(F.expr("sort_array(collect_list(struct(_rank, _cut)))._cut AS _cuts"))
+        .toArrow()
     )
-    # Fixed here, so that a retried task and every branch of the plan see the very same cuts.
-    fixed = cuts.toArrow()
-    return frame.sparkSession.createDataFrame(fixed, cuts.schema) if fixed.num_rows else None
+    return cuts if cuts.num_rows else None
+
+
+def _with_slice(frame: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
+    """Add `_slice`, found by binary search among the cuts of the row's group.
+
+    All cuts form one constant of the plan, so a retried task sees the very same ones, and a row is
+    joined only with the two numbers that say which of them are its group's.
+    """
+    per_group = cuts["_cuts"].to_pylist()
+    ends = list(accumulate(map(len, per_group)))
+    spans = cuts.select(keys).append_column("_first", [[0, *ends[:-1]]]).append_column("_end", [ends])
+    positioned = frame.selectExpr("*", f"{_position(order)} AS _position")
+    as_json = f"[{','.join(chain.from_iterable(per_group))}]"
+    all_cuts = F.from_json(F.lit(as_json), ArrayType(positioned.schema["_position"].dataType))
+
+    def advance(passed: Column, step: Column) -> Column:
+        reach = passed + step
+        is_passed = (reach <= F.col("_end")) & (F.get(all_cuts, reach - 1) <= F.col("_position"))
+        return F.when(is_passed, reach).otherwise(passed)
+
+    steps = [1 << bit for bit in reversed(range(max(map(len, per_group)).bit_length()))]
+    search = F.aggregate(F.lit(steps), F.col("_first").cast("int"), advance)
+    is_cut = F.col("_first").isNotNull()
+    slice_no = F.when(is_cut, search).otherwise(0)
+    located = positioned.join(F.broadcast(frame.sparkSession.createDataFrame(spans)), list(keys), "left")
+    return located.select(*frame.columns, is_cut.alias("_is_cut"), slice_no.alias("_slice"))

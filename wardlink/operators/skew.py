@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Keeping tasks even when one key, or one small file, holds a large share of the work."""
 
 import math
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ _MAX_HOT_KEYS = 100
 _SKETCH_SIZE = 2_000
 _SAMPLES_PER_HOT_KEY = 1_000
 _TYPICAL_ROW_BYTES = 16
+_SMALL_TASK_BYTES = 16 << 20
 
 # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 4
@@ -25,6 +26,12 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are few in bytes but costly to process; a large input needs no such help."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _SMALL_TASK_BYTES else rows
+
+
 def spread_join(
     rows: DataFrame,
     table: DataFrame,

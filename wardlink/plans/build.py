@@ -14,8 +14,7 @@ from wardlink.operators.census import census
 from wardlink.operators.sampling import PatientSample, first_rows_per_group
 from wardlink.plans.folder import BuildFolder
 from wardlink.plans.stages import STAGES, Stage, Workspace
-from wardlink.sources import storage
-from wardlink.sources.delivery import open_delivery
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import CORE_TABLES, MODALITIES, MODALITY_TABLES, NOTE_FILES, TABLES
 from wardlink.sources.tables import Sources
 
@@ -52,14 +51,6 @@ class Build:
         return census(dict(zip(self.published, tables)), "output_name")
 
 
-def open_sources(spark: SparkSession, input_root: str, classes: DataFrame | None = None) -> Sources:
-    """The Parquet tables or the CSV delivery below a root; `classes` overrides its class lists."""
-    if not storage.glob(spark, storage.join(storage.literal(input_root), "*.parquet")):
-        return open_delivery(spark, input_root, disease_classes=classes)
-    sources = Sources.from_parquet(spark, input_root)
-    return sources if classes is None else sources.replace(disease_classes=classes)
-
-
 def run_build(
     spark: SparkSession, input_root: str, output_root: str | None, mode: str = "full", **options
 ) -> Build:

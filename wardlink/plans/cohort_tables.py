@@ -13,34 +13,34 @@ from wardlink.operators.outcomes import (
     with_readmission,
 )
 from wardlink.operators.taxonomy import CLASS_COLUMNS, Taxonomy, range_rules
-from wardlink.sources.tables import Sources
+from wardlink.sources.inputs import open_sources
 
 
 def admission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every admission with its death and readmission labels and the times they rest on."""
-    tables = Sources.from_parquet(spark, data_dir).require("patients", "admissions", "icustays")
+    tables = open_sources(spark, data_dir).require("patients", "admissions", "icustays")
     return label_admissions(*tables).selectExpr("hadm_id", "subject_id", *LABEL_COLUMNS, *ANCHOR_COLUMNS)
 
 
 def first_icu_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay with which each admission first entered intensive care."""
-    return first_icu_stays(Sources.from_parquet(spark, data_dir)["icustays"])
+    return first_icu_stays(open_sources(spark, data_dir)["icustays"])
 
 
 def next_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admission's successor and the exact days between them, to label at a horizon of one's own."""
-    admissions = with_readmission(Sources.from_parquet(spark, data_dir)["admissions"])
+    admissions = with_readmission(open_sources(spark, data_dir)["admissions"])
     return admissions.select("hadm_id", "subject_id", "next_hadm_id", "next_admittime", "readmission_gap")
 
 
 def expand_range_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class lists as one rule per code range, to review what a hand-written entry means."""
-    return range_rules(Sources.from_parquet(spark, data_dir)["disease_classes"])
+    return range_rules(open_sources(spark, data_dir)["disease_classes"])
 
 
 def classify_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code in use, as written, with its two classes and its number of diagnoses."""
-    diagnoses, classes = Sources.from_parquet(spark, data_dir).require("diagnoses", "disease_classes")
+    diagnoses, classes = open_sources(spark, data_dir).require("diagnoses", "disease_classes")
     codes = (
         diagnoses.where("icd_code IS NOT NULL AND icd_version IS NOT NULL")
         .groupBy("icd_code", "icd_version")
@@ -52,16 +52,16 @@ def classify_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's stays with their time windows and classes."""
-    stays = cohort_stays(Sources.from_parquet(spark, data_dir))
+    stays = cohort_stays(open_sources(spark, data_dir))
     return stays.select(*WINDOW_COLUMNS, "cohort_rows", "coarse_classes", "main_class")
 
 
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note, X-ray image, ECG and echo study with its patient and parsed time."""
-    return all_events(Sources.from_parquet(spark, data_dir))
+    return all_events(open_sources(spark, data_dir))
 
 
 def link_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link between an event and a cohort stay."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return all_links(sources, index_cohort(sources))

@@ -12,9 +12,9 @@ from wardlink.plans.modality_tables import ROLLUPS, linked_rows, stay_lists
 from wardlink.plans.stages import labelled_cohort
 from wardlink.sources import storage
 from wardlink.sources.csv_files import read_csv, write_csv
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import TABLES
 from wardlink.sources.scratch import scratch_folder
-from wardlink.sources.tables import Sources
 
 _CLASS_SUMMARY = ("main_class", "coarse_classes", "fine_classes")
 _SHARED_LISTS = (
@@ -28,7 +28,7 @@ _SHARED_LISTS = (
 
 def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final details table with its 63 lists as typed arrays, without publishing any stage."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     sources.require(*TABLES)
     index = index_cohort(sources)
     rollups = [stay_lists(sources, index, modality) for modality in ROLLUPS]
@@ -37,7 +37,7 @@ def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admission_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final labels once per stay, so that sums and models do not weigh a stay by its diagnoses."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     described = (*_CLASS_SUMMARY, *LABEL_COLUMNS)
     index = StayIndex.of(labelled_cohort_stays(sources).select(*WINDOW_COLUMNS, *described))
     linked = {modality: linked_rows(sources, index, modality) for modality in ("note", "ecg", "echo")}
@@ -52,7 +52,7 @@ def write_list_columns(
     spark: SparkSession, data_dir: str, output_root: str | None = None, mode: str = "full"
 ) -> DataFrame:
     """Share each cohort stay's main note and ECG lists as CSV; returns them as a reader gets them."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     index = index_cohort(sources)
     rollups = [stay_lists(sources, index, modality) for modality in ("note", "ecg")]
     lists = attach_rollups(index.stays, rollups).select("hadm_id", *_SHARED_LISTS)

@@ -14,6 +14,8 @@ from wardlink.operators.echo import match_echos, per_image_file
 from wardlink.operators.events import all_events
 from wardlink.operators.ordered import ordered_groups, previous, sum_before
 from wardlink.operators.sampling import PatientSample
+from wardlink.sources import storage
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import TABLES
 from wardlink.sources.scratch import materialize, scratch_folder
 from wardlink.sources.tables import Sources, write_table
@@ -29,7 +31,7 @@ def patient_timeline(spark: SparkSession, data_dir: str, output_root: str | None
 
     The stored table is sorted by patient and entry, so one chart is one contiguous read.
     """
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     entries = materialize(_timeline_entries(sources).groupBy("subject_id", *_ENTRY_ORDER).count())
     numbered = ordered_groups(entries, ["subject_id"], _ENTRY_ORDER).scan(
         earlier=sum_before("count"), previous_time=previous("entry_time")
@@ -70,8 +72,11 @@ def _timeline_entries(sources: Sources) -> DataFrame:
 
 
 def media_manifest(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Each image, report and waveform file that the cohort needs, once, stored by kind of file."""
-    sources = Sources.from_parquet(spark, data_dir)
+    """Each image, report and waveform file that the cohort needs, once.
+
+    Beside the table it writes one plain list of paths per kind of file, for a download tool.
+    """
+    sources = open_sources(spark, data_dir)
     images, studies, ecgs, echos, records = sources.require(
         "cxr_images", "cxr_studies", "ecg_measurements", "echo_studies", "echo_records"
     )
@@ -93,7 +98,11 @@ def media_manifest(spark: SparkSession, data_dir: str, output_root: str | None =
         .groupBy("file_kind", "file_path")
         .agg(F.expr("count(DISTINCT hadm_id) AS stay_count"), F.expr("min(hadm_id) AS first_hadm_id"))
     )
-    return write_table(manifest, output_root, "media_manifest", partition_by=["file_kind"])
+    output_root = output_root or scratch_folder(spark)
+    stored = write_table(manifest, output_root, "media_manifest")
+    lists = stored.select("file_kind", "file_path").write.option("partitionOverwriteMode", "static")
+    lists.mode("overwrite").partitionBy("file_kind").text(storage.join(output_root, "media_paths"))
+    return stored
 
 
 def sample_subjects(
@@ -103,7 +112,7 @@ def sample_subjects(
 
     Histories stay whole, so the extract is valid input for the build and gives the same labels.
     """
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     sources.require(*TABLES)
     sample = PatientSample(sources["admissions"], size)
     output_root = output_root or scratch_folder(spark)

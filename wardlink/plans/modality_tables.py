@@ -15,6 +15,7 @@ from wardlink.operators.ecg import ECG_ROLLUP, ecg_details, ecg_readings, match_
 from wardlink.operators.echo import ECHO_ROLLUP, echo_details, match_echos, per_image_file
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.notes import CONTENT_COLUMNS, NOTE_ROLLUP, assign_notes
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import MODALITY_TABLES
 from wardlink.sources.tables import Sources
 
@@ -97,5 +98,5 @@ def rollup_echo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Sources, StayIndex]:
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return sources, index_cohort(sources)

@@ -11,8 +11,8 @@ from wardlink.plans import stages
 from wardlink.plans.build import run_stages
 from wardlink.plans.folder import BuildFolder
 from wardlink.plans.stages import Stage, Workspace
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import CORE_TABLES
-from wardlink.sources.tables import Sources
 
 
 def outcome_labels(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def link_echo(spark: SparkSession, data_dir: str, output_root: str | None = None
 
 
 def _workspace(spark: SparkSession, data_dir: str, output_root: str | None, *needed: str) -> Workspace:
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     sources.require(*needed)
     return Workspace(sources, BuildFolder(spark, output_root))
 

@@ -6,7 +6,7 @@ from wardlink.functions.times import days_between, within_horizon
 from wardlink.operators.cohort import STAY_KEY
 from wardlink.operators.ordered import min_after, ordered_groups
 from wardlink.operators.outcomes import HORIZON_DAYS, SURVIVED_STAY, label_admissions
-from wardlink.sources.tables import Sources
+from wardlink.sources.inputs import open_sources
 
 _EDGE_CASES = {
     # The registry gives a day, read as midnight, which is not after a discharge on that day.
@@ -24,7 +24,7 @@ _EDGE_CASES = {
 
 def label_edge_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per admission and edge case that its labels fall under, for sensitivity analyses."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     labelled = label_admissions(*sources.require("patients", "admissions", "icustays"))
     cases = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in _EDGE_CASES.items())
     return labelled.join(_first_returns(sources["admissions"]), STAY_KEY, "left").selectExpr(

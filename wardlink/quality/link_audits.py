@@ -10,15 +10,16 @@ from wardlink.operators.events import STUDY_MODALITIES, all_events, as_events
 from wardlink.operators.intervals import USABLE_WINDOW
 from wardlink.operators.notes import with_assignment
 from wardlink.operators.skew import spread_join
+from wardlink.sources.inputs import open_sources
 from wardlink.sources.scratch import materialize
-from wardlink.sources.tables import Sources, write_table
+from wardlink.sources.tables import write_table
 
 
 def quarantine_unlinked_events(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Store every event that links to no cohort stay, split by modality and reason."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     index = index_cohort(sources)
     notes = as_events(with_assignment(sources["notes"], index).where("linked_by IS NULL"), "note")
     studies = (
@@ -39,7 +40,7 @@ def quarantine_unlinked_events(
 
 def note_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per note file, how often linking confirms, fills in, overwrites or relies on a note's own id."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     assignment = """CASE WHEN linked_by IS NULL THEN 'dropped'
                          WHEN linked_by = 'key' THEN 'fallback'
                          WHEN hadm_id IS NULL THEN 'filled'
@@ -55,7 +56,7 @@ def note_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_link_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why linked ECGs and echos do or do not get their note's text, and whose stay the note is in."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     notes, ecgs, echos = sources.require("notes", "ecg_measurements", "echo_studies")
     index = index_cohort(sources)
     mention = ("hadm_id", "study_id", "note_id")

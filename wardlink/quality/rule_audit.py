@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.text import strip_space
 from wardlink.operators.taxonomy import Taxonomy
-from wardlink.sources.tables import Sources
+from wardlink.sources.inputs import open_sources
 
 _RULE_KEY = ["line_no", "icd_version", "piece_no"]
 
@@ -15,7 +15,7 @@ def taxonomy_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The windows run over one code's matching rules, so the class list bounds them.
     """
-    diagnoses, classes = Sources.from_parquet(spark, data_dir).require("diagnoses", "disease_classes")
+    diagnoses, classes = open_sources(spark, data_dir).require("diagnoses", "disease_classes")
     taxonomy = Taxonomy(classes)
     same_code = "PARTITION BY icd_code, icd_version"
     usage = (
@@ -50,7 +50,7 @@ def near_miss_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per code as written and per version under which its trimmed form has a coarse class.
     A code that the dictionary knows as written is taken to be right and is left out.
     """
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     diagnoses, classes, titles = sources.require("diagnoses", "disease_classes", "icd_titles")
     taxonomy = Taxonomy(classes)
     codes = diagnoses.groupBy("icd_code", "icd_version").agg(

@@ -9,7 +9,8 @@ from wardlink.operators.cohort import STAY_KEY
 from wardlink.operators.cxr import STUDY_KEY
 from wardlink.operators.events import all_events
 from wardlink.operators.skew import spread_join
-from wardlink.sources.tables import Sources, write_table
+from wardlink.sources.inputs import open_sources
+from wardlink.sources.tables import write_table
 
 # The tables that others point to, and the key they point with.
 _KEYS = {
@@ -26,7 +27,7 @@ _TRACKED_PATIENTS = 10_000
 
 def validate_sources(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Count dangling ids, repeated keys and impossible times per table, and store the report."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     sources.require(*_KEYS, "icustays", "diagnoses", "notes", "cxr_images", "echo_records")
 
     def looked_up(table: str, *parents: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -90,7 +91,7 @@ def approx_heavy_patients(spark: SparkSession, data_dir: str, share: float = 0.0
     """
     cut = 0.75 * share
     return (
-        all_events(Sources.from_parquet(spark, data_dir))
+        all_events(open_sources(spark, data_dir))
         .groupBy("modality")
         .agg(
             F.expr(f"approx_top_k(subject_id, {int(2 / cut)}, {_TRACKED_PATIENTS}) AS heaviest"),

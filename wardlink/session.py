@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep per-stay sets and sketches in a hash map instead of sorting after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # The JVM never compiles a longer generated method, as the widest tables would otherwise get.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One build generates a few hundred classes, and a stream needs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

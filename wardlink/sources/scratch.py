@@ -1,15 +1,20 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.errors import ConfigurationError
 from wardlink.sources import storage
 
+_scope: ContextVar[list[storage.TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
-def _shared_folder(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may do without it."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
@@ -19,10 +24,24 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    folder = storage.join(_shared_folder(spark), f"wardlink-{uuid.uuid4().hex}")
-    storage.make_temporary_folder(spark, folder)
-    return folder
+    """A new, empty folder that lasts until the application, or an enclosing `scratch_scope`, ends."""
+    folder = storage.TemporaryFolder(spark, shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes in the block, so a long-lived job stays lean."""
+    folders: list[storage.TemporaryFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -41,5 +60,5 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage of an iterated frame; cheaper than `materialize` for small, narrow state."""
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+        spark.sparkContext.setCheckpointDir(storage.TemporaryFolder(spark, shared_folder(spark)).path)
     return frame.checkpoint()

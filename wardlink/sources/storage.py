@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -87,10 +88,16 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
-    filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder that this object creates, and that goes at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"wardlink-{uuid.uuid4().hex}")
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

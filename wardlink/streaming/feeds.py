@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wardlink.sources import storage
 from wardlink.sources.keyed_table import KeyedTable
 from wardlink.sources.schemas import TABLES, Columns, ddl
+from wardlink.sources.scratch import scratch_scope
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -72,6 +73,7 @@ class UpsertedTable(StreamedTable):
                 # The table has this batch but the stream's state does not; running it saves that.
                 batch.write.format("noop").mode("append").save()
             else:
-                self._merge(delivery, batch)
+                with scratch_scope():
+                    self._merge(delivery, batch)
 
         return self._writer(rows).outputMode("update").foreachBatch(take_batch).start()
