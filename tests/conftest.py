@@ -47,3 +47,11 @@ def small_slices(spark):
     spark.conf.set(HOT_ROWS_SETTING, "7")
     yield
     spark.conf.unset(HOT_ROWS_SETTING)
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Makes every table count as too large for Spark to broadcast of its own accord."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

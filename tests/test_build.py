@@ -16,9 +16,10 @@ from wardlink.errors import ConfigurationError, MissingInputError
 from wardlink.plans import stages
 from wardlink.plans.build import TrialLimits, build_cohort, run_build, run_stages, select_sources, trial_sources
 from wardlink.plans.datasets import clean_dataset
-from wardlink.plans.extracts import patient_timeline, sample_subjects
+from wardlink.plans.extracts import media_manifest, patient_timeline, sample_subjects
 from wardlink.plans.folder import BuildFolder
 from wardlink.plans.stages import Workspace
+from wardlink.quality.link_audits import quarantine_unlinked_events
 from wardlink.sources.delivery import open_delivery
 from wardlink.sources.schemas import FINDINGS, TABLES, columns_of
 from wardlink.sources.tables import Sources
@@ -75,8 +76,9 @@ def write_delivery(root: Path, tables: dict[str, list[dict]]) -> None:
         "echo/echo-record-list.csv": "echo_records",
     }.items():
         write(path, tables[name], TABLES[name])
+    classes = sorted(tables["disease_classes"], key=lambda row: row["line_no"])
     for tier in ("coarse", "fine"):
-        lines = sorted((row for row in tables["disease_classes"] if row["tier"] == tier), key=lambda row: row["line_no"])
+        lines = [row for row in classes if row["tier"] == tier]
         write(f"classes/{tier}.csv", lines, ["icd9_code", "icd10_code"], internal_code="InternalCode")
     for name in ("radiology", "discharge"):
         notes = [row for row in tables["notes"] if row["note_file"] == name]
@@ -225,6 +227,21 @@ def test_the_timeline_is_stored_in_order(spark, messy_dir, tmp_path):
     assert stored == sorted(stored)
 
 
+def test_the_manifest_comes_with_one_path_list_per_kind(spark, messy_dir, tmp_path):
+    manifest = media_manifest(spark, messy_dir, str(tmp_path))
+    parts = (tmp_path / "media_paths").glob("file_kind=*/part-*")
+    listed = [(part.parent.name.split("=")[1], path) for part in parts for path in part.read_text().splitlines()]
+    assert sorted(listed, key=repr) == rows_of(manifest, "file_kind", "file_path")
+
+
+def test_a_rerun_replaces_the_whole_quarantine(spark, messy_dir, tmp_path):
+    quarantine_unlinked_events(spark, messy_dir, str(tmp_path))
+    assert (tmp_path / "unlinked_events.parquet" / "modality=ecg" / "reason=no_time").is_dir()
+    one_note = write_tables(tmp_path / "input", {"notes": [{"subject_id": 5, "note_file": "radiology"}]})
+    rerun = quarantine_unlinked_events(spark, one_note, str(tmp_path))
+    assert rows_of(rerun) == [("note", 5, None, None, "not_in_cohort")]
+
+
 def test_command_line_runs_a_trial_beside_the_full_output(unbroken, messy_dir, tmp_path, capsys):
     root = unbroken.folder.root
     full_cohort = published_rows(root, "cohort")

@@ -46,10 +46,11 @@ def test_page_rank(network, baskets):
     strength = {item: sum(edges.values()) for item, edges in weights.items()}
     rank = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(6):
-        rank = {
-            item: 0.2 / len(weights) + 0.8 * sum(rank[other] * weight / strength[other] for other, weight in edges.items())
+        inflow = {
+            item: sum(rank[other] * weight / strength[other] for other, weight in edges.items())
             for item, edges in weights.items()
         }
+        rank = {item: 0.2 / len(weights) + 0.8 * inflow[item] for item in weights}
     result = {item: rest for item, *rest in rows_of(network.page_rank(steps=6, damping=0.8))}
     assert result == {item: pytest.approx([len(weights[item]), strength[item], rank[item]]) for item in weights}
 

@@ -14,6 +14,7 @@ from wardlink.incremental.notes import LatestNotes
 from wardlink.operators.cohort import cohort_diagnoses
 from wardlink.sources import keyed_table
 from wardlink.sources.keyed_table import KeyedTable
+from wardlink.sources.schemas import MODALITIES
 from wardlink.sources.tables import Sources
 
 
@@ -53,7 +54,8 @@ def test_a_stop_before_the_commit_leaves_the_last_table(spark, table, monkeypatc
 def test_snapshots_keep_the_content(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
     for step in range(5):
-        table.apply(f"step-{step}", frame_of(spark, key=[0, step + 10], value=[step] * 2), frame_of(spark, key=[step + 8]))
+        rows = frame_of(spark, key=[0, step + 10], value=[step, step])
+        table.apply(f"step-{step}", rows, removed_keys=frame_of(spark, key=[step + 8]))
     assert rows_of(table.read(flag_latest="is_new")) == [(0, 4, True), (13, 3, False), (14, 4, True)]
     assert len(table.superseded()) == 6
     assert table.has_applied("step-0")
@@ -117,7 +119,7 @@ def test_merged_link_counts_equal_a_fresh_build(spark, sources, messy_dir, tmp_p
     for _ in range(2):
         counts.merge("further", sources["diagnoses"].where("seq_num > 1"), sources)
 
-    links = ", ".join(f"count(*) FILTER (modality = '{name}') AS {name}_rows" for name in ("note", "cxr", "ecg", "echo"))
+    links = ", ".join(f"count(*) FILTER (modality = '{name}') AS {name}_rows" for name in MODALITIES)
     fresh = f"""-- uses: cohort_stays, link_events
         SELECT hadm_id, subject_id, {links}
         FROM cohort_stays LEFT JOIN link_events USING (subject_id, hadm_id) GROUP BY ALL"""

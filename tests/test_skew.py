@@ -10,13 +10,6 @@ from tests.ward import frame_of, rows_of
 from wardlink.operators.skew import spread_join
 
 
-@pytest.fixture
-def no_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "right"])
 def test_salting_changes_no_result(spark, small_slices, no_broadcast, how):
     rng = random.Random(4)

@@ -37,13 +37,14 @@ STANDARD_CASES = [
 @BOTH_METHODS
 def test_standard_classes(spark, limit):
     codes, versions, *_ = zip(*STANDARD_CASES)
-    classified = Taxonomy(standard_classes(spark), limit).classify(frame_of(spark, icd_code=codes, icd_version=versions))
+    diagnoses = frame_of(spark, icd_code=codes, icd_version=versions)
+    classified = Taxonomy(standard_classes(spark), limit).classify(diagnoses)
     assert rows_of(classified) == sorted(STANDARD_CASES, key=repr)
 
 
 def test_hand_written_ranges(spark):
     written = ["410–414", "421 / 424", "a-b-c", "-414", "410-", None, "/ 4.1-2 – v.3\t"]
-    classes = [{"line_no": n, "tier": "coarse", "internal_code": "A", "icd9_code": text} for n, text in enumerate(written)]
+    classes = [{"line_no": n, "icd9_code": text} for n, text in enumerate(written)]
     rules = range_rules(frame(spark, "disease_classes", classes))
     assert rows_of(rules, "line_no", "piece_no", "range_min", "range_max") == [
         (0, 1, "410", "414"),

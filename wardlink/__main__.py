@@ -33,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         classes = standard_classes(spark) if options.standard_classes else None
-        sources = select_sources(open_sources(spark, options.input, classes), options.modalities, options.note_files)
+        delivered = open_sources(spark, options.input, classes)
+        sources = select_sources(delivered, options.modalities, options.note_files)
         build = build_cohort(
             sources, options.output, options.mode, resume=options.resume, stop_after=options.stop_after
         )

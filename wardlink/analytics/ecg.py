@@ -52,12 +52,14 @@ def ecg_statement_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = match_ecgs(sources["ecg_measurements"], index_cohort(sources, ["main_class"]), ["main_class"])
     # Every ECG also gets one empty statement, whose count is the class's total of ECGs.
     lines = f"array_compact(array('', {', '.join(ECG_STATEMENTS)}))"
-    counts = (
+    counts = materialize(
         linked.selectExpr("main_class", "hadm_id", "study_id", f"explode({lines}) AS line")
         .groupBy("main_class", F.expr(f"{normal_statement('line')} AS statement_text"))
-        .agg(F.expr("count(DISTINCT study_id) AS study_count"), F.expr("count(DISTINCT hadm_id) AS stay_count"))
+        .agg(
+            F.expr("count(DISTINCT study_id) AS study_count"),
+            F.expr("count(DISTINCT hadm_id) AS stay_count"),
+        )
     )
-    counts = materialize(counts)
     totals = counts.where("statement_text = ''").selectExpr("main_class", "study_count AS total")
     return (
         counts.where("statement_text <> ''")

@@ -39,6 +39,7 @@ def relabel_histories(
     reassigned = stored.join(admissions, "hadm_id", "left_semi")
     patients = admissions.select("subject_id").union(reassigned.select("subject_id"))
     known = materialize(of_patients(stored, patients))
-    history = known.join(admissions, "hadm_id", "left_anti").select(*admissions.columns).unionByName(admissions)
+    untouched = known.join(admissions, "hadm_id", "left_anti")
+    history = untouched.select(*admissions.columns).unionByName(admissions)
     labelled = label(history).select(*(name for name in table.columns if name != "change_kind"))
     return changed_rows(labelled, known, table.keys)

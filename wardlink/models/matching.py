@@ -58,7 +58,8 @@ def echo_matched_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = [*ADMISSION_NUMBERS, STAY_LENGTH, "curr_stay_id IS NOT NULL", "log1p(cohort_rows)"]
     described = with_background(stays.join(echos, STAY_KEY), sources)
     scored = with_propensity(materialize(vectorize(described, keep, numbers, ADMISSION_TAGS + CLASS_TAGS)))
-    return compare_matched(scored, {name: "outcome" if name in _OUTCOMES else "covariate" for name in measures})
+    roles = dict.fromkeys(_OUTCOMES, "outcome") | dict.fromkeys(_COVARIATES, "covariate")
+    return compare_matched(scored, roles)
 
 
 def with_propensity(rows: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ def compare_matched(rows: DataFrame, roles: Mapping[str, str], caliper: float =
     band_width = caliper * (rows.agg(F.stddev_pop("score")).first()[0] or 1.0) / _BANDS_PER_CALIPER
     pools = materialize(
         rows.groupBy("stratum", F.expr(f"floor(score / {band_width!r}D) AS band"), "treated").agg(
-            F.expr("count(*) AS size"), F.expr(f"array({', '.join(f'avg({name})' for name in roles)}) AS means")
+            F.expr("count(*) AS size"),
+            F.expr(f"array({', '.join(f'avg({name})' for name in roles)}) AS means")
         )
     )
     control = "if(treated = 0, struct(band, size, means), NULL)"

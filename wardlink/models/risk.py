@@ -93,7 +93,8 @@ def _first_day_summaries(sources: Sources, index: StayIndex, stays: DataFrame) -
 
     def summarize(links: DataFrame, modality: str, **features: str) -> DataFrame:
         features[f"{modality}_volume"] = "log1p(count(*))"
-        return links.groupBy("hadm_id").agg(*(F.expr(f"{value} AS {name}") for name, value in features.items()))
+        aggregates = (F.expr(f"{value} AS {name}") for name, value in features.items())
+        return links.groupBy("hadm_id").agg(*aggregates)
 
     return [
         summarize(early_notes, "note"),

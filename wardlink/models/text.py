@@ -17,6 +17,7 @@ from wardlink.operators.skew import use_all_cores
 from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import FINDINGS
 from wardlink.sources.scratch import materialize
+from wardlink.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
@@ -31,39 +32,47 @@ _PHRASE_PRIOR_PRECISION = 1.0
 
 def note_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's main class as told, out of fold, by naive Bayes on its discharge notes' words."""
-    sources = open_sources(spark, data_dir)
-    index = index_cohort(sources, ["main_class"])
-    notes = assign_notes(sources["notes"].where("note_file = 'discharge' AND text IS NOT NULL"), index)
-    # A note without words gives one null word, which keeps its stay in the result.
-    vocabularies = (
-        notes.selectExpr("hadm_id", f"explode_outer(array_distinct({words('text')})) AS word")
-        .groupBy("hadm_id")
-        .agg(F.expr(f"CAST(collect_set(pmod(hash(word), {_WORD_BUCKETS})) AS array<string>) AS terms"))
-    )
-    stays = materialize(
-        vocabularies.join(index.stays, "hadm_id").selectExpr("hadm_id", "subject_id", FOLD, "main_class", "terms")
-    )
+    stays = materialize(_discharge_terms(open_sources(spark, data_dir)))
     classes_in = dict(stays.groupBy("fold").agg(F.sort_array(F.collect_set("main_class"))).collect())
 
     def predict(fold: int) -> DataFrame:
         held_out, classes = stays.where(f"fold = {fold}"), classes_in.get(1 - fold, [None])
         if len(classes) == 1:
             return held_out.withColumn("predicted_class", F.lit(classes[0]).cast("string"))
-        names = F.lit(classes)
-        training = stays.where(f"fold <> {fold}").withColumn(
-            "label", F.array_position(names, F.col("main_class")) - 1
-        )
-        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_WORD_BUCKETS).fit(training)
-        scored = NaiveBayes().fit(vectorizer.transform(training)).transform(vectorizer.transform(held_out))
-        return scored.select(*stays.columns, names[F.col("prediction").cast("int")].alias("predicted_class"))
+        return _naive_bayes(stays.where(f"fold <> {fold}"), held_out, classes)
 
-    predicted = materialize(reduce(DataFrame.unionByName, map_concurrently(spark, predict, FOLDS)).drop("terms"))
+    both_folds = reduce(DataFrame.unionByName, map_concurrently(spark, predict, FOLDS))
+    predicted = materialize(both_folds.drop("terms"))
     accuracy = F.expr("avg(if(predicted_class = main_class, 1, 0))")
     for fold, share in sorted(predicted.groupBy("fold").agg(accuracy).collect()):
         log.info("Main class from notes: accuracy for fold %s is %s", fold, share)
     return predicted
 
 
+def _discharge_terms(sources: Sources) -> DataFrame:
+    """Each stay that has a discharge note with text, with the distinct hashed words of all of them."""
+    index = index_cohort(sources, ["main_class"])
+    notes = sources["notes"].where("note_file = 'discharge' AND text IS NOT NULL")
+    return (
+        assign_notes(notes, index)
+        # A note without words gives one null word, which keeps its stay in the result.
+        .selectExpr("hadm_id", f"explode_outer(array_distinct({words('text')})) AS word")
+        .groupBy("hadm_id")
+        .agg(F.expr(f"CAST(collect_set(pmod(hash(word), {_WORD_BUCKETS})) AS array<string>) AS terms"))
+        .join(index.stays, "hadm_id")
+        .selectExpr("hadm_id", "subject_id", FOLD, "main_class", "terms")
+    )
+
+
+def _naive_bayes(training: DataFrame, held_out: DataFrame, classes: list[str]) -> DataFrame:
+    names = F.lit(classes)
+    labelled = training.withColumn("label", F.array_position(names, F.col("main_class")) - 1)
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_WORD_BUCKETS)
+    vectorizer = counter.fit(labelled)
+    scored = NaiveBayes().fit(vectorizer.transform(labelled)).transform(vectorizer.transform(held_out))
+    return scored.select(*held_out.columns, names[F.col("prediction").cast("int")].alias("predicted_class"))
+
+
 def report_finding_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold probabilities of three heart findings for every readable X-ray report.
 

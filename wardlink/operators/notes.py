@@ -25,8 +25,9 @@ def assign_notes(notes: DataFrame, index: StayIndex) -> DataFrame:
     The earliest stay that contains the note's time wins, even over the id the note came with. If
     none does, that id is used, provided it names a stay of the same patient that has both times.
     """
+    located = index.first_containing(notes, "charttime")
     # Notes with neither a containing stay nor an id are dropped before their text moves again.
-    hopeful = index.first_containing(notes, "charttime").where("coalesce(containing_hadm_id, hadm_id) IS NOT NULL")
+    hopeful = located.where("containing_hadm_id IS NOT NULL OR hadm_id IS NOT NULL")
     columns = ("assigned_hadm_id AS hadm_id" if name == "hadm_id" else name for name in notes.columns)
     return _fall_back(hopeful, notes, index).where("linked_by IS NOT NULL").selectExpr(*columns, "linked_by")
 

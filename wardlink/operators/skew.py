@@ -54,7 +54,8 @@ def spread_join(
     others = [name for name in table.columns if name not in keys]
     table = table.selectExpr(*(f"{key} AS _table_{key}" for key in keys), *others)
     conditions = [f"{key} = _table_{key}" for key in keys] + [f"({where})"]
-    columns = [f"_table_{name} AS {name}" if how == "right" and name in keys else name for name in rows.columns]
+    from_table = keys if how == "right" else ()
+    columns = [f"_table_{name} AS {name}" if name in from_table else name for name in rows.columns]
     columns += [] if how == "left_semi" else others
 
     probe = rows if like is None else like

@@ -15,6 +15,7 @@ from wardlink.sources.scratch import materialize
 # The column that holds each tier's class.
 CLASS_COLUMNS = {"coarse": "cvd_coarse_category", "fine": "cvd_fine_category"}
 
+# Up to this many rules are collected, flattened and broadcast.
 MAX_BROADCAST_RULES = 1_000
 
 _CODE = ["icd_code", "icd_version"]
@@ -64,18 +65,9 @@ class Taxonomy:
         """
         rules = self.rules.take(self._max_broadcast_rules + 1)
         if len(rules) <= self._max_broadcast_rules:
-            ranges = rows.sparkSession.createDataFrame(_disjoint_ranges(rules, columns))
-            code = clean_code("icd_code")
-            as_bytes = f"CAST(if(length({code}) >= {STEM_LENGTH}, {code}, NULL) AS binary) AS _code"
-            holds = "icd_version = _version AND left(_code, 1) = left(_from, 1) AND _code >= _from AND _code < _to"
-            classified = rows.selectExpr("*", as_bytes).join(F.broadcast(ranges), F.expr(holds), "left")
+            classified = _join_ranges(rows, _disjoint_ranges(rules, columns))
         else:
-            winners = (
-                F.expr(f"min_by(internal_code, line_no) FILTER (WHERE tier = '{tier}') AS {name}")
-                for tier, name in columns.items()
-            )
-            classes = self.matches(rows.select(_CODE).distinct()).groupBy(_CODE).agg(*winners)
-            classified = spread_join(rows, materialize(classes), _CODE, "left")
+            classified = self._join_codes(rows, columns)
         return classified.selectExpr(*rows.columns, *columns.values())
 
     def matches(self, codes: DataFrame) -> DataFrame:
@@ -93,6 +85,23 @@ class Taxonomy:
             .drop("_code", "_initial")
         )
 
+    def _join_codes(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        winners = (
+            F.expr(f"min_by(internal_code, line_no) FILTER (WHERE tier = '{tier}') AS {name}")
+            for tier, name in columns.items()
+        )
+        classes = self.matches(rows.select(_CODE).distinct()).groupBy(_CODE).agg(*winners)
+        return spread_join(rows, materialize(classes), _CODE, "left")
+
+
+def _join_ranges(rows: DataFrame, ranges: pa.Table) -> DataFrame:
+    code = clean_code("icd_code")
+    as_bytes = f"CAST(if(length({code}) >= {STEM_LENGTH}, {code}, NULL) AS binary) AS _code"
+    holds = """icd_version = _version AND left(_code, 1) = left(_from, 1)
+               AND _code >= _from AND _code < _to"""
+    table = F.broadcast(rows.sparkSession.createDataFrame(ranges))
+    return rows.selectExpr("*", as_bytes).join(table, F.expr(holds), "left")
+
 
 def _initial(code: str) -> str:
     return f"least(ascii({code}), {_LAST_INITIAL})"

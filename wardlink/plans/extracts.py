@@ -37,11 +37,13 @@ def patient_timeline(spark: SparkSession, data_dir: str, output_root: str | None
         earlier=sum_before("count"), previous_time=previous("entry_time")
     )
     last_no = "earlier + count"
+    batches = f"sequence(earlier + 1, {last_no}, {_COPIES_PER_ROW})"
+    numbers = f"sequence(from_no, least(from_no + {_COPIES_PER_ROW - 1}, {last_no}))"
     time_before = "if(entry_no = earlier + 1, previous_time, entry_time)"
     timeline = (
-        numbered.rows.selectExpr("*", f"explode(sequence(earlier + 1, {last_no}, {_COPIES_PER_ROW})) AS from_no")
+        numbered.rows.selectExpr("*", f"explode({batches}) AS from_no")
         .repartitionByRange("subject_id", "from_no")
-        .selectExpr("*", f"explode(sequence(from_no, least(from_no + {_COPIES_PER_ROW - 1}, {last_no}))) AS entry_no")
+        .selectExpr("*", f"explode({numbers}) AS entry_no")
         .selectExpr(
             "subject_id",
             "entry_no",
@@ -83,7 +85,8 @@ def media_manifest(spark: SparkSession, data_dir: str, output_root: str | None =
     index = index_cohort(sources)
     needs = [
         match_labelled_images(images, studies, index).selectExpr(
-            "hadm_id", "stack(2, 'cxr_image', image_path, 'cxr_report', report_path) AS (file_kind, file_path)"
+            "hadm_id",
+            "stack(2, 'cxr_image', image_path, 'cxr_report', report_path) AS (file_kind, file_path)",
         ),
         match_ecgs(ecgs, index).selectExpr(
             "hadm_id", "'ecg_waveform' AS file_kind", "waveform_path AS file_path"

@@ -67,7 +67,8 @@ class LiveEcgSeries(UpsertedTable):
 
     def start(self, ecgs: DataFrame) -> StreamingQuery:
         """Follow a stream of ECGs."""
-        singles = timed_ecgs(ecgs).where("ecg_time IS NOT NULL").selectExpr(
+        timed = timed_ecgs(ecgs).where("ecg_time IS NOT NULL")
+        singles = timed.selectExpr(
             "subject_id",
             "ecg_time AS series_start",
             "ecg_time AS series_end",
@@ -119,11 +120,12 @@ class LiveCxrEcgPairs(AppendedTable):
         def cell(time: str) -> str:
             return time_cell(time, 2 * 60 * self.max_minutes_apart)
 
+        within_reach = f"sequence({cell(f'cxr_time - {reach}')}, {cell(f'cxr_time + {reach}')})"
         distinct_images = (
-            images.selectExpr("dicom_id", "subject_id", "study_id AS cxr_study_id", f"{EVENT_TIME['cxr']} AS cxr_time")
+            images.selectExpr("dicom_id", "subject_id", "study_id", f"{EVENT_TIME['cxr']} AS cxr_time")
             .where("cxr_time IS NOT NULL")
             .dropDuplicates(["dicom_id"])
-            .selectExpr("*", f"explode(sequence({cell(f'cxr_time - {reach}')}, {cell(f'cxr_time + {reach}')})) AS cell")
+            .selectExpr("*", "study_id AS cxr_study_id", f"explode({within_reach}) AS cell")
         )
         distinct_ecgs = (
             timed_ecgs(ecgs)
