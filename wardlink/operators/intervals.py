@@ -49,10 +49,10 @@ class StayIndex:
     def first_containing(self, events: DataFrame, time: str) -> DataFrame:
         """Each event once, with the id and start of the earliest stay that contains it, if any."""
         owns = f"{time} >= _from AND {time} <= _until AND (_taken_until IS NULL OR {time} > _taken_until)"
-        matches = spread_join(self._in_cell(events, time), self._owned_parts, _CELL_KEY, "left", where=owns)
+        parts = materialize(self._owned_parts()) if events.isStreaming else self._owned_parts()
+        matches = spread_join(self._in_cell(events, time), parts, _CELL_KEY, "left", where=owns)
         return matches.selectExpr(*events.columns, "containing_hadm_id", "_from AS containing_admittime")
 
-    @cached_property
     def _owned_parts(self) -> DataFrame:
         """Per cell, the part of each stay's window that no earlier stay of the patient reaches.
 
@@ -70,7 +70,7 @@ class StayIndex:
             """max(dischtime) OVER (PARTITION BY subject_id, _cell ORDER BY admittime, hadm_id
                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _taken_until""",
         )
-        return materialize(parts.where("_taken_until IS NULL OR _taken_until < _until"))
+        return parts.where("_taken_until IS NULL OR _taken_until < _until")
 
     @cached_property
     def _cell_seconds(self) -> int:

@@ -7,7 +7,6 @@ from wardlink.operators.intervals import StayIndex
 from wardlink.operators.ordered import nulls_last
 from wardlink.operators.rollup import Rollup, aligned, distinct
 from wardlink.operators.skew import spread_join
-from wardlink.sources.scratch import materialize
 
 CONTENT_COLUMNS = ("subject_id", "hadm_id", "note_id", "note_type", "charttime", "storetime", "text")
 
@@ -64,9 +63,8 @@ def first_text_per_note(note_content: DataFrame) -> DataFrame:
 def with_note_text(rows: DataFrame, note_content: DataFrame, name: str) -> DataFrame:
     """Add the text of the linked note that each row's `note_id` names, as column `name`.
 
-    The rows are read twice, first for their ids, so that only those notes' text is grouped and kept.
+    The rows are read twice, first for their ids, so that only those notes' text is grouped.
     """
-    note_ids = materialize(rows.select("note_id").distinct())
-    wanted = spread_join(note_content, note_ids, ["note_id"], "left_semi")
-    texts = materialize(first_text_per_note(wanted).withColumnRenamed("text", name))
+    wanted = spread_join(note_content, rows.select("note_id").distinct(), ["note_id"], "left_semi")
+    texts = first_text_per_note(wanted).withColumnRenamed("text", name)
     return spread_join(rows, texts, ["note_id"], "left")

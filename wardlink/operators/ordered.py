@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wardlink.operators.skew import hot_rows
+from wardlink.operators.skew import hot_rows, is_small
 
 # Slices grow rather than exceed this number, which bounds all that is collected or broadcast.
 MAX_SLICES = 20_000
@@ -163,7 +163,7 @@ def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     Rows that tie on `order` cannot be told apart and share a slice: aggregate copies beforehand.
     """
     keys, order = tuple(keys), tuple(order)
-    cuts = _sample_cuts(frame, keys, order)
+    cuts = None if is_small(frame) else _sample_cuts(frame, keys, order)
     if cuts is None:
         return OrderedGroups(frame, keys, order, is_sliced=False)
     return OrderedGroups(_with_slice(frame, keys, order, cuts), keys, order, is_sliced=True)

@@ -26,10 +26,15 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so little data that looking for hot keys would cost more than they do."""
+    return _input_bytes(rows) <= hot_rows(rows.sparkSession) * _TYPICAL_ROW_BYTES
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that are few in bytes but costly to process; a large input needs no such help."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _SMALL_TASK_BYTES else rows
+    return rows.repartition(cores) if _input_bytes(rows) < cores * _SMALL_TASK_BYTES else rows
 
 
 def spread_join(
@@ -84,17 +89,16 @@ def spread_join(
 
 def _may_be_skewed(rows: DataFrame, broadcast_side: DataFrame) -> bool:
     """A stream cannot be sampled, but the size of its batches bounds what a task gets."""
-    if rows.isStreaming:
+    if rows.isStreaming or is_small(rows):
         return False
-    spark = rows.sparkSession
-    return (
-        _estimated_bytes(rows) > hot_rows(spark) * _TYPICAL_ROW_BYTES
-        and _estimated_bytes(broadcast_side) > spark._jconf.autoBroadcastJoinThreshold()
-    )
+    estimate = broadcast_side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate > rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _input_bytes(frame: DataFrame) -> int:
+    """The stored size of all that a frame reads."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
 
 
 def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
