@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.operators.intervals import StayIndex
+from wardlink.operators.intervals import HAS_BOTH_TIMES, StayIndex
 from wardlink.operators.outcomes import label_admissions, with_mortality, with_readmission
 from wardlink.operators.skew import spread_join
 from wardlink.operators.taxonomy import Taxonomy
@@ -33,6 +33,11 @@ def classes_per_stay(cohort_rows: DataFrame) -> DataFrame:
     )
 
 
+def linkable_stays(labelled_cohort: DataFrame) -> DataFrame:
+    """The distinct stays of labelled cohort rows. Only a stay with both times can be linked to."""
+    return labelled_cohort.where(HAS_BOTH_TIMES).select(*WINDOW_COLUMNS).distinct()
+
+
 def cohort_stays(sources: Sources, admissions: DataFrame | None = None) -> DataFrame:
     """The admissions that have a cohort row under the same patient, with their classes.
 

@@ -16,6 +16,7 @@ from wardlink.sources.scratch import materialize
 
 # A stay can contain an event only if this holds; a null bound makes it unknown, hence false.
 USABLE_WINDOW = "admittime <= dischtime"
+HAS_BOTH_TIMES = "admittime IS NOT NULL AND dischtime IS NOT NULL"
 
 _CELL_KEY = ("subject_id", "_cell")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.operators.intervals import StayIndex
+from wardlink.operators.intervals import HAS_BOTH_TIMES, StayIndex
 from wardlink.operators.ordered import nulls_last
 from wardlink.operators.rollup import Rollup, aligned, distinct
 from wardlink.operators.skew import spread_join
@@ -38,7 +38,7 @@ def with_assignment(notes: DataFrame, index: StayIndex) -> DataFrame:
 
 def _fall_back(located: DataFrame, notes: DataFrame, index: StayIndex) -> DataFrame:
     """Check the own id of those `located` notes that no stay contains."""
-    timed_stays = index.stays.where("admittime IS NOT NULL AND dischtime IS NOT NULL")
+    timed_stays = index.stays.where(HAS_BOTH_TIMES)
     claim = ("subject_id", "hadm_id AS claimed_id")
     checked = spread_join(
         located.selectExpr("*", "nvl2(containing_hadm_id, NULL, hadm_id) AS claimed_id"),

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,10 +87,17 @@ def attach_rollups(rows: DataFrame, rollups: Sequence[DataFrame]) -> DataFrame:
     """
     if not rollups:
         return rows
-    per_stay = reduce(lambda left, right: left.join(right, "hadm_id", "full"), rollups)
+    per_stay = rollups[0] if len(rollups) == 1 else _side_by_side(rows.select("hadm_id").distinct(), rollups)
     filled = (
         f"coalesce({name}, {_NOTHING.get(kind, 'array()')}) AS {name}"
         for name, kind in per_stay.dtypes
         if name != "hadm_id"
     )
     return spread_join(rows, per_stay, ["hadm_id"], "left").selectExpr(*rows.columns, *filled)
+
+
+def _side_by_side(stays: DataFrame, rollups: Sequence[DataFrame]) -> DataFrame:
+    """Merge joins on the same key share one partitioning, so each roll-up is shuffled only once."""
+    for rollup in rollups:
+        stays = stays.join(rollup.hint("merge"), "hadm_id", "left")
+    return stays

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.operators.clean import MODALITY_COLUMNS, clean_details, keep_linked
-from wardlink.operators.cohort import WINDOW_COLUMNS, index_cohort, labelled_cohort_stays
+from wardlink.operators.cohort import WINDOW_COLUMNS, index_cohort, labelled_cohort_stays, linkable_stays
 from wardlink.operators.cxr import match_images
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.outcomes import LABEL_COLUMNS
@@ -14,6 +14,7 @@ from wardlink.sources import storage
 from wardlink.sources.csv_files import read_csv, write_csv
 from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import TABLES
+from wardlink.sources.scratch import materialize
 from wardlink.sources.scratch import scratch_folder
 
 _CLASS_SUMMARY = ("main_class", "coarse_classes", "fine_classes")
@@ -30,9 +31,10 @@ def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final details table with its 63 lists as typed arrays, without publishing any stage."""
     sources = open_sources(spark, data_dir)
     sources.require(*TABLES)
-    index = index_cohort(sources)
+    cohort = materialize(labelled_cohort(sources))
+    index = StayIndex.of(linkable_stays(cohort))
     rollups = [stay_lists(sources, index, modality) for modality in ROLLUPS]
-    return clean_details(attach_rollups(labelled_cohort(sources), rollups))
+    return clean_details(attach_rollups(cohort, rollups))
 
 
 def admission_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardlink.operators.clean import clean_details, clean_labels, retention
-from wardlink.operators.cohort import WINDOW_COLUMNS, cohort_diagnoses
+from wardlink.operators.cohort import cohort_diagnoses, linkable_stays
 from wardlink.operators.cxr import (
     CXR_ROLLUP,
     REPORT_KEY,
@@ -120,9 +120,8 @@ class CohortStage(Stage):
         self.save_cohort(work, cohort_diagnoses(details, classes))
 
     def save_cohort(self, work: Workspace, cohort: DataFrame) -> None:
-        """Write the cohort rows and their distinct stays; only one with both times can be linked."""
-        timed = work.folder.save("cohort", cohort).where("admittime IS NOT NULL AND dischtime IS NOT NULL")
-        work.folder.save("stays", timed.select(*WINDOW_COLUMNS).distinct())
+        """Write the cohort rows and the stays that events will be matched with."""
+        work.folder.save("stays", linkable_stays(work.folder.save("cohort", cohort)))
 
     def publication(self, work: Workspace) -> Publication:
         details, cohort = work.folder["labels_details"], work.folder["cohort"]
