@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.ward import messy_ward, rows_of
+from tests.ward import messy_ward, rows_of, write_tables
 from wardlink.__main__ import main
 from wardlink.definitions import sql_definition
 from wardlink.errors import ConfigurationError, MissingInputError
@@ -153,7 +153,7 @@ def test_a_restart_keeps_finished_stages_and_replaces_the_rest(sources, unbroken
         build_cohort(sources, str(tmp_path), stop_after="cxr")
     finished = files_of("labels", "cohort", "with_note")
 
-    resumed = build_cohort(sources, str(tmp_path), resume=True)
+    resumed = build_cohort(sources.replace(diagnoses=None, notes=None), str(tmp_path), resume=True)
     assert files_of("labels", "cohort", "with_note") == finished
     assert resumed.counts == unbroken.counts
     for name in WIDTHS:

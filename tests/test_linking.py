@@ -49,7 +49,10 @@ def events(spark):
     return frame_of(spark, case_no=range(len(CASES)), subject_id=[1] * len(CASES), event_time=times)
 
 
-def test_a_note_goes_to_the_first_containing_stay_or_else_its_own(spark, index):
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_a_note_goes_to_the_first_containing_stay_or_else_its_own(request, spark, index, is_broadcast):
+    if not is_broadcast:
+        request.getfixturevalue("no_broadcast")
     notes = [
         {"note_seq": n, "subject_id": 1, "charttime": time and at(time), "hadm_id": own}
         for n, (time, own, *_) in enumerate(CASES)

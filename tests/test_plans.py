@@ -9,6 +9,7 @@ from wardlink.operators.cohort import cohort_diagnoses
 from wardlink.operators.sampling import PatientSample
 from wardlink.plans.cohort_tables import link_events
 from wardlink.plans.datasets import admission_dataset
+from wardlink.plans.modality_tables import matched_note_content
 from wardlink.sources.tables import Sources
 
 
@@ -36,6 +37,11 @@ def test_linking_reads_no_content_even_when_keys_are_salted(spark, messy_dir, pl
     assert not columns_read(plan) & {"text", "report_0", "image_path", "note_links"}
 
 
+def test_note_text_is_shuffled_once(spark, messy_dir, plan_of, no_broadcast, small_slices):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(matched_note_content(spark, messy_dir)))
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
 def test_counts_gather_no_lists(spark, messy_dir, plan_of):
     plan = plan_of(admission_dataset(spark, messy_dir))
     assert "collect_" not in plan

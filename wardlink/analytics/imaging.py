@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.functions.times import hours_between, minutes_between
-from wardlink.operators.cohort import STAY_KEY, index_cohort
-from wardlink.operators.cxr import STUDY_KEY, match_images, match_labelled_images
+from wardlink.operators.cohort import index_cohort
+from wardlink.operators.cxr import match_images, match_labelled_images
 from wardlink.operators.events import STUDY_MODALITIES, all_events
 from wardlink.operators.ordered import max_before, min_after, ordered_groups
 from wardlink.sources.inputs import open_sources
-from wardlink.sources.schemas import FINDINGS
+from wardlink.sources.schemas import FINDINGS, STAY_KEY, STUDY_KEY
 from wardlink.sources.scratch import materialize
 
 # A stay takes the strongest state that any of its images has: label 1, then -1, then 0.

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.functions.times import days_between, within_horizon
-from wardlink.operators.cohort import STAY_KEY, cohort_stays
+from wardlink.operators.cohort import cohort_stays
 from wardlink.operators.history import earlier_hospital_use
 from wardlink.operators.intervals import USABLE_WINDOW, number_runs
 from wardlink.operators.ordered import group_sum, max_before, min_after, ordered_groups, previous, sum_before
 from wardlink.operators.outcomes import HORIZON_DAYS, with_readmission
 from wardlink.sources.inputs import open_sources
+from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.scratch import materialize
 
 

@@ -6,11 +6,9 @@ from wardlink.operators.outcomes import DIAGNOSIS_COLUMNS
 from wardlink.operators.skew import spread_join
 from wardlink.operators.taxonomy import Taxonomy
 from wardlink.sources.keyed_table import KeyedTable
-from wardlink.sources.schemas import TABLES
+from wardlink.sources.schemas import CODE_KEY, TABLES
 from wardlink.sources.scratch import materialize
 
-_CODE = ["icd_code", "icd_version"]
-
 
 class StoredCohort:
     """The diagnoses that have a coarse class, below `root`.
@@ -20,7 +18,7 @@ class StoredCohort:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, {**TABLES["diagnoses"], "cvd_coarse_category": "string"}, _CODE)
+        self.table = KeyedTable(spark, root, {**TABLES["diagnoses"], "cvd_coarse_category": "string"}, CODE_KEY)
 
     def classify(self, edition: str, diagnoses: DataFrame, classes: DataFrame) -> DataFrame:
         """Bring the table in line with this edition of the list; the first edition fills it.
@@ -28,12 +26,12 @@ class StoredCohort:
         `diagnoses` is the same complete table each time. Returns the rows that were 'added', 'removed'
         or 'changed', with their `old_class` and `new_class`.
         """
-        old = self.table.read().selectExpr(*_CODE, "cvd_coarse_category AS old_class").distinct()
-        new = Taxonomy(classes).classify(diagnoses.select(_CODE).distinct(), {"coarse": "new_class"})
+        old = self.table.read().selectExpr(*CODE_KEY, "cvd_coarse_category AS old_class").distinct()
+        new = Taxonomy(classes).classify(diagnoses.select(CODE_KEY).distinct(), {"coarse": "new_class"})
         kind = "nvl2(old_class, nvl2(new_class, 'changed', 'removed'), 'added') AS change_kind"
-        differing = new.join(old, _CODE, "left").where("NOT old_class <=> new_class")
-        moves = materialize(differing.selectExpr(*_CODE, "old_class", "new_class", kind))
-        moved = spread_join(diagnoses.select(*DIAGNOSIS_COLUMNS), moves, _CODE)
+        differing = new.join(old, CODE_KEY, "left").where("NOT old_class <=> new_class")
+        moves = materialize(differing.selectExpr(*CODE_KEY, "old_class", "new_class", kind))
+        moved = spread_join(diagnoses.select(*DIAGNOSIS_COLUMNS), moves, CODE_KEY)
         staying = moved.where("new_class IS NOT NULL").withColumnRenamed("new_class", "cvd_coarse_category")
         self.table.apply(edition, staying, removed_keys=moves.where("new_class IS NULL"))
         return moved

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.functions.times import days_between
-from wardlink.operators.cohort import STAY_KEY, with_demographics
+from wardlink.operators.cohort import with_demographics
 from wardlink.operators.history import earlier_hospital_use
+from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.tables import Sources
 
 _TAG_BUCKETS = 1 << 12

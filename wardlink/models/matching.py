@@ -15,12 +15,13 @@ from wardlink.models.features import (
     vectorize,
     with_background,
 )
-from wardlink.operators.cohort import STAY_KEY, labelled_cohort_stays
+from wardlink.operators.cohort import labelled_cohort_stays
 from wardlink.operators.events import all_events
 from wardlink.operators.intervals import tally_contained
 from wardlink.operators.ordered import max_before, min_after, ordered_groups
 from wardlink.operators.outcomes import SURVIVED_STAY
 from wardlink.sources.inputs import open_sources
+from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.scratch import materialize
 
 _OUTCOMES = ("mortality_30d", "readmission_30d_hosp", "readmission_30d_icu")

@@ -14,7 +14,7 @@ from wardlink.models.features import (
     with_background,
     with_first_icu_entry,
 )
-from wardlink.operators.cohort import STAY_KEY, cohort_stays
+from wardlink.operators.cohort import cohort_stays
 from wardlink.operators.cxr import match_labelled_images
 from wardlink.operators.ecg import match_ecgs
 from wardlink.operators.echo import match_echos
@@ -22,7 +22,7 @@ from wardlink.operators.events import STUDY_MODALITIES, is_early, with_link_coun
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.outcomes import SURVIVED_STAY, with_mortality, with_readmission
 from wardlink.sources.inputs import open_sources
-from wardlink.sources.schemas import FINDINGS
+from wardlink.sources.schemas import FINDINGS, STAY_KEY
 from wardlink.sources.scratch import materialize
 from wardlink.sources.tables import Sources
 

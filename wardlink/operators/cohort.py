@@ -9,9 +9,9 @@ from wardlink.operators.intervals import HAS_BOTH_TIMES, StayIndex
 from wardlink.operators.outcomes import label_admissions, with_mortality, with_readmission
 from wardlink.operators.skew import spread_join
 from wardlink.operators.taxonomy import Taxonomy
+from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.tables import Sources
 
-STAY_KEY = ["subject_id", "hadm_id"]
 WINDOW_COLUMNS = ("hadm_id", "subject_id", "admittime", "dischtime")
 
 

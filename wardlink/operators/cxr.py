@@ -7,9 +7,8 @@ from wardlink.operators.intervals import StayIndex
 from wardlink.operators.rollup import Rollup, distinct, non_null
 from wardlink.operators.skew import spread_join
 from wardlink.sources.report_tree import attach_report_text
-from wardlink.sources.schemas import FINDINGS
+from wardlink.sources.schemas import FINDINGS, STUDY_KEY
 
-STUDY_KEY = ["subject_id", "study_id"]
 REPORT_KEY = ("subject_id", "hadm_id", "study_id", "cxr_time")
 
 CXR_ROLLUP = Rollup(

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.functions.times import strict_time, study_time
-from wardlink.operators.cohort import STAY_KEY
 from wardlink.operators.intervals import StayIndex, tally_contained
 from wardlink.operators.notes import assign_notes
-from wardlink.sources.schemas import MODALITIES, MODALITY_TABLES
+from wardlink.sources.schemas import MODALITIES, MODALITY_TABLES, STAY_KEY
 from wardlink.sources.tables import Sources
 
 # The modalities that link by time alone, and to every stay that contains them.

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.times import SECONDS_PER_DAY, seconds_between, time_cell
 from wardlink.operators.ordered import max_before, min_after, ordered_groups, sum_before
-from wardlink.operators.skew import spread_join
+from wardlink.operators.skew import SaltedRows, fits_broadcast, spread_join
+from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.scratch import materialize
 
 # A stay can contain an event only if this holds; a null bound makes it unknown, hence false.
 USABLE_WINDOW = "admittime <= dischtime"
 HAS_BOTH_TIMES = "admittime IS NOT NULL AND dischtime IS NOT NULL"
 
-_CELL_KEY = ("subject_id", "_cell")
+_CELL_KEY = ["subject_id", "_cell"]
+
+# Events without a time are spread over cells around this number, far beyond those of any real time.
+_UNTIMED_CELLS = 1 << 40
 
 
 class StayIndex:
@@ -49,10 +53,43 @@ class StayIndex:
 
     def first_containing(self, events: DataFrame, time: str) -> DataFrame:
         """Each event once, with the id and start of the earliest stay that contains it, if any."""
+        located = self._locate(self._in_cell(events, time), time).rows
+        return located.selectExpr(*events.columns, "containing_hadm_id", "_from AS containing_admittime")
+
+    def containing_or_claimed(self, events: DataFrame, time: str) -> DataFrame:
+        """Each event once, with `containing_hadm_id` as above or, failing that, `claimed_hadm_id`.
+
+        The latter is the event's own `hadm_id`, if that names a stay of its patient with both times.
+        """
+        timed = self.stays.where(HAS_BOTH_TIMES).selectExpr(*STAY_KEY, "hadm_id AS _claimed")
+        if events.isStreaming or fits_broadcast(timed):
+            placed = self.first_containing(events, time).join(timed, STAY_KEY, "left")
+        else:
+            # The ids are checked on the side and listed per cell, so the wide events are shuffled only
+            # once. Comparing by order keeps the id out of the join key, which would force a second time.
+            cell = f"coalesce({self._cell(time)}, {_UNTIMED_CELLS} + hash(hadm_id))"
+            in_cell = events.selectExpr("*", f"{cell} AS _cell")
+            is_own = "hadm_id >= _claimed AND hadm_id <= _claimed"
+            placed = self._locate(in_cell, time).join(self._claims(in_cell, timed), "left", is_own).rows
+        claimed = "nvl2(containing_hadm_id, NULL, _claimed) AS claimed_hadm_id"
+        return placed.selectExpr(*events.columns, "containing_hadm_id", claimed)
+
+    def _claims(self, in_cell: DataFrame, timed: DataFrame) -> DataFrame:
+        """Per cell, the valid ids that its events name. A cell that lies inside a stay needs none."""
+        is_inside = f"_cell > {self._cell('admittime')} AND _cell < {self._cell('dischtime')}"
+        return (
+            in_cell.select(*_CELL_KEY, "hadm_id")
+            .distinct()
+            .join(timed, STAY_KEY)
+            .join(self._by_cell(self.stays).where(is_inside), _CELL_KEY, "left_anti")
+            .drop("hadm_id")
+        )
+
+    def _locate(self, in_cell: DataFrame, time: str) -> SaltedRows:
+        # A stream would otherwise work the parts out again for every batch.
+        parts = materialize(self._owned_parts()) if in_cell.isStreaming else self._owned_parts()
         owns = f"{time} >= _from AND {time} <= _until AND (_taken_until IS NULL OR {time} > _taken_until)"
-        parts = materialize(self._owned_parts()) if events.isStreaming else self._owned_parts()
-        matches = spread_join(self._in_cell(events, time), parts, _CELL_KEY, "left", where=owns)
-        return matches.selectExpr(*events.columns, "containing_hadm_id", "_from AS containing_admittime")
+        return SaltedRows.of(in_cell, _CELL_KEY, broadcast_side=parts).join(parts, "left", owns)
 
     def _owned_parts(self) -> DataFrame:
         """Per cell, the part of each stay's window that no earlier stay of the patient reaches.
@@ -115,7 +152,7 @@ def tally_contained(stays: DataFrame, events: DataFrame, kinds: Mapping[str, str
     for kind in kinds:
         rows = f"sum(side * {kind}_so_far)"
         totals += [f"{rows} AS {kind}_rows", f"if({rows} > 0, min(next_{kind}), NULL) AS first_{kind}"]
-    return swept.rows.where("side <> 0").groupBy("subject_id", "hadm_id").agg(*map(F.expr, totals))
+    return swept.rows.where("side <> 0").groupBy(STAY_KEY).agg(*map(F.expr, totals))
 
 
 def number_runs(

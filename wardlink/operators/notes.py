@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.operators.intervals import HAS_BOTH_TIMES, StayIndex
+from wardlink.operators.intervals import StayIndex
 from wardlink.operators.ordered import nulls_last
 from wardlink.operators.rollup import Rollup, aligned, distinct
 from wardlink.operators.skew import spread_join
@@ -24,33 +24,17 @@ def assign_notes(notes: DataFrame, index: StayIndex) -> DataFrame:
     The earliest stay that contains the note's time wins, even over the id the note came with. If
     none does, that id is used, provided it names a stay of the same patient that has both times.
     """
-    located = index.first_containing(notes, "charttime")
-    # Notes with neither a containing stay nor an id are dropped before their text moves again.
-    hopeful = located.where("containing_hadm_id IS NOT NULL OR hadm_id IS NOT NULL")
     columns = ("assigned_hadm_id AS hadm_id" if name == "hadm_id" else name for name in notes.columns)
-    return _fall_back(hopeful, notes, index).where("linked_by IS NOT NULL").selectExpr(*columns, "linked_by")
+    linked = with_assignment(notes, index).where("assigned_hadm_id IS NOT NULL")
+    return linked.selectExpr(*columns, "linked_by")
 
 
 def with_assignment(notes: DataFrame, index: StayIndex) -> DataFrame:
     """Every note with `assigned_hadm_id` and `linked_by`, both null if it links to no stay."""
-    return _fall_back(index.first_containing(notes, "charttime"), notes, index)
-
-
-def _fall_back(located: DataFrame, notes: DataFrame, index: StayIndex) -> DataFrame:
-    """Check the own id of those `located` notes that no stay contains."""
-    timed_stays = index.stays.where(HAS_BOTH_TIMES)
-    claim = ("subject_id", "hadm_id AS claimed_id")
-    checked = spread_join(
-        located.selectExpr("*", "nvl2(containing_hadm_id, NULL, hadm_id) AS claimed_id"),
-        timed_stays.selectExpr(*claim, "hadm_id AS confirmed_id"),
-        ["subject_id", "claimed_id"],
-        "left",
-        like=notes.selectExpr(*claim),
-    )
-    return checked.selectExpr(
+    return index.containing_or_claimed(notes, "charttime").selectExpr(
         *notes.columns,
-        "coalesce(containing_hadm_id, confirmed_id) AS assigned_hadm_id",
-        "nvl2(containing_hadm_id, 'time', nvl2(confirmed_id, 'key', NULL)) AS linked_by",
+        "coalesce(containing_hadm_id, claimed_hadm_id) AS assigned_hadm_id",
+        "nvl2(containing_hadm_id, 'time', nvl2(claimed_hadm_id, 'key', NULL)) AS linked_by",
     )
 
 

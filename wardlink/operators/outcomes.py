@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlink.functions.times import days_between, whole_days, within_horizon
 from wardlink.operators.ordered import following, ordered_groups
 from wardlink.operators.skew import spread_join
+from wardlink.sources.schemas import CODE_KEY, STAY_KEY
 
 # How far after discharge the labels look, and how far the survival analyses do.
 HORIZON_DAYS = 30
@@ -118,6 +119,6 @@ def label_diagnoses(diagnoses: DataFrame, titles: DataFrame, labelled: DataFrame
     """
     outcomes = labelled.selectExpr("subject_id", "hadm_id", *LABEL_COLUMNS, *ANCHOR_COLUMNS)
     further = [name for name in diagnoses.columns if name not in DIAGNOSIS_COLUMNS]
-    with_outcomes = spread_join(diagnoses, outcomes, ["subject_id", "hadm_id"], "left")
-    titled = spread_join(with_outcomes, titles, ["icd_code", "icd_version"], "left", like=diagnoses)
+    with_outcomes = spread_join(diagnoses, outcomes, STAY_KEY, "left")
+    titled = spread_join(with_outcomes, titles, CODE_KEY, "left", like=diagnoses)
     return titled.selectExpr(*DIAGNOSIS_COLUMNS, "long_title", *LABEL_COLUMNS, *ANCHOR_COLUMNS, *further)

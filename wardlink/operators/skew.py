@@ -1,12 +1,15 @@
 """Keeping tasks even when one key, or one small file, holds a large share of the work."""
 
+from __future__ import annotations
+
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key or group with more rows than this is split over tasks. The session setting overrides it.
+# A key or group with fewer rows than this is never split. The session setting overrides it.
 HOT_ROWS_SETTING = "spark.wardlink.hotGroupRows"
 DEFAULT_HOT_ROWS = 50_000
 
@@ -14,27 +17,12 @@ DEFAULT_HOT_ROWS = 50_000
 _MAX_HOT_KEYS = 100
 _SKETCH_SIZE = 2_000
 _SAMPLES_PER_HOT_KEY = 1_000
-_TYPICAL_ROW_BYTES = 16
-_SMALL_TASK_BYTES = 16 << 20
 
 # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 4
 
-
-def hot_rows(spark: SparkSession) -> int:
-    """The most rows of one key or group that a single task should take."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so little data that looking for hot keys would cost more than they do."""
-    return _input_bytes(rows) <= hot_rows(rows.sparkSession) * _TYPICAL_ROW_BYTES
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are few in bytes but costly to process; a large input needs no such help."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _input_bytes(rows) < cores * _SMALL_TASK_BYTES else rows
+_TYPICAL_ROW_BYTES = 16
+_SMALL_TASK_BYTES = 16 << 20
 
 
 def spread_join(
@@ -48,51 +36,90 @@ def spread_join(
 ) -> DataFrame:
     """Join on equal `keys` and `where`, however unevenly `rows` are spread over the keys.
 
-    A `table` within the session's broadcast limit is left for Spark to broadcast. Otherwise the keys of
-    `rows`, or of `like` if that is cheaper to read, are sampled. A hot key's rows get a salt, and only
-    that key's table rows are copied per salt. Adaptive execution would not do alone: it goes by
-    compressed bytes, and a million copies of one row compress to almost nothing.
+    A side within the session's broadcast limit is left for Spark to broadcast; otherwise hot keys
+    are salted as `SaltedRows` describes. `how` is 'inner', 'left', 'left_semi' or, without `like`
+    and `where`, 'right'. The result has the columns of `rows`, then the table's other columns.
+    """
+    salted = SaltedRows.of(rows, keys, broadcast_side=rows if how == "right" else table, like=like)
+    return salted.join(table, how, where).rows
+
 
-    `how` is 'inner', 'left', 'left_semi' or, without `like` and `where`, 'right'. The result has the
-    columns of `rows`, then the table's other columns.
+@dataclass(frozen=True)
+class SaltedRows:
+    """Rows ready for shuffle joins on `keys`; successive joins share one shuffle of the rows.
+
+    The rows of a hot or null key get a salt, and only a hot key's table rows are copied per salt.
+    Adaptive execution would not do alone: it goes by compressed bytes, and a million copies of one
+    row compress to almost nothing. `salts` maps each hot key's hash to its number of salts; with
+    None, the joins are plain ones.
     """
-    others = [name for name in table.columns if name not in keys]
-    table = table.selectExpr(*(f"{key} AS _table_{key}" for key in keys), *others)
-    conditions = [f"{key} = _table_{key}" for key in keys] + [f"({where})"]
-    from_table = keys if how == "right" else ()
-    columns = [f"_table_{name} AS {name}" if name in from_table else name for name in rows.columns]
-    columns += [] if how == "left_semi" else others
-
-    probe = rows if like is None else like
-    if not _may_be_skewed(probe, rows if how == "right" else table):
-        return rows.join(table, F.expr(" AND ".join(conditions)), how).selectExpr(*columns)
-
-    salts = _salts_per_hot_key(probe, keys)
-
-    def salt_count(names: Sequence[str]) -> str:
-        cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in salts.items())
-        return f"CASE xxhash64({', '.join(names)}) {cases} ELSE 1 END" if salts else "1"
-
-    # A row's input partition is the same when a lost task runs again, which a random salt is not.
-    has_null_key = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"if({has_null_key}, spark_partition_id(), spark_partition_id() % {salt_count(keys)})"
-    copies = table.selectExpr("*", f"{salt_count([f'_table_{key}' for key in keys])} AS _salts").selectExpr(
-        "*", "explode(sequence(0, _salts - 1)) AS _table_salt"
-    )
-    conditions.append("_salt = _table_salt")
-    joined = rows.selectExpr("*", f"{salt} AS _salt").join(copies, F.expr(" AND ".join(conditions)), how)
-    if how == "right":
-        # A hot key does have rows, so its copies that met none are not unmatched table rows.
-        joined = joined.where("_salt IS NOT NULL OR _salts = 1")
-    return joined.selectExpr(*columns)
-
-
-def _may_be_skewed(rows: DataFrame, broadcast_side: DataFrame) -> bool:
-    """A stream cannot be sampled, but the size of its batches bounds what a task gets."""
-    if rows.isStreaming or is_small(rows):
-        return False
-    estimate = broadcast_side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate > rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+    frame: DataFrame
+    keys: Sequence[str]
+    salts: Mapping[int, int] | None = None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], broadcast_side: DataFrame, like: DataFrame | None = None
+    ) -> SaltedRows:
+        """Find hot keys in a sample of the rows, or of `like` if that has them and is cheaper to read.
+
+        There is no need to if Spark will broadcast `broadcast_side`. A stream cannot be sampled, but
+        the size of its batches bounds what a task gets.
+        """
+        probe = rows if like is None else like
+        if rows.isStreaming or is_small(probe) or fits_broadcast(broadcast_side):
+            return cls(rows, keys)
+        salts = _salts_per_hot_key(probe, keys)
+        has_null_key = " OR ".join(f"{key} IS NULL" for key in keys)
+        # A row's input partition is the same when a lost task runs again, which a random salt is not.
+        salt = f"if({has_null_key}, spark_partition_id(), spark_partition_id() % {_salt_count(salts, keys)})"
+        return cls(rows.selectExpr("*", f"{salt} AS _salt"), keys, salts)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with the columns of every table joined so far."""
+        return self.frame if self.salts is None else self.frame.drop("_salt")
+
+    def join(self, table: DataFrame, how: str, where: str = "true") -> SaltedRows:
+        """Join a table that has the keys and otherwise only new column names."""
+        keys, others = list(self.keys), [name for name in table.columns if name not in self.keys]
+        if self.salts is not None:
+            table = table.selectExpr("*", f"explode(sequence(0, {_salt_count(self.salts, keys)} - 1)) AS _salt")
+            keys.append("_salt")
+        twin = {key: f"_table_{key}" for key in keys}
+        table = table.selectExpr(*(f"{key} AS {twin[key]}" for key in keys), *others)
+        condition = " AND ".join([*(f"{key} = {twin[key]}" for key in keys), f"({where})"])
+        joined, columns = self.frame.join(table, F.expr(condition), how), self.frame.columns
+        if how == "right":
+            columns = [f"{twin[name]} AS {name}" if name in twin else name for name in columns]
+            if self.salts:
+                # A hot key does have rows, so its copies that met none are not unmatched table rows.
+                is_cold = f"{_salt_count(self.salts, [twin[key] for key in self.keys])} = 1"
+                joined = joined.where(f"_salt IS NOT NULL OR {is_cold}")
+        return replace(self, frame=joined.selectExpr(*columns, *([] if how == "left_semi" else others)))
+
+
+def hot_rows(spark: SparkSession) -> int:
+    """The number of rows from which one key or group is worth splitting."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so little data that looking for hot keys would cost more than they do."""
+    return _input_bytes(rows) <= hot_rows(rows.sparkSession) * _TYPICAL_ROW_BYTES
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are few in bytes but costly to process; a large input needs no such help."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _input_bytes(rows) < cores * _SMALL_TASK_BYTES else rows
 
 
 def _input_bytes(frame: DataFrame) -> int:
@@ -102,14 +129,16 @@ def _input_bytes(frame: DataFrame) -> int:
 
 
 def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each hot key, and its number of salts."""
+    """A key is hot if it alone has more rows than a task's even share."""
     spark = rows.sparkSession
-    limit, partitions = hot_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / limit)
-    heaviest = f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_HOT_KEYS}, {_SKETCH_SIZE})"
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows(spark))
+    top_keys = f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_HOT_KEYS}, {_SKETCH_SIZE})"
     sample = rows.sample(fraction, seed=0).dropna(subset=list(keys))
-    return {
-        key_hash: _SALTS_PER_TASK * min(math.ceil(count / fraction / limit), partitions)
-        for key_hash, count in sample.selectExpr(heaviest).first()[0]
-        if count / fraction > limit
-    }
+    total, heaviest = sample.selectExpr("count(*)", top_keys).first()
+    per_task = max(hot_rows(spark) * fraction, total / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return {key: _SALTS_PER_TASK * math.ceil(count / per_task) for key, count in heaviest if count > per_task}
+
+
+def _salt_count(salts: Mapping[int, int], keys: Sequence[str]) -> str:
+    cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in salts.items())
+    return f"CASE xxhash64({', '.join(keys)}) {cases} ELSE 1 END" if salts else "1"

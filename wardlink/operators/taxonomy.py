@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlink.functions.codes import STEM_LENGTH, clean_code, starts_in_range
 from wardlink.functions.text import strip_space
 from wardlink.operators.skew import spread_join
+from wardlink.sources.schemas import CODE_KEY
 from wardlink.sources.scratch import materialize
 
 # The column that holds each tier's class.
@@ -18,7 +19,6 @@ CLASS_COLUMNS = {"coarse": "cvd_coarse_category", "fine": "cvd_fine_category"}
 # Up to this many rules are collected, flattened and broadcast.
 MAX_BROADCAST_RULES = 1_000
 
-_CODE = ["icd_code", "icd_version"]
 _LAST_INITIAL = 128
 
 
@@ -90,8 +90,8 @@ class Taxonomy:
             F.expr(f"min_by(internal_code, line_no) FILTER (WHERE tier = '{tier}') AS {name}")
             for tier, name in columns.items()
         )
-        classes = self.matches(rows.select(_CODE).distinct()).groupBy(_CODE).agg(*winners)
-        return spread_join(rows, materialize(classes), _CODE, "left")
+        classes = self.matches(rows.select(CODE_KEY).distinct()).groupBy(CODE_KEY).agg(*winners)
+        return spread_join(rows, materialize(classes), CODE_KEY, "left")
 
 
 def _join_ranges(rows: DataFrame, ranges: pa.Table) -> DataFrame:

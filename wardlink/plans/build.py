@@ -70,15 +70,18 @@ def build_cohort(
     """Run the stages and publish their tables below `output_root`, with the mode in each name.
 
     Nothing is written if a core source or a needed column is missing. A modality that the site
-    lacks is skipped. Mode 'debug' is a trial within `limits`. With `resume`, the stages that an
-    earlier run on this folder finished are reloaded; without it, everything is built afresh.
+    lacks is skipped. Mode 'debug' is a trial within `limits`. With `resume`, the folder's last run is
+    continued: its finished stages are reloaded and their sources are not read again.
     """
     names = [stage.name for stage in STAGES]
     if stop_after not in names:
         raise ConfigurationError(f"Stage must be one of {', '.join(names)}, not '{stop_after}'.")
-    stages = _runnable(sources, STAGES[: names.index(stop_after) + 1])
-    folder = BuildFolder(sources.spark, output_root, mode, resume)
-    if not resume:
+    folder = BuildFolder(sources.spark, output_root, mode)
+    continued = folder.take_over() if resume else []
+    planned = continued or _runnable(sources)
+    stages = [stage for stage in STAGES[: names.index(stop_after) + 1] if stage.name in planned]
+    if not continued:
+        folder.begin(planned)
         for name in (name for stage in STAGES if stage not in stages for name in stage.publishes):
             folder.retract(name)
     if mode == "debug":
@@ -140,17 +143,17 @@ def select_sources(
     return sources.replace(notes=notes.where(notes.note_file.isin(*note_files)))
 
 
-def _runnable(sources: Sources, stages: Sequence[Stage]) -> list[Stage]:
+def _runnable(sources: Sources) -> list[str]:
     """The stages whose sources are there. A modality must be there whole or not at all."""
     available = sources.available(*TABLES)
     sources.require(*CORE_TABLES)
     runnable = []
-    for stage in stages:
+    for stage in STAGES:
         if stage.name in MODALITIES and stage.reads[0] not in available:
             log.warning("Source '%s' is missing; stage '%s' is skipped.", stage.reads[0], stage.name)
         else:
             sources.require(*stage.reads)
-            runnable.append(stage)
+            runnable.append(stage.name)
     return runnable
 
 
@@ -158,7 +161,7 @@ def _restore_finished(folder: BuildFolder, stages: Sequence[Stage]) -> dict[str,
     """Reload the leading stages that had finished, and void the record of every later one."""
     counts = {}
     for stage in stages:
-        recorded = folder.restore(stage.name)
+        recorded = folder.restore(stage.name, stage.publishes)
         if recorded is None:
             for outdated in STAGES[STAGES.index(stage) :]:
                 folder.reopen(outdated.name)

@@ -2,7 +2,7 @@
 
     <root>/<table>_<mode>.csv.gz/           the published tables
     <root>/stages_<mode>/<table>.parquet/   typed tables that later stages and restarts read
-    <root>/stages_<mode>/run.json           the id of the run that owns the folder
+    <root>/stages_<mode>/run.json           the id and stages of the run that owns the folder
     <root>/stages_<mode>/<stage>.json       written once all of a stage's tables are complete
 
 A fresh run takes a new id. That voids every earlier record without deleting anything, so no table of
@@ -29,9 +29,7 @@ MODES = ("full", "debug")
 class BuildFolder:
     """One mode's share of an output root. Without a root, a scratch folder is used."""
 
-    def __init__(
-        self, spark: SparkSession, root: str | None = None, mode: str = "full", resume: bool = False
-    ):
+    def __init__(self, spark: SparkSession, root: str | None = None, mode: str = "full"):
         if mode not in MODES:
             raise ConfigurationError(f"Mode must be one of {', '.join(MODES)}, not '{mode}'.")
         self.spark = spark
@@ -39,11 +37,19 @@ class BuildFolder:
         self.mode = mode
         self._stage_root = storage.join(self.root, f"stages_{mode}")
         self._tables: dict[str, DataFrame] = {}
-        run = self._read_record("run") if resume else None
-        if run is None:
-            run = {"run_id": uuid.uuid4().hex}
-            self._write_record("run", run)
+        self._run_id = uuid.uuid4().hex
+
+    def begin(self, stages: Sequence[str]) -> None:
+        """Claim the folder for a fresh run of these stages."""
+        self._write_record("run", {"run_id": self._run_id, "stages": stages})
+
+    def take_over(self) -> list[str]:
+        """Continue the folder's last run and return the stages it set out to run; none if there was none."""
+        run = self._read_record("run")
+        if not run or not run["stages"]:
+            return []
         self._run_id = run["run_id"]
+        return run["stages"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -70,11 +76,11 @@ class BuildFolder:
 
     def read_published(self, name: str, columns: Columns) -> DataFrame:
         """Some or all columns of a published table, with the given types."""
-        return read_csv(self.spark, self._published_pattern(name), columns)
+        return read_csv(self.spark, storage.literal(self._published_path(name)), columns)
 
     def retract(self, name: str) -> None:
         """Empty a published table that an earlier run wrote and this one will not."""
-        files = storage.data_files(self.spark, self._published_pattern(name))
+        files = storage.data_files(self.spark, storage.literal(self._published_path(name)))
         header = read_header(self.spark, files[0]) if files else ()
         if header:
             self.publish(name, empty_table(self.spark, dict.fromkeys(header, "string")))
@@ -84,13 +90,14 @@ class BuildFolder:
         schemas = {name: self._tables[name].schema.jsonValue() for name in tables}
         self._write_record(stage, {"run_id": self._run_id, "counts": counts, "tables": schemas})
 
-    def restore(self, stage: str) -> dict[str, float] | None:
+    def restore(self, stage: str, published: Sequence[str]) -> dict[str, float] | None:
         """Reopen a finished stage's typed tables and return its counts; None if it must run."""
         record = self._read_record(stage)
         if record is None or record["run_id"] != self._run_id:
             return None
         paths = {name: table_path(self._stage_root, name) for name in record["tables"]}
-        if not all(storage.exists(self.spark, path) for path in paths.values()):
+        outputs = [*paths.values(), *map(self._published_path, published)]
+        if not all(storage.exists(self.spark, path) for path in outputs):
             return None
         for name, schema in record["tables"].items():
             reader = self.spark.read.schema(StructType.fromJson(schema))
@@ -102,8 +109,8 @@ class BuildFolder:
         if self._read_record(stage) is not None:
             self._write_record(stage, {"run_id": None})
 
-    def _published_pattern(self, name: str) -> str:
-        return storage.literal(csv_path(self.root, f"{name}_{self.mode}"))
+    def _published_path(self, name: str) -> str:
+        return csv_path(self.root, f"{name}_{self.mode}")
 
     def _read_record(self, name: str) -> dict | None:
         path = storage.join(self._stage_root, f"{name}.json")

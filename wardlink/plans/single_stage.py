@@ -51,7 +51,10 @@ def link_echo(spark: SparkSession, data_dir: str, output_root: str | None = None
 def _workspace(spark: SparkSession, data_dir: str, output_root: str | None, *needed: str) -> Workspace:
     sources = open_sources(spark, data_dir)
     sources.require(*needed)
-    return Workspace(sources, BuildFolder(spark, output_root))
+    folder = BuildFolder(spark, output_root)
+    # The folder's tables no longer come from one run, so no build may be resumed from them.
+    folder.begin([])
+    return Workspace(sources, folder)
 
 
 def _link(

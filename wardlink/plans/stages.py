@@ -238,8 +238,9 @@ class CleanStage(Stage):
         return Publication(tables, [_size(labels, "clean"), retention(work.folder["cohort"], labels)])
 
 
-STAGES = (LabelStage(), CohortStage(), NoteStage(), CxrStage(), EcgStage(), EchoStage(), CleanStage())
-LABELS, COHORT, NOTE, CXR, ECG, ECHO, CLEAN = STAGES
+LABELS, COHORT, CLEAN = LabelStage(), CohortStage(), CleanStage()
+NOTE, CXR, ECG, ECHO = NoteStage(), CxrStage(), EcgStage(), EchoStage()
+STAGES = (LABELS, COHORT, NOTE, CXR, ECG, ECHO, CLEAN)
 
 
 def labelled_diagnoses(sources: Sources, diagnoses: DataFrame | None = None) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.functions.times import days_between, within_horizon
-from wardlink.operators.cohort import STAY_KEY
 from wardlink.operators.ordered import min_after, ordered_groups
 from wardlink.operators.outcomes import HORIZON_DAYS, SURVIVED_STAY, label_admissions
 from wardlink.sources.inputs import open_sources
+from wardlink.sources.schemas import STAY_KEY
 
 _EDGE_CASES = {
     # The registry gives a day, read as midnight, which is not after a discharge on that day.

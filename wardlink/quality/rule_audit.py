@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlink.functions.text import strip_space
 from wardlink.operators.taxonomy import Taxonomy
 from wardlink.sources.inputs import open_sources
+from wardlink.sources.schemas import CODE_KEY
 
 _RULE_KEY = ["line_no", "icd_version", "piece_no"]
 
@@ -57,7 +58,7 @@ def near_miss_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count(*) AS diagnosis_rows"), F.expr("count(DISTINCT hadm_id) AS admission_count")
     )
     repairs = (
-        taxonomy.classify(codes.join(titles, ["icd_code", "icd_version"], "left_anti"))
+        taxonomy.classify(codes.join(titles, CODE_KEY, "left_anti"))
         .where("cvd_coarse_category IS NULL")
         .selectExpr(
             "icd_code AS written_code",

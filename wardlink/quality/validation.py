@@ -5,18 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlink.operators.cohort import STAY_KEY
-from wardlink.operators.cxr import STUDY_KEY
 from wardlink.operators.events import all_events
 from wardlink.operators.skew import spread_join
 from wardlink.sources.inputs import open_sources
+from wardlink.sources.schemas import CODE_KEY, STAY_KEY, STUDY_KEY
 from wardlink.sources.tables import write_table
 
 # The tables that others point to, and the key they point with.
 _KEYS = {
     "patients": ["subject_id"],
     "admissions": STAY_KEY,
-    "icd_titles": ["icd_code", "icd_version"],
+    "icd_titles": CODE_KEY,
     "cxr_studies": STUDY_KEY,
     "echo_studies": STUDY_KEY,
 }

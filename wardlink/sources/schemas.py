@@ -31,6 +31,11 @@ ECG_READINGS = (*ECG_STATEMENTS, "bandwidth", "filtering", *ECG_MEASURES)
 
 NOTE_FILES = ("radiology", "discharge")
 
+# The columns by which other tables point to an admission, a study and a diagnosis code.
+STAY_KEY = ["subject_id", "hadm_id"]
+STUDY_KEY = ["subject_id", "study_id"]
+CODE_KEY = ["icd_code", "icd_version"]
+
 TABLES: Mapping[str, Columns] = {
     "patients": {
         "subject_id": "bigint",

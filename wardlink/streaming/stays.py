@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlink.incremental.changes import relabel_histories
-from wardlink.operators.cohort import STAY_KEY, WINDOW_COLUMNS, classes_per_stay, cohort_diagnoses
+from wardlink.operators.cohort import WINDOW_COLUMNS, classes_per_stay, cohort_diagnoses
 from wardlink.operators.outcomes import with_readmission
+from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.scratch import materialize
 from wardlink.streaming.feeds import UpsertedTable
 
