@@ -13,6 +13,7 @@ from wardlink.operators.ordered import (
     max_before,
     min_after,
     ordered_groups,
+    ordered_timeline,
     previous,
     sum_before,
 )
@@ -70,6 +71,14 @@ def test_no_task_gets_a_hot_group_whole(spark):
     assert max(sizes) < 100_000
 
 
+def test_copies_are_cut_apart_and_still_numbered_without_gaps(spark):
+    copies = spark.range(400_000, numPartitions=16).selectExpr("0 AS key", "1 AS moment", "hash(id) AS payload")
+    groups = ordered_timeline(copies, ["key"], ["moment"])
+    assert max(size for _, size in rows_of(groups.frame.groupBy("_slice").count())) <= 100_000
+    numbered = groups.scan(place=sum_before("1")).rows
+    assert rows_of(numbered.selectExpr("count(DISTINCT place)", "max(place)")) == [(400_000, 399_999)]
+
+
 def test_exact_quantiles_equal_numpy(spark, columns, small_slices):
     fractions = {"low": 0.0, "quarter": 0.25, "half": 0.5, "high": 0.9}
     described = describe_exactly(frame_of(spark, **columns), ["key"], "value", fractions)

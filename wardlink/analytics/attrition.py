@@ -5,34 +5,35 @@ from pyspark.sql import functions as F
 
 from wardlink.operators.census import census
 from wardlink.operators.clean import retention
-from wardlink.operators.cohort import cohort_diagnoses, index_cohort
+from wardlink.operators.cohort import WINDOW_COLUMNS, index_cohort
 from wardlink.operators.events import EVENT_TIME, with_link_counts
-from wardlink.operators.intervals import tally_contained
+from wardlink.operators.intervals import StayIndex, tally_contained
 from wardlink.operators.skew import spread_join
+from wardlink.operators.taxonomy import Taxonomy
 from wardlink.sources.inputs import open_sources
-from wardlink.sources.schemas import MODALITIES
+from wardlink.sources.schemas import MODALITIES, STAY_KEY
+from wardlink.sources.scratch import materialize
 from wardlink.sources.tables import Sources
 
 
 def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, admissions and patients after each step, as a study's flow chart reports them."""
     sources = open_sources(spark, data_dir)
-    cohort = cohort_diagnoses(*sources.require("diagnoses", "disease_classes"))
+    coded, cohort, clean = _narrow_down(sources)
     steps = {
-        "admissions": sources["admissions"],
-        "diagnoses": sources["diagnoses"],
-        "cohort": cohort,
-        "clean": spread_join(cohort, _clean_stays(sources), ["hadm_id"], like=sources["diagnoses"]),
+        "admissions": sources["admissions"].selectExpr("*", "1 AS size"),
+        "diagnoses": coded.selectExpr("*", "diagnosis_rows AS size"),
+        "cohort": cohort.selectExpr("*", "cohort_rows AS size"),
+        "clean": clean.selectExpr("*", "cohort_rows AS size"),
     }
     stage_no = F.array_position(F.lit(list(steps)), F.col("stage")).cast("int").alias("stage_no")
-    return census(steps, "stage").select(stage_no, "*")
+    return census(steps, "stage", rows_each="size").select(stage_no, "*")
 
 
 def retention_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the cohort's admissions that have a modality and so stay in the data set."""
-    sources = open_sources(spark, data_dir)
-    cohort = cohort_diagnoses(*sources.require("diagnoses", "disease_classes"))
-    return retention(cohort, _clean_stays(sources))
+    _, cohort, clean = _narrow_down(open_sources(spark, data_dir))
+    return retention(cohort, clean)
 
 
 def modality_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +59,16 @@ def modality_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.join(reports.unionByName(files), "modality", "left")
 
 
-def _clean_stays(sources: Sources) -> DataFrame:
-    return with_link_counts(sources, index_cohort(sources)).where("is_clean").select("hadm_id")
+def _narrow_down(sources: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Diagnosis counts per patient and admission: of all, of the cohort's, and of those with a link."""
+    admissions, diagnoses, classes = sources.require("admissions", "diagnoses", "disease_classes")
+    coded = materialize(
+        Taxonomy(classes)
+        .classify(diagnoses)
+        .groupBy(STAY_KEY)
+        .agg(F.expr("count(*) AS diagnosis_rows"), F.expr("count(cvd_coarse_category) AS cohort_rows"))
+    )
+    cohort = coded.where("cohort_rows > 0")
+    index = StayIndex.of(admissions.join(cohort, STAY_KEY).select(*WINDOW_COLUMNS))
+    linked = with_link_counts(sources, index).where("is_clean")
+    return coded, cohort, cohort.join(linked, "hadm_id", "left_semi")

@@ -10,7 +10,7 @@ from wardlink.operators.clean import FLAG_COLUMNS
 from wardlink.operators.cohort import WINDOW_COLUMNS, cohort_stays, index_cohort, labelled_cohort_stays
 from wardlink.operators.events import all_events, early_links, with_link_counts
 from wardlink.operators.intervals import USABLE_WINDOW, StayIndex
-from wardlink.operators.ordered import max_before, ordered_groups, sum_before
+from wardlink.operators.ordered import max_before, ordered_timeline, sum_before
 from wardlink.operators.quantiles import describe_exactly
 from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import MODALITIES
@@ -100,13 +100,7 @@ def window_margin_sensitivity(
     event, which tells a closing window whether it held any.
     """
     sources = open_sources(spark, data_dir)
-    moments = (
-        all_events(sources)
-        .where("event_time IS NOT NULL")
-        .groupBy("subject_id", "event_time", "modality")
-        .agg(F.expr("count(*) AS events"))
-        .withColumn("side", F.lit(0))
-    )
+    moments = all_events(sources).where("event_time IS NOT NULL").selectExpr("* EXCEPT (event_id)", "0 AS side")
     bounds = (
         cohort_stays(sources)
         .where(USABLE_WINDOW)
@@ -114,22 +108,22 @@ def window_margin_sensitivity(
         .selectExpr("*", "make_dt_interval(0, margin_hours) AS margin")
         .selectExpr(
             "subject_id",
-            "hadm_id",
             "margin_hours",
             "admittime - margin AS opened",
             "stack(2, -1, admittime - margin, 1, dischtime + margin) AS (side, event_time)",
         )
     )
-    timeline = materialize(moments.unionByName(bounds, allowMissingColumns=True))
-    swept = ordered_groups(timeline, ["subject_id"], ["event_time", "side", "hadm_id"]).scan(
+    timeline = moments.unionByName(bounds, allowMissingColumns=True)
+    swept = ordered_timeline(timeline, ["subject_id"], ["event_time", "side"]).scan(
         **{f"open_{hours}": sum_before(f"if(margin_hours = {hours}, -side, 0)") for hours in margins},
         **{f"last_{name}": max_before(f"if(modality = '{name}', event_time, NULL)") for name in MODALITIES},
     )
 
     def figures(name: str, hours: int) -> str:
-        events = f"coalesce(sum(events) FILTER (WHERE modality = '{name}' AND open_{hours} >= {{}}), 0)"
+        matched = f"count_if(modality = '{name}' AND open_{hours} > 0)"
+        ambiguous = f"count_if(modality = '{name}' AND open_{hours} > 1)"
         covered = f"count_if(side = 1 AND margin_hours = {hours} AND last_{name} >= opened)"
-        return f"struct('{name}', {hours}, {events.format(1)}, {events.format(2)}, {covered})"
+        return f"struct('{name}', {hours}, {matched}, {ambiguous}, {covered})"
 
     cells = ", ".join(figures(name, hours) for name in MODALITIES for hours in margins)
     return swept.rows.selectExpr(f"array({cells}) AS cells").selectExpr(

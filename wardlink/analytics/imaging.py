@@ -7,10 +7,9 @@ from wardlink.functions.times import hours_between, minutes_between
 from wardlink.operators.cohort import index_cohort
 from wardlink.operators.cxr import match_images, match_labelled_images
 from wardlink.operators.events import STUDY_MODALITIES, all_events
-from wardlink.operators.ordered import max_before, min_after, ordered_groups
+from wardlink.operators.ordered import max_before, min_after, ordered_timeline
 from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import FINDINGS, STAY_KEY, STUDY_KEY
-from wardlink.sources.scratch import materialize
 
 # A stay takes the strongest state that any of its images has: label 1, then -1, then 0.
 _STATE_STRENGTH = {"positive": 3, "uncertain": 2, "negative": 1, "unmentioned": 0}
@@ -85,9 +84,9 @@ def nearest_ecg_to_imaging(spark: SparkSession, data_dir: str) -> DataFrame:
     # Among ECGs of one moment the lowest id must win in both directions, hence its complement.
     ecg = "if(modality = 'ecg', struct(moment, {} AS preference, study_id), NULL)"
     earlier_wins = "later IS NULL OR moment - earlier.moment <= later.moment - moment"
-    timeline = materialize(studies).selectExpr("*", "modality <> 'ecg' AS is_imaging")
+    timeline = studies.selectExpr("*", "modality <> 'ecg' AS is_imaging")
     return (
-        ordered_groups(timeline, ["hadm_id"], ["moment", "is_imaging", "study_id"])
+        ordered_timeline(timeline, ["hadm_id"], ["moment", "is_imaging"])
         .scan(earlier=max_before(ecg.format("~study_id")), later=min_after(ecg.format("study_id")))
         .derive(nearest=f"if({earlier_wins}, earlier, later)")
         .rows.where("is_imaging")

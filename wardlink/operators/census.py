@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def census(tables: Mapping[str, DataFrame], name: str = "name") -> DataFrame:
-    """One row of `row_count`, `admission_count` and `patient_count` per table, all in one job."""
+def census(tables: Mapping[str, DataFrame], name: str, rows_each: str = "1") -> DataFrame:
+    """One row of `row_count`, `admission_count` and `patient_count` per table, all in one job.
+
+    The tables are named in column `name`. `rows_each` is how many rows one of theirs stands for.
+    """
     spark = next(iter(tables.values())).sparkSession
     rows = [
-        table.selectExpr(f"'{label}' AS {name}", "subject_id", "hadm_id", "1 AS weight")
+        table.selectExpr(f"'{label}' AS {name}", "subject_id", "hadm_id", f"{rows_each} AS weight")
         for label, table in tables.items()
     ]
     # One weightless row per table makes an empty table show up with zeros.

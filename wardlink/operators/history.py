@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from wardlink.functions.times import days_between
-from wardlink.operators.ordered import max_before, ordered_groups, sum_before
+from wardlink.operators.ordered import max_before, ordered_timeline, sum_before
 from wardlink.operators.outcomes import with_icu_flag
-from wardlink.sources.scratch import materialize
 
 LOOKBACK_DAYS = 365
 
@@ -24,9 +23,9 @@ def earlier_hospital_use(admissions: DataFrame, icustays: DataFrame) -> DataFram
         greatest(admittime, dischtime), if(dischtime > admittime, -1, 2), 0, 0, dischtime
     ) AS (moment, turn, ever, recent, discharged)"""
     timed = with_icu_flag(admissions.where("admittime IS NOT NULL"), icustays)
-    timeline = materialize(timed.selectExpr("subject_id", "hadm_id", "had_icu", marks))
+    timeline = timed.selectExpr("subject_id", "hadm_id", "had_icu", marks)
     readings = (
-        ordered_groups(timeline, ["subject_id"], ["moment", "turn", "hadm_id"])
+        ordered_timeline(timeline, ["subject_id"], ["moment", "turn"])
         .scan(
             prior_count=sum_before("ever"),
             prior_365d=sum_before("recent"),

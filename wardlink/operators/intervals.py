@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.functions.times import SECONDS_PER_DAY, seconds_between, time_cell
-from wardlink.operators.ordered import max_before, min_after, ordered_groups, sum_before
+from wardlink.operators.ordered import max_before, min_after, ordered_groups, ordered_timeline, sum_before
 from wardlink.operators.skew import SaltedRows, fits_broadcast, spread_join
 from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.scratch import materialize
@@ -134,17 +134,14 @@ def tally_contained(stays: DataFrame, events: DataFrame, kinds: Mapping[str, str
     running total at discharge less that at admission, so the work stays linear even where
     thousands of stays overlap and listing the matches would not.
     """
-    moments = (
-        events.where("event_time IS NOT NULL")
-        .groupBy("subject_id", "event_time")
-        .agg(*(F.expr(f"count_if({test}) AS {kind}") for kind, test in kinds.items()))
-        .withColumn("side", F.lit(0))
+    moments = events.where("event_time IS NOT NULL").selectExpr(
+        "subject_id", "event_time", "0 AS side", *(f"if({test}, 1, 0) AS {kind}" for kind, test in kinds.items())
     )
     bounds = stays.where(USABLE_WINDOW).selectExpr(
-        "subject_id", "hadm_id", "stack(2, -1, admittime, 1, dischtime) AS (side, event_time)"
+        *STAY_KEY, "stack(2, -1, admittime, 1, dischtime) AS (side, event_time)"
     )
-    timeline = materialize(moments.unionByName(bounds, allowMissingColumns=True))
-    swept = ordered_groups(timeline, ["subject_id"], ["event_time", "side", "hadm_id"]).scan(
+    timeline = moments.unionByName(bounds, allowMissingColumns=True)
+    swept = ordered_timeline(timeline, ["subject_id"], ["event_time", "side"]).scan(
         **{f"{kind}_so_far": sum_before(kind) for kind in kinds},
         **{f"next_{kind}": min_after(f"if({kind} > 0, event_time, NULL)") for kind in kinds},
     )

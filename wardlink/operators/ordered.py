@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wardlink.operators.skew import hot_rows, is_small
+from wardlink.sources.scratch import materialize
 
 # Slices grow rather than exceed this number, which bounds all that is collected or broadcast.
 MAX_SLICES = 20_000
@@ -113,7 +114,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.frame.drop(*_SLICE) if self.is_sliced else self.frame
+        return self.frame.drop(*_SLICE, "_origin")
 
     def derive(self, **expressions: str) -> OrderedGroups:
         """Add ordinary columns, for a later scan to read."""
@@ -160,7 +161,7 @@ def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     """Prepare a frame for scans, slicing any group that is too large for one task.
 
     The frame is counted and sampled now, so pass a stored table or something cheap on top of one.
-    Rows that tie on `order` cannot be told apart and share a slice: aggregate copies beforehand.
+    Rows that tie on `order` cannot be told apart and share a slice.
     """
     keys, order = tuple(keys), tuple(order)
     cuts = None if is_small(frame) else _sample_cuts(frame, keys, order)
@@ -169,6 +170,16 @@ def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return OrderedGroups(_with_slice(frame, keys, order, cuts), keys, order, is_sliced=True)
 
 
+def ordered_timeline(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    """`ordered_groups` for a derived frame in which any number of rows may tie.
+
+    The frame is stored once, each row with the number of the task that made it as the last sort key.
+    That lets a huge group of copies be cut too, without a shuffle to count them first.
+    """
+    stored = materialize(frame.withColumn("_origin", F.spark_partition_id()))
+    return ordered_groups(stored, keys, [*order, "_origin"])
+
+
 def nulls_last(columns: Sequence[str]) -> list[str]:
     """Struct fields that compare like the columns do when nulls come last."""
     return [field for name in columns for field in (f"{name} IS NULL AS no_{name}", name)]

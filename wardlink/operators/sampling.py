@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.operators.ordered import ordered_groups, sum_before
+from wardlink.operators.ordered import ordered_timeline, sum_before
 from wardlink.operators.skew import spread_join
 from wardlink.sources.scratch import materialize
 
@@ -36,5 +36,5 @@ def first_rows_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
 ) -> DataFrame:
     """Each group's first `limit` rows, nulls last. The limit may be far more than one task holds."""
-    ranked = ordered_groups(rows, keys, order).scan(rows_before=sum_before("1")).rows
+    ranked = ordered_timeline(rows, keys, order).scan(rows_before=sum_before("1")).rows
     return ranked.where(f"rows_before < {limit}").drop("rows_before")

@@ -12,47 +12,33 @@ from wardlink.operators.cxr import match_labelled_images
 from wardlink.operators.ecg import match_ecgs
 from wardlink.operators.echo import match_echos, per_image_file
 from wardlink.operators.events import all_events
-from wardlink.operators.ordered import ordered_groups, previous, sum_before
+from wardlink.operators.ordered import ordered_timeline, previous, sum_before
 from wardlink.operators.sampling import PatientSample
 from wardlink.sources import storage
 from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import TABLES
-from wardlink.sources.scratch import materialize, scratch_folder
+from wardlink.sources.scratch import scratch_folder
 from wardlink.sources.tables import Sources, write_table
 
-# Identical timeline entries travel as one row with a count, at most this many at a time.
-_COPIES_PER_ROW = 10_000
-
-_ENTRY_ORDER = ("entry_time", "entry_kind", "entry_id")
-
 
 def patient_timeline(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Each patient's admissions, discharges, ICU entries, notes and studies, numbered in time order.
 
     The stored table is sorted by patient and entry, so one chart is one contiguous read.
     """
-    sources = open_sources(spark, data_dir)
-    entries = materialize(_timeline_entries(sources).groupBy("subject_id", *_ENTRY_ORDER).count())
-    numbered = ordered_groups(entries, ["subject_id"], _ENTRY_ORDER).scan(
-        earlier=sum_before("count"), previous_time=previous("entry_time")
-    )
-    last_no = "earlier + count"
-    batches = f"sequence(earlier + 1, {last_no}, {_COPIES_PER_ROW})"
-    numbers = f"sequence(from_no, least(from_no + {_COPIES_PER_ROW - 1}, {last_no}))"
-    time_before = "if(entry_no = earlier + 1, previous_time, entry_time)"
+    entries = _timeline_entries(open_sources(spark, data_dir))
     timeline = (
-        numbered.rows.selectExpr("*", f"explode({batches}) AS from_no")
-        .repartitionByRange("subject_id", "from_no")
-        .selectExpr("*", f"explode({numbers}) AS entry_no")
-        .selectExpr(
+        ordered_timeline(entries, ["subject_id"], ["entry_time", "entry_kind", "entry_id"])
+        .scan(earlier=sum_before("1"), previous_time=previous("entry_time"))
+        .rows.selectExpr(
             "subject_id",
-            "entry_no",
+            "earlier + 1 AS entry_no",
             "entry_kind",
             "entry_id",
             "entry_time",
-            f"{hours_between(time_before, 'entry_time')} AS hours_since_previous",
+            f"{hours_between('previous_time', 'entry_time')} AS hours_since_previous",
         )
-        .sortWithinPartitions("subject_id", "entry_no")
+        .orderBy("subject_id", "entry_no")
     )
     return write_table(timeline, output_root, "patient_timeline")
 
