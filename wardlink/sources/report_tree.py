@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.functions.text import decoded_report
+from wardlink.operators.skew import is_small
 from wardlink.sources import storage
 
 # Object stores answer slowly but in parallel, so each task keeps several reads in flight.
@@ -26,8 +27,10 @@ def attach_report_text(studies: DataFrame, report_root: str | None) -> DataFrame
         read_files = _file_reader(storage.qualified(spark, report_root))
         safe_path = F.expr(f"CASE WHEN NOT report_path RLIKE r'{_UNSAFE_PATH}' THEN report_path END")
         # The rows are few bytes each but cost a file read, so size alone would give too few tasks.
-        spread = studies.repartition(spark.sparkContext.defaultParallelism)
-        studies = spread.withColumn("report_file", read_files(safe_path))
+        tasks = spark.sparkContext.defaultParallelism
+        if not is_small(studies):
+            tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        studies = studies.repartition(tasks).withColumn("report_file", read_files(safe_path))
     text = f"CASE WHEN report_path <> '' THEN {decoded_report('report_file')} END"
     status = """CASE WHEN report_path IS NULL OR report_path = '' THEN 'no_path'
                      WHEN report_file IS NULL THEN 'missing'
