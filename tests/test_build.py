@@ -220,6 +220,14 @@ def test_an_extract_is_a_complete_set_of_sources(spark, messy_dir, tmp_path):
     assert rows_of(extract["notes"].select("subject_id").distinct()) == [(1,), (2,), (3,)]
 
 
+def test_data_that_the_library_did_not_write_is_never_replaced(spark, tmp_path):
+    folder = write_tables(tmp_path, messy_ward())
+    before = {path: path.read_bytes() for path in tmp_path.iterdir()}
+    with pytest.raises(ConfigurationError, match="did not write"):
+        sample_subjects(spark, folder, output_root=folder, size=1)
+    assert {path: path.read_bytes() for path in tmp_path.iterdir()} == before
+
+
 def test_the_timeline_is_stored_in_order(spark, messy_dir, tmp_path):
     patient_timeline(spark, messy_dir, str(tmp_path))
     parts = sorted((tmp_path / "patient_timeline.parquet").glob("part-*"))

@@ -90,7 +90,8 @@ def media_manifest(spark: SparkSession, data_dir: str, output_root: str | None =
     output_root = output_root or scratch_folder(spark)
     stored = write_table(manifest, output_root, "media_manifest")
     lists = stored.select("file_kind", "file_path").write.option("partitionOverwriteMode", "static")
-    lists.mode("overwrite").partitionBy("file_kind").text(storage.join(output_root, "media_paths"))
+    folder = storage.claim_output(spark, storage.join(output_root, "media_paths"))
+    lists.mode("overwrite").partitionBy("file_kind").text(folder)
     return stored
 
 

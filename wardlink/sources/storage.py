@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from wardlink.errors import ConfigurationError
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -88,6 +90,20 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
         stream.close()
 
 
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Register a path as one of this library's outputs and return it; refuse one that holds other data.
+
+    Only a claimed path may be written again, so a mistaken output folder cannot cost anyone a table.
+    """
+    parent, name = posixpath.split(path)
+    claim = join(parent, "_outputs", name)
+    if not exists(spark, claim):
+        if exists(spark, path):
+            raise ConfigurationError(f"{path} holds data that wardlink did not write; choose another folder.")
+        write_line(spark, claim, "Written by wardlink, and replaced when its job runs again.")
+    return path
+
+
 class TemporaryFolder:
     """A folder that this object creates, and that goes at the latest when the application ends."""
 

@@ -118,7 +118,7 @@ def write_table(
     Without a root the table goes to a scratch folder and lasts until the application ends.
     """
     spark = frame.sparkSession
-    path = table_path(root or scratch_folder(spark), name)
+    path = storage.claim_output(spark, table_path(root or scratch_folder(spark), name))
     writer = frame.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(path, mode="overwrite")
     stored = spark.read.schema(frame.schema).parquet(storage.literal(path))
