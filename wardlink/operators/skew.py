@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlink.sources import storage
+
 # A key or group with fewer rows than this is never split. The session setting overrides it.
 HOT_ROWS_SETTING = "spark.wardlink.hotGroupRows"
 DEFAULT_HOT_ROWS = 50_000
 
-# At most this many keys are salted; lesser skew is left to adaptive execution.
-_MAX_HOT_KEYS = 100
-_SKETCH_SIZE = 2_000
 _SAMPLES_PER_HOT_KEY = 1_000
+_COUNTERS_PER_TASK = 20
+_SKETCH_SIZES = (2_000, 1_000_000)
 
 # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 4
 
-_TYPICAL_ROW_BYTES = 16
+# Beyond this many files, a Spark job counts rows faster than reading footers one by one.
+_MAX_FOOTERS = 16
 _SMALL_TASK_BYTES = 16 << 20
 
 
@@ -68,7 +71,7 @@ class SaltedRows:
         the size of its batches bounds what a task gets.
         """
         probe = rows if like is None else like
-        if rows.isStreaming or is_small(probe) or fits_broadcast(broadcast_side):
+        if rows.isStreaming or fits_broadcast(broadcast_side) or is_small(probe):
             return cls(rows, keys)
         salts = _salts_per_hot_key(probe, keys)
         has_null_key = " OR ".join(f"{key} IS NULL" for key in keys)
@@ -112,33 +115,52 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so little data that looking for hot keys would cost more than they do."""
-    return _input_bytes(rows) <= hot_rows(rows.sparkSession) * _TYPICAL_ROW_BYTES
+    """Whether Parquet footers show, without running a job, that the frame reads too few rows for a hot key.
+
+    Stored bytes would not tell: millions of copies of one row take a few kilobytes.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if len(files) > _MAX_FOOTERS or not all(file.endswith(".parquet") for file in files):
+        return False
+    if any(source.nodeName() != "LogicalRelation" for source in _inputs(rows)):
+        return False
+    return sum(storage.parquet_rows(spark, file) for file in files) <= hot_rows(spark)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that are few in bytes but costly to process; a large input needs no such help."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _input_bytes(rows) < cores * _SMALL_TASK_BYTES else rows
+    stored_bytes = sum(source.stats().sizeInBytes() for source in _inputs(rows))
+    return rows.repartition(cores) if stored_bytes < cores * _SMALL_TASK_BYTES else rows
 
 
-def _input_bytes(frame: DataFrame) -> int:
-    """The stored size of all that a frame reads."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
+def _inputs(frame: DataFrame) -> list:
+    """The leaves of a frame's plan."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(place) for place in range(leaves.size())]
 
 
 def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """A key is hot if it alone has more rows than a task's even share."""
+    """A key is hot if it alone has more rows than a task's even share, so hot keys are fewer than tasks."""
     spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows(spark))
-    top_keys = f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_HOT_KEYS}, {_SKETCH_SIZE})"
+    least, most = _SKETCH_SIZES
+    counters = min(max(_COUNTERS_PER_TASK * tasks, least), most)
+    top_keys = f"approx_top_k(xxhash64({', '.join(keys)}), {min(tasks, counters)}, {counters})"
     sample = rows.sample(fraction, seed=0).dropna(subset=list(keys))
     total, heaviest = sample.selectExpr("count(*)", top_keys).first()
-    per_task = max(hot_rows(spark) * fraction, total / int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return {key: _SALTS_PER_TASK * math.ceil(count / per_task) for key, count in heaviest if count > per_task}
+    per_task = max(hot_rows(spark) * fraction, total / tasks)
+    return {
+        key: _SALTS_PER_TASK << math.ceil(math.log2(count / per_task)) for key, count in heaviest if count > per_task
+    }
 
 
 def _salt_count(salts: Mapping[int, int], keys: Sequence[str]) -> str:
-    cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in salts.items())
-    return f"CASE xxhash64({', '.join(keys)}) {cases} ELSE 1 END" if salts else "1"
+    """Salt counts are powers of two, so a row meets a few hash sets however many keys are hot."""
+    hashes = defaultdict(list)
+    for key_hash, count in salts.items():
+        hashes[count].append(f"{key_hash}L")
+    key = f"xxhash64({', '.join(keys)})"
+    cases = " ".join(f"WHEN {key} IN ({', '.join(members)}) THEN {count}" for count, members in hashes.items())
+    return f"CASE {cases} ELSE 1 END" if salts else "1"

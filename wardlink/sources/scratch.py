@@ -44,14 +44,24 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, as Parquet.
+@contextmanager
+def lasting_scratch() -> Iterator[None]:
+    """Keep the scratch folders made in the block until the application ends, whatever scope encloses it."""
+    token = _scope.set(None)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
+def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute a frame once, as Parquet, in `folder` or else in a new scratch folder.
 
     Later readers prune its columns, and Spark sees its true size: it broadcasts the table only
     if that size allows, and otherwise shuffles it in a form whose hot partitions it can split.
     """
     spark = frame.sparkSession
-    path = storage.join(scratch_folder(spark), "rows")
+    path = storage.join(folder or scratch_folder(spark), "rows")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(storage.literal(path))
 

@@ -80,6 +80,25 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows that the footer of a Parquet file states."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(_java_class(spark, "java.net.URI")(uri))
+    files = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = readers.open(files.fromPath(location, spark._jsc.hadoopConfiguration()))
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name, which must be free."""
+    filesystem, location = _resolve(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
 def write_line(spark: SparkSession, path: str, line: str) -> None:
     """Write a one-line file, such as a marker."""
     filesystem, location = _resolve(spark, path)
