@@ -210,5 +210,5 @@ def _align_pairs(batch: pa.RecordBatch, rules: LeakRules) -> Iterator[list]:
     scores, starts, ends = align(items, passages).T
     aligned = scores / MATCH
     is_leak = aligned >= np.maximum(rules.min_words, np.minimum(rules.sure_words, rules.min_share * sizes))
-    found = batch["row"].to_numpy(), batch["item"].to_numpy(), aligned / sizes, first + lows + starts, first + lows + ends
-    yield [column[is_leak] for column in found]
+    pairs, spans = (batch["row"].to_numpy(), batch["item"].to_numpy()), (first + lows + starts, first + lows + ends)
+    yield [column[is_leak] for column in (*pairs, aligned / sizes, *spans)]

@@ -61,7 +61,7 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2)
     ballots = map_batches(rows, vote, "host string, path string").dropna()
     votes = store(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
     turnout = store(votes.groupBy("host").agg(F.sum("votes").alias("turnout")))
-    winners = spread_join(votes.where(f"votes >= {min_votes}"), turnout, ["host"], where=f"votes >= {min_share} * turnout")
+    winners = spread_join(votes, turnout, ["host"], where=f"votes >= {min_votes} AND votes >= {min_share} * turnout")
     return winners.groupBy("host").agg(F.expr("sort_array(collect_list(struct(-votes, path))).path AS paths"))
 
 

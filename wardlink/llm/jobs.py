@@ -111,7 +111,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     trusted = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~_is_held_out())
     predicted = (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted")
-    return QualityModel.fit(docs, trusted).score(docs).select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+    scored = QualityModel.fit(docs, trusted).score(docs)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ class KneserNeyModel:
             raise ValueError(f"order must be from 1 to {MAX_ORDER}.")
         return cls(store_result(texts.sparkSession, lambda: _sorted_shards(_estimate(texts, order))), order)
 
-    def perplexities(self, texts: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-        """Each `row` of (`row`, `lang`, `text`) with its `perplexity` per byte, the end of the text included.
+    def log_probabilities(self, texts: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+        """Each `row` of (`row`, `lang`, `text`) with the natural `log_probability` of its text and its ending there.
 
         A model of up to `broadcast_bytes` goes to the texts. For a larger one the n-grams go to the model's
         shards, with the same result. In a language that the model lacks, every byte is equally likely.
@@ -69,7 +69,7 @@ class KneserNeyModel:
             sums = map_batches(texts, score, "row long, weight double, tokens long")
         else:
             sums = self._sums_by_join(texts, n_shards)
-        return sums.selectExpr("row", f"exp(-weight / tokens) / {_UNIFORM}D AS perplexity")
+        return sums.selectExpr("row", f"weight + tokens * ln({_UNIFORM}D) AS log_probability")
 
     def _broadcast(self, entries: int) -> Broadcast:
         """Shards hold consecutive ranges of hashes, so in order they form one sorted array."""
@@ -80,7 +80,8 @@ class KneserNeyModel:
         return self.shards.sparkSession.sparkContext.broadcast((hashes, weights))
 
     def _sums_by_join(self, texts: DataFrame, n_shards: int) -> DataFrame:
-        uses = store(map_batches(texts, partial(_list_uses, order=self.order), "row long, salt long, gram long, n long"))
+        list_uses = partial(_list_uses, order=self.order)
+        uses = store(map_batches(texts, list_uses, "row long, salt long, gram long, n long"))
         grams = uses.select("salt", "gram").distinct()
         requests = map_batches(grams, partial(_list_requests, order=self.order), "salt long, gram long, hash long")
         # Short contexts are asked for by many n-grams, so each hash is looked up once and joined back.
@@ -133,7 +134,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
     estimates = ", ".join(f"{k} - try_divide({k + 1}D * n1 * n{k + 1}, (n1 + 2D * n2) * n{k})" for k in (1, 2, 3))
     fallback = ", ".join(f"{amount}D" for amount in _FALLBACK_DISCOUNTS)
     usable = f"if(forall(estimates, amount -> amount > 0), estimates, array({fallback})) AS discounts"
-    return counts.groupBy("salt").agg(*having).selectExpr("*", f"array({estimates}) AS estimates").selectExpr("salt", usable)
+    counts_of_counts = counts.groupBy("salt").agg(*having)
+    return counts_of_counts.selectExpr("salt", f"array({estimates}) AS estimates").selectExpr("salt", usable)
 
 
 def _sorted_shards(entries: DataFrame) -> DataFrame:

@@ -51,6 +51,9 @@ _DECLARED_RIGHTLY, _DECLARED_WRONGLY, _UNDECLARED = 0.7, 0.1, 0.2
 _SATURATION = 600
 _SMOOTHING = 0.1
 
+_LEVELS = ("suffix", "domain", "host")
+_RESULTS = "lang string, confidence double, text_lang string, declared_lang string, host_lang string"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -93,10 +96,6 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     return store_result(pages.sparkSession, partial(_identify, pages, model))
 
 
-_RESULTS = "lang string, confidence double, text_lang string, declared_lang string, host_lang string"
-_LEVELS = ("suffix", "domain", "host")
-
-
 def _identify(pages: DataFrame, model: LanguageModel) -> DataFrame:
     languages, log_chances = list(model.languages), pages.sparkSession.sparkContext.broadcast(model.log_chances)
 
@@ -107,8 +106,8 @@ def _identify(pages: DataFrame, model: LanguageModel) -> DataFrame:
     def summed(votes: str, name: str) -> Column:
         return F.array(*(F.sum(F.col(votes)[place]) for place in range(len(languages)))).alias(name)
 
-    evidence = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), read(text_bytes("html")).alias("own"))
-    evidence = store(evidence.select("page_id", "url", "host", "own.*"))
+    evidence = pages.select("page_id", "url", read(text_bytes("html")).alias("own"))
+    evidence = store(evidence.select("page_id", "url", host_of(F.col("url")).alias("host"), "own.*"))
     by_declaration = np.zeros((len(languages) + 1, len(languages)))
     for declared, votes in evidence.groupBy("declared").agg(summed("vote", "votes")).collect():
         by_declaration[declared] = votes
@@ -188,7 +187,7 @@ def _fuse(rows: pa.StructArray, languages: Sequence[str], by_declaration: np.nda
         prior = updated(prior, matrix(f"{level}_votes"))
     prior = np.where(np.array(list(map(bool, suffixes)))[:, None], prior, overall)
 
-    posterior = _normalised(matrix("likelihoods") + np.log(prior) + np.log(_declaration_chances(by_declaration)[declared]))
+    posterior = _normalised(matrix("likelihoods") + np.log(prior * _declaration_chances(by_declaration)[declared]))
     results = [
         named(posterior.argmax(axis=1)),
         posterior.max(axis=1),

@@ -38,14 +38,14 @@ _IGNORED_TAGS = frozenset("b big body em font head i s small strong tt u".split(
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer "
-    "gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot "
+    "footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo recommended related replies reply respond search share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
 # Class names that tell of a page's state or topic, and so vary between pages of one template.
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|category|author|status|lang)[-_].*|odd|even|first|last|active")
-_SERIAL_NUMBER = re.compile(r"(?:(?<=post)|(?<=page)|(?<=item)|(?<=node)|(?<=entry)|(?<=story)|(?<=article))[-_]?\d+|\d{3,}")
+_SERIAL_NUMBER = re.compile(r"(article|entry|item|node|page|post|story)[-_]?\d+|\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _MENU_LINKS = 3
@@ -164,7 +164,7 @@ class _Reader:
         if attributes.keys() - {"href"}:
             names = [name for name in attributes.get("class", "").split() if not _STATE_CLASS.fullmatch(name)]
             identity = f"#{attributes['id']}" if attributes.get("id") else ""
-            element.step = _SERIAL_NUMBER.sub("*", ".".join([tag, *sorted(set(names))]) + identity)
+            element.step = _SERIAL_NUMBER.sub(r"\1*", ".".join([tag, *sorted(set(names))]) + identity)
             marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", f"{element.step} {attributes.get('role', '')}"))
             if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
                 marks.add("hidden")

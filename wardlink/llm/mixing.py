@@ -208,7 +208,8 @@ def _round_to_copies(docs: DataFrame, cells: DataFrame) -> DataFrame:
     """
     queue = ordered_groups(docs, ["cell"], ["draw", "size", "row"]).scan(before=sum_before("size")).rows
     cells = cells.selectExpr("cell", "rate", "bigint(round((rate - floor(rate)) * words)) AS extra")
-    docs = store(spread_join(queue, cells, ["cell"], like=docs).selectExpr("*", "before + greatest(size, 1) <= extra AS fits"))
+    fits = F.expr("before + greatest(size, 1) <= extra")
+    docs = store(spread_join(queue, cells, ["cell"], like=docs).withColumn("fits", fits))
     gaps = store(docs.groupBy("cell").agg(F.expr("min(extra) - sum(if(fits, size, 0)) AS missing")))
     fillers = (
         spread_join(docs.where("NOT fits AND size > 0"), gaps, ["cell"], where="size < 2 * missing")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -33,9 +33,8 @@ logger = logging.getLogger(__name__)
 
 # Each of these groups of characters is one feature; all other bytes together are one more.
 _CHARACTER_GROUPS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation)
-_GROUP_OF_BYTE = bytes(
-    next((number for number, group in enumerate(_CHARACTER_GROUPS, 1) if chr(value) in group), 0) for value in range(256)
-)
+_GROUP_OF_CHARACTER = {character: number for number, group in enumerate(_CHARACTER_GROUPS, 1) for character in group}
+_GROUP_OF_BYTE = bytes(_GROUP_OF_CHARACTER.get(chr(value), 0) for value in range(256))
 _WORD_LENGTH_EDGES = (2, 3, 4, 6, 8, 11, 16, 32)
 
 _RANKING_PRIOR = 0.5
@@ -52,22 +51,25 @@ class QualityModel:
     prior: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, trusted: DataFrame, ridge: float = 0.05, max_passes: int = 40) -> QualityModel:
+    def fit(cls, docs: DataFrame, trusted: DataFrame, ridge: float = 0.005, max_passes: int = 40) -> QualityModel:
         """Learn from all `docs` (`doc_id`, `text`), of which those with a `doc_id` in `trusted` are known to be good.
 
-        The trusted should be a fair sample of the good. `ridge` is the penalty on squared weights, per trusted
-        document. A null text is empty, a null id is not trusted, and repeated rows of `docs` count each time.
-        Without a trusted document every score is 0.5. A fit that needs over `max_passes` stops with a warning.
+        The trusted should be a fair sample of the good. The penalty on squared weights is `ridge` over the root
+        of their number, which is how the noise in the estimated risk shrinks.
+
+        A null text is empty, a null id is not trusted, and repeated rows of `docs` count each time. Without a
+        trusted document every score is 0.5. A fit that needs over `max_passes` stops with a warning.
         """
         marks = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
         described = docs.select("doc_id", _packed_features(text_bytes()).alias("features"))
+        described = described.join(marks, "doc_id", "left").selectExpr("features", "is_trusted IS TRUE AS is_trusted")
         weights = np.zeros(text_features(TextBlock(b"", np.zeros(2, np.int64))).shape[1])
         with scratch_scope():
-            rows = store(described.join(marks, "doc_id", "left").selectExpr("features", "is_trusted IS TRUE AS is_trusted"))
+            rows = store(described)
             total, known = rows.selectExpr("count(*)", "count_if(is_trusted)").first()
             if not known:
                 return cls(weights, 0.5)
-            minimise = partial(_minimise_risk, rows, (known, total), ridge / known, max_passes)
+            minimise = partial(_minimise_risk, rows, (known, total), ridge / known**0.5, max_passes)
             # Any prior below the true one ranks documents rightly, and the ranking then reveals the prior.
             weights = minimise(_RANKING_PRIOR, weights)
             prior = _estimate_prior(rows, weights)
@@ -80,7 +82,8 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def chance(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([_sigmoid(text_features(block) @ weights) for _, block in text_blocks(texts)]))
+            margins = [(text_features(block) * weights).sum(axis=1) for _, block in text_blocks(texts)]
+            return pa.array(_sigmoid(np.concatenate(margins)))
 
         return docs.withColumn("score", chance(text_bytes()))
 
@@ -119,7 +122,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _sum_over_rows(rows: DataFrame, summarise, size: int) -> np.ndarray:
+def _sum_over_rows(rows: DataFrame, summarise: Callable[..., np.ndarray], size: int) -> np.ndarray:
     """The sum of `summarise(features, is_trusted)`, a vector of `size` numbers, over all batches of rows."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -10,9 +10,9 @@ from wardlink.llm.kneser_ney import BROADCAST_BYTES, KneserNeyModel
 from wardlink.llm.text_stats import COUNTS, text_counts
 from wardlink.operators.skew import spread_join
 
-VERDICTS = (*COUNTS, "base_failed", "kept", "perplexity", "band_low", "band_high")
+VERDICTS = (*COUNTS, "base_failed", "kept", "log_perplexity", "band_low", "band_high")
 
-# Log perplexities lie between 0 and a few dozen, so steps of this size give each language a small histogram.
+# Quartiles are found to this relative precision, which gives each language a histogram of a few thousand steps.
 _STEP = 0.001
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
@@ -22,24 +22,30 @@ _QUARTILE_SPAN = 1.349
 class QualityRules:
     """A document fails the base rules with fewer than `min_words`, or over `max_repeat_percent` repeated words.
 
-    The band of a language reaches `spreads_below` and `spreads_above` from its median log perplexity. A spread
-    is the standard deviation that the quartiles suggest, and at least `min_spread`. Unlike fixed percentiles,
-    such a band rejects nothing in a clean corpus. Below it lies formulaic text, and above it gibberish.
+    Perplexity is taken per word, so that padding words with predictable symbols does not lower it. For scripts
+    without spaces, set `per_word` to false and it is taken per byte.
+
+    A language's band reaches `spreads_below` and `spreads_above` from its median log perplexity. A spread is the
+    standard deviation that the quartiles suggest, and at least `min_spread` of the median. Unlike fixed
+    percentiles, such a band rejects nothing in a clean corpus. Below it lies formulaic text, above it gibberish.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 5
-    spreads_below: float = 5.0
-    spreads_above: float = 10.0
+    per_word: bool = True
+    spreads_below: float = 6.0
+    spreads_above: float = 5.0
     min_spread: float = 0.02
     broadcast_bytes: int = BROADCAST_BYTES
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNeyModel | None = None) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNeyModel | None = None
+) -> DataFrame:
     """Add the columns `VERDICTS` to rows with `doc_id`, `text` and `lang`, in place of any of these names.
 
-    `kept` holds if a document passes the base rules and its `perplexity` is within its language's band. The
+    `kept` holds if a document passes the base rules and its `log_perplexity` is within its language's band. The
     model is counted from all the documents unless one is given, such as that of a trusted corpus.
 
     A null text is empty and fails the base rules. Null is a language of its own. Every row is a document and
@@ -51,23 +57,27 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     return rows.attach(verdicts, lambda found: {name: found[name] for name in VERDICTS})
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNeyModel | None = None) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNeyModel | None = None
+) -> DataFrame:
     """The documents that `judge_quality` keeps, unchanged."""
     rows = KeyedRows.of(docs, "doc_id")
     return rows.without(lambda: _verdicts(rows, rules, model).where("NOT kept"))
 
 
 def _verdicts(rows: KeyedRows, rules: QualityRules, model: KneserNeyModel | None) -> DataFrame:
-    language = F.col("lang").cast("string")
-    texts = rows.select(lang=language, text=text_bytes())
+    language, text = F.col("lang").cast("string"), text_bytes()
+    texts = rows.select(lang=language, text=text)
     model = model or KneserNeyModel.fit(texts.drop("row"), rules.order)
-    counts = rows.select(language=F.xxhash64(language), counts=text_counts(text_bytes()))
-    scored = store(counts.select("row", "language", "counts.*").join(model.perplexities(texts, rules.broadcast_bytes), "row"))
+    counts = rows.select(language=F.xxhash64(language), n_bytes=F.octet_length(text), counts=text_counts(text))
+    log_perplexity = f"-log_probability / ({'counts.n_words' if rules.per_word else 'n_bytes'} + 1) AS log_perplexity"
+    scored = counts.join(model.log_probabilities(texts, rules.broadcast_bytes), "row")
+    scored = store(scored.selectExpr("row", "language", "counts.*", log_perplexity))
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     return (
         spread_join(scored, store(_bands(scored, rules)), ["language"])
         .withColumn("base_failed", F.expr(base_failed))
-        .withColumn("kept", F.expr("NOT base_failed AND perplexity BETWEEN band_low AND band_high"))
+        .withColumn("kept", F.expr("NOT base_failed AND log_perplexity BETWEEN band_low AND band_high"))
         .select("row", *VERDICTS)
     )
 
@@ -76,17 +86,17 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """Quartiles from an exact histogram: one pre-aggregated shuffle, and the same result for any partitioning."""
 
     def quartile(number: int) -> Column:
-        return F.min(F.when(F.expr(f"4 * so_far >= {number} * total"), F.col("step") * _STEP))
+        return F.min(F.when(F.expr(f"4 * so_far >= {number} * total"), F.expm1(F.col("step") * _STEP)))
 
-    spread = F.greatest((quartile(3) - quartile(1)) / _QUARTILE_SPAN, F.lit(rules.min_spread))
+    spread = F.greatest((quartile(3) - quartile(1)) / _QUARTILE_SPAN, rules.min_spread * quartile(2), F.lit(_STEP))
     return (
-        scored.groupBy("language", F.round(F.log("perplexity") / _STEP).alias("step"))
+        scored.groupBy("language", F.round(F.log1p("log_perplexity") / _STEP).alias("step"))
         .agg(F.count("*").alias("n"))
         .withColumn("so_far", F.expr("sum(n) OVER (PARTITION BY language ORDER BY step)"))
         .withColumn("total", F.expr("sum(n) OVER (PARTITION BY language)"))
         .groupBy("language")
         .agg(
-            F.exp(quartile(2) - rules.spreads_below * spread).alias("band_low"),
-            F.exp(quartile(2) + rules.spreads_above * spread).alias("band_high"),
+            (quartile(2) - rules.spreads_below * spread).alias("band_low"),
+            (quartile(2) + rules.spreads_above * spread).alias("band_high"),
         )
     )

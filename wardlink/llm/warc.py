@@ -53,9 +53,9 @@ def write_archives(captures: DataFrame, folder: str, min_bytes: int = 1_000, rec
     spark = captures.sparkSession
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     filled = {"url": NO_URL, "date": now, "http_head": _HTML_HEAD, "payload": b""}
-    captures = captures.select("page_id", *(F.coalesce(name, F.lit(value)).alias(name) for name, value in filled.items()))
+    columns = (F.coalesce(name, F.lit(value)).alias(name) for name, value in filled.items())
     with scratch_scope():
-        rows = KeyedRows.of(captures, "page_id")
+        rows = KeyedRows.of(captures.select("page_id", *columns), "page_id")
         record_id = _record_id(F.concat_ws(" ", F.lit(storage.qualified(spark, folder)), rows.key))
 
         def headers(original: Column) -> dict[str, Column]:
@@ -106,7 +106,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     copied = [name for name in ("payload_bytes", "payload") if name in records.columns]
     responses, revisits = (records.where(f"record_type = '{kind}'") for kind in ("response", "revisit"))
     wanted = store(revisits.select("payload_digest").distinct())
-    originals = spread_join(responses.select("payload_digest", "page_id", *copied), wanted, ["payload_digest"], "left_semi")
+    originals = spread_join(responses, wanted, ["payload_digest"], "left_semi")
     latest = F.max(F.struct(F.col("page_id").alias("refers_to"), *copied)).alias("original")
     originals = store(originals.groupBy("payload_digest").agg(latest).select("payload_digest", "original.*"))
     resolved = spread_join(revisits.drop(*copied), originals, ["payload_digest"], "left")
@@ -130,8 +130,8 @@ def _revisits(rows: KeyedRows, record_id: Column, min_bytes: int) -> DataFrame:
     own = {"original_id": record_id, "original_url": F.col("url"), "original_date": F.col("date")}
     digest = F.when(F.octet_length("payload") >= min_bytes, F.unhex(F.sha1("payload")))
     headers = store(rows.select(digest=digest, page_id=F.col("page_id"), **own)).where("digest IS NOT NULL")
-    groups = headers.groupBy("digest").agg(F.max(F.struct("page_id", "row", *own)).alias("original"), F.count("*").alias("n"))
-    originals = store(groups.where("n > 1").drop("n"))
+    original = F.max(F.struct("page_id", "row", *own)).alias("original")
+    originals = store(headers.groupBy("digest").agg(original, F.count("*").alias("n")).where("n > 1").drop("n"))
     revisits = spread_join(headers.select("digest", "row"), originals, ["digest"], where="row != original.row")
     return store(revisits.select("row", *(f"original.{name}" for name in own)))
 

@@ -36,8 +36,7 @@ def encode_record(record: Mapping) -> bytes:
     if record["record_type"] == "revisit":
         fields["WARC-Profile"] = REVISIT_PROFILE
     fields |= {"Content-Type": "application/http;msgtype=response", "Content-Length": len(block)}
-    lines = (f"{field}: {_NOT_IN_FIELD.sub(lambda found: quote(found[0]), str(value))}" for field, value in fields.items())
-    head = "\r\n".join(["WARC/1.1", *lines, "", ""])
+    head = "\r\n".join(["WARC/1.1", *(f"{field}: {_escaped(value)}" for field, value in fields.items()), "", ""])
     return zlib.compress(head.encode() + block + b"\r\n\r\n", _COMPRESSION_LEVEL, wbits=31)
 
 
@@ -65,6 +64,10 @@ def decode_records(archive: bytes) -> Iterator[dict]:
         raise ValueError(repr(error)) from error
 
 
+def _escaped(value: object) -> str:
+    return _NOT_IN_FIELD.sub(lambda found: quote(found[0]), str(value))
+
+
 def _read_fields(stream: io.BufferedIOBase) -> dict[str, str]:
     fields, name = {}, ""
     for line in stream:
