@@ -109,7 +109,7 @@ def _main_text(page: Page, winners: Sequence[str]) -> tuple[str, str | None]:
     for path in filter(None, [*winners, _best_path(scores)]):
         if found := {element: scores[element] for element in _at_path(page, path) if element in scores}:
             least = _NAMELESS_SHARE * max(found.values())
-            inside = {element for element, score in found.items() if score >= least or element.step not in ("div", "td")}
+            inside = {element for element in found if found[element] >= least or element.step not in ("div", "td")}
             for element in page.elements:
                 if element.parent in inside and not element.is_furniture:
                     inside.add(element)
