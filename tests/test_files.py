@@ -5,10 +5,12 @@ import itertools
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.ward import AWKWARD_TEXTS, at, frame_of, rows_of
 from wardlink.errors import MissingInputError
+from wardlink.sources import report_tree
 from wardlink.sources.csv_files import read_csv, write_csv
 from wardlink.sources.delivery import load_ecg_files, load_note_files, read_class_files
 from wardlink.sources.report_tree import attach_report_text
@@ -66,6 +68,22 @@ def test_a_missing_note_file_is_skipped_with_a_warning(spark, tmp_path, caplog):
     assert (tmp_path / "notes.parquet").is_dir()
 
 
+def test_line_breaks_in_cells_survive_whatever_ends_the_records(spark, tmp_path):
+    texts = ["a\r\nb", "a\nb", "ends in\r", "\r\n"]
+    for name, end in (("unix", "\n"), ("windows", "\r\n")):
+        lines = ["first,last", *(f'"{text}","{text}"' for text in texts), "plain,plain"]
+        (tmp_path / f"{name}.csv").write_bytes("".join(line + end for line in lines).encode())
+    table = read_csv(spark, str(tmp_path), {"first": "string", "last": "string"})
+    assert rows_of(table) == sorted([(text, text) for text in (*texts, "plain")] * 2, key=repr)
+
+
+def test_a_class_list_in_parts_follows_their_names_and_not_their_sizes(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text("InternalCode,ICD9_Code,ICD10_Code\nFIRST,410,\n")
+    (tmp_path / "part-1.csv").write_text("InternalCode,ICD9_Code,ICD10_Code\nSECOND,410-459,I00-I99\nTHIRD,1,2\n")
+    classes = read_class_files(spark, {"coarse": str(tmp_path)})
+    assert rows_of(classes, "line_no", "internal_code") == [(1, "FIRST"), (2, "SECOND"), (3, "THIRD")]
+
+
 def test_a_bad_ecg_cell_nulls_only_itself(spark, tmp_path):
     empty = "," * (len(ECG_READINGS) - 1)
     lines = [f"subject_id,study_id,cart_id,ecg_time,{','.join(ECG_READINGS)}", f"1,2,x,2150-01-05,{empty}-7.0"]
@@ -102,3 +120,9 @@ def test_reports_come_only_from_inside_the_root(spark, tmp_path):
     }
     result = attach_report_text(frame_of(spark, report_path=list(expected)), str(root))
     assert {path: (status, text) for path, text, status in rows_of(result)} == expected
+
+
+def test_a_report_that_many_rows_name_is_read_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_tree, "_file_reader", lambda root: lambda path: F.uuid().cast("binary"))
+    result = attach_report_text(frame_of(spark, report_path=["a.txt", "b.txt"] * 10), str(tmp_path))
+    assert len(rows_of(result)) == 20 and len(set(rows_of(result))) == 2

@@ -1,15 +1,18 @@
 """Which stay an event goes to, and what the roll-ups then say, with answers worked out by hand."""
 
-from datetime import datetime
+import random
+import re
+from datetime import datetime, timedelta
 
 import pytest
 
 from tests.ward import at, frame, frame_of, rows_of
+from wardlink.operators import intervals
 from wardlink.operators.cohort import WINDOW_COLUMNS
 from wardlink.operators.cxr import CXR_ROLLUP, match_labelled_images
 from wardlink.operators.ecg import ECG_ROLLUP, ecg_details, match_ecgs, per_note_link
 from wardlink.operators.echo import ECHO_ROLLUP, match_echos, per_image_file
-from wardlink.operators.intervals import StayIndex, tally_contained
+from wardlink.operators.intervals import MAX_CELLS, StayIndex, tally_contained
 from wardlink.operators.notes import NOTE_ROLLUP, assign_notes
 from wardlink.operators.rollup import attach_rollups
 
@@ -118,3 +121,48 @@ def test_an_echo_without_files_still_counts(spark, index):
     studies = frame(spark, "echo_studies", [{"subject_id": 1, "study_id": 1, "study_datetime": "2150-01-02 00:00:00"}])
     files = per_image_file(match_echos(studies, index), frame(spark, "echo_records", []))
     assert rows_of(ECHO_ROLLUP.with_lists(files), "has_echo", "echo_study_count", "echo_dicom_count") == [(1, 1, 0)]
+
+
+def index_of(spark, stays) -> StayIndex:
+    return StayIndex.of(frame_of(spark, **dict(zip(WINDOW_COLUMNS, zip(*stays)))))
+
+
+def test_stays_of_any_length_match_as_by_brute_force(spark, no_broadcast, small_slices):
+    rng, start = random.Random(3), datetime(1900, 1, 1)
+    lengths = [0, 3, 4, 255, 256, 257, 16_384, 16_385, 2_000_000]
+    begins = [start + timedelta(days=rng.choice([1, 300]) * rng.randint(0, 200)) for _ in range(60)]
+    stays = [(n, n % 3, begin, begin + timedelta(days=rng.choice(lengths))) for n, begin in enumerate(begins)]
+    times = [time + timedelta(microseconds=step) for stay in stays for time in stay[2:] for step in (-1, 0, 1)]
+    events = frame_of(spark, case_no=range(len(times)), subject_id=[n // 6 % 3 for n in range(len(times))], time=times)
+    holding = [
+        sorted((begin, stay) for stay, patient, begin, end in stays if patient == n // 6 % 3 and begin <= time <= end)
+        for n, time in enumerate(times)
+    ]
+    index, every = index_of(spark, stays), [(n, stay) for n, own in enumerate(holding) for _, stay in own]
+    assert rows_of(index.every_containing(events, "time"), "case_no", "hadm_id") == sorted(every, key=repr)
+    first = index.first_containing(events, "time")
+    earliest = {n: own[0][1] if own else None for n, own in enumerate(holding)}
+    assert dict(rows_of(first, "case_no", "containing_hadm_id")) == earliest
+    assert "_slice" in first._jdf.queryExecution().optimizedPlan().toString()
+    some = index.containing_any(events.where("case_no < 40"), "time")
+    assert set(rows_of(some)) == {(stay,) for n, stay in every if n < 40}
+
+
+def test_open_ended_stays_add_no_candidates_to_ordinary_ones(spark, monkeypatch):
+    days = [at("01-01") + timedelta(days=number) for number in range(300)]
+    ordinary = [(number, 1, day, day + timedelta(days=3)) for number, day in enumerate(days)]
+    open_ended = [(1_000 + number, 2, at("01-01"), datetime(9999, 12, 31)) for number in range(3)]
+    events = frame_of(spark, subject_id=[1] * len(days), time=days)
+    # Without its test of the time, the join gives its candidates.
+    monkeypatch.setattr(intervals, "_contains", lambda time: "true")
+    plain, mixed = index_of(spark, ordinary), index_of(spark, ordinary + open_ended)
+    assert plain.every_containing(events, "time").count() == mixed.every_containing(events, "time").count() < 3_000
+    assert [listed.count() <= 3 * (MAX_CELLS + 1) for tier, listed in mixed._listed_stays if tier] == [True]
+
+
+def test_the_fallback_joins_on_the_id_that_a_note_claims(spark, no_broadcast):
+    claims = spark.range(40_000).selectExpr("id AS hadm_id", "1L AS subject_id", "TIMESTAMP_NTZ '2150-01-01' AS day")
+    index = StayIndex.of(claims.selectExpr("* EXCEPT (day)", "day AS admittime", "day AS dischtime"))
+    linked = assign_notes(claims.selectExpr("*", "day + INTERVAL 99 DAYS AS charttime", "'made up' AS text"), index)
+    assert re.search(r"Join \[subject_id#\w+, hadm_id#", linked._jdf.queryExecution().sparkPlan().toString())
+    assert rows_of(linked.groupBy("linked_by").count()) == [("key", 40_000)]

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
+from wardlink.analytics.attrition import cohort_funnel
 from wardlink.analytics.pathways import readmission_chains
 from wardlink.operators.cohort import cohort_diagnoses
 from wardlink.operators.sampling import PatientSample
 from wardlink.plans.cohort_tables import link_events
 from wardlink.plans.datasets import admission_dataset
-from wardlink.plans.modality_tables import matched_note_content
+from wardlink.plans.modality_tables import matched_ecg_details, matched_echo_details, matched_note_content
 from wardlink.sources.tables import Sources
 
 
@@ -22,6 +23,24 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, messy_dir, plan_of, monkeypatch):
+    """The plans of the tables that a job stores, and then that of its result."""
+    frames, plans = type(spark.range(0)), []
+    writer = frames.write.fget
+    monkeypatch.setattr(frames, "write", property(lambda frame: plans.append(plan_of(frame)) or writer(frame)))
+
+    def explain(job) -> list[str]:
+        result = job(spark, messy_dir)
+        return [*plans, plan_of(result)]
+
+    return explain
+
+
+def text_shuffles(plan: str) -> int:
+    return sum("text#" in columns for columns in re.findall(r"\) Exchange\nInput .*", plan))
+
+
 def columns_read(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
 
@@ -38,13 +57,25 @@ def test_linking_reads_no_content_even_when_keys_are_salted(spark, messy_dir, pl
 
 
 def test_note_text_is_shuffled_once(spark, messy_dir, plan_of, no_broadcast, small_slices):
-    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(matched_note_content(spark, messy_dir)))
-    assert sum("text#" in columns for columns in shuffled) == 1
+    assert text_shuffles(plan_of(matched_note_content(spark, messy_dir))) == 1
+
+
+@pytest.mark.parametrize("job", [matched_ecg_details, matched_echo_details])
+def test_quoted_notes_are_cut_by_id_and_assigned_without_text(all_plans_of, no_broadcast, job):
+    *earlier, assignment, result = all_plans_of(job)
+    assert "LeftSemi" in assignment and "_claimed" in assignment
+    assert not any("text" in columns_read(plan) for plan in (*earlier, assignment))
+    assert "_claimed" not in result and result.count("text:string") == 1
+
+
+def test_the_funnel_stores_no_events(all_plans_of):
+    *stored, _ = all_plans_of(cohort_funnel)
+    assert not any(columns_read(plan) & {"ecg_time", "study_date", "charttime"} for plan in stored)
 
 
 def test_counts_gather_no_lists(spark, messy_dir, plan_of):
     plan = plan_of(admission_dataset(spark, messy_dir))
-    assert "collect_" not in plan
+    assert "collect_" not in plan and "inline" not in plan and "RightOuter" not in plan
     assert "text" not in columns_read(plan)
 
 

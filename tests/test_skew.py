@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.ward import frame_of, rows_of
+from wardlink.operators import skew
+from wardlink.operators.ordered import ordered_timeline
 from wardlink.operators.skew import spread_join
 
 
@@ -28,3 +30,16 @@ def test_no_task_gets_a_hot_key_whole(spark, no_broadcast, hot_key):
     table = spark.range(900_000).selectExpr("id AS key", "id AS other")
     per_task = spread_join(rows, table, ["key"], "left").groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in rows_of(per_task)) < 350_000
+
+
+def test_millions_of_copies_are_sliced_however_well_they_compress(spark):
+    copies = spark.range(5_000_000, numPartitions=8).selectExpr("1 AS patient", "2 AS moment")
+    assert ordered_timeline(copies, ["patient"], ["moment"]).is_sliced
+
+
+def test_as_many_keys_are_salted_as_can_exceed_a_task(spark, small_slices):
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        assert len(skew._salts_per_hot_key(spark.range(30_000).selectExpr("id % 300 AS key"), ["key"])) == 300
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")

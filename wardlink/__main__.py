@@ -1,4 +1,4 @@
-"""Build the cohort from the command line: `python -m wardlink INPUT OUTPUT --mode full`."""
+"""Build the cohort from the command line: `python -m wardlink INPUT OUTPUT`."""
 
 import argparse
 import json
@@ -11,6 +11,7 @@ from wardlink.plans.build import build_cohort, open_sources, select_sources
 from wardlink.plans.folder import MODES
 from wardlink.plans.stages import STAGES
 from wardlink.session import build_session
+from wardlink.sources.delivery import read_class_folder
 from wardlink.sources.schemas import MODALITIES, NOTE_FILES
 from wardlink.sources.standard_classes import standard_classes
 
@@ -20,12 +21,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="wardlink", description="Build a multimodal heart-disease cohort.")
     parser.add_argument("input", help="folder of Parquet tables, or of a CSV delivery")
     parser.add_argument("output", help="folder for the published tables")
-    parser.add_argument("--mode", type=str.lower, choices=MODES, default="debug", help="debug is a small trial")
+    parser.add_argument("--mode", type=str.lower, choices=MODES, default="full", help="debug is a small trial")
     parser.add_argument("--resume", action="store_true", help="keep the stages an earlier run finished")
     parser.add_argument("--stop-after", choices=[stage.name for stage in STAGES], default=STAGES[-1].name)
     parser.add_argument("--modalities", nargs="+", choices=MODALITIES, default=MODALITIES)
     parser.add_argument("--note-files", nargs="+", choices=NOTE_FILES)
-    parser.add_argument("--standard-classes", action="store_true", help="use the built-in class lists")
+    lists = parser.add_mutually_exclusive_group()
+    lists.add_argument("--classes", metavar="DIR", help="folder with the *coarse*.csv and *fine*.csv class lists")
+    lists.add_argument("--standard-classes", action="store_true", help="use the built-in class lists")
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -33,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         classes = standard_classes(spark) if options.standard_classes else None
+        if options.classes:
+            classes = read_class_folder(spark, options.classes)
         delivered = open_sources(spark, options.input, classes)
         sources = select_sources(delivered, options.modalities, options.note_files)
         build = build_cohort(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlink.operators.census import census
 from wardlink.operators.clean import retention
 from wardlink.operators.cohort import WINDOW_COLUMNS, index_cohort
-from wardlink.operators.events import EVENT_TIME, with_link_counts
+from wardlink.operators.events import EVENT_TIME, linked_stays, with_link_counts
 from wardlink.operators.intervals import StayIndex, tally_contained
 from wardlink.operators.skew import spread_join
 from wardlink.operators.taxonomy import Taxonomy
@@ -70,5 +70,4 @@ def _narrow_down(sources: Sources) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
     cohort = coded.where("cohort_rows > 0")
     index = StayIndex.of(admissions.join(cohort, STAY_KEY).select(*WINDOW_COLUMNS))
-    linked = with_link_counts(sources, index).where("is_clean")
-    return coded, cohort, cohort.join(linked, "hadm_id", "left_semi")
+    return coded, cohort, cohort.join(linked_stays(sources, index), "hadm_id", "left_semi")

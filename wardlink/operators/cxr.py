@@ -59,8 +59,12 @@ def study_visits(matched_images: DataFrame) -> DataFrame:
 
 
 def cxr_reports(visits: DataFrame, studies: DataFrame, report_root: str | None) -> DataFrame:
-    """The published table of report texts. A report that cannot be read leaves a null text."""
-    named = visits.join(studies.select(*STUDY_KEY, "report_path", "report_file"), STUDY_KEY, "left")
-    return attach_report_text(named, report_root).selectExpr(
+    """The published table of report texts. A report that cannot be read leaves a null text.
+
+    Only the visited studies' reports are read, each once. The visits are read twice, so pass stored ones.
+    """
+    visited = studies.join(visits.select(*STUDY_KEY).distinct(), STUDY_KEY, "left_semi")
+    reports = attach_report_text(visited.select(*STUDY_KEY, "report_path", "report_file"), report_root)
+    return spread_join(visits, reports, STUDY_KEY, "left").selectExpr(
         *REPORT_KEY, "report_text", "report_path AS cxr_report_path"
     )

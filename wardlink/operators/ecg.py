@@ -56,7 +56,7 @@ def ecg_readings(matched_ecgs: DataFrame) -> DataFrame:
     )
 
 
-def ecg_details(matched_ecgs: DataFrame, note_content: DataFrame) -> DataFrame:
+def ecg_details(matched_ecgs: DataFrame, linked_notes: DataFrame) -> DataFrame:
     """The published table with waveform paths, note links and the linked notes' text."""
     details = per_note_link(matched_ecgs).selectExpr(
         "subject_id",
@@ -70,4 +70,4 @@ def ecg_details(matched_ecgs: DataFrame, note_content: DataFrame) -> DataFrame:
         "charttime",
         *ECG_READINGS,
     )
-    return with_note_text(details, note_content, "ecg_note_text")
+    return with_note_text(details, linked_notes, "ecg_note_text")

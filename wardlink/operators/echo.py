@@ -40,10 +40,10 @@ def per_image_file(studies: DataFrame, records: DataFrame) -> DataFrame:
     return spread_join(records.select("study_id", "dicom_filepath"), studies, ["study_id"], "right")
 
 
-def echo_details(matched_echos: DataFrame, records: DataFrame, note_content: DataFrame) -> DataFrame:
+def echo_details(matched_echos: DataFrame, records: DataFrame, linked_notes: DataFrame) -> DataFrame:
     """The published table of image files, each with the text of its study's note."""
     # The text joins before the files do, so it is shuffled once per study and not once per file.
-    with_text = with_note_text(matched_echos, note_content, "echo_note_text")
+    with_text = with_note_text(matched_echos, linked_notes, "echo_note_text")
     return per_image_file(with_text, records).selectExpr(
         "subject_id",
         "hadm_id",

@@ -51,10 +51,15 @@ def all_events(
     return reduce(DataFrame.unionByName, events)
 
 
+def note_links(sources: Sources, index: StayIndex) -> DataFrame:
+    """The notes that link to a stay, without their text."""
+    return assign_notes(sources["notes"].drop("text"), index)
+
+
 def all_links(sources: Sources, index: StayIndex) -> DataFrame:
     """One row per event and stay that it links to, with `linked_by` 'time' or 'key'."""
     studies = index.every_containing(all_events(sources, STUDY_MODALITIES), "event_time")
-    notes = as_events(assign_notes(sources["notes"], index), "note", ["hadm_id", "linked_by"])
+    notes = as_events(note_links(sources, index), "note", ["hadm_id", "linked_by"])
     return notes.selectExpr(*_LINK_COLUMNS, "linked_by").unionByName(
         studies.selectExpr(*_LINK_COLUMNS, "'time' AS linked_by")
     )
@@ -62,11 +67,14 @@ def all_links(sources: Sources, index: StayIndex) -> DataFrame:
 
 def early_links(sources: Sources, index: StayIndex, hours: int) -> DataFrame:
     """The links made by time within the first `hours` of their stay."""
-    studies = index.every_containing(all_events(sources, STUDY_MODALITIES), "event_time", ["admittime"])
+    early_end = F.expr(f"if(dischtime IS NULL, NULL, least(dischtime, admittime + INTERVAL {hours} HOURS))")
+    beginnings = StayIndex(index.stays.withColumn("dischtime", early_end))
+    studies = beginnings.every_containing(all_events(sources, STUDY_MODALITIES), "event_time")
+    # Which stay a note belongs to depends on the whole windows, so notes are cut to the hours afterwards.
     notes = index.first_containing(as_events(sources["notes"], "note"), "event_time").withColumnsRenamed(
         {"containing_hadm_id": "hadm_id", "containing_admittime": "admittime"}
     )
-    return notes.unionByName(studies).where(is_early("event_time", hours)).selectExpr(*_LINK_COLUMNS)
+    return notes.where(is_early("event_time", hours)).selectExpr(*_LINK_COLUMNS).unionByName(studies)
 
 
 def is_early(time: str, hours: int) -> str:
@@ -74,6 +82,12 @@ def is_early(time: str, hours: int) -> str:
     return f"{time} <= admittime + INTERVAL {hours} HOURS"
 
 
+def linked_stays(sources: Sources, index: StayIndex) -> DataFrame:
+    """The distinct `hadm_id` of the stays that have any link."""
+    with_study = index.containing_any(all_events(sources, STUDY_MODALITIES), "event_time")
+    return note_links(sources, index).select("hadm_id").union(with_study).distinct()
+
+
 def with_link_counts(sources: Sources, index: StayIndex) -> DataFrame:
     """The indexed stays with `<modality>_rows` links and `first_<modality>`, the earliest by time.
 
@@ -82,7 +96,7 @@ def with_link_counts(sources: Sources, index: StayIndex) -> DataFrame:
     kinds = {modality: f"modality = '{modality}'" for modality in STUDY_MODALITIES}
     studies = tally_contained(index.stays, all_events(sources, STUDY_MODALITIES), kinds)
     notes = (
-        assign_notes(sources["notes"], index)
+        note_links(sources, index)
         .groupBy(STAY_KEY)
         .agg(
             F.expr("count(*) AS note_rows"),

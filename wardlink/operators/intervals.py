@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.functions.times import SECONDS_PER_DAY, seconds_between, time_cell
 from wardlink.operators.ordered import max_before, min_after, ordered_groups, ordered_timeline, sum_before
-from wardlink.operators.skew import SaltedRows, fits_broadcast, spread_join
+from wardlink.operators.sampling import of_patients
+from wardlink.operators.skew import fits_broadcast, spread_join, with_origin
 from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.scratch import materialize
 
@@ -19,10 +19,11 @@ from wardlink.sources.scratch import materialize
 USABLE_WINDOW = "admittime <= dischtime"
 HAS_BOTH_TIMES = "admittime IS NOT NULL AND dischtime IS NOT NULL"
 
-_CELL_KEY = ["subject_id", "_cell"]
+# A window belongs to the first tier in which it is at most this many cells long; that is one cell of the next.
+MAX_CELLS = 64
+_FIRST_CELL_SECONDS = 4 * SECONDS_PER_DAY
 
-# Events without a time are spread over cells around this number, far beyond those of any real time.
-_UNTIMED_CELLS = 1 << 40
+_CELL_KEY = ["subject_id", "_cell"]
 
 
 class StayIndex:
@@ -30,8 +31,8 @@ class StayIndex:
 
     Joining on the patient alone would compare each of a placeholder patient's events with each of
     their stays, all in one task. Time is therefore cut into cells: a stay is listed under every
-    cell it touches, an event under one, and they meet on (patient, cell). A cell is as wide as the
-    mean stay, so the listing has at most three rows per stay however long a few stays are.
+    cell it touches, an event under one, and they meet on (patient, cell). The rare stays of many
+    months, open-ended ones above all, are joined apart on coarser cells and leave the others alone.
     """
 
     def __init__(self, stored_stays: DataFrame):
@@ -44,17 +45,45 @@ class StayIndex:
 
     def every_containing(self, events: DataFrame, time: str, carry: Sequence[str] = ()) -> DataFrame:
         """One row per event and stay that contains it, with `hadm_id` and the `carry` columns."""
-        listed = self._by_cell(self.stays).selectExpr(
-            *_CELL_KEY, "hadm_id", "admittime AS _from", "dischtime AS _until", *carry
+        matches = (
+            spread_join(
+                _in_cell(events, time, tier),
+                listed.select(*_CELL_KEY, "hadm_id", "_from", "_until", *carry),
+                _CELL_KEY,
+                where=_contains(time),
+            )
+            for tier, listed in self._listed_stays
+        )
+        return reduce(DataFrame.union, matches).selectExpr(*events.columns, "hadm_id", *carry)
+
+    def containing_any(self, events: DataFrame, time: str) -> DataFrame:
+        """The `hadm_id` of each stay that contains an event, once per cell of it that does. No match is listed."""
+        moments = of_patients(events.select("subject_id", time).dropna(), self.stays).distinct()
+        found = (
+            spread_join(listed, _in_cell(moments, time, tier), _CELL_KEY, "left_semi", where=_contains(time))
+            for tier, listed in self._listed_stays
         )
-        contains = f"{time} >= _from AND {time} <= _until"
-        matches = spread_join(self._in_cell(events, time), listed, _CELL_KEY, where=contains)
-        return matches.selectExpr(*events.columns, "hadm_id", *carry)
+        return reduce(DataFrame.union, found).select("hadm_id")
 
     def first_containing(self, events: DataFrame, time: str) -> DataFrame:
         """Each event once, with the id and start of the earliest stay that contains it, if any."""
-        located = self._locate(self._in_cell(events, time), time).rows
-        return located.selectExpr(*events.columns, "containing_hadm_id", "_from AS containing_admittime")
+        located, owners = self._for_several_joins(events), []
+        for tier, parts in self._listed_parts:
+            owners.append(f"_owner_{tier}")
+            parts = parts.selectExpr(*_CELL_KEY, "_from", "_until", f"struct(hadm_id, admittime) AS {owners[-1]}")
+            located = spread_join(
+                _in_cell(located, time, tier),
+                # A stream would otherwise work the parts out again for every batch.
+                materialize(parts) if events.isStreaming else parts,
+                _CELL_KEY,
+                "left",
+                where=_contains(time),
+                like=_in_cell(events, time, tier),
+            ).drop("_cell", "_from", "_until")
+        owner = f"coalesce({', '.join(owners)})"
+        return located.selectExpr(
+            *events.columns, f"{owner}.hadm_id AS containing_hadm_id", f"{owner}.admittime AS containing_admittime"
+        )
 
     def containing_or_claimed(self, events: DataFrame, time: str) -> DataFrame:
         """Each event once, with `containing_hadm_id` as above or, failing that, `claimed_hadm_id`.
@@ -62,69 +91,61 @@ class StayIndex:
         The latter is the event's own `hadm_id`, if that names a stay of its patient with both times.
         """
         timed = self.stays.where(HAS_BOTH_TIMES).selectExpr(*STAY_KEY, "hadm_id AS _claimed")
-        if events.isStreaming or fits_broadcast(timed):
-            placed = self.first_containing(events, time).join(timed, STAY_KEY, "left")
-        else:
-            # The ids are checked on the side and listed per cell, so the wide events are shuffled only
-            # once. Comparing by order keeps the id out of the join key, which would force a second time.
-            cell = f"coalesce({self._cell(time)}, {_UNTIMED_CELLS} + hash(hadm_id))"
-            in_cell = events.selectExpr("*", f"{cell} AS _cell")
-            is_own = "hadm_id >= _claimed AND hadm_id <= _claimed"
-            placed = self._locate(in_cell, time).join(self._claims(in_cell, timed), "left", is_own).rows
+        placed = self.first_containing(self._for_several_joins(events), time)
+        placed = spread_join(placed, timed, STAY_KEY, "left", like=events)
         claimed = "nvl2(containing_hadm_id, NULL, _claimed) AS claimed_hadm_id"
         return placed.selectExpr(*events.columns, "containing_hadm_id", claimed)
 
-    def _claims(self, in_cell: DataFrame, timed: DataFrame) -> DataFrame:
-        """Per cell, the valid ids that its events name. A cell that lies inside a stay needs none."""
-        is_inside = f"_cell > {self._cell('admittime')} AND _cell < {self._cell('dischtime')}"
-        return (
-            in_cell.select(*_CELL_KEY, "hadm_id")
-            .distinct()
-            .join(timed, STAY_KEY)
-            .join(self._by_cell(self.stays).where(is_inside), _CELL_KEY, "left_anti")
-            .drop("hadm_id")
-        )
+    def _for_several_joins(self, events: DataFrame) -> DataFrame:
+        return events if fits_broadcast(self.stays) else with_origin(events)
 
-    def _locate(self, in_cell: DataFrame, time: str) -> SaltedRows:
-        # A stream would otherwise work the parts out again for every batch.
-        parts = materialize(self._owned_parts()) if in_cell.isStreaming else self._owned_parts()
-        owns = f"{time} >= _from AND {time} <= _until AND (_taken_until IS NULL OR {time} > _taken_until)"
-        return SaltedRows.of(in_cell, _CELL_KEY, broadcast_side=parts).join(parts, "left", owns)
+    @cached_property
+    def _listed_stays(self) -> list[tuple[int, DataFrame]]:
+        windows = self.stays.where(USABLE_WINDOW).selectExpr("*", "admittime AS _from", "dischtime AS _until")
+        return list(self._by_cell(windows))
 
-    def _owned_parts(self) -> DataFrame:
-        """Per cell, the part of each stay's window that no earlier stay of the patient reaches.
+    @cached_property
+    def _listed_parts(self) -> list[tuple[int, DataFrame]]:
+        """The part of each stay's window that no earlier stay of the patient reaches.
 
         The parts are disjoint, so an event meets at most one, and wide event rows are neither
         multiplied nor regrouped to pick a winner.
         """
-        windows = self.stays.groupBy("subject_id", "admittime", "dischtime").agg(
-            F.min("hadm_id").alias("hadm_id")
-        )
-        parts = self._by_cell(windows).selectExpr(
-            *_CELL_KEY,
-            "hadm_id AS containing_hadm_id",
-            "admittime AS _from",
-            "dischtime AS _until",
-            """max(dischtime) OVER (PARTITION BY subject_id, _cell ORDER BY admittime, hadm_id
-                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _taken_until""",
-        )
-        return parts.where("_taken_until IS NULL OR _taken_until < _until")
+        stays = self.stays.where(USABLE_WINDOW).select(*STAY_KEY, "admittime", "dischtime")
+        swept = ordered_groups(stays, ["subject_id"], ["admittime", "hadm_id"]).scan(taken=max_before("dischtime"))
+        start = "greatest(admittime, if(taken < dischtime, taken, NULL) + INTERVAL 1 MICROSECOND) AS _from"
+        parts = swept.rows.where("taken IS NULL OR taken < dischtime")
+        return list(self._by_cell(parts.selectExpr(*STAY_KEY, "admittime", start, "dischtime AS _until")))
+
+    def _by_cell(self, windows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+        """The first tier and each further one in use, with its windows once per cell that they touch."""
+        length, tiers, long = seconds_between("_from", "_until"), [0], None
+        if self._longest_seconds > _cell_seconds(1):
+            tier = f"int(ceil(log({MAX_CELLS}, {length} / {_cell_seconds(1)}))) AS _tier"
+            # Stored by themselves, these few are seen to be small and are broadcast.
+            long = materialize(windows.where(f"{length} > {_cell_seconds(1)}").selectExpr("*", tier))
+            windows = windows.where(f"{length} <= {_cell_seconds(1)}")
+            tiers += long.selectExpr("sort_array(collect_set(greatest(_tier, 1)))").first()[0]
+        for tier in tiers:
+            own = long.where(f"greatest(_tier, 1) = {tier}").drop("_tier") if tier else windows
+            cells = ", ".join(time_cell(bound, _cell_seconds(tier)) for bound in ("_from", "_until"))
+            yield tier, own.selectExpr("*", f"explode(sequence({cells})) AS _cell")
 
     @cached_property
-    def _cell_seconds(self) -> int:
-        mean_length = F.expr(f"avg({seconds_between('admittime', 'dischtime')})")
-        mean = self.stays.where(USABLE_WINDOW).agg(mean_length).first()[0]
-        return max(SECONDS_PER_DAY, math.ceil(mean or 0))
+    def _longest_seconds(self) -> float:
+        return self.stays.selectExpr(f"max({seconds_between('admittime', 'dischtime')})").first()[0] or 0
+
+
+def _cell_seconds(tier: int) -> int:
+    return _FIRST_CELL_SECONDS * MAX_CELLS**tier
+
 
-    def _cell(self, time: str) -> str:
-        return time_cell(time, self._cell_seconds)
+def _in_cell(events: DataFrame, time: str, tier: int) -> DataFrame:
+    return events.selectExpr("*", f"{time_cell(time, _cell_seconds(tier))} AS _cell")
 
-    def _in_cell(self, events: DataFrame, time: str) -> DataFrame:
-        return events.selectExpr("*", f"{self._cell(time)} AS _cell")
 
-    def _by_cell(self, stays: DataFrame) -> DataFrame:
-        cells = f"sequence({self._cell('admittime')}, {self._cell('dischtime')})"
-        return stays.where(USABLE_WINDOW).selectExpr("*", f"explode({cells}) AS _cell")
+def _contains(time: str) -> str:
+    return f"{time} >= _from AND {time} <= _until"
 
 
 def tally_contained(stays: DataFrame, events: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
@@ -134,7 +155,7 @@ def tally_contained(stays: DataFrame, events: DataFrame, kinds: Mapping[str, str
     running total at discharge less that at admission, so the work stays linear even where
     thousands of stays overlap and listing the matches would not.
     """
-    moments = events.where("event_time IS NOT NULL").selectExpr(
+    moments = of_patients(events.where("event_time IS NOT NULL"), stays).selectExpr(
         "subject_id", "event_time", "0 AS side", *(f"if({test}, 1, 0) AS {kind}" for kind, test in kinds.items())
     )
     bounds = stays.where(USABLE_WINDOW).selectExpr(

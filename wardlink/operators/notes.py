@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.ordered import nulls_last
 from wardlink.operators.rollup import Rollup, aligned, distinct
-from wardlink.operators.skew import spread_join
+from wardlink.operators.skew import fits_broadcast, spread_join
+from wardlink.sources.scratch import materialize
 
 CONTENT_COLUMNS = ("subject_id", "hadm_id", "note_id", "note_type", "charttime", "storetime", "text")
 
+# All that decides which stay a note goes to.
+_LINK_FACTS = ("subject_id", "hadm_id", "charttime")
+
 NOTE_ROLLUP = Rollup(
     modality="note",
     order=("charttime", "note_id"),
@@ -30,7 +34,15 @@ def assign_notes(notes: DataFrame, index: StayIndex) -> DataFrame:
 
 
 def with_assignment(notes: DataFrame, index: StayIndex) -> DataFrame:
-    """Every note with `assigned_hadm_id` and `linked_by`, both null if it links to no stay."""
+    """Every note with `assigned_hadm_id` and `linked_by`, both null if it links to no stay.
+
+    Finding the stay takes two joins. Where those shuffle, they run without the text, which then moves only once.
+    """
+    if "text" in notes.columns and not notes.isStreaming and not fits_broadcast(index.stays):
+        facts = f"struct({', '.join(_LINK_FACTS)}) AS _facts"
+        decided = with_assignment(materialize(notes.select(*_LINK_FACTS).distinct()), index)
+        decided = decided.selectExpr(facts, "assigned_hadm_id", "linked_by")
+        return spread_join(notes.selectExpr("*", facts), decided, ["_facts"]).drop("_facts")
     return index.containing_or_claimed(notes, "charttime").selectExpr(
         *notes.columns,
         "coalesce(containing_hadm_id, claimed_hadm_id) AS assigned_hadm_id",
@@ -38,17 +50,28 @@ def with_assignment(notes: DataFrame, index: StayIndex) -> DataFrame:
     )
 
 
+def notes_named(notes: DataFrame, naming: DataFrame) -> DataFrame:
+    """The notes whose id is the `note_id` of a row in `naming`."""
+    return spread_join(notes, naming.select("note_id").distinct(), ["note_id"], "left_semi")
+
+
+def linked_notes_named(notes: DataFrame, naming: DataFrame, index: StayIndex) -> DataFrame:
+    """Those of the `notes_named` that link to a stay. Only they are assigned, and text is fetched last."""
+    version = f"struct(note_id, {', '.join(_LINK_FACTS)}) AS _version"
+    named = with_assignment(notes_named(notes.select("note_id", *_LINK_FACTS), naming), index)
+    linked = materialize(named.where("linked_by IS NOT NULL").selectExpr(version).distinct())
+    return spread_join(notes.selectExpr("*", version), linked, ["_version"], "left_semi").drop("_version")
+
+
 def first_text_per_note(note_content: DataFrame) -> DataFrame:
     """One `text` per note id: that of its earliest version, ties to the lowest text."""
     earliest = F.expr(f"min(struct({', '.join(nulls_last(['charttime', 'text']))})).text AS text")
     return note_content.where("note_id IS NOT NULL").groupBy("note_id").agg(earliest)
 
 
-def with_note_text(rows: DataFrame, note_content: DataFrame, name: str) -> DataFrame:
-    """Add the text of the linked note that each row's `note_id` names, as column `name`.
+def with_note_text(rows: DataFrame, linked_notes: DataFrame, name: str) -> DataFrame:
+    """Add the text of the note that each row's `note_id` names, as column `name`.
 
-    The rows are read twice, first for their ids, so that only those notes' text is grouped.
+    All of `linked_notes` are grouped with their text, so cut them to the named ones first.
     """
-    wanted = spread_join(note_content, rows.select("note_id").distinct(), ["note_id"], "left_semi")
-    texts = first_text_per_note(wanted).withColumnRenamed("text", name)
-    return spread_join(rows, texts, ["note_id"], "left")
+    return spread_join(rows, first_text_per_note(linked_notes).withColumnRenamed("text", name), ["note_id"], "left")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wardlink.operators.skew import hot_rows, is_small
+from wardlink.operators.skew import hot_rows, is_small, with_origin
 from wardlink.sources.scratch import materialize
 
 # Slices grow rather than exceed this number, which bounds all that is collected or broadcast.
@@ -176,7 +176,7 @@ def ordered_timeline(frame: DataFrame, keys: Sequence[str], order: Sequence[str]
     The frame is stored once, each row with the number of the task that made it as the last sort key.
     That lets a huge group of copies be cut too, without a shuffle to count them first.
     """
-    stored = materialize(frame.withColumn("_origin", F.spark_partition_id()))
+    stored = materialize(with_origin(frame))
     return ordered_groups(stored, keys, [*order, "_origin"])
 
 

@@ -1,11 +1,8 @@
 """Keeping tasks even when one key, or one small file, holds a large share of the work."""
 
-from __future__ import annotations
-
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +20,11 @@ _SKETCH_SIZES = (2_000, 1_000_000)
 # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 4
 
+# A stream brings many events per stay, so far fewer stays mark a placeholder patient. Their stays are copied
+# for every batch, hence to no more than a few tasks.
+_STREAMED_ROWS_PER_TABLE_ROW = 50
+_STREAM_TASKS = 8
+
 # Beyond this many files, a Spark job counts rows faster than reading footers one by one.
 _MAX_FOOTERS = 16
 _SMALL_TASK_BYTES = 16 << 20
@@ -39,68 +41,50 @@ def spread_join(
 ) -> DataFrame:
     """Join on equal `keys` and `where`, however unevenly `rows` are spread over the keys.
 
-    A side within the session's broadcast limit is left for Spark to broadcast; otherwise hot keys
-    are salted as `SaltedRows` describes. `how` is 'inner', 'left', 'left_semi' or, without `like`
-    and `where`, 'right'. The result has the columns of `rows`, then the table's other columns.
-    """
-    salted = SaltedRows.of(rows, keys, broadcast_side=rows if how == "right" else table, like=like)
-    return salted.join(table, how, where).rows
-
+    A side within the session's broadcast limit is left for Spark to broadcast. Otherwise the rows of a
+    hot or null key get a salt, and only a hot key's table rows are copied per salt. Adaptive execution
+    would not do alone: it goes by compressed bytes, and a million copies of one row take almost none.
 
-@dataclass(frozen=True)
-class SaltedRows:
-    """Rows ready for shuffle joins on `keys`; successive joins share one shuffle of the rows.
+    Hot keys are found in a sample of the rows, or of `like` if that has them and is cheaper to read. A
+    stream cannot be sampled, so there the values of the first key that crowd the table count as hot.
 
-    The rows of a hot or null key get a salt, and only a hot key's table rows are copied per salt.
-    Adaptive execution would not do alone: it goes by compressed bytes, and a million copies of one
-    row compress to almost nothing. `salts` maps each hot key's hash to its number of salts; with
-    None, the joins are plain ones.
+    `how` is 'inner', 'left', 'left_semi' or, without `like` and `where`, 'right'. The result has the
+    columns of `rows`, then the table's other columns, whose names must be new.
     """
-
-    frame: DataFrame
-    keys: Sequence[str]
-    salts: Mapping[int, int] | None = None
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], broadcast_side: DataFrame, like: DataFrame | None = None
-    ) -> SaltedRows:
-        """Find hot keys in a sample of the rows, or of `like` if that has them and is cheaper to read.
-
-        There is no need to if Spark will broadcast `broadcast_side`. A stream cannot be sampled, but
-        the size of its batches bounds what a task gets.
-        """
-        probe = rows if like is None else like
-        if rows.isStreaming or fits_broadcast(broadcast_side) or is_small(probe):
-            return cls(rows, keys)
-        salts = _salts_per_hot_key(probe, keys)
-        has_null_key = " OR ".join(f"{key} IS NULL" for key in keys)
+    probe, columns = rows if like is None else like, rows.columns
+    salted_keys = keys[:1] if rows.isStreaming else keys
+    others = [name for name in table.columns if name not in keys]
+    if fits_broadcast(rows if how == "right" else table):
+        salts = None
+    elif rows.isStreaming:
+        salts = _salts_per_hot_key(table, salted_keys, _STREAMED_ROWS_PER_TABLE_ROW)
+    else:
+        salts = None if is_small(probe) else _salts_per_hot_key(probe, salted_keys)
+
+    if salts is not None:
+        count, has_null_key = _salt_count(salts, salted_keys), " OR ".join(f"{key} IS NULL" for key in keys)
         # A row's input partition is the same when a lost task runs again, which a random salt is not.
-        salt = f"if({has_null_key}, spark_partition_id(), spark_partition_id() % {_salt_count(salts, keys)})"
-        return cls(rows.selectExpr("*", f"{salt} AS _salt"), keys, salts)
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows with the columns of every table joined so far."""
-        return self.frame if self.salts is None else self.frame.drop("_salt")
-
-    def join(self, table: DataFrame, how: str, where: str = "true") -> SaltedRows:
-        """Join a table that has the keys and otherwise only new column names."""
-        keys, others = list(self.keys), [name for name in table.columns if name not in self.keys]
-        if self.salts is not None:
-            table = table.selectExpr("*", f"explode(sequence(0, {_salt_count(self.salts, keys)} - 1)) AS _salt")
-            keys.append("_salt")
-        twin = {key: f"_table_{key}" for key in keys}
-        table = table.selectExpr(*(f"{key} AS {twin[key]}" for key in keys), *others)
-        condition = " AND ".join([*(f"{key} = {twin[key]}" for key in keys), f"({where})"])
-        joined, columns = self.frame.join(table, F.expr(condition), how), self.frame.columns
-        if how == "right":
-            columns = [f"{twin[name]} AS {name}" if name in twin else name for name in columns]
-            if self.salts:
-                # A hot key does have rows, so its copies that met none are not unmatched table rows.
-                is_cold = f"{_salt_count(self.salts, [twin[key] for key in self.keys])} = 1"
-                joined = joined.where(f"_salt IS NOT NULL OR {is_cold}")
-        return replace(self, frame=joined.selectExpr(*columns, *([] if how == "left_semi" else others)))
+        origin = "_origin" if "_origin" in columns else "spark_partition_id()"
+        rows = rows.selectExpr("*", f"if({has_null_key}, {origin}, {origin} % {count}) AS _salt")
+        table = table.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _salt")
+        keys = [*keys, "_salt"]
+    twin = {key: f"_table_{key}" for key in keys}
+    table = table.selectExpr(*(f"{key} AS {twin[key]}" for key in keys), *others)
+    joined = rows.join(table, F.expr(" AND ".join([*(f"{key} = {twin[key]}" for key in keys), f"({where})"])), how)
+    if how == "right":
+        columns = [f"{twin[name]} AS {name}" if name in twin else name for name in columns]
+        if salts:
+            # A hot key does have rows, so its copies that met none are not unmatched table rows.
+            joined = joined.where(f"_salt IS NOT NULL OR {_salt_count(salts, [twin[key] for key in salted_keys])} = 1")
+    return joined.selectExpr(*columns, *([] if how == "left_semi" else others))
+
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Note each row's present partition as `_origin`, for a chain of `spread_join`s to salt by.
+
+    Otherwise each join salts by where the last one put a row, and salts that once shared a task never part again.
+    """
+    return rows if "_origin" in rows.columns else rows.withColumn("_origin", F.spark_partition_id())
 
 
 def hot_rows(spark: SparkSession) -> int:
@@ -140,19 +124,21 @@ def _inputs(frame: DataFrame) -> list:
     return [leaves.apply(place) for place in range(leaves.size())]
 
 
-def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """A key is hot if it alone has more rows than a task's even share, so hot keys are fewer than tasks."""
+def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> dict[int, int]:
+    """A key is hot if its rows, times `weight`, exceed a task's even share. There are at most as many as tasks."""
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows(spark))
+    fraction = min(1.0, weight * _SAMPLES_PER_HOT_KEY / hot_rows(spark))
     least, most = _SKETCH_SIZES
-    counters = min(max(_COUNTERS_PER_TASK * tasks, least), most)
+    counters = min(max(_COUNTERS_PER_TASK * tasks * weight, least), most)
     top_keys = f"approx_top_k(xxhash64({', '.join(keys)}), {min(tasks, counters)}, {counters})"
     sample = rows.sample(fraction, seed=0).dropna(subset=list(keys))
     total, heaviest = sample.selectExpr("count(*)", top_keys).first()
-    per_task = max(hot_rows(spark) * fraction, total / tasks)
+    per_task = max(hot_rows(spark) * fraction, total / tasks) / weight
     return {
-        key: _SALTS_PER_TASK << math.ceil(math.log2(count / per_task)) for key, count in heaviest if count > per_task
+        key: _SALTS_PER_TASK << math.ceil(math.log2(min(count / per_task, tasks if weight == 1 else _STREAM_TASKS)))
+        for key, count in heaviest
+        if count > per_task
     }
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +13,7 @@ from wardlink.errors import ConfigurationError
 from wardlink.operators.census import census
 from wardlink.operators.sampling import PatientSample, first_rows_per_group
 from wardlink.plans.folder import BuildFolder
-from wardlink.plans.stages import STAGES, Stage, Workspace
+from wardlink.plans.stages import CLEAN, STAGES, Stage, Workspace
 from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import CORE_TABLES, MODALITIES, MODALITY_TABLES, NOTE_FILES, TABLES
 from wardlink.sources.tables import Sources
@@ -77,14 +77,15 @@ def build_cohort(
     if stop_after not in names:
         raise ConfigurationError(f"Stage must be one of {', '.join(names)}, not '{stop_after}'.")
     folder = BuildFolder(sources.spark, output_root, mode)
-    continued = folder.take_over() if resume else []
-    planned = continued or _runnable(sources)
+    continued = folder.take_over() if resume else None
+    planned = continued or runnable_stages(sources)
     stages = [stage for stage in STAGES[: names.index(stop_after) + 1] if stage.name in planned]
-    if not continued:
+    if continued is None:
         folder.begin(planned)
         for name in (name for stage in STAGES if stage not in stages for name in stage.publishes):
             folder.retract(name)
     if mode == "debug":
+        log.warning("This is a trial, cut to %s; mode 'full' builds from all rows.", limits)
         return run_stages(Workspace(trial_sources(sources, limits), folder, limits.reports), stages)
     return run_stages(Workspace(sources, folder), stages)
 
@@ -97,14 +98,24 @@ def run_stages(work: Workspace, stages: Sequence[Stage]) -> Build:
     """
     folder = work.folder
     counts = _restore_finished(folder, stages)
+    pending = stages[len(counts) :]
+    wide = [stage for stage in pending if stage.name in MODALITIES or stage is CLEAN]
     saving: dict[str, Future] = {}
-    finishing: dict[str, Future] = {}
-    with ThreadPoolExecutor(2 * len(stages)) as pool:
+    with ThreadPoolExecutor(2 * len(stages) + 1) as pool:
         start = partial(submit, folder.spark, pool, _after)
-        for stage in stages[len(counts) :]:
-            needed = [saving[name] for name in stage.follows if name in saving]
-            saving[stage.name] = start(needed, stage.save, work)
-            finishing[stage.name] = start(list(saving.values()), _finish, work, stage)
+        for stage in pending:
+            if stage is not CLEAN:
+                needed = [saving[name] for name in stage.follows if name in saving]
+                saving[stage.name] = start(needed, [], stage.save, work)
+        # Should one modality fail, so does this, and the stages before it widen the cohort by themselves.
+        widening = [start(list(saving.values()), [], work.widen_once)] if len(wide) > 1 else []
+        if CLEAN in pending:
+            saving[CLEAN.name] = start([*saving.values(), *widening], [], CLEAN.save, work)
+        saves = list(saving.values())
+        finishing = {
+            stage.name: start(saves[: place + 1], widening if stage in wide else [], _finish, work, stage)
+            for place, stage in enumerate(pending)
+        }
         counts.update((name, future.result()) for name, future in finishing.items())
     return Build(folder, [name for stage in stages for name in stage.publishes], counts)
 
@@ -143,7 +154,7 @@ def select_sources(
     return sources.replace(notes=notes.where(notes.note_file.isin(*note_files)))
 
 
-def _runnable(sources: Sources) -> list[str]:
+def runnable_stages(sources: Sources) -> list[str]:
     """The stages whose sources are there. A modality must be there whole or not at all."""
     available = sources.available(*TABLES)
     sources.require(*CORE_TABLES)
@@ -171,9 +182,11 @@ def _restore_finished(folder: BuildFolder, stages: Sequence[Stage]) -> dict[str,
     return counts
 
 
-def _after(prerequisites: Sequence[Future], action: Callable, *arguments):
+def _after(prerequisites: Sequence[Future], helpers: Sequence[Future], action: Callable, *arguments):
+    """Act once the prerequisites have succeeded and the helpers have ended either way."""
     for prerequisite in prerequisites:
         prerequisite.result()
+    wait(helpers)
     return action(*arguments)
 
 

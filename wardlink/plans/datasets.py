@@ -1,21 +1,22 @@
 """The final data set in the shapes that its users ask for."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlink.operators.clean import MODALITY_COLUMNS, clean_details, keep_linked
 from wardlink.operators.cohort import WINDOW_COLUMNS, index_cohort, labelled_cohort_stays, linkable_stays
-from wardlink.operators.cxr import match_images
+from wardlink.operators.events import as_events, note_links
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.outcomes import LABEL_COLUMNS
 from wardlink.operators.rollup import attach_rollups
-from wardlink.plans.modality_tables import ROLLUPS, linked_rows, stay_lists
+from wardlink.plans.modality_tables import ROLLUPS, stay_lists
 from wardlink.plans.stages import labelled_cohort
 from wardlink.sources import storage
 from wardlink.sources.csv_files import read_csv, write_csv
 from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import TABLES
-from wardlink.sources.scratch import materialize
-from wardlink.sources.scratch import scratch_folder
+from wardlink.sources.scratch import materialize, scratch_folder
+from wardlink.sources.tables import Sources
 
 _CLASS_SUMMARY = ("main_class", "coarse_classes", "fine_classes")
 _SHARED_LISTS = (
@@ -42,10 +43,7 @@ def admission_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = open_sources(spark, data_dir)
     described = (*_CLASS_SUMMARY, *LABEL_COLUMNS)
     index = StayIndex.of(labelled_cohort_stays(sources).select(*WINDOW_COLUMNS, *described))
-    linked = {modality: linked_rows(sources, index, modality) for modality in ("note", "ecg", "echo")}
-    # No count depends on the X-ray study list, so it is not read.
-    linked["cxr"] = match_images(sources["cxr_images"], index)
-    counts = [ROLLUPS[modality].counts_only(rows) for modality, rows in linked.items()]
+    counts = [ROLLUPS["note"].counts_only(note_links(sources, index)), _study_counts(sources, index)]
     counted = keep_linked(attach_rollups(index.stays, counts))
     return counted.selectExpr("hadm_id", "subject_id", *described, *MODALITY_COLUMNS)
 
@@ -60,3 +58,26 @@ def write_list_columns(
     lists = attach_rollups(index.stays, rollups).select("hadm_id", *_SHARED_LISTS)
     path = write_csv(lists, output_root or scratch_folder(spark), f"stay_lists_{mode}")
     return read_csv(spark, storage.literal(path), dict(lists.dtypes))
+
+
+def _study_counts(sources: Sources, index: StayIndex) -> DataFrame:
+    """The flags and counts of the study roll-ups. A study's note links or files are one weight, not rows."""
+    images, ecgs, echos, records = sources.require("cxr_images", "ecg_measurements", "echo_studies", "echo_records")
+    files = records.groupBy("study_id").agg(F.count("dicom_filepath").alias("files"))
+    weighted = (
+        as_events(images, "cxr", ["study_id", "nvl2(dicom_id, 1L, 0L) AS weight"])
+        .union(as_events(ecgs, "ecg", ["study_id", "nvl2(cart_id, greatest(size(note_links), 1), 0)"]))
+        .union(as_events(echos.join(files, "study_id", "left"), "echo", ["study_id", "coalesce(files, 0)"]))
+    )
+    totals = {"cxr": "cxr_image_count", "ecg": "ecg_count", "echo": "echo_dicom_count"}
+    return (
+        index.every_containing(weighted, "event_time")
+        .groupBy("hadm_id", "modality", "study_id")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("hadm_id")
+        .agg(
+            *(F.expr(f"max(if(modality = '{key}', 1, 0)) AS has_{key}") for key in totals),
+            *(F.expr(f"sum(if(modality = '{key}', weight, 0)) AS {name}") for key, name in totals.items()),
+            *(F.expr(f"count_if(modality = '{key}') AS {key}_study_count") for key in ("cxr", "echo")),
+        )
+    )

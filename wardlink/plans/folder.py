@@ -40,14 +40,14 @@ class BuildFolder:
         self._run_id = uuid.uuid4().hex
 
     def begin(self, stages: Sequence[str]) -> None:
-        """Claim the folder for a fresh run of these stages."""
+        """Claim the folder for a fresh run of these stages; of none, if they will be started one by one."""
         self._write_record("run", {"run_id": self._run_id, "stages": stages})
 
-    def take_over(self) -> list[str]:
-        """Continue the folder's last run and return the stages it set out to run; none if there was none."""
+    def take_over(self) -> list[str] | None:
+        """Continue the folder's last run and return the stages it set out to run; None if there was no run."""
         run = self._read_record("run")
-        if not run or not run["stages"]:
-            return []
+        if not run:
+            return None
         self._run_id = run["run_id"]
         return run["stages"]
 
@@ -66,10 +66,6 @@ class BuildFolder:
         self._tables[name] = write_table(frame, self._stage_root, name)
         return self._tables[name]
 
-    def provide(self, name: str, frame: DataFrame) -> None:
-        """Let a frame stand in for an earlier stage's table, when one stage runs by itself."""
-        self._tables[name] = frame
-
     def publish(self, name: str, frame: DataFrame) -> None:
         """Write a published table."""
         write_csv(frame, self.root, f"{name}_{self.mode}")
@@ -113,14 +109,7 @@ class BuildFolder:
         return csv_path(self.root, f"{name}_{self.mode}")
 
     def _read_record(self, name: str) -> dict | None:
-        path = storage.join(self._stage_root, f"{name}.json")
-        if not storage.exists(self.spark, path):
-            return None
-        try:
-            return json.loads(storage.first_line(self.spark, path) or "")
-        except json.JSONDecodeError:
-            # The run stopped in the middle of writing this record.
-            return None
+        return storage.read_json(self.spark, storage.join(self._stage_root, f"{name}.json"))
 
     def _write_record(self, name: str, record: dict) -> None:
         storage.write_line(self.spark, storage.join(self._stage_root, f"{name}.json"), json.dumps(record))

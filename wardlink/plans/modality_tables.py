@@ -14,9 +14,10 @@ from wardlink.operators.cxr import (
 from wardlink.operators.ecg import ECG_ROLLUP, ecg_details, ecg_readings, match_ecgs, per_note_link
 from wardlink.operators.echo import ECHO_ROLLUP, echo_details, match_echos, per_image_file
 from wardlink.operators.intervals import StayIndex
-from wardlink.operators.notes import CONTENT_COLUMNS, NOTE_ROLLUP, assign_notes
+from wardlink.operators.notes import CONTENT_COLUMNS, NOTE_ROLLUP, assign_notes, linked_notes_named
 from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import MODALITY_TABLES
+from wardlink.sources.scratch import materialize
 from wardlink.sources.tables import Sources
 
 ROLLUPS = {rollup.modality: rollup for rollup in (NOTE_ROLLUP, CXR_ROLLUP, ECG_ROLLUP, ECHO_ROLLUP)}
@@ -26,7 +27,7 @@ def linked_rows(sources: Sources, index: StayIndex, modality: str) -> DataFrame:
     """A modality's linked and enriched rows, at the grain that its lists and counts describe."""
     events, *details = sources.require(*MODALITY_TABLES[modality])
     if modality == "note":
-        return assign_notes(events, index)
+        return assign_notes(events.drop("text"), index)
     if modality == "cxr":
         return match_labelled_images(events, *details, index)
     if modality == "ecg":
@@ -49,7 +50,7 @@ def matched_cxr_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of each X-ray study taken during a cohort stay."""
     sources, index = _open(spark, data_dir)
     images, studies = sources.require("cxr_images", "cxr_studies")
-    return cxr_reports(study_visits(match_images(images, index)), studies, sources.report_root)
+    return cxr_reports(materialize(study_visits(match_images(images, index))), studies, sources.report_root)
 
 
 def matched_cxr_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +68,16 @@ def matched_ecg_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ECG taken during a cohort stay, with its waveform path and its linked notes' text."""
     sources, index = _open(spark, data_dir)
     ecgs, notes = sources.require("ecg_measurements", "notes")
-    return ecg_details(match_ecgs(ecgs, index), assign_notes(notes, index))
+    matched = materialize(match_ecgs(ecgs, index))
+    return ecg_details(matched, linked_notes_named(notes, per_note_link(matched), index))
 
 
 def matched_echo_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image file of the echo studies taken during a cohort stay, with the study's note."""
     sources, index = _open(spark, data_dir)
     studies, records, notes = sources.require("echo_studies", "echo_records", "notes")
-    return echo_details(match_echos(studies, index), records, assign_notes(notes, index))
+    matched = materialize(match_echos(studies, index))
+    return echo_details(matched, records, linked_notes_named(notes, matched, index))
 
 
 def rollup_notes(spark: SparkSession, data_dir: str) -> DataFrame:

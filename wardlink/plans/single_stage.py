@@ -1,68 +1,92 @@
 """Each stage as a job of its own: it publishes its tables, logs its counts and returns its main one.
 
-What a stage needs from earlier ones is computed but not published.
+Run in turn on one `output_root`, the jobs write what a full build writes. Each reads the tables that the earlier
+ones saved there, and voids the later ones. A modality may be left out; the label and cohort stages may not.
+Without a root, what a job cannot do without is computed first, but not published.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlink.operators.notes import assign_notes
+from wardlink.concurrency import map_concurrently
+from wardlink.errors import MissingInputError
 from wardlink.operators.rollup import attach_rollups
-from wardlink.plans import stages
-from wardlink.plans.build import run_stages
+from wardlink.plans.build import run_stages, runnable_stages
 from wardlink.plans.folder import BuildFolder
-from wardlink.plans.stages import Stage, Workspace
+from wardlink.plans.stages import CLEAN, COHORT, CXR, ECG, ECHO, LABELS, NOTE, STAGES, Stage, Workspace, labelled_cohort
 from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import CORE_TABLES
 
 
 def outcome_labels(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Every diagnosis with its title and its admission's death and readmission labels."""
-    work = _workspace(spark, data_dir, output_root, *stages.LABELS.reads)
-    return run_stages(work, [stages.LABELS]).folder["labels_details"]
+    return _run(spark, data_dir, output_root, LABELS)["labels_details"]
 
 
 def disease_cohort(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The labelled diagnoses that fall in a coarse class, with their coarse and fine classes."""
-    work = _workspace(spark, data_dir, output_root, *CORE_TABLES)
-    stages.LABELS.save(work)
-    return run_stages(work, [stages.COHORT]).folder["cohort"]
+    return _run(spark, data_dir, output_root, COHORT)["cohort"]
 
 
 def link_notes(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The cohort with the ids, types, times and number of each stay's notes."""
-    return _link(spark, data_dir, output_root, stages.NOTE)
+    return _link(spark, data_dir, output_root, NOTE)
 
 
 def link_cxr(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The cohort with each stay's X-ray studies, images, paths and findings."""
-    return _link(spark, data_dir, output_root, stages.CXR)
+    return _link(spark, data_dir, output_root, CXR)
 
 
 def link_ecg(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The cohort with each stay's ECG measures, statements, waveform paths and note links."""
-    return _link(spark, data_dir, output_root, stages.ECG, quotes_notes=True)
+    return _link(spark, data_dir, output_root, ECG)
 
 
 def link_echo(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The cohort with each stay's echo studies, their notes and their image files."""
-    return _link(spark, data_dir, output_root, stages.ECHO, quotes_notes=True)
-
-
-def _workspace(spark: SparkSession, data_dir: str, output_root: str | None, *needed: str) -> Workspace:
-    sources = open_sources(spark, data_dir)
-    sources.require(*needed)
-    folder = BuildFolder(spark, output_root)
-    # The folder's tables no longer come from one run, so no build may be resumed from them.
-    folder.begin([])
-    return Workspace(sources, folder)
-
-
-def _link(
-    spark: SparkSession, data_dir: str, output_root: str | None, stage: Stage, quotes_notes: bool = False
-) -> DataFrame:
-    work = _workspace(spark, data_dir, output_root, *CORE_TABLES, *stage.reads)
-    stages.COHORT.save_cohort(work, stages.labelled_cohort(work.sources))
-    if quotes_notes and "notes" in work.sources:
-        work.folder.provide("note_content", assign_notes(work.sources["notes"], work.index()))
-    folder = run_stages(work, [stage]).folder
+    return _link(spark, data_dir, output_root, ECHO)
+
+
+def clean_cohort(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The final labels: the cohort rows whose stay has any of the modalities linked so far."""
+    return _run(spark, data_dir, output_root, CLEAN)["clean_labels"]
+
+
+def _link(spark: SparkSession, data_dir: str, output_root: str | None, stage: Stage) -> DataFrame:
+    folder = _run(spark, data_dir, output_root, stage)
     return attach_rollups(folder["cohort"], [folder[f"{stage.name}_rollup"]])
+
+
+def _run(spark: SparkSession, data_dir: str, output_root: str | None, stage: Stage) -> BuildFolder:
+    work = Workspace(open_sources(spark, data_dir), BuildFolder(spark, output_root))
+    if stage is LABELS:
+        work.sources.require(*stage.reads)
+        work.folder.begin([])
+    elif output_root is None:
+        work.sources.require(*dict.fromkeys((*CORE_TABLES, *stage.reads)))
+        _compute_earlier(work, stage)
+    else:
+        _restore_earlier(work.folder, stage)
+        work.sources.require(*stage.reads)
+        work.folder.reopen(stage.name)
+    return run_stages(work, [stage]).folder
+
+
+def _restore_earlier(folder: BuildFolder, stage: Stage) -> None:
+    folder.take_over()
+    for earlier in STAGES[: STAGES.index(stage)]:
+        if folder.restore(earlier.name, earlier.publishes) is None and earlier in (LABELS, COHORT):
+            raise MissingInputError(
+                f"Stage table '{earlier.saves[0]}' is missing from {folder.root}; run stage '{earlier.name}' first."
+            )
+
+
+def _compute_earlier(work: Workspace, stage: Stage) -> None:
+    if stage is COHORT:
+        LABELS.save(work)
+        return
+    COHORT.save_cohort(work, labelled_cohort(work.sources))
+    if stage is CLEAN:
+        runnable = runnable_stages(work.sources)
+        modalities = [modality for modality in (NOTE, CXR, ECG, ECHO) if modality.name in runnable]
+        map_concurrently(work.sources.spark, lambda modality: modality.save(work), modalities)

@@ -1,13 +1,14 @@
 """The seven stages of the build.
 
 A stage first saves typed tables and then publishes CSV tables from them. Each modality is matched
-against the narrow table of stays and rolled up per stay, independently of the others; the wide
-per-diagnosis tables exist only on their way out to CSV.
+against the narrow table of stays and rolled up per stay, independently of the others; the
+roll-ups are then put on the diagnosis rows once, for all the wide tables.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +25,7 @@ from wardlink.operators.cxr import (
 from wardlink.operators.ecg import ECG_ROLLUP, ecg_details, ecg_readings, match_ecgs, per_note_link
 from wardlink.operators.echo import ECHO_ROLLUP, echo_details, match_echos, per_image_file
 from wardlink.operators.intervals import StayIndex
-from wardlink.operators.notes import CONTENT_COLUMNS, NOTE_ROLLUP, assign_notes
+from wardlink.operators.notes import CONTENT_COLUMNS, NOTE_ROLLUP, assign_notes, linked_notes_named, notes_named
 from wardlink.operators.outcomes import ANCHOR_COLUMNS, label_admissions, label_diagnoses
 from wardlink.operators.rollup import attach_rollups
 from wardlink.plans.folder import BuildFolder
@@ -41,14 +42,17 @@ class Workspace:
     folder: BuildFolder
     max_reports: int | None = None
 
+    @cached_property
     def index(self) -> StayIndex:
         """The cohort's stays, ready to be matched with events."""
         return StayIndex(self.folder["stays"])
 
-    def note_content(self) -> DataFrame:
-        """This run's linked notes; none at a site without notes."""
+    def notes_named_by(self, studies: DataFrame) -> DataFrame:
+        """The linked notes that studies name: the note stage's if it has run, and none at a site without notes."""
         if "note_content" in self.folder:
-            return self.folder["note_content"]
+            return notes_named(self.folder["note_content"], studies)
+        if "notes" in self.sources:
+            return linked_notes_named(self.sources["notes"], studies, self.index)
         return empty_table(self.sources.spark, TABLES["notes"])
 
     def widened_cohort(self, through: str = MODALITIES[-1]) -> DataFrame:
@@ -57,8 +61,15 @@ class Workspace:
         Each list is encoded before it is copied onto all diagnoses of its stay, not after.
         """
         names = (f"{modality}_rollup" for modality in MODALITIES[: MODALITIES.index(through) + 1])
-        rollups = [as_cells(self.folder[name]) for name in names if name in self.folder]
-        return attach_rollups(self.folder["cohort"], rollups)
+        cohort, rollups = self.folder["cohort"], [self.folder[name] for name in names if name in self.folder]
+        if "widened_cohort" not in self.folder:
+            return attach_rollups(cohort, [as_cells(rollup) for rollup in rollups])
+        columns = dict.fromkeys(name for table in (cohort, *rollups) for name in table.columns)
+        return self.folder["widened_cohort"].selectExpr(*columns)
+
+    def widen_once(self) -> None:
+        """Store the cohort with all roll-ups, so that each wide table is a mere selection of its columns."""
+        self.folder.save("widened_cohort", self.widened_cohort())
 
 
 @dataclass(frozen=True)
@@ -138,7 +149,7 @@ class NoteStage(Stage):
     publishes = ("note_content", "with_note")
 
     def save(self, work: Workspace) -> None:
-        linked = assign_notes(work.sources["notes"], work.index()).select(*CONTENT_COLUMNS)
+        linked = assign_notes(work.sources["notes"], work.index).select(*CONTENT_COLUMNS)
         content = work.folder.save("note_content", linked)
         work.folder.save("note_rollup", NOTE_ROLLUP.with_lists(content))
 
@@ -158,7 +169,7 @@ class CxrStage(Stage):
     publishes = ("cxr_reports", "cxr_metadata", "with_cxr")
 
     def save(self, work: Workspace) -> None:
-        images = match_labelled_images(*work.sources.require(*self.reads), work.index())
+        images = match_labelled_images(*work.sources.require(*self.reads), work.index)
         matched = work.folder.save("cxr_matches", images)
         work.folder.save("cxr_rollup", CXR_ROLLUP.with_lists(matched))
 
@@ -184,14 +195,14 @@ class EcgStage(Stage):
     publishes = ("ecg_measurements", "ecg_details", "with_ecg")
 
     def save(self, work: Workspace) -> None:
-        matched = work.folder.save("ecg_matches", match_ecgs(work.sources["ecg_measurements"], work.index()))
+        matched = work.folder.save("ecg_matches", match_ecgs(work.sources["ecg_measurements"], work.index))
         work.folder.save("ecg_rollup", ECG_ROLLUP.with_lists(per_note_link(matched)))
 
     def publication(self, work: Workspace) -> Publication:
         matched = work.folder["ecg_matches"]
         tables = {
             "ecg_measurements": ecg_readings(matched),
-            "ecg_details": ecg_details(matched, work.note_content()),
+            "ecg_details": ecg_details(matched, work.notes_named_by(per_note_link(matched))),
             "with_ecg": work.widened_cohort(self.name),
         }
         return Publication(tables, [_size(matched, "matched")])
@@ -207,17 +218,18 @@ class EchoStage(Stage):
     publishes = ("echo_details", "with_all")
 
     def save(self, work: Workspace) -> None:
-        matched = work.folder.save("echo_matches", match_echos(work.sources["echo_studies"], work.index()))
+        matched = work.folder.save("echo_matches", match_echos(work.sources["echo_studies"], work.index))
         files = per_image_file(matched, work.sources["echo_records"])
         work.folder.save("echo_rollup", ECHO_ROLLUP.with_lists(files))
 
     def publication(self, work: Workspace) -> Publication:
         matched, records = work.folder["echo_matches"], work.sources["echo_records"]
         tables = {
-            "echo_details": echo_details(matched, records, work.note_content()),
+            "echo_details": echo_details(matched, records, work.notes_named_by(matched)),
             "with_all": work.widened_cohort(self.name),
         }
-        files = per_image_file(matched, records).selectExpr("count(DISTINCT dicom_filepath) AS distinct_files")
+        paths = work.folder["echo_rollup"].selectExpr("explode(matched_echo_dicom_paths) AS path")
+        files = paths.selectExpr("count(DISTINCT path) AS distinct_files")
         return Publication(tables, [_size(matched, "matched"), files])
 
 

@@ -21,7 +21,7 @@ def quarantine_unlinked_events(
     """Store every event that links to no cohort stay, split by modality and reason."""
     sources = open_sources(spark, data_dir)
     index = index_cohort(sources)
-    notes = as_events(with_assignment(sources["notes"], index).where("linked_by IS NULL"), "note")
+    notes = as_events(with_assignment(sources["notes"].drop("text"), index).where("linked_by IS NULL"), "note")
     studies = (
         index.first_containing(all_events(sources, STUDY_MODALITIES), "event_time")
         .where("containing_hadm_id IS NULL")
@@ -47,7 +47,7 @@ def note_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                          WHEN hadm_id = assigned_hadm_id THEN 'confirmed'
                          ELSE 'overwritten' END"""
     return (
-        with_assignment(sources["notes"], index_cohort(sources))
+        with_assignment(sources["notes"].drop("text"), index_cohort(sources))
         .groupBy("note_file", F.expr(f"{assignment} AS assignment"))
         .agg(F.expr("count(*) AS note_rows"), F.expr("count(DISTINCT subject_id) AS patient_count"))
         .selectExpr("*", "note_rows / sum(note_rows) OVER (PARTITION BY note_file) AS share")
@@ -66,7 +66,7 @@ def note_link_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(match_echos(echos, index).selectExpr("'echo' AS modality", *mention))
     )
     placements = materialize(
-        with_assignment(notes.where("note_id IS NOT NULL"), index)
+        with_assignment(notes.drop("text").where("note_id IS NOT NULL"), index)
         .selectExpr("note_id", "assigned_hadm_id AS hadm_id")
         .distinct()
     )

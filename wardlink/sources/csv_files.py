@@ -41,8 +41,8 @@ def read_csv(
     if not layouts:
         raise MissingInputError(f"No CSV file with a header matches {', '.join(patterns)}.")
     scans = [
-        _scan(spark, header, files, columns, multiline, tuple(null_tokens))
-        for header, files in layouts.items()
+        _scan(spark, first_line, files, columns, multiline, tuple(null_tokens))
+        for first_line, files in layouts.items()
     ]
     return reduce(DataFrame.unionByName, scans)
 
@@ -80,30 +80,33 @@ def csv_path(root: str, name: str, compress: bool = True) -> str:
 
 def read_header(spark: SparkSession, path: str) -> Header:
     """The column names in a file's first line; none for an empty file."""
-    line = storage.first_line(spark, path) or ""
-    return tuple(next(csv.reader([line.removeprefix("\ufeff")]), ()))
+    return _header(storage.first_line(spark, path))
 
 
-def _files_by_header(spark: SparkSession, patterns: Sequence[str]) -> dict[Header, list[str]]:
+def _header(first_line: str | None) -> Header:
+    return tuple(next(csv.reader([(first_line or "").removeprefix("\ufeff")]), ()))
+
+
+def _files_by_header(spark: SparkSession, patterns: Sequence[str]) -> dict[str, list[str]]:
     files = sorted({path for pattern in patterns for path in storage.data_files(spark, pattern)})
     layouts = defaultdict(list)
-    for path, header in zip(files, map_concurrently(spark, partial(read_header, spark), files)):
-        if header:
-            layouts[header].append(path)
+    for path, first_line in zip(files, map_concurrently(spark, partial(storage.first_line, spark), files)):
+        if _header(first_line):
+            layouts[first_line].append(path)
     return layouts
 
 
 def _scan(
     spark: SparkSession,
-    header: Header,
+    first_line: str,
     files: Sequence[str],
     columns: Columns,
     multiline: bool,
     null_tokens: Sequence[str],
 ) -> DataFrame:
-    """One scan over all files that share a header."""
+    """One scan over all files that share a header and its line end."""
     fields, cells = [], {}
-    for position, name in enumerate(header):
+    for position, name in enumerate(_header(first_line)):
         if not _spelling(name) or _spelling(name) in cells:
             name = f"_unused_{position}"
         fields.append(StructField(name, StringType()))
@@ -129,6 +132,8 @@ def _scan(
         # Left at its default, this character is NUL, which then vanishes from quoted cells.
         charToEscapeQuoteEscaping='"',
         multiLine=multiline,
+        # A line end that Spark has to detect is also turned into LF inside quoted cells; a stated one is not.
+        lineSep=(first_line[len(first_line.rstrip("\r\n")) :] or None) if multiline else None,
     )
     return text.selectExpr(*(f"{value_of(name, kind)} AS {name}" for name, kind in columns.items()))
 

@@ -5,6 +5,7 @@ as Parquet for the stages that read it.
 """
 
 import logging
+import posixpath
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -54,6 +55,8 @@ LAYOUT = {
 REPORT_FOLDER = "cxr"
 
 _CORE_LISTS = ("patients", "admissions", "diagnoses", "icd_titles", "icustays")
+# These hold only ids and file paths, so no cell has a line break and a plain file can be split over tasks.
+_PATH_LISTS = ("cxr_studies", "cxr_files", "ecg_files", "echo_records")
 _TIERS = ("coarse", "fine")
 _STUDY = {"subject_id": "bigint", "study_id": "bigint"}
 
@@ -91,13 +94,12 @@ def read_note_files(spark: SparkSession, patterns: Mapping[str, str]) -> DataFra
 
 
 def read_class_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The class lists from one file per tier; a line's place in its file is its priority."""
+    """The class lists from a file per tier, or a folder of parts in the order of their names; earlier lines win."""
     columns = columns_of("disease_classes", without=("line_no", "tier"))
+    # A multi-line CSV file is read by one task from top to bottom, so within a file these ids follow it.
+    place = F.struct(F.input_file_name(), F.monotonically_increasing_id())
     tiers = [
-        # A multi-line CSV file is read by one task from top to bottom, so these ids follow it.
-        read_csv(spark, path, columns).withColumns(
-            {"tier": F.lit(tier), "place": F.monotonically_increasing_id()}
-        )
+        read_csv(spark, path, columns).withColumns({"tier": F.lit(tier), "place": place})
         for tier, path in paths.items()
     ]
     line_no = F.row_number().over(Window.orderBy("tier", "place")).cast("bigint")
@@ -105,6 +107,11 @@ def read_class_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
     return classes.select(*TABLES["disease_classes"])
 
 
+def read_class_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The class lists from a folder of their own, under the names that they have in a delivery."""
+    return _Delivery(spark, folder, {tier: posixpath.basename(LAYOUT[tier]) for tier in _TIERS}).load("disease_classes")
+
+
 def load_note_files(
     spark: SparkSession, patterns: Mapping[str, str], output_root: str | None = None
 ) -> DataFrame:
@@ -160,7 +167,7 @@ class _Delivery:
         return storage.literal(matches[0])
 
     def _read(self, name: str, columns: Columns) -> DataFrame:
-        return read_csv(self.spark, self.locate(name), columns)
+        return read_csv(self.spark, self.locate(name), columns, multiline=name not in _PATH_LISTS)
 
     def _disease_classes(self) -> DataFrame:
         return materialize(read_class_files(self.spark, {tier: self.locate(tier) for tier in _TIERS}))

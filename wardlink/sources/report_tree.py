@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.functions.text import decoded_report
-from wardlink.operators.skew import is_small
+from wardlink.operators.skew import is_small, spread_join
 from wardlink.sources import storage
+from wardlink.sources.scratch import materialize
 
 # Object stores answer slowly but in parallel, so each task keeps several reads in flight.
 READS_IN_FLIGHT = 16
@@ -18,19 +19,20 @@ _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)|[\\\x00]"
 def attach_report_text(studies: DataFrame, report_root: str | None) -> DataFrame:
     """Add `read_status` and `report_text` to rows that name a report in `report_path`.
 
-    With a root, the executors open just the named files; the tree is never listed, so its size does
+    With a root, the executors open each named file once; the tree is never listed, so its size does
     not matter. Without one, the rows carry their file's bytes in `report_file`. The status is
     `no_path`, `missing`, `empty`, `bad_encoding` or `ok`, and only `ok` comes with text.
     """
     if report_root is not None:
         spark = studies.sparkSession
         read_files = _file_reader(storage.qualified(spark, report_root))
-        safe_path = F.expr(f"CASE WHEN NOT report_path RLIKE r'{_UNSAFE_PATH}' THEN report_path END")
+        paths = studies.select("report_path").where(f"NOT report_path RLIKE r'{_UNSAFE_PATH}'").distinct()
         # The rows are few bytes each but cost a file read, so size alone would give too few tasks.
         tasks = spark.sparkContext.defaultParallelism
         if not is_small(studies):
             tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        studies = studies.repartition(tasks).withColumn("report_file", read_files(safe_path))
+        files = materialize(paths.repartition(tasks).withColumn("report_file", read_files("report_path")))
+        studies = spread_join(studies.drop("report_file"), files, ["report_path"], "left")
     text = f"CASE WHEN report_path <> '' THEN {decoded_report('report_file')} END"
     status = """CASE WHEN report_path IS NULL OR report_path = '' THEN 'no_path'
                      WHEN report_file IS NULL THEN 'missing'

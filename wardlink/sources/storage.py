@@ -1,5 +1,6 @@
 """Small metadata operations on whichever file system Spark is configured to reach."""
 
+import json
 import posixpath
 import re
 import uuid
@@ -66,7 +67,7 @@ def data_files(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a plain or compressed UTF-8 file; None if the file is empty."""
+    """The first line of a plain or compressed UTF-8 file, with its line end; None if the file is empty."""
     filesystem, location = _resolve(spark, path)
     codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec = codecs(filesystem.getConf()).getCodec(location)
@@ -74,12 +75,31 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     try:
         if codec:
             stream = codec.createInputStream(stream)
-        characters = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
-        return _java_class(spark, "java.io.BufferedReader")(characters).readLine()
+        scanner = _java_class(spark, "java.util.Scanner")(stream, "UTF-8")
+        line = scanner.findWithinHorizon(r"[^\r\n]*+(?:\r\n?|\n)?", 0)
+        if failure := scanner.ioException():
+            raise OSError(f"Cannot read {path}: {failure.getMessage()}")
+        return line or None
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict | list | None:
+    """The value in a one-line file; None if the file is not there, or its writer stopped halfway."""
+    if not exists(spark, path):
+        return None
+    try:
+        return json.loads(first_line(spark, path) or "")
+    except json.JSONDecodeError:
+        return None
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def parquet_rows(spark: SparkSession, uri: str) -> int:
     """The number of rows that the footer of a Parquet file states."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(_java_class(spark, "java.net.URI")(uri))

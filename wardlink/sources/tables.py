@@ -10,7 +10,7 @@ from wardlink.concurrency import map_concurrently
 from wardlink.errors import MissingInputError
 from wardlink.sources import storage
 from wardlink.sources.schemas import OPTIONAL_COLUMNS, TABLES, Columns
-from wardlink.sources.scratch import scratch_folder
+from wardlink.sources.scratch import lasting_scratch, scratch_folder
 
 
 class Sources:
@@ -76,7 +76,9 @@ class Sources:
 
     def _open(self, name: str) -> DataFrame | None:
         if name not in self._opened:
-            table = self._opener(name)
+            # The table is remembered, so whatever it stores must outlast the job step that first asks for it.
+            with lasting_scratch():
+                table = self._opener(name)
             self._opened[name] = None if table is None else conform(table, name)
         return self._opened[name]
 
