@@ -8,18 +8,20 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparison import assert_same_rows, run_sql
-from tests.ward import at, frame_of, messy_ward, rows_of, write_tables
+from tests.comparison import run_sql
+from tests.ward import at, frame, frame_of, messy_ward, rows_of, write_tables
 from wardlink.concurrency import map_concurrently
 from wardlink.definitions import with_dependencies
 from wardlink.models.class_effects import adjusted_odds_ratios, mortality_hazard_ratios
-from wardlink.models.cross_fitting import area_under_roc
+from wardlink.models.cross_fitting import area_under_roc, cross_fit_logistic
+from wardlink.models.features import vectorize, with_background
 from wardlink.models.matching import compare_matched, echo_matched_comparison
 from wardlink.models.newton import maximize
 from wardlink.models.phenotypes import ecg_phenotype_clusters
 from wardlink.models.risk import early_mortality_model, mortality_risk_model, readmission_risk_model
 from wardlink.models.text import note_class_model, report_finding_model
 from wardlink.models.weighting import FACTORS, rake, reweight_clean_stays
+from wardlink.sources.tables import Sources
 
 STAYS = with_dependencies("""
 -- uses: cohort_stays, admission_gaps, link_events
@@ -106,15 +108,44 @@ def test_raking_equals_reweighting_stay_by_stay(spark, folder):
     assert weights == pytest.approx({stay["hadm_id"]: stay["weight"] for stay in clean})
 
 
-def test_raking_a_large_cross_table_on_the_cluster_gives_the_same(spark):
+def test_raking_takes_null_as_a_level_and_skips_unsampled_ones(spark):
     population = frame_of(
         spark,
         kind=["a", "a", "b", None, None, "unsampled", "b"],
         size=[1, 2, 1, 2, 1, 1, 1],
         is_sampled=[True, True, True, True, False, False, False],
     )
-    in_memory, on_cluster = (rake(population, "is_sampled", ["kind", "size"], 2, cells) for cells in (100, 2))
-    assert_same_rows(on_cluster, in_memory)
+    # By kind the weights become 1, 1, 2 and 2; size 1 then has 3 of its 5, and size 2 has 3 of its 2.
+    raked = rake(population, "is_sampled", ["kind", "size"], sweeps=1)
+    weights = {(kind, size): weight for kind, size, _, weight in rows_of(raked)}
+    assert weights == pytest.approx({("a", 1): 5 / 3, ("a", 2): 2 / 3, ("b", 1): 10 / 3, (None, 2): 4 / 3})
+
+
+def test_a_fit_that_runs_out_of_iterations_warns(spark, messy_dir, caplog):
+    rows = spark.range(200).selectExpr("int(id % 2) AS fold", "int(id % 7 + id / 50 > 5) AS label", "id / 50 AS x")
+    with caplog.at_level(logging.WARNING):
+        cross_fit_logistic(vectorize(rows, ["fold", "label"], ["x"], ["array('tag')"]), "label", 1.0, max_iterations=1)
+        ecg_phenotype_clusters(spark, messy_dir, max_iterations=1)
+    assert "for fold 0 has not converged" in caplog.text and "clusters have not converged" in caplog.text
+
+
+def test_a_later_icu_entry_of_an_earlier_admission_is_no_feature(spark):
+    admissions = [
+        {"hadm_id": 1, "subject_id": 1, "admittime": at("01-01"), "dischtime": at("01-30")},
+        {"hadm_id": 2, "subject_id": 1, "admittime": at("01-02"), "dischtime": at("01-05")},
+        {"hadm_id": 3, "subject_id": 1, "admittime": at("02-01"), "dischtime": at("02-02")},
+        {"hadm_id": 4, "subject_id": 1, "admittime": at("01-02").replace(year=2151)},
+    ]
+
+    def background(*entries) -> list[tuple]:
+        icustays = [{"hadm_id": 1, "intime": entry} for entry in entries]
+        tables = {"admissions": admissions, "patients": [], "icustays": icustays}
+        sources = Sources.from_frames(spark, **{name: frame(spark, name, rows) for name, rows in tables.items()})
+        return rows_of(with_background(sources["admissions"], sources))
+
+    without = background()
+    assert [old == new for old, new in zip(without, background(at("01-20")))] == [True, True, False, True]
+    assert background(None) == without
 
 
 def test_area_under_roc_counts_ties_as_half(spark, small_slices):

@@ -22,16 +22,16 @@ log = logging.getLogger(__name__)
 FOLDS = (0, 1)
 FOLD = "CAST(pmod(subject_id, 2) AS int) AS fold"
 
-_MAX_ITERATIONS = 30
 _TOLERANCE = 1e-4
 
 
-def cross_fit_logistic(rows: DataFrame, label: str, prior_precision: float) -> DataFrame:
+def cross_fit_logistic(rows: DataFrame, label: str, prior_precision: float, max_iterations: int = 100) -> DataFrame:
     """Add `probability` of a 0/1 `label` to stored rows with `fold` and `features`.
 
     Rows with a null label are scored but not learned from. The ridge penalty is a fixed prior, so
     its pull fades as the data grows; it assumes features of about unit scale. A fold that lacks
-    either label predicts its mean, or 0.5 if it has no labelled row.
+    either label predicts its mean, or 0.5 if it has no labelled row. A fit that uses up `max_iterations`
+    goes on with a warning.
     """
     labelled = rows.where(f"{label} IS NOT NULL")
     summary = labelled.groupBy("fold").agg(F.count("*"), F.avg(label)).collect()
@@ -46,12 +46,15 @@ def cross_fit_logistic(rows: DataFrame, label: str, prior_precision: float) -> D
             labelCol=label,
             regParam=prior_precision / size,
             standardization=False,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=max_iterations,
             tol=_TOLERANCE,
             predictionCol="",
             rawPredictionCol="",
         )
-        scored = learner.fit(labelled.where(f"fold <> {fold}")).transform(held_out)
+        model = learner.fit(labelled.where(f"fold <> {fold}"))
+        if model.summary.totalIterations >= max_iterations:
+            log.warning("The model of %s for fold %s has not converged in %s iterations.", label, fold, max_iterations)
+        scored = model.transform(held_out)
         return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
     return reduce(DataFrame.unionByName, map_concurrently(rows.sparkSession, score, FOLDS))

@@ -33,7 +33,7 @@ CLASS_TAGS = ("array('main:' || main_class)", "coarse_classes", "fine_classes")
 
 def with_background(stays: DataFrame, sources: Sources) -> DataFrame:
     """Add what `ADMISSION_NUMBERS` and `ADMISSION_TAGS` read: the person and their earlier stays."""
-    history = earlier_hospital_use(*sources.require("admissions", "icustays"))
+    history = earlier_hospital_use(*sources.require("admissions", "icustays"), icu_from_entry=True)
     return with_demographics(stays.join(history, STAY_KEY), sources)
 
 

@@ -1,5 +1,7 @@
 """Types of ECG found without labels."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from wardlink.functions.measures import usable
 from wardlink.sources.inputs import open_sources
 from wardlink.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _FEATURES = {
     "rr_interval": usable("rr_interval"),
     "qrs_ms": f"{usable('qrs_end')} - {usable('qrs_onset')}",
@@ -19,12 +23,16 @@ _FEATURES = {
 
 # K-means can settle in a poor split, so the tightest of several starts is kept.
 _SEEDS = (1, 2, 3)
-_MAX_ITERATIONS = 50
 _TOLERANCE = 5e-3
 
 
-def ecg_phenotype_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Every fully measured ECG with its k-means cluster by beat interval, QRS, QT and axis."""
+def ecg_phenotype_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 4, max_iterations: int = 50
+) -> DataFrame:
+    """Every fully measured ECG with its k-means cluster by beat interval, QRS, QT and axis.
+
+    If the best fit used up `max_iterations`, it is kept with a warning.
+    """
     ecgs = open_sources(spark, data_dir)["ecg_measurements"]
     features = (f"{value} AS {name}" for name, value in _FEATURES.items())
     measured = materialize(ecgs.selectExpr("study_id", *features).dropna().distinct())
@@ -37,9 +45,11 @@ def ecg_phenotype_clusters(spark: SparkSession, data_dir: str, clusters: int = 4
     points = measured.withColumn("features", array_to_vector(F.expr(f"array({', '.join(standardized)})")))
 
     def fit(seed: int):
-        return KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
+        return KMeans(k=clusters, seed=seed, maxIter=max_iterations, tol=_TOLERANCE).fit(points)
 
     tightest = min(map_concurrently(spark, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
+    if tightest.summary.numIter >= max_iterations:
+        log.warning("The ECG clusters have not converged in %s iterations.", max_iterations)
     assigned = tightest.transform(points)
     lowest_ids = dict(assigned.groupBy("prediction").agg(F.min("study_id")).collect())
     cluster_no = F.array_position(F.lit(sorted(lowest_ids, key=lowest_ids.get)), F.col("prediction")) - 1

@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,8 @@ from wardlink.sources.scratch import materialize
 
 FACTORS = ("main_class", "admission_type", "had_icu")
 
-# A cross-table up to this size is balanced in memory; a larger one stays on the cluster.
-MAX_LOCAL_CELLS = 100_000
+# Storing the cross-table this often keeps the plans short.
+_SWEEPS_PER_TABLE = 2
 
 
 def reweight_clean_stays(spark: SparkSession, data_dir: str, sweeps: int = 20) -> DataFrame:
@@ -30,50 +28,21 @@ def reweight_clean_stays(spark: SparkSession, data_dir: str, sweeps: int = 20) -
     return weighted.selectExpr("hadm_id", *FACTORS, "weight AS stay_weight")
 
 
-def rake(
-    population: DataFrame,
-    is_sampled: str,
-    factors: Sequence[str],
-    sweeps: int,
-    max_local_cells: int = MAX_LOCAL_CELLS,
-) -> DataFrame:
+def rake(population: DataFrame, is_sampled: str, factors: Sequence[str], sweeps: int) -> DataFrame:
     """The sampled rows with a `weight` from iterative proportional fitting; null is a level too.
 
     Rows with the same levels always have the same weight, so the sweeps run on the cross-table.
     """
     cells = population.groupBy(*factors).agg(
-        F.expr("count(*) AS target"), F.expr(f"count_if({is_sampled}) AS sampled")
+        F.expr("count(*) AS target"), F.expr(f"count_if({is_sampled}) AS sampled"), F.lit(1.0).alias("weight")
     )
-    head = cells.limit(max_local_cells + 1).toArrow()
-    if head.num_rows <= max_local_cells:
-        weights = population.sparkSession.createDataFrame(_rake_in_memory(head, factors, sweeps))
-    else:
-        weights = _rake_on_cluster(cells, factors, sweeps)
+    for sweep in range(1, sweeps + 1):
+        for factor in factors:
+            level = f"OVER (PARTITION BY {factor})"
+            ratio = f"try_divide(sum(target) {level}, sum(weight * sampled) {level})"
+            cells = cells.withColumn("weight", F.expr(f"if(sampled > 0, weight * {ratio}, weight)"))
+        if sweep % _SWEEPS_PER_TABLE == 0 or sweep == sweeps:
+            cells = materialize(cells)
     levels = f"struct({', '.join(factors)}) AS levels"
     sampled = population.where(is_sampled).selectExpr("*", levels)
-    return spread_join(sampled, weights.selectExpr(levels, "weight"), ["levels"]).drop("levels")
-
-
-def _rake_in_memory(cells: pa.Table, factors: Sequence[str], sweeps: int) -> pa.Table:
-    target, sampled = cells["target"].to_numpy(), cells["sampled"].to_numpy()
-    levels = [
-        cells[factor].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-        for factor in factors
-    ]
-    weight = np.ones(cells.num_rows)
-    for level in levels * sweeps:
-        wanted, reached = np.bincount(level, target)[level], np.bincount(level, weight * sampled)[level]
-        weight *= np.divide(wanted, reached, out=np.ones_like(weight), where=sampled > 0)
-    return cells.append_column("weight", pa.array(weight))
-
-
-def _rake_on_cluster(cells: DataFrame, factors: Sequence[str], sweeps: int) -> DataFrame:
-    cells = materialize(cells.withColumn("weight", F.lit(1.0)))
-    for factor in list(factors) * sweeps:
-        ratios = cells.groupBy(F.col(factor).alias("level")).agg(
-            F.expr("try_divide(sum(target), sum(weight * sampled)) AS ratio")
-        )
-        scaled = cells.join(ratios, F.expr(f"{factor} <=> level"))
-        scaled = scaled.withColumn("weight", F.expr("if(sampled > 0, weight * ratio, weight)"))
-        cells = materialize(scaled.drop("level", "ratio"))
-    return cells
+    return spread_join(sampled, cells.selectExpr(levels, "weight"), ["levels"]).drop("levels")

@@ -1,35 +1,47 @@
 """What was known of a patient's hospital use at the moment of each admission."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlink.functions.times import days_between
 from wardlink.operators.ordered import max_before, ordered_timeline, sum_before
-from wardlink.operators.outcomes import with_icu_flag
 
 LOOKBACK_DAYS = 365
 
 
-def earlier_hospital_use(admissions: DataFrame, icustays: DataFrame) -> DataFrame:
+def earlier_hospital_use(admissions: DataFrame, icustays: DataFrame, icu_from_entry: bool = False) -> DataFrame:
     """Per admission: earlier admissions in all and in the past year, and days since a discharge.
 
-    Instead of pairing a patient's admissions with each other, each one leaves four marks on the
-    patient's timeline: where it reads the totals, enters them, leaves the look-back window, and
-    where its discharge becomes known. `turn` orders marks of the same moment around the reading.
+    An earlier admission may still be going on and reach intensive care only later. With `icu_from_entry`,
+    as a prediction needs, it counts in `prior_icu_365d` only once a timed entry has taken place.
+
+    Instead of pairing a patient's admissions with each other, each one leaves five marks on the patient's
+    timeline: where it reads the totals, enters them, enters those of intensive care, leaves the look-back
+    window, and where its discharge becomes known. `turn` orders marks of the same moment around the reading.
     """
-    marks = f"""stack(4,
-        admittime, 0, 0, 0, NULL,
-        admittime, 1, 1, 1, NULL,
-        admittime + INTERVAL {LOOKBACK_DAYS} DAYS, 1, 0, -1, NULL,
-        greatest(admittime, dischtime), if(dischtime > admittime, -1, 2), 0, 0, dischtime
-    ) AS (moment, turn, ever, recent, discharged)"""
-    timed = with_icu_flag(admissions.where("admittime IS NOT NULL"), icustays)
-    timeline = timed.selectExpr("subject_id", "hadm_id", "had_icu", marks)
+    expiry = f"admittime + INTERVAL {LOOKBACK_DAYS} DAYS"
+    marks = f"""stack(5,
+        admittime, 0, 0, 0, 0, NULL,
+        admittime, 1, 1, 1, 0, NULL,
+        icu_from, 1, 0, 0, 1, NULL,
+        {expiry}, 1, 0, -1, nvl2(icu_from, -1, 0), NULL,
+        greatest(admittime, dischtime), if(dischtime > admittime, -1, 2), 0, 0, 0, dischtime
+    ) AS (moment, turn, ever, recent, recent_icu, discharged)"""
+    entries = icustays.groupBy("hadm_id").agg(F.min("intime").alias("entry"), F.lit(True).alias("had_icu"))
+    from_entry = f"if(entry <= {expiry}, greatest(admittime, entry), NULL)"
+    timeline = (
+        admissions.where("admittime IS NOT NULL")
+        .join(entries, "hadm_id", "left")
+        .withColumn("icu_from", F.expr(from_entry if icu_from_entry else "if(had_icu, admittime, NULL)"))
+        .selectExpr("subject_id", "hadm_id", marks)
+        .where("moment IS NOT NULL")
+    )
     readings = (
         ordered_timeline(timeline, ["subject_id"], ["moment", "turn"])
         .scan(
             prior_count=sum_before("ever"),
             prior_365d=sum_before("recent"),
-            prior_icu_365d=sum_before("recent * had_icu"),
+            prior_icu_365d=sum_before("recent_icu"),
             last_discharge=max_before("discharged"),
         )
         .rows.where("turn = 0")

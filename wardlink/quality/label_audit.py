@@ -19,6 +19,7 @@ _EDGE_CASES = {
         AND {within_horizon(days_between('dischtime', 'first_return'), HORIZON_DAYS)} = 1""",
     # The day column reads 30 although the gap is a little longer.
     "just_past_horizon": f"readmission_30d_hosp = 0 AND days_to_next_admission = {HORIZON_DAYS}",
+    "death_just_past_horizon": f"mortality_30d = 0 AND days_disch_to_death = {HORIZON_DAYS}",
 }
 
 

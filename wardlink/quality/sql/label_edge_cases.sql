@@ -24,3 +24,7 @@ UNION ALL
 SELECT hadm_id, subject_id, 'just_past_horizon'
 FROM admission_outcomes
 WHERE readmission_30d_hosp = 0 AND days_to_next_admission = 30
+UNION ALL
+SELECT hadm_id, subject_id, 'death_just_past_horizon'
+FROM admission_outcomes
+WHERE mortality_30d = 0 AND days_disch_to_death = 30
