@@ -61,6 +61,26 @@ def test_snapshots_keep_the_content(spark, table, monkeypatch):
     assert table.has_applied("step-0")
 
 
+def test_a_commit_lists_no_history_and_survives_a_torn_pointer(spark, table, tmp_path, monkeypatch):
+    monkeypatch.delattr(keyed_table.storage, "glob")
+    for step in range(3):
+        table.apply(f"step-{step}", frame_of(spark, key=[0], value=[step]))
+    for name in ("latest", "4"):
+        keyed_table.storage.write_line(spark, str(tmp_path / "_versions" / name), '[4, ["cut off')
+    assert [table.has_applied(f"step-{step}") for step in range(4)] == [True, True, True, False]
+    assert rows_of(table.read()) == [(0, 2)]
+
+
+def test_a_few_ids_are_found_without_scanning_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"key": "bigint", "patient": "bigint"}, ["key"], sorted_by="patient")
+    table.apply("all", spark.range(1_000_000).selectExpr("id AS key", "id * 7919 % 500000 AS patient"))
+    found = table.read_matching(frame_of(spark, patient=[5, 250_000, 499_999]), "patient")
+    assert len(found.collect()) == 6
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+    assert table.read_matching(spark.range(1_000).toDF("patient"), "patient").count() == 2_000
+
+
 def test_the_latest_note_wins_in_any_order_of_delivery(spark, tmp_path):
     def stored_at(text: str | None) -> datetime | None:
         try:

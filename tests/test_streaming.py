@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, run_sql
-from tests.ward import arrow_table, messy_ward, rows_of
+from tests.ward import arrow_table, at, messy_ward, rows_of
 from wardlink.definitions import sql_definition, with_dependencies
 from wardlink.operators.cohort import index_cohort
 from wardlink.sources.keyed_table import KeyedTable
@@ -93,6 +93,31 @@ def test_note_content(replay, index, messy_dir):
     assert_equals_batch(result.drop("linked_by"), "matched_note_content", messy_dir)
 
 
+def test_a_placeholders_batch_is_spread_over_tasks(spark, index, tmp_path, no_broadcast, small_slices):
+    stay = index.stays.where("subject_id = 1 AND admittime <= dischtime").toArrow().to_pylist()[0]
+    (tmp_path / "feed").mkdir()
+    for part in range(8):
+        notes = [{"subject_id": 1, "hadm_id": stay["hadm_id"], "charttime": stay["admittime"]}] * 50
+        pq.write_table(arrow_table("notes", notes), tmp_path / "feed" / f"{part}.parquet")
+    live = LiveNoteContent(spark, str(tmp_path / "live"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        live.start(read_feed(spark, "notes", str(tmp_path / "feed")), index).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    per_task = [pq.read_metadata(file).num_rows for file in Path(live.table_root).glob("*.parquet")]
+    assert sum(per_task) == 400 and max(per_task) <= 200
+
+
+def test_batches_are_bounded_by_bytes(spark, tmp_path):
+    for part in range(4):
+        pq.write_table(arrow_table("admissions", [{"admittime": at("01-01")}]), tmp_path / f"{part}.parquet")
+    feed, sizes = read_feed(spark, "admissions", str(tmp_path), 2 * (tmp_path / "0.parquet").stat().st_size), []
+    writer = feed.writeStream.trigger(availableNow=True).foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.start().awaitTermination()
+    assert sizes == [2, 2]
+
+
 def test_modality_counts(spark, replay, index, messy_dir):
     links = defaultdict(list)
     for link in batch_rows("link_events", messy_dir):
@@ -158,6 +183,6 @@ def test_cxr_ecg_pairs(replay, messy_dir):
         for patient, time, study_id in ecgs
         if image["subject_id"] == patient and image["cxr_time"] and abs(image["cxr_time"] - time) <= HOUR
     }
-    result = replay(LiveCxrEcgPairs, ["cxr_images", "ecg_measurements"], LiveCxrEcgPairs.start)
+    result = replay(LiveCxrEcgPairs, ["cxr_images", "ecg_measurements"], lambda live, *feeds: live.start(*feeds, [1]))
     assert len(expected) > 10
     assert rows_of(result) == sorted(expected, key=repr)

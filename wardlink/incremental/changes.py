@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from wardlink.operators.sampling import of_patients
 from wardlink.sources.keyed_table import KeyedTable
 from wardlink.sources.scratch import materialize
 
@@ -35,10 +34,9 @@ def relabel_histories(
     history of the patients concerned, and over no one else's. The table must keep the columns of
     `admissions`. An admission that is delivered again replaces the stored one.
     """
-    stored = table.read()
-    reassigned = stored.join(admissions, "hadm_id", "left_semi")
-    patients = admissions.select("subject_id").union(reassigned.select("subject_id"))
-    known = materialize(of_patients(stored, patients))
+    reassigned = table.read_matching(admissions, "hadm_id")
+    patients = materialize(admissions.select("subject_id").union(reassigned.select("subject_id")))
+    known = materialize(table.read_matching(patients, "subject_id"))
     untouched = known.join(admissions, "hadm_id", "left_anti")
     history = untouched.select(*admissions.columns).unionByName(admissions)
     labelled = label(history).select(*(name for name in table.columns if name != "change_kind"))

@@ -21,7 +21,7 @@ class StoredLabels:
     """One labelled row per admission below `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, {**TABLES["admissions"], **_LABELS}, ["hadm_id"])
+        self.table = KeyedTable(spark, root, {**TABLES["admissions"], **_LABELS}, ["hadm_id"], "subject_id")
 
     @scratch_scope()
     def merge(self, delivery: str, admissions: DataFrame, patients: DataFrame, icustays: DataFrame) -> None:

@@ -20,7 +20,7 @@ class StoredLinkCounts:
     """One row per cohort stay below `root`, with its number of links to each modality."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, {**_WINDOW, **_COUNTS, "change_kind": "string"}, ["hadm_id"])
+        self.table = KeyedTable(spark, root, {**_WINDOW, **_COUNTS, "change_kind": "string"}, ["hadm_id"], "subject_id")
 
     @scratch_scope()
     def merge(self, delivery: str, diagnoses: DataFrame, sources: Sources) -> None:
@@ -31,10 +31,9 @@ class StoredLinkCounts:
         """
         if self.table.has_applied(delivery):
             return
-        stored = self.table.read()
-        coded = cohort_stays(sources.replace(diagnoses=diagnoses)).select(*WINDOW_COLUMNS)
-        entering = materialize(coded.join(stored, "hadm_id", "left_anti"))
-        known = of_patients(stored, entering)
+        coded = materialize(cohort_stays(sources.replace(diagnoses=diagnoses)).select(*WINDOW_COLUMNS))
+        entering = materialize(coded.join(self.table.read_matching(coded, "hadm_id"), "hadm_id", "left_anti"))
+        known = self.table.read_matching(entering, "subject_id")
 
         names = [tables[0] for tables in MODALITY_TABLES.values()]
         their_events = {name: of_patients(sources[name], entering) for name in names}

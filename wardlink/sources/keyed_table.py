@@ -1,5 +1,6 @@
 """A Parquet table that takes keyed changes, on any file system and without a table format."""
 
+import json
 import posixpath
 import re
 import uuid
@@ -9,101 +10,133 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlink.operators.skew import spread_join
 from wardlink.sources import storage
 from wardlink.sources.schemas import Columns, ddl
+from wardlink.sources.scratch import materialize, scratch_scope
 from wardlink.sources.tables import empty_table
 
 # After this many change sets the table is rewritten whole, which keeps reads short.
 MAX_CHANGE_SETS = 16
 
-_MARKER = "_COMMITTED"
+# Up to this many ids are looked up by a filter that Parquet can skip pages by; more are joined.
+_MAX_LISTED_IDS = 200
 
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    delivery: str
-    path: str
+class _Version(NamedTuple):
+    """The table after a commit: the folders to read, oldest first, and the last delivery with its commit."""
+
+    number: int = 0
+    folders: Sequence[str] = ()
+    delivery: str | None = None
+    delivered_in: int = 0
 
 
 class KeyedTable:
     """Each delivery adds one folder that holds only its changed rows; the newest rows of a key win.
 
-    A folder counts once its marker file exists, so a write that stops halfway leaves the last
-    complete table readable. The folder's name records the delivery, so a replay is recognized.
-    Nothing is ever deleted: `superseded` names the folders that a retention job may remove.
+    A folder counts once a numbered file in `_versions` names it, so a write that stops halfway leaves the last
+    complete table readable. Deliveries are noted by name, so a replay is recognized. Neither takes a listing,
+    however long the history. Nothing is ever deleted: `superseded` names what a retention job may remove.
+
+    Rows are stored in the order of `sorted_by`, if given, so that a few of its values are found without a scan.
     Keys must not be null, and one writer works on a table at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: Columns, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, root: str, columns: Columns, keys: Sequence[str], sorted_by: str | None = None
+    ):
         self.spark = spark
         self.root = str(root)
         self.columns = dict(columns)
         self.keys = list(keys)
+        self.sorted_by = sorted_by
         self._stored_columns = {**columns, "_commit": "bigint", "_is_removed": "boolean"}
 
     def has_applied(self, delivery: str) -> bool:
         """Whether a delivery of that name has been committed."""
-        return any(commit.delivery == delivery for commit in self._commits())
+        return storage.exists(self.spark, self._receipt(delivery)) or self._latest().delivery == delivery
 
     def read(self, flag_latest: str | None = None) -> DataFrame:
         """The current rows. `flag_latest` names a column that marks those of the last delivery."""
-        commits = self._commits()
-        last = max((commit.number for commit in commits if commit.kind == "changes"), default=0)
-        flags = [f"_commit = {last} AS {flag_latest}"] if flag_latest else []
-        return self._current(commits).selectExpr(*self.columns, *flags)
+        version = self._latest()
+        flags = [f"_commit = {version.delivered_in} AS {flag_latest}"] if flag_latest else []
+        return self._current(version).selectExpr(*self.columns, *flags)
+
+    def read_matching(self, wanted: DataFrame, column: str) -> DataFrame:
+        """The current rows whose integer id in `column` occurs in that column of `wanted`."""
+        ids = wanted.select(column).dropna().distinct()
+        listed = ids.take(_MAX_LISTED_IDS + 1)
+        if len(listed) > _MAX_LISTED_IDS:
+            return spread_join(self.read(), ids, [column], "left_semi")
+        # Parquet tests pages against each equality, but only against the two ends of a long IN list.
+        return self.read().where(" OR ".join(f"{column} = {value}L" for (value,) in listed) or "false")
 
     def apply(self, delivery: str, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Let `rows` replace all rows of their keys, and drop those of other, `removed_keys`."""
         if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
             raise ValueError(f"A delivery's name may hold only letters, digits and '_.-': {delivery!r}")
-        commits = self._commits()
-        if any(commit.delivery == delivery for commit in commits):
+        if self.has_applied(delivery):
             return
-        number = commits[-1].number + 1 if commits else 1
+        last = self._latest()
+        if last.delivery is not None:
+            storage.write_line(self.spark, self._receipt(last.delivery), str(last.delivered_in))
         changes = rows.selectExpr(*self.columns, "false AS _is_removed")
         if removed_keys is not None:
             removals = removed_keys.selectExpr(*self.keys, "true AS _is_removed")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(changes.withColumn("_commit", F.lit(number)), number, "changes", delivery)
-        if len(self._in_use(commits)) >= MAX_CHANGE_SETS:
-            self._commit(self._current(self._commits()), number + 1, "snapshot", delivery)
+        number = last.number + 1
+        changes = changes.withColumn("_commit", F.lit(number))
+        version = self._commit(changes, _Version(number, last.folders, delivery, number))
+        if len(last.folders) >= MAX_CHANGE_SETS:
+            self._commit(self._current(version), _Version(number + 1, (), delivery, number))
 
     def superseded(self) -> list[str]:
-        """The folders whose data files no read needs any more. Their markers must stay."""
-        commits = self._commits()
-        return [commit.path for commit in commits[: len(commits) - len(self._in_use(commits))]]
+        """The folders that no read needs any more."""
+        version = self._latest()
+        folders = storage.glob(self.spark, storage.join(storage.literal(self.root), "[0-9]*-*"))
+        return [path for path in folders if version.folders and posixpath.basename(path) < version.folders[0]]
 
-    def _current(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+    def _current(self, version: _Version) -> DataFrame:
+        if not version.folders:
             return empty_table(self.spark, self._stored_columns)
-        base, *later = self._in_use(commits)
-        rows = self._scan([base, *later])
-        if later:
+        rows = self._scan(version.folders)
+        if later := version.folders[1:]:
             # Only changed keys are looked up, so the large base is not shuffled while they are few.
             newest = self._scan(later).groupBy(self.keys).agg(F.max("_commit").alias("_newest"))
             rows = rows.join(newest, self.keys, "left").where("_newest IS NULL OR _newest = _commit")
         return rows.where("NOT _is_removed")
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        paths = (storage.literal(commit.path) for commit in commits)
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        paths = (storage.literal(storage.join(self.root, folder)) for folder in folders)
         return self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, number: int, kind: str, delivery: str) -> None:
-        path = storage.join(self.root, f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{delivery}")
-        typed = (f"CAST({name} AS {declared}) AS {name}" for name, declared in self._stored_columns.items())
-        rows.selectExpr(*typed).write.parquet(path)
-        storage.write_line(self.spark, storage.join(path, _MARKER), delivery)
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in storage.glob(self.spark, storage.join(storage.literal(self.root), "*", _MARKER)):
-            path = posixpath.dirname(marker)
-            number, kind, _, delivery = posixpath.basename(path).split("-", 3)
-            commits.append(_Commit(int(number), kind, delivery, path))
-        return sorted(commits)
-
-    @staticmethod
-    def _in_use(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-        snapshots = (place for place, commit in enumerate(commits) if commit.kind == "snapshot")
-        return commits[max(snapshots, default=0) :]
+    @scratch_scope()
+    def _commit(self, rows: DataFrame, version: _Version) -> _Version:
+        """Write the rows as one more folder of the version, and then the version itself."""
+        folder, options = f"{version.number:08d}-{uuid.uuid4().hex[:8]}", {}
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._stored_columns.items()))
+        if self.sorted_by:
+            # Sorting reads its input twice. The key is then scattered, and is found by a Bloom filter.
+            rows = materialize(rows).orderBy(*dict.fromkeys([self.sorted_by, *self.keys]))
+            options[f"parquet.bloom.filter.enabled#{self.keys[0]}"] = "true"
+            options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        rows.write.options(**options).parquet(storage.join(self.root, folder))
+        version = version._replace(folders=[*version.folders, folder])
+        for name in (version.number, "latest"):
+            storage.write_line(self.spark, storage.join(self.root, "_versions", str(name)), json.dumps(version))
+        return version
+
+    def _latest(self) -> _Version:
+        """`latest` only says where to start looking: a stop may have left it behind, or half written."""
+        version = self._read_version("latest") or _Version()
+        while following := self._read_version(version.number + 1):
+            version = following
+        return version
+
+    def _read_version(self, name: int | str) -> _Version | None:
+        record = storage.read_json(self.spark, storage.join(self.root, "_versions", str(name)))
+        return record and _Version(*record)
+
+    def _receipt(self, delivery: str) -> str:
+        return storage.join(self.root, "_deliveries", f"{delivery}.txt")

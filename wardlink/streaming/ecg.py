@@ -1,5 +1,7 @@
 """Monitoring ECGs as tracings arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,6 @@ from wardlink.incremental.changes import changed_rows
 from wardlink.operators.ecg import match_ecgs, timed_ecgs
 from wardlink.operators.events import EVENT_TIME
 from wardlink.operators.intervals import StayIndex, number_runs
-from wardlink.operators.sampling import of_patients
 from wardlink.sources.scratch import materialize
 from wardlink.streaming.feeds import AppendedTable, UpsertedTable
 
@@ -63,6 +64,7 @@ class LiveEcgSeries(UpsertedTable):
         "first_study_id": "bigint",
     }
     keys = ("subject_id", "series_start")
+    sorted_by = "subject_id"
     max_gap_minutes = 60
 
     def start(self, ecgs: DataFrame) -> StreamingQuery:
@@ -83,7 +85,7 @@ class LiveEcgSeries(UpsertedTable):
 
     def _merge(self, delivery: str, batch: DataFrame) -> None:
         singles = materialize(batch)
-        known = materialize(of_patients(self.table.read(), singles))
+        known = materialize(self.table.read_matching(singles, "subject_id"))
         pieces = known.unionByName(singles)
         series = materialize(
             number_runs(pieces, "series_start", "series_end", "first_study_id", self.max_gap_minutes)
@@ -112,9 +114,15 @@ class LiveCxrEcgPairs(AppendedTable):
         "ecg_time": "timestamp_ntz",
     }
     max_minutes_apart = 60
+    placeholder_salts = 16
+
+    def start(self, images: DataFrame, ecgs: DataFrame, placeholders: Sequence[int] = ()) -> StreamingQuery:
+        """Follow both streams. They meet on patient and stretch of time, which keeps state keys small.
 
-    def start(self, images: DataFrame, ecgs: DataFrame) -> StreamingQuery:
-        """Follow both streams. They meet on patient and stretch of time, which keeps state keys small."""
+        The ECGs of the `placeholders` among the patients are spread over further keys, and their images copied to
+        each. Those keys are part of the state, so every restart must name the same patients.
+        """
+        salts = F.when(F.col("subject_id").isin(*placeholders), self.placeholder_salts).otherwise(1)
         reach = f"INTERVAL {self.max_minutes_apart} MINUTES"
 
         def cell(time: str) -> str:
@@ -126,12 +134,14 @@ class LiveCxrEcgPairs(AppendedTable):
             .where("cxr_time IS NOT NULL")
             .dropDuplicates(["dicom_id"])
             .selectExpr("*", "study_id AS cxr_study_id", f"explode({within_reach}) AS cell")
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         )
         distinct_ecgs = (
             timed_ecgs(ecgs)
             .where("ecg_time IS NOT NULL")
             .selectExpr("study_id AS ecg_study_id", "subject_id", "ecg_time", f"{cell('ecg_time')} AS cell")
             .dropDuplicates(["ecg_study_id"])
+            .withColumn("salt", F.pmod(F.hash("ecg_study_id"), salts))
         )
-        pairs = distinct_images.join(distinct_ecgs, ["subject_id", "cell"])
+        pairs = distinct_images.join(distinct_ecgs, ["subject_id", "cell", "salt"])
         return self._append(pairs.where(f"abs(ecg_time - cxr_time) <= {reach}"))

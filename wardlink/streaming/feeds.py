@@ -13,9 +13,12 @@ from wardlink.sources.schemas import TABLES, Columns, ddl
 from wardlink.sources.scratch import scratch_scope
 
 
-def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land below a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFilesPerTrigger", files_per_batch)
+def read_feed(spark: SparkSession, table: str, folder: str, bytes_per_batch: int = 8 << 30) -> DataFrame:
+    """The Parquet files that land below a folder, as a stream with the table's declared schema.
+
+    A batch takes whole files up to `bytes_per_batch`, and at least one.
+    """
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
@@ -53,11 +56,12 @@ class UpsertedTable(StreamedTable):
     """Late rows correct earlier results. Each batch is one delivery to a keyed table."""
 
     keys: tuple[str, ...]
+    sorted_by: str | None = None
 
     @property
     def table(self) -> KeyedTable:
         """The stored table."""
-        return KeyedTable(self.spark, self.table_root, self.columns, self.keys)
+        return KeyedTable(self.spark, self.table_root, self.columns, self.keys, self.sorted_by)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlink.incremental.changes import relabel_histories
 from wardlink.operators.cohort import WINDOW_COLUMNS, classes_per_stay, cohort_diagnoses
 from wardlink.operators.outcomes import with_readmission
+from wardlink.operators.skew import spread_join
 from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.scratch import materialize
 from wardlink.streaming.feeds import UpsertedTable
@@ -25,7 +26,7 @@ class LiveCohortStays(UpsertedTable):
 
     def start(self, diagnoses: DataFrame, admissions: DataFrame, classes: DataFrame) -> StreamingQuery:
         """Follow a stream of diagnoses; admissions and the class lists are tables."""
-        admitted = cohort_diagnoses(diagnoses, classes).join(admissions, STAY_KEY, "left_semi")
+        admitted = spread_join(cohort_diagnoses(diagnoses, classes), admissions.select(STAY_KEY), STAY_KEY, "left_semi")
         return self._upsert(classes_per_stay(admitted).select(*self.columns))
 
 
@@ -47,6 +48,7 @@ class LiveReadmissionLabels(UpsertedTable):
         "readmission_30d_hosp": "int",
     }
     keys = ("hadm_id",)
+    sorted_by = "subject_id"
 
     def start(self, admissions: DataFrame) -> StreamingQuery:
         """Follow a stream of admissions."""
