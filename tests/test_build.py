@@ -7,14 +7,17 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.ward import messy_ward, rows_of, write_tables
 from wardlink.__main__ import main
 from wardlink.definitions import sql_definition
 from wardlink.errors import ConfigurationError, MissingInputError
-from wardlink.plans import stages
+from wardlink.incremental.links import StoredLinkCounts
+from wardlink.plans import single_stage, stages
 from wardlink.plans.build import TrialLimits, build_cohort, run_build, run_stages, select_sources, trial_sources
+from wardlink.plans.build_diff import compare_builds, label_changes
 from wardlink.plans.datasets import clean_dataset
 from wardlink.plans.extracts import media_manifest, patient_timeline, sample_subjects
 from wardlink.plans.folder import BuildFolder
@@ -250,12 +253,65 @@ def test_a_rerun_replaces_the_whole_quarantine(spark, messy_dir, tmp_path):
     assert rows_of(rerun) == [("note", 5, None, None, "not_in_cohort")]
 
 
-def test_command_line_runs_a_trial_beside_the_full_output(unbroken, messy_dir, tmp_path, capsys):
+def test_command_line_runs_a_trial_beside_the_full_output(unbroken, messy_dir, tmp_path, capsys, caplog):
     root = unbroken.folder.root
     full_cohort = published_rows(root, "cohort")
-    assert main([messy_dir, root, "--standard-classes", "--stop-after", "cohort"]) == 0
+    assert main([messy_dir, root, "--mode", "debug", "--standard-classes", "--stop-after", "cohort"]) == 0
+    assert "This is a trial" in caplog.text
     assert list(json.loads(capsys.readouterr().out)) == ["labels", "cohort"]
     assert {row[-2] for row in published_rows(root, "cohort", "debug")} == {"CVD_C", "CVD_E", "CVD_F"}
     assert published_rows(root, "cohort") == full_cohort
     assert main([str(tmp_path), str(tmp_path)]) == 1
     assert "one 'patients' list" in capsys.readouterr().err
+
+
+def test_command_line_builds_in_full_by_default_with_class_lists_from_anywhere(messy_dir, tmp_path, spark):
+    for tier, line in (("coarse", "MINE,,I21"), ("fine", "MINE1,,I214")):
+        (tmp_path / f"my_{tier}_list.csv").write_text(f"InternalCode,ICD9_Code,ICD10_Code\n{line}\n")
+    assert main([messy_dir, str(tmp_path / "out"), "--classes", str(tmp_path), "--stop-after", "cohort"]) == 0
+    assert {tuple(row[-2:]) for row in published_rows(tmp_path / "out", "cohort", "full")} == {("MINE", "MINE1")}
+    assert main([messy_dir, str(tmp_path / "out"), "--classes", messy_dir]) == 1
+
+
+def test_the_stage_jobs_in_turn_write_what_the_full_build_writes(spark, unbroken, messy_dir, tmp_path):
+    root = str(tmp_path)
+    with pytest.raises(MissingInputError, match="run stage 'labels' first"):
+        single_stage.disease_cohort(spark, messy_dir, root)
+    assert list(tmp_path.iterdir()) == []
+
+    for name in ("outcome_labels", "disease_cohort", "link_notes", "link_cxr", "link_ecg", "link_echo", "clean_cohort"):
+        getattr(single_stage, name)(spark, messy_dir, root)
+    for name in WIDTHS:
+        assert published_rows(tmp_path, name) == published_rows(unbroken.folder.root, name), name
+    assert compare_builds(spark, unbroken.folder.root, root).isEmpty()
+
+    single_stage.disease_cohort(spark, messy_dir, root)
+    with pytest.raises(MissingInputError, match="'clean_labels' is missing"):
+        compare_builds(spark, unbroken.folder.root, root)
+    assert single_stage.clean_cohort(spark, messy_dir, root).isEmpty()
+
+
+def test_changes_between_two_label_tables(unbroken):
+    row = unbroken.labels.orderBy(*unbroken.labels.columns).limit(1).withColumn("icd_code", F.lit(None).cast("string"))
+
+    def numbered(*numbers: int):
+        return row.withColumn("seq_num", F.explode(F.lit(list(numbers))))
+
+    old = numbered(1, 2, 3, 4).withColumn("long_title", F.lit("Before")).drop("echo_dicom_count")
+    title = F.expr("if(seq_num = 4, NULL, 'Before')")
+    new = numbered(2, 3, 3, 4, 5).withColumns({"long_title": title, "echo_dicom_count": F.expr("0L")})
+    columns = ("seq_num", "change_kind", "changed_columns", "old_rows", "new_rows", "old_long_title", "new_long_title")
+    assert rows_of(label_changes(old, new), *columns) == [
+        (1, "removed", [], 1, 0, "Before", None),
+        (3, "changed", [], 1, 2, "Before", "Before"),
+        (4, "changed", ["long_title"], 1, 1, "Before", None),
+        (5, "added", [], 0, 1, None, "Before"),
+    ]
+
+
+def test_csv_sources_outlast_the_merge_that_first_opens_them(spark, sources, tmp_path):
+    write_delivery(tmp_path / "csv", messy_ward())
+    delivered, counts = open_delivery(spark, str(tmp_path / "csv")), StoredLinkCounts(spark, str(tmp_path / "counts"))
+    counts.merge("main", sources["diagnoses"].where("seq_num = 1"), delivered)
+    counts.merge("further", sources["diagnoses"].where("seq_num > 1"), delivered)
+    assert ("inserted",) in rows_of(counts.read(), "change_kind")

@@ -13,15 +13,19 @@ from wardlink.analytics import (
     comorbidity,
     coverage,
     ecg,
+    followup,
     imaging,
+    outcome_scan,
     outcomes,
     pathways,
+    stay_days,
 )
 from wardlink.concurrency import submit
 from wardlink.definitions import sql_definition
 from wardlink.operators.skew import HOT_ROWS_SETTING
 from wardlink.plans import build, cohort_tables, datasets, extracts, modality_tables, single_stage
 from wardlink.quality import label_audit, link_audits, rule_audit, validation
+from wardlink.sources.scratch import materialize
 
 JOBS = [
     build.multimodal_cohort,
@@ -33,6 +37,7 @@ JOBS = [
     single_stage.link_cxr,
     single_stage.link_ecg,
     single_stage.link_echo,
+    single_stage.clean_cohort,
     cohort_tables.admission_outcomes,
     cohort_tables.first_icu_stay,
     cohort_tables.next_admission,
@@ -82,6 +87,9 @@ JOBS = [
     comorbidity.class_cooccurrence,
     comorbidity.comorbidity_groups,
     comorbidity.comorbidity_centrality,
+    outcome_scan.comorbidity_outcome_scan,
+    followup.patient_followup,
+    stay_days.stay_day_panel,
     validation.validate_sources,
     link_audits.quarantine_unlinked_events,
     link_audits.note_assignment_audit,
@@ -95,18 +103,41 @@ JOBS = [
 _AT_SCALE = {HOT_ROWS_SETTING: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def guard_plan(frame):
+    """Fail on a plan that pairs all rows or runs Python row by row."""
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert operator not in plan
+    return frame
+
+
+@pytest.fixture(scope="module", autouse=True)
+def guarded_writes(spark):
+    """Applies the guard to every table that a job stores or publishes on the way to its result."""
+    frames = type(spark.range(0))
+    writer = frames.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(lambda frame: writer(guard_plan(frame))))
+        yield
+
+
+def test_the_guard_sees_a_plan_behind_a_stored_table(spark):
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 @pytest.fixture(scope="module", params=["given", "messy", "empty"])
 def runs(request, spark, data_root, messy_dir, tmp_path_factory):
-    """One data set's folder, and each selected job's rows and plan on it, several computed at a time."""
+    """One data set's folder, and each selected job's rows on it, several computed at a time."""
     folders = {"given": str(data_root / "sf0.01"), "messy": messy_dir}
     folder = folders.get(request.param) or write_tables(tmp_path_factory.mktemp("empty"), {})
     settings = _AT_SCALE if request.param == "messy" else {}
-    parameters = (item.callspec.params for item in request.session.items if item.module is request.module)
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    parameters = (item.callspec.params for item in own_tests if "job" in item.fixturenames)
     selected = [chosen["job"] for chosen in parameters if chosen["runs"] == request.param]
 
     def run(job):
-        result = job(spark, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return guard_plan(job(spark, folder)).toArrow()
 
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -121,7 +152,4 @@ def runs(request, spark, data_root, messy_dir, tmp_path_factory):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(runs, job):
     folder, results = runs
-    rows, plan = results[job].result()
-    assert_same_table(rows, run_sql(sql_definition(job.__name__), folder))
-    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+    assert_same_table(results[job].result(), run_sql(sql_definition(job.__name__), folder))
