@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from wardlink.errors import ConfigurationError
 from wardlink.llm.arrays import text_blocks
 from wardlink.llm.frames import KeyedRows, spare_name, store, text_bytes
-from wardlink.operators.ordered import ordered_groups, sum_before
 from wardlink.operators.skew import spread_join
 
 # Targets, and the pairs of them that share documents, are all that is collected or broadcast.
@@ -27,6 +26,7 @@ MAX_TARGET_PAIRS = 2_000_000
 
 _TOLERANCE = 1e-9
 _MAX_STEPS = 200
+_MAX_SLICE_BITS = 18
 # The multiplier of a target of zero: its rate is zero for all purposes, and sums with it stay finite.
 _NEVER = -700.0
 
@@ -206,10 +206,15 @@ def _round_to_copies(docs: DataFrame, cells: DataFrame) -> DataFrame:
     Documents are rounded up in the order of their draws while they fit. Of the rest, the one nearest in size
     to the words still missing is rounded up too, if that helps.
     """
-    queue = ordered_groups(docs, ["cell"], ["draw", "size", "row"]).scan(before=sum_before("size")).rows
-    cells = cells.selectExpr("cell", "rate", "bigint(round((rate - floor(rate)) * words)) AS extra")
-    fits = F.expr("before + greatest(size, 1) <= extra")
-    docs = store(spread_join(queue, cells, ["cell"], like=docs).withColumn("fits", fits))
+    # Draws are uniform, so their leading bits cut a cell of any size into even slices to be summed apart.
+    bits = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2, _MAX_SLICE_BITS)
+    docs = docs.withColumn("slice", F.shiftright("draw", 64 - bits))
+    extra = "bigint(round((rate - floor(rate)) * words)) AS extra"
+    earlier = "sum(slice_words) OVER (PARTITION BY cell ORDER BY slice) - slice_words AS earlier"
+    slices = docs.groupBy("cell", "slice").agg(F.sum("size").alias("slice_words")).join(cells, "cell")
+    before = "earlier + sum(size) OVER (PARTITION BY cell, slice ORDER BY draw, size, row) - size"
+    docs = docs.join(slices.selectExpr("cell", "slice", "rate", extra, earlier), ["cell", "slice"])
+    docs = store(docs.withColumn("fits", F.expr(f"{before} + greatest(size, 1) <= extra")))
     gaps = store(docs.groupBy("cell").agg(F.expr("min(extra) - sum(if(fits, size, 0)) AS missing")))
     fillers = (
         spread_join(docs.where("NOT fits AND size > 0"), gaps, ["cell"], where="size < 2 * missing")
