@@ -55,6 +55,19 @@ def test_furniture_goes_and_odd_rows_stay(spark):
     assert [row.text for row in found] == expected
 
 
+def test_templates_of_one_host_do_not_borrow_each_others_paths(spark):
+    story = Prose(2).text(80)
+    templates = {
+        f"<div><p>{story}</p></div><div>Scrap</div>": story,
+        f"<div><div>Scrap</div><div class=a><h1>Title</h1><div class=b>{story}</div></div></div>": f"Title {story}",
+        f"<p>{story}</p><div>Quote</div>": f"{story} Quote",
+        f"<table><tr><td>Scrap<td>Lead<section>{story}</section><table><tr><td>1<td>2</table>": f"Lead {story} 1 2",
+    }
+    rows = [(number, "http://example.org", page) for number, page in enumerate(list(templates) * 3)]
+    found = by_id(extract_main_text(table(spark, rows, PAGES)), "page_id")
+    assert [row.text for row in found] == list(templates.values()) * 3
+
+
 def test_no_rows(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 

@@ -19,8 +19,8 @@ from wardlink.operators.skew import spread_join
 # A container inherits this much of the containers in it, so the tightest one around the text scores best.
 _INHERITED = 0.6
 _TAG_BONUS = {"article": 2.0, "main": 1.3}
-# Several containers may have a winning path. One without class or id must score this much of the best of them.
-_NAMELESS_SHARE = 0.25
+# A container is minor beside another if it scores less than this share of it.
+_MINOR_SHARE = 0.25
 _SEPARATOR = " > "
 
 
@@ -55,7 +55,7 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2)
         raise ValueError("min_share must be in (0, 1].")
 
     def vote(batch: pa.RecordBatch) -> Iterator[list]:
-        yield [batch["host"], [_best_path(_container_scores(page)) for page in _parsed(batch["html"])]]
+        yield [batch["host"], [_best_path(page, _container_scores(page)) for page in _parsed(batch["html"])]]
 
     rows = pages.select(host_of(F.col("url")).alias("host"), text_bytes("html").alias("html")).where("host != ''")
     ballots = map_batches(rows, vote, "host string, path string").dropna()
@@ -82,11 +82,14 @@ def _container_scores(page: Page) -> dict[Element, float]:
     return {element: held[element] * _TAG_BONUS.get(element.tag, 1) for element in containers}
 
 
-def _best_path(scores: dict[Element, float]) -> str | None:
-    """The path of the best container, or of the article around it; None if the page has no text."""
+def _best_path(page: Page, scores: dict[Element, float]) -> str | None:
+    """The path of the best container, or of the article or headline that it belongs to; None without text."""
     element, steps = max(scores, key=scores.get), []
     if not scores[element]:
         return None
+    headlines = sum(len(text) for text, _, own in page.blocks if own.tag == "h1" and own.parent is element.parent)
+    if headlines and element.parent.chars == element.chars + headlines:
+        element = element.parent
     while element is not None:
         if element.tag == "article":
             steps.clear()
@@ -106,12 +109,24 @@ def _at_path(page: Page, path: str) -> list[Element]:
 
 def _main_text(page: Page, winners: Sequence[str]) -> tuple[str, str | None]:
     scores = _container_scores(page)
-    for path in filter(None, [*winners, _best_path(scores)]):
-        if found := {element: scores[element] for element in _at_path(page, path) if element in scores}:
-            least = _NAMELESS_SHARE * max(found.values())
-            inside = {element for element in found if found[element] >= least or element.step not in ("div", "td")}
-            for element in page.elements:
-                if element.parent in inside and not element.is_furniture:
-                    inside.add(element)
-            return " ".join(text for text, _, element in page.blocks if element in inside), path
+    own = _best_path(page, scores)
+    for path in filter(None, [*winners, own]):
+        found = {element: scores[element] for element in _at_path(page, path) if element in scores}
+        if not found:
+            continue
+        # On a host with two templates, the path of one may be a mere wrapper or a scrap in the other.
+        is_scrap = max(found.values()) < _MINOR_SHARE * max(scores.values())
+        if own in winners and (own.startswith(path + _SEPARATOR) or is_scrap and path.startswith(own + _SEPARATOR)):
+            continue
+        return _text_within(page, found), path
     return "", None
+
+
+def _text_within(page: Page, containers: dict[Element, float]) -> str:
+    """The text of the containers of one path. If they have no class or id, minor ones are not taken to belong."""
+    least = _MINOR_SHARE * max(containers.values())
+    inside = {element for element, score in containers.items() if score >= least or element.step not in ("div", "td")}
+    for element in page.elements:
+        if element.parent in inside and not element.is_furniture:
+            inside.add(element)
+    return " ".join(text for text, _, element in page.blocks if element in inside)

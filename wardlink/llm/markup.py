@@ -23,10 +23,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold paragraphs, and the paragraphs, lists and rows themselves. Either kind ends a block of text.
-_CONTAINER_TAGS = frozenset("article center div form main section table td".split())
+_CONTAINER_TAGS = frozenset("article center div form main section td".split())
 _BLOCK_TAGS = _CONTAINER_TAGS | frozenset(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer h1 h2 h3 h4 h5 h6 "
-    "header hgroup hr li menu nav ol p pre summary tbody tfoot th thead tr ul".split()
+    "header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 # The open elements that a start tag ends, in turn, besides a paragraph.
 _IMPLIED_ENDS = {"li": ("li",), "dt": ("dd", "dt"), "dd": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"),
@@ -68,7 +68,10 @@ class Element:
     @property
     def is_container(self) -> bool:
         """Whether the element could be what holds a page's main text."""
-        return self.tag in _CONTAINER_TAGS or self.parent is None
+        if self.parent is None:
+            return True
+        # A nameless section inside another container is one chapter of that container's text.
+        return self.tag in _CONTAINER_TAGS and (self.step != "section" or self.parent.parent is None)
 
 
 @dataclass(slots=True)
