@@ -44,19 +44,19 @@ class TextbookModel:
         return sum(math.log(self.probability(gram)) for gram in self.grams(text))
 
 
-@pytest.mark.parametrize("order", [1, 5])
-def test_broadcast_and_joined_scores_are_those_of_the_textbook(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "common_grams"), [(1, 0), (3, 100_000), (5, 300)])
+def test_scores_are_those_of_the_textbook_however_much_is_broadcast(spark, monkeypatch, order, common_grams):
     monkeypatch.setattr(kneser_ney, "_SHARD_ENTRIES", 1_000)
     english, german = Prose(1), Prose(2, "de")
     seen = [("en", english.text(80)) for _ in range(20)] + [(None, german.text(200)), (None, None), ("xx", "a")]
     texts = [*seen, ("en", german.text(50)), ("en", "\0 unseen €"), ("unknown", "abc")]
     rows = table(spark, [(row, *text) for row, text in enumerate(texts)], "row long, lang string, text string")
-    model = KneserNeyModel.fit(rows.where(f"row < {len(seen)}"), order)
+    model = KneserNeyModel.fit(rows.where(f"row < {len(seen)}"), order, common_grams)
+    assert sum(shard.entries for shard in model.common.collect()) <= common_grams
 
     textbooks = {lang: TextbookModel([text for own, text in seen if own == lang], order) for lang, _ in texts}
     expected = {row: textbooks[lang].log_probability(text) for row, (lang, text) in enumerate(texts)}
     assert dict(model.log_probabilities(rows).collect()) == pytest.approx(expected, rel=1e-5)
-    assert dict(model.log_probabilities(rows, broadcast_bytes=0).collect()) == pytest.approx(expected, rel=1e-5)
 
 
 def counts_by_hand(text):

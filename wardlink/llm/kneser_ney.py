@@ -5,6 +5,8 @@ a context has at most 256 continuations, and an n-gram at most 256 extensions. N
 
 A model is stored as sorted arrays of hashes with one weight each, such that the log probability of a byte is
 a plain sum: over all orders, the back-off weight of its context and the gain of its n-gram, where present.
+The commonest n-grams make up nearly all of any text. Their sums are worked out beforehand and go to the texts;
+only the other n-grams travel to the model, which may therefore be of any size.
 """
 
 from __future__ import annotations
@@ -26,14 +28,16 @@ from wardlink.llm.frames import map_batches, store, store_result
 from wardlink.operators.skew import spread_join
 
 MAX_ORDER = 5
-BROADCAST_BYTES = 128 << 20
+# At 12 bytes each, this bounds what is collected and broadcast.
+MAX_COMMON_GRAMS = 8_000_000
 
 # Neither byte occurs in UTF-8.
 _START, _END = b"\xfe", b"\xff"
 _UNIFORM = 1 / 256
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# The kind of entry that holds the whole sum for an n-gram.
+_SUM = 0
 
-_ENTRY_BYTES = 12
 _SHARD_ENTRIES = 1 << 18
 _BLOCK_BYTES = 2 << 20
 # An n-gram and the number of its text within a block are sorted as one 64-bit number.
@@ -42,59 +46,67 @@ _TEXT_BITS = 64 - 8 * MAX_ORDER
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """`shards` has a row per `shard` of `n_shards`, with its sorted `hashes` and their `weights` as raw arrays.
+    """All entries in `shards`, and the sums for the commonest n-grams in `common`.
 
-    It is an ordinary table: write it anywhere, and read it back into a model of the same order.
+    Both have a row per `shard` of `n_shards`, with its sorted `hashes` and their `weights` as raw arrays. They are
+    ordinary tables: write them anywhere, and read them back into a model of the same order.
     """
 
     shards: DataFrame
+    common: DataFrame
     order: int
 
     @classmethod
-    def fit(cls, texts: DataFrame, order: int = MAX_ORDER) -> KneserNeyModel:
-        """Count every n-gram of every row (`lang`, `text`). A null text is empty; null is a language of its own."""
-        if not 1 <= order <= MAX_ORDER:
-            raise ValueError(f"order must be from 1 to {MAX_ORDER}.")
-        return cls(store_result(texts.sparkSession, lambda: _sorted_shards(_estimate(texts, order))), order)
+    def fit(cls, texts: DataFrame, order: int = MAX_ORDER, common_grams: int = MAX_COMMON_GRAMS) -> KneserNeyModel:
+        """Count every n-gram of every row (`lang`, `text`). A null text is empty; null is a language of its own.
 
-    def log_probabilities(self, texts: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+        `common_grams` decides only where the weights of an n-gram are added up, never a result.
+        """
+        if not 1 <= order <= MAX_ORDER or common_grams > MAX_COMMON_GRAMS:
+            raise ValueError(f"order must be from 1 to {MAX_ORDER}, and common_grams at most {MAX_COMMON_GRAMS}.")
+
+        def both_tables() -> DataFrame:
+            entries, longest = _estimate(texts, order)
+            common = _sorted_shards(_commonest(longest, common_grams)).withColumn("is_common", F.lit(True))
+            return common.union(_sorted_shards(entries).withColumn("is_common", F.lit(False)))
+
+        tables = store_result(texts.sparkSession, both_tables)
+        return cls(tables.where("NOT is_common").drop("is_common"), tables.where("is_common").drop("is_common"), order)
+
+    def log_probabilities(self, texts: DataFrame) -> DataFrame:
         """Each `row` of (`row`, `lang`, `text`) with the natural `log_probability` of its text and its ending there.
 
-        A model of up to `broadcast_bytes` goes to the texts. For a larger one the n-grams go to the model's
-        shards, with the same result. In a language that the model lacks, every byte is equally likely.
+        In a language that the model lacks, every byte is equally likely.
         """
-        n_shards, entries = self.shards.selectExpr("max(n_shards)", "sum(entries)").first()
-        if (entries or 0) * _ENTRY_BYTES <= broadcast_bytes:
-            score = partial(_score_texts, arrays=self._broadcast(entries or 0), order=self.order)
-            sums = map_batches(texts, score, "row long, weight double, tokens long")
-        else:
-            sums = self._sums_by_join(texts, n_shards)
-        return sums.selectExpr("row", f"weight + tokens * ln({_UNIFORM}D) AS log_probability")
-
-    def _broadcast(self, entries: int) -> Broadcast:
+        score = partial(_score_texts, common=self._broadcast_common(), order=self.order)
+        parts = store(map_batches(texts, score, "row long, salt long, gram long, n long, weight double"))
+        rare = parts.where("weight IS NULL").drop("weight")
+        if not rare.isEmpty():
+            weighed = spread_join(rare, self._sums(rare.select("salt", "gram").distinct()), ["salt", "gram"], "left")
+            weighed = weighed.withColumn("weight", F.expr("n * coalesce(weight, 0)"))
+            parts = parts.where("weight IS NOT NULL").unionByName(weighed)
+        return parts.groupBy("row").agg(F.expr(f"sum(weight) + sum(n) * ln({_UNIFORM}D) AS log_probability"))
+
+    def _broadcast_common(self) -> Broadcast:
         """Shards hold consecutive ranges of hashes, so in order they form one sorted array."""
-        hashes, weights, filled = np.empty(entries, np.uint64), np.empty(entries, np.float32), 0
-        for shard in sorted(self.shards.collect(), key=lambda shard: shard.shard):
-            own, filled = slice(filled, filled + shard.entries), filled + shard.entries
-            hashes[own], weights[own] = _arrays(shard.hashes, shard.weights)
-        return self.shards.sparkSession.sparkContext.broadcast((hashes, weights))
-
-    def _sums_by_join(self, texts: DataFrame, n_shards: int) -> DataFrame:
-        list_uses = partial(_list_uses, order=self.order)
-        uses = store(map_batches(texts, list_uses, "row long, salt long, gram long, n long"))
-        grams = uses.select("salt", "gram").distinct()
-        requests = map_batches(grams, partial(_list_requests, order=self.order), "salt long, gram long, hash long")
-        # Short contexts are asked for by many n-grams, so each hash is looked up once and joined back.
+        shards = sorted(self.common.collect(), key=lambda shard: shard.shard)
+        arrays = _arrays(*(b"".join(shard[name] for shard in shards) for name in ("hashes", "weights")))
+        return self.common.sparkSession.sparkContext.broadcast(arrays)
+
+    def _sums(self, grams: DataFrame) -> DataFrame:
+        """The sum of weights for each n-gram. Many need the same short context, so each hash is looked up once."""
+        list_requests = partial(_list_requests, order=self.order)
+        requests = store(map_batches(grams, list_requests, "salt long, gram long, hash long"))
+        n_shards = self.shards.select(F.max("n_shards")).first()[0] or 1
         hashes = requests.select("hash").distinct().withColumn("shard", _shard_of("hash", n_shards))
         found = hashes.groupBy("shard").cogroup(self.shards.groupBy("shard"))
         found = store(found.applyInArrow(_answer, "hash long, weight double"))
-        weights = spread_join(requests, found, ["hash"]).groupBy("salt", "gram").agg(F.sum("weight").alias("weight"))
-        sums = F.expr("coalesce(sum(n * weight), 0) AS weight"), F.expr("sum(n) AS tokens")
-        return spread_join(uses, store(weights), ["salt", "gram"], "left").groupBy("row").agg(*sums)
+        weights = spread_join(requests, found, ["hash"])
+        return store(weights.groupBy("salt", "gram").agg(F.sum("weight").alias("weight")))
 
 
-def _estimate(texts: DataFrame, order: int) -> DataFrame:
-    """The model's entries: language `salt`, `kind`, `gram` and `weight`.
+def _estimate(texts: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
+    """The model's entries (language `salt`, `kind`, `gram`, `weight`), and its longest n-grams' counts and chances.
 
     Kind `n` is the gain of an n-gram over backing off, and kind `-n` the back-off weight of its context.
     """
@@ -117,11 +129,21 @@ def _estimate(texts: DataFrame, order: int) -> DataFrame:
         shorter = store(
             grams.selectExpr("*", f"sum(n) {context} AS total", f"sum(discount) {context} AS spared")
             .selectExpr("*", "spared / total AS backoff", "(n - discount + spared * lower) / total AS probability")
-            .selectExpr("salt", "gram", "probability", "backoff", "float(ln(probability / backoff / lower)) AS weight")
+            .withColumn("weight", F.expr("float(ln(probability / backoff / lower))"))
+            .select("salt", "gram", "n", "probability", "backoff", "weight")
         )
         contexts = shorter.groupBy("salt", F.expr("gram >> 8 AS gram")).agg(F.expr("float(ln(max(backoff))) AS weight"))
         entries += [shorter.withColumn("kind", F.lit(size)), contexts.withColumn("kind", F.lit(-size))]
-    return reduce(DataFrame.union, (part.select("salt", "kind", "gram", "weight") for part in entries))
+    return reduce(DataFrame.union, (part.select("salt", "kind", "gram", "weight") for part in entries)), shorter
+
+
+def _commonest(grams: DataFrame, limit: int) -> DataFrame:
+    """The sums for at most `limit` n-grams, cut where a histogram of the logarithms of their counts says."""
+    level = F.floor(8 * F.log2("n")).alias("level")
+    levels, sizes = np.reshape(sorted(grams.groupBy(level).count().collect(), reverse=True), (-1, 2)).T
+    too_many = levels[np.cumsum(sizes) > limit].max(initial=-1)
+    weight = f"float(ln(probability / {_UNIFORM}D)) AS weight"
+    return grams.where(level > int(too_many)).selectExpr("salt", f"{_SUM} AS kind", "gram", weight)
 
 
 def _last(size: int) -> Column:
@@ -180,12 +202,12 @@ def _needed_entries(salts: np.ndarray | int, grams: np.ndarray, order: int) -> I
 
 
 def _look_up(hashes: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The weight of each wanted hash, or 0. Searching in sorted order keeps the probes in the CPU's cache."""
-    if not len(hashes):
-        return np.zeros(len(wanted))
-    distinct, back = np.unique(wanted, return_inverse=True)
-    places = np.minimum(np.searchsorted(hashes, distinct), len(hashes) - 1)
-    return np.where(hashes[places] == distinct, weights[places], 0).astype(np.float64)[back]
+    """The weight of each wanted hash, or NaN. Searching in sorted order keeps the probes in the CPU's cache."""
+    found, order = np.full(len(wanted), np.nan), np.argsort(wanted)
+    if len(hashes):
+        places = np.minimum(np.searchsorted(hashes, wanted[order]), len(hashes) - 1)
+        found[order] = np.where(hashes[places] == wanted[order], weights[places], np.nan)
+    return found
 
 
 def _sorted_grams(block: TextBlock, order: int) -> Iterator[np.ndarray]:
@@ -206,12 +228,6 @@ def _sorted_grams(block: TextBlock, order: int) -> Iterator[np.ndarray]:
         yield keys[: len(keys) - len(unwanted)]
 
 
-def _language_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, TextBlock]]:
-    for language, members in label_groups(batch["lang"]):
-        for rows, block in text_blocks(batch["text"].take(members), _BLOCK_BYTES):
-            yield _salt(language), members[rows], block
-
-
 def _count_grams(batch: pa.RecordBatch, order: int) -> Iterator[list]:
     for language, members in label_groups(batch["lang"]):
         grams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -226,24 +242,26 @@ def _count_grams(batch: pa.RecordBatch, order: int) -> Iterator[list]:
         yield [np.full(len(grams), _salt(language)), grams.view(np.int64), counts]
 
 
-def _score_texts(batch: pa.RecordBatch, arrays: Broadcast, order: int) -> Iterator[list]:
-    for salt, rows, block in _language_blocks(batch):
-        sums = np.zeros(block.size)
-        for keys in _sorted_grams(block, order):
-            firsts, counts = equal_runs(keys >> _TEXT_BITS)
-            needed = _needed_entries(salt, keys[firsts] >> _TEXT_BITS, order)
-            weights = sum(_look_up(*arrays.value, hashes) for hashes in needed)
-            keys &= (1 << _TEXT_BITS) - 1
-            sums += np.bincount(keys.view(np.int64), np.repeat(weights, counts), block.size)
-        yield [batch["row"].take(rows), sums, np.diff(block.bounds) + 1]
+def _score_texts(batch: pa.RecordBatch, common: Broadcast, order: int) -> Iterator[list]:
+    for language, members in label_groups(batch["lang"]):
+        for rows, block in text_blocks(batch["text"].take(members), _BLOCK_BYTES):
+            for keys in _sorted_grams(block, order):
+                yield from _score_slab(batch["row"].take(members[rows]), _salt(language), keys, common)
+
 
+def _score_slab(rows: pa.Array, salt: int, keys: np.ndarray, common: Broadcast) -> Iterator[list]:
+    """Per text one row for all its common n-grams, and one without a weight for each of its other n-grams."""
+    firsts, counts = equal_runs(keys >> _TEXT_BITS)
+    weights = _look_up(*common.value, _entry_hashes(salt, _SUM, keys[firsts] >> _TEXT_BITS))
+    rare = keys[ragged(firsts[np.isnan(weights)], counts[np.isnan(weights)])]
+    starts, uses = equal_runs(rare)
+    grams, users = (part.view(np.int64) for part in np.divmod(rare[starts], np.uint64(1 << _TEXT_BITS)))
+    yield [rows.take(users), np.full(len(grams), salt), grams, uses, pa.nulls(len(grams))]
 
-def _list_uses(batch: pa.RecordBatch, order: int) -> Iterator[list]:
-    for salt, rows, block in _language_blocks(batch):
-        for keys in _sorted_grams(block, order):
-            firsts, counts = equal_runs(keys)
-            grams, text = np.divmod(keys[firsts], np.uint64(1 << _TEXT_BITS))
-            yield [batch["row"].take(rows[text]), np.full(len(grams), salt), grams.view(np.int64), counts]
+    keys &= (1 << _TEXT_BITS) - 1
+    text, none = keys.view(np.int64), pa.nulls(len(rows))
+    others = np.bincount(text, minlength=len(rows)) - np.bincount(users, uses, len(rows)).astype(np.int64)
+    yield [rows, none, none, others, np.bincount(text, np.repeat(np.nan_to_num(weights), counts), len(rows))]
 
 
 def _list_requests(batch: pa.RecordBatch, order: int) -> Iterator[list]:
@@ -255,4 +273,4 @@ def _list_requests(batch: pa.RecordBatch, order: int) -> Iterator[list]:
 def _answer(wanted: pa.Table, shard: pa.Table) -> pa.Table:
     arrays = _arrays(b"".join(shard["hashes"].to_pylist()), b"".join(shard["weights"].to_pylist()))
     weights = _look_up(*arrays, wanted["hash"].to_numpy().view(np.uint64))
-    return pa.table({"hash": wanted["hash"], "weight": weights}).filter(pa.array(weights != 0))
+    return pa.table({"hash": wanted["hash"], "weight": weights}).filter(pa.array(~np.isnan(weights)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.llm.frames import KeyedRows, store, store_result, text_bytes
-from wardlink.llm.kneser_ney import BROADCAST_BYTES, KneserNeyModel
+from wardlink.llm.kneser_ney import KneserNeyModel
 from wardlink.llm.text_stats import COUNTS, text_counts
 from wardlink.operators.skew import spread_join
 
@@ -37,7 +37,6 @@ class QualityRules:
     spreads_below: float = 6.0
     spreads_above: float = 5.0
     min_spread: float = 0.02
-    broadcast_bytes: int = BROADCAST_BYTES
 
 
 def judge_quality(
@@ -71,7 +70,7 @@ def _verdicts(rows: KeyedRows, rules: QualityRules, model: KneserNeyModel | None
     model = model or KneserNeyModel.fit(texts.drop("row"), rules.order)
     counts = rows.select(language=F.xxhash64(language), n_bytes=F.octet_length(text), counts=text_counts(text))
     log_perplexity = f"-log_probability / ({'counts.n_words' if rules.per_word else 'n_bytes'} + 1) AS log_perplexity"
-    scored = counts.join(model.log_probabilities(texts, rules.broadcast_bytes), "row")
+    scored = counts.join(model.log_probabilities(texts), "row")
     scored = store(scored.selectExpr("row", "language", "counts.*", log_perplexity))
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     return (
