@@ -17,9 +17,11 @@ from wardlink.llm.text_stats import block_counts
 
 
 class TextbookModel:
-    def __init__(self, texts, order):
+    def __init__(self, texts, order, min_count):
         self.order, self.following, self.discounts = order, defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.grams(text))
+        uses = Counter(gram[start:] for gram in counts.elements() for start in range(order))
+        self.too_rare = {gram for gram, count in uses.items() if count < min_count}
         for size in range(order, 0, -1):
             n = Counter(counts.values())
             estimates = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3) if n[1] and n[k]]
@@ -36,25 +38,26 @@ class TextbookModel:
         lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / 256
         if not (seen := self.following.get(gram[:-1])):
             return lower
-        discount, count = self.discounts[len(gram)], seen.get(gram[-1], 0)
-        spared = sum(discount[min(n, 3)] for n in seen.values())
-        return (count - discount[min(count, 3)] + spared * lower) / sum(seen.values())
+        discount, total = self.discounts[len(gram)], sum(seen.values())
+        left = {token: n - discount[min(n, 3)] for token, n in seen.items() if (*gram[:-1], token) not in self.too_rare}
+        return (left.get(gram[-1], 0) + (total - sum(left.values())) * lower) / total
 
     def log_probability(self, text):
         return sum(math.log(self.probability(gram)) for gram in self.grams(text))
 
 
-@pytest.mark.parametrize(("order", "common_grams"), [(1, 0), (3, 100_000), (5, 300)])
-def test_scores_are_those_of_the_textbook_however_much_is_broadcast(spark, monkeypatch, order, common_grams):
+@pytest.mark.parametrize(("order", "min_count", "common_grams"), [(1, 1, 0), (3, 2, 100_000), (5, 1, 300)])
+def test_scores_are_the_textbooks_however_much_is_broadcast(spark, monkeypatch, order, min_count, common_grams):
     monkeypatch.setattr(kneser_ney, "_SHARD_ENTRIES", 1_000)
     english, german = Prose(1), Prose(2, "de")
     seen = [("en", english.text(80)) for _ in range(20)] + [(None, german.text(200)), (None, None), ("xx", "a")]
     texts = [*seen, ("en", german.text(50)), ("en", "\0 unseen €"), ("unknown", "abc")]
     rows = table(spark, [(row, *text) for row, text in enumerate(texts)], "row long, lang string, text string")
-    model = KneserNeyModel.fit(rows.where(f"row < {len(seen)}"), order, common_grams)
+    model = KneserNeyModel.fit(rows.where(f"row < {len(seen)}"), order, min_count, common_grams)
     assert sum(shard.entries for shard in model.common.collect()) <= common_grams
 
-    textbooks = {lang: TextbookModel([text for own, text in seen if own == lang], order) for lang, _ in texts}
+    corpora = {lang: [text for own, text in seen if own == lang] for lang, _ in texts}
+    textbooks = {lang: TextbookModel(corpus, order, min_count) for lang, corpus in corpora.items()}
     expected = {row: textbooks[lang].log_probability(text) for row, (lang, text) in enumerate(texts)}
     assert dict(model.log_probabilities(rows).collect()) == pytest.approx(expected, rel=1e-5)
 

@@ -1,7 +1,7 @@
 """Interpolated, modified Kneser-Ney language models (Chen and Goodman, 1998), one per language, counted by Spark.
 
 The tokens are UTF-8 bytes. That needs no tokenizer for any script, and it makes estimation free of hot keys:
-a context has at most 256 continuations, and an n-gram at most 256 extensions. Nothing is pruned or sampled.
+a context has at most 256 continuations, and an n-gram at most 256 extensions. Nothing is sampled or capped.
 
 A model is stored as sorted arrays of hashes with one weight each, such that the log probability of a byte is
 a plain sum: over all orders, the back-off weight of its context and the gain of its n-gram, where present.
@@ -57,18 +57,22 @@ class KneserNeyModel:
     order: int
 
     @classmethod
-    def fit(cls, texts: DataFrame, order: int = MAX_ORDER, common_grams: int = MAX_COMMON_GRAMS) -> KneserNeyModel:
+    def fit(
+        cls, texts: DataFrame, order: int = MAX_ORDER, min_count: int = 1, common_grams: int = MAX_COMMON_GRAMS
+    ) -> KneserNeyModel:
         """Count every n-gram of every row (`lang`, `text`). A null text is empty; null is a language of its own.
 
+        An n-gram that occurs less than `min_count` times gives all its weight to backing off. A model that is to
+        score its own texts needs 2 here, or gibberish would vouch for itself.
         `common_grams` decides only where the weights of an n-gram are added up, never a result.
         """
         if not 1 <= order <= MAX_ORDER or common_grams > MAX_COMMON_GRAMS:
             raise ValueError(f"order must be from 1 to {MAX_ORDER}, and common_grams at most {MAX_COMMON_GRAMS}.")
 
         def both_tables() -> DataFrame:
-            entries, longest = _estimate(texts, order)
+            entries, longest = _estimate(texts, order, min_count)
             common = _sorted_shards(_commonest(longest, common_grams)).withColumn("is_common", F.lit(True))
-            return common.union(_sorted_shards(entries).withColumn("is_common", F.lit(False)))
+            return common.union(_sorted_shards(entries.where("weight != 0")).withColumn("is_common", F.lit(False)))
 
         tables = store_result(texts.sparkSession, both_tables)
         return cls(tables.where("NOT is_common").drop("is_common"), tables.where("is_common").drop("is_common"), order)
@@ -105,21 +109,26 @@ class KneserNeyModel:
         return store(weights.groupBy("salt", "gram").agg(F.sum("weight").alias("weight")))
 
 
-def _estimate(texts: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
+def _estimate(texts: DataFrame, order: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """The model's entries (language `salt`, `kind`, `gram`, `weight`), and its longest n-grams' counts and chances.
 
     Kind `n` is the gain of an n-gram over backing off, and kind `-n` the back-off weight of its context.
     """
     partial_counts = map_batches(texts, partial(_count_grams, order=order), "salt long, gram long, n long")
-    counts = {order: store(partial_counts.groupBy("salt", "gram").agg(F.sum("n").alias("n")))}
+    longest = store(partial_counts.groupBy("salt", "gram").agg(F.sum("n").alias("n")))
+    counts = {order: longest.withColumn("uses", F.col("n"))}
     for size in range(order - 1, 0, -1):
         # Below the top order, an n-gram counts the distinct bytes that it follows.
-        counts[size] = store(counts[size + 1].groupBy("salt", _last(size).alias("gram")).agg(F.count("*").alias("n")))
+        extensions = counts[size + 1].groupBy("salt", _last(size).alias("gram"))
+        counts[size] = store(extensions.agg(F.count("*").alias("n"), F.sum("uses").alias("uses")))
 
+    all_counts = (table.withColumn("size", F.lit(size)) for size, table in counts.items())
+    discounts = store(_discounts(reduce(DataFrame.union, all_counts)))
+    discount = f"if(uses < {min_count}, n, element_at(discounts, int(least(n, 3)))) AS discount"
     entries, shorter = [], None
     for size in range(1, order + 1):
-        grams = spread_join(counts[size], store(_discounts(counts[size])), ["salt"])
-        grams = grams.selectExpr("salt", "gram", "n", "element_at(discounts, int(least(n, 3))) AS discount")
+        grams = spread_join(counts[size], discounts.where(f"size = {size}"), ["salt"])
+        grams = grams.selectExpr("salt", "gram", "n", discount)
         if shorter is None:
             grams = grams.withColumn("lower", F.lit(_UNIFORM))
         else:
@@ -151,13 +160,13 @@ def _last(size: int) -> Column:
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
-    """Per language, what is taken off counts of 1, 2 and more; fixed amounts where the estimates are unusable."""
+    """Per language and order, what is taken off counts of 1, 2 and more; fixed amounts where estimates fail."""
     having = (F.expr(f"count_if(n = {count}) AS n{count}") for count in range(1, 5))
     estimates = ", ".join(f"{k} - try_divide({k + 1}D * n1 * n{k + 1}, (n1 + 2D * n2) * n{k})" for k in (1, 2, 3))
     fallback = ", ".join(f"{amount}D" for amount in _FALLBACK_DISCOUNTS)
     usable = f"if(forall(estimates, amount -> amount > 0), estimates, array({fallback})) AS discounts"
-    counts_of_counts = counts.groupBy("salt").agg(*having)
-    return counts_of_counts.selectExpr("salt", f"array({estimates}) AS estimates").selectExpr("salt", usable)
+    counts_of_counts = counts.groupBy("salt", "size").agg(*having)
+    return counts_of_counts.selectExpr("*", f"array({estimates}) AS estimates").selectExpr("salt", "size", usable)
 
 
 def _sorted_shards(entries: DataFrame) -> DataFrame:

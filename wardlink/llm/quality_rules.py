@@ -67,7 +67,7 @@ def drop_low_quality(
 def _verdicts(rows: KeyedRows, rules: QualityRules, model: KneserNeyModel | None) -> DataFrame:
     language, text = F.col("lang").cast("string"), text_bytes()
     texts = rows.select(lang=language, text=text)
-    model = model or KneserNeyModel.fit(texts.drop("row"), rules.order)
+    model = model or KneserNeyModel.fit(texts.drop("row"), rules.order, min_count=2)
     counts = rows.select(language=F.xxhash64(language), n_bytes=F.octet_length(text), counts=text_counts(text))
     log_perplexity = f"-log_probability / ({'counts.n_words' if rules.per_word else 'n_bytes'} + 1) AS log_perplexity"
     scored = counts.join(model.log_probabilities(texts), "row")
