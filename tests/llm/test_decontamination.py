@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENTS, ITEMS, Prose, by_id, documents, keeps_clashes, table, with_clashes
 from wardlink.llm.alignment import GAP, MATCH, MISMATCH, align
-from wardlink.llm.decontamination import drop_leaks, mark_leaks
+from wardlink.llm.decontamination import LeakRules, drop_leaks, mark_leaks
 
 
 def smith_waterman(item, passage):
@@ -52,6 +52,15 @@ def test_copied_and_edited_items_are_found_and_clean_text_is_not(spark, no_broad
     assert (rows[6].n_items, rows[6].leak_start) == (2, 80_000)
 
 
+def test_a_template_of_many_items_is_no_leak_but_a_much_repeated_item_is(spark):
+    prose = Prose(4)
+    template, repeated = prose.text(15), prose.text(15)
+    items = [f"{template} q{number} {prose.text(15)}" for number in range(10)] + [repeated] * 10
+    docs = documents(spark, [template, items[3], repeated, prose.text(5_000)])
+    rows = by_id(mark_leaks(docs, table(spark, enumerate(items), ITEMS), LeakRules(max_seed_items=5)))
+    assert [(row.item_id, row.n_items) for row in rows] == [(None, 0), (3, 1), (10, 10), (None, 0)]
+
+
 def test_odd_rows(spark):
     item = Prose(2).text(20)
     items = with_clashes(table(spark, [(None, item), (9, item), (4, item), (4, item), (5, None), (6, "a b c")], ITEMS))

@@ -35,6 +35,11 @@ def test_shards_are_even_and_only_an_overfull_group_is_divided(corpus):
     assert rows == by_id(assign_shards(corpus.repartition(7, "text"), 8))
 
 
+def test_rows_that_nothing_tells_apart_are_still_divided(spark):
+    rows = assign_shards(table(spark, [(None, "same")] * 800, DOCUMENTS), 4).collect()
+    assert shard_sizes(rows) == pytest.approx([1_000] * 4, rel=0.01)
+
+
 def test_written_shards_hold_every_row(spark, corpus, tmp_path):
     write_shards(corpus, str(tmp_path / "shards"), 3)
     written = spark.read.parquet(str(tmp_path / "shards"))

@@ -127,12 +127,17 @@ class TextBlock(NamedTuple):
         return true_runs(self.marks(members), self.bounds)
 
     def hashes(self, spans: Spans) -> np.ndarray:
-        """A 64-bit hash of the bytes of each non-empty span."""
-        chunks = (spans.lengths + 7) >> 3
-        passed = ragged(0, chunks) << 3
-        left = np.repeat(spans.lengths, chunks) - passed
-        values = eight_bytes(self.data, "<")[np.repeat(spans.starts, chunks) + passed]
-        return group_sums(salted(values & _FIRST_BYTES[np.minimum(left, 8)], left), chunks)
+        """The `span_hashes` of words or lines of the block."""
+        return span_hashes(self.data, spans.starts, spans.lengths)
+
+
+def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes: the sum of its eight-byte chunks, each scrambled with its place."""
+    chunks = (lengths + 7) >> 3
+    passed = ragged(0, chunks) << 3
+    left = np.repeat(lengths, chunks) - passed
+    values = eight_bytes(data, "<")[np.repeat(starts, chunks) + passed]
+    return group_sums(salted(values & _FIRST_BYTES[np.minimum(left, 8)], left), chunks)
 
 
 def group_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:

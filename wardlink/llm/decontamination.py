@@ -2,6 +2,7 @@
 
 1. Words are counted over the whole corpus. An n-gram of an item is a *seed* if those counts make it unlikely
    to arise by chance. Its own count is not used, or an item leaked a million times would lose its seeds.
+   An n-gram that many different items share comes from their template, and is no seed either.
 2. Documents are cut into passages. A bitmap of the seeds, of fixed size, lets almost all of them stay where
    they are; the others are joined to the items on their seeds.
 3. Each item is aligned with the stretch of the passage around its seeds, by Smith-Waterman.
@@ -51,11 +52,15 @@ class LeakRules:
 
     An alignment is measured in words: a matching word adds one, and a changed, added or missing word takes
     off a half. It is a leak if it comes to `min_share` of the item or to `sure_words`, and to `min_words`
-    in any case; so an item shorter than that is never found. An item's rarest n-gram is always a seed.
+    in any case; so an item shorter than that is never found.
+
+    A seed arises at most with `max_seed_chance` and is in at most `max_seed_items` different items. An item
+    without such an n-gram takes those that come closest, so that it always has a seed.
     """
 
     seed_words: int = 3
     max_seed_chance: float = 1e-8
+    max_seed_items: int = 100
     min_words: int = 8
     sure_words: int = 13
     min_share: float = 0.4
@@ -97,6 +102,7 @@ def _leaks(rows: KeyedRows, items: DataFrame, rules: LeakRules) -> DataFrame:
 
     pick_seeds = partial(_pick_seeds, log_chances=context.broadcast(_word_log_chances(texts)), rules=rules)
     seeds = store(map_batches(items.drop("item_id"), pick_seeds, "seed long, item long, item_place long"))
+    seeds = _without_templates(seeds, items, rules.max_seed_items)
     # Insertions can stretch a copy; one that is more than twice as long as its item is aligned in part.
     reach = 2 * (items.select(F.max(F.size("item_words"))).first()[0] or 0)
     cut = partial(_cut_passages, bitmap=context.broadcast(_bitmap(seeds)), width=rules.seed_words, reach=reach)
@@ -136,6 +142,16 @@ def _word_log_chances(texts: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum()).astype(np.float32)
 
 
+def _without_templates(seeds: DataFrame, items: DataFrame, limit: int) -> DataFrame:
+    wordings = seeds.join(items.select("item", F.xxhash64("item_words").alias("wording")), "item")
+    shared = store(wordings.groupBy("seed").agg(F.count_distinct("wording").alias("items")).where(f"items > {limit}"))
+    if shared.isEmpty():
+        return seeds
+    counted = spread_join(seeds, shared, ["seed"], "left").fillna({"items": limit})
+    fewest = counted.withColumn("fewest", F.expr("min(items) OVER (PARTITION BY item)"))
+    return store(fewest.where("items = fewest").select(*seeds.columns))
+
+
 def _bitmap(seeds: DataFrame) -> np.ndarray:
     cell = F.expr(f"(seed & {_BITMAP_BITS - 1}) >> 6 AS cell")
     cells = seeds.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits")).toArrow()

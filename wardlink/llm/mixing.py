@@ -112,11 +112,11 @@ def _word_count(text: Column) -> Column:
     return count(text)
 
 
-def _bounded(frame: DataFrame, limit: int, what: str) -> list:
-    rows = frame.coalesce(1).limit(limit + 1).collect()
+def _bounded(frame: DataFrame, limit: int, what: str) -> list[tuple]:
+    rows = frame.limit(limit + 1).toArrow()
     if len(rows) > limit:
         raise ConfigurationError(f"There are more than {limit} {what}; mix by coarser columns.")
-    return rows
+    return list(zip(*(column.to_pylist() for column in rows.columns)))
 
 
 def _targets_of_cell() -> Column:

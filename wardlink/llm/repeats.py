@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.llm.arrays import (
-    Spans,
     TextBlock,
     bounds_of,
     equal_runs,
@@ -28,6 +27,7 @@ from wardlink.llm.arrays import (
     owners,
     ragged,
     slices,
+    span_hashes,
     text_blocks,
     true_runs,
 )
@@ -88,9 +88,8 @@ def _runs_alone_in_bucket(texts: DataFrame, length: int) -> DataFrame:
     def list_runs(batch: pa.RecordBatch) -> Iterator[list]:
         for rows, block in text_blocks(batch["text"]):
             for text, starts, counts, anchors in _anchor_runs(block, length):
-                low, high = (anchors[0], anchors[-1] + length)
-                slab = TextBlock(block.data[low:high], block.bounds)
-                hashes = slab.hashes(Spans(anchors - low, np.full(len(anchors), _anchor_length(length)), counts))
+                slab = block.data[anchors[0] : anchors[-1] + length]
+                hashes = span_hashes(slab, anchors - anchors[0], np.full(len(anchors), _anchor_length(length)))
                 starts = starts - block.bounds[text]
                 yield [hashes.view(np.int64), batch["row"][rows].take(text), starts, starts + counts]
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlink.llm.arrays import bounds_of, equal_runs
-from wardlink.llm.frames import spare_name, store, text_bytes
+from wardlink.llm.frames import KeyedRows, spare_name, store, text_bytes
 from wardlink.sources.scratch import scratch_scope
 
 # Ranges grow rather than be aimed at more than this many, which bounds all that is collected or broadcast.
@@ -33,37 +33,23 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.01) -> Data
     `tolerance` of that share, or by the largest record if that is more. Equal texts go to the same shard unless
     together they exceed that tolerance or what one task should sort; then they are divided by `doc_id`.
 
-    A null text is empty. Rows equal in both text and id, null or not, count as one record and take consecutive
-    slots. No rows give no rows. The result does not depend on how the input is partitioned.
+    A null text is empty, and no rows give no rows. Rows equal in both text and id, null or not, count as one record
+    and take consecutive slots, and the result does not depend on how the input is partitioned. Only if such rows
+    overfill a range and outnumber the shards are all rows numbered, in a stored copy, so that they can be divided.
     """
     if shards < 1 or tolerance <= 0 or 2 * shards / tolerance > MAX_RANGES:
         raise ValueError(f"shards and tolerance must be positive, and shards / tolerance at most {MAX_RANGES // 2}.")
-    size = F.octet_length(text_bytes()).cast("long") + 1
-    group, member = F.xxhash64(text_bytes()), F.xxhash64("doc_id")
-    records = docs.groupBy(group.alias("group"), member.alias("member"))
-    with scratch_scope():
-        records = store(records.agg(F.sum(size).alias("size"), F.count("*").alias("rows")))
-        ranges = _balanced_ranges(records, tolerance / shards)
-
-    middles = bounds_of(ranges.sizes)[:-1] + ranges.sizes / 2
-    shard = np.minimum(middles * shards // max(ranges.sizes.sum(), 1), shards - 1)
-    rows_before = bounds_of(ranges.rows)[:-1]
-    first_slot = rows_before - rows_before[np.searchsorted(shard, shard)]
-    locate = _locator(docs.sparkSession, ranges.splitters, shard=shard, first_slot=first_slot)
-
-    name = spare_name(docs, "range")
-    own = F.col(name)
-    place = F.row_number().over(Window.partitionBy(own["number"]).orderBy(own["group"], "doc_id")) - 1
-    results = {"size": own["size"], "shard": own["shard"].cast("int"), "slot": own["first_slot"] + place}
-    located = docs.withColumn(name, locate(group, member).withField("size", size).withField("group", group))
-    return located.withColumns(results).drop(name)
+    ranges = _find_ranges(docs, "doc_id", tolerance / shards)
+    if not (ranges.is_overfull(tolerance / shards) & (ranges.rows > shards)).any():
+        return _assign(docs, "doc_id", ranges, shards)
+    rows = KeyedRows.of(docs, "doc_id")
+    return _assign(rows.frame, rows.key, _find_ranges(rows.frame, rows.key, tolerance / shards), shards).drop(rows.key)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, tolerance: float = 0.01) -> None:
     """Write the rows of `assign_shards` as Parquet into a new folder, one subfolder per shard."""
-    assign_shards(docs, shards, tolerance).sortWithinPartitions("shard", "slot").write.parquet(
-        folder, partitionBy="shard"
-    )
+    assigned = assign_shards(docs, shards, tolerance)
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 class _Ranges(NamedTuple):
@@ -75,17 +61,50 @@ class _Ranges(NamedTuple):
     records: np.ndarray
     is_one_group: np.ndarray
 
+    def limits(self, share: float) -> tuple[float, float]:
+        """The bytes and rows that a range may have: at most `share` of all bytes, and what suits one task."""
+        total, count = float(self.sizes.sum()), float(self.rows.sum())
+        most_bytes = min(share * total, max(_RANGE_BYTES, 2 * total / MAX_RANGES))
+        return max(most_bytes, 1), max(_RANGE_ROWS, 2 * count / MAX_RANGES)
+
+    def is_overfull(self, share: float) -> np.ndarray:
+        """Which ranges exceed the limits."""
+        most_bytes, most_rows = self.limits(share)
+        return (self.sizes > most_bytes) | (self.rows > most_rows)
+
+
+def _group_member_size(id_column: str) -> tuple[Column, Column, Column]:
+    return F.xxhash64(text_bytes()), F.xxhash64(id_column), F.octet_length(text_bytes()).cast("long") + 1
 
-def _balanced_ranges(records: DataFrame, share: float) -> _Ranges:
-    """Ranges that hold at most `share` of all bytes and suit one task, unless they are a single record."""
-    ranges = _measure(records, np.empty(0, "S16"))
-    total, count = ranges.sizes[0], ranges.rows[0]
-    most_bytes = max(min(share * total, max(_RANGE_BYTES, 2 * total / MAX_RANGES)), 1)
-    most_rows = max(_RANGE_ROWS, 2 * count / MAX_RANGES)
+
+def _assign(docs: DataFrame, id_column: str, ranges: _Ranges, shards: int) -> DataFrame:
+    """Each range goes to the shard in which its middle byte falls."""
+    group, member, size = _group_member_size(id_column)
+    middles = bounds_of(ranges.sizes)[:-1] + ranges.sizes / 2
+    shard = np.minimum(middles * shards // max(ranges.sizes.sum(), 1), shards - 1)
+    rows_before = bounds_of(ranges.rows)[:-1]
+    first_slot = rows_before - rows_before[np.searchsorted(shard, shard)]
+    locate = _locator(docs.sparkSession, ranges.splitters, shard=shard, first_slot=first_slot)
+
+    name = spare_name(docs, "range")
+    own = F.col(name)
+    place = F.row_number().over(Window.partitionBy(own["number"]).orderBy(own["group"], id_column)) - 1
+    results = {"size": own["size"], "shard": own["shard"].cast("int"), "slot": own["first_slot"] + place}
+    located = docs.withColumn(name, locate(group, member).withField("size", size).withField("group", group))
+    return located.withColumns(results).drop(name)
+
+
+@scratch_scope()
+def _find_ranges(docs: DataFrame, id_column: str, share: float) -> _Ranges:
+    """Ranges of which none is overfull, unless it is a single record."""
+    group, member, size = _group_member_size(id_column)
+    records = docs.groupBy(group.alias("group"), member.alias("member"))
+    records = store(records.agg(F.sum(size).alias("size"), F.count("*").alias("rows")))
+    ranges, attempt = _measure(records, np.empty(0, "S16")), 0
+    most_bytes, most_rows = ranges.limits(share)
     # New ranges are aimed at half the limit, so that few of them turn out overfull.
-    weight = 2 * _SAMPLES_PER_RANGE * F.greatest(F.col("size") / float(most_bytes), F.col("rows") / float(most_rows))
-    attempt = 0
-    while (is_overfull := ((ranges.sizes > most_bytes) | (ranges.rows > most_rows)) & (ranges.records > 1)).any():
+    weight = 2 * _SAMPLES_PER_RANGE * F.greatest(F.col("size") / most_bytes, F.col("rows") / most_rows)
+    while (is_overfull := ranges.is_overfull(share) & (ranges.records > 1)).any():
         draw = F.xxhash64("group", "member", F.lit(attempt)) / 2.0**64 + 0.5
         locate = _locator(records.sparkSession, ranges.splitters, is_overfull=is_overfull)
         sample = records.where(draw <= weight).where(locate("group", "member")["is_overfull"] == 1)
