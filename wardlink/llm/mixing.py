@@ -58,7 +58,7 @@ class Mixer:
         self._rows = KeyedRows.of(docs, "doc_id")
         self._by, self.max_copies = list(by), max_copies
         values = {f"value_{place}": F.col(name).cast("string") for place, name in enumerate(by)}
-        draw = F.xxhash64(F.lit(seed), "doc_id")
+        draw = F.xxhash64(F.lit(seed), "doc_id", text_bytes())
         self._sizes = store(self._rows.select(size=_word_count(text_bytes()), draw=draw, **values))
 
     def sizes(self, column: str) -> dict[Value, int]:
