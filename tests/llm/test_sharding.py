@@ -35,6 +35,12 @@ def test_shards_are_even_and_only_an_overfull_group_is_divided(corpus):
     assert rows == by_id(assign_shards(corpus.repartition(7, "text"), 8))
 
 
+def test_copies_stay_together_if_a_single_text_is_as_large(spark):
+    texts = [f"text {number}" * 10 for number in range(20)] * 5 + ["x" * 500]
+    rows = assign_shards(documents(spark, texts), 8).collect()
+    assert len(shard_sizes(rows)) == 8 and len({(row.text, row.shard) for row in rows}) == 21
+
+
 def test_rows_that_nothing_tells_apart_are_still_divided(spark):
     rows = assign_shards(table(spark, [(None, "same")] * 800, DOCUMENTS), 4).collect()
     assert shard_sizes(rows) == pytest.approx([1_000] * 4, rel=0.01)

@@ -31,7 +31,7 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.01) -> Data
 
     Slots run from 0 without gaps in each shard. A shard's bytes differ from an even share by at most
     `tolerance` of that share, or by the largest record if that is more. Equal texts go to the same shard unless
-    together they exceed that tolerance or what one task should sort; then they are divided by `doc_id`.
+    together they exceed that margin or what one task should sort; then they are divided by `doc_id`.
 
     A null text is empty, and no rows give no rows. Rows equal in both text and id, null or not, count as one record
     and take consecutive slots, and the result does not depend on how the input is partitioned. Only if such rows
@@ -60,6 +60,7 @@ class _Ranges(NamedTuple):
     rows: np.ndarray
     records: np.ndarray
     is_one_group: np.ndarray
+    largest_row: np.ndarray
 
     def limits(self, share: float) -> tuple[float, float]:
         """The bytes and rows that a range may have: at most `share` of all bytes, and what suits one task."""
@@ -68,8 +69,9 @@ class _Ranges(NamedTuple):
         return max(most_bytes, 1), max(_RANGE_ROWS, 2 * count / MAX_RANGES)
 
     def is_overfull(self, share: float) -> np.ndarray:
-        """Which ranges exceed the limits."""
+        """Which ranges exceed the limits. Copies of a text may be as large as the largest single text is."""
         most_bytes, most_rows = self.limits(share)
+        most_bytes = np.maximum(most_bytes, self.is_one_group * self.largest_row.max())
         return (self.sizes > most_bytes) | (self.rows > most_rows)
 
 
@@ -128,7 +130,7 @@ def _quantile_splitters(sample: pa.Table, ranges: _Ranges) -> np.ndarray:
 
 
 def _measure(records: DataFrame, splitters: np.ndarray) -> _Ranges:
-    measures = ("sum(size)", "sum(rows)", "count(*)", "bigint(min(group) = max(group))")
+    measures = ("sum(size)", "sum(rows)", "count(*)", "bigint(min(group) = max(group))", "max(size div rows)")
     number = _locator(records.sparkSession, splitters)("group", "member")["number"].alias("number")
     numbers, *found = records.select("*", number).groupBy("number").agg(*map(F.expr, measures)).toArrow().columns
     columns = np.zeros((len(measures), len(splitters) + 1), np.int64)
