@@ -99,7 +99,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Parquet footers show, without running a job, that the frame reads too few rows for a hot key.
+    """Whether Parquet footers show, without running a job, that the frame reads too few rows to fill two tasks.
 
     Stored bytes would not tell: millions of copies of one row take a few kilobytes.
     """
@@ -108,7 +108,7 @@ def is_small(rows: DataFrame) -> bool:
         return False
     if any(source.nodeName() != "LogicalRelation" for source in _inputs(rows)):
         return False
-    return sum(storage.parquet_rows(spark, file) for file in files) <= hot_rows(spark)
+    return sum(storage.parquet_rows(spark, file) for file in files) < 2 * hot_rows(spark)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The whole build: from raw hospital tables to the 15 published tables."""
 
 import logging
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardlink.concurrency import map_concurrently, submit
 from wardlink.errors import ConfigurationError
@@ -106,15 +107,14 @@ def run_stages(work: Workspace, stages: Sequence[Stage]) -> Build:
         for stage in pending:
             if stage is not CLEAN:
                 needed = [saving[name] for name in stage.follows if name in saving]
-                saving[stage.name] = start(needed, [], stage.save, work)
+                saving[stage.name] = start(needed, stage.save, work)
         # Should one modality fail, so does this, and the stages before it widen the cohort by themselves.
-        widening = [start(list(saving.values()), [], work.widen_once)] if len(wide) > 1 else []
+        widening = [start(list(saving.values()), work.widen_once)] if len(wide) > 1 else []
         if CLEAN in pending:
-            saving[CLEAN.name] = start([*saving.values(), *widening], [], CLEAN.save, work)
+            saving[CLEAN.name] = start([*saving.values(), *widening], CLEAN.save, work)
         saves = list(saving.values())
         finishing = {
-            stage.name: start(saves[: place + 1], widening if stage in wide else [], _finish, work, stage)
-            for place, stage in enumerate(pending)
+            stage.name: start(saves[: place + 1], _finish, work, stage, widening) for place, stage in enumerate(pending)
         }
         counts.update((name, future.result()) for name, future in finishing.items())
     return Build(folder, [name for stage in stages for name in stage.publishes], counts)
@@ -182,20 +182,28 @@ def _restore_finished(folder: BuildFolder, stages: Sequence[Stage]) -> dict[str,
     return counts
 
 
-def _after(prerequisites: Sequence[Future], helpers: Sequence[Future], action: Callable, *arguments):
-    """Act once the prerequisites have succeeded and the helpers have ended either way."""
+def _after(prerequisites: Sequence[Future], action: Callable, *arguments):
     for prerequisite in prerequisites:
         prerequisite.result()
-    wait(helpers)
     return action(*arguments)
 
 
-def _finish(work: Workspace, stage: Stage) -> dict[str, float]:
+def _finish(work: Workspace, stage: Stage, widening: Sequence[Future]) -> dict[str, float]:
     """Publish a stage's tables, report its counts, and only then record it as finished."""
-    folder, result = work.folder, stage.publication(work)
-    writes = [partial(folder.publish, name, result.tables[name]) for name in stage.publishes]
-    reads = [figures.first for figures in result.counts]
-    rows = map_concurrently(folder.spark, lambda action: action(), writes + reads)[len(writes) :]
+    folder = work.folder
+
+    def publish_own() -> list[Row]:
+        result = stage.publication(work)
+        writes = [partial(folder.publish, name, table) for name, table in result.tables.items()]
+        reads = [figures.first for figures in result.counts]
+        return map_concurrently(folder.spark, operator.call, writes + reads)[len(writes) :]
+
+    def publish_widened() -> None:
+        if stage.widens:
+            wait(widening)
+            folder.publish(stage.widens, work.widened_cohort(stage.name))
+
+    rows, _ = map_concurrently(folder.spark, operator.call, [publish_own, publish_widened])
     counts = {name: value for row in rows for name, value in row.asDict().items()}
     folder.record(stage.name, stage.saves, counts)
     log.info("Stage '%s' finished: %s", stage.name, counts)

@@ -88,6 +88,8 @@ class Stage(ABC):
     follows: Sequence[str] = ()
     saves: Sequence[str]
     publishes: Sequence[str]
+    # Which of the published tables, if any, is the cohort with the roll-ups up to this stage's.
+    widens: str | None = None
 
     @abstractmethod
     def save(self, work: Workspace) -> None:
@@ -95,7 +97,7 @@ class Stage(ABC):
 
     @abstractmethod
     def publication(self, work: Workspace) -> Publication:
-        """The tables in `publishes`, from the saved tables of this and all earlier stages."""
+        """The tables in `publishes` but for `widens`, from the saved tables of this and all earlier stages."""
 
 
 class LabelStage(Stage):
@@ -147,6 +149,7 @@ class NoteStage(Stage):
     follows = ("cohort",)
     saves = ("note_content", "note_rollup")
     publishes = ("note_content", "with_note")
+    widens = "with_note"
 
     def save(self, work: Workspace) -> None:
         linked = assign_notes(work.sources["notes"], work.index).select(*CONTENT_COLUMNS)
@@ -155,8 +158,7 @@ class NoteStage(Stage):
 
     def publication(self, work: Workspace) -> Publication:
         content = work.folder["note_content"]
-        tables = {"note_content": content, "with_note": work.widened_cohort(self.name)}
-        return Publication(tables, [_size(content, "matched")])
+        return Publication({"note_content": content}, [_size(content, "matched")])
 
 
 class CxrStage(Stage):
@@ -167,6 +169,7 @@ class CxrStage(Stage):
     follows = ("cohort",)
     saves = ("cxr_matches", "cxr_rollup")
     publishes = ("cxr_reports", "cxr_metadata", "with_cxr")
+    widens = "with_cxr"
 
     def save(self, work: Workspace) -> None:
         images = match_labelled_images(*work.sources.require(*self.reads), work.index)
@@ -180,7 +183,6 @@ class CxrStage(Stage):
         tables = {
             "cxr_reports": cxr_reports(to_read, work.sources["cxr_studies"], work.sources.report_root),
             "cxr_metadata": cxr_metadata(matched),
-            "with_cxr": work.widened_cohort(self.name),
         }
         return Publication(tables, [_size(matched, "matched"), visits.selectExpr("count(*) AS matched_studies")])
 
@@ -193,6 +195,7 @@ class EcgStage(Stage):
     follows = ("cohort",)
     saves = ("ecg_matches", "ecg_rollup")
     publishes = ("ecg_measurements", "ecg_details", "with_ecg")
+    widens = "with_ecg"
 
     def save(self, work: Workspace) -> None:
         matched = work.folder.save("ecg_matches", match_ecgs(work.sources["ecg_measurements"], work.index))
@@ -203,7 +206,6 @@ class EcgStage(Stage):
         tables = {
             "ecg_measurements": ecg_readings(matched),
             "ecg_details": ecg_details(matched, work.notes_named_by(per_note_link(matched))),
-            "with_ecg": work.widened_cohort(self.name),
         }
         return Publication(tables, [_size(matched, "matched")])
 
@@ -216,6 +218,7 @@ class EchoStage(Stage):
     follows = ("cohort",)
     saves = ("echo_matches", "echo_rollup")
     publishes = ("echo_details", "with_all")
+    widens = "with_all"
 
     def save(self, work: Workspace) -> None:
         matched = work.folder.save("echo_matches", match_echos(work.sources["echo_studies"], work.index))
@@ -224,10 +227,7 @@ class EchoStage(Stage):
 
     def publication(self, work: Workspace) -> Publication:
         matched, records = work.folder["echo_matches"], work.sources["echo_records"]
-        tables = {
-            "echo_details": echo_details(matched, records, work.notes_named_by(matched)),
-            "with_all": work.widened_cohort(self.name),
-        }
+        tables = {"echo_details": echo_details(matched, records, work.notes_named_by(matched))}
         paths = work.folder["echo_rollup"].selectExpr("explode(matched_echo_dicom_paths) AS path")
         files = paths.selectExpr("count(DISTINCT path) AS distinct_files")
         return Publication(tables, [_size(matched, "matched"), files])
