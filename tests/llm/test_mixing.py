@@ -58,6 +58,12 @@ def test_capped_zero_and_free_sources_whatever_the_partitions(corpus, small_slic
     assert Counter(row.doc_id for row in mixed.collect()) == expected
 
 
+def test_the_documents_themselves_are_not_shuffled(spark, corpus, tmp_path, no_broadcast):
+    corpus.write.parquet(str(tmp_path / "corpus"))
+    mixed = Mixer(spark.read.parquet(str(tmp_path / "corpus"))).mix({"source": {"a": 9_000}})
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_targets_out_of_reach_are_refused(corpus):
     with pytest.raises(ConfigurationError, match="No rates"):
         Mixer(corpus).plan({"source": {"c": 1e6}})

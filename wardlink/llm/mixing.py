@@ -20,9 +20,9 @@ from wardlink.llm.arrays import text_blocks
 from wardlink.llm.frames import KeyedRows, spare_name, store, text_bytes
 from wardlink.operators.skew import spread_join
 
-# Targets, and the pairs of them that share documents, are all that is collected or broadcast.
+# Targets, and the combinations of them that documents have, are all that is collected or broadcast.
 MAX_TARGETS = 100_000
-MAX_TARGET_PAIRS = 2_000_000
+MAX_COMBINATIONS = 1_000_000
 
 _TOLERANCE = 1e-9
 _MAX_STEPS = 200
@@ -31,6 +31,7 @@ _MAX_SLICE_BITS = 18
 _NEVER = -700.0
 
 Value = str | None
+Targets = Mapping[str, Mapping[Value, float]]
 
 
 def share_out(
@@ -58,50 +59,60 @@ class Mixer:
         self._rows = KeyedRows.of(docs, "doc_id")
         self._by, self.max_copies = list(by), max_copies
         values = {f"value_{place}": F.col(name).cast("string") for place, name in enumerate(by)}
-        draw = F.xxhash64(F.lit(seed), "doc_id", text_bytes())
-        self._sizes = store(self._rows.select(size=_word_count(text_bytes()), draw=draw, **values))
+        self._draw = F.xxhash64(F.lit(seed), "doc_id", text_bytes())
+        self._sizes = store(self._rows.select(size=_word_count(text_bytes()), draw=self._draw, **values))
 
     def sizes(self, column: str) -> dict[Value, int]:
         """The words that each value of one of the columns has."""
         totals = self._sizes.groupBy(f"value_{self._by.index(column)}").agg(F.sum("size"))
         return dict(_bounded(totals, MAX_TARGETS, f"values of {column}"))
 
-    def plan(self, targets: Mapping[str, Mapping[Value, float]]) -> DataFrame:
+    def plan(self, targets: Targets) -> DataFrame:
         """Add `size`, `rate` and `copies`, in place of any columns of these names.
 
         `targets` gives words by column and value; a value without a target is not constrained. Raises
         `ConfigurationError` if no rates up to `max_copies` meet them all.
         """
-        results = ("size", "rate", "copies")
-        return self._rows.attach(self._copies(targets), lambda found: {name: found[name] for name in results})
+        copies = self._with_copies(targets, spare := spare_name(self._rows.frame, "plan"))
+        results = {"size": _word_count(text_bytes()), "rate": F.col(spare)["rate"], "copies": F.col(spare)["copies"]}
+        return copies.withColumns(results).drop(spare)
 
-    def mix(self, targets: Mapping[str, Mapping[Value, float]]) -> DataFrame:
+    def mix(self, targets: Targets) -> DataFrame:
         """The documents unchanged, each as many times as `plan` says."""
-        copies, copy = spare_name(self._rows.frame, "copies"), spare_name(self._rows.frame, "copy")
-        counted = self._rows.attach(self._copies(targets), lambda found: {copies: found["copies"]})
-        return counted.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies, copy)
+        copies = self._with_copies(targets, spare := spare_name(self._rows.frame, "plan"))
+        return copies.withColumn(spare, F.explode(F.array_repeat(F.lit(0), F.col(spare)["copies"]))).drop(spare)
 
-    def _copies(self, targets: Mapping[str, Mapping[Value, float]]) -> DataFrame:
+    def _with_copies(self, targets: Targets, name: str) -> DataFrame:
+        """The documents with a struct of `rate` and `copies`. A rule per cell is broadcast, so no text is shuffled."""
         wanted = np.array([words for by_value in targets.values() for words in by_value.values()], float)
         if len(wanted) > MAX_TARGETS or (wanted < 0).any():
             raise ConfigurationError(f"Give at most {MAX_TARGETS} targets, none of them negative.")
-        docs = self._in_cells(targets)
-        cells = store(docs.groupBy("cell").agg(F.sum("size").alias("words")))
+        by_place = {f"value_{self._by.index(column)}": values for column, values in targets.items()}
+        sizes = _with_cell(self._sizes, by_place, "cell")
+        cells = store(sizes.groupBy("cell").agg(F.sum("size").alias("words")))
+        if cells.count() > MAX_COMBINATIONS:
+            raise ConfigurationError(f"Targets occur in more than {MAX_COMBINATIONS} combinations; give fewer.")
         rate = F.least(F.exp(_tilt(_balance(cells, wanted, self.max_copies))), F.lit(float(self.max_copies)))
-        return store(_round_to_copies(docs, store(cells.withColumn("rate", rate))))
-
-    def _in_cells(self, targets: Mapping[str, Mapping[Value, float]]) -> DataFrame:
-        """Each document with its `cell`: the numbers of the targets that it counts towards, joined by commas."""
-        docs, numbers, first = self._sizes, [], 0
-        for column, by_value in targets.items():
-            place = self._by.index(column)
-            values = pa.array([None if value is None else str(value) for value in by_value], pa.string())
-            table = pa.table({"value": values, f"target_{place}": np.arange(first, first + len(values))})
-            lookup = F.broadcast(docs.sparkSession.createDataFrame(table))
-            docs = docs.join(lookup, F.expr(f"value_{place} <=> value"), "left").drop("value")
-            numbers.append(f"target_{place}")
-            first += len(values)
-        return docs.select("row", "size", "draw", F.concat_ws(",", *numbers).alias("cell"))
+        rules = store(_rounding_rules(sizes, store(cells.withColumn("rate", rate))))
+
+        cell, rule, row = spare_name(self._rows.frame, "cell"), F.col(name), F.col(self._rows.key)
+        rules = rules.select(F.col("cell").alias(cell), F.struct("rate", "cutoff", "filler").alias(name))
+        is_late = F.struct(self._draw.alias("draw"), row.alias("row")) >= rule["cutoff"]
+        copies = F.floor(rule["rate"]).cast("int") + F.when(is_late & ~row.eqNullSafe(rule["filler"]), 0).otherwise(1)
+        docs = _with_cell(self._rows.frame, targets, cell).join(F.broadcast(rules), cell)
+        return docs.withColumn(name, rule.withField("copies", copies)).drop(cell, self._rows.key)
+
+
+def _with_cell(docs: DataFrame, targets: Targets, name: str) -> DataFrame:
+    """Add each document's *cell*: the numbers of the targets that it counts towards, joined by commas."""
+    value, numbers, first = spare_name(docs, "value"), [], 0
+    for column, by_value in targets.items():
+        numbers.append(spare_name(docs, "target"))
+        values = pa.array([None if own is None else str(own) for own in by_value], pa.string())
+        table = pa.table({value: values, numbers[-1]: np.arange(first, first := first + len(values))})
+        lookup = F.broadcast(docs.sparkSession.createDataFrame(table))
+        docs = docs.join(lookup, F.col(column).cast("string").eqNullSafe(F.col(value)), "left").drop(value)
+    return docs.withColumn(name, F.concat_ws(",", *numbers)).drop(*numbers)
 
 
 def _word_count(text: Column) -> Column:
@@ -172,7 +183,7 @@ def _evaluate(cells: DataFrame, multipliers: np.ndarray, wanted: np.ndarray, max
             F.expr(f"sum(if(tilt <= {cap}, taken, 0))"),
         )
     )
-    rows, columns, values, taken, curvature = np.reshape(_bounded(sums, MAX_TARGET_PAIRS, "target pairs"), (-1, 5)).T
+    rows, columns, values, taken, curvature = np.reshape(_bounded(sums, MAX_COMBINATIONS, "target pairs"), (-1, 5)).T
     rows, columns = rows.astype(int), columns.astype(int)
     gradient = np.bincount(rows, taken, len(wanted)) - wanted
     return _Dual(values.sum() - multipliers @ wanted, gradient, rows, columns, curvature)
@@ -200,27 +211,31 @@ def _newton_step(dual: _Dual) -> np.ndarray:
     return step
 
 
-def _round_to_copies(docs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Round each rate down or up, so that each cell's words come as close to its rate as single documents allow.
+def _rounding_rules(docs: DataFrame, cells: DataFrame) -> DataFrame:
+    """How to round each cell's rate, so that its words come as close to that rate as single documents allow.
 
-    Documents are rounded up in the order of their draws while they fit. Of the rest, the one nearest in size
-    to the words still missing is rounded up too, if that helps.
+    Documents are rounded up in the order of their draws while they fit, that is, before the `cutoff`. Of the rest,
+    the one nearest in size to the words still missing is the `filler`, and is rounded up too if that helps.
     """
-    # Draws are uniform, so their leading bits cut a cell of any size into even slices to be summed apart.
+    # Draws are uniform, so their leading bits cut a cell of any size into even slices. Only one needs sorting.
     bits = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2, _MAX_SLICE_BITS)
-    docs = docs.withColumn("slice", F.shiftright("draw", 64 - bits))
-    extra = "bigint(round((rate - floor(rate)) * words)) AS extra"
-    earlier = "sum(slice_words) OVER (PARTITION BY cell ORDER BY slice) - slice_words AS earlier"
-    slices = docs.groupBy("cell", "slice").agg(F.sum("size").alias("slice_words")).join(cells, "cell")
-    before = "earlier + sum(size) OVER (PARTITION BY cell, slice ORDER BY draw, size, row) - size"
-    docs = docs.join(slices.selectExpr("cell", "slice", "rate", extra, earlier), ["cell", "slice"])
-    docs = store(docs.withColumn("fits", F.expr(f"{before} + greatest(size, 1) <= extra")))
-    gaps = store(docs.groupBy("cell").agg(F.expr("min(extra) - sum(if(fits, size, 0)) AS missing")))
-    fillers = (
-        spread_join(docs.where("NOT fits AND size > 0"), gaps, ["cell"], where="size < 2 * missing")
+    sliced = docs.withColumn("slice", F.shiftright("draw", 64 - bits))
+    deciding = (
+        sliced.groupBy("cell", "slice")
+        .agg(F.sum("size").alias("slice_words"))
+        .join(cells, "cell")
+        .withColumn("earlier", F.expr("sum(slice_words) OVER (PARTITION BY cell ORDER BY slice) - slice_words"))
+        .withColumn("room", F.expr("bigint(round((rate - floor(rate)) * words)) - earlier"))
+        .where("room BETWEEN 0 AND slice_words")
+    )
+    cutoffs = store(
+        sliced.join(deciding, ["cell", "slice"])
+        .withColumn("missing", F.expr("room + size - sum(size) OVER (PARTITION BY cell, slice ORDER BY draw, row)"))
+        .where("greatest(size, 1) > missing")
         .groupBy("cell")
-        .agg(F.expr("min(struct(abs(size - missing), draw, size, row)).row AS row"))
-        .selectExpr("row", "true AS fills")
+        .agg(F.expr("min(struct(draw, row)) AS cutoff"), F.expr("max(missing) AS missing"))
     )
-    copies = "int(floor(rate)) + int(fits OR fills IS NOT NULL) AS copies"
-    return docs.join(fillers, "row", "left").selectExpr("row", "size", "rate", copies)
+    helps = "struct(draw, row) >= cutoff AND size > 0 AND size < 2 * missing"
+    nearest = F.expr("min(struct(abs(size - missing), draw, row)).row AS filler")
+    fillers = spread_join(docs, cutoffs, ["cell"], where=helps).groupBy("cell").agg(nearest)
+    return cells.join(cutoffs, "cell", "left").join(fillers, "cell", "left")
