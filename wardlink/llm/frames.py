@@ -13,7 +13,12 @@ from pyspark.sql.types import IntegralType, StructType
 
 from wardlink.sources.scratch import materialize, scratch_folder, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # The shuffle files behind a table can exceed the corpus, and nothing needs them once it is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, on both sides and outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def text_bytes(name: str = "text") -> Column:
@@ -22,14 +27,18 @@ def text_bytes(name: str = "text") -> Column:
 
 
 def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """`materialize`, and free the shuffle files behind the table at once: they can exceed the corpus."""
+    """`materialize`, with little disk and memory. No result depends on the settings that this changes meanwhile."""
     settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
+    for name, value in _WHILE_STORING.items():
+        settings.set(name, value)
     try:
         return materialize(frame, folder)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            # If another thread had the setting changed already, that thread restores it.
+            if value != _WHILE_STORING[name]:
+                settings.set(name, value)
 
 
 def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.llm.arrays import TextBlock, bounds_of, eight_bytes, equal_runs, label_groups, mix, ragged, text_blocks
-from wardlink.llm.frames import map_batches, store, store_result
+from wardlink.llm.frames import map_batches, map_partitions, store, store_result
 from wardlink.operators.skew import spread_join
 
 MAX_ORDER = 5
@@ -39,7 +39,8 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _SUM = 0
 
 _SHARD_ENTRIES = 1 << 18
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 20
+_GRAMS_IN_TASK = 1 << 19
 # An n-gram and the number of its text within a block are sorted as one 64-bit number.
 _TEXT_BITS = 64 - 8 * MAX_ORDER
 
@@ -114,7 +115,7 @@ def _estimate(texts: DataFrame, order: int, min_count: int) -> tuple[DataFrame,
 
     Kind `n` is the gain of an n-gram over backing off, and kind `-n` the back-off weight of its context.
     """
-    partial_counts = map_batches(texts, partial(_count_grams, order=order), "salt long, gram long, n long")
+    partial_counts = map_partitions(texts, partial(_count_grams, order=order), "salt long, gram long, n long")
     longest = store(partial_counts.groupBy("salt", "gram").agg(F.sum("n").alias("n")))
     counts = {order: longest.withColumn("uses", F.col("n"))}
     for size in range(order - 1, 0, -1):
@@ -237,25 +238,43 @@ def _sorted_grams(block: TextBlock, order: int) -> Iterator[np.ndarray]:
         yield keys[: len(keys) - len(unwanted)]
 
 
-def _count_grams(batch: pa.RecordBatch, order: int) -> Iterator[list]:
-    for language, members in label_groups(batch["lang"]):
-        grams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for _, block in text_blocks(batch["text"].take(members), _BLOCK_BYTES):
-            for keys in _sorted_grams(block, order):
-                keys >>= _TEXT_BITS
-                firsts, sizes = equal_runs(keys)
-                grams, counts = np.concatenate([grams, keys[firsts]]), np.concatenate([counts, sizes])
-                merged = np.argsort(grams, kind="stable")
-                firsts, _ = equal_runs(grams[merged])
-                grams, counts = grams[merged[firsts]], np.add.reduceat(counts[merged], firsts)
-        yield [np.full(len(grams), _salt(language)), grams.view(np.int64), counts]
+def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[list]:
+    """Counts are summed within the task, and passed on at its end or whenever they grow many."""
+    tallies: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
+    def passed_on() -> Iterator[list]:
+        while tallies:
+            salt, (grams, counts) = tallies.popitem()
+            yield [np.full(len(grams), salt), grams.view(np.int64), counts]
 
-def _score_texts(batch: pa.RecordBatch, common: Broadcast, order: int) -> Iterator[list]:
+    for batch in batches:
+        for salt, _, keys in _slabs(batch, order):
+            keys >>= _TEXT_BITS
+            firsts, counts = equal_runs(keys)
+            tallies[salt] = _merged(keys[firsts], counts, *tallies.get(salt, (keys[:0], counts[:0])))
+            if sum(len(grams) for grams, _ in tallies.values()) > _GRAMS_IN_TASK:
+                yield from passed_on()
+    yield from passed_on()
+
+
+def _merged(grams: np.ndarray, counts: np.ndarray, more_grams: np.ndarray, more_counts: np.ndarray) -> tuple:
+    grams, counts = np.concatenate([grams, more_grams]), np.concatenate([counts, more_counts])
+    order = np.argsort(grams, kind="stable")
+    firsts, _ = equal_runs(grams[order])
+    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _slabs(batch: pa.RecordBatch, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The `_sorted_grams` of a batch, each with the salt of its language and the places of its texts in the batch."""
     for language, members in label_groups(batch["lang"]):
         for rows, block in text_blocks(batch["text"].take(members), _BLOCK_BYTES):
             for keys in _sorted_grams(block, order):
-                yield from _score_slab(batch["row"].take(members[rows]), _salt(language), keys, common)
+                yield _salt(language), members[rows], keys
+
+
+def _score_texts(batch: pa.RecordBatch, common: Broadcast, order: int) -> Iterator[list]:
+    for salt, places, keys in _slabs(batch, order):
+        yield from _score_slab(batch["row"].take(places), salt, keys, common)
 
 
 def _score_slab(rows: pa.Array, salt: int, keys: np.ndarray, common: Broadcast) -> Iterator[list]:
