@@ -3,7 +3,7 @@
 1. Words are counted over the whole corpus. An n-gram of an item is a *seed* if those counts make it unlikely
    to arise by chance. Its own count is not used, or an item leaked a million times would lose its seeds.
    An n-gram that many different items share comes from their template, and is no seed either.
-2. Documents are cut into passages. A bitmap of the seeds, of fixed size, lets almost all of them stay where
+2. Documents are cut into passages. A bitmap of the seeds, of bounded size, lets almost all of them stay where
    they are; the others are joined to the items on their seeds.
 3. Each item is aligned with the stretch of the passage around its seeds, by Smith-Waterman.
 """
@@ -32,11 +32,13 @@ from wardlink.llm.arrays import (
     window_hashes,
 )
 from wardlink.llm.frames import KeyedRows, map_batches, map_partitions, store, store_result
+from wardlink.llm.sieve import Sieve
 from wardlink.operators.skew import spread_join
 
-# These two sizes bound all that is collected and broadcast: 1 MB of word counts and an 8 MB bitmap.
+# Word counts are collected and broadcast in this many cells, however large the vocabulary.
 _WORD_CELLS = 1 << 18
-_BITMAP_BITS = 1 << 26
+# Every n-gram of the corpus is tried on the sieve, so it has to be a fine one.
+_BITS_PER_SEED = 1 << 13
 
 _PASSAGE_WORDS = 256
 _WORDS_AT_ONCE = 1 << 20
@@ -105,7 +107,7 @@ def _leaks(rows: KeyedRows, items: DataFrame, rules: LeakRules) -> DataFrame:
     seeds = _without_templates(seeds, items, rules.max_seed_items)
     # Insertions can stretch a copy; one that is more than twice as long as its item is aligned in part.
     reach = 2 * (items.select(F.max(F.size("item_words"))).first()[0] or 0)
-    cut = partial(_cut_passages, bitmap=context.broadcast(_bitmap(seeds)), width=rules.seed_words, reach=reach)
+    cut = partial(_cut_passages, sieve=Sieve(seeds.select("seed"), _BITS_PER_SEED), width=rules.seed_words, reach=reach)
     schema = "row long, passage long, first long, words array<long>, seeds array<long>, places array<long>"
     passages = store(map_batches(texts, cut, schema))
 
@@ -152,14 +154,6 @@ def _without_templates(seeds: DataFrame, items: DataFrame, limit: int) -> DataFr
     return store(fewest.where("items = fewest").select(*seeds.columns))
 
 
-def _bitmap(seeds: DataFrame) -> np.ndarray:
-    cell = F.expr(f"(seed & {_BITMAP_BITS - 1}) >> 6 AS cell")
-    cells = seeds.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS bits")).toArrow()
-    bitmap = np.zeros(_BITMAP_BITS >> 6, np.int64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return bitmap
-
-
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For one block of rows after another, the hashes of their words and how many each row has."""
     for rows, block in text_blocks(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "))):
@@ -190,12 +184,12 @@ def _pick_seeds(batch: pa.RecordBatch, log_chances: Broadcast, rules: LeakRules)
     yield [np.concatenate(seeds), np.repeat(batch["item"].to_numpy(), list(map(len, seeds))), np.concatenate(places)]
 
 
-def _cut_passages(batch: pa.RecordBatch, bitmap: Broadcast, width: int, reach: int) -> Iterator[list]:
-    """The passages in which an n-gram passes the bitmap, each with `reach` more words on either side."""
+def _cut_passages(batch: pa.RecordBatch, sieve: Sieve, width: int, reach: int) -> Iterator[list]:
+    """The passages in which an n-gram passes the sieve, each with `reach` more words on either side."""
     stride = max(_PASSAGE_WORDS, reach)
     for rows, words, counts in _word_hashes(batch["text"]):
         ngrams, bounds = _ngrams(words, width), bounds_of(counts)
-        hits = np.flatnonzero(bitmap.value[(ngrams & (_BITMAP_BITS - 1)) >> 6] >> (ngrams & 63) & 1)
+        hits = np.flatnonzero(sieve.passes(ngrams))
         text = np.searchsorted(bounds, hits, "right") - 1
         fits = hits + width <= bounds[text + 1]
         hits, text = hits[fits], text[fits]

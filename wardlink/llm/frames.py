@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
+from wardlink.llm.sieve import sieved_join
 from wardlink.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _WHILE_STORING = {
@@ -107,4 +108,4 @@ class KeyedRows:
     def without(self, find: Callable[[], DataFrame]) -> DataFrame:
         """The table as it was given, less each `row` that `find` returns."""
         unwanted = store_result(self.frame.sparkSession, lambda: find().select(F.col("row").alias(self.key)))
-        return self.frame.join(unwanted, self.key, "left_anti").drop(self.key)
+        return sieved_join(self.frame, unwanted, "left_anti").drop(self.key)

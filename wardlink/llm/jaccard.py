@@ -32,6 +32,7 @@ from wardlink.llm.arrays import (
 )
 from wardlink.llm.components import component_labels, relabelled
 from wardlink.llm.frames import KeyedRows, map_batches, store, store_result, text_bytes
+from wardlink.llm.sieve import sieved_join
 from wardlink.operators.skew import spread_join
 
 # The first screen has no frequencies to go by, and asks for one more match per so many shingles.
@@ -129,7 +130,7 @@ class JaccardJoin:
             .where("coalesce(private, 0) <= allowed")
             .select("row")
         )
-        texts = self.rows.select(text=text_bytes()).join(hopeful, "row", "left_semi")
+        texts = sieved_join(self.rows.select(text=text_bytes()), hopeful, "left_semi")
         list_shingles = partial(_list_shingles, width=self._shingle_words)
         return store(map_batches(texts, list_shingles, "row long, size long, shingles array<long>"))
 
