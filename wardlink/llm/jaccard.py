@@ -101,35 +101,40 @@ class JaccardJoin:
         return self._verified(self._pairs_across(self._prefixes)).toDF("set_a", "set_b", "similarity")
 
     @cached_property
-    def _sketches(self) -> DataFrame:
-        """Each row's number of shingles, a digest of them, and their prefix in the order of their hashes."""
+    def _members(self) -> DataFrame:
+        return store_result(self.rows.frame.sparkSession, self._screen)
+
+    def _screen(self) -> DataFrame:
+        """Each row with the row `standing_for` all that have its set, and whether it `is_hopeful`.
+
+        That takes enough shingles of a prefix in the order of hashes to occur in another set's. Few sets have them.
+        """
         sketch = partial(_sketch, width=self._shingle_words, threshold=self._threshold)
-        schema = "row long, size long, digest_a long, digest_b long, matches long, prefix array<long>"
-        return store(map_batches(self.rows.select(text=text_bytes()), sketch, schema))
+        schema = "row long, size long, digest_a long, digest_b long, allowed long, prefix array<long>"
+        sketches = store(map_batches(self.rows.select(text=text_bytes()), sketch, schema))
 
-    @cached_property
-    def _members(self) -> DataFrame:
-        """Each row with the row `standing_for` all that have its set."""
         digest = ["size", "digest_a", "digest_b"]
-        rows = self._sketches.select("row", *digest)
+        rows = sketches.drop("prefix")
         sets = rows.where("size > 0").groupBy(*digest).agg(F.min("row").alias("first"), F.count("*").alias("copies"))
-        members = spread_join(rows, store(sets.where("copies > 1").drop("copies")), digest, "left")
-        members = members.join(self.rows.select(id=F.col("doc_id")), "row")
-        return store(members.selectExpr("row", "id", "size", "coalesce(first, row) AS standing_for"))
+        copies = spread_join(rows, store(sets.where("copies > 1")), digest, where="row != first")
+        copies = store(copies.select("row", "first"))
 
-    @cached_property
-    def _sets(self) -> DataFrame:
-        """The distinct sets that enough of a hash-ordered prefix ties to any other; most sets fall out here."""
-        entries = self._sketches.selectExpr("row", "explode(prefix) AS shingle")
+        distinct = sieved_join(sketches, copies.select("row"), "left_anti")
+        entries = distinct.selectExpr("row", "explode(prefix) AS shingle")
         holders = entries.groupBy("shingle").agg(F.min("row").alias("row"), F.count("*").alias("holders"))
         private = holders.where("holders = 1").groupBy("row").agg(F.count("*").alias("private"))
-        hopeful = store(
-            self._sketches.selectExpr("row", "size(prefix) - matches AS allowed")
-            .join(self._members.where("row = standing_for"), "row", "left_semi")
+        is_hopeful = "first IS NULL AND coalesce(private, 0) <= allowed AS is_hopeful"
+        return (
+            rows.join(self.rows.select(id=F.col("doc_id")), "row")
+            .join(copies, "row", "left")
             .join(private, "row", "left")
-            .where("coalesce(private, 0) <= allowed")
-            .select("row")
+            .selectExpr("row", "id", "size", "coalesce(first, row) AS standing_for", is_hopeful)
         )
+
+    @cached_property
+    def _sets(self) -> DataFrame:
+        """All shingles of the hopeful rows."""
+        hopeful = store(self._members.where("is_hopeful").select("row"))
         texts = sieved_join(self.rows.select(text=text_bytes()), hopeful, "left_semi")
         list_shingles = partial(_list_shingles, width=self._shingle_words)
         return store(map_batches(texts, list_shingles, "row long, size long, shingles array<long>"))
@@ -222,8 +227,9 @@ class JaccardJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs `a`, `b` that are linked, with their similarity."""
         pairs = joined = store(pairs)
+        needed = sieved_join(self._sets, pairs.selectExpr("explode(array(a, b)) AS row"), "left_semi")
         for end in "ab":
-            sets = self._sets.selectExpr(f"row AS {end}", f"size AS {end}_size", f"shingles AS {end}_shingles")
+            sets = needed.selectExpr(f"row AS {end}", f"size AS {end}_size", f"shingles AS {end}_shingles")
             joined = spread_join(joined, sets, [end], like=pairs)
         return store(
             joined.selectExpr("*", "size(array_intersect(a_shingles, b_shingles)) AS shared")
@@ -285,8 +291,8 @@ def _sketch(batch: pa.RecordBatch, width: int, threshold: Fraction) -> Iterator[
             sizes,
             group_sums(shingles, sizes).view(np.int64),
             group_sums(mix(shingles), sizes).view(np.int64),
-            # The smallest possible partner has `overlap` shingles, and the shortest extension.
-            1 + overlap // _SHINGLES_PER_SCREEN_MATCH,
+            # So many may be private. The smallest possible partner has `overlap` shingles, and asks fewest matches.
+            lengths - 1 - overlap // _SHINGLES_PER_SCREEN_MATCH,
             as_lists(shingles[ragged(bounds_of(sizes)[:-1], lengths)].view(np.int64), lengths),
         ]
 
