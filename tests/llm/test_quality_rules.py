@@ -1,6 +1,7 @@
 """The Kneser-Ney model against its textbook recursion, the base counts, and the verdicts."""
 
 import math
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -68,7 +69,8 @@ def counts_by_hand(text):
     runs = list(zip(words, words[1:], words[2:]))
     repeated = {start + step for start, run in enumerate(runs) if runs.count(run) > 1 for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+    spelled = sum(bool(word.strip(string.punctuation)) for word in words)
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), spelled
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -95,6 +97,16 @@ def test_each_language_has_its_own_band_with_two_edges(spark):
     assert len({(row.band_low, row.band_high) for row in rows}) == 2
 
 
+def test_separators_do_not_make_a_list_of_rare_words_pass_for_prose(spark):
+    prose = Prose(8)
+    # A keyword list, made up for the test.
+    keywords = " | ".join("".join(prose.words(2)) for _ in range(100))
+    texts = [keywords, f"{prose.text(70)} - {prose.text(70)}", *(prose.text(150) for _ in range(150))]
+    rows = by_id(judge_quality(documents(spark, texts), QualityRules(order=2)))
+    assert [row.kept for row in rows] == [False] + [True] * 151
+    assert (rows[0].n_words, rows[0].n_spelled_words, rows[0].base_failed) == (199, 100, False)
+
+
 def test_the_model_of_a_trusted_corpus_rejects_a_mislabelled_language(spark):
     english = Prose(6)
     model = KneserNeyModel.fit(documents(spark, [english.text(10_000)]).select("lang", "text"), order=3)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wardlink.llm.frames import KeyedRows, store, store_result, text_bytes
 from wardlink.llm.kneser_ney import KneserNeyModel
-from wardlink.llm.text_stats import COUNTS, text_counts
+from wardlink.llm.text_stats import BASE_COUNTS, text_counts
 from wardlink.operators.skew import spread_join
 
-VERDICTS = (*COUNTS, "base_failed", "kept", "log_perplexity", "band_low", "band_high")
+VERDICTS = (*BASE_COUNTS, "base_failed", "kept", "n_spelled_words", "log_perplexity", "band_low", "band_high")
 
 # Quartiles are found to this relative precision, which gives each language a histogram of a few thousand steps.
 _STEP = 0.001
@@ -22,8 +22,8 @@ _QUARTILE_SPAN = 1.349
 class QualityRules:
     """A document fails the base rules with fewer than `min_words`, or over `max_repeat_percent` repeated words.
 
-    Perplexity is taken per word, so that padding words with predictable symbols does not lower it. For scripts
-    without spaces, set `per_word` to false and it is taken per byte.
+    Perplexity is taken per spelled word, so that predictable symbols, on the words or between them, do not lower
+    it. For scripts without spaces, set `per_word` to false and it is taken per byte.
 
     A language's band reaches `spreads_below` and `spreads_above` from its median log perplexity. A spread is the
     standard deviation that the quartiles suggest, and at least `min_spread` of the median. Unlike fixed
@@ -69,7 +69,8 @@ def _verdicts(rows: KeyedRows, rules: QualityRules, model: KneserNeyModel | None
     texts = rows.select(lang=language, text=text)
     model = model or KneserNeyModel.fit(texts.drop("row"), rules.order, min_count=2)
     counts = rows.select(language=F.xxhash64(language), n_bytes=F.octet_length(text), counts=text_counts(text))
-    log_perplexity = f"-log_probability / ({'counts.n_words' if rules.per_word else 'n_bytes'} + 1) AS log_perplexity"
+    units = "counts.n_spelled_words" if rules.per_word else "n_bytes"
+    log_perplexity = f"-log_probability / ({units} + 1) AS log_perplexity"
     scored = counts.join(model.log_probabilities(texts), "row")
     scored = store(scored.selectExpr("row", "language", "counts.*", log_perplexity))
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"

@@ -1,5 +1,7 @@
 """Counts of words, symbols and repetition in whole texts."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,10 +20,12 @@ from wardlink.llm.arrays import (
     window_hashes,
 )
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = (*BASE_COUNTS, "n_spelled_words")
 
 _REPEAT_WORDS = 3
 _SYMBOLS = byte_set(b"#*$%&|<>")
+_PUNCTUATION = byte_set(string.punctuation.encode())
 _CONTINUATION_BYTES = byte_set(range(0x80, 0xC0))
 _LINE_BYTES = byte_set(set(range(256)) - set(b"\n"))
 
@@ -43,10 +47,15 @@ def block_counts(block: TextBlock) -> dict[str, np.ndarray]:
     - `n_words`, and `word_chars`, the code points in them;
     - `n_symbols`: the characters among `#*$%&|<>`;
     - `n_dup_lines`: the lines that have a word and equal an earlier line;
-    - `n_repeat_words`: the words within a run of three that the text has more than once.
+    - `n_repeat_words`: the words within a run of three that the text has more than once;
+    - `n_spelled_words`: the words that are more than ASCII punctuation and symbols.
     """
     words = block.words(WORD_BYTES)
 
+    marks = block.words(_PUNCTUATION)
+    marked_word = np.searchsorted(words.starts, marks.starts, "right") - 1
+    is_whole_word = (marks.lengths == words.lengths[marked_word]).astype(np.int64)
+
     lines = block.words(_LINE_BYTES)
     has_word = np.searchsorted(words.starts, lines.starts + lines.lengths) > np.searchsorted(words.starts, lines.starts)
     line_text = owners(lines.counts)[has_word]
@@ -64,6 +73,7 @@ def block_counts(block: TextBlock) -> dict[str, np.ndarray]:
         "n_symbols": block.tally(_SYMBOLS),
         "n_dup_lines": np.bincount(line_text[later_lines], minlength=block.size),
         "n_repeat_words": group_sums(is_repeated, words.counts),
+        "n_spelled_words": words.counts - group_sums(is_whole_word, marks.counts),
     }
 
 
