@@ -68,6 +68,19 @@ def test_templates_of_one_host_do_not_borrow_each_others_paths(spark):
     assert [row.text for row in found] == list(templates.values()) * 3
 
 
+def test_names_in_camel_case_mark_furniture_and_those_of_a_layout_do_not(spark):
+    story = Prose(3).text(80)
+    post = f"<div class=post><h1>Title</h1><p>{story}</p></div>"
+    pages = [
+        f'<div class="page sidebar-left">{post}<div class=sidebar><h1>About</h1>Us</div></div>',
+        f"<div id=content-sidebar-wrap><div class=widget>{post}</div></div>",
+        f"<article><h1>Title</h1><div class=cookieBanner>Accept</div>{story}<p ID=ShareThis>Tell all</article>",
+        f"{post}<div class=comments><h1>Replies</h1>{story} {story}</div>",
+    ]
+    found = extract_main_text(table(spark, [(number, None, page) for number, page in enumerate(pages)], PAGES))
+    assert [row.text for row in by_id(found, "page_id")] == [f"Title {story}"] * len(pages)
+
+
 def test_no_rows(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 

@@ -43,6 +43,9 @@ _FURNITURE_WORDS = frozenset(
     "popup promo recommended related replies reply respond search share sharing side sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# Names of furniture that a layout also gives to the wrapper around everything, as in "page sidebar-left".
+_LAYOUT_WORDS = frozenset("ad ads footer menu nav navbar side sidebar widget".split())
+_CAMEL_CASE_WORD = re.compile("[A-Z]?[a-z]+")
 # Class names that tell of a page's state or topic, and so vary between pages of one template.
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|category|author|status|lang)[-_].*|odd|even|first|last|active")
 _SERIAL_NUMBER = re.compile(r"(article|entry|item|node|page|post|story)[-_]?\d+|\d{3,}")
@@ -60,7 +63,9 @@ class Element:
     step: str
     parent: Element | None
     is_furniture: bool = False
+    may_be_wrapper: bool = False
     holds_story: bool = False
+    holds_headline: bool = False
     links: int = 0
     link_chars: int = 0
     chars: int = 0
@@ -131,8 +136,9 @@ class _Reader:
     def start(self, tag: str, source: str) -> None:
         if tag in _IGNORED_TAGS:
             return
-        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(source.lower())} if source else {}
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)} if source else {}
         if tag in ("html", "meta"):
+            attributes = {name: value.lower() for name, value in attributes.items()}
             declared = attributes.get("content") if attributes.get("http-equiv") == "content-language" else None
             self.page.language = self.page.language or attributes.get("lang") or attributes.get("xml:lang") or declared
             return
@@ -165,12 +171,15 @@ class _Reader:
         element = Element(tag, tag, self.current, holds_story=tag == "main", links=int(tag == "a"))
         marks = {tag} & _FURNITURE_TAGS
         if attributes.keys() - {"href"}:
-            names = [name for name in attributes.get("class", "").split() if not _STATE_CLASS.fullmatch(name)]
+            names = {name for name in attributes.get("class", "").split() if not _STATE_CLASS.fullmatch(name.lower())}
             identity = f"#{attributes['id']}" if attributes.get("id") else ""
-            element.step = _SERIAL_NUMBER.sub(r"\1*", ".".join([tag, *sorted(set(names))]) + identity)
-            marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", f"{element.step} {attributes.get('role', '')}"))
-            if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+            step = ".".join([tag, *sorted(names, key=str.lower)]) + identity
+            element.step = _SERIAL_NUMBER.sub(r"\1*", step.lower())
+            marks |= _furniture_words(f"{step} {attributes.get('role', '')}")
+            if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "").lower()):
                 marks.add("hidden")
+            element.may_be_wrapper = tag == "div" and marks <= _LAYOUT_WORDS
+        element.holds_headline = tag == "h1"
         # The header of an article holds its headline; that of the page does not.
         element.is_furniture = bool(marks - {"header"} if in_story else marks)
         element.holds_story |= tag == "h1" and (in_story or self.open_tags["form"] > self.open_tags["header"])
@@ -181,14 +190,28 @@ class _Reader:
         self.current = element
 
 
+def _furniture_words(names: str) -> frozenset[str]:
+    """Those in names such as "cookie-banner", "cookieBanner" and "NavBar"."""
+    words = re.findall("[a-z]+", names.lower()) + [word.lower() for word in _CAMEL_CASE_WORD.findall(names)]
+    return _FURNITURE_WORDS.intersection(words)
+
+
 def _settle_furniture(elements: list[Element]) -> None:
-    """Lists of links are furniture too, as is all inside furniture; what wraps the story is not, whatever its name."""
+    """Lists of links are furniture too, as is all inside furniture; what wraps the story is not, whatever its name.
+
+    Where no tag says which is the story, a wrapper is known by holding a headline and most of the page's plain text.
+    """
+    plain_chars = sum(element.chars - element.link_chars for element in elements)
+    is_story_tagged = any(element.holds_story or element.tag == "article" for element in elements)
     for element in reversed(elements[1:]):
         parent = element.parent
+        if element.is_furniture and element.may_be_wrapper and element.holds_headline and not is_story_tagged:
+            element.is_furniture = 2 * (element.chars - element.link_chars) <= plain_chars
         is_menu = element.links >= _MENU_LINKS and element.link_chars > _MENU_LINK_SHARE * element.chars
         element.is_furniture = (element.is_furniture or is_menu) and not element.holds_story
         parent.holds_story |= element.holds_story and parent.tag not in ("aside", "footer")
         if not element.is_furniture:
+            parent.holds_headline |= element.holds_headline
             parent.links += element.links
             parent.link_chars += element.link_chars
             parent.chars += element.chars
