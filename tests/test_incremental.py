@@ -61,6 +61,18 @@ def test_snapshots_keep_the_content(spark, table, monkeypatch):
     assert table.has_applied("step-0")
 
 
+def test_small_deliveries_do_not_rewrite_a_large_table(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
+    table.apply("base", spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    for step in range(3):
+        rows = frame_of(spark, key=[0], value=[step])
+        table.apply(f"step-{step}", rows, removed_keys=frame_of(spark, key=[step + 1]))
+    assert rows_of(table.read(flag_latest="is_new").where("key < 4")) == [(0, 2, True)]
+    assert table.read().count() == 99_997
+    assert spark.read.parquet(str(tmp_path / "0*")).count() < 100_100
+    assert len(table.superseded()) == 4 and not any("/00000001-" in path for path in table.superseded())
+
+
 def test_a_commit_lists_no_history_and_survives_a_torn_pointer(spark, table, tmp_path, monkeypatch):
     monkeypatch.delattr(keyed_table.storage, "glob")
     for step in range(3):
@@ -81,6 +93,16 @@ def test_a_few_ids_are_found_without_scanning_the_table(spark, tmp_path):
     assert table.read_matching(spark.range(1_000).toDF("patient"), "patient").count() == 2_000
 
 
+def test_a_few_text_keys_are_found_without_scanning_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"key": "string"}, ["key"], sorted_by="key")
+    awkward = spark.createDataFrame([("it's \\ ${é}",), ("",)], "key string")
+    table.apply("all", spark.range(1_000_000).selectExpr("string(id * 7919 % 1000000) AS key").union(awkward))
+    found = table.read_matching(awkward.union(spark.sql("VALUES ('5'), ('654321'), ('absent'), (NULL)")), "key")
+    assert sorted(key for (key,) in found.collect()) == ["", "5", "654321", "it's \\ ${é}"]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 200_000
+
+
 def test_the_latest_note_wins_in_any_order_of_delivery(spark, tmp_path):
     def stored_at(text: str | None) -> datetime | None:
         try:

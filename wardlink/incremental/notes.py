@@ -28,7 +28,7 @@ class LatestNotes:
     """One row per note id below `root`, and a quarantine for rows that have no id."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, storage.join(root, "notes"), _COLUMNS, ["note_id"])
+        self.table = KeyedTable(spark, storage.join(root, "notes"), _COLUMNS, ["note_id"], sorted_by="note_id")
         self.quarantine = KeyedTable(
             spark, storage.join(root, "quarantine"), {"delivery": "string", **TABLES["notes"]}, ["delivery"]
         )
@@ -41,7 +41,7 @@ class LatestNotes:
         self.quarantine.apply(delivery, anonymous)
 
         named = notes.where("note_id IS NOT NULL").selectExpr("*", f"{strict_time('storetime')} AS stored_at")
-        stored = self.table.read()
+        stored = self.table.read_matching(named, "note_id")
         # Filing times settle nearly every contest, so stored text is fetched only where they do not.
         filed = named.groupBy("note_id").agg(F.max("stored_at").alias("delivered_at"))
         contested = filed.join(stored, "note_id").where("delivered_at IS NULL OR delivered_at <= stored_at")

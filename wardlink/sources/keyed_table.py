@@ -16,8 +16,10 @@ from wardlink.sources.schemas import Columns, ddl
 from wardlink.sources.scratch import materialize, scratch_scope
 from wardlink.sources.tables import empty_table
 
-# After this many change sets the table is rewritten whole, which keeps reads short.
+# After this many change sets the newest folders are merged into one, which keeps reads short.
 MAX_CHANGE_SETS = 16
+# A merge leaves a folder alone while it has over this many times the bytes of all later ones.
+_MERGE_RATIO = 8
 
 # Up to this many ids are looked up by a filter that Parquet can skip pages by; more are joined.
 _MAX_LISTED_IDS = 200
@@ -64,13 +66,13 @@ class KeyedTable:
         return self._current(version).selectExpr(*self.columns, *flags)
 
     def read_matching(self, wanted: DataFrame, column: str) -> DataFrame:
-        """The current rows whose integer id in `column` occurs in that column of `wanted`."""
+        """The current rows whose integer or text id in `column` occurs in that column of `wanted`."""
         ids = wanted.select(column).dropna().distinct()
         listed = ids.take(_MAX_LISTED_IDS + 1)
         if len(listed) > _MAX_LISTED_IDS:
             return spread_join(self.read(), ids, [column], "left_semi")
         # Parquet tests pages against each equality, but only against the two ends of a long IN list.
-        return self.read().where(" OR ".join(f"{column} = {value}L" for (value,) in listed) or "false")
+        return self.read().where(" OR ".join(f"{column} = {_literal(value)}" for (value,) in listed) or "false")
 
     def apply(self, delivery: str, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Let `rows` replace all rows of their keys, and drop those of other, `removed_keys`."""
@@ -89,23 +91,36 @@ class KeyedTable:
         changes = changes.withColumn("_commit", F.lit(number))
         version = self._commit(changes, _Version(number, last.folders, delivery, number))
         if len(last.folders) >= MAX_CHANGE_SETS:
-            self._commit(self._current(version), _Version(number + 1, (), delivery, number))
+            self._merge_newest_folders(version)
 
     def superseded(self) -> list[str]:
         """The folders that no read needs any more."""
-        version = self._latest()
-        folders = storage.glob(self.spark, storage.join(storage.literal(self.root), "[0-9]*-*"))
-        return [path for path in folders if version.folders and posixpath.basename(path) < version.folders[0]]
+        needed = self._latest().folders
+        paths = storage.glob(self.spark, storage.join(storage.literal(self.root), "[0-9]*-*"))
+        # A folder after the last needed one may be a commit under way.
+        earlier = (path for path in paths if needed and posixpath.basename(path) < needed[-1])
+        return [path for path in earlier if posixpath.basename(path) not in needed]
+
+    def _merge_newest_folders(self, version: _Version) -> None:
+        """Small deliveries never rewrite a large table. Removals are kept while an older folder may have the key."""
+        sizes = [storage.stored_bytes(self.spark, storage.join(self.root, folder)) for folder in version.folders]
+        outgrown = (place for place, size in enumerate(sizes) if size <= _MERGE_RATIO * sum(sizes[place + 1 :]))
+        first = next(outgrown, len(sizes) - 2)
+        rows = self._newest(version.folders[first:]) if first else self._current(version)
+        self._commit(rows, version._replace(number=version.number + 1, folders=version.folders[:first]))
 
     def _current(self, version: _Version) -> DataFrame:
-        if not version.folders:
+        return self._newest(version.folders).where("NOT _is_removed")
+
+    def _newest(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, self._stored_columns)
-        rows = self._scan(version.folders)
-        if later := version.folders[1:]:
+        rows = self._scan(folders)
+        if later := folders[1:]:
             # Only changed keys are looked up, so the large base is not shuffled while they are few.
             newest = self._scan(later).groupBy(self.keys).agg(F.max("_commit").alias("_newest"))
             rows = rows.join(newest, self.keys, "left").where("_newest IS NULL OR _newest = _commit")
-        return rows.where("NOT _is_removed")
+        return rows
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         paths = (storage.literal(storage.join(self.root, folder)) for folder in folders)
@@ -117,8 +132,9 @@ class KeyedTable:
         folder, options = f"{version.number:08d}-{uuid.uuid4().hex[:8]}", {}
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._stored_columns.items()))
         if self.sorted_by:
-            # Sorting reads its input twice. The key is then scattered, and is found by a Bloom filter.
-            rows = materialize(rows).orderBy(*dict.fromkeys([self.sorted_by, *self.keys]))
+            # A Bloom filter tells which files have a key. Any other order takes a full sort, which reads twice.
+            order = list(dict.fromkeys([self.sorted_by, *self.keys]))
+            rows = rows.sortWithinPartitions(order) if order == self.keys else materialize(rows).orderBy(order)
             options[f"parquet.bloom.filter.enabled#{self.keys[0]}"] = "true"
             options["parquet.bloom.filter.adaptive.enabled"] = "true"
         rows.write.options(**options).parquet(storage.join(self.root, folder))
@@ -140,3 +156,8 @@ class KeyedTable:
 
     def _receipt(self, delivery: str) -> str:
         return storage.join(self.root, "_deliveries", f"{delivery}.txt")
+
+
+def _literal(value: int | str) -> str:
+    """An id in SQL. Text is spelt in hex, which no quote, backslash or variable in it can upset."""
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
