@@ -1,6 +1,7 @@
 """Local alignment against the textbook recurrence, and leaks planted in clean text."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,13 +53,34 @@ def test_copied_and_edited_items_are_found_and_clean_text_is_not(spark, no_broad
     assert (rows[6].n_items, rows[6].leak_start) == (2, 80_000)
 
 
-def test_a_template_of_many_items_is_no_leak_but_a_much_repeated_item_is(spark):
+def test_a_shared_half_of_many_items_is_a_leak_and_so_is_a_much_repeated_item(spark):
     prose = Prose(4)
     template, repeated = prose.text(15), prose.text(15)
     items = [f"{template} q{number} {prose.text(15)}" for number in range(10)] + [repeated] * 10
     docs = documents(spark, [template, items[3], repeated, prose.text(5_000)])
     rows = by_id(mark_leaks(docs, table(spark, enumerate(items), ITEMS), LeakRules(max_seed_items=5)))
-    assert [(row.item_id, row.n_items) for row in rows] == [(None, 0), (3, 1), (10, 10), (None, 0)]
+    assert [(row.item_id, row.n_items) for row in rows] == [(0, 10), (3, 10), (10, 10), (None, 0)]
+    assert [row.similarity for row in rows] == [15 / 31, 1.0, 1.0, None]
+
+
+def test_a_template_that_is_a_small_part_of_many_items_is_no_leak(spark):
+    prose = Prose(5)
+    template, questions = prose.text(15), [prose.text(45) for _ in range(10)]
+    items = [f"{template} q{number} {question}" for number, question in enumerate(questions)]
+    docs = documents(spark, [template, items[3], " ".join(questions[4].split()[:15]), prose.text(5_000)])
+    rows = by_id(mark_leaks(docs, table(spark, enumerate(items), ITEMS), LeakRules(max_seed_items=5)))
+    assert [(row.item_id, row.n_items) for row in rows] == [(None, 0), (3, 1), (4, 1), (None, 0)]
+
+
+@pytest.mark.parametrize("sharers", [100, 101])
+def test_a_passage_is_found_however_many_items_share_it(spark, no_broadcast, small_slices, sharers):
+    prose = Prose(6)
+    passage = prose.text(59)
+    items = [f"a{n} b{n} c{n} {passage}" if n % 2 else f"{passage} a{n} b{n} c{n}" for n in range(sharers)]
+    texts = [f"{prose.text(240)} {passage} {prose.text(50)}", prose.edited(passage, 3), prose.text(500)]
+    rows = by_id(mark_leaks(documents(spark, texts), table(spark, enumerate(items), ITEMS)))
+    assert [row.n_items for row in rows] == [sharers, sharers, 0]
+    assert (rows[0].item_id, rows[0].similarity, rows[0].leak_start, rows[0].leak_end) == (0, 59 / 62, 240, 299)
 
 
 def test_odd_rows(spark):

@@ -2,10 +2,10 @@
 
 1. Words are counted over the whole corpus. An n-gram of an item is a *seed* if those counts make it unlikely
    to arise by chance. Its own count is not used, or an item leaked a million times would lose its seeds.
-   An n-gram that many different items share comes from their template, and is no seed either.
 2. Documents are cut into passages. A bitmap of the seeds, of bounded size, lets almost all of them stay where
-   they are; the others are joined to the items on their seeds.
-3. Each item is aligned with the stretch of the passage around its seeds, by Smith-Waterman.
+   they are; the others are joined to the items on their seeds, once for all seeds that the same items share.
+3. Each item is aligned with the words of the passage around its seeds, by Smith-Waterman. Only then is a mere
+   template told from a leak, by how much of the item it makes up.
 """
 
 from collections.abc import Iterator
@@ -33,7 +33,7 @@ from wardlink.llm.arrays import (
 )
 from wardlink.llm.frames import KeyedRows, map_batches, map_partitions, store, store_result
 from wardlink.llm.sieve import Sieve
-from wardlink.operators.skew import spread_join
+from wardlink.operators.skew import spread_join, use_all_cores
 
 # Word counts are collected and broadcast in this many cells, however large the vocabulary.
 _WORD_CELLS = 1 << 18
@@ -56,8 +56,9 @@ class LeakRules:
     off a half. It is a leak if it comes to `min_share` of the item or to `sure_words`, and to `min_words`
     in any case; so an item shorter than that is never found.
 
-    A seed arises at most with `max_seed_chance` and is in at most `max_seed_items` different items. An item
-    without such an n-gram takes those that come closest, so that it always has a seed.
+    A seed arises at most with `max_seed_chance`, and is an item's own if it is in at most `max_seed_items`
+    different items. An item without such an n-gram takes those that come closest. Every seed is followed up, but
+    a passage with none of the item's own may only hold its template, so there `sure_words` do not suffice.
     """
 
     seed_words: int = 3
@@ -104,7 +105,7 @@ def _leaks(rows: KeyedRows, items: DataFrame, rules: LeakRules) -> DataFrame:
 
     pick_seeds = partial(_pick_seeds, log_chances=context.broadcast(_word_log_chances(texts)), rules=rules)
     seeds = store(map_batches(items.drop("item_id"), pick_seeds, "seed long, item long, item_place long"))
-    seeds = _without_templates(seeds, items, rules.max_seed_items)
+    seeds, holders = _stretches(seeds, items, rules.max_seed_items)
     # Insertions can stretch a copy; one that is more than twice as long as its item is aligned in part.
     reach = 2 * (items.select(F.max(F.size("item_words"))).first()[0] or 0)
     cut = partial(_cut_passages, sieve=Sieve(seeds.select("seed"), _BITS_PER_SEED), width=rules.seed_words, reach=reach)
@@ -112,9 +113,8 @@ def _leaks(rows: KeyedRows, items: DataFrame, rules: LeakRules) -> DataFrame:
     passages = store(map_batches(texts, cut, schema))
 
     hits = passages.selectExpr("row", "passage", "inline(arrays_zip(seeds, places)) AS (seed, place)")
-    diagonals = F.expr("min(place - item_place) AS low"), F.expr("max(place - item_place) AS high")
-    candidates = store(spread_join(hits, seeds, ["seed"]).groupBy("row", "passage", "item").agg(*diagonals))
-    pairs = candidates.join(passages.drop("seeds", "places"), ["row", "passage"])
+    candidates = store(_candidates(hits, seeds, holders))
+    pairs = spread_join(candidates, passages.drop("seeds", "places"), ["row", "passage"])
     pairs = spread_join(pairs, items.drop("item_id"), ["item"], like=candidates)
     schema = "row long, item long, similarity double, leak_start long, leak_end long"
     leaks = store(map_batches(pairs, partial(_align_pairs, rules=rules), schema))
@@ -144,14 +144,30 @@ def _word_log_chances(texts: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum()).astype(np.float32)
 
 
-def _without_templates(seeds: DataFrame, items: DataFrame, limit: int) -> DataFrame:
-    wordings = seeds.join(items.select("item", F.xxhash64("item_words").alias("wording")), "item")
-    shared = store(wordings.groupBy("seed").agg(F.count_distinct("wording").alias("items")).where(f"items > {limit}"))
-    if shared.isEmpty():
-        return seeds
-    counted = spread_join(seeds, shared, ["seed"], "left").fillna({"items": limit})
-    fewest = counted.withColumn("fewest", F.expr("min(items) OVER (PARTITION BY item)"))
-    return store(fewest.where("items = fewest").select(*seeds.columns))
+def _stretches(seeds: DataFrame, items: DataFrame, max_items: int) -> tuple[DataFrame, DataFrame]:
+    """Seeds form a stretch if the same items have them at the same distances, as those of a shared passage do.
+
+    Gives each distinct `seed` with its `stretch` and its place there, the `anchor`; and each `item` that holds a
+    `stretch`, with the `shift` from anchors to its own places and whether the stretch `is_own`.
+    """
+    seeds = seeds.join(items.select("item", F.xxhash64("item_words").alias("wording")), "item")
+    anchor = F.expr("min(struct(item, item_place)).item_place AS anchor")
+    sharers = F.expr(f"greatest(count(DISTINCT wording), {max_items}) AS sharers")
+    seeds = spread_join(seeds, store(seeds.groupBy("seed").agg(anchor, sharers)), ["seed"])
+    seeds = seeds.withColumn("shift", F.expr("item_place - anchor"))
+    stretches = store(seeds.groupBy("seed", "anchor").agg(F.expr("bit_xor(xxhash64(item, shift)) AS stretch")))
+    one_of_each = store(stretches.groupBy("stretch").agg(F.min("seed").alias("seed")))
+    is_own = "sharers = min(sharers) OVER (PARTITION BY item) AS is_own"
+    return stretches, store(spread_join(seeds, one_of_each, ["seed"]).selectExpr("stretch", "item", "shift", is_own))
+
+
+def _candidates(hits: DataFrame, seeds: DataFrame, holders: DataFrame) -> DataFrame:
+    """Every passage and item with a seed in common; their seeds put the item's start from `low` to `high`."""
+    starts = F.expr("min(place - anchor) AS low"), F.expr("max(place - anchor) AS high")
+    met = store(spread_join(hits, seeds, ["seed"]).groupBy("row", "passage", "stretch").agg(*starts))
+    starts = F.expr("min(low - shift) AS low"), F.expr("max(high - shift) AS high")
+    pairs = spread_join(use_all_cores(met), holders, ["stretch"], like=met)
+    return pairs.groupBy("row", "passage", "item").agg(*starts, F.bool_or("is_own").alias("has_own_seed"))
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -219,6 +235,7 @@ def _align_pairs(batch: pa.RecordBatch, rules: LeakRules) -> Iterator[list]:
     passages = [words[low:high] for words, low, high in zip(_split(batch["words"]), lows, highs)]
     scores, starts, ends = align(items, passages).T
     aligned = scores / MATCH
-    is_leak = aligned >= np.maximum(rules.min_words, np.minimum(rules.sure_words, rules.min_share * sizes))
+    sure_words = np.where(batch["has_own_seed"].to_numpy(zero_copy_only=False), rules.sure_words, np.inf)
+    is_leak = aligned >= np.maximum(rules.min_words, np.minimum(sure_words, rules.min_share * sizes))
     pairs, spans = (batch["row"].to_numpy(), batch["item"].to_numpy()), (first + lows + starts, first + lows + ends)
     yield [column[is_leak] for column in (*pairs, aligned / sizes, *spans)]
