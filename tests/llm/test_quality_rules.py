@@ -97,6 +97,29 @@ def test_each_language_has_its_own_band_with_two_edges(spark):
     assert len({(row.band_low, row.band_high) for row in rows}) == 2
 
 
+@pytest.mark.parametrize("edits", [0, 4])
+def test_copies_in_a_third_of_the_rows_change_no_verdict_in_a_large_or_a_small_language(spark, edits):
+    english, german = Prose(9), Prose(10, "de")
+    texts = []
+    for prose, lang, size in ((english, "en", 240), (german, "de", 60)):
+        # Deliberately corrupted text, made up for the test.
+        junk = " ".join(word + "".join(prose.random.choices("#*$%&", k=2)) for word in prose.words(150))
+        texts += [(junk, lang), *((prose.text(150), lang) for _ in range(size - 1))]
+    for prose, (text, lang) in ((english, texts[1]), (german, texts[-1])):
+        texts += [(prose.edited(text, edits), lang) for _ in range(300)]
+    rows = by_id(judge_quality(table(spark, [(row, *text) for row, text in enumerate(texts)], DOCUMENTS)))
+    assert [row.doc_id for row in rows if not row.kept] == [0, 240]
+    assert not any(row.base_failed for row in rows)
+
+
+def test_texts_that_fail_the_base_rules_do_not_move_the_band(spark):
+    prose = Prose(11)
+    model = KneserNeyModel.fit(documents(spark, [prose.text(10_000)]).select("lang", "text"), order=2)
+    clean, stubs = [prose.text(100) for _ in range(30)], [f"page {number}" for number in range(60)]
+    alone, mixed = (by_id(judge_quality(documents(spark, texts), model=model))[0] for texts in (clean, clean + stubs))
+    assert (mixed.band_low, mixed.band_high) == (alone.band_low, alone.band_high)
+
+
 def test_separators_do_not_make_a_list_of_rare_words_pass_for_prose(spark):
     prose = Prose(8)
     # A keyword list, made up for the test.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlink.llm.frames import KeyedRows, store, store_result, text_bytes
 from wardlink.llm.kneser_ney import KneserNeyModel
+from wardlink.llm.sieve import sieved_join
+from wardlink.llm.sketches import further_copies, text_sketch
 from wardlink.llm.text_stats import BASE_COUNTS, text_counts
 from wardlink.operators.skew import spread_join
 
@@ -47,9 +49,11 @@ def judge_quality(
     `kept` holds if a document passes the base rules and its `log_perplexity` is within its language's band. The
     model is counted from all the documents unless one is given, such as that of a trusted corpus.
 
-    A null text is empty and fails the base rules. Null is a language of its own. Every row is a document and
-    counts towards model and bands, whatever its `doc_id`; equal texts of a language get equal verdicts. No rows
-    give no rows.
+    Exact and near copies within a language count once towards model and bands, or a much copied text would set
+    the standard for all others. A band comes from the texts that pass the base rules, if the language has any.
+
+    A null text is empty and fails the base rules. Null is a language of its own. Every row is a document and is
+    judged by its own text, whatever its `doc_id`; equal texts of a language get equal verdicts. No rows give no rows.
     """
     rows = KeyedRows.of(docs, "doc_id")
     verdicts = store_result(docs.sparkSession, lambda: _verdicts(rows, rules, model))
@@ -67,16 +71,21 @@ def drop_low_quality(
 def _verdicts(rows: KeyedRows, rules: QualityRules, model: KneserNeyModel | None) -> DataFrame:
     language, text = F.col("lang").cast("string"), text_bytes()
     texts = rows.select(lang=language, text=text)
-    model = model or KneserNeyModel.fit(texts.drop("row"), rules.order, min_count=2)
-    counts = rows.select(language=F.xxhash64(language), n_bytes=F.octet_length(text), counts=text_counts(text))
-    units = "counts.n_spelled_words" if rules.per_word else "n_bytes"
-    log_perplexity = f"-log_probability / ({units} + 1) AS log_perplexity"
-    scored = counts.join(model.log_probabilities(texts), "row")
-    scored = store(scored.selectExpr("row", "language", "counts.*", log_perplexity))
+    counts = rows.select(
+        language=F.xxhash64(language), n_bytes=F.octet_length(text), counts=text_counts(text), sketch=text_sketch(text)
+    )
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    counts = store(counts.select("*", "counts.*").drop("counts").withColumn("base_failed", F.expr(base_failed)))
+    # A text that fails the base rules must not stand for a near copy that passes them.
+    sketches = counts.select("row", F.xxhash64("language", "base_failed").alias("kind"), "sketch")
+    copies = store_result(texts.sparkSession, lambda: further_copies(sketches))
+
+    model = model or KneserNeyModel.fit(sieved_join(texts, copies, "left_anti").drop("row"), rules.order, min_count=2)
+    units = "n_spelled_words" if rules.per_word else "n_bytes"
+    scored = counts.drop("sketch").join(model.log_probabilities(texts), "row")
+    scored = store(scored.withColumn("log_perplexity", F.expr(f"-log_probability / ({units} + 1)")))
     return (
-        spread_join(scored, store(_bands(scored, rules)), ["language"])
-        .withColumn("base_failed", F.expr(base_failed))
+        spread_join(scored, store(_bands(scored.join(copies, "row", "left_anti"), rules)), ["language"])
         .withColumn("kept", F.expr("NOT base_failed AND log_perplexity BETWEEN band_low AND band_high"))
         .select("row", *VERDICTS)
     )
@@ -90,8 +99,10 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
 
     spread = F.greatest((quartile(3) - quartile(1)) / _QUARTILE_SPAN, rules.min_spread * quartile(2), F.lit(_STEP))
     return (
-        scored.groupBy("language", F.round(F.log1p("log_perplexity") / _STEP).alias("step"))
+        scored.groupBy("language", "base_failed", F.round(F.log1p("log_perplexity") / _STEP).alias("step"))
         .agg(F.count("*").alias("n"))
+        .withColumn("all_failed", F.expr("min(base_failed) OVER (PARTITION BY language)"))
+        .where("all_failed OR NOT base_failed")
         .withColumn("so_far", F.expr("sum(n) OVER (PARTITION BY language ORDER BY step)"))
         .withColumn("total", F.expr("sum(n) OVER (PARTITION BY language)"))
         .groupBy("language")
