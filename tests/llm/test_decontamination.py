@@ -83,6 +83,19 @@ def test_a_passage_is_found_however_many_items_share_it(spark, no_broadcast, sma
     assert (rows[0].item_id, rows[0].similarity, rows[0].leak_start, rows[0].leak_end) == (0, 59 / 62, 240, 299)
 
 
+def test_a_short_item_is_a_leak_if_it_is_whole_and_unlikely_by_chance(spark):
+    prose = Prose(7)
+    seven, four, two = "k1 k2 k3 k4 k5 k6 k7", "m1 m2 m3 m4", "p1 p2"
+    commonplace = " ".join(prose.vocabulary[:4])
+    texts = [f"{prose.text(253)} {seven.upper()}, {prose.text(20)}", four, f"{seven} {prose.text(30)} {two}"]
+    clean = ["k1 k2 k3 k4 k5 k6", "k1 k2 k3 and k4 k5 k6 k7", "p1", "p2 p1", commonplace, prose.text(100_000)]
+    items = table(spark, enumerate([two, four, seven, commonplace, prose.vocabulary[0], ""]), ITEMS)
+    rows = by_id(mark_leaks(documents(spark, texts + clean), items))
+    assert [row.n_items for row in rows] == [1, 1, 2] + [0] * len(clean)
+    spans = [(row.item_id, row.similarity, row.leak_start, row.leak_end) for row in rows[:3]]
+    assert spans == [(2, 1.0, 253, 260), (1, 1.0, 0, 4), (0, 1.0, 37, 39)]
+
+
 def test_odd_rows(spark):
     item = Prose(2).text(20)
     items = with_clashes(table(spark, [(None, item), (9, item), (4, item), (4, item), (5, None), (6, "a b c")], ITEMS))

@@ -26,6 +26,7 @@ from wardlink.llm.arrays import (
     byte_set,
     equal_runs,
     from_lists,
+    owners,
     ragged,
     slices,
     text_blocks,
@@ -54,7 +55,8 @@ class LeakRules:
 
     An alignment is measured in words: a matching word adds one, and a changed, added or missing word takes
     off a half. It is a leak if it comes to `min_share` of the item or to `sure_words`, and to `min_words`
-    in any case; so an item shorter than that is never found.
+    in any case. An item shorter than that, or than a seed, is a leak where all its words occur in sequence, provided
+    that it is as unlikely as a seed and chance would put at most `max_chance_copies` of it into the whole corpus.
 
     A seed arises at most with `max_seed_chance`, and is an item's own if it is in at most `max_seed_items`
     different items. An item without such an n-gram takes those that come closest. Every seed is followed up, but
@@ -67,6 +69,12 @@ class LeakRules:
     min_words: int = 8
     sure_words: int = 13
     min_share: float = 0.4
+    max_chance_copies: float = 0.01
+
+    @property
+    def short_below(self) -> int:
+        """Items with fewer words are found only whole."""
+        return max(self.min_words, self.seed_words)
 
 
 def mark_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -99,16 +107,19 @@ def _leaks(rows: KeyedRows, items: DataFrame, rules: LeakRules) -> DataFrame:
     context = items.sparkSession.sparkContext
     text = F.make_valid_utf8(F.col("text").cast("string"))
     texts, keyed_items = rows.select(text=text), KeyedRows.of(items, "item_id")
-    words = map_batches(keyed_items.select(text=text), _list_words, "item long, item_words array<long>")
-    words = words.where(f"size(item_words) >= {max(rules.min_words, rules.seed_words)}")
+    word_counts = context.broadcast(_word_counts(texts))
+    list_words = partial(_list_words, word_counts=word_counts, rules=rules)
+    words = map_batches(keyed_items.select(text=text), list_words, "item long, item_words array<long>")
     items = store(words.join(keyed_items.select(item_id=F.col("item_id")).withColumnRenamed("row", "item"), "item"))
 
-    pick_seeds = partial(_pick_seeds, log_chances=context.broadcast(_word_log_chances(texts)), rules=rules)
+    pick_seeds = partial(_pick_seeds, word_counts=word_counts, rules=rules)
     seeds = store(map_batches(items.drop("item_id"), pick_seeds, "seed long, item long, item_place long"))
     seeds, holders = _stretches(seeds, items, rules.max_seed_items)
+    size = F.size("item_words")
+    longest, widths = items.select(F.max(size), F.collect_set(F.least(size, F.lit(rules.seed_words)))).first()
     # Insertions can stretch a copy; one that is more than twice as long as its item is aligned in part.
-    reach = 2 * (items.select(F.max(F.size("item_words"))).first()[0] or 0)
-    cut = partial(_cut_passages, sieve=Sieve(seeds.select("seed"), _BITS_PER_SEED), width=rules.seed_words, reach=reach)
+    reach, widths = 2 * (longest or 0), widths or [rules.seed_words]
+    cut = partial(_cut_passages, sieve=Sieve(seeds.select("seed"), _BITS_PER_SEED), widths=widths, reach=reach)
     schema = "row long, passage long, first long, words array<long>, seeds array<long>, places array<long>"
     passages = store(map_batches(texts, cut, schema))
 
@@ -128,8 +139,8 @@ def _leaks(rows: KeyedRows, items: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
 
-def _word_log_chances(texts: DataFrame) -> np.ndarray:
-    """The logarithm of each hashed word's share of the corpus; a collision only makes a word seem commoner."""
+def _word_counts(texts: DataFrame) -> np.ndarray:
+    """How often the corpus has each hashed word; a collision only makes a word seem commoner."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         counts = np.zeros(_WORD_CELLS, np.int64)
@@ -139,9 +150,9 @@ def _word_log_chances(texts: DataFrame) -> np.ndarray:
         yield [np.flatnonzero(counts), counts[counts > 0]]
 
     cells = map_partitions(texts, count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.ones(_WORD_CELLS)
-    counts[cells["cell"].to_numpy()] += cells["n"].to_numpy()
-    return np.log(counts / counts.sum()).astype(np.float32)
+    counts = np.zeros(_WORD_CELLS, np.int64)
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    return counts
 
 
 def _stretches(seeds: DataFrame, items: DataFrame, max_items: int) -> tuple[DataFrame, DataFrame]:
@@ -186,29 +197,44 @@ def _split(lists: pa.Array) -> list[np.ndarray]:
     return np.split(values, bounds_of(counts)[1:-1])
 
 
-def _list_words(batch: pa.RecordBatch) -> Iterator[list]:
+def _list_words(batch: pa.RecordBatch, word_counts: Broadcast, rules: LeakRules) -> Iterator[list]:
+    """The words of each item, unless it is so short and commonplace that a copy would prove nothing."""
+    total = max(word_counts.value.sum(), 1)
+    limit = np.log(min(rules.max_seed_chance, rules.max_chance_copies / total))
     for rows, words, counts in _word_hashes(batch["text"]):
-        yield [batch["row"][rows], as_lists(words, counts)]
+        log_shares = np.log(np.maximum(word_counts.value[words % _WORD_CELLS], 1) / total)
+        is_unlikely = (counts > 0) & (np.bincount(owners(counts), log_shares, len(counts)) <= limit)
+        is_telling = (counts >= rules.short_below) | is_unlikely
+        yield [batch["row"][rows].filter(is_telling), as_lists(words, counts).filter(is_telling)]
 
 
-def _pick_seeds(batch: pa.RecordBatch, log_chances: Broadcast, rules: LeakRules) -> Iterator[list]:
+def _pick_seeds(batch: pa.RecordBatch, word_counts: Broadcast, rules: LeakRules) -> Iterator[list]:
+    smoothed = word_counts.value + 1
+    log_chances = np.log(smoothed / smoothed.sum()).astype(np.float32)
     seeds, places = [], []
     for words in _split(batch["item_words"]):
-        chances = np.convolve(log_chances.value[words % _WORD_CELLS], np.ones(rules.seed_words), "valid")
+        width = min(rules.seed_words, len(words))
+        chances = np.convolve(log_chances[words % _WORD_CELLS], np.ones(width), "valid")
         places.append(np.flatnonzero(chances <= max(np.log(rules.max_seed_chance), chances.min())))
-        seeds.append(_ngrams(words, rules.seed_words)[places[-1]])
+        seeds.append(_ngrams(words, width)[places[-1]])
     yield [np.concatenate(seeds), np.repeat(batch["item"].to_numpy(), list(map(len, seeds))), np.concatenate(places)]
 
 
-def _cut_passages(batch: pa.RecordBatch, sieve: Sieve, width: int, reach: int) -> Iterator[list]:
+def _sieved_ngrams(words: np.ndarray, bounds: np.ndarray, sieve: Sieve, width: int) -> np.ndarray:
+    """Three rows: the start, text and hash of each n-gram that lies within one text and passes the sieve."""
+    ngrams = _ngrams(words, width)
+    hits = np.flatnonzero(sieve.passes(ngrams))
+    text = np.searchsorted(bounds, hits, "right") - 1
+    return np.stack([hits, text, ngrams[hits]])[:, hits + width <= bounds[text + 1]]
+
+
+def _cut_passages(batch: pa.RecordBatch, sieve: Sieve, widths: list[int], reach: int) -> Iterator[list]:
     """The passages in which an n-gram passes the sieve, each with `reach` more words on either side."""
     stride = max(_PASSAGE_WORDS, reach)
     for rows, words, counts in _word_hashes(batch["text"]):
-        ngrams, bounds = _ngrams(words, width), bounds_of(counts)
-        hits = np.flatnonzero(sieve.passes(ngrams))
-        text = np.searchsorted(bounds, hits, "right") - 1
-        fits = hits + width <= bounds[text + 1]
-        hits, text = hits[fits], text[fits]
+        bounds = bounds_of(counts)
+        found = np.hstack([_sieved_ngrams(words, bounds, sieve, width) for width in widths])
+        hits, text, ngrams = found[:, np.argsort(found[0], kind="stable")]
         places = hits - bounds[text]
         firsts, sizes = equal_runs(hits - places % stride)
         text = text[firsts]
@@ -221,7 +247,7 @@ def _cut_passages(batch: pa.RecordBatch, sieve: Sieve, width: int, reach: int) -
                 places[firsts[part]] // stride,
                 low[part],
                 as_lists(words[ragged(bounds[text[part]] + low[part], lengths[part])], lengths[part]),
-                as_lists(ngrams[hits[own]], sizes[part]),
+                as_lists(ngrams[own], sizes[part]),
                 as_lists(places[own], sizes[part]),
             ]
 
@@ -236,6 +262,7 @@ def _align_pairs(batch: pa.RecordBatch, rules: LeakRules) -> Iterator[list]:
     scores, starts, ends = align(items, passages).T
     aligned = scores / MATCH
     sure_words = np.where(batch["has_own_seed"].to_numpy(zero_copy_only=False), rules.sure_words, np.inf)
-    is_leak = aligned >= np.maximum(rules.min_words, np.minimum(sure_words, rules.min_share * sizes))
+    needed = np.maximum(rules.min_words, np.minimum(sure_words, rules.min_share * sizes))
+    is_leak = aligned >= np.where(sizes < rules.short_below, sizes, needed)
     pairs, spans = (batch["row"].to_numpy(), batch["item"].to_numpy()), (first + lows + starts, first + lows + ends)
     yield [column[is_leak] for column in (*pairs, aligned / sizes, *spans)]
