@@ -4,23 +4,32 @@ The tables are `documents` (doc_id, text, lang, source), `pages` (page_id, url,
 and `labels` (doc_id, quality), each as `<table>.parquet`.
 """
 
+import os
 from collections.abc import Mapping
 from itertools import cycle
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.llm import warc
 from wardlink.llm.decontamination import mark_leaks
+from wardlink.llm.encoders import Vocabulary
 from wardlink.llm.extraction import extract_main_text
-from wardlink.llm.frames import text_bytes
+from wardlink.llm.frames import store, text_bytes
 from wardlink.llm.jaccard import near_duplicate_classes
 from wardlink.llm.language import LanguageModel, identify_languages
+from wardlink.llm.manifest import Manifest
 from wardlink.llm.mixing import Mixer, Value, share_out
+from wardlink.llm.personal_data import find_personal_data
+from wardlink.llm.personal_examples import starter_examples
+from wardlink.llm.personal_patterns import PATTERN_KINDS
 from wardlink.llm.quality_classifier import QualityModel
 from wardlink.llm.quality_rules import VERDICTS, judge_quality
 from wardlink.llm.repeats import remove_repeats
 from wardlink.llm.sharding import assign_shards
+from wardlink.llm.span_tagger import SpanTagger
+from wardlink.llm.token_alignment import align_tokens, count_pairs, score_links
 from wardlink.sources import storage
 from wardlink.sources.scratch import scratch_folder
 
@@ -29,6 +38,7 @@ SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_CUTOFF = 0.3
 FOLDS = 5
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -121,5 +131,41 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(char_length(text)) AS n_chars", "path")
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the two `TOKENIZER_FILES` align on each document, and how common its links are in the corpus.
+
+    The files lie in `tokenizer_dir`, by default the folder that the environment variable TOKENIZER_DIR names.
+    """
+    a, b = (Vocabulary.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)) for name in TOKENIZER_FILES)
+    counts = ("n_a", "n_b", "n_groups", "n_links")
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), a, b, (*counts, "groups", "link_tally"))
+    digest = "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    stored = store(aligned.selectExpr("doc_id", *counts, digest, "link_tally"))
+    return score_links(stored, count_pairs(stored)).select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's matches of the four patterns, a digest of them, and all spans with those the tagger adds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    matches = "filter(spans, span -> span.by_pattern)"
+    return find_personal_data(docs, SpanTagger.fit(starter_examples(docs))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter({matches}, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
+        f"sha2({listed(matches)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's digests in the manifest of `docs`, and whether its row in the `copy` folds to the same root."""
+    proof = "sha2(array_join(siblings, ''), 256) AS proof_sha256"
+    audit = Manifest.build(docs).audit(copy)
+    return audit.selectExpr("key AS doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
