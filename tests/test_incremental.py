@@ -1,5 +1,6 @@
 """Merging deliveries one by one ends where building from everything at once does."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -12,8 +13,8 @@ from wardlink.incremental.labels import StoredLabels
 from wardlink.incremental.links import StoredLinkCounts
 from wardlink.incremental.notes import LatestNotes
 from wardlink.operators.cohort import cohort_diagnoses
-from wardlink.sources import keyed_table
-from wardlink.sources.keyed_table import KeyedTable
+from wardlink.sources import bucketed_table
+from wardlink.sources.bucketed_table import BUCKETS_SETTING, BucketedTable
 from wardlink.sources.schemas import MODALITIES
 from wardlink.sources.tables import Sources
 
@@ -23,9 +24,16 @@ def sources(spark, messy_dir):
     return Sources.from_parquet(spark, messy_dir)
 
 
+@pytest.fixture
+def many_buckets(spark):
+    spark.conf.set(BUCKETS_SETTING, "32")
+    yield
+    spark.conf.unset(BUCKETS_SETTING)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), {"key": "bigint", "value": "bigint"}, ["key"])
+    return BucketedTable(spark, str(tmp_path), {"key": "bigint", "value": "bigint"}, ["key"])
 
 
 def test_a_delivery_replaces_and_removes_keys_once(spark, table):
@@ -34,8 +42,8 @@ def test_a_delivery_replaces_and_removes_keys_once(spark, table):
     table.apply("second", frame_of(spark, key=[2, 4], value=[21, 40]), removed_keys=frame_of(spark, key=[3]))
     table.apply("first", frame_of(spark, key=[2], value=[99]))
     assert rows_of(table.read(flag_latest="is_new")) == [(1, 10, False), (1, 10, False), (2, 21, True), (4, 40, True)]
-    with pytest.raises(ValueError, match="delivery's name"):
-        table.apply("../elsewhere", table.read())
+    table.apply("../any name", frame_of(spark, key=[5], value=[50]))
+    assert table.has_applied("../any name") and all(table.root in file for file in table.read().inputFiles())
 
 
 def test_a_stop_before_the_commit_leaves_the_last_table(spark, table, monkeypatch):
@@ -44,47 +52,49 @@ def test_a_stop_before_the_commit_leaves_the_last_table(spark, table, monkeypatc
 
     table.apply("first", frame_of(spark, key=[1], value=[10]))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(keyed_table.storage, "write_line", crash)
+        patch.setattr(bucketed_table.storage, "write_line", crash)
         table.apply("second", frame_of(spark, key=[1, 2], value=[11, 20]))
     assert rows_of(table.read()) == [(1, 10)]
     table.apply("second", frame_of(spark, key=[1, 2], value=[11, 20]))
     assert rows_of(table.read()) == [(1, 11), (2, 20)]
 
 
-def test_snapshots_keep_the_content(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
-    for step in range(5):
-        rows = frame_of(spark, key=[0, step + 10], value=[step, step])
-        table.apply(f"step-{step}", rows, removed_keys=frame_of(spark, key=[step + 8]))
-    assert rows_of(table.read(flag_latest="is_new")) == [(0, 4, True), (13, 3, False), (14, 4, True)]
-    assert len(table.superseded()) == 6
-    assert table.has_applied("step-0")
+def test_any_run_of_deliveries_leaves_just_the_current_rows_to_scan(spark, table):
+    rng, expected = random.Random(2), {}
+    for step in range(6):
+        keys = rng.sample(range(30), 16)
+        table.apply(step, frame_of(spark, key=keys[:8], value=[step] * 8), removed_keys=frame_of(spark, key=keys[8:]))
+        expected = {key: value for key, value in expected.items() if key not in keys} | dict.fromkeys(keys[:8], step)
+        assert dict(rows_of(table.read())) == expected
+    files = table.read().inputFiles()
+    assert spark.read.parquet(*files).count() == len(expected)
+    assert "Join" not in table.read()._jdf.queryExecution().optimizedPlan().toString()
+    assert table.has_applied(5) and not table.has_applied(6)
 
 
-def test_small_deliveries_do_not_rewrite_a_large_table(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
+def test_a_small_delivery_rewrites_only_its_buckets(spark, table, tmp_path, many_buckets):
     table.apply("base", spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS value"))
-    for step in range(3):
-        rows = frame_of(spark, key=[0], value=[step])
-        table.apply(f"step-{step}", rows, removed_keys=frame_of(spark, key=[step + 1]))
-    assert rows_of(table.read(flag_latest="is_new").where("key < 4")) == [(0, 2, True)]
-    assert table.read().count() == 99_997
-    assert spark.read.parquet(str(tmp_path / "0*")).count() < 100_100
-    assert len(table.superseded()) == 4 and not any("/00000001-" in path for path in table.superseded())
-
-
-def test_a_commit_lists_no_history_and_survives_a_torn_pointer(spark, table, tmp_path, monkeypatch):
-    monkeypatch.delattr(keyed_table.storage, "glob")
-    for step in range(3):
+    before = set(table.read().inputFiles())
+    table.apply("step", frame_of(spark, key=[0], value=[2]), removed_keys=frame_of(spark, key=[1]))
+    assert rows_of(table.read(flag_latest="is_new").where("key < 2 OR is_new")) == [(0, 2, True)]
+    assert table.read().count() == 99_999
+    replaced = before - set(table.read().inputFiles())
+    assert len(replaced) == 2 and set(spark.read.parquet(*table.superseded()).inputFiles()) == replaced
+
+
+def test_a_merge_lists_no_history_and_survives_a_torn_marker(spark, table, tmp_path, monkeypatch):
+    monkeypatch.delattr(bucketed_table.storage, "glob")
+    for step in range(4):
         table.apply(f"step-{step}", frame_of(spark, key=[0], value=[step]))
-    for name in ("latest", "4"):
-        keyed_table.storage.write_line(spark, str(tmp_path / "_versions" / name), '[4, ["cut off')
+    bucketed_table.storage.write_line(spark, str(tmp_path / "_commit-0.json"), '{"merge_no": 4, "cut off')
     assert [table.has_applied(f"step-{step}") for step in range(4)] == [True, True, True, False]
     assert rows_of(table.read()) == [(0, 2)]
+    table.apply("step-3", frame_of(spark, key=[0], value=[3]))
+    assert rows_of(table.read()) == [(0, 3)]
 
 
-def test_a_few_ids_are_found_without_scanning_the_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), {"key": "bigint", "patient": "bigint"}, ["key"], sorted_by="patient")
+def test_a_few_ids_are_found_without_scanning_the_table(spark, tmp_path, many_buckets):
+    table = BucketedTable(spark, str(tmp_path), {"key": "bigint", "patient": "bigint"}, ["patient", "key"])
     table.apply("all", spark.range(1_000_000).selectExpr("id AS key", "id * 7919 % 500000 AS patient"))
     found = table.read_matching(frame_of(spark, patient=[5, 250_000, 499_999]), "patient")
     assert len(found.collect()) == 6
@@ -93,8 +103,8 @@ def test_a_few_ids_are_found_without_scanning_the_table(spark, tmp_path):
     assert table.read_matching(spark.range(1_000).toDF("patient"), "patient").count() == 2_000
 
 
-def test_a_few_text_keys_are_found_without_scanning_the_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), {"key": "string"}, ["key"], sorted_by="key")
+def test_a_few_text_keys_are_found_without_scanning_the_table(spark, tmp_path, many_buckets):
+    table = BucketedTable(spark, str(tmp_path), {"key": "string"}, ["key"])
     awkward = spark.createDataFrame([("it's \\ ${é}",), ("",)], "key string")
     table.apply("all", spark.range(1_000_000).selectExpr("string(id * 7919 % 1000000) AS key").union(awkward))
     found = table.read_matching(awkward.union(spark.sql("VALUES ('5'), ('654321'), ('absent'), (NULL)")), "key")

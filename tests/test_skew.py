@@ -12,7 +12,7 @@ from wardlink.operators.ordered import ordered_timeline
 from wardlink.operators.skew import spread_join
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "right"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "right"])
 def test_salting_changes_no_result(spark, small_slices, no_broadcast, how):
     rng = random.Random(4)
     keys = [rng.choice([1, 1, 2, None, rng.randint(3, 40)]) for _ in range(300)]

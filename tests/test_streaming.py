@@ -12,7 +12,7 @@ from tests.comparison import assert_matches_sql, run_sql
 from tests.ward import arrow_table, at, messy_ward, rows_of
 from wardlink.definitions import sql_definition, with_dependencies
 from wardlink.operators.cohort import index_cohort
-from wardlink.sources.keyed_table import KeyedTable
+from wardlink.sources.bucketed_table import BucketedTable
 from wardlink.sources.tables import Sources
 from wardlink.streaming.ecg import LiveCxrEcgPairs, LiveEcgSeries, LiveEcgStayDays
 from wardlink.streaming.feeds import UpsertedTable, read_feed
@@ -39,7 +39,7 @@ def replay(spark, tmp_path, monkeypatch):
     An upserting stream also crashes right after storing the second part, before it can note that
     the batch is done, so the restart delivers that batch again.
     """
-    store = KeyedTable.apply
+    store = BucketedTable.apply
 
     def store_then_crash(*arguments, **options):
         store(*arguments, **options)
@@ -54,7 +54,7 @@ def replay(spark, tmp_path, monkeypatch):
             feeds = [read_feed(spark, name, str(tmp_path / name)) for name in tables]
             if part == 1 and isinstance(live, UpsertedTable):
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-                    patch.setattr(KeyedTable, "apply", store_then_crash)
+                    patch.setattr(BucketedTable, "apply", store_then_crash)
                     start(live, *feeds).awaitTermination()
             else:
                 start(live, *feeds).awaitTermination()

@@ -1,10 +1,11 @@
-"""Finding out what a delivery changes, so that only that is written."""
+"""Finding out what a delivery changes, so that only the buckets that hold it are written."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from wardlink.sources.keyed_table import KeyedTable
+from wardlink.sources.bucketed_table import BucketedTable
+from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.scratch import materialize
 
 
@@ -18,7 +19,7 @@ def changed_rows(fresh: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
-def with_last_change(table: KeyedTable) -> DataFrame:
+def with_last_change(table: BucketedTable) -> DataFrame:
     """The table's rows, with `change_kind` saying what the last delivery did to each."""
     return table.read(flag_latest="_is_latest").selectExpr(
         "* EXCEPT (change_kind, _is_latest)", "if(_is_latest, change_kind, 'unchanged') AS change_kind"
@@ -26,18 +27,19 @@ def with_last_change(table: KeyedTable) -> DataFrame:
 
 
 def relabel_histories(
-    table: KeyedTable, admissions: DataFrame, label: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The rows of a table of labelled admissions that a delivery of admissions adds or corrects.
+    table: BucketedTable, delivery: str | int, admissions: DataFrame, label: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge a delivery of admissions into a table of labelled ones, which is keyed by patient and admission.
 
     A new admission can become any stored one's next admission, so `label` runs again over the whole
     history of the patients concerned, and over no one else's. The table must keep the columns of
-    `admissions`. An admission that is delivered again replaces the stored one.
+    `admissions`. An admission that is delivered again replaces the stored one, also under another patient.
     """
-    reassigned = table.read_matching(admissions, "hadm_id")
-    patients = materialize(admissions.select("subject_id").union(reassigned.select("subject_id")))
+    redelivered = materialize(table.read_matching(admissions, "hadm_id").select(STAY_KEY))
+    patients = admissions.select("subject_id").union(redelivered.select("subject_id"))
     known = materialize(table.read_matching(patients, "subject_id"))
     untouched = known.join(admissions, "hadm_id", "left_anti")
     history = untouched.select(*admissions.columns).unionByName(admissions)
     labelled = label(history).select(*(name for name in table.columns if name != "change_kind"))
-    return changed_rows(labelled, known, table.keys)
+    reassigned = redelivered.join(admissions, STAY_KEY, "left_anti")
+    table.apply(delivery, changed_rows(labelled, known, ["hadm_id"]), removed_keys=reassigned)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlink.operators.outcomes import DIAGNOSIS_COLUMNS
 from wardlink.operators.skew import spread_join
 from wardlink.operators.taxonomy import Taxonomy
-from wardlink.sources.keyed_table import KeyedTable
+from wardlink.sources.bucketed_table import BucketedTable
 from wardlink.sources.schemas import CODE_KEY, TABLES
 from wardlink.sources.scratch import materialize
 
@@ -14,11 +14,11 @@ class StoredCohort:
     """The diagnoses that have a coarse class, below `root`.
 
     A class depends on the code alone, so the table is keyed by code: an edit is worked out on the
-    distinct codes, and only the rows of those that change class are written.
+    distinct codes, and only the buckets of those that change class are written.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, {**TABLES["diagnoses"], "cvd_coarse_category": "string"}, CODE_KEY)
+        self.table = BucketedTable(spark, root, {**TABLES["diagnoses"], "cvd_coarse_category": "string"}, CODE_KEY)
 
     def classify(self, edition: str, diagnoses: DataFrame, classes: DataFrame) -> DataFrame:
         """Bring the table in line with this edition of the list; the first edition fills it.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.incremental.changes import relabel_histories, with_last_change
 from wardlink.operators.outcomes import LABEL_COLUMNS, label_admissions
-from wardlink.sources.keyed_table import KeyedTable
-from wardlink.sources.schemas import TABLES
+from wardlink.sources.bucketed_table import BucketedTable
+from wardlink.sources.schemas import STAY_KEY, TABLES
 from wardlink.sources.scratch import scratch_scope
 from wardlink.sources.tables import conform
 
@@ -21,19 +21,19 @@ class StoredLabels:
     """One labelled row per admission below `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, {**TABLES["admissions"], **_LABELS}, ["hadm_id"], "subject_id")
+        self.table = BucketedTable(spark, root, {**TABLES["admissions"], **_LABELS}, STAY_KEY)
 
     @scratch_scope()
     def merge(self, delivery: str, admissions: DataFrame, patients: DataFrame, icustays: DataFrame) -> None:
         """Label the delivered admissions and correct the stays that they now follow."""
         if self.table.has_applied(delivery):
             return
-        changes = relabel_histories(
+        relabel_histories(
             self.table,
+            delivery,
             conform(admissions, "admissions"),
             lambda history: label_admissions(patients, history, icustays),
         )
-        self.table.apply(delivery, changes)
 
     def read(self) -> DataFrame:
         """Every admission's labels, and what the last delivery did to them."""

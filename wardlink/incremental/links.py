@@ -7,8 +7,8 @@ from wardlink.operators.cohort import WINDOW_COLUMNS, cohort_stays
 from wardlink.operators.events import with_link_counts
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.sampling import of_patients
-from wardlink.sources.keyed_table import KeyedTable
-from wardlink.sources.schemas import MODALITIES, MODALITY_TABLES, TABLES
+from wardlink.sources.bucketed_table import BucketedTable
+from wardlink.sources.schemas import MODALITIES, MODALITY_TABLES, STAY_KEY, TABLES
 from wardlink.sources.scratch import materialize, scratch_scope
 from wardlink.sources.tables import Sources
 
@@ -20,7 +20,7 @@ class StoredLinkCounts:
     """One row per cohort stay below `root`, with its number of links to each modality."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, root, {**_WINDOW, **_COUNTS, "change_kind": "string"}, ["hadm_id"], "subject_id")
+        self.table = BucketedTable(spark, root, {**_WINDOW, **_COUNTS, "change_kind": "string"}, STAY_KEY)
 
     @scratch_scope()
     def merge(self, delivery: str, diagnoses: DataFrame, sources: Sources) -> None:

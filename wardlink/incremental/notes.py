@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlink.functions.times import strict_time
 from wardlink.sources import storage
-from wardlink.sources.keyed_table import KeyedTable
+from wardlink.sources.bucketed_table import BucketedTable
 from wardlink.sources.schemas import TABLES
 from wardlink.sources.scratch import materialize, scratch_scope
 from wardlink.sources.tables import conform
@@ -28,8 +28,8 @@ class LatestNotes:
     """One row per note id below `root`, and a quarantine for rows that have no id."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = KeyedTable(spark, storage.join(root, "notes"), _COLUMNS, ["note_id"], sorted_by="note_id")
-        self.quarantine = KeyedTable(
+        self.table = BucketedTable(spark, storage.join(root, "notes"), _COLUMNS, ["note_id"])
+        self.quarantine = BucketedTable(
             spark, storage.join(root, "quarantine"), {"delivery": "string", **TABLES["notes"]}, ["delivery"]
         )
 

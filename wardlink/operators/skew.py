@@ -48,8 +48,9 @@ def spread_join(
     Hot keys are found in a sample of the rows, or of `like` if that has them and is cheaper to read. A
     stream cannot be sampled, so there the values of the first key that crowd the table count as hot.
 
-    `how` is 'inner', 'left', 'left_semi' or, without `like` and `where`, 'right'. The result has the
-    columns of `rows`, then the table's other columns, whose names must be new.
+    `how` is 'inner', 'left', 'left_semi', 'left_anti' or, without `like` and `where`, 'right'. The result
+    has the columns of `rows`, then the table's other columns, whose names must be new. Where a key may have
+    many rows in the table too, use `tiles.tiled_join`.
     """
     probe, columns = rows if like is None else like, rows.columns
     salted_keys = keys[:1] if rows.isStreaming else keys
@@ -76,7 +77,7 @@ def spread_join(
         if salts:
             # A hot key does have rows, so its copies that met none are not unmatched table rows.
             joined = joined.where(f"_salt IS NOT NULL OR {_salt_count(salts, [twin[key] for key in salted_keys])} = 1")
-    return joined.selectExpr(*columns, *([] if how == "left_semi" else others))
+    return joined.selectExpr(*columns, *([] if how in ("left_semi", "left_anti") else others))
 
 
 def with_origin(rows: DataFrame) -> DataFrame:

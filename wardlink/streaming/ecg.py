@@ -64,7 +64,6 @@ class LiveEcgSeries(UpsertedTable):
         "first_study_id": "bigint",
     }
     keys = ("subject_id", "series_start")
-    sorted_by = "subject_id"
     max_gap_minutes = 60
 
     def start(self, ecgs: DataFrame) -> StreamingQuery:
@@ -83,7 +82,7 @@ class LiveEcgSeries(UpsertedTable):
         """The series of at least two ECGs."""
         return super().read().where("ecg_studies >= 2")
 
-    def _merge(self, delivery: str, batch: DataFrame) -> None:
+    def _merge(self, batch_id: int, batch: DataFrame) -> None:
         singles = materialize(batch)
         known = materialize(self.table.read_matching(singles, "subject_id"))
         pieces = known.unionByName(singles)
@@ -99,7 +98,7 @@ class LiveEcgSeries(UpsertedTable):
             .drop("run_no")
         )
         absorbed = known.join(series, list(self.keys), "left_anti")
-        self.table.apply(delivery, changed_rows(series, known, self.keys), removed_keys=absorbed)
+        self.table.apply(batch_id, changed_rows(series, known, self.keys), removed_keys=absorbed)
 
 
 class LiveCxrEcgPairs(AppendedTable):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlink.sources import storage
-from wardlink.sources.keyed_table import KeyedTable
+from wardlink.sources.bucketed_table import BucketedTable
 from wardlink.sources.schemas import TABLES, Columns, ddl
 from wardlink.sources.scratch import scratch_scope
 
@@ -53,31 +53,29 @@ class AppendedTable(StreamedTable):
 
 
 class UpsertedTable(StreamedTable):
-    """Late rows correct earlier results. Each batch is one delivery to a keyed table."""
+    """Late rows correct earlier results. Each batch is one delivery to a bucketed table."""
 
     keys: tuple[str, ...]
-    sorted_by: str | None = None
 
     @property
-    def table(self) -> KeyedTable:
+    def table(self) -> BucketedTable:
         """The stored table."""
-        return KeyedTable(self.spark, self.table_root, self.columns, self.keys, self.sorted_by)
+        return BucketedTable(self.spark, self.table_root, self.columns, self.keys)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
         return self.table.read()
 
-    def _merge(self, delivery: str, batch: DataFrame) -> None:
-        self.table.apply(delivery, batch)
+    def _merge(self, batch_id: int, batch: DataFrame) -> None:
+        self.table.apply(batch_id, batch)
 
     def _upsert(self, rows: DataFrame) -> StreamingQuery:
         def take_batch(batch: DataFrame, batch_id: int) -> None:
-            delivery = f"batch-{batch_id}"
-            if self.table.has_applied(delivery):
+            if self.table.has_applied(batch_id):
                 # The table has this batch but the stream's state does not; running it saves that.
                 batch.write.format("noop").mode("append").save()
             else:
                 with scratch_scope():
-                    self._merge(delivery, batch)
+                    self._merge(batch_id, batch)
 
         return self._writer(rows).outputMode("update").foreachBatch(take_batch).start()

@@ -47,8 +47,7 @@ class LiveReadmissionLabels(UpsertedTable):
         "days_to_next_admission": "bigint",
         "readmission_30d_hosp": "int",
     }
-    keys = ("hadm_id",)
-    sorted_by = "subject_id"
+    keys = ("subject_id", "hadm_id")
 
     def start(self, admissions: DataFrame) -> StreamingQuery:
         """Follow a stream of admissions."""
@@ -58,5 +57,5 @@ class LiveReadmissionLabels(UpsertedTable):
         """Every admission with its next one and its label."""
         return super().read().drop("admittime", "dischtime")
 
-    def _merge(self, delivery: str, batch: DataFrame) -> None:
-        self.table.apply(delivery, relabel_histories(self.table, materialize(batch), with_readmission))
+    def _merge(self, batch_id: int, batch: DataFrame) -> None:
+        relabel_histories(self.table, batch_id, materialize(batch), with_readmission)
