@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a SQL statement that DuckDB runs over the same tables."""
+"""Comparing a Spark result with a SQL statement that DuckDB runs over the same tables, and looking into its run."""
 
 import math
 from pathlib import Path
@@ -36,6 +36,29 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert not differing, f"{differing} in {str(got)[:400]}"
 
 
+def executed_nodes(result: DataFrame, name: str) -> list:
+    """The operators of that name in the plan by which a result has been collected."""
+    found, pending = [], [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == name:
+            found.append(node)
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+    return found
+
+
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Compute a result, and count the rows that enter its shuffles with a column whose name ends like that."""
+    result.collect()
+    shuffles = (node for node in executed_nodes(result, "Exchange") if f"{column}:" in node.schema().catalogString())
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def type_name(kind: pa.DataType) -> str:
         return f"list of {type_name(kind.value_type)}" if pa.types.is_list(kind) else str(kind)

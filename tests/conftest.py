@@ -57,3 +57,12 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def written(spark, monkeypatch) -> list:
+    """Gathers every frame that is stored or published during a test."""
+    frames, kind = [], type(spark.range(0))
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda frame: frames.append(frame) or writer(frame)))
+    return frames

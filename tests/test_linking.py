@@ -127,7 +127,7 @@ def index_of(spark, stays) -> StayIndex:
     return StayIndex.of(frame_of(spark, **dict(zip(WINDOW_COLUMNS, zip(*stays)))))
 
 
-def test_stays_of_any_length_match_as_by_brute_force(spark, no_broadcast, small_slices):
+def test_stays_of_any_length_match_as_by_brute_force(spark, no_broadcast, small_slices, written):
     rng, start = random.Random(3), datetime(1900, 1, 1)
     lengths = [0, 3, 4, 255, 256, 257, 16_384, 16_385, 2_000_000]
     begins = [start + timedelta(days=rng.choice([1, 300]) * rng.randint(0, 200)) for _ in range(60)]
@@ -143,7 +143,7 @@ def test_stays_of_any_length_match_as_by_brute_force(spark, no_broadcast, small_
     first = index.first_containing(events, "time")
     earliest = {n: own[0][1] if own else None for n, own in enumerate(holding)}
     assert dict(rows_of(first, "case_no", "containing_hadm_id")) == earliest
-    assert "_slice" in first._jdf.queryExecution().optimizedPlan().toString()
+    assert any("_slice" in step._jdf.queryExecution().optimizedPlan().toString() for step in (*written, first))
     some = index.containing_any(events.where("case_no < 40"), "time")
     assert set(rows_of(some)) == {(stay,) for n, stay in every if n < 40}
 
@@ -160,9 +160,10 @@ def test_open_ended_stays_add_no_candidates_to_ordinary_ones(spark, monkeypatch)
     assert [listed.count() <= 3 * (MAX_CELLS + 1) for tier, listed in mixed._listed_stays if tier] == [True]
 
 
-def test_the_fallback_joins_on_the_id_that_a_note_claims(spark, no_broadcast):
+def test_the_fallback_joins_on_the_id_that_a_note_claims(spark, no_broadcast, written):
     claims = spark.range(40_000).selectExpr("id AS hadm_id", "1L AS subject_id", "TIMESTAMP_NTZ '2150-01-01' AS day")
     index = StayIndex.of(claims.selectExpr("* EXCEPT (day)", "day AS admittime", "day AS dischtime"))
     linked = assign_notes(claims.selectExpr("*", "day + INTERVAL 99 DAYS AS charttime", "'made up' AS text"), index)
-    assert re.search(r"Join \[subject_id#\w+, hadm_id#", linked._jdf.queryExecution().sparkPlan().toString())
+    plans = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in (*written, linked))
+    assert re.search(r"Join \[subject_id#\w+, hadm_id#", plans)
     assert rows_of(linked.groupBy("linked_by").count()) == [("key", 40_000)]

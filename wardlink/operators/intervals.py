@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlink.functions.times import SECONDS_PER_DAY, seconds_between, time_cell
 from wardlink.operators.ordered import max_before, min_after, ordered_groups, ordered_timeline, sum_before
 from wardlink.operators.sampling import of_patients
 from wardlink.operators.skew import fits_broadcast, spread_join, with_origin
+from wardlink.operators.tiles import crowd_size, tiled_join
 from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.scratch import materialize
 
@@ -33,6 +34,9 @@ class StayIndex:
     their stays, all in one task. Time is therefore cut into cells: a stay is listed under every
     cell it touches, an event under one, and they meet on (patient, cell). The rare stays of many
     months, open-ended ones above all, are joined apart on coarser cells and leave the others alone.
+
+    Thousands of stays can still crowd one cell. Where all matches are asked for, its pairs are then
+    spread over tasks in tiles; where one match will do, a sweep in time order finds it without pairs.
     """
 
     def __init__(self, stored_stays: DataFrame):
@@ -45,8 +49,9 @@ class StayIndex:
 
     def every_containing(self, events: DataFrame, time: str, carry: Sequence[str] = ()) -> DataFrame:
         """One row per event and stay that contains it, with `hadm_id` and the `carry` columns."""
+        join = tiled_join if self._is_crowded_for(events) else spread_join
         matches = (
-            spread_join(
+            join(
                 _in_cell(events, time, tier),
                 listed.select(*_CELL_KEY, "hadm_id", "_from", "_until", *carry),
                 _CELL_KEY,
@@ -57,7 +62,10 @@ class StayIndex:
         return reduce(DataFrame.union, matches).selectExpr(*events.columns, "hadm_id", *carry)
 
     def containing_any(self, events: DataFrame, time: str) -> DataFrame:
-        """The `hadm_id` of each stay that contains an event, once per cell of it that does. No match is listed."""
+        """The `hadm_id` of each stay that contains an event, at most once per cell of it. No match is listed."""
+        if self._is_crowded_for(events):
+            tallies = tally_contained(self.stays, events.withColumn("event_time", F.col(time)), {"any": "true"})
+            return tallies.where("any_rows > 0").select("hadm_id")
         moments = of_patients(events.select("subject_id", time).dropna(), self.stays).distinct()
         found = (
             spread_join(listed, _in_cell(moments, time, tier), _CELL_KEY, "left_semi", where=_contains(time))
@@ -67,8 +75,12 @@ class StayIndex:
 
     def first_containing(self, events: DataFrame, time: str) -> DataFrame:
         """Each event once, with the id and start of the earliest stay that contains it, if any."""
-        located, owners = self._for_several_joins(events), []
-        for tier, parts in self._listed_parts:
+        located, owners, is_crowded = self._for_several_joins(events), [], self._is_crowded_for(events)
+        if is_crowded:
+            owners.append("_owner")
+            swept = _swept_owners(of_patients(self._stored_parts, self._crowded_patients), events, time)
+            located = spread_join(located, materialize(swept), ["subject_id", time], "left", like=events)
+        for tier, parts in self._listed_uncrowded_parts if is_crowded else self._listed_parts:
             owners.append(f"_owner_{tier}")
             parts = parts.selectExpr(*_CELL_KEY, "_from", "_until", f"struct(hadm_id, admittime) AS {owners[-1]}")
             located = spread_join(
@@ -96,6 +108,10 @@ class StayIndex:
         claimed = "nvl2(containing_hadm_id, NULL, _claimed) AS claimed_hadm_id"
         return placed.selectExpr(*events.columns, "containing_hadm_id", claimed)
 
+    def _is_crowded_for(self, events: DataFrame) -> bool:
+        """A stream can be neither counted nor swept; `spread_join` salts its crowded patients instead."""
+        return not events.isStreaming and self._extremes.crowd > crowd_size(events.sparkSession)
+
     def _for_several_joins(self, events: DataFrame) -> DataFrame:
         return events if fits_broadcast(self.stays) else with_origin(events)
 
@@ -106,6 +122,17 @@ class StayIndex:
 
     @cached_property
     def _listed_parts(self) -> list[tuple[int, DataFrame]]:
+        return list(self._by_cell(self._parts()))
+
+    @cached_property
+    def _listed_uncrowded_parts(self) -> list[tuple[int, DataFrame]]:
+        return list(self._by_cell(spread_join(self._stored_parts, self._crowded_patients, ["subject_id"], "left_anti")))
+
+    @cached_property
+    def _stored_parts(self) -> DataFrame:
+        return materialize(self._parts())
+
+    def _parts(self) -> DataFrame:
         """The part of each stay's window that no earlier stay of the patient reaches.
 
         The parts are disjoint, so an event meets at most one, and wide event rows are neither
@@ -115,12 +142,12 @@ class StayIndex:
         swept = ordered_groups(stays, ["subject_id"], ["admittime", "hadm_id"]).scan(taken=max_before("dischtime"))
         start = "greatest(admittime, if(taken < dischtime, taken, NULL) + INTERVAL 1 MICROSECOND) AS _from"
         parts = swept.rows.where("taken IS NULL OR taken < dischtime")
-        return list(self._by_cell(parts.selectExpr(*STAY_KEY, "admittime", start, "dischtime AS _until")))
+        return parts.selectExpr(*STAY_KEY, "admittime", start, "dischtime AS _until")
 
     def _by_cell(self, windows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         """The first tier and each further one in use, with its windows once per cell that they touch."""
         length, tiers, long = seconds_between("_from", "_until"), [0], None
-        if self._longest_seconds > _cell_seconds(1):
+        if self._extremes.seconds > _cell_seconds(1):
             tier = f"int(ceil(log({MAX_CELLS}, {length} / {_cell_seconds(1)}))) AS _tier"
             # Stored by themselves, these few are seen to be small and are broadcast.
             long = materialize(windows.where(f"{length} > {_cell_seconds(1)}").selectExpr("*", tier))
@@ -132,8 +159,32 @@ class StayIndex:
             yield tier, own.selectExpr("*", f"explode(sequence({cells})) AS _cell")
 
     @cached_property
-    def _longest_seconds(self) -> float:
-        return self.stays.selectExpr(f"max({seconds_between('admittime', 'dischtime')})").first()[0] or 0
+    def _extremes(self) -> Row:
+        """The `seconds` of the longest stay, and the largest `crowd` of any cell."""
+        return self._crowds().selectExpr(*(f"nvl(max({name}), 0) AS {name}" for name in ("seconds", "crowd"))).first()
+
+    @cached_property
+    def _crowded_patients(self) -> DataFrame:
+        crowded = self._crowds().where(f"crowd > {crowd_size(self.stays.sparkSession)}")
+        return materialize(crowded.select("subject_id").distinct())
+
+    def _crowds(self) -> DataFrame:
+        """Each cell's number of stays and their greatest length. A patient's stays of all later tiers share one."""
+        length = seconds_between("admittime", "dischtime")
+        bounds = ", ".join(time_cell(bound, _cell_seconds(0)) for bound in ("admittime", "dischtime"))
+        cells = f"explode_outer(if({length} > {_cell_seconds(1)}, NULL, sequence({bounds}))) AS _cell"
+        listed = self.stays.where(USABLE_WINDOW).selectExpr("subject_id", f"{length} AS seconds", cells)
+        return listed.groupBy(_CELL_KEY).agg(F.count("*").alias("crowd"), F.max("seconds").alias("seconds"))
+
+
+def _swept_owners(parts: DataFrame, events: DataFrame, time: str) -> DataFrame:
+    """Each patient and event time that lies in one of the disjoint parts, with that part's stay as `_owner`."""
+    moments = of_patients(events.select("subject_id", time).dropna(), parts).distinct()
+    starts = parts.selectExpr("subject_id", f"_from AS {time}", "_until", "struct(hadm_id, admittime) AS _owner")
+    timeline = materialize(starts.unionByName(moments, allowMissingColumns=True))
+    latest = max_before("nvl2(_until, struct(_until, _owner), NULL)")
+    swept = ordered_groups(timeline, ["subject_id"], [time, "_until"]).scan(latest=latest).rows
+    return swept.where(f"_until IS NULL AND {time} <= latest._until").select("subject_id", time, "latest._owner")
 
 
 def _cell_seconds(tier: int) -> int:
@@ -151,12 +202,12 @@ def _contains(time: str) -> str:
 def tally_contained(stays: DataFrame, events: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     """Per usable stay, `<kind>_rows` contained events and the time of the first, `first_<kind>`.
 
-    `kinds` maps each name to the condition that its events meet. A stay's count is the patient's
-    running total at discharge less that at admission, so the work stays linear even where
-    thousands of stays overlap and listing the matches would not.
+    `kinds` maps each name to the condition that its events meet, or to how many times each counts.
+    A stay's count is the patient's running total at discharge less that at admission, so the work
+    stays linear even where thousands of stays overlap and listing the matches would not.
     """
     moments = of_patients(events.where("event_time IS NOT NULL"), stays).selectExpr(
-        "subject_id", "event_time", "0 AS side", *(f"if({test}, 1, 0) AS {kind}" for kind, test in kinds.items())
+        "subject_id", "event_time", "0 AS side", *(f"bigint({test}) AS {kind}" for kind, test in kinds.items())
     )
     bounds = stays.where(USABLE_WINDOW).selectExpr(
         *STAY_KEY, "stack(2, -1, admittime, 1, dischtime) AS (side, event_time)"

@@ -1,20 +1,23 @@
 """The final data set in the shapes that its users ask for."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.operators.clean import MODALITY_COLUMNS, clean_details, keep_linked
 from wardlink.operators.cohort import WINDOW_COLUMNS, index_cohort, labelled_cohort_stays, linkable_stays
 from wardlink.operators.events import as_events, note_links
-from wardlink.operators.intervals import StayIndex
+from wardlink.operators.intervals import StayIndex, tally_contained
 from wardlink.operators.outcomes import LABEL_COLUMNS
 from wardlink.operators.rollup import attach_rollups
+from wardlink.operators.skew import spread_join
 from wardlink.plans.modality_tables import ROLLUPS, stay_lists
 from wardlink.plans.stages import labelled_cohort
 from wardlink.sources import storage
 from wardlink.sources.csv_files import read_csv, write_csv
 from wardlink.sources.inputs import open_sources
-from wardlink.sources.schemas import TABLES
+from wardlink.sources.schemas import STUDY_KEY, TABLES
 from wardlink.sources.scratch import materialize, scratch_folder
 from wardlink.sources.tables import Sources
 
@@ -61,23 +64,37 @@ def write_list_columns(
 
 
 def _study_counts(sources: Sources, index: StayIndex) -> DataFrame:
-    """The flags and counts of the study roll-ups. A study's note links or files are one weight, not rows."""
+    """The flags and counts of the study roll-ups, as running totals. Note links and files are weights, not rows.
+
+    An X-ray study counts once however many of its times a stay contains. Only the few studies that have several
+    times are therefore matched with stays one by one.
+    """
     images, ecgs, echos, records = sources.require("cxr_images", "ecg_measurements", "echo_studies", "echo_records")
-    files = records.groupBy("study_id").agg(F.count("dicom_filepath").alias("files"))
-    weighted = (
-        as_events(images, "cxr", ["study_id", "nvl2(dicom_id, 1L, 0L) AS weight"])
-        .union(as_events(ecgs, "ecg", ["study_id", "nvl2(cart_id, greatest(size(note_links), 1), 0)"]))
-        .union(as_events(echos.join(files, "study_id", "left"), "echo", ["study_id", "coalesce(files, 0)"]))
+    visits = as_events(images, "cxr", ["study_id", "dicom_id"]).where("event_time IS NOT NULL")
+    visits = visits.groupBy("modality", *STUDY_KEY, "event_time").agg(F.count("dicom_id").alias("weight"))
+    lone = visits.groupBy(STUDY_KEY).agg(F.expr("count(*) = 1 AS is_whole_study"))
+    visits = spread_join(visits, lone, STUDY_KEY, like=images)
+    files = records.groupBy("study_id").agg(F.count("dicom_filepath").alias("weight"))
+    weighted = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [
+            visits,
+            as_events(ecgs, "ecg", ["nvl2(cart_id, greatest(size(note_links), 1), 0) AS weight"]),
+            as_events(echos.join(files, "study_id", "left"), "echo", ["weight"]),
+        ],
     )
     totals = {"cxr": "cxr_image_count", "ecg": "ecg_count", "echo": "echo_dicom_count"}
+    kinds = {key: f"modality = '{key}'" for key in totals}
+    kinds |= {name: f"if({kinds[key]}, weight, 0)" for key, name in totals.items()} | {"whole": "is_whole_study"}
+    scattered = index.every_containing(visits.where("NOT is_whole_study"), "event_time")
     return (
-        index.every_containing(weighted, "event_time")
-        .groupBy("hadm_id", "modality", "study_id")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("hadm_id")
-        .agg(
-            *(F.expr(f"max(if(modality = '{key}', 1, 0)) AS has_{key}") for key in totals),
-            *(F.expr(f"sum(if(modality = '{key}', weight, 0)) AS {name}") for key, name in totals.items()),
-            *(F.expr(f"count_if(modality = '{key}') AS {key}_study_count") for key in ("cxr", "echo")),
+        tally_contained(index.stays, weighted, kinds)
+        .join(scattered.groupBy("hadm_id").agg(F.count_distinct("study_id").alias("scattered")), "hadm_id", "left")
+        .selectExpr(
+            "hadm_id",
+            *(f"int({key}_rows > 0) AS has_{key}" for key in totals),
+            *(f"{name}_rows AS {name}" for name in totals.values()),
+            "whole_rows + coalesce(scattered, 0) AS cxr_study_count",
+            "echo_rows AS echo_study_count",
         )
     )
