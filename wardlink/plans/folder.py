@@ -41,6 +41,7 @@ class BuildFolder:
 
     def begin(self, stages: Sequence[str]) -> None:
         """Claim the folder for a fresh run of these stages; of none, if they will be started one by one."""
+        self._run_id = uuid.uuid4().hex
         self._write_record("run", {"run_id": self._run_id, "stages": stages})
 
     def take_over(self) -> list[str] | None:
@@ -72,15 +73,23 @@ class BuildFolder:
 
     def read_published(self, name: str, columns: Columns) -> DataFrame:
         """Some or all columns of a published table, with the given types."""
-        return read_csv(self.spark, storage.literal(self._published_path(name)), columns)
+        return read_csv(self.spark, storage.literal(self.published_path(name)), columns)
 
     def retract(self, name: str) -> None:
         """Empty a published table that an earlier run wrote and this one will not."""
-        files = storage.data_files(self.spark, storage.literal(self._published_path(name)))
-        header = read_header(self.spark, files[0]) if files else ()
+        files = storage.data_files(self.spark, storage.literal(self.published_path(name)))
+        header = read_header(self.spark, min(files)) if files else ()
         if header:
             self.publish(name, empty_table(self.spark, dict.fromkeys(header, "string")))
 
+    def retract_saved(self, name: str) -> None:
+        """Empty a typed table likewise. One that was never finished has no rows to mislead anyone."""
+        path = storage.literal(table_path(self._stage_root, name))
+        if storage.glob(self.spark, storage.join(path, "*.parquet")):
+            stored = self.spark.read.parquet(path)
+            if not stored.isEmpty():
+                write_table(empty_table(self.spark, dict(stored.dtypes)), self._stage_root, name)
+
     def record(self, stage: str, tables: Sequence[str], counts: Mapping[str, float]) -> None:
         """Mark a stage as finished, with its typed tables' schemas and the counts it reported."""
         schemas = {name: self._tables[name].schema.jsonValue() for name in tables}
@@ -92,7 +101,7 @@ class BuildFolder:
         if record is None or record["run_id"] != self._run_id:
             return None
         paths = {name: table_path(self._stage_root, name) for name in record["tables"]}
-        outputs = [*paths.values(), *map(self._published_path, published)]
+        outputs = [*paths.values(), *map(self.published_path, published)]
         if not all(storage.exists(self.spark, path) for path in outputs):
             return None
         for name, schema in record["tables"].items():
@@ -105,7 +114,8 @@ class BuildFolder:
         if self._read_record(stage) is not None:
             self._write_record(stage, {"run_id": None})
 
-    def _published_path(self, name: str) -> str:
+    def published_path(self, name: str) -> str:
+        """Where this mode's table of that name is published."""
         return csv_path(self.root, f"{name}_{self.mode}")
 
     def _read_record(self, name: str) -> dict | None:

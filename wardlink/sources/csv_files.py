@@ -3,7 +3,7 @@
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from wardlink.errors import MissingInputError
 from wardlink.functions.text import string_literal
 from wardlink.functions.times import iso_time
 from wardlink.sources import storage
+from wardlink.sources.csv_splits import read_cells, read_cells_in_order
 from wardlink.sources.schemas import OPTIONAL_COLUMNS, Columns
 
 Header = tuple[str, ...]
@@ -26,6 +27,7 @@ def read_csv(
     *,
     multiline: bool = True,
     null_tokens: Iterable[str] = (),
+    in_order: bool = False,
 ) -> DataFrame:
     """Read plain or compressed CSV files, or folders of them, as one typed table.
 
@@ -33,15 +35,16 @@ def read_csv(
     are ignored, so `StudyDate` supplies `study_date`. A cell that does not fit its type becomes
     null and its row stays. Only empty cells and the `null_tokens` are null text.
 
-    Spark reads a file that is gzipped, or may hold quoted line breaks, in one task. Pass
-    `multiline=False` for plain files known to have none, and large files are split.
+    Large files are shared out among tasks as far as their form allows; see `csv_splits`. `multiline=False`
+    vouches that no cell holds a line break, which saves looking. With `in_order`, each file's rows stay in
+    one task and in their order.
     """
     patterns = [patterns] if isinstance(patterns, str) else list(patterns)
     layouts = _files_by_header(spark, patterns)
     if not layouts:
         raise MissingInputError(f"No CSV file with a header matches {', '.join(patterns)}.")
     scans = [
-        _scan(spark, first_line, files, columns, multiline, tuple(null_tokens))
+        _scan(spark, first_line, files, columns, multiline, tuple(null_tokens), in_order)
         for first_line, files in layouts.items()
     ]
     return reduce(DataFrame.unionByName, scans)
@@ -87,24 +90,25 @@ def _header(first_line: str | None) -> Header:
     return tuple(next(csv.reader([(first_line or "").removeprefix("\ufeff")]), ()))
 
 
-def _files_by_header(spark: SparkSession, patterns: Sequence[str]) -> dict[str, list[str]]:
-    files = sorted({path for pattern in patterns for path in storage.data_files(spark, pattern)})
-    layouts = defaultdict(list)
+def _files_by_header(spark: SparkSession, patterns: Sequence[str]) -> dict[str, dict[str, int]]:
+    files = dict(sorted(file for pattern in patterns for file in storage.data_files(spark, pattern).items()))
+    layouts = defaultdict(dict)
     for path, first_line in zip(files, map_concurrently(spark, partial(storage.first_line, spark), files)):
         if _header(first_line):
-            layouts[first_line].append(path)
+            layouts[first_line][path] = files[path]
     return layouts
 
 
 def _scan(
     spark: SparkSession,
     first_line: str,
-    files: Sequence[str],
+    files: Mapping[str, int],
     columns: Columns,
     multiline: bool,
     null_tokens: Sequence[str],
+    in_order: bool,
 ) -> DataFrame:
-    """One scan over all files that share a header and its line end."""
+    """The rows of all files, given with their sizes, that share a header and its line end."""
     fields, cells = [], {}
     for position, name in enumerate(_header(first_line)):
         if not _spelling(name) or _spelling(name) in cells:
@@ -114,7 +118,7 @@ def _scan(
 
     missing = [c for c in columns if _spelling(c) not in cells and c not in OPTIONAL_COLUMNS]
     if missing:
-        raise MissingInputError(f"{files[0]} lacks column(s) {', '.join(missing)}.")
+        raise MissingInputError(f"{min(files)} lacks column(s) {', '.join(missing)}.")
 
     def value_of(name: str, kind: str) -> str:
         cell = cells.get(_spelling(name))
@@ -124,17 +128,8 @@ def _scan(
             cell = f"if({cell} IN ({', '.join(map(string_literal, null_tokens))}), NULL, {cell})"
         return _typed(cell, kind)
 
-    text = spark.read.csv(
-        [storage.literal(path) for path in files],
-        schema=StructType(fields),
-        header=True,
-        escape='"',
-        # Left at its default, this character is NUL, which then vanishes from quoted cells.
-        charToEscapeQuoteEscaping='"',
-        multiLine=multiline,
-        # A line end that Spark has to detect is also turned into LF inside quoted cells; a stated one is not.
-        lineSep=(first_line[len(first_line.rstrip("\r\n")) :] or None) if multiline else None,
-    )
+    line_end = first_line[len(first_line.rstrip("\r\n")) :] or "\n"
+    text = (read_cells_in_order if in_order else read_cells)(spark, files, StructType(fields), line_end, multiline)
     return text.selectExpr(*(f"{value_of(name, kind)} AS {name}" for name, kind in columns.items()))
 
 

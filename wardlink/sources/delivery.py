@@ -1,7 +1,7 @@
 """The hospital tables from a delivered folder of 18 CSV files and a tree of report files.
 
-Compressed and multi-line CSV can be neither split nor pruned, so each list is parsed once and kept
-as Parquet for the stages that read it.
+CSV is slow to parse and cannot be pruned, so each list is parsed once and kept as Parquet for the
+stages that read it.
 """
 
 import logging
@@ -18,6 +18,7 @@ from wardlink.operators.skew import spread_join
 from wardlink.sources import storage
 from wardlink.sources.csv_files import read_csv
 from wardlink.sources.schemas import (
+    CORE_TABLES,
     ECG_READINGS,
     FINDINGS,
     NOTE_FILES,
@@ -54,8 +55,7 @@ LAYOUT = {
 }
 REPORT_FOLDER = "cxr"
 
-_CORE_LISTS = ("patients", "admissions", "diagnoses", "icd_titles", "icustays")
-# These hold only ids and file paths, so no cell has a line break and a plain file can be split over tasks.
+# These hold only ids and file paths, so a plain file can be split without a search for line breaks in cells.
 _PATH_LISTS = ("cxr_studies", "cxr_files", "ecg_files", "echo_records")
 _TIERS = ("coarse", "fine")
 _STUDY = {"subject_id": "bigint", "study_id": "bigint"}
@@ -66,14 +66,17 @@ def open_delivery(
     root: str,
     layout: Mapping[str, str] = LAYOUT,
     disease_classes: DataFrame | None = None,
+    required: Sequence[str] = CORE_TABLES,
 ) -> Sources:
-    """The tables of a CSV delivery. Fails at once if a core list or class file is missing.
+    """The tables of a CSV delivery. Fails at once if a list of the `required` core tables is missing.
 
     `disease_classes` stands in for the two class files at a site that keeps none of its own.
     """
     delivery = _Delivery(spark, root, layout)
-    for name in _CORE_LISTS + (_TIERS if disease_classes is None else ()):
-        delivery.locate(name)
+    class_lists = _TIERS if disease_classes is None else ()
+    for table in required:
+        for name in class_lists if table == "disease_classes" else [table]:
+            delivery.locate(name)
     sources = Sources(spark, delivery.load, str(root), storage.join(root, REPORT_FOLDER))
     return sources if disease_classes is None else sources.replace(disease_classes=disease_classes)
 
@@ -96,10 +99,10 @@ def read_note_files(spark: SparkSession, patterns: Mapping[str, str]) -> DataFra
 def read_class_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The class lists from a file per tier, or a folder of parts in the order of their names; earlier lines win."""
     columns = columns_of("disease_classes", without=("line_no", "tier"))
-    # A multi-line CSV file is read by one task from top to bottom, so within a file these ids follow it.
+    # Each file is read by one task from top to bottom, so within a file these ids follow it.
     place = F.struct(F.input_file_name(), F.monotonically_increasing_id())
     tiers = [
-        read_csv(spark, path, columns).withColumns({"tier": F.lit(tier), "place": place})
+        read_csv(spark, path, columns, in_order=True).withColumns({"tier": F.lit(tier), "place": place})
         for tier, path in paths.items()
     ]
     line_no = F.row_number().over(Window.orderBy("tier", "place")).cast("bigint")

@@ -1,15 +1,23 @@
 """Opening a job's input, whichever form it has."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.sources import storage
 from wardlink.sources.delivery import open_delivery
+from wardlink.sources.schemas import CORE_TABLES
 from wardlink.sources.tables import Sources
 
 
-def open_sources(spark: SparkSession, input_root: str, classes: DataFrame | None = None) -> Sources:
-    """The Parquet tables or the CSV delivery below a root; `classes` overrides its class lists."""
+def open_sources(
+    spark: SparkSession, input_root: str, classes: DataFrame | None = None, required: Sequence[str] = CORE_TABLES
+) -> Sources:
+    """The Parquet tables or the CSV delivery below a root; `classes` overrides its class lists.
+
+    A delivery is refused at once unless it has the `required` core tables.
+    """
     if not storage.glob(spark, storage.join(storage.literal(input_root), "*.parquet")):
-        return open_delivery(spark, input_root, disease_classes=classes)
+        return open_delivery(spark, input_root, disease_classes=classes, required=required)
     sources = Sources.from_parquet(spark, input_root)
     return sources if classes is None else sources.replace(disease_classes=classes)

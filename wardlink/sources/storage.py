@@ -51,27 +51,36 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
-def data_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The files that match a pattern or lie in a folder that does, less marker and hidden files."""
+def data_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a pattern or lies in a folder that does, less marker and hidden files."""
     filesystem, location = _resolve(spark, pattern)
     pending = list(filesystem.globStatus(location) or ())
-    files = []
+    files = {}
     while pending:
         status = pending.pop()
         if status.isDirectory():
             children = filesystem.listStatus(status.getPath())
             pending += [child for child in children if not _is_hidden(child.getPath().getName())]
         else:
-            files.append(status.getPath().toString())
-    return sorted(files)
+            files[status.getPath().toString()] = status.getLen()
+    return dict(sorted(files.items()))
+
+
+def is_compressed(spark: SparkSession, path: str) -> bool:
+    """Whether a file's name tells Spark to inflate it."""
+    return _codec(spark, path) is not None
+
+
+def _codec(spark: SparkSession, path: str):
+    filesystem, location = _resolve(spark, path)
+    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    return codecs(filesystem.getConf()).getCodec(location)
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a plain or compressed UTF-8 file, with its line end; None if the file is empty."""
     filesystem, location = _resolve(spark, path)
-    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(filesystem.getConf()).getCodec(location)
-    stream = filesystem.open(location)
+    codec, stream = _codec(spark, path), filesystem.open(location)
     try:
         if codec:
             stream = codec.createInputStream(stream)
