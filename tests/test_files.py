@@ -3,14 +3,16 @@
 import gzip
 import itertools
 import logging
+import os
+import random
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_nodes
 from tests.ward import AWKWARD_TEXTS, at, frame_of, rows_of
 from wardlink.errors import MissingInputError
-from wardlink.sources import report_tree
 from wardlink.sources.csv_files import read_csv, write_csv
 from wardlink.sources.delivery import load_ecg_files, load_note_files, read_class_files
 from wardlink.sources.report_tree import attach_report_text
@@ -119,10 +121,105 @@ def test_reports_come_only_from_inside_the_root(spark, tmp_path):
         **dict.fromkeys([*unreachable, "files//good.txt", "./files/good.txt", "files/good.txt\0"], ("missing", None)),
     }
     result = attach_report_text(frame_of(spark, report_path=list(expected)), str(root))
-    assert {path: (status, text) for path, text, status in rows_of(result)} == expected
+    assert {path: (status, text) for path, text, status, _ in rows_of(result)} == expected
+    assert rows_of(result.select("read_error").distinct()) == [(None,)]
 
 
-def test_a_report_that_many_rows_name_is_read_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(report_tree, "_file_reader", lambda root: lambda path: F.uuid().cast("binary"))
-    result = attach_report_text(frame_of(spark, report_path=["a.txt", "b.txt"] * 10), str(tmp_path))
+def test_a_report_that_many_rows_name_is_read_once(spark, tmp_path):
+    studies = frame_of(spark, report_path=["a.txt", "b.txt"] * 10)
+    result = attach_report_text(studies, str(tmp_path), connect=lambda: lambda path: uuid.uuid4().hex.encode())
     assert len(rows_of(result)) == 20 and len(set(rows_of(result))) == 2
+
+
+def test_passing_store_errors_lose_no_report_and_lasting_ones_are_counted(spark, tmp_path, caplog):
+    def tries_so_far(name: str) -> int:
+        with open(tmp_path / name, "a") as tally:
+            tally.write("x")
+            return tally.tell()
+
+    def connect():
+        """A store that refuses each worker's first connection, and each file as often as its name says."""
+        if tries_so_far(f"worker-{os.getpid()}") == 1:
+            raise OSError("no route")
+        return read
+
+    def read(path: str) -> bytes:
+        if tries_so_far(path) <= int(path[0]):
+            raise OSError("slow down")
+        if "absent" in path:
+            raise FileNotFoundError(path)
+        return b"clear"
+
+    studies = frame_of(spark, report_path=["0", "1", "2", "9", "9", "9b", "0-absent"])
+    with caplog.at_level(logging.WARNING):
+        result = attach_report_text(studies, str(tmp_path), retry_waits=[0.01] * 3, connect=connect)
+    lost = (None, "missing", "OSError('slow down')")
+    assert {path: tuple(outcome) for path, *outcome in rows_of(result)} == {
+        **dict.fromkeys("012", ("clear", "ok", None)),
+        **{"9": lost, "9b": lost, "0-absent": (None, "missing", None)},
+    }
+    assert "2 report file(s)" in caplog.text and "9: OSError('slow down')" in caplog.text
+    assert [(tmp_path / name).stat().st_size for name in ("0", "0-absent", "2")] == [1, 1, 3]
+
+
+def test_a_store_that_only_the_sessions_settings_open_is_read_by_spark(spark, tmp_path, no_broadcast):
+    (tmp_path / "a folder").mkdir()
+    for name in ("named", "unnamed"):
+        (tmp_path / "a folder" / f"{name}.txt").write_text(name)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.ward.link./reports", tmp_path.as_uri())
+    studies = frame_of(spark, report_path=["a folder/named.txt", "absent.txt"])
+    result = attach_report_text(studies, "viewfs://ward/reports")
+    assert rows_of(result, "report_text", "read_status") == [("named", "ok"), (None, "missing")]
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Makes a file of some kilobytes count as large."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+NUMBERED = {"number": "bigint", "text": "string"}
+
+
+def numbered_lines(cells: list[str], line_end: str = "\n") -> bytes:
+    return line_end.join(["number,text", *(f"{number}.0,{cell}" for number, cell in enumerate(cells))]).encode()
+
+
+def tasks_and_shuffles(table) -> tuple[int, list[str]]:
+    """How many tasks end up with rows, and the columns of each shuffle on the way."""
+    tasks = table.select(F.spark_partition_id(), "*")
+    used = {row[0] for row in tasks.collect()}
+    return len(used), [node.schema().simpleString() for node in executed_nodes(tasks, "Exchange")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_plain_file_is_parsed_by_many_tasks(spark, tmp_path, small_splits, line_end):
+    cells = ['"say ""no"", twice"', '5" tall', ' "padded" ', '""', "", "back\\slash\\", '"\\"', "NA", "疲れ", "#1", "\0"]
+    (tmp_path / "a list.csv").write_bytes(numbered_lines(cells * 400, line_end) + line_end.encode() * 2)
+    table = read_csv(spark, str(tmp_path), NUMBERED)
+    tasks, shuffles = tasks_and_shuffles(table)
+    assert tasks > 10 and not shuffles and table.count() == 400 * len(cells)
+    assert_same_rows(table, read_csv(spark, str(tmp_path), NUMBERED, in_order=True))
+
+
+def test_no_cell_however_broken_reads_differently_in_a_large_file(spark, tmp_path, small_splits):
+    rng = random.Random(1)
+    cells = ['"a\nb"', 'a"b,"c\nd"', '"a\rb"', '"a\n7,b"', "a\n \n", '"never closed']
+    cells += ["".join(rng.choices('""",,\n\r a\\', k=rng.randint(1, 6))) for _ in range(60)]
+    for number, cell in enumerate(cells):
+        (tmp_path / f"list {number}.csv").write_bytes(numbered_lines(["x" * 200] * 25 + [cell] + ['"y"'] * 500))
+    assert_same_rows(read_csv(spark, str(tmp_path), NUMBERED), read_csv(spark, str(tmp_path), NUMBERED, in_order=True))
+
+
+@pytest.mark.parametrize("name", ["notes.csv", "notes.csv.gz"])
+def test_the_rows_of_an_unsplittable_file_are_dealt_out_before_they_are_typed(spark, tmp_path, small_splits, name):
+    texts = [f"{random.Random(number).randbytes(8).hex()}\r\nsecond line" for number in range(3_000)]
+    content = numbered_lines([f'"{text}"' for text in texts])
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    (tmp_path / "small.csv").write_bytes(numbered_lines(["alone"]))
+    table = read_csv(spark, str(tmp_path), NUMBERED)
+    tasks, shuffles = tasks_and_shuffles(table)
+    assert tasks > 10 and len(shuffles) == 1 and "number:string" in shuffles[0]
+    assert rows_of(table) == sorted([*enumerate(texts), (0, "alone")], key=repr)

@@ -24,15 +24,12 @@ def plan_of(capsys):
 
 
 @pytest.fixture
-def all_plans_of(spark, messy_dir, plan_of, monkeypatch):
+def all_plans_of(spark, messy_dir, plan_of, written):
     """The plans of the tables that a job stores, and then that of its result."""
-    frames, plans = type(spark.range(0)), []
-    writer = frames.write.fget
-    monkeypatch.setattr(frames, "write", property(lambda frame: plans.append(plan_of(frame)) or writer(frame)))
 
     def explain(job) -> list[str]:
         result = job(spark, messy_dir)
-        return [*plans, plan_of(result)]
+        return [*map(plan_of, written), plan_of(result)]
 
     return explain
 
@@ -62,9 +59,9 @@ def test_note_text_is_shuffled_once(spark, messy_dir, plan_of, no_broadcast, sma
 
 @pytest.mark.parametrize("job", [matched_ecg_details, matched_echo_details])
 def test_quoted_notes_are_cut_by_id_and_assigned_without_text(all_plans_of, no_broadcast, job):
-    *earlier, assignment, result = all_plans_of(job)
+    *earlier, assignment, bloom_filter, result = all_plans_of(job)
     assert "LeftSemi" in assignment and "_claimed" in assignment
-    assert not any("text" in columns_read(plan) for plan in (*earlier, assignment))
+    assert not any("text" in columns_read(plan) for plan in (*earlier, assignment, bloom_filter))
     assert "_claimed" not in result and result.count("text:string") == 1
 
 

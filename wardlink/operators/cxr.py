@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from wardlink.operators.bloom import likely_wanted
 from wardlink.operators.events import EVENT_TIME
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.rollup import Rollup, distinct, non_null
-from wardlink.operators.skew import spread_join
+from wardlink.operators.skew import fits_broadcast, spread_join
 from wardlink.sources.report_tree import attach_report_text
 from wardlink.sources.schemas import FINDINGS, STUDY_KEY
 
@@ -58,13 +59,17 @@ def study_visits(matched_images: DataFrame) -> DataFrame:
     return matched_images.select(*REPORT_KEY).distinct()
 
 
-def cxr_reports(visits: DataFrame, studies: DataFrame, report_root: str | None) -> DataFrame:
-    """The published table of report texts. A report that cannot be read leaves a null text.
+def visited_reports(visits: DataFrame, studies: DataFrame, report_root: str | None) -> DataFrame:
+    """The visited studies with their reports, as `attach_report_text` gives them. No other file is opened."""
+    wanted = visits.select(*STUDY_KEY).distinct()
+    studies = studies.select(*STUDY_KEY, "report_path", "report_file")
+    if report_root is None and not fits_broadcast(wanted):
+        studies = likely_wanted(studies, wanted)
+    return attach_report_text(studies.join(wanted, STUDY_KEY, "left_semi"), report_root)
 
-    Only the visited studies' reports are read, each once. The visits are read twice, so pass stored ones.
-    """
-    visited = studies.join(visits.select(*STUDY_KEY).distinct(), STUDY_KEY, "left_semi")
-    reports = attach_report_text(visited.select(*STUDY_KEY, "report_path", "report_file"), report_root)
+
+def cxr_reports(visits: DataFrame, reports: DataFrame) -> DataFrame:
+    """The published table of the visits' `visited_reports`. A report that cannot be read leaves a null text."""
     return spread_join(visits, reports, STUDY_KEY, "left").selectExpr(
         *REPORT_KEY, "report_text", "report_path AS cxr_report_path"
     )

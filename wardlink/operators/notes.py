@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlink.operators.bloom import BloomFilter, likely_wanted
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.ordered import nulls_last
 from wardlink.operators.rollup import Rollup, aligned, distinct
@@ -13,6 +14,7 @@ CONTENT_COLUMNS = ("subject_id", "hadm_id", "note_id", "note_type", "charttime",
 
 # All that decides which stay a note goes to.
 _LINK_FACTS = ("subject_id", "hadm_id", "charttime")
+_FACTS = f"struct({', '.join(_LINK_FACTS)}) AS _facts"
 
 NOTE_ROLLUP = Rollup(
     modality="note",
@@ -28,21 +30,19 @@ def assign_notes(notes: DataFrame, index: StayIndex) -> DataFrame:
     The earliest stay that contains the note's time wins, even over the id the note came with. If
     none does, that id is used, provided it names a stay of the same patient that has both times.
     """
+    if _would_shuffle_text(notes, index):
+        decided = materialize(_decisions(notes, index).where("assigned_hadm_id IS NOT NULL"))
+        linked = _join_sparingly(notes.selectExpr("*", _FACTS), decided, "_facts")
+    else:
+        linked = with_assignment(notes, index).where("assigned_hadm_id IS NOT NULL")
     columns = ("assigned_hadm_id AS hadm_id" if name == "hadm_id" else name for name in notes.columns)
-    linked = with_assignment(notes, index).where("assigned_hadm_id IS NOT NULL")
     return linked.selectExpr(*columns, "linked_by")
 
 
 def with_assignment(notes: DataFrame, index: StayIndex) -> DataFrame:
-    """Every note with `assigned_hadm_id` and `linked_by`, both null if it links to no stay.
-
-    Finding the stay takes two joins. Where those shuffle, they run without the text, which then moves only once.
-    """
-    if "text" in notes.columns and not notes.isStreaming and not fits_broadcast(index.stays):
-        facts = f"struct({', '.join(_LINK_FACTS)}) AS _facts"
-        decided = with_assignment(materialize(notes.select(*_LINK_FACTS).distinct()), index)
-        decided = decided.selectExpr(facts, "assigned_hadm_id", "linked_by")
-        return spread_join(notes.selectExpr("*", facts), decided, ["_facts"]).drop("_facts")
+    """Every note with `assigned_hadm_id` and `linked_by`, both null if it links to no stay."""
+    if _would_shuffle_text(notes, index):
+        return spread_join(notes.selectExpr("*", _FACTS), _decisions(notes, index), ["_facts"]).drop("_facts")
     return index.containing_or_claimed(notes, "charttime").selectExpr(
         *notes.columns,
         "coalesce(containing_hadm_id, claimed_hadm_id) AS assigned_hadm_id",
@@ -50,17 +50,17 @@ def with_assignment(notes: DataFrame, index: StayIndex) -> DataFrame:
     )
 
 
-def notes_named(notes: DataFrame, naming: DataFrame) -> DataFrame:
-    """The notes whose id is the `note_id` of a row in `naming`."""
-    return spread_join(notes, naming.select("note_id").distinct(), ["note_id"], "left_semi")
+def notes_likely_named(notes: DataFrame, naming: DataFrame) -> DataFrame:
+    """The notes whose id is the `note_id` of a row in `naming`, and few others. No text is shuffled to find them."""
+    return likely_wanted(notes, naming.select("note_id"))
 
 
 def linked_notes_named(notes: DataFrame, naming: DataFrame, index: StayIndex) -> DataFrame:
-    """Those of the `notes_named` that link to a stay. Only they are assigned, and text is fetched last."""
+    """Those of the `notes_likely_named` that link to a stay. Only they are assigned, and text is fetched last."""
     version = f"struct(note_id, {', '.join(_LINK_FACTS)}) AS _version"
-    named = with_assignment(notes_named(notes.select("note_id", *_LINK_FACTS), naming), index)
+    named = with_assignment(notes_likely_named(notes.select("note_id", *_LINK_FACTS), naming), index)
     linked = materialize(named.where("linked_by IS NOT NULL").selectExpr(version).distinct())
-    return spread_join(notes.selectExpr("*", version), linked, ["_version"], "left_semi").drop("_version")
+    return _join_sparingly(notes.selectExpr("*", version), linked, "_version")
 
 
 def first_text_per_note(note_content: DataFrame) -> DataFrame:
@@ -75,3 +75,20 @@ def with_note_text(rows: DataFrame, linked_notes: DataFrame, name: str) -> DataF
     All of `linked_notes` are grouped with their text, so cut them to the named ones first.
     """
     return spread_join(rows, first_text_per_note(linked_notes).withColumnRenamed("text", name), ["note_id"], "left")
+
+
+def _would_shuffle_text(notes: DataFrame, index: StayIndex) -> bool:
+    """Finding the stay takes two joins. Where those shuffle, they run without the text, which then moves only once."""
+    return "text" in notes.columns and not notes.isStreaming and not fits_broadcast(index.stays)
+
+
+def _decisions(notes: DataFrame, index: StayIndex) -> DataFrame:
+    decided = with_assignment(materialize(notes.select(*_LINK_FACTS).distinct()), index)
+    return decided.selectExpr(_FACTS, "assigned_hadm_id", "linked_by")
+
+
+def _join_sparingly(notes: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """An inner join with a stored table of distinct keys, in which the text of nearly no other note is shuffled."""
+    if not fits_broadcast(chosen):
+        notes = BloomFilter.of(chosen.select(key)).sift(notes)
+    return spread_join(notes, chosen, [key]).drop(key)

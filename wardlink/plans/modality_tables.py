@@ -10,6 +10,7 @@ from wardlink.operators.cxr import (
     match_images,
     match_labelled_images,
     study_visits,
+    visited_reports,
 )
 from wardlink.operators.ecg import ECG_ROLLUP, ecg_details, ecg_readings, match_ecgs, per_note_link
 from wardlink.operators.echo import ECHO_ROLLUP, echo_details, match_echos, per_image_file
@@ -50,7 +51,8 @@ def matched_cxr_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of each X-ray study taken during a cohort stay."""
     sources, index = _open(spark, data_dir)
     images, studies = sources.require("cxr_images", "cxr_studies")
-    return cxr_reports(materialize(study_visits(match_images(images, index))), studies, sources.report_root)
+    visits = materialize(study_visits(match_images(images, index)))
+    return cxr_reports(visits, visited_reports(visits, studies, sources.report_root))
 
 
 def matched_cxr_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

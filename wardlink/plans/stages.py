@@ -21,11 +21,12 @@ from wardlink.operators.cxr import (
     cxr_reports,
     match_labelled_images,
     study_visits,
+    visited_reports,
 )
 from wardlink.operators.ecg import ECG_ROLLUP, ecg_details, ecg_readings, match_ecgs, per_note_link
 from wardlink.operators.echo import ECHO_ROLLUP, echo_details, match_echos, per_image_file
 from wardlink.operators.intervals import StayIndex
-from wardlink.operators.notes import CONTENT_COLUMNS, NOTE_ROLLUP, assign_notes, linked_notes_named, notes_named
+from wardlink.operators.notes import CONTENT_COLUMNS, NOTE_ROLLUP, assign_notes, linked_notes_named, notes_likely_named
 from wardlink.operators.outcomes import ANCHOR_COLUMNS, label_admissions, label_diagnoses
 from wardlink.operators.rollup import attach_rollups
 from wardlink.plans.folder import BuildFolder
@@ -50,7 +51,7 @@ class Workspace:
     def notes_named_by(self, studies: DataFrame) -> DataFrame:
         """The linked notes that studies name: the note stage's if it has run, and none at a site without notes."""
         if "note_content" in self.folder:
-            return notes_named(self.folder["note_content"], studies)
+            return notes_likely_named(self.folder["note_content"], studies)
         if "notes" in self.sources:
             return linked_notes_named(self.sources["notes"], studies, self.index)
         return empty_table(self.sources.spark, TABLES["notes"])
@@ -180,11 +181,12 @@ class CxrStage(Stage):
         matched = work.folder["cxr_matches"]
         visits = study_visits(matched)
         to_read = visits if work.max_reports is None else visits.orderBy(*REPORT_KEY).limit(work.max_reports)
-        tables = {
-            "cxr_reports": cxr_reports(to_read, work.sources["cxr_studies"], work.sources.report_root),
-            "cxr_metadata": cxr_metadata(matched),
-        }
-        return Publication(tables, [_size(matched, "matched"), visits.selectExpr("count(*) AS matched_studies")])
+        reports = visited_reports(to_read, work.sources["cxr_studies"], work.sources.report_root)
+        counts = [_size(matched, "matched"), visits.selectExpr("count(*) AS matched_studies")]
+        if work.sources.report_root:
+            counts.append(reports.selectExpr("count(read_error) AS failed_reads"))
+        tables = {"cxr_reports": cxr_reports(to_read, reports), "cxr_metadata": cxr_metadata(matched)}
+        return Publication(tables, counts)
 
 
 class EcgStage(Stage):

@@ -1,38 +1,63 @@
 """X-ray report text from a tree of many small files."""
 
-import pandas as pd
+import errno
+import logging
+import os
+import random
+import time
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.functions.text import decoded_report
+from wardlink.operators.bloom import likely_wanted
 from wardlink.operators.skew import is_small, spread_join
 from wardlink.sources import storage
 from wardlink.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Object stores answer slowly but in parallel, so each task keeps several reads in flight.
 READS_IN_FLIGHT = 16
+# About how many seconds a task waits before each further try of the reads that failed.
+RETRY_WAITS = (0.2, 1.0, 4.0)
 
 # A path that is absolute, has an empty, `.` or `..` step, a backslash or a NUL is never opened.
 _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)|[\\\x00]"
+# The errors that say that no file has the path. These are answers, and asking again would not change them.
+_NO_SUCH_FILE = (errno.ENOENT, errno.ENOTDIR, errno.EISDIR, errno.ENAMETOOLONG, errno.ELOOP)
+
+# Called in a task, this gives a function from a path below the root to the bytes there.
+Connector = Callable[[], Callable[[str], bytes]]
 
 
-def attach_report_text(studies: DataFrame, report_root: str | None) -> DataFrame:
-    """Add `read_status` and `report_text` to rows that name a report in `report_path`.
+def attach_report_text(
+    studies: DataFrame,
+    report_root: str | None,
+    *,
+    retry_waits: Sequence[float] = RETRY_WAITS,
+    connect: Connector | None = None,
+) -> DataFrame:
+    """Add `report_text`, `read_status` and `read_error` to rows that name a report in `report_path`.
 
     With a root, the executors open each named file once; the tree is never listed, so its size does
     not matter. Without one, the rows carry their file's bytes in `report_file`. The status is
     `no_path`, `missing`, `empty`, `bad_encoding` or `ok`, and only `ok` comes with text.
+
+    A read that fails is tried again after each of the `retry_waits`. One that still fails never fails the job: it is
+    `missing` with the store's last `read_error`, and such reads are counted in a warning. `connect` stands in for
+    PyArrow's client. Where PyArrow lacks the store's scheme or the session's credentials, Spark reads the tree
+    itself; that takes a listing, and does not tell empty files from missing ones.
     """
-    if report_root is not None:
-        spark = studies.sparkSession
-        read_files = _file_reader(storage.qualified(spark, report_root))
-        paths = studies.select("report_path").where(f"NOT report_path RLIKE r'{_UNSAFE_PATH}'").distinct()
-        # The rows are few bytes each but cost a file read, so size alone would give too few tasks.
-        tasks = spark.sparkContext.defaultParallelism
-        if not is_small(studies):
-            tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        files = materialize(paths.repartition(tasks).withColumn("report_file", read_files("report_path")))
-        studies = spread_join(studies.drop("report_file"), files, ["report_path"], "left")
+    if report_root is None:
+        studies = studies.withColumn("read_error", F.lit(None).cast("string"))
+    else:
+        files = _fetch(studies, storage.qualified(studies.sparkSession, report_root), retry_waits, connect)
+        studies = spread_join(studies.drop("report_file", "read_error"), files, ["report_path"], "left")
     text = f"CASE WHEN report_path <> '' THEN {decoded_report('report_file')} END"
     status = """CASE WHEN report_path IS NULL OR report_path = '' THEN 'no_path'
                      WHEN report_file IS NULL THEN 'missing'
@@ -42,47 +67,110 @@ def attach_report_text(studies: DataFrame, report_root: str | None) -> DataFrame
     return (
         studies.withColumn("report_text", F.expr(text))
         .withColumn("read_status", F.expr(status))
-        .drop("report_file")
+        .selectExpr("* EXCEPT (report_file, read_error)", "read_error")
     )
 
 
-def _file_reader(root_uri: str):
-    """A vectorized function from relative paths to file bytes, null for any unreadable file.
+def _fetch(studies: DataFrame, root_uri: str, waits: Sequence[float], connect: Connector | None) -> DataFrame:
+    """A stored table of the named files: `report_path`, `report_file` and `read_error`."""
+    spark = studies.sparkSession
+    paths = studies.select("report_path").where(f"NOT report_path RLIKE r'{_UNSAFE_PATH}'").distinct()
+    if connect is None and not _arrow_reaches(root_uri) and storage.exists(spark, root_uri):
+        log.warning("PyArrow cannot open %s, so Spark lists and reads the whole tree.", root_uri)
+        return materialize(likely_wanted(_listed_files(studies, root_uri), paths))
+
+    # The rows are few bytes each but cost a file read, so size alone would give too few tasks.
+    tasks = spark.sparkContext.defaultParallelism
+    if not is_small(studies):
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    in_flight = 1 if connect is None and root_uri.startswith("file:") else READS_IN_FLIGHT
+    read_files = _file_reader(connect or _connector(root_uri), tuple(waits), in_flight)
+    fetched = paths.repartition(tasks).withColumn("fetched", read_files("report_path"))
+    files = materialize(fetched.select("report_path", "fetched.*"))
+    failed, example = files.selectExpr("count(read_error)", "min(report_path || ': ' || read_error)").first()
+    if failed:
+        log.warning("%d report file(s) below %s could not be read, such as %s", failed, root_uri, example)
+    return files
+
+
+def _listed_files(studies: DataFrame, root_uri: str) -> DataFrame:
+    options = dict.fromkeys(("recursiveFileLookup", "ignoreCorruptFiles", "ignoreMissingFiles"), True)
+    return studies.sparkSession.read.load(storage.literal(root_uri), "binaryFile", **options).selectExpr(
+        f"substr(path, {len(root_uri.rstrip('/')) + 2}) AS report_path",
+        "content AS report_file",
+        "string(NULL) AS read_error",
+    )
 
-    It uses nothing from this package, so executors need only PyArrow and pandas.
-    """
-    scheme, _, location = root_uri.partition(":")
-    reads_in_flight = READS_IN_FLIGHT
-
-    @F.pandas_udf("binary")
-    def read_files(paths: pd.Series) -> pd.Series:
-        import os
-        from concurrent.futures import ThreadPoolExecutor
-
-        from pyarrow import fs
-
-        is_local = scheme == "file"
-        if is_local:
-            filesystem, root = fs.LocalFileSystem(), os.path.realpath(location)
-        else:
-            arrow_scheme = "s3" if scheme == "s3a" else scheme
-            filesystem, root = fs.FileSystem.from_uri(f"{arrow_scheme}:{location}")
-        prefix = root.rstrip("/") + "/"
-
-        def read(path: str | None) -> bytes | None:
-            if path is None:
-                return None
+
+def _arrow_uri(root_uri: str) -> str:
+    return f"s3:{root_uri[4:]}" if root_uri.startswith("s3a:") else root_uri
+
+
+def _arrow_reaches(root_uri: str) -> bool:
+    if root_uri.startswith("file:"):
+        return True
+    try:
+        filesystem, root = fs.FileSystem.from_uri(_arrow_uri(root_uri))
+        return filesystem.get_file_info(root).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _connector(root_uri: str) -> Connector:
+    """Like all that runs in the tasks here, it uses nothing from this package, so executors need only PyArrow."""
+    arrow_uri = _arrow_uri(root_uri)
+
+    def connect_to_disk() -> Callable[[str], bytes]:
+        prefix = os.path.realpath(root_uri.removeprefix("file:")).rstrip("/") + "/"
+
+        def read(path: str) -> bytes:
+            if not os.path.realpath(prefix + path).startswith(prefix):
+                raise FileNotFoundError(path)
+            with open(prefix + path, "rb") as file:
+                return file.read()
+
+        return read
+
+    def connect_to_store() -> Callable[[str], bytes]:
+        filesystem, root = fs.FileSystem.from_uri(arrow_uri)
+
+        def read(path: str) -> bytes:
+            with filesystem.open_input_stream(f"{root.rstrip('/')}/{path}", compression=None) as stream:
+                return stream.read()
+
+        return read
+
+    return connect_to_disk if root_uri.startswith("file:") else connect_to_store
+
+
+def _file_reader(connect: Connector, waits: Sequence[float], in_flight: int):
+    """A vectorized function from relative paths to each file's bytes or its last error; neither if there is none."""
+
+    def try_all(paths: list[str]) -> list[tuple]:
+        def attempt(path: str) -> tuple:
             try:
-                if is_local and not os.path.realpath(prefix + path).startswith(prefix):
-                    return None
-                with filesystem.open_input_stream(prefix + path, compression=None) as stream:
-                    return stream.read()
-            except (OSError, ValueError):
-                return None
-
-        if is_local:
-            return pd.Series([read(path) for path in paths], dtype=object)
-        with ThreadPoolExecutor(reads_in_flight) as pool:
-            return pd.Series(list(pool.map(read, paths)), dtype=object)
-
-    return read_files
+                return read(path), None
+            except (OSError, pa.ArrowException) as error:
+                is_absent = isinstance(error, FileNotFoundError) or getattr(error, "errno", None) in _NO_SUCH_FILE
+                return None, None if is_absent else repr(error)
+
+        try:
+            read = connect()
+        except (OSError, pa.ArrowException) as error:
+            return [(None, repr(error))] * len(paths)
+        with ThreadPoolExecutor(in_flight) as pool:
+            return list((pool.map if in_flight > 1 else map)(attempt, paths))
+
+    @F.arrow_udf("report_file binary, read_error string")
+    def read_files(batch: pa.Array) -> pa.Array:
+        paths = batch.to_pylist()
+        results = dict(zip(paths, try_all(paths)))
+        # A whole batch waits together, and tasks wait unequally long so as not to storm the store again at once.
+        for wait in waits:
+            if failed := [path for path, (_, error) in results.items() if error]:
+                time.sleep(wait * random.uniform(0.5, 1.5))
+                results.update(zip(failed, try_all(failed)))
+        kinds = pa.struct({"report_file": pa.binary(), "read_error": pa.string()})
+        return pa.array([results[path] for path in paths], kinds)
+
+    return read_files.asNondeterministic()
