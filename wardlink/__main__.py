@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from wardlink.errors import ConfigurationError, MissingInputError
 from wardlink.plans.build import build_cohort, open_sources, select_sources
 from wardlink.plans.folder import MODES
+from wardlink.plans.single_stage import run_stage
 from wardlink.plans.stages import STAGES
 from wardlink.session import build_session
 from wardlink.sources.delivery import read_class_folder
-from wardlink.sources.schemas import MODALITIES, NOTE_FILES
+from wardlink.sources.schemas import CORE_TABLES, MODALITIES, NOTE_FILES
 from wardlink.sources.standard_classes import standard_classes
 
 
@@ -22,14 +23,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("input", help="folder of Parquet tables, or of a CSV delivery")
     parser.add_argument("output", help="folder for the published tables")
     parser.add_argument("--mode", type=str.lower, choices=MODES, default="full", help="debug is a small trial")
-    parser.add_argument("--resume", action="store_true", help="keep the stages an earlier run finished")
-    parser.add_argument("--stop-after", choices=[stage.name for stage in STAGES], default=STAGES[-1].name)
+    stages = {stage.name: stage for stage in STAGES}
+    extent = parser.add_mutually_exclusive_group()
+    extent.add_argument("--resume", action="store_true", help="keep the stages an earlier run finished")
+    extent.add_argument("--stage", choices=stages, help="run only this stage, on what earlier ones left in OUTPUT")
+    parser.add_argument("--labels", metavar="FILE", help="label details file for --stage cohort to start from")
+    parser.add_argument("--stop-after", choices=stages, default=STAGES[-1].name)
     parser.add_argument("--modalities", nargs="+", choices=MODALITIES, default=MODALITIES)
     parser.add_argument("--note-files", nargs="+", choices=NOTE_FILES)
     lists = parser.add_mutually_exclusive_group()
     lists.add_argument("--classes", metavar="DIR", help="folder with the *coarse*.csv and *fine*.csv class lists")
     lists.add_argument("--standard-classes", action="store_true", help="use the built-in class lists")
     options = parser.parse_args(arguments)
+    if options.labels and options.stage != "cohort":
+        parser.error("--labels needs --stage cohort")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardlink").setLevel(logging.INFO)
@@ -38,11 +45,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         classes = standard_classes(spark) if options.standard_classes else None
         if options.classes:
             classes = read_class_folder(spark, options.classes)
-        delivered = open_sources(spark, options.input, classes)
+        delivered = open_sources(spark, options.input, classes, required=() if options.stage else CORE_TABLES)
         sources = select_sources(delivered, options.modalities, options.note_files)
-        build = build_cohort(
-            sources, options.output, options.mode, resume=options.resume, stop_after=options.stop_after
-        )
+        if options.stage:
+            build = run_stage(sources, options.output, stages[options.stage], options.mode, label_file=options.labels)
+        else:
+            build = build_cohort(
+                sources, options.output, options.mode, resume=options.resume, stop_after=options.stop_after
+            )
     except (ConfigurationError, MissingInputError) as error:
         print(f"wardlink: {error}", file=sys.stderr)
         return 1

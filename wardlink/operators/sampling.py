@@ -11,11 +11,11 @@ from wardlink.sources.scratch import materialize
 
 
 class PatientSample:
-    """The admitted patients with the lowest ids, whatever order the rows come in."""
+    """The admitted patients with the lowest ids, whatever order the rows come in; all of them without a size."""
 
-    def __init__(self, admissions: DataFrame, size: int):
-        lowest = admissions.select("subject_id").distinct().orderBy("subject_id").limit(size)
-        self.patients = materialize(lowest)
+    def __init__(self, admissions: DataFrame, size: int | None = None):
+        patients = admissions.select("subject_id").distinct()
+        self.patients = materialize(patients if size is None else patients.orderBy("subject_id").limit(size))
         self.highest_id = self.patients.agg(F.max("subject_id")).first()[0]
 
     def up_to_highest(self, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The whole build: from raw hospital tables to the 15 published tables."""
 
+from __future__ import annotations
+
 import logging
 import operator
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from wardlink.concurrency import map_concurrently, submit
 from wardlink.errors import ConfigurationError
 from wardlink.operators.census import census
+from wardlink.operators.clean import clean_details
+from wardlink.operators.rollup import attach_rollups
 from wardlink.operators.sampling import PatientSample, first_rows_per_group
 from wardlink.plans.folder import BuildFolder
 from wardlink.plans.stages import CLEAN, STAGES, Stage, Workspace
@@ -30,6 +34,15 @@ class TrialLimits:
     rows_per_note_file: int = 700_000
     reports: int = 20
 
+    def cap_notes(self, sources: Sources, sample: PatientSample) -> Sources:
+        """The sources with the start of each note file, as far as it can concern the sample."""
+        if "notes" not in sources:
+            return sources
+        # Rows of higher ids sort after all of the sample's, so they cannot push any over the cap.
+        notes = sample.up_to_highest(sources["notes"])
+        order = ["subject_id", "note_id", "charttime", "hadm_id", "storetime"]
+        return sources.replace(notes=first_rows_per_group(notes, ["note_file"], order, self.rows_per_note_file))
+
 
 @dataclass(frozen=True)
 class Build:
@@ -39,11 +52,31 @@ class Build:
     published: Sequence[str]
     counts: Mapping[str, Mapping[str, float]]
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, mode: str = "full") -> Build:
+        """The finished stages of a mode's last run in a folder. Nothing is written."""
+        folder = BuildFolder(spark, root, mode)
+        folder.take_over()
+        recorded = {stage: folder.restore(stage.name, published=()) for stage in STAGES}
+        finished = [stage for stage, counts in recorded.items() if counts is not None]
+        published = [name for stage in finished for name in stage.publishes]
+        return cls(folder, published, {stage.name: recorded[stage] for stage in finished})
+
     @property
     def labels(self) -> DataFrame:
         """The final labels table."""
         return self.folder["clean_labels"]
 
+    @property
+    def rollups(self) -> list[DataFrame]:
+        """The lists, counts and flag per stay of each modality that was linked."""
+        return [self.folder[name] for modality in MODALITIES if (name := f"{modality}_rollup") in self.folder]
+
+    @property
+    def details(self) -> DataFrame:
+        """The final details table, with its lists as typed arrays."""
+        return clean_details(attach_rollups(self.folder["cohort"], self.rollups))
+
     def inventory(self) -> DataFrame:
         """Rows, admissions and patients of every published table, counted from its files."""
         ids = {"subject_id": "bigint", "hadm_id": "bigint"}
@@ -83,16 +116,19 @@ def build_cohort(
     stages = [stage for stage in STAGES[: names.index(stop_after) + 1] if stage.name in planned]
     if continued is None:
         folder.begin(planned)
-        for name in (name for stage in STAGES if stage not in stages for name in stage.publishes):
-            folder.retract(name)
-    if mode == "debug":
-        log.warning("This is a trial, cut to %s; mode 'full' builds from all rows.", limits)
-        return run_stages(Workspace(trial_sources(sources, limits), folder, limits.reports), stages)
-    return run_stages(Workspace(sources, folder), stages)
+    return run_stages(open_workspace(sources, folder, limits), stages)
+
+
+def open_workspace(sources: Sources, folder: BuildFolder, limits: TrialLimits) -> Workspace:
+    """The workspace of a run from the hospital tables, which in debug mode are cut to the limits."""
+    if folder.mode != "debug":
+        return Workspace(sources, folder)
+    log.warning("This is a trial, cut to %s; mode 'full' builds from all rows.", limits)
+    return Workspace(trial_sources(sources, limits), folder, limits.reports)
 
 
 def run_stages(work: Workspace, stages: Sequence[Stage]) -> Build:
-    """Run the stages from the first that the folder has no record of.
+    """Run the stages from the first that the folder has no record of, and empty the tables of all other later ones.
 
     Each starts as soon as the tables it needs are saved, so the four modalities are matched side
     by side while the CSV export of earlier stages goes on.
@@ -128,15 +164,7 @@ def trial_sources(sources: Sources, limits: TrialLimits) -> Sources:
         "patients", "admissions", "diagnoses", "cxr_images", "cxr_studies", "ecg_measurements", "echo_studies"
     )
     cut = {name: sample.restrict(sources[name]) for name in by_patient}
-    if "notes" in sources:
-        # Rows of higher ids sort after all of the sample's, so they cannot push any over the cap.
-        cut["notes"] = first_rows_per_group(
-            sample.up_to_highest(sources["notes"]),
-            ["note_file"],
-            ["subject_id", "note_id", "charttime", "hadm_id", "storetime"],
-            limits.rows_per_note_file,
-        )
-    return sources.replace(**cut)
+    return limits.cap_notes(sources.replace(**cut), sample)
 
 
 def select_sources(
@@ -169,19 +197,28 @@ def runnable_stages(sources: Sources) -> list[str]:
 
 
 def _restore_finished(folder: BuildFolder, stages: Sequence[Stage]) -> dict[str, Mapping[str, float]]:
-    """Reload the leading stages that had finished, and void the record of every later one."""
+    """Reload the leading stages that had finished, and withdraw what every later one has left."""
     counts = {}
     for stage in stages:
         recorded = folder.restore(stage.name, stage.publishes)
         if recorded is None:
-            for outdated in STAGES[STAGES.index(stage) :]:
-                folder.reopen(outdated.name)
+            _withdraw(folder, STAGES[STAGES.index(stage) :], stages)
             break
         log.info("Stage '%s' had finished; its tables are reloaded.", stage.name)
         counts[stage.name] = recorded
     return counts
 
 
+def _withdraw(folder: BuildFolder, outdated: Sequence[Stage], rerun: Sequence[Stage]) -> None:
+    """Records go first, so that a stop in between leaves no emptied table that counts as finished."""
+    for stage in outdated:
+        folder.reopen(stage.name)
+    stale = [stage for stage in outdated if stage not in rerun]
+    steps = [partial(folder.retract, name) for stage in stale for name in stage.publishes]
+    steps += [partial(folder.retract_saved, name) for stage in stale for name in stage.saves]
+    map_concurrently(folder.spark, operator.call, [*steps, partial(folder.retract_saved, "widened_cohort")])
+
+
 def _after(prerequisites: Sequence[Future], action: Callable, *arguments):
     for prerequisite in prerequisites:
         prerequisite.result()

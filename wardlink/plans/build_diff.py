@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from wardlink.operators.clean import MODALITY_COLUMNS
 from wardlink.operators.outcomes import DIAGNOSIS_COLUMNS, LABEL_COLUMNS
 from wardlink.operators.taxonomy import CLASS_COLUMNS
-from wardlink.plans.folder import BuildFolder
-from wardlink.plans.stages import CLEAN
+from wardlink.plans.build import Build
 from wardlink.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -18,10 +17,19 @@ COMPARED_COLUMNS = ("long_title", *CLASS_COLUMNS.values(), *LABEL_COLUMNS, *MODA
 
 
 def compare_builds(
-    spark: SparkSession, old_root: str, new_root: str, output_root: str | None = None, mode: str = "full"
+    spark: SparkSession,
+    old_root: str,
+    new_root: str,
+    output_root: str | None = None,
+    *,
+    old_mode: str = "full",
+    new_mode: str = "full",
 ) -> DataFrame:
-    """Write the `label_changes` between two finished builds, log how many are of each kind, and return them."""
-    changes = label_changes(*(_saved_labels(spark, root, mode) for root in (old_root, new_root)))
+    """Write the `label_changes` between two finished builds, log how many are of each kind, and return them.
+
+    Each build has its own mode, so a trial can be held against a full build, also in the same root.
+    """
+    changes = label_changes(Build.open(spark, old_root, old_mode).labels, Build.open(spark, new_root, new_mode).labels)
     changes = write_table(changes, output_root, "build_diff")
     counts = dict.fromkeys(("added", "removed", "changed"), 0) | dict(changes.groupBy("change_kind").count().collect())
     log.info("Differences between the builds: %s", counts)
@@ -57,10 +65,3 @@ def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             *(f"{side}.{name} AS {side}_{name}" for name in COMPARED_COLUMNS for side in sides),
         )
     )
-
-
-def _saved_labels(spark: SparkSession, root: str, mode: str) -> DataFrame:
-    folder = BuildFolder(spark, root, mode)
-    folder.take_over()
-    folder.restore(CLEAN.name, published=())
-    return folder["clean_labels"]

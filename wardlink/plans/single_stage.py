@@ -1,91 +1,144 @@
 """Each stage as a job of its own: it publishes its tables, logs its counts and returns its main one.
 
-Run in turn on one `output_root`, the jobs write what a full build writes. Each reads the tables that the earlier
-ones saved there, and voids the later ones. A modality may be left out; the label and cohort stages may not.
-Without a root, what a job cannot do without is computed first, but not published.
+Run in turn on one `output_root` and in one `mode`, the jobs write what a build in that mode writes. Each reads the
+tables that the earlier ones saved there and only its own sources, and empties the tables of the later ones. The
+other mode's output is neither read nor changed. A modality may be left out; the cohort stage may not, and it needs
+the label stage or a label file. Without a root, what a job cannot do without is computed first, but not published.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlink.concurrency import map_concurrently
-from wardlink.errors import MissingInputError
+from wardlink.errors import ConfigurationError, MissingInputError
 from wardlink.operators.rollup import attach_rollups
-from wardlink.plans.build import run_stages, runnable_stages
+from wardlink.operators.sampling import PatientSample
+from wardlink.plans.build import Build, TrialLimits, open_workspace, run_stages, runnable_stages, select_sources
 from wardlink.plans.folder import BuildFolder
 from wardlink.plans.stages import CLEAN, COHORT, CXR, ECG, ECHO, LABELS, NOTE, STAGES, Stage, Workspace, labelled_cohort
+from wardlink.sources import storage
 from wardlink.sources.inputs import open_sources
+from wardlink.sources.label_file import read_label_file
 from wardlink.sources.schemas import CORE_TABLES
+from wardlink.sources.tables import Sources
 
 
-def outcome_labels(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def outcome_labels(spark: SparkSession, data_dir: str, output_root: str | None = None, mode: str = "full") -> DataFrame:
     """Every diagnosis with its title and its admission's death and readmission labels."""
-    return _run(spark, data_dir, output_root, LABELS)["labels_details"]
+    return _run(spark, data_dir, output_root, LABELS, mode)["labels_details"]
 
 
-def disease_cohort(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """The labelled diagnoses that fall in a coarse class, with their coarse and fine classes."""
-    return _run(spark, data_dir, output_root, COHORT)["cohort"]
+def disease_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    mode: str = "full",
+    label_file: str | None = None,
+) -> DataFrame:
+    """The labelled diagnoses that fall in a coarse class, with their coarse and fine classes; see `run_stage`."""
+    return _run(spark, data_dir, output_root, COHORT, mode, label_file=label_file)["cohort"]
 
 
-def link_notes(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def link_notes(spark: SparkSession, data_dir: str, output_root: str | None = None, mode: str = "full") -> DataFrame:
     """The cohort with the ids, types, times and number of each stay's notes."""
-    return _link(spark, data_dir, output_root, NOTE)
+    return _link(spark, data_dir, output_root, NOTE, mode)
 
 
-def link_cxr(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def link_cxr(spark: SparkSession, data_dir: str, output_root: str | None = None, mode: str = "full") -> DataFrame:
     """The cohort with each stay's X-ray studies, images, paths and findings."""
-    return _link(spark, data_dir, output_root, CXR)
+    return _link(spark, data_dir, output_root, CXR, mode)
 
 
-def link_ecg(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def link_ecg(spark: SparkSession, data_dir: str, output_root: str | None = None, mode: str = "full") -> DataFrame:
     """The cohort with each stay's ECG measures, statements, waveform paths and note links."""
-    return _link(spark, data_dir, output_root, ECG)
+    return _link(spark, data_dir, output_root, ECG, mode)
 
 
-def link_echo(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def link_echo(spark: SparkSession, data_dir: str, output_root: str | None = None, mode: str = "full") -> DataFrame:
     """The cohort with each stay's echo studies, their notes and their image files."""
-    return _link(spark, data_dir, output_root, ECHO)
+    return _link(spark, data_dir, output_root, ECHO, mode)
 
 
-def clean_cohort(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def clean_cohort(spark: SparkSession, data_dir: str, output_root: str | None = None, mode: str = "full") -> DataFrame:
     """The final labels: the cohort rows whose stay has any of the modalities linked so far."""
-    return _run(spark, data_dir, output_root, CLEAN)["clean_labels"]
+    return _run(spark, data_dir, output_root, CLEAN, mode)["clean_labels"]
+
+
+def run_stage(
+    sources: Sources,
+    output_root: str | None,
+    stage: Stage,
+    mode: str = "full",
+    *,
+    label_file: str | None = None,
+    limits: TrialLimits = TrialLimits(),
+) -> Build:
+    """Run one stage. Nothing is written if a source, a needed column or an earlier stage's table is missing.
+
+    The cohort stage starts from `label_file` if that is given, else from what the label stage saved, else from a
+    `labels_details_<mode>.csv.gz` that anyone has put into the root. From there on no stage needs the patients,
+    admissions, ICU stays, diagnoses or titles. In debug mode the label stage picks the patients, the note stage caps
+    the note files and the X-ray stage the reports.
+    """
+    if label_file is not None and stage is not COHORT:
+        raise ConfigurationError(f"Only the cohort stage starts from a label file, not '{stage.name}'.")
+    folder = BuildFolder(sources.spark, output_root, mode)
+    if stage is LABELS or not (output_root or label_file):
+        sources.require(*dict.fromkeys(stage.reads if stage is LABELS else (*CORE_TABLES, *stage.reads)))
+        folder.begin([])
+        work = open_workspace(select_sources(sources, ()) if stage in (LABELS, COHORT) else sources, folder, limits)
+        _compute_earlier(work, stage)
+    elif stage is COHORT:
+        sources.require(*stage.reads)
+        _open_labels(folder, label_file)
+        work = Workspace(sources, folder)
+    else:
+        _restore_earlier(folder, stage)
+        sources.require(*stage.reads)
+        # Only the stages that match or quote notes depend on a trial's cut of the sources.
+        if mode == "debug" and stage in (NOTE, ECG, ECHO) and "note_content" not in folder:
+            sources = limits.cap_notes(sources, PatientSample(folder["stays"]))
+        work = Workspace(sources, folder, limits.reports if mode == "debug" else None)
+    folder.reopen(stage.name)
+    return run_stages(work, [stage])
+
+
+def _link(spark: SparkSession, data_dir: str, output_root: str | None, stage: Stage, mode: str) -> DataFrame:
+    folder = _run(spark, data_dir, output_root, stage, mode)
+    return attach_rollups(folder["cohort"], [folder[f"{stage.name}_rollup"]])
 
 
-def _link(spark: SparkSession, data_dir: str, output_root: str | None, stage: Stage) -> DataFrame:
-    folder = _run(spark, data_dir, output_root, stage)
-    return attach_rollups(folder["cohort"], [folder[f"{stage.name}_rollup"]])
+def _run(spark: SparkSession, data_dir: str, root: str | None, stage: Stage, mode: str, **options) -> BuildFolder:
+    return run_stage(open_sources(spark, data_dir, required=()), root, stage, mode, **options).folder
 
 
-def _run(spark: SparkSession, data_dir: str, output_root: str | None, stage: Stage) -> BuildFolder:
-    work = Workspace(open_sources(spark, data_dir), BuildFolder(spark, output_root))
-    if stage is LABELS:
-        work.sources.require(*stage.reads)
-        work.folder.begin([])
-    elif output_root is None:
-        work.sources.require(*dict.fromkeys((*CORE_TABLES, *stage.reads)))
-        _compute_earlier(work, stage)
-    else:
-        _restore_earlier(work.folder, stage)
-        work.sources.require(*stage.reads)
-        work.folder.reopen(stage.name)
-    return run_stages(work, [stage]).folder
+def _open_labels(folder: BuildFolder, label_file: str | None) -> None:
+    """A label file starts a new run. It gets no record, so the next cohort job reads whatever file is there then."""
+    if label_file is None:
+        folder.take_over()
+        if folder.restore(LABELS.name, LABELS.publishes) is not None:
+            return
+        label_file = folder.published_path("labels_details")
+    if not storage.exists(folder.spark, label_file):
+        raise MissingInputError(f"The label file {label_file} is missing; put it there or run stage 'labels' first.")
+    details = read_label_file(folder.spark, label_file)
+    folder.begin([])
+    folder.save("labels_details", details)
 
 
 def _restore_earlier(folder: BuildFolder, stage: Stage) -> None:
     folder.take_over()
-    for earlier in STAGES[: STAGES.index(stage)]:
-        if folder.restore(earlier.name, earlier.publishes) is None and earlier in (LABELS, COHORT):
+    for earlier in STAGES[STAGES.index(COHORT) : STAGES.index(stage)]:
+        if folder.restore(earlier.name, earlier.publishes) is None and earlier is COHORT:
             raise MissingInputError(
-                f"Stage table '{earlier.saves[0]}' is missing from {folder.root}; run stage '{earlier.name}' first."
+                f"The {folder.mode} mode's table 'cohort' is missing from {folder.root}; run stage 'cohort' first."
             )
 
 
 def _compute_earlier(work: Workspace, stage: Stage) -> None:
     if stage is COHORT:
         LABELS.save(work)
-        return
-    COHORT.save_cohort(work, labelled_cohort(work.sources))
+    elif stage is not LABELS:
+        COHORT.save_cohort(work, labelled_cohort(work.sources))
     if stage is CLEAN:
         runnable = runnable_stages(work.sources)
         modalities = [modality for modality in (NOTE, CXR, ECG, ECHO) if modality.name in runnable]
