@@ -18,12 +18,13 @@ from wardlink.analytics import (
     outcome_scan,
     outcomes,
     pathways,
+    progression,
     stay_days,
 )
 from wardlink.concurrency import submit
 from wardlink.definitions import sql_definition
 from wardlink.operators.skew import HOT_ROWS_SETTING
-from wardlink.plans import build, cohort_tables, datasets, extracts, modality_tables, single_stage
+from wardlink.plans import build, codebook, cohort_tables, datasets, extracts, modality_tables, single_stage
 from wardlink.quality import label_audit, link_audits, rule_audit, validation
 from wardlink.sources.scratch import materialize
 
@@ -56,6 +57,7 @@ JOBS = [
     modality_tables.rollup_cxr,
     modality_tables.rollup_ecg,
     modality_tables.rollup_echo,
+    codebook.dataset_codebook,
     datasets.clean_dataset,
     datasets.admission_dataset,
     datasets.write_list_columns,
@@ -89,6 +91,7 @@ JOBS = [
     comorbidity.comorbidity_centrality,
     outcome_scan.comorbidity_outcome_scan,
     followup.patient_followup,
+    progression.disease_progression,
     stay_days.stay_day_panel,
     validation.validate_sources,
     link_audits.quarantine_unlinked_events,
