@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 from hashlib import sha256
 from itertools import accumulate, pairwise
@@ -103,8 +104,11 @@ def test_either_side_may_be_far_shorter(seed):
     assert list(zip(found.a_links, found.b_links)) == links
 
 
-def test_encoding_word_by_word_equals_encoding_whole_texts(vocabularies, monkeypatch):
+@pytest.mark.parametrize("by_word", [True, False])
+def test_encoding_word_by_word_equals_encoding_whole_texts(vocabularies, monkeypatch, by_word):
+    assert all(vocabulary.splits_at_spaces for vocabulary in vocabularies)
     monkeypatch.setattr(encoders, "MAX_CACHED_WORDS", 500)
+    vocabularies = [replace(vocabulary, splits_at_spaces=by_word) for vocabulary in vocabularies]
     chance, encoder = random.Random(1), JointEncoder(vocabularies)
     parts = [*"    \n\n\t\r \u0085 　\x1c.'1aéà中", "'s", "the", "<s>"]
     texts = AWKWARD + ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(4_000)]

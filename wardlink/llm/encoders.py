@@ -29,6 +29,8 @@ _BYTE_OF = {256 + place: value for place, value in enumerate(sorted(set(range(25
 
 # A visible ASCII character, and the first of two bytes of a letter: neither is white space to any tokenizer.
 _ASCII_MARKS, _LETTER_LEADS = byte_set(range(0x21, 0x7F)), byte_set(range(0xC3, 0xE0))
+# A token that could hold the end of such a character and the space after it.
+_ACROSS_WORDS = re.compile(rb"(?:[\x21-\x7e]|(?:\A|[\xc3-\xdf])[\x80-\xbf]) ")
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class Vocabulary:
         """A byte-level BPE from a `.json` file, or else a SentencePiece model. Executors need not have the file."""
         model, is_byte_level = Path(path).read_bytes(), Path(path).suffix == ".json"
         spelled, is_plain = _byte_level_entries(model) if is_byte_level else (_pieces(model), True)
-        return cls(model, spelled, is_byte_level, is_plain and not any(b" " in token.lstrip() for token in spelled))
+        return cls(model, spelled, is_byte_level, is_plain and not any(map(_ACROSS_WORDS.search, spelled)))
 
     def encoder(self) -> Callable[[list[str]], list[list[int]]]:
         """A function to the ids of texts that start with a space. Special tokens are neither added nor recognized."""
