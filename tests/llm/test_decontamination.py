@@ -1,13 +1,17 @@
 """Local alignment against the textbook recurrence, and leaks planted in clean text."""
 
+import logging
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENTS, ITEMS, Prose, by_id, documents, keeps_clashes, table, with_clashes
+from wardlink.llm import decontamination, jobs
 from wardlink.llm.alignment import GAP, MATCH, MISMATCH, align
-from wardlink.llm.decontamination import LeakRules, drop_leaks, mark_leaks
+from wardlink.llm.decontamination import drop_leaks, mark_leaks
+from wardlink.llm.frames import store
 
 
 def smith_waterman(item, passage):
@@ -58,18 +62,65 @@ def test_a_shared_half_of_many_items_is_a_leak_and_so_is_a_much_repeated_item(sp
     template, repeated = prose.text(15), prose.text(15)
     items = [f"{template} q{number} {prose.text(15)}" for number in range(10)] + [repeated] * 10
     docs = documents(spark, [template, items[3], repeated, prose.text(5_000)])
-    rows = by_id(mark_leaks(docs, table(spark, enumerate(items), ITEMS), LeakRules(max_seed_items=5)))
+    rows = by_id(mark_leaks(docs, table(spark, enumerate(items), ITEMS)))
     assert [(row.item_id, row.n_items) for row in rows] == [(0, 10), (3, 10), (10, 10), (None, 0)]
     assert [row.similarity for row in rows] == [15 / 31, 1.0, 1.0, None]
 
 
-def test_a_template_that_is_a_small_part_of_many_items_is_no_leak(spark):
+@pytest.mark.parametrize("sharers", [2, 100, 101, 1_000])
+def test_twenty_shared_words_are_a_leak_at_any_number_of_sharers_and_are_marked_as_shared(spark, sharers):
     prose = Prose(5)
-    template, questions = prose.text(15), [prose.text(45) for _ in range(10)]
-    items = [f"{template} q{number} {question}" for number, question in enumerate(questions)]
-    docs = documents(spark, [template, items[3], " ".join(questions[4].split()[:15]), prose.text(5_000)])
-    rows = by_id(mark_leaks(docs, table(spark, enumerate(items), ITEMS), LeakRules(max_seed_items=5)))
-    assert [(row.item_id, row.n_items) for row in rows] == [(None, 0), (3, 1), (4, 1), (None, 0)]
+    template, questions = prose.text(20), [f"q{number} {prose.text(39)}" for number in range(sharers)]
+    items = [f"{template} {question}" for question in questions]
+    docs = documents(spark, [template, items[-1], " ".join(questions[-1].split()[:15]), prose.text(5_000)])
+    rows = by_id(mark_leaks(docs, table(spark, enumerate(items), ITEMS)))
+    expected = [(0, sharers, True), (sharers - 1, sharers, False), (sharers - 1, 1, False), (None, 0, None)]
+    assert [(row.item_id, row.n_items, row.is_shared) for row in rows] == expected
+
+
+@pytest.mark.parametrize("sharers", [10, 500])
+def test_alignments_do_not_grow_with_the_items_that_share_a_short_phrase(spark, monkeypatch, sharers):
+    def count_alignments(frame):
+        stored = store(frame)
+        counts.append(stored.count() if frame.columns[-1] == "is_leak" else 0)
+        return stored
+
+    phrase, prose, counts = "k1 k2 k3 k4 k5 k6", Prose(8), []
+    docs = documents(spark, [f"{prose.text(30)} {phrase} {prose.text(30)}" for _ in range(300)])
+    german = Prose(8, "de")
+    items = [f"{german.text(7 + number % 20)} {phrase} {german.text(7)}" for number in range(sharers)]
+    monkeypatch.setattr(decontamination, "store", count_alignments)
+    assert mark_leaks(docs, table(spark, enumerate(items), ITEMS)).where("contaminated").isEmpty()
+    assert sum(counts) == 300
+
+
+def test_two_short_stretches_from_different_families_add_up(spark):
+    prose, first, second = Prose(9), "a1 a2 a3 a4 a5 a6 a7", "b1 b2 b3 b4 b5 b6 b7"
+    items = [f"{first} {prose.text(40)}", f"{second} {prose.text(40)}", f"{first} own {second} {prose.text(40)}"]
+    docs = documents(spark, [f"{first} other {second}", first])
+    rows = by_id(mark_leaks(docs, table(spark, enumerate(items), ITEMS)))
+    assert [(row.item_id, row.n_items, row.is_shared) for row in rows] == [(2, 1, True), (None, 0, None)]
+
+
+def test_the_job_against_aligning_every_document_with_every_item(spark, tmp_path):
+    prose = Prose(10)
+    openings = ["", "", prose.text(6), prose.text(16)]
+    items = [f"{openings[number % 4]} {prose.text(prose.random.randint(15, 45))}" for number in range(40)]
+    copies = (prose.edited(item, round(share * len(item.split()))) for item in items for share in (0.1, 0.2, 0.3, 0.4))
+    texts = [f"{prose.text(60)} {copy} {prose.text(20)}" for copy in copies] + [prose.text(120) for _ in range(200)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, enumerate(items), ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    number = {word: place for place, word in enumerate(prose.vocabulary)}
+    item_words, text_words = ([np.array([number[word] for word in t.split()]) for t in own] for own in (items, texts))
+    scores = np.array([align(item_words, [words] * len(items))[:, 0] / MATCH for words in text_words])
+    leaked = (scores >= [max(8, min(13, 0.4 * len(words))) for words in item_words]).sum(axis=1)
+    rows = by_id(jobs.benchmark_leaks(spark, str(tmp_path)))
+    found = np.array([row.n_items for row in rows])
+    assert (found <= leaked).all() and np.count_nonzero(leaked) > 150
+    assert np.count_nonzero(found) >= 0.98 * np.count_nonzero(leaked) and found.sum() >= 0.95 * leaked.sum()
+    for row in rows:
+        assert not row.contaminated or row.similarity == scores[row.doc_id, row.item_id] / len(item_words[row.item_id])
 
 
 @pytest.mark.parametrize("sharers", [100, 101])
@@ -96,6 +147,15 @@ def test_a_short_item_is_a_leak_if_it_is_whole_and_unlikely_by_chance(spark):
     assert spans == [(2, 1.0, 253, 260), (1, 1.0, 0, 4), (0, 1.0, 37, 39)]
 
 
+def test_items_in_scripts_without_spaces_are_found_and_those_left_out_are_counted(spark, caplog):
+    chinese = "一列火车从甲地开往乙地每小时行驶八十千米，三小时后距离终点还有多少千米？请写出计算过程"
+    thai = "รถไฟวิ่งด้วยความเร็วแปดสิบกิโลเมตรต่อชั่วโมง"
+    texts = [chinese, f"今天的作业是{chinese.replace('八十', '九十五')}谢谢", f"โจทย์{thai}ครับ", "火车站就在前面请往左走"]
+    with caplog.at_level(logging.WARNING):
+        rows = by_id(mark_leaks(documents(spark, texts), table(spark, enumerate([chinese, thai, "请", None]), ITEMS)))
+    assert [row.item_id for row in rows] == [0, 0, 1, None] and "2 item(s)" in caplog.text
+
+
 def test_odd_rows(spark):
     item = Prose(2).text(20)
     items = with_clashes(table(spark, [(None, item), (9, item), (4, item), (4, item), (5, None), (6, "a b c")], ITEMS))

@@ -4,10 +4,12 @@
    to arise by chance. Its own count is not used, or an item leaked a million times would lose its seeds.
 2. Documents are cut into passages. A bitmap of the seeds, of bounded size, lets almost all of them stay where
    they are; the others are joined to the items on their seeds, once for all seeds that the same items share.
-3. Each item is aligned with the words of the passage around its seeds, by Smith-Waterman. Only then is a mere
-   template told from a leak, by how much of the item it makes up.
+3. The passage is aligned by Smith-Waterman with one item of each such stretch of seeds. The other items that have
+   the stretch follow only if the words aligned so far could make a leak of them. A phrase that many documents and
+   many items share thus costs one alignment per document, and no item is passed over for the number of its like.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -35,18 +37,26 @@ from wardlink.llm.arrays import (
 from wardlink.llm.frames import KeyedRows, map_batches, map_partitions, store, store_result
 from wardlink.llm.sieve import Sieve
 from wardlink.operators.skew import spread_join, use_all_cores
+from wardlink.operators.tiles import tiled_join
+
+logger = logging.getLogger(__name__)
 
 # Word counts are collected and broadcast in this many cells, however large the vocabulary.
 _WORD_CELLS = 1 << 18
 # Every n-gram of the corpus is tried on the sieve, so it has to be a fine one.
 _BITS_PER_SEED = 1 << 13
 
+_CLOSEST = ("item_id", "similarity", "leak_start", "leak_end", "is_shared")
+_PAIR = ["row", "passage", "item"]
+
 _PASSAGE_WORDS = 256
 _WORDS_AT_ONCE = 1 << 20
 
 _LETTERS = byte_set([*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)])
 # Latin-1, general and CJK punctuation and spaces.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF1F}]"
+# A character of a script that is written without spaces.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 @dataclass(frozen=True)
@@ -58,14 +68,12 @@ class LeakRules:
     in any case. An item shorter than that, or than a seed, is a leak where all its words occur in sequence, provided
     that it is as unlikely as a seed and chance would put at most `max_chance_copies` of it into the whole corpus.
 
-    A seed arises at most with `max_seed_chance`, and is an item's own if it is in at most `max_seed_items`
-    different items. An item without such an n-gram takes those that come closest. Every seed is followed up, but
-    a passage with none of the item's own may only hold its template, so there `sure_words` do not suffice.
+    A seed arises at most with `max_seed_chance`; an item without such an n-gram takes those that come closest.
+    The rule is the same however many items have the words.
     """
 
     seed_words: int = 3
     max_seed_chance: float = 1e-8
-    max_seed_items: int = 100
     min_words: int = 8
     sure_words: int = 13
     min_share: float = 0.4
@@ -76,21 +84,29 @@ class LeakRules:
         """Items with fewer words are found only whole."""
         return max(self.min_words, self.seed_words)
 
+    def words_needed(self, size: Column) -> Column:
+        """The aligned words that make a leak of an item of that size."""
+        usual = F.greatest(F.lit(self.min_words), F.least(F.lit(self.sure_words), self.min_share * size))
+        return F.when(size < self.short_below, size).otherwise(usual)
+
 
 def mark_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Say of each document whether its `text` holds the `text` of any of the `items` (`item_id`, `text`).
 
-    Words are runs of letters and digits, compared without case. Adds, in place of any columns of these names,
-    `contaminated`, `n_items` and, for the closest item or else null, `item_id`, `similarity` (0 to 1) and the
-    words `leak_start` to before `leak_end`. Of equally close items that with the least id is given.
+    Words are runs of letters and digits, compared without case; in scripts without spaces, such as Chinese or Thai,
+    each character is one. Adds, in place of any columns of these names, `contaminated`, `n_items` and, for the
+    closest item or else null, `item_id`, `similarity` (0 to 1), the words `leak_start` to before `leak_end`, and
+    whether the match `is_shared` with other items, as a template would be. Of equally close items that with the
+    least id is given. Items too short and commonplace to prove anything are left out, and counted in a warning.
 
-    Null and blank texts match nothing. Every row of either table counts by itself, whatever its id. Without
-    items no document is contaminated, and no documents give no rows.
+    Null and blank texts match nothing. A very long text is read in one task and travels only as its passages. Every
+    row of either table counts by itself, whatever its id. Without items no document is contaminated, and no
+    documents give no rows.
     """
     rows = KeyedRows.of(docs, "doc_id")
 
     def results(found: Column) -> dict[str, Column]:
-        closest = {name: found[name] for name in ("item_id", "similarity", "leak_start", "leak_end")}
+        closest = {name: found[name] for name in _CLOSEST}
         return {"contaminated": found.isNotNull(), "n_items": F.coalesce(found["n_items"], F.lit(0)), **closest}
 
     return rows.attach(store_result(docs.sparkSession, partial(_leaks, rows, items, rules)), results)
@@ -104,17 +120,14 @@ def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
 def _leaks(rows: KeyedRows, items: DataFrame, rules: LeakRules) -> DataFrame:
     """Each contaminated `row` with its number of items and the closest of them."""
-    context = items.sparkSession.sparkContext
     text = F.make_valid_utf8(F.col("text").cast("string"))
-    texts, keyed_items = rows.select(text=text), KeyedRows.of(items, "item_id")
-    word_counts = context.broadcast(_word_counts(texts))
-    list_words = partial(_list_words, word_counts=word_counts, rules=rules)
-    words = map_batches(keyed_items.select(text=text), list_words, "item long, item_words array<long>")
-    items = store(words.join(keyed_items.select(item_id=F.col("item_id")).withColumnRenamed("row", "item"), "item"))
+    texts = rows.select(text=text)
+    word_counts = items.sparkSession.sparkContext.broadcast(_word_counts(texts))
+    items = _wordings(KeyedRows.of(items, "item_id").select(text=text, item_id=F.col("item_id")), word_counts, rules)
 
     pick_seeds = partial(_pick_seeds, word_counts=word_counts, rules=rules)
-    seeds = store(map_batches(items.drop("item_id"), pick_seeds, "seed long, item long, item_place long"))
-    seeds, holders = _stretches(seeds, items, rules.max_seed_items)
+    schema = "seed long, item long, item_place long, seeded_words long"
+    seeds, holders = _stretches(store(map_batches(items.select("item", "item_words"), pick_seeds, schema)), items)
     size = F.size("item_words")
     longest, widths = items.select(F.max(size), F.collect_set(F.least(size, F.lit(rules.seed_words)))).first()
     # Insertions can stretch a copy; one that is more than twice as long as its item is aligned in part.
@@ -124,19 +137,38 @@ def _leaks(rows: KeyedRows, items: DataFrame, rules: LeakRules) -> DataFrame:
     passages = store(map_batches(texts, cut, schema))
 
     hits = passages.selectExpr("row", "passage", "inline(arrays_zip(seeds, places)) AS (seed, place)")
-    candidates = store(_candidates(hits, seeds, holders))
-    pairs = spread_join(candidates, passages.drop("seeds", "places"), ["row", "passage"])
-    pairs = spread_join(pairs, items.drop("item_id"), ["item"], like=candidates)
-    schema = "row long, item long, similarity double, leak_start long, leak_end long"
-    leaks = store(map_batches(pairs, partial(_align_pairs, rules=rules), schema))
-
-    closest = F.expr("min(struct(-similarity, item_id IS NULL, item_id, leak_start, leak_end, similarity)) AS closest")
+    starts = F.expr("min(place - anchor) AS low"), F.expr("max(place - anchor) AS high")
+    met = store(spread_join(hits, seeds, ["seed"]).groupBy(*_PAIR, "stretch", "is_shared", "least_bar").agg(*starts))
+    aligned = _aligned(met, passages, items)
+    further = _further_holders(met.where("is_shared").join(aligned.drop("is_shared"), _PAIR), holders)
+    # A pair that both steps have is aligned again, now around all of its seeds.
+    again = met.select(*further.columns).join(further, _PAIR, "left_semi")
+    aligned = aligned.union(_aligned(further.unionByName(again), passages, items))
+
+    closest = F.expr(f"min(struct(-similarity, item_id IS NULL, {', '.join(_CLOSEST)})) AS closest")
     return (
-        spread_join(leaks, items.select("item", "item_id"), ["item"])
+        spread_join(aligned.where("is_leak"), items.select("item", "item_id", "copies"), ["item"])
+        .groupBy("row", "item", "copies")
+        .agg(closest)
         .groupBy("row")
-        .agg(F.count_distinct("item").alias("n_items"), closest)
-        .select("row", "n_items", "closest.item_id", "closest.similarity", "closest.leak_start", "closest.leak_end")
+        .agg(F.sum("copies").alias("n_items"), F.min("closest").alias("closest"))
+        .select("row", "n_items", *(f"closest.{name}" for name in _CLOSEST))
+    )
+
+
+def _wordings(items: DataFrame, word_counts: Broadcast, rules: LeakRules) -> DataFrame:
+    """One `item` for all with the same `item_words`, with their `copies`, least `item_id` and the words `needed`."""
+    list_words = partial(_list_words, word_counts=word_counts, rules=rules)
+    words = map_batches(items.drop("item_id"), list_words, "row long, item_words array<long>")
+    wordings = store(
+        words.join(items.drop("text"), "row")
+        .groupBy("item_words")
+        .agg(F.min("row").alias("item"), F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
+        .withColumn("needed", rules.words_needed(F.size("item_words")))
     )
+    if left_out := items.count() - (wordings.select(F.sum("copies")).first()[0] or 0):
+        logger.warning("%d item(s) are blank, or too short and commonplace to be looked for.", left_out)
+    return wordings
 
 
 def _word_counts(texts: DataFrame) -> np.ndarray:
@@ -155,35 +187,53 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def _stretches(seeds: DataFrame, items: DataFrame, max_items: int) -> tuple[DataFrame, DataFrame]:
+def _stretches(seeds: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Seeds form a stretch if the same items have them at the same distances, as those of a shared passage do.
 
-    Gives each distinct `seed` with its `stretch` and its place there, the `anchor`; and each `item` that holds a
-    `stretch`, with the `shift` from anchors to its own places and whether the stretch `is_own`.
+    Gives each distinct `seed` with its `stretch`, the first `item` that has it, its place there, the `anchor`, and
+    whether it `is_shared`; and each `item` that holds a shared `stretch`, with the `shift` from anchors to its own
+    places. An item's `bar` is the words that it needs, or all that lie in its seeds if those are fewer.
     """
-    seeds = seeds.join(items.select("item", F.xxhash64("item_words").alias("wording")), "item")
-    anchor = F.expr("min(struct(item, item_place)).item_place AS anchor")
-    sharers = F.expr(f"greatest(count(DISTINCT wording), {max_items}) AS sharers")
-    seeds = spread_join(seeds, store(seeds.groupBy("seed").agg(anchor, sharers)), ["seed"])
-    seeds = seeds.withColumn("shift", F.expr("item_place - anchor"))
-    stretches = store(seeds.groupBy("seed", "anchor").agg(F.expr("bit_xor(xxhash64(item, shift)) AS stretch")))
-    one_of_each = store(stretches.groupBy("stretch").agg(F.min("seed").alias("seed")))
-    is_own = "sharers = min(sharers) OVER (PARTITION BY item) AS is_own"
-    return stretches, store(spread_join(seeds, one_of_each, ["seed"]).selectExpr("stretch", "item", "shift", is_own))
-
-
-def _candidates(hits: DataFrame, seeds: DataFrame, holders: DataFrame) -> DataFrame:
-    """Every passage and item with a seed in common; their seeds put the item's start from `low` to `high`."""
-    starts = F.expr("min(place - anchor) AS low"), F.expr("max(place - anchor) AS high")
-    met = store(spread_join(hits, seeds, ["seed"]).groupBy("row", "passage", "stretch").agg(*starts))
-    starts = F.expr("min(low - shift) AS low"), F.expr("max(high - shift) AS high")
-    pairs = spread_join(use_all_cores(met), holders, ["stretch"], like=met)
-    return pairs.groupBy("row", "passage", "item").agg(*starts, F.bool_or("is_own").alias("has_own_seed"))
+    seeds = seeds.join(items.select("item", "needed"), "item").withColumn("bar", F.least("needed", "seeded_words"))
+    firsts = seeds.groupBy("seed").agg(
+        F.expr("min(struct(item, item_place)).item_place AS anchor"), F.expr("min(item) < max(item) AS is_shared")
+    )
+    seeds = spread_join(seeds, store(firsts), ["seed"]).withColumn("shift", F.expr("item_place - anchor"))
+    stretches = seeds.groupBy("seed", "anchor", "is_shared").agg(
+        *map(F.expr, ("bit_xor(xxhash64(item, shift)) AS stretch", "min(item) AS item", "min(bar) AS least_bar"))
+    )
+    stretches = store(stretches)
+    one_of_each = store(stretches.where("is_shared").groupBy("stretch").agg(F.min("seed").alias("seed")))
+    return stretches, store(spread_join(seeds, one_of_each, ["seed"]).select("stretch", "item", "shift", "bar"))
+
+
+def _further_holders(met: DataFrame, holders: DataFrame) -> DataFrame:
+    """The items of which a document may hold enough by shared stretches, given each stretch's first alignment.
+
+    Several stretches come to no more than their alignments together, nor than the words from the first to the last.
+    """
+    bound = F.expr("least(sum(aligned), max(leak_end) - min(leak_start)) AS bound")
+    hopeful = store(met.join(met.groupBy("row").agg(bound), "row").where("bound >= least_bar").drop("item"))
+    pairs = store(tiled_join(use_all_cores(hopeful), holders, ["stretch"], where="bound >= bar"))
+    enough = pairs.groupBy("row", "item", "bar").agg(bound).where("bound >= bar")
+    starts = ("low - shift AS low", "high - shift AS high")
+    return store(pairs.join(enough, ["row", "item"], "left_semi").selectExpr(*_PAIR, *starts, "is_shared"))
+
+
+def _aligned(met: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
+    """Each passage and item that met, aligned once; their seeds put the item's start from `low` to `high`."""
+    merged = (F.min("low").alias("low"), F.max("high").alias("high"), F.bool_and("is_shared").alias("is_shared"))
+    candidates = store(met.groupBy(_PAIR).agg(*merged))
+    pairs = spread_join(use_all_cores(candidates), passages.drop("seeds", "places"), ["row", "passage"])
+    pairs = spread_join(pairs, items.select("item", "item_words", "needed"), ["item"], like=candidates)
+    found = "aligned double, similarity double, leak_start long, leak_end long, is_leak boolean"
+    return store(map_batches(pairs, _align_pairs, f"row long, passage long, item long, is_shared boolean, {found}"))
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For one block of rows after another, the hashes of their words and how many each row has."""
-    for rows, block in text_blocks(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "))):
+    spaced = pc.replace_substring_regex(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "), _UNSPACED, r" \1 ")
+    for rows, block in text_blocks(pc.utf8_lower(spaced)):
         words = block.words(_LETTERS)
         yield rows, block.hashes(words).view(np.int64), words.counts
 
@@ -211,13 +261,14 @@ def _list_words(batch: pa.RecordBatch, word_counts: Broadcast, rules: LeakRules)
 def _pick_seeds(batch: pa.RecordBatch, word_counts: Broadcast, rules: LeakRules) -> Iterator[list]:
     smoothed = word_counts.value + 1
     log_chances = np.log(smoothed / smoothed.sum()).astype(np.float32)
-    seeds, places = [], []
-    for words in _split(batch["item_words"]):
+    columns = []
+    for item, words in zip(batch["item"].to_pylist(), _split(batch["item_words"])):
         width = min(rules.seed_words, len(words))
         chances = np.convolve(log_chances[words % _WORD_CELLS], np.ones(width), "valid")
-        places.append(np.flatnonzero(chances <= max(np.log(rules.max_seed_chance), chances.min())))
-        seeds.append(_ngrams(words, width)[places[-1]])
-    yield [np.concatenate(seeds), np.repeat(batch["item"].to_numpy(), list(map(len, seeds))), np.concatenate(places)]
+        places = np.flatnonzero(chances <= max(np.log(rules.max_seed_chance), chances.min()))
+        seeded_words = width + np.minimum(np.diff(places), width).sum()
+        columns.append(np.broadcast_arrays(_ngrams(words, width)[places], item, places, seeded_words))
+    yield list(np.hstack(columns))
 
 
 def _sieved_ngrams(words: np.ndarray, bounds: np.ndarray, sieve: Sieve, width: int) -> np.ndarray:
@@ -252,7 +303,7 @@ def _cut_passages(batch: pa.RecordBatch, sieve: Sieve, widths: list[int], reach:
             ]
 
 
-def _align_pairs(batch: pa.RecordBatch, rules: LeakRules) -> Iterator[list]:
+def _align_pairs(batch: pa.RecordBatch) -> Iterator[list]:
     """Align each item with the words from one item length before its seeds place it to one after."""
     items, first = _split(batch["item_words"]), batch["first"].to_numpy()
     sizes = np.array(list(map(len, items)))
@@ -260,9 +311,6 @@ def _align_pairs(batch: pa.RecordBatch, rules: LeakRules) -> Iterator[list]:
     highs = batch["high"].to_numpy() + 2 * sizes - first
     passages = [words[low:high] for words, low, high in zip(_split(batch["words"]), lows, highs)]
     scores, starts, ends = align(items, passages).T
-    aligned = scores / MATCH
-    sure_words = np.where(batch["has_own_seed"].to_numpy(zero_copy_only=False), rules.sure_words, np.inf)
-    needed = np.maximum(rules.min_words, np.minimum(sure_words, rules.min_share * sizes))
-    is_leak = aligned >= np.where(sizes < rules.short_below, sizes, needed)
-    pairs, spans = (batch["row"].to_numpy(), batch["item"].to_numpy()), (first + lows + starts, first + lows + ends)
-    yield [column[is_leak] for column in (*pairs, aligned / sizes, *spans)]
+    aligned, spans = scores / MATCH, (first + lows + starts, first + lows + ends)
+    is_leak = aligned >= batch["needed"].to_numpy()
+    yield [*batch.select([*_PAIR, "is_shared"]).columns, aligned, aligned / sizes, *spans, is_leak]

@@ -87,7 +87,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which, how closely and where."""
     marked = mark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return marked.select("doc_id", "contaminated", "n_items", "item_id", "similarity", "leak_start", "leak_end")
+    closest = ("item_id", "similarity", "leak_start", "leak_end", "is_shared")
+    return marked.select("doc_id", "contaminated", "n_items", *closest)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
