@@ -1,6 +1,8 @@
 """Main text by host consensus. All pages are made up for the tests."""
 
+import random
 import time
+from collections import Counter
 
 import pytest
 
@@ -81,6 +83,60 @@ def test_names_in_camel_case_mark_furniture_and_those_of_a_layout_do_not(spark):
     assert [row.text for row in by_id(found, "page_id")] == [f"Title {story}"] * len(pages)
 
 
+def layouts(seed):
+    """Pages whose names, anchors, headings and boxes invite a wrong cut, each with its article."""
+    prose = Prose(seed)
+    lead, story, more, thread = prose.text(15), prose.text(120), prose.text(60), prose.text(2_000)
+    body, whole = f"<p>{story}</p><p>{more}</p>", f"Title {story} {more}"
+    articles = {
+        f'<div class="site header-fixed"><div class=post><h1>Title</h1>{body}</div></div>': whole,
+        f'<p>Skip</p><div class="site header-fixed"><article><h1>Title</h1>{body}</article></div>': whole,
+        f'<div class="site header-fixed">{body}</div>': f"{story} {more}",
+        f'<article class="post comments-open"><h2>Title</h2>{body}</article>': whole,
+        f'<article><h1>Title</h1><p>{story}</p><section id="related-work"><p>{more}</p></section></article>': whole,
+        f'<article><h1>Title</h1><p>{story}</p><h2 id="binary-search">{lead}</h2></article>': f"Title {story} {lead}",
+        f"<div id=x><h1>Title</h1><div class=lead>{lead}</div><div class=body>{body}</div></div>": (
+            f"Title {lead} {story} {more}"
+        ),
+        f"<h2><a href=/>Title</a></h2><div class=lead><p>{lead}</div><div><div class=body>{story}</div></div>": (
+            f"Title {lead} {story}"
+        ),
+        f"<h1>Title</h1><div>{story}</div><div>Short.</div><div>{more}</div>": f"Title {story} Short. {more}",
+        f"<div id=x><div><p>{story}</div><div><p>Short.</div></div>": f"{story} Short.",
+        f'<article><h1>Title</h1>{body}<section id="comments"><h1>Replies</h1><p>{thread}</section></article>': whole,
+        f"<article><h1>Title</h1>{body}<section id=comments-area><article><p>{thread}</article></section>": whole,
+        f"<article><h1>Title</h1>{body}<form><h1>Write to us</h1><p>{more}</p></form></article>": whole,
+        f"<div class=top><h1>Site</h1></div><div class=post><h2>Title</h2>{body}</div>": whole,
+        f"<div class=ad>{lead}</div><div class=ad-leader>{more}</div><article></article>": "",
+    }
+    around = f"<header><h1>Site</h1></header><nav><a href=/>Home</a></nav>{{}}<footer>{lead}</footer>"
+    return [(around.format(page), text) for page, text in articles.items()]
+
+
+@pytest.mark.parametrize("per_host", [1, 10])
+def test_each_layout_gives_exactly_its_article(spark, per_host):
+    cases = [(f"//s{host}.example", *case) for seed in range(per_host) for host, case in enumerate(layouts(seed))]
+    pages = table(spark, [(number, url, page) for number, (url, page, _) in enumerate(cases)], PAGES)
+    assert [row.text for row in by_id(extract_main_text(pages), "page_id")] == [text for *_, text in cases]
+
+
+def test_the_vote_against_counting_by_hand(spark):
+    chance, prose, pages = random.Random(5), Prose(5), []
+    for _ in range(150):
+        boxes = {name: f"{prose.text(1):x<20}" * size for name, size in zip(chance.sample("abcdefg", 3), (1, 9, 2))}
+        pages.append((f"h{chance.randrange(25)}.example", boxes, max(boxes, key=lambda name: len(boxes[name]))))
+    expected = []
+    for host, boxes, best in pages:
+        votes = Counter(vote for other, _, vote in pages if other == host)
+        winners = sorted((-count, name) for name, count in votes.items() if count >= max(2, votes.total() / 5))
+        expected.append(boxes[next((name for _, name in winners if name in boxes), best)])
+    rows = [
+        (number, f"http://{host}/", "".join(f"<div class={name}><p>{text}</div>" for name, text in boxes.items()))
+        for number, (host, boxes, _) in enumerate(pages)
+    ]
+    assert [row.text for row in by_id(extract_main_text(table(spark, rows, PAGES)), "page_id")] == expected
+
+
 def test_no_rows(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 

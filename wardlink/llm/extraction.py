@@ -6,21 +6,22 @@ counts the votes per host, and the pages are read again with their host's winnin
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.llm.frames import map_batches, store, store_result, text_bytes
-from wardlink.llm.markup import Element, Page, host_of, parse_page
+from wardlink.llm.markup import HEADING_RANKS, Element, Page, host_of, parse_page
 from wardlink.operators.skew import spread_join
 
 # A container inherits this much of the containers in it, so the tightest one around the text scores best.
 _INHERITED = 0.6
 _TAG_BONUS = {"article": 2.0, "main": 1.3}
-# A container is minor beside another if it scores less than this share of it.
+# A path that finds less than this share of a page's best score belongs to another of the host's templates.
 _MINOR_SHARE = 0.25
+_HEADLINE_RANKS = 3
 _SEPARATOR = " > "
 
 
@@ -32,7 +33,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_share: float = 0
 
     A page without a host, or without any of its host's winning paths (see `winning_paths`), uses its own best
     container. Null or empty markup gives an empty text, and malformed markup is read as far as it goes. Every row
-    is a page and votes, whatever its id. Other columns are ignored, and no rows give no rows.
+    is a page and votes, whatever its id. Of containers that tie, a page takes the first. A very long page is read
+    whole, in one task and in linear time. Other columns are ignored, and no rows give no rows.
     """
     winners = store_result(pages.sparkSession, lambda: winning_paths(pages, min_votes, min_share))
     rows = pages.select("page_id", "url", text_bytes("html").alias("html"), host_of(F.col("url")).alias("host"))
@@ -87,9 +89,7 @@ def _best_path(page: Page, scores: dict[Element, float]) -> str | None:
     element, steps = max(scores, key=scores.get), []
     if not scores[element]:
         return None
-    headlines = sum(len(text) for text, _, own in page.blocks if own.tag == "h1" and own.parent is element.parent)
-    if headlines and element.parent.chars == element.chars + headlines:
-        element = element.parent
+    element = _with_headline(page, element)
     while element is not None:
         if element.tag == "article":
             steps.clear()
@@ -98,6 +98,25 @@ def _best_path(page: Page, scores: dict[Element, float]) -> str | None:
     return _SEPARATOR.join(reversed(steps))
 
 
+def _with_headline(page: Page, body: Element) -> Element:
+    """What holds the body together with a headline just before it, and so their siblings; else the body itself."""
+    part = body
+    while part.parent is not None and part.parent.chars == body.chars:
+        part = part.parent
+    whole, start = part.parent, page.elements.index(part)
+    if whole is None:
+        return body
+    leaves = (own for own in page.elements[start:] if own.chars and not own.is_furniture and not own.has_blocks)
+    # A body that opens with a heading needs a higher one than that; others take one as high as their subheadings.
+    outranked = min(body.rank + (next(leaves, body).tag not in HEADING_RANKS), _HEADLINE_RANKS + 1)
+    # Straight in the page's body, a heading in a box of its own is the site's name rather than the story's.
+    before = (own for own in page.elements[:start] if own.parent is whole and own.chars and not own.is_furniture)
+    has_headline = any(own.rank < outranked and (own.tag in HEADING_RANKS or whole.parent) for own in before)
+    while has_headline and not whole.is_container:
+        whole = whole.parent
+    return whole if has_headline else body
+
+
 def _at_path(page: Page, path: str) -> list[Element]:
     steps, matched = path.split(_SEPARATOR), {None: 0}
     for element in page.elements:
@@ -122,10 +141,8 @@ def _main_text(page: Page, winners: Sequence[str]) -> tuple[str, str | None]:
     return "", None
 
 
-def _text_within(page: Page, containers: dict[Element, float]) -> str:
-    """The text of the containers of one path. If they have no class or id, minor ones are not taken to belong."""
-    least = _MINOR_SHARE * max(containers.values())
-    inside = {element for element, score in containers.items() if score >= least or element.step not in ("div", "td")}
+def _text_within(page: Page, containers: Iterable[Element]) -> str:
+    inside = set(containers)
     for element in page.elements:
         if element.parent in inside and not element.is_furniture:
             inside.add(element)

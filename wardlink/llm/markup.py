@@ -5,7 +5,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
+from enum import IntEnum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,9 +45,14 @@ _FURNITURE_WORDS = frozenset(
     "popup promo recommended related replies reply respond search share sharing side sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
-# Names of furniture that a layout also gives to the wrapper around everything, as in "page sidebar-left".
-_LAYOUT_WORDS = frozenset("ad ads footer menu nav navbar side sidebar widget".split())
-_CAMEL_CASE_WORD = re.compile("[A-Z]?[a-z]+")
+# The header of an article holds its headline; that of the page does not.
+_FURNITURE_WORDS_IN_STORY = _FURNITURE_WORDS - {"header"}
+# Words that only say where or what shape something is: "site-footer" and "comments-area" name furniture outright.
+_PLACE_WORDS = frozenset(
+    "area bar block bottom box container form inner links list main outer page panel post posts primary reader "
+    "section site slot top unit user wrap wrapper".split()
+)
+_CAMEL_CASE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names that tell of a page's state or topic, and so vary between pages of one template.
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|category|author|status|lang)[-_].*|odd|even|first|last|active")
 _SERIAL_NUMBER = re.compile(r"(article|entry|item|node|page|post|story)[-_]?\d+|\d{3,}")
@@ -54,29 +61,59 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
 
+HEADING_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
+NO_HEADING = len(HEADING_RANKS) + 1
+_STORY_TAGS = ("article", "main")
+
+
+class Mark(IntEnum):
+    """How plainly an element is marked as furniture."""
+
+    NONE = 0
+    # By one word of a name that says more, as in "header-fixed".
+    HINTED = 1
+    # By a whole name, or as a form.
+    NAMED = 2
+    # By a tag that holds the story only if it was never closed.
+    TAGGED = 3
+    BARRED = 4
+
+
+# What each mark on the way to an element leaves of its claim to hold the story.
+_CLAIM_LEFT = (1.0, 0.5, 0.1, 0.02, 0.0)
+_TAG_MARKS = dict.fromkeys(_FURNITURE_TAGS, Mark.BARRED)
+_TAG_MARKS |= {"form": Mark.NAMED, "header": Mark.TAGGED, "nav": Mark.TAGGED}
+
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """`step` is the tag with its generalised class names and id. Counts take in all that the element holds."""
+    """`step` is the tag with its generalised class names and id.
+
+    The counts and the `rank` of the top heading take in all that the element holds outside furniture.
+    """
 
     tag: str
     step: str
     parent: Element | None
+    mark: Mark = Mark.NONE
     is_furniture: bool = False
-    may_be_wrapper: bool = False
-    holds_story: bool = False
-    holds_headline: bool = False
+    has_blocks: bool = False
+    own_chars: int = 0
+    own_link_chars: int = 0
     links: int = 0
     link_chars: int = 0
     chars: int = 0
+    rank: int = NO_HEADING
 
     @property
     def is_container(self) -> bool:
         """Whether the element could be what holds a page's main text."""
         if self.parent is None:
             return True
-        # A nameless section inside another container is one chapter of that container's text.
-        return self.tag in _CONTAINER_TAGS and (self.step != "section" or self.parent.parent is None)
+        # A nameless section inside another container is a chapter of it, and a nameless box of mere text a paragraph.
+        if self.step == "section":
+            return self.parent.parent is None
+        return self.tag in _CONTAINER_TAGS and (self.has_blocks or self.step not in ("div", "td"))
 
 
 @dataclass(slots=True)
@@ -129,8 +166,8 @@ class _Reader:
             if text := " ".join("".join(self.pieces).split()):
                 link_chars = min(self.link_chars, len(text))
                 self.page.blocks.append((text, link_chars, self.current))
-                self.current.chars += len(text)
-                self.current.link_chars += link_chars
+                self.current.own_chars += len(text)
+                self.current.own_link_chars += link_chars
             self.pieces, self.link_chars = [], 0
 
     def start(self, tag: str, source: str) -> None:
@@ -167,53 +204,86 @@ class _Reader:
                 return
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
-        in_story = self.open_tags["article"] > 0
-        element = Element(tag, tag, self.current, holds_story=tag == "main", links=int(tag == "a"))
-        marks = {tag} & _FURNITURE_TAGS
+        words = _FURNITURE_WORDS_IN_STORY if self.open_tags["article"] else _FURNITURE_WORDS
+        is_story_header = tag == "header" and tag not in words
+        element = Element(tag, tag, self.current, Mark.NONE if is_story_header else _TAG_MARKS.get(tag, Mark.NONE))
         if attributes.keys() - {"href"}:
-            names = {name for name in attributes.get("class", "").split() if not _STATE_CLASS.fullmatch(name.lower())}
-            identity = f"#{attributes['id']}" if attributes.get("id") else ""
-            step = ".".join([tag, *sorted(names, key=str.lower)]) + identity
-            element.step = _SERIAL_NUMBER.sub(r"\1*", step.lower())
-            marks |= _furniture_words(f"{step} {attributes.get('role', '')}")
-            if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "").lower()):
-                marks.add("hidden")
-            element.may_be_wrapper = tag == "div" and marks <= _LAYOUT_WORDS
-        element.holds_headline = tag == "h1"
-        # The header of an article holds its headline; that of the page does not.
-        element.is_furniture = bool(marks - {"header"} if in_story else marks)
-        element.holds_story |= tag == "h1" and (in_story or self.open_tags["form"] > self.open_tags["header"])
-        if element.is_furniture and tag not in _BLOCK_TAGS and "-" not in tag and self.hiding is None:
+            self._read_names(element, attributes, words)
+        if element.mark and tag not in _BLOCK_TAGS and "-" not in tag and self.hiding is None:
             self.hiding = element
+        self.current.has_blocks |= tag in _BLOCK_TAGS
         self.page.elements.append(element)
         self.open_tags[tag] += 1
         self.current = element
 
+    def _read_names(self, element: Element, attributes: dict[str, str], words: frozenset[str]) -> None:
+        """The id of a heading is an anchor made from its text. So is that of a section, unless it names furniture."""
+        names = {name for name in attributes.get("class", "").split() if not _STATE_CLASS.fullmatch(name.lower())}
+        identity = attributes.get("id", "")
+        in_heading = element.tag in HEADING_RANKS or self.current.tag in HEADING_RANKS
+        if in_heading or element.tag == "section" and _mark_of(identity, words) < Mark.NAMED:
+            identity = ""
+        step = ".".join([element.tag, *sorted(names, key=str.lower)]) + (identity and f"#{identity}")
+        element.step = _SERIAL_NUMBER.sub(r"\1*", step.lower())
+        marks = (_mark_of(name, words) for name in (*names, identity, attributes.get("role", "")))
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "").lower())
+        element.mark = Mark.BARRED if is_hidden else max(element.mark, *marks)
+
 
-def _furniture_words(names: str) -> frozenset[str]:
-    """Those in names such as "cookie-banner", "cookieBanner" and "NavBar"."""
-    words = re.findall("[a-z]+", names.lower()) + [word.lower() for word in _CAMEL_CASE_WORD.findall(names)]
-    return _FURNITURE_WORDS.intersection(words)
+def _mark_of(name: str, furniture_words: frozenset[str]) -> Mark:
+    """Of a name such as "cookie-banner", "cookieBanner" or "NavBar"."""
+    words = {word.lower() for word in _CAMEL_CASE_WORD.findall(name)}
+    if name.lower() in furniture_words:
+        return Mark.NAMED
+    if not words & furniture_words:
+        return Mark.NONE
+    return Mark.HINTED if words - furniture_words - _PLACE_WORDS else Mark.NAMED
 
 
 def _settle_furniture(elements: list[Element]) -> None:
-    """Lists of links are furniture too, as is all inside furniture; what wraps the story is not, whatever its name.
+    """Marked elements and lists of links are furniture, as is all inside them; what wraps the story is not."""
+    _add_up(elements)
+    story, wrappers = _likeliest_story(elements), set()
+    while story is not None:
+        wrappers.add(story)
+        story = story.parent
+    if any(wrapper.is_furniture for wrapper in wrappers):
+        _add_up(elements, wrappers)
+    for element in elements[1:]:
+        element.is_furniture |= element.parent.is_furniture
 
-    Where no tag says which is the story, a wrapper is known by holding a headline and most of the page's plain text.
-    """
-    plain_chars = sum(element.chars - element.link_chars for element in elements)
-    is_story_tagged = any(element.holds_story or element.tag == "article" for element in elements)
+
+def _add_up(elements: list[Element], wrappers: Container[Element] = ()) -> None:
+    for element in elements:
+        element.chars, element.link_chars = element.own_chars, element.own_link_chars
+        element.links, element.rank = int(element.tag == "a"), HEADING_RANKS.get(element.tag, NO_HEADING)
     for element in reversed(elements[1:]):
-        parent = element.parent
-        if element.is_furniture and element.may_be_wrapper and element.holds_headline and not is_story_tagged:
-            element.is_furniture = 2 * (element.chars - element.link_chars) <= plain_chars
         is_menu = element.links >= _MENU_LINKS and element.link_chars > _MENU_LINK_SHARE * element.chars
-        element.is_furniture = (element.is_furniture or is_menu) and not element.holds_story
-        parent.holds_story |= element.holds_story and parent.tag not in ("aside", "footer")
+        element.is_furniture = (element.mark > 0 or is_menu) and element not in wrappers
         if not element.is_furniture:
-            parent.holds_headline |= element.holds_headline
+            parent = element.parent
             parent.links += element.links
             parent.link_chars += element.link_chars
             parent.chars += element.chars
-    for element in elements[1:]:
-        element.is_furniture |= element.parent.is_furniture
+            parent.rank = min(parent.rank, element.rank)
+
+
+def _likeliest_story(elements: list[Element]) -> Element:
+    """The element with the best claim to hold the story: much plain text, a story's tag, a headline and few marks.
+
+    Size counts by its root, so that a long thread of comments does not outweigh the rest. Each grade of a mark takes
+    one sign against it: the tag, the headline, or more text than the page has outside all marks.
+    """
+    unmarked_chars = elements[0].chars - elements[0].link_chars
+    is_story_tagged = any(element.tag in _STORY_TAGS for element in elements)
+    claims, ways = {}, {None: (1.0, Mark.NONE, False)}
+    for element in elements:
+        left, plainest, in_story = ways[element.parent]
+        is_tagged, own = element.tag in _STORY_TAGS, element.chars - element.link_chars
+        left, plainest, in_story = left * _CLAIM_LEFT[element.mark], max(plainest, element.mark), in_story or is_tagged
+        ways[element] = left, plainest, in_story
+        if element.is_container:
+            signs = is_tagged + (element.rank <= 2)
+            has_most = own > unmarked_chars and (in_story or not is_story_tagged)
+            claims[element] = (signs + has_most >= plainest) * left * own**0.5 * 2**signs
+    return max(claims, key=claims.get)
