@@ -41,6 +41,27 @@ def test_copies_stay_together_if_a_single_text_is_as_large(spark):
     assert len(shard_sizes(rows)) == 8 and len({(row.text, row.shard) for row in rows}) == 21
 
 
+def test_large_groups_stay_whole_where_balance_allows(spark):
+    prose = Prose(2)
+    texts = [prose.text(20) for _ in range(10)] * 100 + [prose.text(20) for _ in range(2_200)]
+    rows = assign_shards(documents(spark, texts), 8).collect()
+    sizes = shard_sizes(rows)
+    assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.01)
+    assert len({(row.text, row.shard) for row in rows}) == len(set(texts))
+
+
+def test_shards_are_those_of_one_sort_cut_at_even_shares(spark):
+    prose = Prose(3)
+    docs = documents(spark, [prose.text(prose.random.randint(5, 40)) for _ in range(4_000)])
+    rows = assign_shards(docs, 8).selectExpr("*", "xxhash64(text) AS key").collect()
+    rows.sort(key=lambda row: row.key % 2**64)
+    total, passed = sum(len(row.text) + 1 for row in rows), 0
+    for row in rows:
+        assert abs((passed + len(row.text) / 2) * 8 / total - row.shard - 0.5) <= 0.51
+        passed += len(row.text) + 1
+    assert [row.shard for row in rows] == sorted(row.shard for row in rows) and len(shard_sizes(rows)) == 8
+
+
 def test_rows_that_nothing_tells_apart_are_still_divided(spark):
     rows = assign_shards(table(spark, [(None, "same")] * 800, DOCUMENTS), 4).collect()
     assert shard_sizes(rows) == pytest.approx([1_000] * 4, rel=0.01)

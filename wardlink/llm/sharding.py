@@ -2,8 +2,9 @@
 
 Records are ordered by a hash of their text, which mixes sources and puts copies side by side. A sample drawn
 in proportion to size gives splitters at its quantiles. The ranges between them are measured exactly, and those
-that are overfull are sampled and divided again. Consecutive ranges then make up the shards; a task sorts one
-range, never a whole shard. Only samples and one row per range are collected.
+that are overfull are sampled and divided again. The ranges of a much copied text are put into one shard if they
+fit, and consecutive ranges fill the shards up; a task sorts one range, never a whole shard. Only samples and one
+row per range are collected.
 """
 
 from collections.abc import Callable
@@ -30,8 +31,9 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.01) -> Data
     """Add `size` (UTF-8 bytes of `text`, plus 1), `shard` and `slot`, in place of any columns of these names.
 
     Slots run from 0 without gaps in each shard. A shard's bytes differ from an even share by at most
-    `tolerance` of that share, or by the largest record if that is more. Equal texts go to the same shard unless
-    together they exceed that margin or what one task should sort; then they are divided by `doc_id`.
+    `tolerance` of that share, or by the largest record if that is more; a very long text is never cut. Equal texts go
+    to the same shard. Large groups of them are placed first, largest first, and only one that would then take even
+    the emptiest shard beyond an even share is divided by `doc_id`.
 
     A null text is empty, and no rows give no rows. Rows equal in both text and id, null or not, count as one record
     and take consecutive slots, and the result does not depend on how the input is partitioned. Only if such rows
@@ -61,6 +63,7 @@ class _Ranges(NamedTuple):
     records: np.ndarray
     is_one_group: np.ndarray
     largest_row: np.ndarray
+    least_group: np.ndarray
 
     def limits(self, share: float) -> tuple[float, float]:
         """The bytes and rows that a range may have: at most `share` of all bytes, and what suits one task."""
@@ -79,13 +82,26 @@ def _group_member_size(id_column: str) -> tuple[Column, Column, Column]:
     return F.xxhash64(text_bytes()), F.xxhash64(id_column), F.octet_length(text_bytes()).cast("long") + 1
 
 
+def _place(ranges: _Ranges, shards: int) -> np.ndarray:
+    """Each range's shard. After the divided groups that fit whole, a range goes where its middle byte falls."""
+    shard, room = np.full(len(ranges.sizes), -1), np.full(shards, ranges.sizes.sum() / shards)
+    lone = np.flatnonzero(ranges.is_one_group)
+    divided = [lone[first : first + count] for first, count in zip(*equal_runs(ranges.least_group[lone])) if count > 1]
+    for group in sorted(divided, key=lambda group: -ranges.sizes[group].sum()):
+        if ranges.sizes[group].sum() <= room.max():
+            shard[group] = room.argmax()
+            room[room.argmax()] -= ranges.sizes[group].sum()
+    sizes = ranges.sizes[shard < 0]
+    shard[shard < 0] = np.searchsorted(np.cumsum(room)[:-1], bounds_of(sizes)[:-1] + sizes / 2, "right")
+    return shard
+
+
 def _assign(docs: DataFrame, id_column: str, ranges: _Ranges, shards: int) -> DataFrame:
-    """Each range goes to the shard in which its middle byte falls."""
     group, member, size = _group_member_size(id_column)
-    middles = bounds_of(ranges.sizes)[:-1] + ranges.sizes / 2
-    shard = np.minimum(middles * shards // max(ranges.sizes.sum(), 1), shards - 1)
-    rows_before = bounds_of(ranges.rows)[:-1]
-    first_slot = rows_before - rows_before[np.searchsorted(shard, shard)]
+    shard = _place(ranges, shards)
+    order, first_slot = np.argsort(shard, kind="stable"), np.empty_like(shard)
+    rows_before = bounds_of(ranges.rows[order])[:-1]
+    first_slot[order] = rows_before - rows_before[np.searchsorted(shard[order], shard[order])]
     locate = _locator(docs.sparkSession, ranges.splitters, shard=shard, first_slot=first_slot)
 
     name = spare_name(docs, "range")
@@ -130,7 +146,8 @@ def _quantile_splitters(sample: pa.Table, ranges: _Ranges) -> np.ndarray:
 
 
 def _measure(records: DataFrame, splitters: np.ndarray) -> _Ranges:
-    measures = ("sum(size)", "sum(rows)", "count(*)", "bigint(min(group) = max(group))", "max(size div rows)")
+    is_one_group = "bigint(min(group) = max(group))"
+    measures = ("sum(size)", "sum(rows)", "count(*)", is_one_group, "max(size div rows)", "min(group)")
     number = _locator(records.sparkSession, splitters)("group", "member")["number"].alias("number")
     numbers, *found = records.select("*", number).groupBy("number").agg(*map(F.expr, measures)).toArrow().columns
     columns = np.zeros((len(measures), len(splitters) + 1), np.int64)
