@@ -14,7 +14,8 @@ from pyspark.sql.types import IntegralType, StructType
 from wardlink.llm.sieve import sieved_join
 from wardlink.sources.scratch import materialize, scratch_folder, scratch_scope
 
-_WHILE_STORING = {
+# Give these to `build_session` for corpus work. No result depends on them.
+CORPUS_SETTINGS = {
     # The shuffle files behind a table can exceed the corpus, and nothing needs them once it is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of texts is held several times over, on both sides and outside the executor's heap.
@@ -28,18 +29,16 @@ def text_bytes(name: str = "text") -> Column:
 
 
 def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """`materialize`, with little disk and memory. No result depends on the settings that this changes meanwhile."""
+    """`materialize`, with little disk and memory. A session without the `CORPUS_SETTINGS` is lent them meanwhile."""
     settings = frame.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_STORING}
-    for name, value in _WHILE_STORING.items():
-        settings.set(name, value)
+    lacking = {name: own for name, value in CORPUS_SETTINGS.items() if (own := settings.get(name)) != value}
+    for name in lacking:
+        settings.set(name, CORPUS_SETTINGS[name])
     try:
         return materialize(frame, folder)
     finally:
-        for name, value in before.items():
-            # If another thread had the setting changed already, that thread restores it.
-            if value != _WHILE_STORING[name]:
-                settings.set(name, value)
+        for name, own in lacking.items():
+            settings.set(name, own)
 
 
 def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

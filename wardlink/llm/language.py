@@ -27,8 +27,6 @@ from wardlink.llm.frames import map_batches, store, store_result, text_bytes
 from wardlink.llm.markup import host_of, parse_page
 from wardlink.operators.skew import spread_join
 
-# With the number of trigram cells, this bounds the model that is collected and broadcast at 64 MB.
-MAX_LANGUAGES = 256
 _CELL_BITS = 16
 
 # The main language of countries, by address suffix.
@@ -63,13 +61,17 @@ class LanguageModel:
     log_chances: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> LanguageModel:
-        """Count all of every `text` that has a `lang`. Rows with either missing or empty teach nothing."""
+    def fit(cls, docs: DataFrame, max_languages: int = 256) -> LanguageModel:
+        """Count all of every `text` that has a `lang`. Rows with either missing or empty teach nothing.
+
+        The model is collected and broadcast, at 256 KB a language. More than `max_languages` raise an error, so that a
+        wrong label column cannot exhaust the memory; none is ever left out.
+        """
         texts = docs.select(F.col("lang").cast("string"), text_bytes().alias("text")).where("lang != ''")
-        names = texts.select("lang").distinct().orderBy("lang").limit(MAX_LANGUAGES + 1)
+        names = texts.select("lang").distinct().orderBy("lang").limit(max_languages + 1)
         languages = [name for (name,) in names.collect()]
-        if len(languages) > MAX_LANGUAGES:
-            raise ConfigurationError(f"The documents have more than {MAX_LANGUAGES} languages.")
+        if len(languages) > max_languages:
+            raise ConfigurationError(f"The documents have more than {max_languages} languages; raise max_languages.")
         cells = map_batches(texts, partial(_count_trigrams, languages=languages), "cell int, language int, n long")
         cell, language, n = (column.to_numpy() for column in cells.groupBy("cell", "language").sum("n").toArrow())
         counts = np.zeros((1 << _CELL_BITS, len(languages)))
@@ -87,8 +89,8 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     the markup declares none of the model's languages) and `host_lang`. Ties go to the first language by name.
 
     A page without text is judged by the rest, and one without a host by the prior of the whole crawl. Every row
-    is a page and votes, whatever its id. With a model of no languages all results are null. Other columns are
-    ignored, and no rows give no rows.
+    is a page and votes, whatever its id. With a model of no languages all results are null. A very long page is
+    read whole, in one task and in linear time. Other columns are ignored, and no rows give no rows.
     """
     if not model.languages:
         unknown = (F.lit(None).cast(kind).alias(name) for name, kind in map(str.split, _RESULTS.split(", ")))
