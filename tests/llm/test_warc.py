@@ -5,19 +5,21 @@ import gzip
 import hashlib
 import zlib
 from collections import Counter
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
+from tests.comparison import shuffled_rows
 from tests.llm.corpus import PAGES, Prose, by_id, table, with_clashes
-from wardlink.llm import warc
+from wardlink.llm import jobs, warc
 
 BIG = "é" * 500
 
 
 def gzip_members(folder):
-    for path in sorted(folder.glob("*.warc.gz")):
+    for path in sorted(folder.rglob("*.warc.gz")):
         data = path.read_bytes()
         while data:
             inflater = zlib.decompressobj(31)
@@ -57,6 +59,34 @@ def test_the_last_page_of_a_payload_is_its_response(spark, tmp_path, no_broadcas
         assert (b"WARC-Type: revisit" in head) == (b"identical-payload-digest" in head)
 
 
+def test_the_job_against_a_dictionary_of_payloads(spark, tmp_path):
+    prose = Prose(2)
+    bodies = [None, "", "x" * 999, "x" * 1_000, "é" * 500, *(prose.text(size) for size in range(100, 300, 10))]
+    rows = [(number, "u", prose.random.choice(bodies)) for number in prose.random.sample(range(-99, 999), 200)]
+    table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for number, _, body in sorted(rows):
+        payload, last = (body or "").encode(), max(other for other, _, own in rows if own == body)
+        kind = ("revisit", last) if len(payload) >= 1_000 and number < last else ("response", None)
+        expected.append((number, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert by_id(jobs.archived_pages(spark, str(tmp_path)), "page_id") == expected
+
+
+def test_payloads_stay_out_of_shuffles_and_files_are_bounded(spark, tmp_path, no_broadcast, written, monkeypatch):
+    prose = Prose(3)
+    bodies = [prose.text(200) for _ in range(600)]
+    captures = warc.capture_pages(table(spark, [(n, "u", body) for n, body in enumerate(bodies + bodies[:300])], PAGES))
+    captures.write.parquet(str(tmp_path / "captures"))
+    # The intermediate tables must outlast the call for its last plan to be run again.
+    monkeypatch.setattr(warc, "scratch_scope", nullcontext)
+    warc.write_archives(spark.read.parquet(str(tmp_path / "captures")), str(tmp_path / "w"), file_bytes=20_000)
+    # Each of two sieves lets up to one row in 64 through by chance.
+    assert shuffled_rows(written[-1], "payload") < 2 * 900 / 64
+    sizes = [path.stat().st_size for path in (tmp_path / "w").rglob("*.warc.gz")]
+    assert len(sizes) > 20 and max(sizes) < 22_000
+    assert Counter(b"WARC-Type: revisit" in member for member in gzip_members(tmp_path / "w")) == {0: 600, 1: 300}
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [(None, None, BIG), *[(1, "a b\r\nc: d", BIG)] * 2, (2, "", None), (3, "u", "x" * (17 << 20))]
     found = write_and_read(spark, rows, tmp_path / "w")

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.operators.skew import fits_broadcast
+from wardlink.sources.scratch import materialize
 
 # A sieve has at most this many bits, 32 MB, however many hashes it holds; it only grows coarser.
 MAX_BITS = 1 << 28
@@ -33,11 +34,29 @@ def sieved_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     (key,) = keys.columns
     if fits_broadcast(keys):
         return rows.join(keys, key, how)
-    sieve = Sieve(keys.select(F.xxhash64(key)), bits_per_hash=64)
+    passes = _passes(keys)
+    joined = rows.where(passes).join(keys, key, how)
+    return joined if how == "left_semi" else joined.unionByName(rows.where(~passes))
+
+
+def sieved_difference(rows: DataFrame, unwanted: DataFrame, all_keys: DataFrame) -> DataFrame:
+    """A 'left_anti' `sieved_join` that does not shuffle the unwanted rows either, given the keys of all rows.
+
+    The few keys that pass the sieve by chance are found among those, and a second sieve fetches their rows.
+    """
+    (key,) = unwanted.columns
+    if fits_broadcast(unwanted):
+        return rows.join(unwanted, key, "left_anti")
+    passes = _passes(unwanted)
+    mistaken = materialize(all_keys.where(passes).join(unwanted, key, "left_anti"))
+    return rows.where(~passes).unionByName(sieved_join(rows, mistaken, "left_semi"))
+
+
+def _passes(keys: DataFrame) -> Column:
+    sieve = Sieve(keys.select(F.xxhash64(*keys.columns)), bits_per_hash=64)
 
     @F.arrow_udf("boolean")
     def passes(hashes: pa.Array) -> pa.Array:
         return pa.array(sieve.passes(hashes.to_numpy()))
 
-    joined = rows.where(passes(F.xxhash64(key))).join(keys, key, how)
-    return joined if how == "left_semi" else joined.unionByName(rows.where(~passes(F.xxhash64(key))))
+    return passes(F.xxhash64(*keys.columns))

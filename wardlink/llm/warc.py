@@ -11,13 +11,15 @@ import logging
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.concurrency import map_concurrently
-from wardlink.llm.frames import KeyedRows, map_batches, store, text_bytes
+from wardlink.llm.frames import KeyedRows, map_batches, map_partitions, store, text_bytes
+from wardlink.llm.sieve import sieved_difference
 from wardlink.llm.warc_format import FIELDS, decode_records, encode_record
 from wardlink.operators.skew import spread_join
 from wardlink.sources import storage
@@ -39,16 +41,18 @@ def capture_pages(pages: DataFrame, captured: datetime | None = None) -> DataFra
     return pages.select("page_id", "url", *constants, text_bytes("html").alias("payload"))
 
 
-def write_archives(captures: DataFrame, folder: str, min_bytes: int = 1_000, records_per_file: int = 10_000) -> None:
+def write_archives(captures: DataFrame, folder: str, min_bytes: int = 1_000, file_bytes: int = 64 << 20) -> None:
     """Write one record per capture, with fresh headers, into `.warc.gz` files in a folder that does not exist yet.
 
     Of the captures with one payload of at least `min_bytes`, that with the largest `page_id` is a `response` and the
     others are revisits of it; a smaller payload would save less than a revisit costs. Each record is its own gzip
-    member. Files go through Spark's commit protocol, so a task that runs twice leaves no second copy.
+    member, and a file holds at most `file_bytes` and one record more. Files go through Spark's commit protocol, so a
+    task that runs twice leaves no second copy. A payload is written by the task that reads it; only headers move.
 
     Every row gets a record, whatever its id; null ids rank lowest, and of equal ones any is the original. A null
     payload is empty, a null address becomes `NO_URL`, a null date the present, and spaces and control characters in
-    headers are percent-encoded. Other columns are ignored, and no rows give a folder without records.
+    headers are percent-encoded. A very long payload is one record like any other, and takes a few times its size in
+    memory. Other columns are ignored, and no rows give a folder without records.
     """
     spark = captures.sparkSession
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -57,21 +61,19 @@ def write_archives(captures: DataFrame, folder: str, min_bytes: int = 1_000, rec
     with scratch_scope():
         rows = KeyedRows.of(captures.select("page_id", *columns), "page_id")
         record_id = _record_id(F.concat_ws(" ", F.lit(storage.qualified(spark, folder)), rows.key))
-
-        def headers(original: Column) -> dict[str, Column]:
-            return {
-                "record_type": F.when(original.isNull(), "response").otherwise("revisit"),
-                "record_id": record_id,
-                "payload_digest": F.sha1("payload"),
-                "payload": F.when(original.isNull(), F.col("payload")).otherwise(F.lit(b"")),
-                **{name: original[name] for name in ("original_id", "original_url", "original_date")},
-            }
-
-        members = map_batches(rows.attach(_revisits(rows, record_id, min_bytes), headers), _encode, "member binary")
+        own = {"record_id": record_id, "payload_digest": F.sha1("payload"), "size": F.octet_length("payload")}
+        records = rows.select(**{name: F.col(name) for name in ("page_id", *filled)}, **own)
+        headers = store(records.drop("payload"))
+        revisits = _revisits(headers.where(f"size >= {min_bytes}"))
+        responses = sieved_difference(records, store(revisits.select("row")), headers.select("row"))
+        records = responses.withColumn("record_type", F.lit("response")).unionByName(
+            revisits.withColumns({"record_type": F.lit("revisit"), "payload": F.lit(b"")}), allowMissingColumns=True
+        )
+        members = map_partitions(records, partial(_encode, file_bytes=file_bytes), "segment int, member binary")
         # The text writer passes any bytes through, and its separator supplies the zero that `_encode` left off.
-        writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+        writer = members.withColumn("member", F.col("member").cast("string")).write.partitionBy("segment")
         writer.text(folder, compression="none", lineSep="\0")
-    parts = storage.glob(spark, storage.join(storage.literal(folder), "part-*.txt"))
+    parts = storage.glob(spark, storage.join(storage.literal(folder), "segment=*", "part-*.txt"))
     map_concurrently(spark, lambda part: storage.rename(spark, part, f"{part.removesuffix('.txt')}.warc.gz"), parts)
 
 
@@ -125,23 +127,29 @@ def _record_id(name: Column) -> Column:
     return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _revisits(rows: KeyedRows, record_id: Column, min_bytes: int) -> DataFrame:
-    """Each `row` that is a revisit, with the id, address and date of its original."""
-    own = {"original_id": record_id, "original_url": F.col("url"), "original_date": F.col("date")}
-    digest = F.when(F.octet_length("payload") >= min_bytes, F.unhex(F.sha1("payload")))
-    headers = store(rows.select(digest=digest, page_id=F.col("page_id"), **own)).where("digest IS NOT NULL")
-    original = F.max(F.struct("page_id", "row", *own)).alias("original")
-    originals = store(headers.groupBy("digest").agg(original, F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = spread_join(headers.select("digest", "row"), originals, ["digest"], where="row != original.row")
-    return store(revisits.select("row", *(f"original.{name}" for name in own)))
+def _revisits(headers: DataFrame) -> DataFrame:
+    """The headers of the revisits, each with the id, address and date of its original."""
+    named = {"original_id": "record_id", "original_url": "url", "original_date": "date"}
+    original = F.max(F.struct("page_id", "row", *(F.col(own).alias(name) for name, own in named.items())))
+    originals = headers.groupBy("payload_digest").agg(original.alias("original"), F.count("*").alias("n"))
+    originals = store(originals.where("n > 1").drop("n"))
+    revisits = spread_join(headers, originals, ["payload_digest"], where="row != original.row")
+    return store(revisits.select(*headers.columns, *(f"original.{name}" for name in named)))
 
 
-def _encode(batch: pa.RecordBatch) -> Iterator[list]:
-    """Gzip members less their last byte. That is zero below 16 MB; a larger one is followed by an empty member."""
-    step = max(1, batch.num_rows * _BATCH_BYTES // batch.nbytes)
-    for first in range(0, batch.num_rows, step):
-        members = map(encode_record, batch[first : first + step].to_pylist())
-        yield [[(member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1] for member in members]]
+def _encode(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[list]:
+    """The number of each record's file within the task, and its gzip member less the last byte.
+
+    That byte is zero below 16 MB; a larger member is followed by an empty one.
+    """
+    written = 0
+    for batch in batches:
+        step = max(1, batch.num_rows * _BATCH_BYTES // batch.nbytes)
+        for first in range(0, batch.num_rows, step):
+            members = map(encode_record, batch[first : first + step].to_pylist())
+            members = [member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members]
+            *starts, written = accumulate(map(len, members), initial=written)
+            yield [[start // file_bytes for start in starts], [member[:-1] for member in members]]
 
 
 def _decode(files: pa.RecordBatch, skip_damaged: bool) -> Iterator[list]:
