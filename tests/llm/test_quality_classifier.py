@@ -1,6 +1,8 @@
 """Learning quality from trusted and unlabelled documents alone."""
 
 import logging
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 from tests.llm.corpus import DOCUMENTS, Prose, by_id, documents, keeps_clashes, table, with_clashes
 from wardlink.llm import quality_classifier
 from wardlink.llm.arrays import text_blocks
+from wardlink.llm.familiarity import familiarity_levels, level_shares
 from wardlink.llm.quality_classifier import QualityModel, text_features
 
 
@@ -19,6 +22,40 @@ def web_text(seed, good, bad):
     return [prose.text(100) for _ in range(good)] + [spoilers[n % 3](prose.text(100)) for n in range(bad)]
 
 
+def features_of(texts, levels):
+    return np.vstack([text_features(block, levels) for _, block in text_blocks(pa.array(texts))]).astype(float)
+
+
+def test_random_letters_are_told_from_prose_and_the_fit_is_the_least_risk(spark):
+    prose = Prose(4)
+
+    def scrambled():
+        """Deliberately corrupted: the words' lengths stay, and every letter is drawn anew."""
+        return re.sub("[a-z]", lambda _: prose.random.choice(string.ascii_lowercase), prose.text(100))
+
+    texts = [prose.text(100) for _ in range(700)] + [scrambled() for _ in range(200)]
+    model = QualityModel.fit(documents(spark, texts), spark.range(250).toDF("doc_id"))
+    unseen = [prose.text(100) for _ in range(50)] + [scrambled() for _ in range(50)]
+    scores = [row.score for row in by_id(model.score(documents(spark, unseen + texts[700:])))]
+    assert min(scores[:50]) > 0.5 and max(scores[50:]) < 0.3
+
+    def risk(weights):
+        as_good, as_bad = np.logaddexp(0, -features @ weights), np.logaddexp(0, features @ weights)
+        on_bad = max(as_bad.mean() - model.low_prior * as_bad[:250].mean(), 0)
+        return model.low_prior * as_good[:250].mean() + on_bad + 0.01 / 250**0.5 * weights @ weights / 2
+
+    features = features_of(texts, model.levels)
+    nudges = np.random.default_rng(0).normal(0, 0.05, (300, len(model.weights)))
+    assert risk(model.weights) <= min(risk(model.weights + nudge) for nudge in nudges) + 1e-4
+
+
+def test_a_text_is_not_familiar_from_itself_nor_from_its_neighbours_in_a_batch(spark):
+    texts = ["one of a kind", "", "ab", "and more of it"]
+    levels = familiarity_levels(documents(spark, texts[:1] * 9))
+    assert levels.max() == 2 and list(level_shares(next(text_blocks(pa.array(texts)))[1], levels)[0, ::16]) == [1] * 3
+    assert (features_of(texts, levels) == np.vstack([features_of([text], levels) for text in texts])).all()
+
+
 def test_prior_and_unseen_documents(spark):
     model = QualityModel.fit(documents(spark, web_text(1, 700, 300)), spark.range(250).toDF("doc_id"))
     assert model.prior == pytest.approx(0.7, abs=0.05)
@@ -28,8 +65,8 @@ def test_prior_and_unseen_documents(spark):
 
 @pytest.mark.parametrize("prior", [0.4, 0.95])
 def test_newton_steps_reach_the_least_non_negative_risk(monkeypatch, prior):
-    blocks = text_blocks(pa.array(web_text(3, 70, 30)))
-    features = np.vstack([text_features(block) for _, block in blocks]).astype(float)
+    # Without counts, the 48 features of familiarity are constants.
+    features = np.delete(features_of(web_text(3, 70, 30), np.zeros((3, 1 << 19), np.uint8)), slice(1, 49), axis=1)
     is_trusted, ridge = np.arange(100) < 30, 1e-3
     monkeypatch.setattr(quality_classifier, "_sum_over_rows", lambda _, add_up, size: add_up(features, is_trusted))
 

@@ -16,7 +16,6 @@ import logging
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlink.llm.arrays import TextBlock, owners, salted, text_blocks
+from wardlink.llm.familiarity import familiarity_levels, level_shares
 from wardlink.llm.frames import map_partitions, store, text_bytes
+from wardlink.llm.sieve import sieved_join
 from wardlink.llm.text_stats import block_counts
 from wardlink.sources.scratch import scratch_scope
 
@@ -45,51 +46,63 @@ _TOLERANCE = 1e-5
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model over the `text_features`, and the estimated share of good documents."""
+    """A logistic model over the `text_features`.
 
+    `prior` is the estimated share of good documents. The fit used `low_prior`, which is less by about its error.
+    """
+
+    levels: np.ndarray
     weights: np.ndarray
     prior: float
+    low_prior: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, trusted: DataFrame, ridge: float = 0.005, max_passes: int = 40) -> QualityModel:
+    def fit(cls, docs: DataFrame, trusted: DataFrame, ridge: float = 0.01, max_passes: int = 40) -> QualityModel:
         """Learn from all `docs` (`doc_id`, `text`), of which those with a `doc_id` in `trusted` are known to be good.
 
         The trusted should be a fair sample of the good. The penalty on squared weights is `ridge` over the root
         of their number, which is how the noise in the estimated risk shrinks.
 
-        A null text is empty, a null id is not trusted, and repeated rows of `docs` count each time. Without a
-        trusted document every score is 0.5. A fit that needs over `max_passes` stops with a warning.
+        A null text is empty, a null id is not trusted, and repeated rows of `docs` count each time. Without a trusted
+        document, as in an empty table, every score is 0.5. A fit that needs over `max_passes` stops with a warning.
         """
-        marks = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
-        described = docs.select("doc_id", _packed_features(text_bytes()).alias("features"))
-        described = described.join(marks, "doc_id", "left").selectExpr("features", "is_trusted IS TRUE AS is_trusted")
-        weights = np.zeros(text_features(TextBlock(b"", np.zeros(2, np.int64))).shape[1])
+        texts = docs.select("doc_id", text_bytes().alias("text"))
         with scratch_scope():
-            rows = store(described)
-            total, known = rows.selectExpr("count(*)", "count_if(is_trusted)").first()
-            if not known:
-                return cls(weights, 0.5)
-            minimise = partial(_minimise_risk, rows, (known, total), ridge / known**0.5, max_passes)
-            # Any prior below the true one ranks documents rightly, and the ranking then reveals the prior.
-            weights = minimise(_RANKING_PRIOR, weights)
-            prior = _estimate_prior(rows, weights)
-            logger.info("An estimated %.1f%% of %d documents are good.", 100 * prior, total)
-            return cls(minimise(prior, weights), prior)
+            marks = store(trusted.select(F.col("doc_id").cast(texts.schema[0].dataType)).distinct())
+            levels = familiarity_levels(sieved_join(texts, marks, "left_semi"))
+            half = F.pmod(F.xxhash64("text"), 2).alias("half")
+            described = texts.select("doc_id", half, _packed_features(F.col("text"), levels).alias("features"))
+            marked = described.join(marks.withColumn("mark", F.lit(True)), "doc_id", "left")
+            rows = store(marked.selectExpr("features", "half", "mark IS TRUE AS is_trusted"))
+            counts = _counts(rows)
+            weights = np.zeros(text_features(TextBlock(b"", np.zeros(2, np.int64)), levels).shape[1])
+            if not counts[0]:
+                return cls(levels, weights, 0.5, 0.5)
+            prior, weights = _estimate_prior(rows, ridge, max_passes, weights)
+            # A prior a little too high ends the push on bad documents early, whereas one too low does next to no harm.
+            low_prior = prior * (1 - (counts[0] + 1) ** -0.5)
+            logger.info("An estimated %.1f%% of %d documents are good.", 100 * prior, counts[1])
+            weights = _minimise_risk(rows, counts, ridge / counts[0] ** 0.5, max_passes, low_prior, weights)
+            return cls(levels, weights, prior, low_prior)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `score`, the chance from 0 to 1 that `text` is good, in place of any such column; null is empty."""
-        weights = self.weights
+        """Add `score`, the chance from 0 to 1 that `text` is good, in place of any such column.
+
+        Null is empty, and equal texts get equal scores. A very long text is scored whole, in one task and in some tens
+        of times its size of memory. No rows give no rows.
+        """
+        levels, weights = self.levels, self.weights
 
         @F.arrow_udf("double")
         def chance(texts: pa.Array) -> pa.Array:
-            margins = [(text_features(block) * weights).sum(axis=1) for _, block in text_blocks(texts)]
+            margins = [(text_features(block, levels) * weights).sum(axis=1) for _, block in text_blocks(texts)]
             return pa.array(_sigmoid(np.concatenate(margins)))
 
         return docs.withColumn("score", chance(text_bytes()))
 
 
-def text_features(block: TextBlock) -> np.ndarray:
-    """Per text a constant and the roots of its shares of character groups, word lengths and kinds of repetition."""
+def text_features(block: TextBlock, levels: np.ndarray) -> np.ndarray:
+    """Per text a constant, and the roots of its shares of n-grams by familiarity, characters, lengths and repeats."""
     sizes, words, counts = np.diff(block.bounds), block.words(), block_counts(block)
     groups, bounds = np.frombuffer(block.data.translate(_GROUP_OF_BYTE), np.uint8), block.bounds.tolist()
     characters = np.array(
@@ -102,6 +115,7 @@ def text_features(block: TextBlock) -> np.ndarray:
     lines = characters[:, 1 + _CHARACTER_GROUPS.index("\n")] + 1
     shares = [
         np.ones(block.size),
+        level_shares(block, levels),
         np.column_stack([characters, counts["n_symbols"]]) / np.maximum(sizes, 1)[:, None],
         per_word / np.maximum(words.counts, 1)[:, None],
         counts["n_dup_lines"] / lines,
@@ -110,10 +124,11 @@ def text_features(block: TextBlock) -> np.ndarray:
     return np.sqrt(np.column_stack(shares)).astype(np.float32)
 
 
-def _packed_features(text: Column) -> Column:
+def _packed_features(text: Column, levels: np.ndarray) -> Column:
     @F.arrow_udf("binary")
     def describe(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for _, block in text_blocks(texts) for row in text_features(block)], pa.binary())
+        rows = (row for _, block in text_blocks(texts) for row in text_features(block, levels))
+        return pa.array([row.tobytes() for row in rows], pa.binary())
 
     return describe(text)
 
@@ -136,21 +151,33 @@ def _sum_over_rows(rows: DataFrame, summarise: Callable[..., np.ndarray], size:
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
 
 
-def _estimate_prior(rows: DataFrame, weights: np.ndarray) -> float:
-    """The best-bin estimate of Garg et al. (2021).
+def _estimate_prior(rows: DataFrame, ridge: float, max_passes: int, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The best-bin estimate of Garg et al. (2021), and the last weights that were used for it.
 
     Above a score that only good documents reach, the share of all documents is the prior times the share of the
     trusted. The score is chosen at which an upper confidence bound of that ratio is least.
+
+    Any prior below the true one ranks documents rightly. Each half of the rows is ranked by a fit on the other, since
+    a model favours the trusted rows that it has seen.
     """
 
     def histograms(features: np.ndarray, is_trusted: np.ndarray) -> np.ndarray:
         bins = (_sigmoid(-features @ weights) * (_SCORE_BINS - 1)).astype(int)
         return np.concatenate([np.bincount(own, minlength=_SCORE_BINS) for own in (bins[is_trusted], bins)])
 
-    trusted, everything = _sum_over_rows(rows, histograms, 2 * _SCORE_BINS).reshape(2, -1).cumsum(axis=1)
+    halves, tallies = [rows.where(f"half = {half}") for half in (0, 1)], 0
+    for fitted, ranked in (halves, halves[::-1]):
+        if (counts := _counts(fitted))[0]:
+            weights = _minimise_risk(fitted, counts, ridge / counts[0] ** 0.5, max_passes, _RANKING_PRIOR, weights)
+        tallies += _sum_over_rows(ranked, histograms, 2 * _SCORE_BINS)
+    trusted, everything = tallies.reshape(2, -1).cumsum(axis=1)
     doubt = sum(np.sqrt(np.log(4 / _PRIOR_ERROR_CHANCE) / (2 * above[-1])) for above in (trusted, everything))
     trusted, everything = (above[trusted > 0] / above[-1] for above in (trusted, everything))
-    return min(float((everything / trusted)[np.argmin((everything + doubt) / trusted)]), 1.0)
+    return min(float((everything / trusted)[np.argmin((everything + doubt) / trusted)]), 1.0), weights
+
+
+def _counts(rows: DataFrame) -> tuple[int, int]:
+    return tuple(rows.selectExpr("count_if(is_trusted)", "count(*)").first())
 
 
 class _Quadratic(NamedTuple):
