@@ -95,6 +95,12 @@ def test_each_language_has_its_own_band_with_two_edges(spark):
     assert [row.base_failed for row in rows[:4]] == [False, False, True, True]
     assert rows[0].log_perplexity > rows[0].band_high > rows[1].band_low > rows[1].log_perplexity
     assert len({(row.band_low, row.band_high) for row in rows}) == 2
+    for own in ([row for row in rows if row.lang == lang and not row.base_failed] for lang in ("en", "de")):
+        ranked = sorted(row.log_perplexity for row in own)
+        low, median, high = (ranked[math.ceil(len(ranked) * quarter / 4) - 1] for quarter in (1, 2, 3))
+        spread = max((high - low) / 1.349, 0.02 * median)
+        band = median - 6 * spread, median + 5 * spread
+        assert (own[0].band_low, own[0].band_high) == pytest.approx(band, rel=0.01)
 
 
 @pytest.mark.parametrize("edits", [0, 4])
@@ -112,6 +118,25 @@ def test_copies_in_a_third_of_the_rows_change_no_verdict_in_a_large_or_a_small_l
     assert not any(row.base_failed for row in rows)
 
 
+def test_a_passage_in_a_third_of_the_texts_changes_no_verdict(spark, no_broadcast):
+    prose = Prose(12)
+    # Deliberately corrupted text, made up for the test.
+    junk = [" ".join(word + prose.random.choice("#*$%&") for word in prose.words(100)) for _ in range(6)]
+    texts, passage = junk + [prose.text(100) for _ in range(240)], prose.text(70)
+    placed = [(f"{passage}\n{text}", f"{text} {passage}", *[text] * 4)[n % 6] for n, text in enumerate(texts)]
+    before, after = (by_id(judge_quality(documents(spark, own), QualityRules(order=3))) for own in (texts, placed))
+    assert [row.kept for row in after] == [row.kept for row in before] == [False] * 6 + [True] * 240
+    assert [row[-3:] for row in after] == [pytest.approx(row[-3:]) for row in before]
+
+
+def test_rare_n_grams_travel_packed(spark, written):
+    texts = documents(spark, [Prose(seed).text(200) for seed in range(30)]).withColumnRenamed("doc_id", "row")
+    model = KneserNeyModel.fit(texts, order=3, common_grams=0)
+    written.clear()
+    assert model.log_probabilities(texts).count() == 30
+    assert [frame.count() for frame in written] == [30 + texts.rdd.getNumPartitions()]
+
+
 def test_texts_that_fail_the_base_rules_do_not_move_the_band(spark):
     prose = Prose(11)
     model = KneserNeyModel.fit(documents(spark, [prose.text(10_000)]).select("lang", "text"), order=2)

@@ -6,7 +6,8 @@ a context has at most 256 continuations, and an n-gram at most 256 extensions. N
 A model is stored as sorted arrays of hashes with one weight each, such that the log probability of a byte is
 a plain sum: over all orders, the back-off weight of its context and the gain of its n-gram, where present.
 The commonest n-grams make up nearly all of any text. Their sums are worked out beforehand and go to the texts;
-only the other n-grams travel to the model, which may therefore be of any size.
+any other n-gram starts from the sum of its longest common ending, and asks the model for the few weights beyond.
+Those requests travel packed, one row per block of texts and shard, so the model may be of any size.
 """
 
 from __future__ import annotations
@@ -35,10 +36,11 @@ MAX_COMMON_GRAMS = 8_000_000
 _START, _END = b"\xfe", b"\xff"
 _UNIFORM = 1 / 256
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# The kind of entry that holds the whole sum for an n-gram.
-_SUM = 0
+_REQUEST = np.dtype([("hash", "<u8"), ("row", "<i8"), ("uses", "<u4")])
+_ANSWER = np.dtype([("row", "<i8"), ("weight", "<f8")])
 
 _SHARD_ENTRIES = 1 << 18
+_QUEUE_BYTES = 64 << 20
 _BLOCK_BYTES = 1 << 20
 _GRAMS_IN_TASK = 1 << 19
 # An n-gram and the number of its text within a block are sorted as one 64-bit number.
@@ -71,8 +73,8 @@ class KneserNeyModel:
             raise ValueError(f"order must be from 1 to {MAX_ORDER}, and common_grams at most {MAX_COMMON_GRAMS}.")
 
         def both_tables() -> DataFrame:
-            entries, longest = _estimate(texts, order, min_count)
-            common = _sorted_shards(_commonest(longest, common_grams)).withColumn("is_common", F.lit(True))
+            entries, grams = _estimate(texts, order, min_count)
+            common = _sorted_shards(_commonest(grams, common_grams)).withColumn("is_common", F.lit(True))
             return common.union(_sorted_shards(entries.where("weight != 0")).withColumn("is_common", F.lit(False)))
 
         tables = store_result(texts.sparkSession, both_tables)
@@ -83,14 +85,13 @@ class KneserNeyModel:
 
         In a language that the model lacks, every byte is equally likely.
         """
-        score = partial(_score_texts, common=self._broadcast_common(), order=self.order)
-        parts = store(map_batches(texts, score, "row long, salt long, gram long, n long, weight double"))
-        rare = parts.where("weight IS NULL").drop("weight")
-        if not rare.isEmpty():
-            weighed = spread_join(rare, self._sums(rare.select("salt", "gram").distinct()), ["salt", "gram"], "left")
-            weighed = weighed.withColumn("weight", F.expr("n * coalesce(weight, 0)"))
-            parts = parts.where("weight IS NOT NULL").unionByName(weighed)
-        return parts.groupBy("row").agg(F.expr(f"sum(weight) + sum(n) * ln({_UNIFORM}D) AS log_probability"))
+        n_shards = self.shards.select(F.max("n_shards")).first()[0] or 1
+        score = partial(_score_texts, common=self._broadcast_common(), order=self.order, n_shards=n_shards)
+        parts = store(map_batches(texts, score, "row long, weight double, shard long, requests binary"))
+        sums, requests = parts.where("shard IS NULL").select("row", "weight"), parts.where("shard IS NOT NULL")
+        if not requests.isEmpty():
+            sums = sums.union(self._answers(requests.selectExpr("row AS block", "shard", "requests"), n_shards))
+        return sums.groupBy("row").agg(F.sum("weight").alias("log_probability"))
 
     def _broadcast_common(self) -> Broadcast:
         """Shards hold consecutive ranges of hashes, so in order they form one sorted array."""
@@ -98,20 +99,19 @@ class KneserNeyModel:
         arrays = _arrays(*(b"".join(shard[name] for shard in shards) for name in ("hashes", "weights")))
         return self.common.sparkSession.sparkContext.broadcast(arrays)
 
-    def _sums(self, grams: DataFrame) -> DataFrame:
-        """The sum of weights for each n-gram. Many need the same short context, so each hash is looked up once."""
-        list_requests = partial(_list_requests, order=self.order)
-        requests = store(map_batches(grams, list_requests, "salt long, gram long, hash long"))
-        n_shards = self.shards.select(F.max("n_shards")).first()[0] or 1
-        hashes = requests.select("hash").distinct().withColumn("shard", _shard_of("hash", n_shards))
-        found = hashes.groupBy("shard").cogroup(self.shards.groupBy("shard"))
-        found = store(found.applyInArrow(_answer, "hash long, weight double"))
-        weights = spread_join(requests, found, ["hash"])
-        return store(weights.groupBy("salt", "gram").agg(F.sum("weight").alias("weight")))
+    def _answers(self, requests: DataFrame, n_shards: int) -> DataFrame:
+        """What the requests add to each `row`. A shard with many requests is copied to several tasks."""
+        copies = math.ceil(requests.select(F.sum(F.length("requests"))).first()[0] / n_shards / _QUEUE_BYTES)
+        requests = requests.withColumn("copy", F.pmod(F.xxhash64("block"), copies))
+        shards = self.shards.selectExpr("shard", "hashes", "weights", f"explode(sequence(0L, {copies - 1})) AS copy")
+        queues = shards.unionByName(requests, allowMissingColumns=True).repartition("shard", "copy")
+        queues = queues.sortWithinPartitions("shard", "copy", F.asc_nulls_first("block"))
+        answers = map_partitions(queues, _answer, "block long, answers binary").repartition("block")
+        return map_batches(answers.sortWithinPartitions("block"), _add_up, "row long, weight double")
 
 
 def _estimate(texts: DataFrame, order: int, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """The model's entries (language `salt`, `kind`, `gram`, `weight`), and its longest n-grams' counts and chances.
+    """The model's entries (language `salt`, `kind`, `gram`, `weight`), and every n-gram's `uses` and `probability`.
 
     Kind `n` is the gain of an n-gram over backing off, and kind `-n` the back-off weight of its context.
     """
@@ -126,10 +126,10 @@ def _estimate(texts: DataFrame, order: int, min_count: int) -> tuple[DataFrame,
     all_counts = (table.withColumn("size", F.lit(size)) for size, table in counts.items())
     discounts = store(_discounts(reduce(DataFrame.union, all_counts)))
     discount = f"if(uses < {min_count}, n, element_at(discounts, int(least(n, 3)))) AS discount"
-    entries, shorter = [], None
+    entries, estimated, shorter = [], [], None
     for size in range(1, order + 1):
         grams = spread_join(counts[size], discounts.where(f"size = {size}"), ["salt"])
-        grams = grams.selectExpr("salt", "gram", "n", discount)
+        grams = grams.selectExpr("salt", "gram", "n", "uses", discount)
         if shorter is None:
             grams = grams.withColumn("lower", F.lit(_UNIFORM))
         else:
@@ -140,20 +140,22 @@ def _estimate(texts: DataFrame, order: int, min_count: int) -> tuple[DataFrame,
             grams.selectExpr("*", f"sum(n) {context} AS total", f"sum(discount) {context} AS spared")
             .selectExpr("*", "spared / total AS backoff", "(n - discount + spared * lower) / total AS probability")
             .withColumn("weight", F.expr("float(ln(probability / backoff / lower))"))
-            .select("salt", "gram", "n", "probability", "backoff", "weight")
+            .select("salt", "gram", "uses", "probability", "backoff", "weight")
         )
         contexts = shorter.groupBy("salt", F.expr("gram >> 8 AS gram")).agg(F.expr("float(ln(max(backoff))) AS weight"))
-        entries += [shorter.withColumn("kind", F.lit(size)), contexts.withColumn("kind", F.lit(-size))]
-    return reduce(DataFrame.union, (part.select("salt", "kind", "gram", "weight") for part in entries)), shorter
+        estimated.append(shorter.withColumn("kind", F.lit(size)))
+        entries += [estimated[-1], contexts.withColumn("kind", F.lit(-size))]
+    entries = (part.select("salt", "kind", "gram", "weight") for part in entries)
+    return reduce(DataFrame.union, entries), reduce(DataFrame.union, estimated)
 
 
 def _commonest(grams: DataFrame, limit: int) -> DataFrame:
     """The sums for at most `limit` n-grams, cut where a histogram of the logarithms of their counts says."""
-    level = F.floor(8 * F.log2("n")).alias("level")
+    level = F.floor(8 * F.log2("uses")).alias("level")
     levels, sizes = np.reshape(sorted(grams.groupBy(level).count().collect(), reverse=True), (-1, 2)).T
     too_many = levels[np.cumsum(sizes) > limit].max(initial=-1)
     weight = f"float(ln(probability / {_UNIFORM}D)) AS weight"
-    return grams.where(level > int(too_many)).selectExpr("salt", f"{_SUM} AS kind", "gram", weight)
+    return grams.where(level > int(too_many)).selectExpr("salt", "kind", "gram", weight)
 
 
 def _last(size: int) -> Column:
@@ -203,14 +205,6 @@ def _entry_hashes(salts: np.ndarray | int, kinds: np.ndarray | int, grams: np.nd
     return mix((grams | ((kinds & 0xFF) << 56)) ^ salts)
 
 
-def _needed_entries(salts: np.ndarray | int, grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """The hashes of the entries whose weights add up to the log probability of each n-gram's last byte."""
-    for size in range(1, order + 1):
-        suffixes = grams & ((1 << 8 * size) - 1)
-        yield _entry_hashes(salts, size, suffixes)
-        yield _entry_hashes(salts, -size, suffixes >> 8)
-
-
 def _look_up(hashes: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The weight of each wanted hash, or NaN. Searching in sorted order keeps the probes in the CPU's cache."""
     found, order = np.full(len(wanted), np.nan), np.argsort(wanted)
@@ -272,33 +266,57 @@ def _slabs(batch: pa.RecordBatch, order: int) -> Iterator[tuple[int, np.ndarray,
                 yield _salt(language), members[rows], keys
 
 
-def _score_texts(batch: pa.RecordBatch, common: Broadcast, order: int) -> Iterator[list]:
+def _score_texts(batch: pa.RecordBatch, common: Broadcast, order: int, n_shards: int) -> Iterator[list]:
+    """Per text a row with what the common sums give, and per block and shard one with the requests for the rest."""
     for salt, places, keys in _slabs(batch, order):
-        yield from _score_slab(batch["row"].take(places), salt, keys, common)
+        rows = batch["row"].to_numpy()[places]
+        sums, requests = _score_slab(rows, salt, keys, common.value, order)
+        yield [rows, sums, *[pa.nulls(len(rows))] * 2]
+        shards = (requests["hash"] >> 33) * n_shards >> 31
+        in_order = np.argsort(shards, kind="stable")
+        firsts, _ = equal_runs(shards[in_order])
+        packed = [part.tobytes() for part in np.split(requests[in_order], firsts)[1:]]
+        yield [np.full(len(packed), rows[0]), pa.nulls(len(packed)), shards[in_order[firsts]].view(np.int64), packed]
 
 
-def _score_slab(rows: pa.Array, salt: int, keys: np.ndarray, common: Broadcast) -> Iterator[list]:
-    """Per text one row for all its common n-grams, and one without a weight for each of its other n-grams."""
+def _score_slab(rows: np.ndarray, salt: int, keys: np.ndarray, common: tuple, order: int) -> tuple:
     firsts, counts = equal_runs(keys >> _TEXT_BITS)
-    weights = _look_up(*common.value, _entry_hashes(salt, _SUM, keys[firsts] >> _TEXT_BITS))
-    rare = keys[ragged(firsts[np.isnan(weights)], counts[np.isnan(weights)])]
-    starts, uses = equal_runs(rare)
-    grams, users = (part.view(np.int64) for part in np.divmod(rare[starts], np.uint64(1 << _TEXT_BITS)))
-    yield [rows.take(users), np.full(len(grams), salt), grams, uses, pa.nulls(len(grams))]
-
+    weights, rare, requests = np.full(len(firsts), math.log(_UNIFORM)), np.arange(len(firsts)), []
+    for size in range(order, 0, -1):
+        last_bytes = (1 << 8 * size) - 1
+        found = _look_up(*common, _entry_hashes(salt, size, keys[firsts[rare]] >> _TEXT_BITS & last_bytes))
+        weights[rare] += np.nan_to_num(found)
+        rare = rare[np.isnan(found)]
+        unknown = keys[ragged(firsts[rare], counts[rare])]
+        starts, uses = equal_runs(unknown)
+        grams, users = np.divmod(unknown[starts], np.uint64(1 << _TEXT_BITS))
+        for kind, entry in ((size, grams & last_bytes), (-size, (grams & last_bytes) >> 8)):
+            requests.append(np.rec.fromarrays([_entry_hashes(salt, kind, entry), rows[users], uses], _REQUEST))
     keys &= (1 << _TEXT_BITS) - 1
-    text, none = keys.view(np.int64), pa.nulls(len(rows))
-    others = np.bincount(text, minlength=len(rows)) - np.bincount(users, uses, len(rows)).astype(np.int64)
-    yield [rows, none, none, others, np.bincount(text, np.repeat(np.nan_to_num(weights), counts), len(rows))]
-
+    return np.bincount(keys.view(np.int64), np.repeat(weights, counts), len(rows)), np.concatenate(requests)
 
-def _list_requests(batch: pa.RecordBatch, order: int) -> Iterator[list]:
-    salts, grams = (batch[name].to_numpy().view(np.uint64) for name in ("salt", "gram"))
-    for hashes in _needed_entries(salts, grams, order):
-        yield [batch["salt"], batch["gram"], hashes.view(np.int64)]
 
-
-def _answer(wanted: pa.Table, shard: pa.Table) -> pa.Table:
-    arrays = _arrays(b"".join(shard["hashes"].to_pylist()), b"".join(shard["weights"].to_pylist()))
-    weights = _look_up(*arrays, wanted["hash"].to_numpy().view(np.uint64))
-    return pa.table({"hash": wanted["hash"], "weight": weights}).filter(pa.array(~np.isnan(weights)))
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Each shard comes ahead of its requests, so a task holds one shard at a time."""
+    held = {}
+    for batch in batches:
+        blocks, answers = [], []
+        for row in batch.to_pylist():
+            if row["block"] is None:
+                held = {row["shard"]: _arrays(row["hashes"], row["weights"])}
+            elif row["shard"] in held:
+                requests = np.frombuffer(row["requests"], _REQUEST)
+                weights = _look_up(*held[row["shard"]], requests["hash"]) * requests["uses"]
+                blocks.append(row["block"])
+                answers.append(np.rec.fromarrays(_sums_by_row(requests["row"], weights), _ANSWER).tobytes())
+        yield [blocks, answers]
+
+
+def _add_up(batch: pa.RecordBatch) -> Iterator[list]:
+    answers = np.frombuffer(b"".join(batch["answers"].to_pylist()), _ANSWER)
+    yield _sums_by_row(answers["row"], answers["weight"])
+
+
+def _sums_by_row(rows: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    distinct, which = np.unique(rows, return_inverse=True)
+    return [distinct, np.bincount(which, np.nan_to_num(weights))]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlink.llm.frames import KeyedRows, store, store_result, text_bytes
 from wardlink.llm.kneser_ney import KneserNeyModel
-from wardlink.llm.sieve import sieved_join
+from wardlink.llm.passages import remainders
+from wardlink.llm.sieve import sieved_difference, sieved_join
 from wardlink.llm.sketches import further_copies, text_sketch
 from wardlink.llm.text_stats import BASE_COUNTS, text_counts
 from wardlink.operators.skew import spread_join
@@ -30,6 +31,8 @@ class QualityRules:
     A language's band reaches `spreads_below` and `spreads_above` from its median log perplexity. A spread is the
     standard deviation that the quartiles suggest, and at least `min_spread` of the median. Unlike fixed
     percentiles, such a band rejects nothing in a clean corpus. Below it lies formulaic text, above it gibberish.
+
+    A passage is widespread if it is in `passage_share` of a language's distinct texts, and in `passage_texts` at least.
     """
 
     min_words: int = 50
@@ -39,6 +42,8 @@ class QualityRules:
     spreads_below: float = 6.0
     spreads_above: float = 5.0
     min_spread: float = 0.02
+    passage_share: float = 0.01
+    passage_texts: int = 10
 
 
 def judge_quality(
@@ -51,9 +56,11 @@ def judge_quality(
 
     Exact and near copies within a language count once towards model and bands, or a much copied text would set
     the standard for all others. A band comes from the texts that pass the base rules, if the language has any.
+    For the same reason a text is counted and scored without its widespread passages, as long as `min_words` remain.
 
     A null text is empty and fails the base rules. Null is a language of its own. Every row is a document and is
-    judged by its own text, whatever its `doc_id`; equal texts of a language get equal verdicts. No rows give no rows.
+    judged by its own text, whatever its `doc_id`; equal texts of a language get equal verdicts. A very long text is
+    counted whole, in one task and in some tens of times its size of memory. No rows give no rows.
     """
     rows = KeyedRows.of(docs, "doc_id")
     verdicts = store_result(docs.sparkSession, lambda: _verdicts(rows, rules, model))
@@ -80,10 +87,20 @@ def _verdicts(rows: KeyedRows, rules: QualityRules, model: KneserNeyModel | None
     sketches = counts.select("row", F.xxhash64("language", "base_failed").alias("kind"), "sketch")
     copies = store_result(texts.sparkSession, lambda: further_copies(sketches))
 
-    model = model or KneserNeyModel.fit(sieved_join(texts, copies, "left_anti").drop("row"), rules.order, min_count=2)
+    least = F.expr(f"greatest({rules.passage_share}D * count(*), {rules.passage_texts}) AS least")
+    least_holders = store(counts.join(copies, "row", "left_anti").groupBy("language").agg(least))
+    distinct = sieved_join(texts, copies, "left_anti")
+    cut = store_result(texts.sparkSession, lambda: remainders(texts, distinct, least_holders, rules.min_words))
+    if not cut.isEmpty():
+        whole = sieved_difference(texts, store(cut.select("row")), counts.select("row"))
+        texts = whole.unionByName(cut.select(*texts.columns))
+        distinct = sieved_join(texts, copies, "left_anti")
+
+    model = model or KneserNeyModel.fit(distinct.drop("row"), rules.order, min_count=2)
     units = "n_spelled_words" if rules.per_word else "n_bytes"
     scored = counts.drop("sketch").join(model.log_probabilities(texts), "row")
-    scored = store(scored.withColumn("log_perplexity", F.expr(f"-log_probability / ({units} + 1)")))
+    scored = scored.join(cut.selectExpr("row", f"{units} AS units_left"), "row", "left")
+    scored = store(scored.withColumn("log_perplexity", F.expr(f"-log_probability / (nvl(units_left, {units}) + 1)")))
     return (
         spread_join(scored, store(_bands(scored.join(copies, "row", "left_anti"), rules)), ["language"])
         .withColumn("kept", F.expr("NOT base_failed AND log_perplexity BETWEEN band_low AND band_high"))
