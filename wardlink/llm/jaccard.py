@@ -6,7 +6,8 @@ join and fewer candidates to verify, so each document picks the `m` of least est
 
 Documents with the same set are joined as one. To find classes, each document first tries the most typical
 holder of its prefix shingles, and only pairs that are still unconnected are joined after that. A large group
-of near copies is thus never expanded into its pairs, and no connection is lost.
+of near copies is thus never expanded into its pairs, and no connection is lost. Documents that share a template but
+are not alike enough to link do meet each other; their pairs are spread over all tasks in tiles.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -34,6 +35,7 @@ from wardlink.llm.components import component_labels, relabelled
 from wardlink.llm.frames import KeyedRows, map_batches, store, store_result, text_bytes
 from wardlink.llm.sieve import sieved_join
 from wardlink.operators.skew import spread_join
+from wardlink.operators.tiles import tiled_join
 
 # The first screen has no frequencies to go by, and asks for one more match per so many shingles.
 _SHINGLES_PER_SCREEN_MATCH = 10
@@ -64,7 +66,7 @@ class JaccardJoin:
     Words are split at ASCII white space, with A-Z lower-cased. A text with fewer than `shingle_words` words
     is one shingle; a null or blank one has none and links to nothing. Every row is a document whatever its
     `doc_id`, so repeated rows link to each other. No rows give no rows. `max_matches` bounds the `m` that a
-    document may pick, and never changes the result.
+    document may pick, and never changes the result. A very long text's shingles, at 8 bytes each, are one row.
     """
 
     def __init__(self, docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, max_matches: int = 8):
@@ -211,7 +213,7 @@ class JaccardJoin:
             self._in_both_prefixes(),
             f"private + other_private + {flipped} <= size + other_size - 2 * {self._overlap('size + other_size')}",
         )
-        met = spread_join(entries, _as_other(entries.where("is_stray")), ["shingle"], where=" AND ".join(conditions))
+        met = tiled_join(entries, _as_other(entries.where("is_stray")), ["shingle"], where=" AND ".join(conditions))
         pairs = met.selectExpr("*", "least(row, other_row) AS a", "greatest(row, other_row) AS b")
         return _enough_matches(pairs, "a", "b")
 
