@@ -1,8 +1,12 @@
 """Each kind of evidence about a page's language decides where it should. All pages are made up."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, PAGES, Prose, by_id, table, with_clashes
+from wardlink.errors import ConfigurationError
 from wardlink.llm.language import LanguageModel, identify_languages
 
 LANGUAGES = ("de", "en", "fr")
@@ -40,6 +44,45 @@ def test_evidence_is_fused(spark, model, no_broadcast, small_slices):
     assert found[0].confidence > 0.99 > found[2].confidence > found[3].confidence
 
 
+def test_posteriors_against_bayes_rule_page_by_page(spark, model):
+    def cells(text):
+        data = text.encode().lower()
+        return [(int.from_bytes(data[at : at + 3]) * 0x9E3779B1 % 2**32) >> 16 for at in range(len(data) - 2)]
+
+    def shares(weights):
+        return weights / weights.sum()
+
+    counts, chance, pages = [Counter(cells(Prose(1, lang).text(5_000))) for lang in LANGUAGES], Prose(5).random, []
+    for number in range(60):
+        host = ".".join(map(chance.choice, (["a", "b"], ["made-up", "invented"], ["de", "fr", "example"])))
+        text = Prose(number, chance.choice(LANGUAGES)).text(1)[:5]
+        own = cells(f" {text} ")
+        logs = [sum(np.log((seen[cell] + 0.1) / (seen.total() + 6553.6)) for cell in own) for seen in counts]
+        vote = shares(np.exp(np.array(logs) / (3 + len(own) / 200)))
+        pages.append((host.split("."), chance.choice([*LANGUAGES, ""]), text, vote))
+
+    expected, all_votes = [], sum(vote for *_, vote in pages)
+    for labels, declared, _, vote in pages:
+        prior = shares(all_votes - vote + 5 / 3)
+        if labels[-1] in LANGUAGES:
+            prior = 0.3 * prior + 0.7 * (np.array(LANGUAGES) == labels[-1])
+        for depth in (1, 2, 3):
+            prior = shares(sum(v for other, *_, v in pages if other[-depth:] == labels[-depth:]) - vote + 5 * prior)
+        assumed = np.where(np.array(LANGUAGES) == declared, 0.7, 0.05 if declared else 0.2)
+        declaring = (sum(v for _, other, _, v in pages if other == declared) + 5 * assumed) / (all_votes + 5)
+        posterior = shares(vote * declaring * prior)
+        expected.append((LANGUAGES[posterior.argmax()], pytest.approx(posterior.max(), rel=1e-5)))
+    rows = [(n, ".".join(labels), f'<html lang="{lang}">{text}') for n, (labels, lang, text, _) in enumerate(pages)]
+    found = by_id(identify_languages(table(spark, rows, PAGES), model), "page_id")
+    assert [(row.lang, row.confidence) for row in found] == expected
+
+
+def test_more_languages_than_allowed_are_an_error(spark):
+    docs = table(spark, [(number, "some text", f"l{number}") for number in range(4)], DOCUMENTS)
+    with pytest.raises(ConfigurationError, match="raise max_languages"):
+        LanguageModel.fit(docs, max_languages=3)
+
+
 def test_odd_rows(spark, model):
     assert model.languages == list(LANGUAGES)
     rows = [(None, None, None), (1, "::", page("fr")), (1, "::", page("fr")), (2, "", page("de", words=100_000))]

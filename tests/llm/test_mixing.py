@@ -81,3 +81,13 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert Mixer(documents(spark, [])).plan({"source": {}}).collect() == []
+
+
+def test_rates_are_those_of_plain_iterative_scaling(corpus):
+    targets = {"source": {"a": 12_000, "b": 20_000, "c": 9_000}, "lang": {"x": 24_000, "y": 17_000}}
+    rows = Mixer(corpus, by=list(targets)).plan(targets).toPandas()
+    words, rates = rows.text.str.count("word"), 1.0
+    for _ in range(100):
+        for column, wanted in targets.items():
+            rates = rates * rows[column].map(wanted) / (words * rates).groupby(rows[column]).transform("sum")
+    assert list(rows.rate) == pytest.approx(list(rates), rel=1e-6)

@@ -52,7 +52,8 @@ class Mixer:
 
     A document's size is its number of words; a null text has none. Values are compared as text, and null is a
     value like any other. Every row is a document whatever its `doc_id`, and no rows give no rows. The same
-    rows and `seed` give the same mix, however they are partitioned.
+    rows and `seed` give the same mix, however they are partitioned. A very long text is counted in one task and
+    taken only whole, so it can leave its targets missed by up to half its words.
     """
 
     def __init__(self, docs: DataFrame, by: Sequence[str] = ("source",), max_copies: int = 3, seed: int = 0):

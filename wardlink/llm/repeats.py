@@ -4,11 +4,12 @@ A *window* is the first `length` bytes of a suffix, and its *anchor* is the quar
 hash. Equal windows have the same anchor at the same offset, so anchors divide the suffix array into
 buckets that can be sorted apart. Neighbouring windows mostly share their anchor and travel as one *piece*.
 
-1. Anchors alone are counted. A bucket with a single piece is sorted already, and its text never moves.
+1. Anchors alone are counted. A bucket with a single piece is sorted already, and is never cut out.
 2. The other pieces are cut out, equal ones are merged, and crowded buckets are divided by longer stretches.
 3. Each bucket is sorted deep-shallow; a window that ties with no neighbour is unique.
 
 Only unique windows are reported back. Each has one owner, so a passage costs the same however often it occurs.
+Whole texts are shuffled twice, to meet what steps 1 and 3 have found about them.
 """
 
 from collections.abc import Iterator
@@ -51,7 +52,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_pieces: int = 4_00
 
     A null text is empty, and a text shorter than `length` stays whole. Every row is a document whatever
     its `doc_id`, so repeated rows repeat each other. No rows give no rows. `bucket_pieces` is the most
-    pieces that are sorted as one bucket; it bounds memory and never changes the result.
+    pieces that are sorted as one bucket; it bounds memory and never changes the result. A very long text is
+    cut into pieces, and put together again, by one task in a few times its size of memory.
     """
     if length < 1 or bucket_pieces < 1:
         raise ValueError("length and bucket_pieces must be positive.")
