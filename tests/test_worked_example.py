@@ -24,6 +24,7 @@ from wardlink.analytics import (
     outcome_scan,
     outcomes,
     pathways,
+    progression,
     stay_days,
 )
 from wardlink.concurrency import submit
@@ -136,6 +137,10 @@ ANSWERS = {
         (11, 1, 1, 1, 0, 30),
         (13, 1, 3, 3, 1, 30 + 1 / 86_400),
     ],
+    # Patient 1 has both classes from the same moment on, so only patients 2 and 3 are at risk, for four days and none.
+    progression.disease_progression: [
+        (*pair, 2, 0, 4 / 365.25, 0, None) for pair in (("coarse", "B", "A"), ("fine", "B1", "A1"))
+    ],
     pathways.readmission_transitions: [("A", "A", 1, 1, 30)],
     pathways.readmission_chains: [
         *((10, 1, 10, 1, 2), (11, 1, 10, 2, 2)),

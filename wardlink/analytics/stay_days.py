@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from wardlink.functions.measures import HEART_RATE
 from wardlink.operators.cohort import index_cohort
 from wardlink.operators.events import as_events
-from wardlink.operators.intervals import USABLE_WINDOW, StayIndex
+from wardlink.operators.intervals import USABLE_WINDOW, StayIndex, tally_contained
 from wardlink.operators.skew import spread_join
 from wardlink.sources.inputs import open_sources
 from wardlink.sources.schemas import FINDINGS, STUDY_KEY
-from wardlink.sources.scratch import materialize
 from wardlink.sources.tables import Sources
 
-_DAY_COUNTS = {"note": "day_notes", "cxr": "day_images", "ecg": "day_ecgs", "echo": "day_echos"}
+_STUDY_COUNTS = {"cxr": "day_images", "ecg": "day_ecgs", "echo": "day_echos"}
 _DAY_KEY = ["hadm_id", "stay_day", "subject_id"]
 
 
@@ -22,57 +21,68 @@ def stay_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     That is the latest usable heart rate and the findings of the latest X-ray image, each with the day it comes
     from, and null until there is one. Ties in time go to the higher study id. Only links made by time count.
+
+    Days are read off one sweep through each patient's studies, so no study is listed under all stays that contain it.
     """
     sources = open_sources(spark, data_dir)
     index = index_cohort(sources)
-    shown = ", ".join(f"if({finding} = 1, '{finding}', NULL)" for finding in FINDINGS)
-    findings = sources["cxr_studies"].selectExpr(*STUDY_KEY, f"array_compact(array({shown})) AS findings")
-    busy_days = spread_join(materialize(_days_with_events(sources, index)), findings, STUDY_KEY, "left")
+    kinds = {key: f"modality = '{key}'" for key in _STUDY_COUNTS}
+    days = tally_contained(_days(index), _studies(sources), kinds, by=[*_DAY_KEY, "admitted"], latest=["beat", "image"])
+
+    def carried(event: str, field: str, name: str, day_name: str) -> list[str]:
+        values = {name: f"{event}.{field}", day_name: _stay_day(f"{event}.event_time")}
+        return [f"if({event}.event_time >= admitted, {value}, NULL) AS {alias}" for alias, value in values.items()]
+
+    return days.join(_notes_per_day(sources, index), _DAY_KEY, "left").selectExpr(
+        *_DAY_KEY,
+        "coalesce(day_notes, 0) AS day_notes",
+        *(f"{key}_rows AS {name}" for key, name in _STUDY_COUNTS.items()),
+        *carried("beat", "rate", "heart_rate", "heart_rate_day"),
+        *carried("image", "findings", "cxr_findings", "cxr_day"),
+    )
 
-    def carried(value: str, name: str) -> str:
-        return f"last({value}) IGNORE NULLS OVER (PARTITION BY hadm_id ORDER BY stay_day) AS {name}"
 
-    days = f"explode(sequence(0, {_stay_day('dischtime')})) AS stay_day"
+def _days(index: StayIndex) -> DataFrame:
+    """Each day of each stay as a window of its own; `admitted` is the start of the stay."""
+    start = "admitted + stay_day * INTERVAL 1 DAY"
+    end = f"if(stay_day = {_stay_day('dischtime')}, dischtime, {start} + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND)"
     return (
         index.stays.where(USABLE_WINDOW)
-        .selectExpr("hadm_id", days, "subject_id")
-        .join(busy_days, _DAY_KEY, "left")
-        .selectExpr(
-            *_DAY_KEY,
-            *(f"coalesce({name}, 0) AS {name}" for name in _DAY_COUNTS.values()),
-            carried("rate", "heart_rate"),
-            carried("nvl2(rate, stay_day, NULL)", "heart_rate_day"),
-            carried("nvl2(study_id, coalesce(findings, array()), NULL)", "cxr_findings"),
-            carried("nvl2(study_id, stay_day, NULL)", "cxr_day"),
-        )
+        .withColumnRenamed("admittime", "admitted")
+        .selectExpr("*", f"explode(sequence(0, {_stay_day('dischtime')})) AS stay_day")
+        .selectExpr(*_DAY_KEY, "admitted", f"{start} AS admittime", f"{end} AS dischtime")
     )
 
 
-def _days_with_events(sources: Sources, index: StayIndex) -> DataFrame:
-    """Per day with any event: its counts, its last heart `rate` and the `study_id` of its last image."""
-    notes, images, ecgs, echos = sources.require("notes", "cxr_images", "ecg_measurements", "echo_studies")
-    studies = (
+def _studies(sources: Sources) -> DataFrame:
+    """The distinct images, ECGs and echos. An ECG's usable rate is in `beat`, and an image's findings in `image`."""
+    images, labels, ecgs, echos = sources.require("cxr_images", "cxr_studies", "ecg_measurements", "echo_studies")
+    shown = ", ".join(f"if({finding} = 1, '{finding}', NULL)" for finding in FINDINGS)
+    images = spread_join(images, labels.select(*STUDY_KEY, *FINDINGS), STUDY_KEY, "left")
+    images = as_events(images, "cxr", ["study_id", f"array_compact(array({shown})) AS findings"])
+    return (
         as_events(ecgs, "ecg", ["study_id", f"{HEART_RATE} AS rate"])
-        .unionByName(as_events(images, "cxr", ["study_id"]), allowMissingColumns=True)
+        .unionByName(images, allowMissingColumns=True)
         .unionByName(as_events(echos, "echo"), allowMissingColumns=True)
+        .distinct()
+        .selectExpr(
+            "*",
+            "nvl2(rate, struct(event_time, study_id, rate), NULL) AS beat",
+            "nvl2(findings, struct(event_time, study_id, findings), NULL) AS image",
+        )
     )
-    placed = index.first_containing(as_events(notes, "note"), "event_time").where("containing_hadm_id IS NOT NULL")
-    links = index.every_containing(studies, "event_time", ["admittime"]).unionByName(
-        placed.withColumnsRenamed({"containing_hadm_id": "hadm_id", "containing_admittime": "admittime"}),
-        allowMissingColumns=True,
-    )
+
+
+def _notes_per_day(sources: Sources, index: StayIndex) -> DataFrame:
+    placed = index.first_containing(as_events(sources["notes"], "note"), "event_time")
     return (
-        links.withColumn("stay_day", F.expr(_stay_day("event_time")))
-        .groupBy(*_DAY_KEY, "modality", "event_id")
-        .agg(*(F.max(name).alias(name) for name in ("event_time", "study_id", "rate")))
-        .groupBy(*_DAY_KEY)
-        .agg(
-            *(F.expr(f"count(if(modality = '{key}', event_id, NULL)) AS {name}") for key, name in _DAY_COUNTS.items()),
-            F.expr("max(nvl2(rate, struct(event_time, study_id, rate), NULL)).rate AS rate"),
-            F.expr("max(if(modality = 'cxr', struct(event_time, study_id), NULL)).study_id AS study_id"),
-        )
+        placed.withColumnsRenamed({"containing_hadm_id": "hadm_id", "containing_admittime": "admitted"})
+        .where("hadm_id IS NOT NULL")
+        .withColumn("stay_day", F.expr(_stay_day("event_time")))
+        .groupBy(_DAY_KEY)
+        .agg(F.count_distinct("event_id").alias("day_notes"))
     )
 
 
 def _stay_day(time: str) -> str:
-    return f"extract(DAY FROM {time} - admittime)"
+    return f"extract(DAY FROM {time} - admitted)"

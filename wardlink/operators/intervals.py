@@ -199,29 +199,39 @@ def _contains(time: str) -> str:
     return f"{time} >= _from AND {time} <= _until"
 
 
-def tally_contained(stays: DataFrame, events: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+def tally_contained(
+    stays: DataFrame,
+    events: DataFrame,
+    kinds: Mapping[str, str],
+    *,
+    by: Sequence[str] = STAY_KEY,
+    latest: Sequence[str] = (),
+) -> DataFrame:
     """Per usable stay, `<kind>_rows` contained events and the time of the first, `first_<kind>`.
 
     `kinds` maps each name to the condition that its events meet, or to how many times each counts.
     A stay's count is the patient's running total at discharge less that at admission, so the work
     stays linear even where thousands of stays overlap and listing the matches would not.
+
+    `by` names the columns that tell the stays, or parts of stays, apart. Each of the `latest` columns
+    of the events gives its greatest value among all the patient's events up to the discharge.
     """
+    weights = (f"bigint({test}) AS {kind}" for kind, test in kinds.items())
     moments = of_patients(events.where("event_time IS NOT NULL"), stays).selectExpr(
-        "subject_id", "event_time", "0 AS side", *(f"bigint({test}) AS {kind}" for kind, test in kinds.items())
-    )
-    bounds = stays.where(USABLE_WINDOW).selectExpr(
-        *STAY_KEY, "stack(2, -1, admittime, 1, dischtime) AS (side, event_time)"
+        "subject_id", "event_time", "0 AS side", *weights, *latest
     )
+    bounds = stays.where(USABLE_WINDOW).selectExpr(*by, "stack(2, -1, admittime, 1, dischtime) AS (side, event_time)")
     timeline = moments.unionByName(bounds, allowMissingColumns=True)
     swept = ordered_timeline(timeline, ["subject_id"], ["event_time", "side"]).scan(
         **{f"{kind}_so_far": sum_before(kind) for kind in kinds},
         **{f"next_{kind}": min_after(f"if({kind} > 0, event_time, NULL)") for kind in kinds},
+        **{f"{name}_so_far": max_before(name) for name in latest},
     )
-    totals = []
+    totals = [f"max({name}_so_far) AS {name}" for name in latest]
     for kind in kinds:
         rows = f"sum(side * {kind}_so_far)"
         totals += [f"{rows} AS {kind}_rows", f"if({rows} > 0, min(next_{kind}), NULL) AS first_{kind}"]
-    return swept.rows.where("side <> 0").groupBy(STAY_KEY).agg(*map(F.expr, totals))
+    return swept.rows.where("side <> 0").groupBy(*by).agg(*map(F.expr, totals))
 
 
 def number_runs(
