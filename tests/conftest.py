@@ -7,6 +7,7 @@ import pytest
 
 from tests.ward import messy_ward, write_tables
 from wardlink.operators.skew import HOT_ROWS_SETTING
+from wardlink.operators.tiles import CROWD_SETTING
 from wardlink.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -51,6 +52,14 @@ def small_slices(spark):
     spark.conf.unset(HOT_ROWS_SETTING)
 
 
+@pytest.fixture
+def small_crowds(spark, small_slices):
+    """Makes a key with three partners count as crowded, and its tiles tiny."""
+    spark.conf.set(CROWD_SETTING, "2")
+    yield
+    spark.conf.unset(CROWD_SETTING)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Makes every table count as too large for Spark to broadcast of its own accord."""

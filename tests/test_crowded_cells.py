@@ -6,11 +6,14 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.ward import at, frame_of, rows_of
+from wardlink.analytics.attrition import cohort_funnel
+from wardlink.definitions import sql_definition
 from wardlink.operators import intervals
 from wardlink.operators.intervals import StayIndex
 from wardlink.operators.tiles import tiled_join
+from wardlink.plans.cohort_tables import link_events
 
 CROWD = 20_000
 
@@ -25,7 +28,7 @@ def crowd(spark):
 
 
 @pytest.mark.parametrize("is_broadcast", [True, False])
-def test_tiles_change_no_result(request, spark, small_slices, is_broadcast):
+def test_tiles_change_no_result(request, spark, small_crowds, is_broadcast):
     if not is_broadcast:
         request.getfixturevalue("no_broadcast")
     rng = random.Random(4)
@@ -66,7 +69,7 @@ def test_one_match_per_event_or_stay_takes_no_pairs_at_all(crowd, monkeypatch):
     assert rows_of(index.containing_any(events.where("id = 502"), "time")) == [(500,), (501,), (502,)]
 
 
-def test_a_crowded_patient_beside_ordinary_ones(spark, small_slices):
+def test_a_crowded_patient_beside_ordinary_ones(spark, small_crowds):
     hour, start = timedelta(hours=1), at("01-01")
     begins = [start + number * 3 * hour for number in range(9)]
     stays = frame_of(
@@ -76,3 +79,8 @@ def test_a_crowded_patient_beside_ordinary_ones(spark, small_slices):
     events = frame_of(spark, case_no=range(7), subject_id=[1] * 6 + [2], time=times)
     found = StayIndex.of(stays).first_containing(events, "time")
     assert [stay for _, stay in rows_of(found, "case_no", "containing_hadm_id")] == [None, 0, 0, None, None, None, 8]
+
+
+@pytest.mark.parametrize("job", [link_events, cohort_funnel])
+def test_whole_jobs_on_crowded_tables(spark, messy_dir, small_crowds, job):
+    assert_matches_sql(job(spark, messy_dir), sql_definition(job.__name__), messy_dir)

@@ -127,7 +127,9 @@ def index_of(spark, stays) -> StayIndex:
     return StayIndex.of(frame_of(spark, **dict(zip(WINDOW_COLUMNS, zip(*stays)))))
 
 
-def test_stays_of_any_length_match_as_by_brute_force(spark, no_broadcast, small_slices, written):
+@pytest.mark.parametrize("scale", ["small_slices", "small_crowds"])
+def test_stays_of_any_length_match_as_by_brute_force(request, spark, no_broadcast, written, scale):
+    request.getfixturevalue(scale)
     rng, start = random.Random(3), datetime(1900, 1, 1)
     lengths = [0, 3, 4, 255, 256, 257, 16_384, 16_385, 2_000_000]
     begins = [start + timedelta(days=rng.choice([1, 300]) * rng.randint(0, 200)) for _ in range(60)]

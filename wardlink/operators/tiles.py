@@ -5,7 +5,6 @@ pairs are therefore laid out as a grid and cut into tiles. Each row goes to one
 column, so that every pair meets in exactly one tile, and tiles are dealt out to tasks.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +13,17 @@ from pyspark.sql import functions as F
 from wardlink.operators.skew import hot_rows, spread_join
 from wardlink.sources.scratch import materialize
 
+# A key with more partners than this is crowded. The session setting overrides it.
+CROWD_SETTING = "spark.wardlink.crowdedKeyRows"
+DEFAULT_CROWD = 200
+
 # Tiles are hashed to tasks, so it takes several per task to fill the tasks evenly. More would only copy more rows.
 _TILES_PER_TASK = 16
 
 
 def crowd_size(spark: SparkSession) -> int:
     """The number of partners beyond which a key is weighed by its pairs and not by its rows alone."""
-    return math.isqrt(hot_rows(spark))
+    return int(spark.conf.get(CROWD_SETTING, str(DEFAULT_CROWD)))
 
 
 def tiled_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], where: str = "true") -> DataFrame:

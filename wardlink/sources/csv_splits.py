@@ -41,9 +41,12 @@ def read_cells(
     large = [path for path, size in files.items() if size > 2 * share]
     plain = [path for path in large if not storage.is_compressed(spark, path)]
     split = set(plain) - (_with_broken_lines(spark, plain, line_end) if plain and multiline else set())
-    whole, small = set(large) - split, files.keys() - large
+    # Where there are files enough to keep every core busy, dealing their rows out would be a shuffle for nothing.
+    per_core = sum(files.values()) / spark.sparkContext.defaultParallelism
+    whole = {path for path in large if path not in split and files[path] > 2 * per_core}
+    others = files.keys() - split - whole
 
-    scans = [read_cells_in_order(spark, small, schema, line_end, multiline)] if small else []
+    scans = [read_cells_in_order(spark, others, schema, line_end, multiline)] if others else []
     if split:
         scans.append(read_cells_in_order(spark, split, schema, line_end, multiline=False))
     if whole:
