@@ -57,6 +57,17 @@ def test_links_and_classes_are_those_of_brute_force(spark, percent, width):
     assert join._prefixes.select("matches").distinct().count() > 2
 
 
+def test_documents_of_one_template_when_their_pairs_are_tiled(spark, small_crowds):
+    prose = Prose(3)
+    template = prose.words(60)
+    texts = [
+        " ".join(prose.random.choice("abc") if place % 10 == 5 else word for place, word in enumerate(template))
+        for _ in range(80)
+    ]
+    found = [row.component_id for row in by_id(near_duplicate_classes(documents(spark, texts)))]
+    assert found == least_connected(len(texts), linked_pairs(texts)) and 10 < len(set(found)) < 70
+
+
 def test_threshold_case_and_short_texts_when_hot_keys_are_salted(spark, no_broadcast, small_slices):
     words, long = [f"w{number}" for number in range(300)], Prose(1).text(40_000)
     texts = [

@@ -48,6 +48,8 @@ _BITS_PER_SEED = 1 << 13
 
 _CLOSEST = ("item_id", "similarity", "leak_start", "leak_end", "is_shared")
 _PAIR = ["row", "passage", "item"]
+# Several stretches come to no more than their alignments together, nor than the words from the first to the last.
+_BOUND = "least(sum(aligned), max(leak_end) - min(leak_start)) AS bound"
 
 _PASSAGE_WORDS = 256
 _WORDS_AT_ONCE = 1 << 20
@@ -140,10 +142,14 @@ def _leaks(rows: KeyedRows, items: DataFrame, rules: LeakRules) -> DataFrame:
     starts = F.expr("min(place - anchor) AS low"), F.expr("max(place - anchor) AS high")
     met = store(spread_join(hits, seeds, ["seed"]).groupBy(*_PAIR, "stretch", "is_shared", "least_bar").agg(*starts))
     aligned = _aligned(met, passages, items)
-    further = _further_holders(met.where("is_shared").join(aligned.drop("is_shared"), _PAIR), holders)
-    # A pair that both steps have is aligned again, now around all of its seeds.
-    again = met.select(*further.columns).join(further, _PAIR, "left_semi")
-    aligned = aligned.union(_aligned(further.unionByName(again), passages, items))
+    shared = met.where("is_shared").join(aligned.drop("is_shared"), _PAIR)
+    bounded = shared.join(shared.groupBy("row").agg(F.expr(_BOUND)), "row")
+    hopeful = store(bounded.where("bound >= least_bar").drop("item"))
+    if not hopeful.isEmpty():
+        further = _further_holders(hopeful, holders)
+        # A pair that both steps have is aligned again, now around all of its seeds.
+        again = met.select(*further.columns).join(further, _PAIR, "left_semi")
+        aligned = aligned.union(_aligned(further.unionByName(again), passages, items))
 
     closest = F.expr(f"min(struct(-similarity, item_id IS NULL, {', '.join(_CLOSEST)})) AS closest")
     return (
@@ -207,15 +213,10 @@ def _stretches(seeds: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame
     return stretches, store(spread_join(seeds, one_of_each, ["seed"]).select("stretch", "item", "shift", "bar"))
 
 
-def _further_holders(met: DataFrame, holders: DataFrame) -> DataFrame:
-    """The items of which a document may hold enough by shared stretches, given each stretch's first alignment.
-
-    Several stretches come to no more than their alignments together, nor than the words from the first to the last.
-    """
-    bound = F.expr("least(sum(aligned), max(leak_end) - min(leak_start)) AS bound")
-    hopeful = store(met.join(met.groupBy("row").agg(bound), "row").where("bound >= least_bar").drop("item"))
+def _further_holders(hopeful: DataFrame, holders: DataFrame) -> DataFrame:
+    """The items of which a document may hold enough by shared stretches, given each stretch's first alignment."""
     pairs = store(tiled_join(use_all_cores(hopeful), holders, ["stretch"], where="bound >= bar"))
-    enough = pairs.groupBy("row", "item", "bar").agg(bound).where("bound >= bar")
+    enough = pairs.groupBy("row", "item", "bar").agg(F.expr(_BOUND)).where("bound >= bar")
     starts = ("low - shift AS low", "high - shift AS high")
     return store(pairs.join(enough, ["row", "item"], "left_semi").selectExpr(*_PAIR, *starts, "is_shared"))
 
