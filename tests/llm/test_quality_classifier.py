@@ -66,7 +66,7 @@ def test_prior_and_unseen_documents(spark):
 @pytest.mark.parametrize("prior", [0.4, 0.95])
 def test_newton_steps_reach_the_least_non_negative_risk(monkeypatch, prior):
     # Without counts, the 48 features of familiarity are constants.
-    features = np.delete(features_of(web_text(3, 70, 30), np.zeros((3, 1 << 19), np.uint8)), slice(1, 49), axis=1)
+    features = np.delete(features_of(web_text(3, 70, 30), np.zeros((2, 3, 1 << 18), np.uint8)), slice(1, 49), axis=1)
     is_trusted, ridge = np.arange(100) < 30, 1e-3
     monkeypatch.setattr(quality_classifier, "_sum_over_rows", lambda _, add_up, size: add_up(features, is_trusted))
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.comparison import shuffled_rows
 from tests.llm.corpus import by_id, with_clashes
 from wardlink.llm import sieve
 
@@ -12,3 +13,12 @@ def test_no_row_is_lost_or_doubled(spark, no_broadcast, monkeypatch, how, keys,
     monkeypatch.setattr(sieve, "MAX_BITS", max_bits)
     rows, wanted = with_clashes(spark.range(-500, 2_000)), spark.range(0, keys, 7)
     assert by_id(sieve.sieved_join(rows, wanted, how), "id") == by_id(rows.join(wanted, "id", how), "id")
+
+
+def test_two_sieves_part_the_rows_exactly_and_shuffle_few_of_either_kind(spark, no_broadcast):
+    rows = spark.range(9_000).selectExpr("if(id = 7, NULL, id) AS key", "string(id) AS text")
+    chosen = spark.range(0, 9_000, 3).toDF("key")
+    for join, is_chosen in ((sieve.sieved_intersection, True), (sieve.sieved_difference, False)):
+        found = join(rows, chosen, rows.select("key"))
+        assert shuffled_rows(found, "text") < 9_000 / 32
+        assert sorted(int(row.text) for row in found.collect()) == [n for n in range(9_000) if (n % 3 < 1) == is_chosen]

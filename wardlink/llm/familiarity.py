@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlink.llm.arrays import TextBlock, bounds_of, owners, text_blocks, window_hashes
+from wardlink.llm.arrays import TextBlock, bounds_of, text_blocks, window_hashes
 from wardlink.llm.frames import map_partitions
 
 # Runs of four bytes, words and pairs of words are each counted in this many cells, however large the corpus.
@@ -26,46 +26,39 @@ _LEVELS = 16
 
 
 def familiarity_levels(texts: DataFrame) -> np.ndarray:
-    """The level of every cell, by family and half, from all n-grams of all rows of `text`."""
+    """The level of every cell, by half and family, from all n-grams of all rows of `text`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        counts = np.zeros((_FAMILIES, 2 << _CELL_BITS), np.int64)
+        counts = np.zeros((2, _FAMILIES, 1 << _CELL_BITS), np.int64)
         for block in (block for batch in batches for _, block in text_blocks(batch["text"])):
-            for family, (cells, per_text) in zip(counts, _cells(block)):
-                np.add.at(family, cells + np.repeat(_halves(block), per_text), 1)
+            for half, families in _cells(block):
+                for own, cells in zip(counts[half], families):
+                    np.add.at(own, cells, 1)
         yield [np.flatnonzero(counts), counts[counts > 0]]
 
     level = F.expr(f"least((length(bin(sum(n))) + 1) DIV 2, {_LEVELS - 1}) AS level")
     found = map_partitions(texts, count, "cell int, n long").groupBy("cell").agg(level).toArrow()
     levels = np.zeros(_FAMILIES * 2 << _CELL_BITS, np.uint8)
     levels[found["cell"].to_numpy()] = found["level"].to_numpy()
-    return levels.reshape(_FAMILIES, -1)
+    return levels.reshape(2, _FAMILIES, -1)
 
 
 def level_shares(block: TextBlock, levels: np.ndarray) -> np.ndarray:
     """A row per text: for each family, the share of its n-grams up to each level."""
-    other_half, shares = _halves(block) ^ (1 << _CELL_BITS), []
-    for family, (cells, per_text) in zip(levels, _cells(block)):
-        found = owners(per_text) * _LEVELS + family[cells + np.repeat(other_half, per_text)]
-        counts = np.bincount(found, minlength=block.size * _LEVELS).reshape(-1, _LEVELS)
-        shares.append(counts.cumsum(axis=1) / np.maximum(per_text, 1)[:, None])
-    return np.hstack(shares)
-
-
-def _halves(block: TextBlock) -> np.ndarray:
-    """The first cell of each text's half."""
-    checks = [zlib.crc32(block.data[low:high]) for low, high in pairwise(block.bounds.tolist())]
-    return (np.array(checks, np.uint32) & 1) << _CELL_BITS
-
-
-def _cells(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each family the cells of the n-grams that lie within one text, and how many each text has."""
-    words = block.words()
-    word_hashes = block.hashes(words)
+    counts = [
+        [np.bincount(own.take(cells), minlength=_LEVELS) for own, cells in zip(levels[1 - half], families)]
+        for half, families in _cells(block)
+    ]
+    up_to = np.cumsum(counts, axis=2)
+    return (up_to / np.maximum(up_to[:, :, -1:], 1)).reshape(block.size, -1)
+
+
+def _cells(block: TextBlock) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """Each text's half, and the cells of its n-grams in each family."""
+    spans = block.words()
+    word_hashes = block.hashes(spans)
     four_bytes = np.ndarray(len(block.data), "<u4", block.data + bytes(4), strides=(1,)) * np.uint32(0x9E3779B1)
-    pairs = window_hashes(np.append(word_hashes, np.uint64(0)), 2)
-    families = (four_bytes, np.diff(block.bounds), 4), (word_hashes, words.counts, 1), (pairs, words.counts, 2)
-    for hashes, per_text, width in families:
-        crossing = (bounds_of(per_text)[1:, None] - np.arange(1, width)).ravel()
-        cells = np.delete(hashes.astype(np.uint32) >> (32 - _CELL_BITS), crossing[crossing >= 0])
-        yield cells, np.maximum(per_text - width + 1, 0)
+    families = four_bytes, word_hashes, window_hashes(np.append(word_hashes, np.uint64(0)), 2)
+    runs, words, pairs = (hashes.astype(np.uint32) >> (32 - _CELL_BITS) for hashes in families)
+    for (low, high), (first, end) in zip(pairwise(block.bounds.tolist()), pairwise(bounds_of(spans.counts).tolist())):
+        yield zlib.crc32(block.data[low:high]) & 1, (runs[low:high][:-3], words[first:end], pairs[first:end][:-1])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wardlink.llm.arrays import TextBlock, owners, salted, text_blocks
 from wardlink.llm.familiarity import familiarity_levels, level_shares
 from wardlink.llm.frames import map_partitions, store, text_bytes
-from wardlink.llm.sieve import sieved_join
+from wardlink.llm.sieve import sieved_intersection
 from wardlink.llm.text_stats import block_counts
 from wardlink.sources.scratch import scratch_scope
 
@@ -69,7 +69,7 @@ class QualityModel:
         texts = docs.select("doc_id", text_bytes().alias("text"))
         with scratch_scope():
             marks = store(trusted.select(F.col("doc_id").cast(texts.schema[0].dataType)).distinct())
-            levels = familiarity_levels(sieved_join(texts, marks, "left_semi"))
+            levels = familiarity_levels(sieved_intersection(texts, marks, texts.select("doc_id")))
             half = F.pmod(F.xxhash64("text"), 2).alias("half")
             described = texts.select("doc_id", half, _packed_features(F.col("text"), levels).alias("features"))
             marked = described.join(marks.withColumn("mark", F.lit(True)), "doc_id", "left")

@@ -52,6 +52,17 @@ def sieved_difference(rows: DataFrame, unwanted: DataFrame, all_keys: DataFrame)
     return rows.where(~passes).unionByName(sieved_join(rows, mistaken, "left_semi"))
 
 
+def sieved_intersection(rows: DataFrame, wanted: DataFrame, all_keys: DataFrame) -> DataFrame:
+    """Likewise a 'left_semi' `sieved_join` that does not shuffle the wanted rows, but for those of the second sieve."""
+    (key,) = wanted.columns
+    if fits_broadcast(wanted):
+        return rows.join(wanted, key, "left_semi")
+    passes = _passes(wanted)
+    is_doubtful = _passes(materialize(all_keys.where(passes).join(wanted, key, "left_anti")))
+    settled = rows.where(passes & is_doubtful).join(wanted, key, "left_semi")
+    return rows.where(passes & ~is_doubtful).unionByName(settled)
+
+
 def _passes(keys: DataFrame) -> Column:
     sieve = Sieve(keys.select(F.xxhash64(*keys.columns)), bits_per_hash=64)
 
