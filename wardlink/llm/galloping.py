@@ -53,11 +53,11 @@ def intersect(a_ends: np.ndarray, a_counts: np.ndarray, b_ends: np.ndarray, b_co
     ends, a_total = np.concatenate([a_ends, b_ends]), len(a_ends)
     a_starts, b_starts = bounds_of(a_counts)[:-1], a_total + bounds_of(b_counts)[:-1]
     a_drives, sizes = a_counts <= b_counts, np.minimum(a_counts, b_counts)
-    drivers = ragged(np.where(a_drives, a_starts, b_starts), sizes)
+    driving = ragged(np.where(a_drives, a_starts, b_starts), sizes)
     targets = np.where(a_drives, b_starts, a_starts)
-    ranks = _ranks(ends, ends[drivers], sizes, targets, targets + np.maximum(a_counts, b_counts) - 1)
+    ranks = _ranks(ends, ends[driving], sizes, targets, targets + np.maximum(a_counts, b_counts) - 1)
 
-    is_common = ends[ranks] == ends[drivers]
+    is_common = ends[ranks] == ends[driving]
     firsts = np.roll(ranks + is_common, 1)
     firsts[bounds_of(sizes)[:-1][sizes > 0]] = targets[sizes > 0]
     widths = ranks - firsts + 1
@@ -66,8 +66,8 @@ def intersect(a_ends: np.ndarray, a_counts: np.ndarray, b_ends: np.ndarray, b_co
         return np.minimum(one, other), np.maximum(one, other) - a_total
 
     common = np.flatnonzero(is_common)
-    links = by_side(np.repeat(drivers, widths), ragged(firsts, widths))
-    return Overlaps(*by_side(drivers[common], ranks[common]), *links)
+    links = by_side(np.repeat(driving, widths), ragged(firsts, widths))
+    return Overlaps(*by_side(driving[common], ranks[common]), *links)
 
 
 def _ranks(values: np.ndarray, wanted: np.ndarray, sizes: np.ndarray, starts: np.ndarray, lasts: np.ndarray):
