@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +21,7 @@ CORPUS_SETTINGS = {
     # The shuffle files behind a table can exceed the corpus, and nothing needs them once it is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of texts is held several times over, on both sides and outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 
@@ -62,10 +64,18 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=types)
+        _give_back_memory()
 
     return frame.mapInArrow(run, schema)
 
 
+def _give_back_memory() -> None:
+    """A worker outlives its task, and what its allocators keep would count against the executor in all later ones."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def spare_name(frame: DataFrame, stem: str) -> str:
     """A column name that the frame does not use."""
     taken = {name.lower() for name in frame.columns}
