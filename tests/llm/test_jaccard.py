@@ -68,6 +68,16 @@ def test_documents_of_one_template_when_their_pairs_are_tiled(spark, small_crowd
     assert found == least_connected(len(texts), linked_pairs(texts)) and 10 < len(set(found)) < 70
 
 
+def test_shingles_with_the_same_holders_are_joined_as_one(spark):
+    draw = random.Random(4)
+    fillings = [[draw.choice("ab") for _ in range(20)] for _ in range(120)]
+    texts = [" ".join(own[place // 10] if place % 10 == 5 else f"w{place}" for place in range(200)) for own in fillings]
+    join = JaccardJoin(documents(spark, texts))
+    assert {(link.set_a, link.set_b) for link in join.links().collect()} == linked_pairs(texts) != set()
+    # Each filled-in word is in five shingles; only a prefix's end can cut such a bundle short.
+    assert {entry.weight for row in join._prefixes.collect() for entry in row.prefix[:-1]} == {5}
+
+
 def test_threshold_case_and_short_texts_when_hot_keys_are_salted(spark, no_broadcast, small_slices):
     words, long = [f"w{number}" for number in range(300)], Prose(1).text(40_000)
     texts = [

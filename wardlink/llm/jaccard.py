@@ -4,10 +4,13 @@ Put all shingles in one order, rarest first. If two sets must share `o` shingles
 `size - o + m` shingles share at least `m`, for any `m` up to `o`. A larger `m` means a longer prefix to
 join and fewer candidates to verify, so each document picks the `m` of least estimated cost.
 
-Documents with the same set are joined as one. To find classes, each document first tries the most typical
-holder of its prefix shingles, and only pairs that are still unconnected are joined after that. A large group
-of near copies is thus never expanded into its pairs, and no connection is lost. Documents that share a template but
-are not alike enough to link do meet each other; their pairs are spread over all tasks in tiles.
+Documents with the same set are joined as one. So are shingles with the same holders, such as those of a shared
+passage or around one filled-in word: they form a *bundle*, and meeting on it counts as one match for each.
+
+To find classes, each document first tries the most typical holder of its prefix's bundles, and only pairs that are
+still unconnected are joined after that. A large group of near copies is thus never expanded into its pairs, and no
+connection is lost. Documents that share a template but are not alike enough to link do meet each other; their pairs
+are spread over all tasks in tiles.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -143,17 +146,18 @@ class JaccardJoin:
 
     @cached_property
     def _prefixes(self) -> DataFrame:
-        """Each set's chosen number of `matches`, and its `prefix` less the `private` shingles that lead it.
+        """Each set's chosen number of `matches`, and the bundles of its `prefix`, which `private` shingles lead.
 
         The signature flips one bit for each shingle that is not private. `rarity` is low for a typical set.
         """
         entries = self._sets.selectExpr("row", "size", "explode(shingles) AS shingle")
-        frequencies = store(entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
+        holders = F.count("*").alias("holders"), F.bit_xor(F.xxhash64("row")).alias("bundle")
+        frequencies = store(entries.groupBy("shingle").agg(*holders).where("holders > 1"))
         flips = (
             F.expr(f"bit_xor(if(shingle >> 6 & 3 = {word}, shiftleft(1L, int(shingle & 63)), 0L)) AS {name}")
             for word, name in enumerate(_SIGNATURE)
         )
-        ranked = F.expr("sort_array(collect_list(struct(holders, shingle))) AS ranked")
+        ranked = F.expr("sort_array(collect_list(struct(holders, bundle))) AS ranked")
         sets = spread_join(entries, frequencies, ["shingle"]).repartition("row").groupBy("row", "size")
         return store(
             sets.agg(ranked, F.expr("sum(1000000 div holders) AS rarity"), *flips)
@@ -162,6 +166,8 @@ class JaccardJoin:
             .where("spare >= 0")
             .withColumn("spare_cost", F.expr(_entries_met("slice(ranked, 1, spare)")))
             .withColumn("matches", self._cheapest_matches())
+            .withColumn("prefix", F.expr("slice(ranked.bundle, 1, spare + matches)"))
+            .transform(_in_bundles)
             .selectExpr(
                 "row",
                 "row AS label",
@@ -169,7 +175,7 @@ class JaccardJoin:
                 "private",
                 "matches",
                 "(rarity + 1000000 * private) div size AS rarity",
-                "slice(ranked.shingle, 1, spare + matches) AS prefix",
+                "prefix",
                 *_SIGNATURE,
             )
         )
@@ -181,29 +187,29 @@ class JaccardJoin:
         return F.expr(f"array_min(transform(sequence(1, int(least({self._max_matches}, overlap))), {choice})).matches")
 
     def _pairs_with_hubs(self) -> DataFrame:
-        """Each set with the most typical of the sets that head its shingles and pass the prefix filter."""
-        entries = _entries(self._prefixes).select("shingle", "rarity", "row", "size", "matches", "place")
+        """Each set with the most typical of the sets that head its bundles and pass the prefix filter."""
+        entries = _entries(self._prefixes).select("bundle", "rarity", "row", "size", "matches", "place", "weight")
         hub = F.min(F.struct(*entries.columns[1:])).alias("hub")
-        hubs = store(_as_other(entries.groupBy("shingle").agg(hub).select("shingle", "hub.*")))
-        met = spread_join(entries, hubs, ["shingle"], where=f"row != other_row AND {self._in_both_prefixes()}")
-        candidates = _enough_matches(met, "row", "other_row", "other_rarity")
+        hubs = store(_as_other(entries.groupBy("bundle").agg(hub).select("bundle", "hub.*")))
+        met = spread_join(entries, hubs, ["bundle"], where=f"row != other_row AND {self._in_both_prefixes()}")
+        candidates = self._enough_matches(met, "row", "other_row", "other_rarity")
         best = F.expr("min(struct(other_rarity, other_row)).other_row AS b")
         return candidates.groupBy(F.col("row").alias("a")).agg(best)
 
     def _pairs_across(self, prefixes: DataFrame) -> DataFrame:
         """All candidates whose sets differ in `label`.
 
-        The entries of a shingle that share the label of its most typical holder never meet each other.
+        The entries of a bundle that share the label of its most typical holder never meet each other.
         """
         entries = _entries(prefixes)
-        shingles = entries.groupBy("shingle").agg(
+        bundles = entries.groupBy("bundle").agg(
             F.expr("min(struct(rarity, label)).label AS main_label"),
             F.expr("min(label) != max(label) AS is_mixed"),
             F.expr("min(size) AS least_size"),
         )
         can_match = f"place < size - {self._overlap('size + least_size')} + matches"
-        mixed = store(shingles.where("is_mixed").drop("is_mixed"))
-        entries = spread_join(entries, mixed, ["shingle"], where=can_match, like=_entries(self._prefixes))
+        mixed = store(bundles.where("is_mixed").drop("is_mixed"))
+        entries = spread_join(entries, mixed, ["bundle"], where=can_match, like=_entries(self._prefixes))
         entries = entries.withColumn("is_stray", F.expr("label != main_label"))
         entries = store(entries.drop("main_label", "least_size", "rarity"))
 
@@ -213,14 +219,23 @@ class JaccardJoin:
             self._in_both_prefixes(),
             f"private + other_private + {flipped} <= size + other_size - 2 * {self._overlap('size + other_size')}",
         )
-        met = tiled_join(entries, _as_other(entries.where("is_stray")), ["shingle"], where=" AND ".join(conditions))
+        met = tiled_join(entries, _as_other(entries.where("is_stray")), ["bundle"], where=" AND ".join(conditions))
         pairs = met.selectExpr("*", "least(row, other_row) AS a", "greatest(row, other_row) AS b")
-        return _enough_matches(pairs, "a", "b")
+        return self._enough_matches(pairs, "a", "b")
+
+    def _enough_matches(self, met: DataFrame, *pair: str) -> DataFrame:
+        """The pairs that met on as many shingles as the shorter extension of their prefixes demands."""
+        shared = f"sum(least(weight, other_weight, {self._room()}))"
+        is_candidate = F.expr(f"{shared} >= min(least(matches, other_matches)) AS is_candidate")
+        return met.groupBy(*pair).agg(is_candidate).where("is_candidate").select(*pair)
 
     def _in_both_prefixes(self) -> str:
-        overlap = self._overlap("size + other_size")
-        within = f"greatest(place - size, other_place - other_size) + {overlap} < least(matches, other_matches)"
-        return f"{overlap} <= least(size, other_size) AND {within}"
+        return f"{self._overlap('size + other_size')} <= least(size, other_size) AND {self._room()} > 0"
+
+    def _room(self) -> str:
+        """How many shingles from a bundle's first on lie within the prefixes that a pair of these sizes needs."""
+        left = "least(size - place, other_size - other_place)"
+        return f"({left} - {self._overlap('size + other_size')} + least(matches, other_matches))"
 
     def _overlap(self, both_sizes: str) -> str:
         """The fewest shingles that two linked sets share."""
@@ -249,20 +264,21 @@ def _entries_met(ranked: str) -> str:
     return f"aggregate({ranked}, 0L, (met, entry) -> met + entry.holders - 1)"
 
 
-def _entries(prefixes: DataFrame) -> DataFrame:
-    """One row per shingle of a prefix, with its `place` in the whole set."""
-    entries = prefixes.selectExpr("*", "posexplode(prefix) AS (place, shingle)").drop("prefix")
-    return entries.withColumn("place", F.col("place") + F.col("private"))
+def _in_bundles(sets: DataFrame) -> DataFrame:
+    """Turn a `prefix` that names each shingle's bundle into one entry per bundle."""
+    starts = "filter(sequence(0, size(prefix)), i -> NOT get(prefix, i) <=> get(prefix, i - 1))"
+    entry = "struct(prefix[start] AS bundle, private + start AS place, starts[i + 1] - start AS weight)"
+    entries = f"transform(slice(starts, 1, size(starts) - 1), (start, i) -> {entry})"
+    return sets.withColumn("starts", F.expr(starts)).withColumn("prefix", F.expr(entries))
 
 
-def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.toDF(*(name if name == "shingle" else f"other_{name}" for name in entries.columns))
+def _entries(prefixes: DataFrame) -> DataFrame:
+    """One row per `bundle` of a prefix, with its first `place` in the whole set and its `weight` in shingles."""
+    return prefixes.selectExpr("*", "inline(prefix)").drop("prefix")
 
 
-def _enough_matches(met: DataFrame, *pair: str) -> DataFrame:
-    """The pairs that met on as many shingles as the shorter extension of their prefixes demands."""
-    is_candidate = F.expr("count(*) >= min(least(matches, other_matches)) AS is_candidate")
-    return met.groupBy(*pair).agg(is_candidate).where("is_candidate").select(*pair)
+def _as_other(entries: DataFrame) -> DataFrame:
+    return entries.toDF(*(name if name == "bundle" else f"other_{name}" for name in entries.columns))
 
 
 def _shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
