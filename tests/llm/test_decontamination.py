@@ -11,7 +11,7 @@ from tests.llm.corpus import DOCUMENTS, ITEMS, Prose, by_id, documents, keeps_cl
 from wardlink.llm import decontamination, jobs
 from wardlink.llm.alignment import GAP, MATCH, MISMATCH, align
 from wardlink.llm.decontamination import drop_leaks, mark_leaks
-from wardlink.llm.frames import store
+from wardlink.llm.frames import map_partitions, store
 
 
 def smith_waterman(item, passage):
@@ -171,3 +171,17 @@ def test_no_items_and_no_rows(spark):
     text = Prose(3).text(20)
     assert mark_leaks(documents(spark, [text]), table(spark, [], ITEMS)).first().contaminated is False
     assert mark_leaks(documents(spark, []), table(spark, [(1, text)], ITEMS)).collect() == []
+
+
+def test_words_are_counted_in_small_batches_whatever_the_session_allows(spark, monkeypatch):
+    def in_small_batches(frame, work, schema):
+        def checked(batch):
+            if batch.nbytes > 3 << 20:
+                raise MemoryError(f"A batch has {batch.nbytes} bytes.")
+            return batch
+
+        return map_partitions(frame, lambda batches: work(map(checked, batches)), schema)
+
+    monkeypatch.setattr(decontamination, "map_partitions", in_small_batches)
+    texts = spark.range(1_000, numPartitions=1).selectExpr("repeat('some words ', 1000) || id AS text")
+    assert decontamination._word_counts(texts).sum() == 1_000 * 2_001

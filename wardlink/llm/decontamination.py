@@ -187,7 +187,8 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
                 np.add.at(counts, words % _WORD_CELLS, 1)
         yield [np.flatnonzero(counts), counts[counts > 0]]
 
-    cells = map_partitions(texts, count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    # Collected directly, the texts would reach the workers in the session's own batches, by default of 64 MB.
+    cells = store(map_partitions(texts, count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))).toArrow()
     counts = np.zeros(_WORD_CELLS, np.int64)
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return counts
