@@ -68,6 +68,13 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def broadcast_limit(spark):
+    """A function that sets the size up to which Spark broadcasts a table, for one test."""
+    yield lambda limit: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def written(spark, monkeypatch) -> list:
     """Gathers every frame that is stored or published during a test."""

@@ -73,3 +73,19 @@ def test_so_do_the_detail_tables_by_themselves(spark, ward_dir, no_broadcast, jo
 def test_notes_without_a_stay_are_not_shuffled(spark, ward_dir, no_broadcast):
     content = modality_tables.matched_note_content(spark, ward_dir)
     assert LINKED == content.count() <= shuffled_rows(content, "text") < 1.01 * LINKED
+
+
+def test_wanted_ids_that_outgrow_their_estimate_move_no_text(spark, broadcast_limit):
+    broadcast_limit("8k")
+    rows = spark.range(100_000).selectExpr("'n' || id AS key", "'t' || id AS text")
+    wanted = spark.range(20).selectExpr("id", "explode(sequence(0, 499)) AS place")
+    sifted = likely_wanted(rows, wanted.selectExpr("'n' || (500 * id + place) AS key"))
+    assert shuffled_rows(sifted, "text") == 0
+    assert 10_000 == sifted.where("int(substr(key, 2)) < 10000").count() <= sifted.count() < 11_000
+
+
+def test_sifting_and_sifting_out_part_the_rows_between_them(spark):
+    rows = spark.range(5_000).selectExpr("if(id % 10 = 1, NULL, id) AS key", "id")
+    evens = BloomFilter.of(rows.where("id % 2 = 0 OR key IS NULL").select("key"))
+    assert rows_of(evens.sift(rows).union(evens.sift_out(rows))) == rows_of(rows)
+    assert evens.sift_out(rows).where("key % 2 = 0").isEmpty() and evens.sift(rows).where("key IS NULL").isEmpty()

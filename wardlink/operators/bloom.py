@@ -51,9 +51,17 @@ class BloomFilter:
 
     def sift(self, rows: DataFrame) -> DataFrame:
         """All rows whose keys, of the same types and not null, are a member's, and few others. No row moves."""
+        return self._probe(rows, "left_semi")
+
+    def sift_out(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that `sift` drops, none of which has a member's keys. No row moves."""
+        return self._probe(rows, "left_anti")
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
         word, mask = _word_and_mask(self.keys, self.words)
+        has_keys = " AND ".join(f"{key} IS NOT NULL" for key in self.keys)
         has_bits = f"_page = {word} DIV {_PAGE_WORDS} AND ({mask} & ~_words[int({word} % {_PAGE_WORDS})]) = 0"
-        return rows.dropna(subset=list(self.keys)).join(F.broadcast(self.pages), F.expr(has_bits), "left_semi")
+        return rows.join(F.broadcast(self.pages), F.expr(f"{has_keys} AND {has_bits}"), how)
 
 
 def likely_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -61,9 +69,10 @@ def likely_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Wanted rows within the session's broadcast limit are looked up themselves, and more of them in a `BloomFilter`.
     """
-    wanted = wanted.dropna().distinct()
-    if fits_broadcast(wanted) or fits_broadcast(wanted := materialize(wanted)):
-        return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+    # Only the stored size will do: where an estimate proves too low, Spark drops the broadcast and shuffles all rows.
+    wanted = materialize(wanted.dropna().distinct())
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*rows.columns)
     return BloomFilter.of(wanted).sift(rows)
 
 

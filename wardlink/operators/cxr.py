@@ -63,7 +63,7 @@ def visited_reports(visits: DataFrame, studies: DataFrame, report_root: str | No
     """The visited studies with their reports, as `attach_report_text` gives them. No other file is opened."""
     wanted = visits.select(*STUDY_KEY).distinct()
     studies = studies.select(*STUDY_KEY, "report_path", "report_file")
-    if report_root is None and not fits_broadcast(wanted):
+    if report_root is None and not fits_broadcast(studies):
         studies = likely_wanted(studies, wanted)
     return attach_report_text(studies.join(wanted, STUDY_KEY, "left_semi"), report_root)
 
