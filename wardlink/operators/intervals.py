@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlink.functions.times import SECONDS_PER_DAY, seconds_between, time_cell
+from wardlink.operators.bloom import BloomFilter
 from wardlink.operators.ordered import max_before, min_after, ordered_groups, ordered_timeline, sum_before
 from wardlink.operators.sampling import of_patients
-from wardlink.operators.skew import fits_broadcast, spread_join, with_origin
+from wardlink.operators.skew import fits_broadcast, is_small, spread_join, with_origin
 from wardlink.operators.tiles import crowd_size, tiled_join
 from wardlink.sources.schemas import STAY_KEY
 from wardlink.sources.scratch import materialize
@@ -41,6 +43,7 @@ class StayIndex:
 
     def __init__(self, stored_stays: DataFrame):
         self.stays = stored_stays
+        self._filter_lock = Lock()
 
     @classmethod
     def of(cls, stays: DataFrame) -> StayIndex:
@@ -52,7 +55,7 @@ class StayIndex:
         join = tiled_join if self._is_crowded_for(events) else spread_join
         matches = (
             join(
-                _in_cell(events, time, tier),
+                self._near_a_stay(events, time) if tier == 0 else _in_cell(events, time, tier),
                 listed.select(*_CELL_KEY, "hadm_id", "_from", "_until", *carry),
                 _CELL_KEY,
                 where=_contains(time),
@@ -108,6 +111,21 @@ class StayIndex:
         claimed = "nvl2(containing_hadm_id, NULL, _claimed) AS claimed_hadm_id"
         return placed.selectExpr(*events.columns, "containing_hadm_id", claimed)
 
+    def _near_a_stay(self, events: DataFrame, time: str) -> DataFrame:
+        """The events in their cell of the first tier; ahead of a large shuffle, less most of those in empty cells."""
+        placed = _in_cell(events, time, 0)
+        hash_alike = events.select("subject_id").dtypes == self.stays.select("subject_id").dtypes
+        if events.isStreaming or not hash_alike or fits_broadcast(self.stays) or is_small(events):
+            return placed
+        # Modalities are matched side by side, and one filter serves them all.
+        with self._filter_lock:
+            return self._occupied_cells.sift(placed)
+
+    @cached_property
+    def _occupied_cells(self) -> BloomFilter:
+        _, listed = self._listed_stays[0]
+        return BloomFilter.of(listed.select(*_CELL_KEY))
+
     def _is_crowded_for(self, events: DataFrame) -> bool:
         """A stream can be neither counted nor swept; `spread_join` salts its crowded patients instead."""
         return not events.isStreaming and self._extremes.crowd > crowd_size(events.sparkSession)

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlink.errors import ConfigurationError
 from wardlink.sources import storage
 
+# For tables that last, or hold clinical text: it takes somewhat more CPU than Spark's default, and far less disk.
+COMPACT_CODEC = "zstd"
+
 _scope: ContextVar[list[storage.TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,15 +57,16 @@ def lasting_scratch() -> Iterator[None]:
         _scope.reset(token)
 
 
-def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, folder: str | None = None, *, compact: bool = False) -> DataFrame:
     """Compute a frame once, as Parquet, in `folder` or else in a new scratch folder.
 
     Later readers prune its columns, and Spark sees its true size: it broadcasts the table only
     if that size allows, and otherwise shuffles it in a form whose hot partitions it can split.
+    With `compact` it is written in the `COMPACT_CODEC`, else in the session's.
     """
     spark = frame.sparkSession
     path = storage.join(folder or scratch_folder(spark), "rows")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=COMPACT_CODEC if compact else None)
     return spark.read.schema(frame.schema).parquet(storage.literal(path))
 
 

@@ -10,7 +10,7 @@ from wardlink.concurrency import map_concurrently
 from wardlink.errors import MissingInputError
 from wardlink.sources import storage
 from wardlink.sources.schemas import OPTIONAL_COLUMNS, TABLES, Columns
-from wardlink.sources.scratch import lasting_scratch, scratch_folder
+from wardlink.sources.scratch import COMPACT_CODEC, lasting_scratch, scratch_folder
 
 
 class Sources:
@@ -122,6 +122,6 @@ def write_table(
     spark = frame.sparkSession
     path = storage.claim_output(spark, table_path(root or scratch_folder(spark), name))
     writer = frame.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(path, mode="overwrite")
+    writer.parquet(path, mode="overwrite", compression=COMPACT_CODEC)
     stored = spark.read.schema(frame.schema).parquet(storage.literal(path))
     return stored.select(*frame.columns) if partition_by else stored
