@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, shuffled_rows
 from tests.ward import frame_of, rows_of
 from wardlink.operators import skew
 from wardlink.operators.ordered import ordered_timeline
+from wardlink.operators.rollup import attach_rollups
 from wardlink.operators.skew import spread_join
 
 
@@ -43,3 +44,12 @@ def test_as_many_keys_are_salted_as_can_exceed_a_task(spark, small_slices):
         assert len(skew._salts_per_hot_key(spark.range(30_000).selectExpr("id % 300 AS key"), ["key"])) == 300
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_without_a_hot_stay_each_list_is_shuffled_once(spark, no_broadcast):
+    rows = spark.range(3_000).selectExpr("id DIV 3 AS hadm_id")
+    stays = spark.range(1_000).selectExpr("id % 1000 AS hadm_id")
+    rollups = [stays.selectExpr("*", f"array(hadm_id + {n}) AS matched_{name}") for n, name in enumerate("ab")]
+    widened = attach_rollups(rows, rollups)
+    assert shuffled_rows(widened, "matched_a") == 1_000
+    assert sorted(rows_of(widened)) == [(n // 3, [n // 3], [n // 3 + 1]) for n in range(3_000)]

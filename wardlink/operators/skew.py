@@ -44,6 +44,8 @@ def spread_join(
     A side within the session's broadcast limit is left for Spark to broadcast. Otherwise the rows of a
     hot or null key get a salt, and only a hot key's table rows are copied per salt. Adaptive execution
     would not do alone: it goes by compressed bytes, and a million copies of one row take almost none.
+    Where neither a key nor the nulls are hot the join is a plain one, so a side that is already
+    partitioned by the keys is not shuffled again.
 
     Hot keys are found in a sample of the rows, or of `like` if that has them and is cheaper to read. A
     stream cannot be sampled, so there the values of the first key that crowd the table count as hot.
@@ -60,7 +62,7 @@ def spread_join(
     elif rows.isStreaming:
         salts = _salts_per_hot_key(table, salted_keys, _STREAMED_ROWS_PER_TABLE_ROW)
     else:
-        salts = None if is_small(probe) else _salts_per_hot_key(probe, salted_keys)
+        salts = None if is_small(probe) else _salts_if_needed(probe, salted_keys)
 
     if salts is not None:
         count, has_null_key = _salt_count(salts, salted_keys), " OR ".join(f"{key} IS NULL" for key in keys)
@@ -127,20 +129,27 @@ def _inputs(frame: DataFrame) -> list:
 
 def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> dict[int, int]:
     """A key is hot if its rows, times `weight`, exceed a task's even share. There are at most as many as tasks."""
+    return _salts_if_needed(rows, keys, weight) or {}
+
+
+def _salts_if_needed(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> dict[int, int] | None:
+    """The salts per hot key, or None if no key is hot and the rows with a null key are too few to be."""
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, weight * _SAMPLES_PER_HOT_KEY / hot_rows(spark))
     least, most = _SKETCH_SIZES
     counters = min(max(_COUNTERS_PER_TASK * tasks * weight, least), most)
-    top_keys = f"approx_top_k(xxhash64({', '.join(keys)}), {min(tasks, counters)}, {counters})"
-    sample = rows.sample(fraction, seed=0).dropna(subset=list(keys))
-    total, heaviest = sample.selectExpr("count(*)", top_keys).first()
+    has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    top_keys = f"approx_top_k(hashed, {min(tasks, counters)}, {counters}) FILTER (WHERE hashed IS NOT NULL)"
+    sample = rows.sample(fraction, seed=0).selectExpr(f"if({has_keys}, xxhash64({', '.join(keys)}), NULL) AS hashed")
+    total, nulls, heaviest = sample.selectExpr("count(hashed)", "count_if(hashed IS NULL)", top_keys).first()
     per_task = max(hot_rows(spark) * fraction, total / tasks) / weight
-    return {
+    salts = {
         key: _SALTS_PER_TASK << math.ceil(math.log2(min(count / per_task, tasks if weight == 1 else _STREAM_TASKS)))
         for key, count in heaviest
         if count > per_task
     }
+    return salts if salts or nulls > per_task else None
 
 
 def _salt_count(salts: Mapping[int, int], keys: Sequence[str]) -> str:
