@@ -6,16 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, executed_nodes
 from tests.test_build import WIDTHS, published_rows, write_delivery
 from tests.ward import at, frame_of, messy_ward, rows_of
 from wardlink.__main__ import main
 from wardlink.definitions import sql_definition
 from wardlink.errors import ConfigurationError, MissingInputError
+from wardlink.operators.rollup import attach_rollups
 from wardlink.plans import single_stage
 from wardlink.plans.build import Build, TrialLimits, build_cohort, select_sources
 from wardlink.plans.build_diff import compare_builds, label_changes
-from wardlink.plans.codebook import describe_columns, write_codebook
+from wardlink.plans.codebook import describe_columns, describe_lists, write_codebook
 from wardlink.plans.single_stage import run_stage
 from wardlink.plans.stages import CLEAN, COHORT, LABELS, NOTE, STAGES
 from wardlink.sources.label_file import LABEL_FILE_COLUMNS
@@ -82,6 +83,19 @@ def test_a_codebook_by_hand(spark):
     ]
 
 
+@pytest.mark.parametrize("kept", ["true", "hadm_id > 2", "false"])
+def test_lists_are_described_without_being_shuffled(spark, no_broadcast, kept):
+    stays = frame_of(spark, hadm_id=[1, 2, 3, 4], copies=[2, 3, 5, 7]).where(kept)
+    rollups = [
+        frame_of(spark, hadm_id=[1, 2, 3], matched_n=[[4, None, 4], [None], []]).where(kept),
+        frame_of(spark, hadm_id=[2], matched_times=[[at("01-02"), at("01-01")]]).where(kept),
+    ]
+    book = describe_lists(stays, rollups)
+    book.collect()
+    assert not any("array<" in node.schema().catalogString() for node in executed_nodes(book, "Exchange"))
+    assert_same_rows(book, describe_columns(attach_rollups(stays, rollups).drop("hadm_id"), weight="copies"))
+
+
 def test_running_a_stage_again_leaves_no_later_table_stale(spark, sources, tmp_path):
     build_cohort(select_sources(sources, ["note", "echo"]), str(tmp_path))
     run_stage(sources.replace(diagnoses=sources["diagnoses"].where("seq_num = 1")), str(tmp_path), LABELS)

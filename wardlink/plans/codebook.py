@@ -1,5 +1,8 @@
 """A codebook of the final data set, to document a build and to choose the fields that are filled well enough."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, TimestampNTZType
@@ -27,11 +30,44 @@ def write_codebook(
     lists = [name for name in details.columns if name.startswith(LIST_PREFIX)]
     book = describe_columns(details.drop(*lists))
     if lists:
-        stays = attach_rollups(build.labels.groupBy("hadm_id").agg(F.count("*").alias("copies")), build.rollups)
-        book = book.union(describe_columns(stays.select("copies", *lists), weight="copies"))
+        stays = build.labels.groupBy("hadm_id").agg(F.count("*").alias("copies"))
+        book = book.unionByName(describe_lists(stays, build.rollups))
     return write_table(book, output_root, f"codebook_{mode}")
 
 
+def describe_lists(stays: DataFrame, rollups: Sequence[DataFrame]) -> DataFrame:
+    """`describe_columns` of the lists that `attach_rollups` would give to `stays`, each counting `copies` times.
+
+    Every stay of a roll-up must be among them. Distinct values and extremes then do not depend on the copies, so they
+    are taken from the lists where those lie, and only each list's number of values is joined to its stay.
+    """
+    names, tallies, described = [], [], []
+    for rollup in rollups:
+        lists = [name for name in rollup.columns if name.startswith(LIST_PREFIX)]
+        # One more than the number of values tells a list of nulls from an empty or absent one, which has 0.
+        sizes = (f"if(size({name}) > 0, size(array_compact({name})) + 1, 0) AS {name}" for name in lists)
+        names += lists
+        tallies.append(rollup.selectExpr("hadm_id", *sizes))
+        described.append(describe_columns(rollup.select(*lists)))
+
+    by_name = F.create_map(*(part for name in names for part in (F.lit(name), F.col(name))))
+    totals = {"row_count": "1", "missing_rows": "int(tally = 0)", "value_count": "greatest(tally - 1, 0)"}
+    weighed = (
+        attach_rollups(stays, tallies)
+        .select("copies", F.explode(by_name).alias("column_name", "tally"))
+        .groupBy("column_name")
+        .agg(*(F.expr(f"sum(copies * {each}) AS {name}") for name, each in totals.items()))
+    )
+    return (
+        reduce(DataFrame.union, described)
+        .drop(*totals)
+        .join(weighed, "column_name", "left")
+        .fillna(0, list(totals))
+        .withColumn("longest_list", F.expr("if(row_count > 0, coalesce(longest_list, 0), NULL)"))
+        .select(*described[0].columns)
+    )
+
+
 def describe_columns(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """One row per column of a table of plain values and lists, from one scan. A row counts `weight` times.
 
