@@ -105,11 +105,14 @@ class StayIndex:
 
         The latter is the event's own `hadm_id`, if that names a stay of its patient with both times.
         """
+        placed = self.with_claims(self.first_containing(self._for_several_joins(events), time), like=events)
+        return placed.selectExpr(*events.columns, "containing_hadm_id", "claimed_hadm_id")
+
+    def with_claims(self, placed: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Add that `claimed_hadm_id` to events that have been through `first_containing`."""
         timed = self.stays.where(HAS_BOTH_TIMES).selectExpr(*STAY_KEY, "hadm_id AS _claimed")
-        placed = self.first_containing(self._for_several_joins(events), time)
-        placed = spread_join(placed, timed, STAY_KEY, "left", like=events)
         claimed = "nvl2(containing_hadm_id, NULL, _claimed) AS claimed_hadm_id"
-        return placed.selectExpr(*events.columns, "containing_hadm_id", claimed)
+        return spread_join(placed, timed, STAY_KEY, "left", like=like).selectExpr(*placed.columns, claimed)
 
     def _near_a_stay(self, events: DataFrame, time: str) -> DataFrame:
         """The events in their cell of the first tier; ahead of a large shuffle, less most of those in empty cells."""

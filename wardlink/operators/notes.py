@@ -15,6 +15,10 @@ CONTENT_COLUMNS = ("subject_id", "hadm_id", "note_id", "note_type", "charttime",
 # All that decides which stay a note goes to.
 _LINK_FACTS = ("subject_id", "hadm_id", "charttime")
 _FACTS = f"struct({', '.join(_LINK_FACTS)}) AS _facts"
+_ASSIGNMENT = (
+    "coalesce(containing_hadm_id, claimed_hadm_id) AS assigned_hadm_id",
+    "nvl2(containing_hadm_id, 'time', nvl2(claimed_hadm_id, 'key', NULL)) AS linked_by",
+)
 
 NOTE_ROLLUP = Rollup(
     modality="note",
@@ -31,8 +35,7 @@ def assign_notes(notes: DataFrame, index: StayIndex) -> DataFrame:
     none does, that id is used, provided it names a stay of the same patient that has both times.
     """
     if _would_shuffle_text(notes, index):
-        decided = materialize(_decisions(notes, index).where("assigned_hadm_id IS NOT NULL"))
-        linked = _join_sparingly(notes.selectExpr("*", _FACTS), decided, "_facts")
+        linked = _linked_sparingly(notes, index)
     else:
         linked = with_assignment(notes, index).where("assigned_hadm_id IS NOT NULL")
     columns = ("assigned_hadm_id AS hadm_id" if name == "hadm_id" else name for name in notes.columns)
@@ -43,11 +46,7 @@ def with_assignment(notes: DataFrame, index: StayIndex) -> DataFrame:
     """Every note with `assigned_hadm_id` and `linked_by`, both null if it links to no stay."""
     if _would_shuffle_text(notes, index):
         return spread_join(notes.selectExpr("*", _FACTS), _decisions(notes, index), ["_facts"]).drop("_facts")
-    return index.containing_or_claimed(notes, "charttime").selectExpr(
-        *notes.columns,
-        "coalesce(containing_hadm_id, claimed_hadm_id) AS assigned_hadm_id",
-        "nvl2(containing_hadm_id, 'time', nvl2(claimed_hadm_id, 'key', NULL)) AS linked_by",
-    )
+    return index.containing_or_claimed(notes, "charttime").selectExpr(*notes.columns, *_ASSIGNMENT)
 
 
 def notes_likely_named(notes: DataFrame, naming: DataFrame) -> DataFrame:
@@ -72,9 +71,12 @@ def first_text_per_note(note_content: DataFrame) -> DataFrame:
 def with_note_text(rows: DataFrame, linked_notes: DataFrame, name: str) -> DataFrame:
     """Add the text of the note that each row's `note_id` names, as column `name`.
 
-    All of `linked_notes` are grouped with their text, so cut them to the named ones first.
+    All of `linked_notes` are grouped with their text, so cut them to the named ones first. Rows that name no note
+    stay out of the join.
     """
-    return spread_join(rows, first_text_per_note(linked_notes).withColumnRenamed("text", name), ["note_id"], "left")
+    texts = first_text_per_note(linked_notes).withColumnRenamed("text", name)
+    quoting = spread_join(rows.where("note_id IS NOT NULL"), texts, ["note_id"], "left")
+    return quoting.unionByName(rows.where("note_id IS NULL"), allowMissingColumns=True)
 
 
 def _would_shuffle_text(notes: DataFrame, index: StayIndex) -> bool:
@@ -87,6 +89,31 @@ def _decisions(notes: DataFrame, index: StayIndex) -> DataFrame:
     return decided.selectExpr(_FACTS, "assigned_hadm_id", "linked_by")
 
 
+def _linked_sparingly(notes: DataFrame, index: StayIndex) -> DataFrame:
+    """The linked notes `with_assignment`. One whose time confirms the id it came with nearly always stays where it is.
+
+    A filter holds the notes whose id is not confirmed, so all that it drops are settled. Those that pass it, by right
+    or by chance, and those without an id are joined with their decision.
+    """
+    placed = index.first_containing(notes.select(*_LINK_FACTS), "charttime").drop("containing_admittime")
+    placed = materialize(placed.where("hadm_id IS NOT NULL OR containing_hadm_id IS NOT NULL"), compact=True)
+    with_id = placed.where("hadm_id IS NOT NULL").selectExpr("*", _FACTS)
+    doubts = BloomFilter.of(with_id.where("NOT containing_hadm_id <=> hadm_id").select("_facts"))
+    needed = (
+        index.with_claims(doubts.sift(with_id).drop("_facts"))
+        .unionByName(placed.where("hadm_id IS NULL"), allowMissingColumns=True)
+        .selectExpr(_FACTS, *_ASSIGNMENT)
+        .where("assigned_hadm_id IS NOT NULL")
+        .distinct()
+    )
+
+    notes = notes.selectExpr("*", _FACTS)
+    settled = doubts.sift_out(notes.where("hadm_id IS NOT NULL")).drop("_facts")
+    return _join_sparingly(notes, materialize(needed, compact=True), "_facts").unionByName(
+        settled.selectExpr("*", "hadm_id AS assigned_hadm_id", "'time' AS linked_by")
+    )
+
+
 def _join_sparingly(notes: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     """An inner join with a stored table of distinct keys, in which the text of nearly no other note is shuffled."""
     if not fits_broadcast(chosen):
