@@ -223,3 +223,10 @@ def test_the_rows_of_an_unsplittable_file_are_dealt_out_before_they_are_typed(sp
     tasks, shuffles = tasks_and_shuffles(table)
     assert tasks > 10 and len(shuffles) == 1 and "number:string" in shuffles[0]
     assert rows_of(table) == sorted([*enumerate(texts), (0, "alone")], key=repr)
+
+
+def test_an_export_is_as_small_as_plain_gzip_makes_it(spark, tmp_path):
+    words = "array_join(transform(sequence(1, 50), place -> 'word' || pmod(xxhash64(id, place), 40)), ' ') AS text"
+    write_csv(spark.range(2_000, numPartitions=1).selectExpr(words), str(tmp_path), "words")
+    (packed,) = (part.read_bytes() for part in (tmp_path / "words.csv.gz").glob("part-*"))
+    assert len(packed) < 1.05 * len(gzip.compress(gzip.decompress(packed), compresslevel=6))

@@ -159,7 +159,7 @@ class NoteStage(Stage):
 
     def publication(self, work: Workspace) -> Publication:
         content = work.folder["note_content"]
-        return Publication({"note_content": content}, [_size(content, "matched")])
+        return Publication({"note_content": content}, [_matched_size(content, work.folder["note_rollup"])])
 
 
 class CxrStage(Stage):
@@ -182,7 +182,7 @@ class CxrStage(Stage):
         visits = study_visits(matched)
         to_read = visits if work.max_reports is None else visits.orderBy(*REPORT_KEY).limit(work.max_reports)
         reports = visited_reports(to_read, work.sources["cxr_studies"], work.sources.report_root)
-        counts = [_size(matched, "matched"), visits.selectExpr("count(*) AS matched_studies")]
+        counts = [_matched_size(matched, work.folder["cxr_rollup"]), visits.selectExpr("count(*) AS matched_studies")]
         if work.sources.report_root:
             counts.append(reports.selectExpr("count(read_error) AS failed_reads"))
         tables = {"cxr_reports": cxr_reports(to_read, reports), "cxr_metadata": cxr_metadata(matched)}
@@ -209,7 +209,7 @@ class EcgStage(Stage):
             "ecg_measurements": ecg_readings(matched),
             "ecg_details": ecg_details(matched, work.notes_named_by(per_note_link(matched))),
         }
-        return Publication(tables, [_size(matched, "matched")])
+        return Publication(tables, [_matched_size(matched, work.folder["ecg_rollup"])])
 
 
 class EchoStage(Stage):
@@ -232,7 +232,7 @@ class EchoStage(Stage):
         tables = {"echo_details": echo_details(matched, records, work.notes_named_by(matched))}
         paths = work.folder["echo_rollup"].selectExpr("explode(matched_echo_dicom_paths) AS path")
         files = paths.selectExpr("count(DISTINCT path) AS distinct_files")
-        return Publication(tables, [_size(matched, "matched"), files])
+        return Publication(tables, [_matched_size(matched, work.folder["echo_rollup"]), files])
 
 
 class CleanStage(Stage):
@@ -269,6 +269,13 @@ def labelled_cohort(sources: Sources) -> DataFrame:
     return labelled_diagnoses(sources, cohort_diagnoses(*sources.require("diagnoses", "disease_classes")))
 
 
+def _matched_size(matched: DataFrame, rollup: DataFrame) -> DataFrame:
+    """The `_size` of a modality's matches. Its roll-up has a row per admission, so only patient ids are shuffled."""
+    counts = matched.selectExpr("count(*) AS matched_rows", "count(DISTINCT subject_id) AS matched_patients")
+    admissions = rollup.selectExpr("count(hadm_id) AS matched_admissions")
+    return counts.crossJoin(admissions).select("matched_rows", "matched_admissions", "matched_patients")
+
+
 def _size(rows: DataFrame, label: str) -> DataFrame:
     return rows.selectExpr(
         f"count(*) AS {label}_rows",

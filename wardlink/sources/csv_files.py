@@ -56,9 +56,7 @@ def write_csv(frame: DataFrame, root: str, name: str, compress: bool = True) ->
     The table is a folder of part files, each with the header, so that all executors write at once.
     """
     path = storage.claim_output(frame.sparkSession, csv_path(root, name, compress))
-    # Exports are bound by CPU, so they trade somewhat larger files for the fastest gzip level.
-    writer = as_cells(frame).write.option("zlib.compress.level", "BEST_SPEED")
-    writer.csv(
+    as_cells(frame).write.csv(
         path,
         mode="overwrite",
         header=True,
