@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, shuffled_rows
 from tests.ward import CLASSES, at, frame, frame_of, messy_ward, rows_of
 from wardlink.definitions import with_dependencies
 from wardlink.incremental.classes import StoredCohort
@@ -136,6 +136,36 @@ def test_the_latest_note_wins_in_any_order_of_delivery(spark, tmp_path):
     assert latest.quarantine.read().count() == sum(note["note_id"] is None for note in notes)
 
 
+def test_a_merge_shuffles_only_the_text_that_the_delivery_concerns(spark, tmp_path, no_broadcast, monkeypatch):
+    def versions(numbers, day: int):
+        # These notes are made up.
+        note = {"subject_id": 1, "storetime": f"2150-01-0{day} 00:00:00", "text": f"day {day}"}
+        return frame(spark, "notes", [note | {"note_id": f"n{number}"} for number in numbers])
+
+    latest = LatestNotes(spark, str(tmp_path))
+    latest.merge("base", versions(range(20_000), 2))
+    moved, kind = [], type(spark.range(0))
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: moved.append(shuffled_rows(rows, "text")) or writer(rows)))
+    latest.merge("amended", versions(range(300), 1).union(versions([*range(250, 500), 20_000], 3)))
+    assert sum(moved) < 2_000
+    newer = {*range(250, 500), 20_000}
+    expected = [(f"n{number}", f"day {3 if number in newer else 2}") for number in range(20_001)]
+    assert rows_of(latest.read(), "note_id", "text") == sorted(expected, key=repr)
+
+
+def test_merges_without_a_shuffle_keep_the_rows_and_do_not_pile_up_files(spark, table, no_broadcast):
+    expected = {}
+    for step in range(8):
+        keys = list(range(20 * step, 20 * step + 30))
+        table.apply(step, frame_of(spark, key=keys, value=[step] * 30), spark.sql(f"SELECT {step - 1} AS key"))
+        expected.pop(step - 1, None)
+        expected |= dict.fromkeys(keys, step)
+    assert sorted(rows_of(table.read())) == sorted(expected.items())
+    buckets = [file.split("/")[-2] for file in table.read().inputFiles()]
+    assert len(buckets) == len(set(buckets))
+
+
 def test_merged_labels_equal_a_fresh_build(spark, sources, messy_dir, tmp_path):
     patients, admissions, icustays = sources.require("patients", "admissions", "icustays")
     labels = StoredLabels(spark, str(tmp_path))

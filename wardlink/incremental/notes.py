@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.functions.times import strict_time
+from wardlink.operators.bloom import BloomFilter
 from wardlink.sources import storage
 from wardlink.sources.bucketed_table import BucketedTable
 from wardlink.sources.schemas import TABLES
@@ -42,19 +43,24 @@ class LatestNotes:
 
         named = notes.where("note_id IS NOT NULL").selectExpr("*", f"{strict_time('storetime')} AS stored_at")
         stored = self.table.read_matching(named, "note_id")
-        # Filing times settle nearly every contest, so stored text is fetched only where they do not.
-        filed = named.groupBy("note_id").agg(F.max("stored_at").alias("delivered_at"))
-        contested = filed.join(stored, "note_id").where("delivered_at IS NULL OR delivered_at <= stored_at")
-        rivals = stored.join(materialize(contested.select("note_id")), "note_id", "left_semi")
+        # Most notes come once and are new or filed later, so text is fetched and compared only for the others.
+        filed = named.groupBy("note_id").agg(F.max("stored_at").alias("delivered_at"), F.count("*").alias("versions"))
+        known = filed.join(stored.selectExpr("note_id", "stored_at", "true AS is_stored"), "note_id", "left")
+        is_contested = "versions > 1 OR is_stored AND (delivered_at IS NULL OR delivered_at <= stored_at)"
+        contested = materialize(known.where(is_contested).select("note_id"))
+        sieve = BloomFilter.of(contested)
+        rivals = self.table.read_matching(contested, "note_id", sieve)
 
         version = f"struct({', '.join(_VERSION_ORDER)})"
         winners = (
-            named.groupBy("note_id")
+            sieve.sift(named)
+            .groupBy("note_id")
             .agg(F.expr(f"max({version}) AS delivered"))
             .join(rivals.selectExpr("note_id", f"{version} AS rival"), "note_id", "left")
             .where("rival IS NULL OR delivered > rival")
         )
-        self.table.apply(delivery, winners.select("note_id", "delivered.*"))
+        unopposed = sieve.sift_out(named).select(*_COLUMNS)
+        self.table.apply(delivery, unopposed.unionByName(winners.select("note_id", "delivered.*")))
 
     def read(self) -> DataFrame:
         """The latest version of every note."""

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlink.functions.text import string_literal
-from wardlink.operators.skew import spread_join
+from wardlink.operators.bloom import BloomFilter
+from wardlink.operators.skew import fits_broadcast, spread_join
 from wardlink.sources import storage
 from wardlink.sources.schemas import Columns, ddl
-from wardlink.sources.scratch import materialize, scratch_scope
+from wardlink.sources.scratch import COMPACT_CODEC, materialize, scratch_scope
 from wardlink.sources.tables import empty_table
 
 # How many buckets a new table gets; by default, two per core of the cluster. Aim for a gigabyte or less in each.
@@ -21,6 +22,9 @@ BUCKETS_SETTING = "spark.wardlink.tableBuckets"
 # Up to this many ids are looked up by a filter that Parquet can skip pages by; more are joined.
 _MAX_LISTED_IDS = 200
 
+# A merge that copies stored rows without a shuffle adds files to their buckets, so one in this many regroups them.
+_MERGES_PER_REGROUPING = 8
+
 
 class _Marker(NamedTuple):
     """What a finished merge leaves: its number, the folder that holds each bucket, and the deliveries so far."""
@@ -36,7 +40,8 @@ class BucketedTable:
 
     A merge writes the buckets that it touches to a new folder, as their stored rows less the delivered keys plus the
     delivered rows, and then writes the marker. Until then readers get the table as it was. Keys must not be null,
-    and one writer works on a table at a time.
+    and one writer works on a table at a time. Of a large table, the stored rows that a delivery cannot concern are
+    copied by the tasks that read them, without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, root: str, columns: Columns, keys: Sequence[str]):
@@ -55,15 +60,18 @@ class BucketedTable:
         flags = [f"_merge_no = {marker.merge_no} AS {flag_latest}"] if flag_latest else []
         return self._scan(marker, marker.folders).selectExpr(*self.columns, *flags)
 
-    def read_matching(self, wanted: DataFrame, column: str) -> DataFrame:
-        """The rows whose integer or text id in `column` occurs in `wanted`; by the first key, from its buckets only."""
+    def read_matching(self, wanted: DataFrame, column: str, sieve: BloomFilter | None = None) -> DataFrame:
+        """The rows whose integer or text id in `column` occurs in `wanted`; by the first key, from its buckets only.
+
+        A `sieve` of the wanted ids keeps nearly all other rows out of the shuffle.
+        """
         marker = self._marker()
         ids = wanted.selectExpr(f"CAST({column} AS {self.columns[column]}) AS {column}").dropna().distinct()
         buckets = self._touched(marker, ids) if column == self.keys[0] and marker.folders else marker.folders
         rows = self._scan(marker, buckets).select(*self.columns)
         listed = ids.take(_MAX_LISTED_IDS + 1) if buckets else []
         if len(listed) > _MAX_LISTED_IDS:
-            return spread_join(rows, ids, [column], "left_semi")
+            return spread_join(sieve.sift(rows) if sieve else rows, ids, [column], "left_semi")
         # Parquet tests pages against each equality, but only against the two ends of a long IN list.
         literals = (string_literal(value) if isinstance(value, str) else f"{value}L" for (value,) in listed)
         return rows.where(" OR ".join(f"{column} = {literal}" for literal in literals) or "false")
@@ -76,16 +84,19 @@ class BucketedTable:
             return
         merge_no = marker.merge_no + 1
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        rows = materialize(rows.selectExpr(*typed, f"{merge_no}L AS _merge_no"))
+        rows = materialize(rows.selectExpr(*typed, f"{merge_no}L AS _merge_no"), compact=True)
         keys = rows.select(self.keys)
         if removed_keys is not None:
             keys = keys.union(materialize(removed_keys.select(self.keys)))
         touched, folder = self._touched(marker, keys), f"{merge_no:08d}-{uuid.uuid4().hex[:8]}"
         if marker.folders.keys() & touched:
-            rows = spread_join(self._scan(marker, touched), keys.distinct(), self.keys, "left_anti").union(rows)
-        placed = rows.selectExpr("*", self._bucket(marker)).hint("rebalance", "bucket")
-        in_order = placed.sortWithinPartitions("bucket", *self.keys)
-        in_order.write.partitionBy("bucket").parquet(storage.join(self.root, folder))
+            stored = self._scan(marker, touched)
+            if merge_no % _MERGES_PER_REGROUPING and not fits_broadcast(stored):
+                sieve = BloomFilter.of(keys.select(*(F.col(key).try_cast(self.columns[key]) for key in self.keys)))
+                self._write(sieve.sift_out(stored).selectExpr("*", self._bucket(marker)), folder)
+                stored = sieve.sift(stored)
+            rows = spread_join(stored, keys.distinct(), self.keys, "left_anti").union(rows)
+        self._write(rows.selectExpr("*", self._bucket(marker)).hint("rebalance", "bucket"), folder)
 
         # A stream replays only its last batch, so earlier numbers need not be remembered.
         deliveries = [*(name for name in marker.deliveries if isinstance(name, str)), delivery]
@@ -105,6 +116,10 @@ class BucketedTable:
         paths = storage.glob(self.spark, storage.join(storage.literal(self.root), "[0-9]*-*", "bucket=*"))
         return list(filter(is_replaced, paths))
 
+    def _write(self, placed: DataFrame, folder: str) -> None:
+        writer = placed.sortWithinPartitions("bucket", *self.keys).write.partitionBy("bucket")
+        writer.parquet(storage.join(self.root, folder), mode="append", compression=COMPACT_CODEC)
+
     def _bucket(self, marker: _Marker) -> str:
         return f"pmod(xxhash64({self.keys[0]}), {marker.buckets}) AS bucket"
 
