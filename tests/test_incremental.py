@@ -157,8 +157,9 @@ def test_a_merge_shuffles_only_the_text_that_the_delivery_concerns(spark, tmp_pa
 def test_merges_without_a_shuffle_keep_the_rows_and_do_not_pile_up_files(spark, table, no_broadcast):
     expected = {}
     for step in range(8):
-        keys = list(range(20 * step, 20 * step + 30))
-        table.apply(step, frame_of(spark, key=keys, value=[step] * 30), spark.sql(f"SELECT {step - 1} AS key"))
+        # Only touched buckets are regrouped, so each delivery has keys enough to touch them all.
+        keys = list(range(2_000 * step, 2_000 * step + 3_000))
+        table.apply(step, frame_of(spark, key=keys, value=[step] * 3_000), spark.sql(f"SELECT {step - 1} AS key"))
         expected.pop(step - 1, None)
         expected |= dict.fromkeys(keys, step)
     assert sorted(rows_of(table.read())) == sorted(expected.items())
